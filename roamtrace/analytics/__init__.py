@@ -1,0 +1 @@
+"""Statistics over visits, stays and events."""

@@ -1,0 +1,73 @@
+"""Checking stored visits, and preparing them for further analysis."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.analytics.report import checked_flows
+from roamtrace.functions.paths import split_path
+from roamtrace.functions.times import clock_duration, seconds_between
+from roamtrace.operators.skew import lookup
+from roamtrace.operators.translate import translate
+
+_ROW_DEFECTS = ("not_positive", "wrong_duration", "missing_path", "unknown_zone", "repeated_zone")
+
+
+def _with_codes(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add each path's `codes`, and their `labels`, which are null for unknown codes."""
+    labels = zones.select(F.col("zone").alias("key"), F.col("label").alias("value"))
+    return translate(flows.withColumn("codes", split_path("zone_flow")), "codes", labels, "labels")
+
+
+def flow_features(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add `duration_seconds`, `start_hour`, `start_date`, and the path as `codes` and `labels`."""
+    return _with_codes(checked_flows(flows), zones).select(
+        *flows.columns,
+        seconds_between("start_time", "end_time").alias("duration_seconds"),
+        F.hour("start_time").alias("start_hour"),
+        F.to_date("start_time").alias("start_date"),
+        "codes",
+        F.zip_with("labels", "codes", lambda label, code: F.coalesce(label, code)).alias("labels"),
+    )
+
+
+def defective_rows(archive: DataFrame, zones: DataFrame) -> DataFrame:
+    """The archive's rows that have something wrong with them, with a list of the `reasons`.
+
+    All rows of a flow that was loaded more than once in a week are given as `repeated_flow`,
+    since the archive does not tell which of them is right.
+    """
+    repeats = (
+        archive.groupBy("week_start", "flow")
+        .agg((F.count("*") > 1).alias("repeated_flow"))
+        .where("repeated_flow")
+    )
+    positive = F.col("end_time") > F.col("start_time")
+    stated_rightly = F.col("duration").eqNullSafe(clock_duration("start_time", "end_time"))
+    doubled = F.filter("codes", lambda code, index: code == F.get("codes", index - 1))
+    checks = {
+        "repeated_flow": F.col("repeated_flow"),
+        "not_positive": ~positive,
+        "wrong_duration": positive & ~stated_rightly,
+        "missing_path": F.isnull("zone_flow"),
+        "unknown_zone": F.exists("labels", lambda label: label.isNull()),
+        "repeated_zone": F.size(doubled) > 0,
+    }
+    reasons = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    return (
+        lookup(_with_codes(archive, zones), repeats, ["week_start", "flow"])
+        .select(*archive.columns, reasons.alias("reasons"))
+        .where(F.size("reasons") > 0)
+    )
+
+
+def defect_counts(archive: DataFrame, defective: DataFrame) -> DataFrame:
+    """Per week: the archive's rows, and how many of its `defective_rows` have each defect."""
+    sizes = archive.groupBy("week_start").agg(
+        F.count("*").alias("n"), (F.count("*") - F.count_distinct("flow")).alias("extra_rows")
+    )
+    defects = defective.groupBy("week_start").agg(
+        *(F.count_if(F.array_contains("reasons", name)).alias(name) for name in _ROW_DEFECTS)
+    )
+    return sizes.join(defects, "week_start", "left").fillna(0)

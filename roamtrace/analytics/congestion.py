@@ -1,0 +1,141 @@
+"""How busy the zones are over time.
+
+Congestion here counts *passes*: every code of a path, under the time at which its visit starts.
+For the number of people really present, see `occupancy`.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from roamtrace.analytics.routes import with_labels, zone_passes
+from roamtrace.functions.times import start_of_hour
+
+_HOURS_PER_WEEK = 168
+
+
+def passes_by_hour_of_day(flows: DataFrame) -> DataFrame:
+    """`zone`, `start_hour` and the number of passes `n`, with all dates pooled."""
+    passes = zone_passes(flows, F.hour("start_time").alias("start_hour"))
+    return passes.groupBy("zone", "start_hour").agg(F.count("*").alias("n"))
+
+
+def zone_hour_matrix(hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """`passes_by_hour_of_day` with a zero for every other pair of a zone and an hour in it."""
+    hours = hourly.agg(F.collect_set("start_hour")).scalar()
+    by_zone = hourly.groupBy("zone").agg(
+        F.map_from_entries(F.collect_list(F.struct("start_hour", "n"))).alias("counts")
+    )
+    count = F.coalesce(F.try_element_at("counts", "start_hour"), F.lit(0))
+    return (
+        with_labels(by_zone, zones)
+        .withColumn("hours", hours)
+        .withColumn("start_hour", F.explode("hours"))
+        .select("zone", "label", "start_hour", count.alias("n"))
+    )
+
+
+def zone_peaks(hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's busiest hour in `passes_by_hour_of_day`; a tie gives the earliest."""
+    peaks = hourly.groupBy("zone").agg(
+        F.max("n").alias("peak_count"),
+        F.max_by("start_hour", F.struct("n", -F.col("start_hour"))).alias("peak_hour"),
+    )
+    return with_labels(peaks, zones).select("zone", "label", "peak_count", "peak_hour")
+
+
+def weekly_zone_trend(archive: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every listed zone's passes and people in every stored week, beside the week before."""
+    weeks = archive.select("week_start").distinct().agg(F.collect_list("week_start")).scalar()
+    grid = zones.select("zone", weeks.alias("weeks")).select(
+        "zone", F.explode("weeks").alias("week_start")
+    )
+    used = (
+        zone_passes(archive, "week_start", "user_id")
+        .groupBy("zone", "week_start")
+        .agg(F.count("*").alias("passes"), F.count_distinct("user_id").alias("users"))
+    )
+    week_before = Window.partitionBy("zone").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    growth = F.try_divide(F.col("passes") - F.col("previous_passes"), "previous_passes")
+    return (
+        grid.join(used, ["zone", "week_start"], "left")
+        .fillna({"passes": 0, "users": 0})
+        .withColumn("previous_passes", F.sum("passes").over(week_before))
+        .withColumn("growth", growth)
+    )
+
+
+def _passes_with_history(flows: DataFrame, weeks: int) -> DataFrame:
+    """Per `zone` and `hour_start`: its `passes`, and as `earlier_passes` their sum at the same
+    hour of the `weeks` weeks before."""
+    hourly = (
+        zone_passes(flows, start_of_hour("start_time").alias("hour_start"))
+        .groupBy("zone", "hour_start")
+        .agg(F.count("*").alias("n"))
+    )
+    later = F.timestamp_add("WEEK", F.col("weeks_later"), "hour_start")
+
+    def passes_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (
+        hourly.withColumn("weeks_later", F.explode(F.lit(list(range(weeks + 1)))))
+        .groupBy("zone", later.alias("hour_start"))
+        .agg(
+            passes_if(F.col("weeks_later") == 0).alias("passes"),
+            passes_if(F.col("weeks_later") > 0).alias("earlier_passes"),
+        )
+    )
+
+
+def _first_date(flows: DataFrame) -> Column:
+    return flows.agg(F.to_date(F.min("start_time"))).scalar()
+
+
+def congestion_anomalies(flows: DataFrame, weeks: int = 4, min_score: float = 3) -> DataFrame:
+    """The hours in which a zone was far busier than at that hour of the preceding weeks.
+
+    The score is the excess in standard deviations of a Poisson count, damped for quiet hours. Only
+    dates with a full history are judged.
+    """
+    score = (F.col("passes") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1)
+    return (
+        _passes_with_history(flows, weeks)
+        .where(F.datediff(F.to_date("hour_start"), _first_date(flows)) >= 7 * weeks)
+        .withColumn("baseline", F.col("earlier_passes") / weeks)
+        .select("zone", "hour_start", "passes", "baseline", score.alias("score"))
+        .where(F.col("score") >= min_score)
+    )
+
+
+def zone_load_forecast(
+    flows: DataFrame, zones: DataFrame, first_day: dt.date, weeks: int = 4
+) -> DataFrame:
+    """Each zone's `forecast` and `actual` passes for every hour of the week from `first_day`.
+
+    Use of a building repeats weekly, so the forecast is the mean of the same hour over the last
+    `weeks` weeks, or over as many as the archive has. It never sees the week that it is for.
+    """
+    midnight = F.lit(first_day).cast("timestamp_ntz")
+    day = F.datediff(F.to_date("start_time"), F.lit(first_day))
+    recent = flows.where(day.between(-7 * weeks, 6))
+    days_known = F.datediff(F.lit(first_day), _first_date(flows.where(day < 0)))
+    weeks_known = F.least(F.ceil(days_known / 7), F.lit(weeks))
+
+    hours = F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))
+    grid = zones.select("zone", F.explode(hours).alias("hour")).select(
+        "zone", F.timestamp_add("HOUR", F.col("hour"), midnight).alias("hour_start")
+    )
+    return (
+        grid.join(_passes_with_history(recent, weeks), ["zone", "hour_start"], "left")
+        .fillna({"passes": 0, "earlier_passes": 0})
+        .select(
+            "zone",
+            "hour_start",
+            F.col("passes").alias("actual"),
+            (F.col("earlier_passes") / weeks_known).alias("forecast"),
+        )
+    )

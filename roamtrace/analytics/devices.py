@@ -1,0 +1,89 @@
+"""How accounts and devices relate, and which of them distort the statistics."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.config import ANONYMOUS
+from roamtrace.operators.components import connected_components
+from roamtrace.operators.skew import lookup
+from roamtrace.plans.events import BY_ADDRESS, BY_DEVICE, BY_IDENTITY
+from roamtrace.storage.scratch import materialize
+
+
+def devices_per_user(events: DataFrame) -> DataFrame:
+    """Each person's device addresses, and by which rule their `person_events` got their name.
+
+    Addresses that are seen on one date only are typically randomized ones.
+    """
+    rules = {f"by_{rule}": rule for rule in (BY_IDENTITY, BY_DEVICE, BY_ADDRESS)}
+    device_days = events.groupBy("user_id", "client_mac", F.to_date("local_time").alias("date")).agg(
+        *(F.count_if(F.col("named_by") == rule).alias(name) for name, rule in rules.items())
+    )
+    # `pairs` is the number of a date's addresses, or the number of an address's dates.
+    margins = device_days.groupingSets(
+        [["user_id", "date"], ["user_id", "client_mac"]], "user_id", "date", "client_mac"
+    ).agg(F.count("client_mac").alias("pairs"), *(F.sum(name).alias(name) for name in rules))
+    of_date, of_address = F.isnotnull("date"), F.isnotnull("client_mac")
+    return margins.groupBy("user_id").agg(
+        F.count_if(of_address).alias("addresses"),
+        F.max(F.when(of_date, F.col("pairs"))).alias("max_daily_addresses"),
+        F.count_if(of_address & (F.col("pairs") == 1)).alias("one_day_addresses"),
+        *(F.sum(F.when(of_date, F.col(name))).alias(name) for name in rules),
+    )
+
+
+def busy_users(events: DataFrame, min_percent: float = 1) -> DataFrame:
+    """The accounts with at least `min_percent` of a day's `person_events`.
+
+    These are shared accounts and faulty devices. Each task adds up its own rows before the
+    shuffle, which makes exact counts about as cheap as a sketch's estimate.
+    """
+    counts = materialize(
+        events.groupBy(F.to_date("local_time").alias("event_date"), "user_id").agg(
+            F.count("*").alias("approx_events")
+        ),
+        "counts",
+    )
+    days = counts.groupBy("event_date").agg(F.sum("approx_events").alias("day_events"))
+    return (
+        lookup(counts, days, ["event_date"], "inner")
+        .where(F.col("approx_events") * 100 >= F.col("day_events") * min_percent)
+        .select("event_date", "user_id", "day_events", "approx_events")
+    )
+
+
+def identity_clusters(
+    links: DataFrame, shared_accounts: tuple[str, ...] = (ANONYMOUS, "")
+) -> DataFrame:
+    """Group the accounts and devices that chains of `user_id`, `client_mac` links connect.
+
+    A cluster of several accounts points to aliases or lent devices. It is named after its smallest
+    account. `shared_accounts` are left out, since they would tie everyone together.
+    """
+    links = materialize(
+        links.select("user_id", "client_mac")
+        .dropna()
+        .where(~F.col("user_id").isin(*shared_accounts))
+        .distinct(),
+        "links",
+    )
+    # Each device is folded into its smallest account, so only shared devices leave any edges.
+    devices = materialize(links.groupBy("client_mac").agg(F.min("user_id").alias("account")), "devices")
+    edges = links.join(devices, "client_mac").select("user_id", "account").toDF("a", "b")
+    roots = connected_components(edges).withColumnRenamed("node", "account")
+
+    accounts = links.select(F.lit("account"), "user_id", F.col("user_id").alias("account")).distinct()
+    nodes = accounts.union(devices.select(F.lit("device"), "client_mac", "account"))
+    members = (
+        nodes.toDF("kind", "node", "account")
+        .join(roots, "account", "left")
+        .select("kind", "node", F.coalesce("root", "account").alias("cluster_id"))
+    )
+    members = materialize(members, "members")
+    sizes = members.groupBy("cluster_id").agg(
+        F.count_if(F.col("kind") == "account").alias("accounts"),
+        F.count_if(F.col("kind") == "device").alias("devices"),
+    )
+    return lookup(members, sizes, ["cluster_id"]).select(*members.columns, "accounts", "devices")

@@ -1,0 +1,78 @@
+"""How long visits last."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.functions.paths import split_path
+from roamtrace.functions.times import (
+    as_seconds,
+    micros,
+    micros_between,
+    round_hundredths,
+    sum_micros,
+)
+
+# The report's buckets of length of stay, each with the number of seconds at which it begins.
+DURATION_BUCKETS = (("0~5분", 0), ("5~15분", 300), ("15~30분", 900), ("30분 이상", 1800))
+
+
+def flow_micros() -> Column:
+    """A visit's exact length. The stored `duration` text loses whole days, so it is never used."""
+    return micros_between("start_time", "end_time")
+
+
+def duration_distribution(flows: DataFrame) -> DataFrame:
+    """The number of visits in each of the `DURATION_BUCKETS`, empty ones too."""
+    reaching = [F.count_if(F.col("length") >= micros(start)) for _, start in DURATION_BUCKETS]
+    beyond = [*reaching[1:], F.lit(0)]
+    buckets = [
+        F.struct(
+            F.lit(index + 1).alias("bucket_no"),
+            F.lit(name).alias("bucket"),
+            (reaching[index] - beyond[index]).alias("n"),
+        )
+        for index, (name, _) in enumerate(DURATION_BUCKETS)
+    ]
+    lengths = flows.select(flow_micros().alias("length"))
+    return lengths.agg(F.array(*buckets).alias("buckets")).select(F.inline("buckets"))
+
+
+def total_aggregates() -> list[Column]:
+    """`avg_duration`, `max_duration` and `flow_count` of a group of visits."""
+    mean = F.try_divide(as_seconds(sum_micros(flow_micros())), F.count(flow_micros()))
+    return [
+        round_hundredths(mean).alias("avg_duration"),
+        round_hundredths(as_seconds(F.max(flow_micros()))).alias("max_duration"),
+        F.count("*").alias("flow_count"),
+    ]
+
+
+def flow_totals(flows: DataFrame) -> DataFrame:
+    """One row with the number of visits, and their mean and longest length in seconds."""
+    return flows.agg(*total_aggregates())
+
+
+def duration_quantiles(
+    flows: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2_000
+) -> DataFrame:
+    """Estimated percentiles of visit length by last zone, within 1/`accuracy` of the true rank.
+
+    A disconnect that comes a day late stretches a visit, which moves these far less than a mean.
+    """
+    fractions = [percentile / 100 for percentile in percentiles]
+    estimates = (
+        flows.where(F.isnotnull("zone_flow"))
+        .groupBy(F.element_at(split_path("zone_flow"), -1).alias("zone"))
+        .agg(
+            F.count("*").alias("flows"),
+            F.percentile_approx(as_seconds(flow_micros()), fractions, accuracy).alias("seconds"),
+        )
+        .withColumn("percentile", F.lit(list(percentiles)))
+    )
+    return estimates.select("zone", "flows", F.inline(F.arrays_zip("percentile", "seconds"))).select(
+        "zone", "percentile", "flows", "seconds"
+    )

@@ -1,0 +1,71 @@
+"""Holding predicted paths against the floor plan, whose rows link a `from_zone` to a `to_zone`."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.analytics.routes import moves
+from roamtrace.functions.paths import join_path, split_path
+from roamtrace.operators.translate import translate
+from roamtrace.operators.walks import shortest_walks
+
+
+def impossible_moves(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """The jumps in a `route_table` that nobody could have walked.
+
+    A bounce is a jump that is directly followed by a return, the mark of a stray connection.
+    """
+    returns = F.try_element_at("codes", F.col("start") + 2) == F.col("from_zone")
+    per_route = (
+        moves(routes)
+        .where(F.col("from_zone") != F.col("to_zone"))
+        .join(links, ["from_zone", "to_zone"], "left_anti")
+        .groupBy("zone_flow", "flows", "from_zone", "to_zone")
+        .agg(F.count("*").alias("jumps"), F.count_if(returns).alias("bounces"))
+    )
+    return per_route.groupBy("from_zone", "to_zone").agg(
+        F.sum(F.col("jumps") * F.col("flows")).alias("jumps"),
+        F.sum("flows").alias("flows"),
+        F.sum(F.col("bounces") * F.col("flows")).alias("bounces"),
+    )
+
+
+def walks_between_zones(links: DataFrame) -> DataFrame:
+    """The `shortest_walks` through the floor plan."""
+    return shortest_walks(links.withColumnsRenamed({"from_zone": "source", "to_zone": "target"}))
+
+
+def repair_paths(flows: DataFrame, links: DataFrame) -> DataFrame:
+    """Fill each jump in a path with the shortest way through the floor plan.
+
+    Adds `repaired_flow`, the number of zones `inserted`, and the number of jumps that stay because
+    their destination is `unreachable`. Visits without a path are left out.
+    """
+
+    def move(origin: Column, destination: Column) -> Column:
+        return F.when(origin != destination, F.concat(origin, F.lit("→"), destination))
+
+    ways = walks_between_zones(links).select(
+        move(F.col("source"), F.col("target")).alias("key"), F.col("via").alias("value")
+    )
+    arrivals = F.transform("codes", lambda code, index: move(F.get("codes", index - 1), code))
+    paths = (
+        flows.where(F.isnotnull("zone_flow"))
+        .withColumn("codes", split_path("zone_flow"))
+        .withColumn("arrivals", arrivals)
+    )
+    stretches = F.zip_with(
+        "ways", "codes", lambda way, code: F.concat(F.coalesce(way, F.array()), F.array(code))
+    )
+    unreachable = F.size(F.array_compact("arrivals")) - F.size(F.array_compact("ways"))
+    return (
+        translate(paths, "arrivals", ways, "ways")
+        .withColumn("repaired", F.flatten(stretches))
+        .select(
+            *flows.columns,
+            join_path("repaired").alias("repaired_flow"),
+            (F.size("repaired") - F.size("codes")).cast("bigint").alias("inserted"),
+            unreachable.cast("bigint").alias("unreachable"),
+        )
+    )

@@ -1,0 +1,185 @@
+"""Diagnostics of the log itself: what cleaning removes, and which equipment causes it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.functions import fields
+from roamtrace.functions.times import (
+    as_seconds,
+    floor_to,
+    from_micros,
+    micros,
+    sum_micros,
+    to_micros,
+)
+from roamtrace.operators.median import exact_median
+from roamtrace.operators.skew import lookup
+from roamtrace.operators.timeline import Timeline, running_sum
+from roamtrace.plans.events import is_association, parse_lines, person_events
+from roamtrace.plans.flows import flagged_events, is_located
+from roamtrace.plans.sessions import FLOW_KEY, flag_spikes, flow_events, kept_in_order
+from roamtrace.plans.zones import ZoneModel
+from roamtrace.storage.scratch import materialize
+
+
+def cleaning_funnel(
+    lines: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """How many rows survive each stage on the way from raw lines to visits."""
+    events = materialize(person_events(lines, rules), "events")
+    of_lines = parse_lines(lines, rules, only=("local_time", "ap_name", "band", "rssi")).agg(
+        F.count("*").alias("parsed"), F.count_if(fields.is_complete()).alias("complete")
+    )
+    of_events = events.agg(
+        F.count("*").alias("identified"), F.count_if(~is_association()).alias("debounced")
+    )
+    located_time = F.when(is_located(), F.col("local_time"))
+    # Every kept association is attached, so these complete the count of debounced events.
+    of_flows = flagged_events(events, model, rules).rows.groupBy(*FLOW_KEY).agg(
+        F.count_if(is_association()).alias("debounced"),
+        F.count("*").alias("attached"),
+        F.count_if(~F.col("removed")).alias("despiked"),
+        F.count(located_time).alias("located"),
+        F.bool_or(is_located()).cast("bigint").alias("flows"),
+        (F.max(located_time) > F.min(located_time)).cast("bigint").alias("positive_flows"),
+    )
+    counts = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (of_lines, of_events, of_flows.drop(*FLOW_KEY)),
+    )
+    stages = [
+        F.struct(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage).alias("stage"),
+            F.coalesce(F.sum(stage), F.lit(0)).alias("n"),
+        )
+        for number, stage in enumerate(counts.columns, start=1)
+    ]
+    return counts.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+
+
+def ap_quality(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Retries, spikes and signal strength per access point and band, from `person_events`."""
+    events = materialize(events, "events")
+    radio = ["ap_name", "band"]
+    heard = events.groupBy(*radio).agg(
+        F.count("*").alias("event_count"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(is_association()).alias("associations"),
+    )
+    in_flows = flag_spikes(flow_events(events, rules)).rows.groupBy(*radio).agg(
+        F.count_if(is_association()).alias("kept"), F.count_if("removed").alias("spikes")
+    )
+    debounced = F.col("associations") - F.col("kept")
+    return (
+        heard.join(exact_median(events, radio, "rssi", "median_rssi"), radio)
+        .join(in_flows, radio, "left")
+        .fillna({"kept": 0, "spikes": 0})
+        .select(
+            *heard.columns,
+            debounced.alias("debounced"),
+            "spikes",
+            "median_rssi",
+            ((debounced + F.col("spikes")) / F.col("event_count")).alias("noise_share"),
+        )
+    )
+
+
+def ap_silences(
+    lines: DataFrame, min_seconds: float = 3_600, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """The gaps of over `min_seconds` in each access point's log.
+
+    `other_lines` counts what the other access points logged meanwhile, which tells an outage from
+    an empty building.
+    """
+    parsed = parse_lines(lines, rules, only=("local_time", "ap_name"))
+    heard = materialize(
+        parsed.select("ap_name", to_micros("local_time").alias("time")).dropna(), "heard"
+    )
+    # A gap that long cannot lie within one period of that length, so only their edges matter.
+    periods = heard.groupBy("ap_name", floor_to("time", micros(min_seconds))).agg(
+        F.min("time").alias("until"), F.max("time").alias("last")
+    )
+    gaps = materialize(
+        periods.select(
+            "ap_name",
+            F.lag("last").over(Window.partitionBy("ap_name").orderBy("last")).alias("since"),
+            "until",
+        ).where(F.col("until") - F.col("since") > micros(min_seconds)),
+        "gaps",
+    )
+    ends = gaps.withColumn("time", F.explode(F.array("since", "until")))
+    opening = F.col("time") == F.col("since")
+    lines_between = F.sum(F.when(opening, -F.col("up_to")).otherwise(F.col("up_to") - F.col("n")))
+    return (
+        ends.join(_lines_up_to(heard, ends), "time")
+        .groupBy("ap_name", "since", "until")
+        .agg(lines_between.alias("other_lines"))
+        .select(
+            "ap_name",
+            from_micros("since").alias("silent_from"),
+            from_micros("until").alias("silent_until"),
+            as_seconds(F.col("until") - F.col("since")).alias("seconds"),
+            "other_lines",
+        )
+    )
+
+
+def _lines_up_to(heard: DataFrame, probes: DataFrame) -> DataFrame:
+    """The number of lines at (`n`) and `up_to` each `time`, exact for the times of `probes`.
+
+    Lines are counted by the minute, and instant by instant only in the minutes that hold a probe.
+    """
+    minute = floor_to("time", micros(60)).alias("minute")
+    probed = probes.select(minute, F.lit(True).alias("probed")).distinct()
+    cell = F.when(F.col("probed"), F.col("time")).otherwise(F.col("minute"))
+    cells = (
+        lookup(heard.select("time", minute), probed, ["minute"])
+        .groupBy(cell.alias("time"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("site", F.lit(0))
+    )
+    timeline = Timeline.of(materialize(cells, "cells"), ["site"], ["time"])
+    return timeline.annotate(up_to=running_sum("n")).rows
+
+
+def session_gap_sweep(
+    kept: DataFrame, gaps: Sequence[int] = (120, 300, 600, 1_200, 1_800)
+) -> DataFrame:
+    """The number and span of sessions that `kept_associations` would form with each gap.
+
+    All gaps are tried in a single pass over each person's associations.
+    """
+    in_order = kept_in_order()
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time = F.col("time")
+    paused = kept.withColumn("time", to_micros("local_time")).withColumns(
+        {"before": time - F.lag(time).over(in_order), "after": F.lead(time).over(in_order) - time}
+    )
+
+    def span_at_session_end(gap: int) -> Column:
+        opens, closes = (F.isnull(p) | (F.col(p) > micros(gap)) for p in ("before", "after"))
+        return F.when(closes, time - F.max(F.when(opens, time)).over(so_far)).alias(f"span_{gap}")
+
+    def statistics(gap: int) -> Column:
+        span = F.col(f"span_{gap}")
+        return F.struct(
+            F.lit(gap).alias("gap_seconds"),
+            F.count(span).alias("sessions"),
+            F.count_if(span == 0).alias("single_sessions"),
+            F.try_divide(as_seconds(sum_micros(span)), F.count(span)).alias("avg_span_seconds"),
+            as_seconds(F.max(span)).alias("max_span_seconds"),
+        )
+
+    return (
+        paused.select(*map(span_at_session_end, gaps))
+        .agg(F.array(*map(statistics, gaps)).alias("by_gap"))
+        .select(F.inline("by_gap"))
+    )

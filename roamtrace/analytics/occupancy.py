@@ -1,0 +1,135 @@
+"""How many people are present, judged by the time that they spend rather than by event counts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from roamtrace.functions.times import (
+    SECONDS_PER_DAY,
+    as_seconds,
+    floor_to,
+    from_micros,
+    micros,
+    micros_between,
+    sum_micros,
+    to_micros,
+)
+from roamtrace.operators.median import exact_median
+from roamtrace.operators.skew import HotKeys
+from roamtrace.operators.timeline import Timeline, running_sum
+from roamtrace.storage.scratch import materialize
+
+
+def _cut_into_slots(rows: DataFrame, start: str, end: str, slot_seconds: int) -> DataFrame:
+    """One row per `slot` that an interval overlaps, with the overlap as `since` and `until`.
+
+    All three are in microseconds. An interval excludes its end, so an empty one gives no rows.
+    """
+    width = micros(slot_seconds)
+    slots = F.sequence(floor_to("since", width), F.col("until") - 1, F.lit(width))
+    return (
+        rows.where(F.col(end) > F.col(start))
+        .withColumns({"since": to_micros(start), "until": to_micros(end)})
+        .withColumn("slot", F.explode(slots))
+        .withColumns(
+            {"since": F.greatest("since", "slot"), "until": F.least("until", F.col("slot") + width)}
+        )
+    )
+
+
+def zone_occupancy(stays: DataFrame, slot_seconds: int = 900) -> DataFrame:
+    """Per zone and time slot: the people who were there, for how long, and how many on average."""
+    return (
+        _cut_into_slots(stays, "enter_time", "leave_time", slot_seconds)
+        .groupBy("zone", from_micros("slot").alias("slot_start"))
+        .agg(
+            F.count_distinct("user_id").alias("users"),
+            as_seconds(sum_micros(F.col("until") - F.col("since"))).alias("person_seconds"),
+        )
+        .withColumn("avg_present", F.col("person_seconds") / slot_seconds)
+    )
+
+
+def daily_peak_occupancy(flows: DataFrame) -> DataFrame:
+    """The most people present at one moment of each date, and when that was first reached."""
+    minute = floor_to("time", micros(60))
+    # A day's changes are added up within each minute first, so no task sorts a whole day.
+    within_minute = Window.partitionBy("day", "minute").orderBy("time")
+    minutes = (
+        _head_count_changes(flows)
+        .withColumn("minute", minute)
+        .withColumn("rise", F.sum("change").over(within_minute))
+        .groupBy("day", "minute")
+        .agg(
+            F.sum("change").alias("change"),
+            F.max("rise").alias("rise"),
+            F.max_by("time", F.struct("rise", -F.col("time"))).alias("time"),
+        )
+    )
+    at_minute_end = F.sum("change").over(Window.partitionBy("day").orderBy("minute"))
+    return (
+        minutes.withColumn("present", at_minute_end - F.col("change") + F.col("rise"))
+        .groupBy("day")
+        .agg(
+            F.max("present").alias("peak_users"),
+            F.max_by("time", F.struct("present", -F.col("time"))).alias("time"),
+        )
+        .select(
+            F.to_date(from_micros("day")).alias("local_date"),
+            "peak_users",
+            from_micros("time").alias("peak_time"),
+        )
+    )
+
+
+def _head_count_changes(flows: DataFrame) -> DataFrame:
+    """By how much the number of people present changes at each `time` of each `day`.
+
+    Everyone leaves at midnight and comes back on the next day. A person with overlapping visits
+    arrives when the first of them opens, and leaves when the last closes.
+    """
+    edges = F.create_map("since", F.lit(1), "until", F.lit(-1))
+    steps = (
+        _cut_into_slots(flows, "start_time", "end_time", SECONDS_PER_DAY)
+        .select("user_id", F.col("slot").alias("day"), F.explode(edges).alias("time", "step"))
+        .groupBy("user_id", "day", "time")
+        .agg(F.sum("step").alias("step"))
+    )
+    timeline = Timeline.of(steps, ["user_id"], ["day", "time"], HotKeys.find(flows, ["user_id"]))
+    present_after = (F.col("open_visits") > 0).cast("int")
+    present_before = (F.col("open_visits") > F.col("step")).cast("int")
+    return (
+        timeline.annotate(open_visits=running_sum("step"))
+        .rows.groupBy("day", "time")
+        .agg(F.sum(present_after - present_before).alias("change"))
+    )
+
+
+def zone_usage(stays: DataFrame, zones: DataFrame) -> DataFrame:
+    """How much each listed zone is used; it is `underused` below half of the mean time."""
+    length = micros_between("enter_time", "leave_time").alias("length")
+    stays = materialize(stays.select("zone", "user_id", "seconds", length), "stays")
+    used = stays.groupBy("zone").agg(
+        F.count("*").alias("stays"),
+        F.count_distinct("user_id").alias("users"),
+        sum_micros("length").alias("length"),
+    )
+    # This window sees one row per listed zone.
+    all_zones = Window.partitionBy()
+    overall = F.sum("length").over(all_zones)
+    return (
+        zones.join(used, "zone", "left")
+        .join(exact_median(stays, ["zone"], "seconds", "median_seconds"), "zone", "left")
+        .fillna({"stays": 0, "users": 0, "length": 0})
+        .select(
+            "zone",
+            "label",
+            "stays",
+            "users",
+            as_seconds("length").alias("total_seconds"),
+            "median_seconds",
+            F.try_divide(as_seconds("length"), as_seconds(overall)).alias("time_share"),
+            (2 * F.col("length") * F.count("*").over(all_zones) < overall).alias("underused"),
+        )
+    )

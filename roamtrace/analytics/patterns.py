@@ -1,0 +1,53 @@
+"""Sequences of zones that many visits follow in order, with or without detours in between."""
+
+from __future__ import annotations
+
+import math
+from fractions import Fraction
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.functions.paths import ARROW
+from roamtrace.storage.scratch import materialize
+
+
+def frequent_route_patterns(
+    routes: DataFrame, min_share: float = 0.05, max_length: int = 5
+) -> DataFrame:
+    """The patterns of two to `max_length` codes in at least `min_share` of a `route_table`'s visits.
+
+    This is PrefixSpan (Pei et al., 2001), one pattern length at a time: each frequent pattern keeps
+    what is left of every route after its earliest match, and is extended by the codes in these
+    remainders. Unlike Spark ML's version it takes weights, so equal remainders are handled once.
+    """
+    remainders = materialize(
+        routes.select(F.lit(None).cast("string").alias("pattern"), "codes", "flows"), "remainders"
+    )
+    all_flows = remainders.agg(F.sum("flows")).first()[0] or 0
+    needed = math.ceil(Fraction(str(min_share)) * all_flows)
+
+    levels = []
+    for length in range(1, max_length + 1):
+        extended = remainders.withColumn("code", F.explode(F.array_distinct("codes"))).withColumn(
+            "pattern", F.concat_ws(ARROW, "pattern", "code")
+        )
+        supports = extended.groupBy("pattern").agg(F.sum("flows").alias("support"))
+        frequent = materialize(supports.where(F.col("support") >= needed), "frequent")
+        levels.append(frequent.select("pattern", F.lit(length).alias("length"), "support"))
+        if length < max_length:
+            remainders = materialize(_remainders(extended, frequent), "remainders")
+
+    patterns = reduce(DataFrame.unionByName, levels).where(F.col("length") >= 2)
+    return patterns.withColumn("share", F.try_divide("support", F.lit(all_flows)))
+
+
+def _remainders(extended: DataFrame, frequent: DataFrame) -> DataFrame:
+    after_match = F.array_position("codes", F.col("code")).cast("int") + 1
+    return (
+        extended.join(frequent, "pattern", "left_semi")
+        .where(after_match <= F.size("codes"))
+        .groupBy("pattern", F.slice("codes", after_match, F.size("codes")).alias("codes"))
+        .agg(F.sum("flows").alias("flows"))
+    )

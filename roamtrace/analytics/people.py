@@ -1,0 +1,129 @@
+"""Who visits: head counts, habits and loyalty."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from roamtrace.analytics.durations import flow_micros
+from roamtrace.analytics.routes import zone_passes
+from roamtrace.config import INSIDE, OUTSIDE
+from roamtrace.functions.times import as_seconds, monday_of, sum_micros
+from roamtrace.operators.median import exact_median
+
+# A sketch of 2**14 registers takes at most 16 KB, and has a standard error of 0.8%.
+_SKETCH_PRECISION = 14
+
+
+def _start_date() -> Column:
+    return F.to_date("start_time").alias("start_date")
+
+
+def unique_users_by_date(flows: DataFrame) -> DataFrame:
+    """The exact number of people who begin a visit on each date."""
+    return flows.groupBy(_start_date()).agg(F.count_distinct("user_id").alias("users"))
+
+
+def usage_cube(flows: DataFrame) -> DataFrame:
+    """Visits, people and mean stay by user type, weekday (1 is Monday) and hour, with subtotals.
+
+    `rolled_up` adds 4 if the user type is left out, 2 for the weekday and 1 for the hour.
+    """
+    dimensions = ("user_type", "weekday", "start_hour")
+    per_user = flows.groupBy(
+        "user_type",
+        (F.weekday(F.to_date("start_time")) + 1).alias("weekday"),
+        F.hour("start_time").alias("start_hour"),
+        "user_id",
+    ).agg(F.count("*").alias("flows"), sum_micros(flow_micros()).alias("total_micros"))
+    cells = per_user.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("flows").alias("flows"),
+        F.count_distinct("user_id").alias("users"),
+        (as_seconds(F.sum("total_micros")) / F.sum("flows")).alias("avg_seconds"),
+    )
+    return cells.select("rolled_up", *dimensions, "flows", "users", "avg_seconds")
+
+
+def passer_by_share(flows: DataFrame) -> DataFrame:
+    """Per date and user type, how many of the visits that came near an entrance went in."""
+    inside, outside = (
+        F.coalesce(F.col("inout_flow").contains(side), F.lit(False)) for side in (INSIDE, OUTSIDE)
+    )
+    counts = flows.groupBy(_start_date(), "user_type").agg(
+        F.count_if(outside & ~inside).alias("outside_only"),
+        F.count_if(inside & ~outside).alias("inside_only"),
+        F.count_if(inside & outside).alias("both_sides"),
+        F.count_if(~inside & ~outside).alias("undetermined"),
+    )
+    came_near = F.col("both_sides") + F.col("outside_only")
+    return counts.withColumn("entering_share", F.try_divide("both_sides", came_near))
+
+
+def user_retention(flows: DataFrame) -> DataFrame:
+    """For the people first seen in each week, how many come back in each later week."""
+    active_weeks = (
+        flows.select("user_id", monday_of(F.to_date("start_time")).alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    )
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    return (
+        active_weeks.groupBy("cohort_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("users"))
+        .withColumn("cohort_size", F.max("users").over(Window.partitionBy("cohort_week")))
+        .withColumn("retention", F.col("users") / F.col("cohort_size"))
+    )
+
+
+def user_profiles(flows: DataFrame) -> DataFrame:
+    """Each person's habits: how often, how regularly, how long and where they visit."""
+    days = flows.groupBy("user_id", _start_date()).agg(F.count("*").alias("flows"))
+    # Consecutive dates are all equally far from their position among the person's dates.
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy("start_date"))
+    regularity = (
+        days.withColumn("streak", F.unix_date("start_date") - position)
+        .groupBy("user_id", "streak")
+        .agg(F.sum("flows").alias("flows"), F.count("*").alias("days"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("flows").alias("flows"),
+            F.sum("days").alias("active_days"),
+            F.max("days").alias("longest_streak"),
+        )
+    )
+    lengths = flows.select("user_id", as_seconds(flow_micros()).alias("seconds"))
+    favourites = (
+        zone_passes(flows, "user_id")
+        .groupBy("user_id", "zone")
+        .agg(F.count("*").alias("n"))
+        .groupBy("user_id")
+        .agg(F.min_by("zone", F.struct(-F.col("n"), "zone")).alias("favourite_zone"))
+    )
+    medians = exact_median(lengths, ["user_id"], "seconds", "median_seconds")
+    return regularity.join(medians, "user_id", "left").join(favourites, "user_id", "left")
+
+
+def daily_user_sketches(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """One HyperLogLog `sketch` of the people per listed `zone` and `start_date`."""
+    # Hashing first makes the empty user id count, which the sketch would otherwise ignore.
+    passes = zone_passes(flows, _start_date(), F.xxhash64("user_id").alias("user"))
+    return (
+        passes.join(zones, "zone", "left_semi")
+        .groupBy("zone", "start_date")
+        .agg(F.hll_sketch_agg("user", _SKETCH_PRECISION).alias("sketch"))
+    )
+
+
+def users_per_period(sketches: DataFrame) -> DataFrame:
+    """Estimated people per zone and day, week and month, from `daily_user_sketches` alone."""
+    period_starts = F.create_map(
+        *(F.lit("day"), F.col("start_date")),
+        *(F.lit("week"), monday_of("start_date")),
+        *(F.lit("month"), F.trunc("start_date", "month")),
+    )
+    return (
+        sketches.select("zone", "sketch", F.explode(period_starts).alias("period", "period_start"))
+        .groupBy("zone", "period", "period_start")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"))
+    )

@@ -1,0 +1,134 @@
+"""The space-usage report: fifteen statistics over a table of visits."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace import schemas
+from roamtrace.analytics import congestion, durations, people, routes
+from roamtrace.storage.scratch import materialize
+
+# The report's names for a zone's largest hourly count, and for the hour in which it occurs.
+PEAK_COUNT = "최대 혼잡도"
+PEAK_HOUR = "혼잡 발생 시간대"
+
+
+def checked_flows(flows: DataFrame) -> DataFrame:
+    """A stored flow table made ready for reporting. Its times may be timestamps or text."""
+    times = ("start_time", "end_time")
+    schemas.require_columns(flows, ("flow", "user_id", *times, "zone_flow"), "The flow table")
+    return flows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
+
+
+def _section(
+    name: str, rows: DataFrame, item: str, value: str, detail: str = "''", position: str = "0"
+) -> DataFrame:
+    """A statistic in the common shape; the last four arguments are SQL over its columns."""
+    return rows.selectExpr(
+        f"'{name}' AS section",
+        f"string({item}) AS item",
+        f"string({detail}) AS detail",
+        f"double({value}) AS value",
+        f"bigint({position}) AS position",
+    )
+
+
+def report_rows(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per number in the report: `section`, `item`, `detail` and `value`.
+
+    `position` orders the rows of a section. `flows` is read several times and should be stored.
+    """
+    flows = checked_flows(flows)
+    paths = materialize(routes.route_table(flows).drop("zone_flow"), "routes")
+    hourly = materialize(congestion.passes_by_hour_of_day(flows), "hourly")
+
+    buckets = durations.duration_distribution(flows)
+    mean_lengths = routes.zone_avg_duration(paths, zones)
+    matrix = congestion.zone_hour_matrix(hourly, zones)
+    measures = F.create_map(F.lit(PEAK_COUNT), "peak_count", F.lit(PEAK_HOUR), "peak_hour")
+    peaks = congestion.zone_peaks(hourly, zones).select("*", F.explode(measures))
+    entrances, exits = routes.first_visits(paths, zones), routes.last_visits(paths, zones)
+    totals = durations.flow_totals(flows).unpivot([], None, "section", "value")
+
+    sections = (
+        _section("duration_distribution", buckets, "bucket", "n", position="bucket_no"),
+        _section("zone_avg_duration", mean_lengths, "label", "avg_seconds"),
+        _section("zone_hour_flow", matrix, "label", "n", "start_hour", position="start_hour"),
+        _section("zone_peak_info", peaks, "label", "value", "key", position="-peak_count"),
+        _section("zone_first_visits", entrances, "zone", "first_visit_count"),
+        _section("zone_last_visits", exits, "zone", "last_visit_count"),
+        _section("top_multi_flows", routes.top_routes(paths, zones), "path", "n", position="rank"),
+        _section("zone_appearance", routes.top_zones(paths, zones), "label", "n", position="rank"),
+        _section("hub_zones", routes.hub_zones(paths, zones), "label", "n", position="rank"),
+        _section("subflows_2", routes.top_runs(paths, zones, 2), "path", "n", position="rank"),
+        _section("subflows_3", routes.top_runs(paths, zones, 3), "path", "n", position="rank"),
+        _section("unique_users_by_date", people.unique_users_by_date(flows), "start_date", "users"),
+        totals.withColumns({"item": F.lit(""), "detail": F.lit(""), "position": F.lit(0)}),
+    )
+    return reduce(DataFrame.unionByName, sections)
+
+
+def report_payload(rows: DataFrame) -> DataFrame:
+    """`report_rows` as a single row with one nested column per section.
+
+    Its size follows the number of zones and dates, not the number of visits.
+    """
+
+    def count(entry: Column) -> Column:
+        return entry["value"].cast("bigint")
+
+    def by_item(value: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        def build(entries: Column) -> Column:
+            # An unknown code can equal another zone's label; a map has room for only one.
+            firsts = F.filter(
+                entries, lambda entry, i: F.array_position(entries["item"], entry["item"]) == i + 1
+            )
+            return F.map_from_arrays(firsts["item"], F.transform(firsts, value))
+
+        return build
+
+    def by_detail(key_type: str) -> Callable[[Column], Column]:
+        def build(entries: Column) -> Column:
+            details = F.array_distinct(entries["detail"])
+            inner = F.transform(
+                details, lambda detail: counts(F.filter(entries, lambda e: e["detail"] == detail))
+            )
+            return F.map_from_arrays(details.cast(f"array<{key_type}>"), inner)
+
+        return build
+
+    def records(count_name: str) -> Callable[[Column], Column]:
+        return lambda entries: F.transform(
+            entries, lambda e: F.struct(e["item"].alias("zone"), count(e).alias(count_name))
+        )
+
+    counts = by_item(count)
+    shapes = {
+        "duration_distribution": counts,
+        "zone_avg_duration": by_item(lambda entry: entry["value"]),
+        "zone_hour_flow": by_detail("int"),
+        "zone_peak_info": by_detail("string"),
+        "zone_first_visits": records("first_visit_count"),
+        "zone_last_visits": records("last_visit_count"),
+        "top_multi_flows": by_item(lambda entry: routes.times_label(count(entry))),
+        "zone_appearance": counts,
+        "hub_zones": counts,
+        "subflows_2": counts,
+        "subflows_3": counts,
+        "unique_users_by_date": counts,
+        "avg_duration": lambda entries: entries[0]["value"],
+        "max_duration": lambda entries: entries[0]["value"],
+        "flow_count": lambda entries: count(entries[0]),
+    }
+    entry = F.struct("position", "item", "detail", "value")
+    gathered = rows.agg(
+        *(
+            F.sort_array(F.collect_list(F.when(F.col("section") == name, entry))).alias(name)
+            for name in shapes
+        )
+    )
+    return gathered.select(*(shape(F.col(name)).alias(name) for name, shape in shapes.items()))

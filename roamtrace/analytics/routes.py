@@ -1,0 +1,173 @@
+"""Where visits go: commonest zones, runs and routes, entrances, and moves between zones.
+
+Many visits take the same route, so most statistics start from `route_table`, and split each
+distinct path only once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from roamtrace.functions.paths import join_path, run_starts, split_path
+from roamtrace.functions.times import as_seconds, micros_between, round_hundredths, sum_micros
+from roamtrace.operators.pagerank import pagerank
+
+# Words of the report: the group of zones that are no entrance, and the unit of a count.
+OTHER_ENTRANCE = "기타"
+TIMES = "회"
+
+
+def route_table(flows: DataFrame, *by: Column | str) -> DataFrame:
+    """One row per distinct path text and `by`; visits without a path are left out.
+
+    It has the path's `codes`, the number of its `flows`, the smallest of their names as
+    `first_flow`, and the sum of their lengths as `total_micros`.
+    """
+    return (
+        flows.where(F.isnotnull("zone_flow"))
+        .groupBy("zone_flow", *by)
+        .agg(
+            F.count("*").alias("flows"),
+            F.min("flow").alias("first_flow"),
+            sum_micros(micros_between("start_time", "end_time")).alias("total_micros"),
+        )
+        .withColumn("codes", split_path("zone_flow"))
+    )
+
+
+def zone_passes(flows: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per code of every path, revisits too, as `zone` beside the given `columns`."""
+    return flows.select(*columns, F.explode(split_path("zone_flow")).alias("zone"))
+
+
+def with_labels(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the `label` of each row's `zone`; an unknown code is its own label."""
+    labelled = rows.join(zones.select("zone", "label"), "zone", "left")
+    return labelled.withColumn("label", F.coalesce("label", "zone"))
+
+
+def _with_entrance(routes: DataFrame, zones: DataFrame, position: int, name: str) -> DataFrame:
+    groups = zones.select("zone", F.col("entrance_group").alias(name))
+    at_position = routes.withColumn("zone", F.element_at("codes", position))
+    return at_position.join(groups, "zone", "left").fillna({name: OTHER_ENTRANCE}).drop("zone")
+
+
+def _mean_seconds() -> Column:
+    return as_seconds(F.sum("total_micros")) / F.sum("flows")
+
+
+def zone_avg_duration(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean length of whole visits by the zone they end in. It is not the time spent there."""
+    by_last_zone = routes.groupBy(F.element_at("codes", -1).alias("zone")).agg(
+        round_hundredths(_mean_seconds()).alias("avg_seconds")
+    )
+    return with_labels(by_last_zone, zones).select("zone", "label", "avg_seconds")
+
+
+def first_visits(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The number of visits that begin at each entrance group."""
+    groups = _with_entrance(routes, zones, 1, "entrance").groupBy(F.col("entrance").alias("zone"))
+    return groups.agg(F.sum("flows").alias("first_visit_count"))
+
+
+def last_visits(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The number of visits that end at each entrance group."""
+    groups = _with_entrance(routes, zones, -1, "entrance").groupBy(F.col("entrance").alias("zone"))
+    return groups.agg(F.sum("flows").alias("last_visit_count"))
+
+
+def entry_exit_matrix(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Visits by where they begin and end, which tells through traffic from round trips."""
+    ends = _with_entrance(_with_entrance(routes, zones, 1, "entry_group"), zones, -1, "exit_group")
+    pairs = ends.groupBy("entry_group", "exit_group").agg(
+        F.sum("flows").alias("flows"), _mean_seconds().alias("avg_seconds")
+    )
+    share = F.col("flows") / F.sum("flows").over(Window.partitionBy("entry_group"))
+    return pairs.select("entry_group", "exit_group", "flows", share.alias("share"), "avg_seconds")
+
+
+def _top(occurrences: DataFrame, zones: DataFrame, k: int) -> DataFrame:
+    """`rank`, `codes`, labelled `path` and count `n` of the `k` commonest lists of codes.
+
+    Ties go to the list that occurs first, by flow name and then by `start` within the path.
+    """
+    counted = occurrences.groupBy("codes").agg(
+        F.sum("flows").alias("n"), F.min(F.struct("first_flow", "start")).alias("first_seen")
+    )
+    order = ((-F.col("n")).alias("rarity"), "first_seen", "codes")
+    winners = (
+        counted.orderBy(*order)
+        .limit(k)
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "n"))).alias("winners"))
+        .select(F.posexplode("winners").alias("index", "winner"))
+        .select((F.col("index") + 1).alias("rank"), "winner.codes", "winner.n")
+    )
+    steps = winners.select("rank", "n", F.posexplode("codes").alias("step", "zone"))
+    in_order = F.sort_array(F.collect_list(F.struct("step", "zone", "label")))
+    return (
+        with_labels(steps, zones)
+        .groupBy("rank", "n")
+        .agg(in_order["zone"].alias("codes"), join_path(in_order["label"]).alias("path"))
+    )
+
+
+def runs(routes: DataFrame, length: int) -> DataFrame:
+    """One row per run of `length` consecutive `codes` of each route, with its `start`."""
+    starts = routes.withColumn("start", F.explode(run_starts("codes", length)))
+    return starts.withColumn("codes", F.slice("codes", "start", length))
+
+
+def times_label(count: Column) -> Column:
+    return F.concat(count.cast("string"), F.lit(TIMES))
+
+
+def top_routes(routes: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
+    """The commonest whole routes of two or more zones."""
+    whole = routes.where(F.size("codes") >= 2).withColumn("start", F.lit(1))
+    n_label = times_label(F.col("n")).alias("n_label")
+    return _top(whole, zones, k).select("rank", "path", "n", n_label)
+
+
+def top_runs(routes: DataFrame, zones: DataFrame, length: int, k: int = 5) -> DataFrame:
+    """The commonest runs of `length` consecutive zones; runs in one path may overlap."""
+    return _top(runs(routes, length), zones, k).select("rank", "path", "n")
+
+
+def top_zones(routes: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
+    """The zones that appear most often in paths; revisits count again."""
+    zone = F.element_at("codes", 1).alias("zone")
+    return _top(runs(routes, 1), zones, k).select("rank", zone, F.col("path").alias("label"), "n")
+
+
+def hub_zones(routes: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
+    """The zones most often passed through: neither the first nor the last of a path."""
+    interior = F.slice("codes", 2, F.greatest(F.size("codes") - 2, F.lit(0)))
+    return top_zones(routes.withColumn("codes", interior), zones, k)
+
+
+def moves(paths: DataFrame) -> DataFrame:
+    """One row per pair of adjacent `codes`, as `from_zone` and `to_zone`, with its `start`."""
+    return paths.withColumn("start", F.explode(run_starts("codes", 2))).withColumns(
+        {
+            "from_zone": F.element_at("codes", F.col("start")),
+            "to_zone": F.element_at("codes", F.col("start") + 1),
+        }
+    )
+
+
+def zone_transitions(flows: DataFrame) -> DataFrame:
+    """The movement graph: each direct move with its count, people and chance of being chosen."""
+    counted = (
+        moves(flows.select("user_id", split_path("zone_flow").alias("codes")))
+        .groupBy("from_zone", "to_zone")
+        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
+    )
+    departures = F.sum("moves").over(Window.partitionBy("from_zone"))
+    return counted.withColumn("probability", F.col("moves") / departures)
+
+
+def zone_rank(flows: DataFrame, damping: float = 0.85) -> DataFrame:
+    """How central each zone is to all movement: its PageRank in the movement graph."""
+    edges = zone_transitions(flows).withColumnsRenamed({"from_zone": "source", "to_zone": "target"})
+    return pagerank(edges, damping).withColumnRenamed("node", "zone")

@@ -1,0 +1,21 @@
+"""Random draws that depend only on a seed and the row's own key.
+
+Unlike `rand`, they are the same under any partitioning, and when a lost task is run again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_RESOLUTION = 2**53
+
+
+def random_below(bound: Column, seed: int, purpose: str, *key: Column | str) -> Column:
+    """An integer from 0 up to, not including, `bound`. Each `purpose` has its own draws."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), *key), bound)
+
+
+def random_fraction(seed: int, purpose: str, *key: Column | str) -> Column:
+    """A number from 0 up to, not including, 1."""
+    return random_below(F.lit(_RESOLUTION), seed, purpose, *key) / _RESOLUTION

@@ -1,0 +1 @@
+"""Batch jobs that write tables and reports, and can be rerun after a stop."""

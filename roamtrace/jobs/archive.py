@@ -1,0 +1,43 @@
+"""Maintaining the archive of visits, a table partitioned by `week_start`."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+
+from roamtrace import schemas
+from roamtrace.analytics.archive import defect_counts, defective_rows
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.plans.flows import flow_summary
+from roamtrace.plans.zones import ZoneModel
+from roamtrace.sources.tables import StoreRange, access_point_lines
+from roamtrace.storage.outputs import OutputFolder
+
+
+def load_week(
+    log: DataFrame,
+    model: ZoneModel,
+    week_start: dt.date,
+    initial: DataFrame,
+    output: str,
+    rules: SiteRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Put one week's visits into `<output>/flow_archive`, and return the whole archive.
+
+    The archive starts as a copy of `initial`. Whatever it holds for that week is replaced, even by
+    nothing, so a load that broke off is mended by running it again.
+    """
+    folder = OutputFolder(log.sparkSession, output)
+    if not folder.has("flow_archive"):
+        folder.replace("flow_archive", initial, "week_start")
+    lines = access_point_lines(log, rules).where(StoreRange.of_days(week_start, 7, rules).condition)
+    flows = flow_summary(lines, model, rules)
+    folder.replace_partition("flow_archive", flows, "week_start", week_start)
+    return folder.read("flow_archive", schemas.FLOW_ARCHIVE)
+
+
+def audit_archive(archive: DataFrame, zones: DataFrame, output: str) -> DataFrame:
+    """Write an archive's defective rows to `<output>/quarantine`, and count the defects by week."""
+    folder = OutputFolder(archive.sparkSession, output)
+    return defect_counts(archive, folder.replace("quarantine", defective_rows(archive, zones)))

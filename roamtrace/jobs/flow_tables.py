@@ -1,0 +1,56 @@
+"""Building a table of visits from each kind of log source."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.plans.events import with_order_key
+from roamtrace.plans.flows import flow_summary
+from roamtrace.plans.zones import ZoneModel
+from roamtrace.sources import csv_exports, log_pages
+from roamtrace.sources.tables import access_point_lines
+from roamtrace.storage.outputs import OutputFolder
+
+
+def write_flows(
+    lines: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Write the visits in `lines` to `<output>/flows`, and return them."""
+    flows = flow_summary(lines, model, rules)
+    return OutputFolder(lines.sparkSession, output).replace("flows", flows)
+
+
+def read_saved_pages(pages: DataFrame, output: str) -> DataFrame:
+    """The entries of saved responses; pages that cannot be read go to `unreadable_pages`."""
+    folder = OutputFolder(pages.sparkSession, output)
+    folder.replace("unreadable_pages", log_pages.unreadable_pages(pages))
+    return log_pages.page_entries(pages)
+
+
+def flows_from_saved_pages(
+    pages: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """`write_flows` for saved responses. An entry that several pages hold counts once."""
+    entries = (
+        access_point_lines(read_saved_pages(pages, output), rules)
+        .where(F.isnotnull("ingest_ns") & F.isnotnull("line"))
+        .select("ingest_ns", "host", "line")
+        .distinct()
+    )
+    return write_flows(with_order_key(entries, "ingest_ns", "line"), model, output, rules)
+
+
+def read_exports(files: DataFrame, output: str) -> DataFrame:
+    """The lines of exported CSV files; files that have none are listed in `skipped_files`."""
+    folder = OutputFolder(files.sparkSession, output)
+    folder.replace("skipped_files", csv_exports.files_without_lines(files))
+    return csv_exports.export_lines(files)
+
+
+def flows_from_exports(
+    files: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """`write_flows` for exported CSV files, all taken together as one log."""
+    return write_flows(with_order_key(read_exports(files, output), "line"), model, output, rules)

@@ -1,0 +1,104 @@
+"""A flow table that is kept current as lines arrive, without rebuilding it from the whole log."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roamtrace import schemas
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.plans.events import latest_logins, logins, resolve_users, usable_events
+from roamtrace.plans.flows import flagged_events, is_located, summarize_located
+from roamtrace.plans.zones import ZoneModel
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize, scratch_scope
+from roamtrace.storage.snapshots import Snapshot, Snapshots
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class IncrementalFlows:
+    """After every load, `flows()` equals the flow summary of all lines loaded so far.
+
+    Under `root`, `events` holds each load's parsed events, which are not yet tied to people since
+    a later login can give a device to someone else. `state` holds snapshots of the device owners,
+    the flows and the names of the finished loads, which all change together or not at all.
+    """
+
+    spark: SparkSession
+    root: str
+    model: ZoneModel
+    rules: SiteRules = DEFAULT_RULES
+
+    @property
+    def _folder(self) -> OutputFolder:
+        return OutputFolder(self.spark, self.root)
+
+    @property
+    def _states(self) -> Snapshots:
+        return Snapshots(self.spark, (self._folder / "state").path)
+
+    def flows(self) -> DataFrame:
+        state = self._states.current()
+        if state is None:
+            return self.spark.createDataFrame([], schemas.FLOWS)
+        return state.read("flows", schemas.FLOWS)
+
+    def finished_loads(self) -> list[str]:
+        state = self._states.current()
+        return state.notes["loads"] if state else []
+
+    def load(self, name: str, lines: DataFrame) -> None:
+        """Take in new `lines`, unless a load of this name is already finished."""
+        finished = self.finished_loads()
+        if name in finished:
+            logger.info("The load %s is already finished", name)
+            return
+        lines = lines.select("seq", "line")
+        # A load that broke off has left its events under this same number.
+        new_events = self._folder.replace_partition(
+            "events", usable_events(lines, self.rules), "load_no", len(finished)
+        )
+        before = self._states.current()
+        with scratch_scope(), self._states.publish(loads=[*finished, name]) as after:
+            if before is None:
+                owners = after.replace("owners", latest_logins(logins(lines, self.rules)))
+                after.replace("flows", self._build_flows(resolve_users(new_events, owners)))
+            else:
+                self._rework(before, after, logins(lines, self.rules), new_events)
+
+    def _rework(
+        self, before: Snapshot, after: Snapshot, new_logins: DataFrame, new_events: DataFrame
+    ) -> None:
+        """Replace all flows of the people who gain or lose an event; keep everyone else's."""
+        old_owners = before.read("owners", new_logins.schema)
+        owners = after.replace("owners", latest_logins(old_owners.unionByName(new_logins)))
+        with_new_events = resolve_users(new_events, owners).select("user_id")
+        affected = after.replace(
+            "reworked_users", with_new_events.union(_handovers(old_owners, owners)).distinct()
+        )
+        all_events = self._folder.read("events", new_events.schema).drop("load_no")
+        reworked = self._build_flows(
+            resolve_users(all_events, owners).join(affected, "user_id", "left_semi")
+        )
+        unchanged = before.read("flows", schemas.FLOWS).join(affected, "user_id", "left_anti")
+        after.replace("flows", reworked.unionByName(unchanged))
+
+    def _build_flows(self, events: DataFrame) -> DataFrame:
+        flagged = flagged_events(materialize(events, "events"), self.model, self.rules)
+        return summarize_located(flagged.where(is_located()))
+
+
+def _handovers(old_owners: DataFrame, owners: DataFrame) -> DataFrame:
+    """Both parties to each device that changed hands. A device without an owner was its own user."""
+    former = old_owners.select(F.col("client_mac").alias("device"), F.col("user_id").alias("former"))
+    parties = F.array_compact(F.array("user_id", F.coalesce("former", "client_mac")))
+    return (
+        owners.join(former, F.col("client_mac").eqNullSafe(F.col("device")), "left")
+        .where(~F.col("user_id").eqNullSafe(F.col("former")))
+        .select(F.explode(parties).alias("user_id"))
+    )

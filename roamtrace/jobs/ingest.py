@@ -1,0 +1,127 @@
+"""Taking raw lines in: validating them into an event table, and merging saved pages into a log."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace import schemas
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.functions.times import store_date
+from roamtrace.jobs.flow_tables import read_saved_pages
+from roamtrace.operators.timeline import Timeline, row_number
+from roamtrace.plans.events import parse_lines
+from roamtrace.sources.tables import access_point_lines
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize
+
+ACCEPTED = "accepted"
+
+MERGED_LOG = f"{schemas.LOG_LINES}, from_saved_page boolean, store_date date"
+_ENTRY = ("ingest_ns", "job", "host", "line")
+
+
+def line_outcome(rules: SiteRules) -> Column:
+    """`ACCEPTED`, or the first reason for which a parsed line is no usable event."""
+    return (
+        F.when(F.isnull("line") | (F.col("line") == ""), "empty_line")
+        .when(F.isnull("local_time"), "bad_time")
+        .when(F.isnull("ap_name"), "no_ap")
+        .when(F.isnull("band"), "no_band")
+        .when(F.isnull("rssi"), "no_rssi")
+        .when(F.col("rssi") < rules.min_rssi, "weak_signal")
+        .otherwise(ACCEPTED)
+    )
+
+
+def ingest_events(log: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Write a log's usable lines to `events` and the rest to `quarantine`; count the outcomes.
+
+    Both tables are partitioned by `store_date`. Pass whole days: those that occur in `log` are
+    replaced, and all others are left as they are.
+    """
+    folder = OutputFolder(log.sparkSession, output)
+    accepted = F.col("outcome") == ACCEPTED
+    judged = materialize(
+        parse_lines(access_point_lines(log, rules).select("seq", "ingest_ns", "line"), rules)
+        .withColumns({"outcome": line_outcome(rules), "store_date": store_date("ingest_ns", rules)})
+        .withColumn("line", F.when(~accepted, F.col("line"))),
+        "judged",
+    )
+    events = judged.where(accepted).drop("line", "outcome")
+    rejected = judged.where(~accepted).select("seq", "ingest_ns", "line", "outcome", "store_date")
+    days = judged.groupBy("store_date").agg(
+        F.bool_or(accepted).alias("events"), F.bool_or(~accepted).alias("quarantine")
+    ).collect()
+    for table, rows in (("events", events), ("quarantine", rejected)):
+        folder.replace_partitions(table, rows, "store_date")
+        without_rows = [day.store_date for day in days if not day[table]]
+        folder.empty_partitions(table, rows, "store_date", without_rows)
+    return judged.groupBy("store_date", "outcome").agg(
+        F.count("*").alias("n"), F.count("identity").alias("with_identity")
+    )
+
+
+def merge_saved_pages(
+    log: DataFrame, pages: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Add the entries of saved `pages` that `<output>/log` lacks; count its rows by day and job.
+
+    That table starts as a copy of `log`, and is only ever appended to. Each run compares with what
+    it holds by then, so a repeated or restarted merge adds nothing twice.
+    """
+    folder = OutputFolder(log.sparkSession, output)
+
+    def as_stored(rows: DataFrame, from_saved_page: bool) -> DataFrame:
+        return rows.select("seq", *_ENTRY).withColumns(
+            {"from_saved_page": F.lit(from_saved_page), "store_date": store_date("ingest_ns", rules)}
+        )
+
+    if not folder.has("log"):
+        folder.replace("log", as_stored(log, False), "store_date")
+    target = folder.read("log", MERGED_LOG)
+
+    entries = materialize(read_saved_pages(pages, output), "entries")
+    whole = F.isnotnull("ingest_ns") & F.isnotnull("job") & F.isnotnull("line")
+    folder.replace("rejected_entries", entries.where(~whole))
+    missing = materialize(_missing_entries(entries.where(whole), target), "missing")
+    folder.append("log", as_stored(_with_unused_seq(missing, target), True), "store_date")
+
+    return folder.read("log", MERGED_LOG).groupBy("store_date", "job").agg(
+        F.count_if(~F.col("from_saved_page")).alias("existing"),
+        F.count_if("from_saved_page").alias("inserted"),
+    )
+
+
+def _missing_entries(entries: DataFrame, target: DataFrame) -> DataFrame:
+    """The distinct entries that `target` lacks.
+
+    The large table is narrowed to the offered entries first, so it is not shuffled when they are
+    few. Entries are compared as structs, in which a null host equals a null host.
+    """
+    entry = F.struct(*_ENTRY).alias("entry")
+    offered = materialize(entries.select(entry).distinct(), "offered")
+    present = target.select(entry).join(offered, "entry", "left_semi")
+    return offered.join(materialize(present, "present").distinct(), "entry", "left_anti").select("entry.*")
+
+
+def _with_unused_seq(entries: DataFrame, target: DataFrame) -> DataFrame:
+    """Number the entries, in store order, with consecutive values that `target` does not use."""
+    before_first = _start_of_free_run(target, entries.count()) - 1
+    timeline = Timeline.of(entries.withColumn("log", F.lit(0)), ["log"], _ENTRY)
+    numbered = timeline.annotate(position=row_number()).rows
+    return numbered.withColumn("seq", F.col("position") + before_first)
+
+
+def _start_of_free_run(target: DataFrame, length: int) -> int:
+    """Where `length` unused `seq` values begin: after the highest, if 64 bits leave room there."""
+    # The top 12 bits divide all values into at most 4,096 ranges.
+    used = target.groupBy(F.shiftright("seq", 52)).agg(F.min("seq"), F.max("seq")).collect()
+    ceiling = 2**63
+    for _, lowest, highest in sorted(used, reverse=True):
+        if ceiling - highest > length:
+            return highest + 1
+        ceiling = lowest
+    if used and ceiling - length <= -(2**63):
+        raise ValueError(f"The log has no run of {length} unused seq values")
+    return ceiling - length if used else 1

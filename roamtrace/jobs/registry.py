@@ -1,0 +1,52 @@
+"""Keeping the device-to-person registry, which the live jobs use, up to date."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roamtrace import schemas
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.plans.events import device_owners
+from roamtrace.storage.snapshots import Snapshots
+
+
+def merge_owners(registry: DataFrame, owners: DataFrame) -> DataFrame:
+    """The registry with newer `device_owners` applied, and the `action` taken for each device.
+
+    No device is deleted, and `seen_at` never goes back.
+    """
+    stored = registry.select("client_mac", F.struct("user_id", "seen_at").alias("stored"))
+    found = owners.where(F.isnotnull("client_mac")).select(
+        "client_mac", F.struct("user_id", "seen_at").alias("found")
+    )
+    newer = F.isnotnull("found.seen_at") & (
+        F.isnull("stored.seen_at") | (F.col("stored.seen_at") < F.col("found.seen_at"))
+    )
+    action = F.when(F.isnull("stored"), "inserted").when(newer, "updated").otherwise("kept")
+    return (
+        stored.join(found, "client_mac", "full")
+        .withColumn("action", action)
+        .withColumn("winner", F.when(action == "kept", F.col("stored")).otherwise(F.col("found")))
+        .select("client_mac", "winner.*", F.col("stored.user_id").alias("previous_user_id"), "action")
+    )
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame | None:
+    """The registry that `upsert_registry` keeps at `path`; None before its first run."""
+    current = Snapshots(spark, path).current()
+    return current.read("registry", schemas.DEVICE_REGISTRY) if current else None
+
+
+def upsert_registry(
+    lines: DataFrame, initial: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Apply the logins in `lines` to the registry at `output`, which starts out as `initial`.
+
+    The merged registry is a new snapshot, so a stopped run leaves the earlier one in force.
+    """
+    spark = lines.sparkSession
+    stored = read_registry(spark, output)
+    merged = merge_owners(initial if stored is None else stored, device_owners(lines, rules))
+    with Snapshots(spark, output).publish() as snapshot:
+        return snapshot.replace("registry", merged)

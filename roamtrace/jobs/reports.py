@@ -1,0 +1,126 @@
+"""Delivering the space-usage report: for a flow table, for last week, or for every week."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import logging
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace import schemas
+from roamtrace.analytics.durations import total_aggregates
+from roamtrace.analytics.report import report_payload, report_rows
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.functions.times import monday_of, store_date
+from roamtrace.jobs.flow_tables import flows_from_exports, write_flows
+from roamtrace.plans.events import with_order_key
+from roamtrace.plans.flows import flow_summary
+from roamtrace.plans.zones import ZoneModel
+from roamtrace.sources.log_store import HttpLogStore, scan_log_range
+from roamtrace.sources.tables import StoreRange, access_point_lines
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import scratch_scope
+
+logger = logging.getLogger(__name__)
+
+REPORT_FILE = "report.json"
+
+# A report has some thirty numbers per zone. Far more than that means the paths are not zone codes.
+_MAX_REPORT_NUMBERS = 1_000_000
+
+
+def publish_report(flows: DataFrame, zones: DataFrame, output: str) -> DataFrame:
+    """Report on stored `flows`, as the document `report.json` and as the table `report_rows`.
+
+    The document appears in one step, taking the place of an earlier one. Returns the table.
+    """
+    folder = OutputFolder(flows.sparkSession, output)
+    rows = folder.replace("report_rows", report_rows(flows, zones))
+    if (size := rows.count()) > _MAX_REPORT_NUMBERS:
+        raise ValueError(f"{size} numbers are too many for one document; see the table report_rows")
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    (folder / REPORT_FILE).write_text(report_payload(rows).select(as_json).first()[0])
+    return rows.drop("position")
+
+
+def weekly_report(
+    log: DataFrame | HttpLogStore,
+    model: ZoneModel,
+    zones: DataFrame,
+    as_of: dt.datetime,
+    output: str,
+    rules: SiteRules = DEFAULT_RULES,
+    days: int = 7,
+) -> DataFrame:
+    """Write the flows and the report of the lines stored in the whole days before `as_of`.
+
+    `log` is a table of `schemas.LOG_LINES`, of which only those days are read, or a log server.
+    """
+    week = StoreRange.before(as_of, days, rules)
+    if isinstance(log, DataFrame):
+        lines = access_point_lines(log, rules).where(week.condition)
+    else:
+        entries = scan_log_range(zones.sparkSession, log, rules.job, week)
+        lines = with_order_key(entries, "ingest_ns", "line")
+    return publish_report(write_flows(lines, model, output, rules), zones, output)
+
+
+def export_report(
+    files: DataFrame,
+    model: ZoneModel,
+    zones: DataFrame,
+    output: str,
+    rules: SiteRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write the flows and the report of exported CSV files."""
+    return publish_report(flows_from_exports(files, model, output, rules), zones, output)
+
+
+def backfill_weeks(
+    log: DataFrame,
+    model: ZoneModel,
+    zones: DataFrame,
+    output: str,
+    rules: SiteRules = DEFAULT_RULES,
+    weeks_at_once: int = 4,
+) -> DataFrame:
+    """Run the weekly job for every week of the log, and return one summary row per week.
+
+    Each week gets a partition of `flows`, a folder in `reports` and, last, a record in `finished`.
+    A rerun skips the weeks whose record shows as many lines as the log now has for them.
+    """
+    spark = log.sparkSession
+    folder = OutputFolder(spark, output)
+    lines = access_point_lines(log, rules)
+    week_start = monday_of(store_date("ingest_ns", rules)).alias("week_start")
+    weeks = folder.replace("weeks", lines.groupBy(week_start).agg(F.count("*").alias("line_count")))
+
+    def run_week(monday: dt.date, line_count: int) -> None:
+        record = folder / "finished" / f"{monday}.json"
+        done = json.dumps({"week_start": str(monday), "line_count": line_count})
+        if record.exists() and record.read_text() == done:
+            logger.info("The week of %s is already finished", monday)
+            return
+        with scratch_scope():
+            of_week = lines.where(StoreRange.of_days(monday, 7, rules).condition)
+            flows = flow_summary(of_week, model, rules)
+            stored = folder.replace_partition("flows", flows, "week_start", monday)
+            publish_report(stored, zones, (folder / "reports" / str(monday)).path)
+        record.write_text(done)
+
+    with ThreadPoolExecutor(weeks_at_once) as pool:
+        for running in [pool.submit(run_week, *week) for week in sorted(weeks.collect())]:
+            running.result()
+
+    (folder / "flows").make_folder()
+    totals = folder.read("flows", schemas.FLOW_ARCHIVE).groupBy("week_start").agg(
+        F.count_distinct("user_id").alias("users"), *total_aggregates()
+    )
+    return (
+        weeks.join(totals, "week_start", "left")
+        .fillna({"flow_count": 0, "users": 0})
+        .select(*weeks.columns, "flow_count", "users", "avg_duration", "max_duration")
+    )

@@ -1,0 +1,51 @@
+"""The training job: from labelled readings to a saved zone bundle."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.ml.bundle import ZoneBundle
+from roamtrace.ml.evaluation import accuracy_by_area, predict_samples
+from roamtrace.ml.forests import RECIPES, ForestRecipe
+from roamtrace.ml.samples import DEFAULT_SEED, VALID, validate_samples, with_holdout
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize
+
+
+def screen_samples(samples: DataFrame, zones: DataFrame, output: str) -> DataFrame:
+    """`validate_samples`, with the invalid ones also written to `<output>/invalid_samples`."""
+    validated = validate_samples(samples, zones)
+    folder = OutputFolder(samples.sparkSession, output)
+    folder.replace("invalid_samples", validated.where(F.col("status") != VALID).drop("area"))
+    return validated
+
+
+def train_bundle(
+    samples: DataFrame,
+    zones: DataFrame,
+    bundle_path: str,
+    seed: int = DEFAULT_SEED,
+    recipes: Mapping[str, ForestRecipe] = RECIPES,
+) -> tuple[ZoneBundle, DataFrame]:
+    """Train a bundle and save it. Returns it with the valid samples, marked `held_out` or not."""
+    valid = screen_samples(samples, zones, bundle_path).where(F.col("status") == VALID)
+    split = materialize(with_holdout(valid.drop("status"), seed), "samples")
+    bundle = ZoneBundle.train(split, seed, recipes)
+    bundle.save(samples.sparkSession, bundle_path)
+    return bundle, split
+
+
+def training_report(bundle: ZoneBundle, samples: DataFrame) -> DataFrame:
+    """Per area: what its forest was trained on, and its accuracy on the held-out samples."""
+    balanced_rows = F.lit(0).cast("bigint")
+    for area, forest in bundle.forests.items():
+        if forest:
+            balanced_rows = F.when(F.col("area") == area, forest.balanced_rows).otherwise(balanced_rows)
+    return accuracy_by_area(predict_samples(samples, bundle)).select(
+        *("area", "samples", "zone_count", "validation_rows"),
+        balanced_rows.alias("balanced_rows"),
+        "accuracy",
+    )

@@ -1,0 +1,72 @@
+"""Giving every zone as many training rows as the largest, so that no zone is drowned out."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.functions.draws import random_below, random_fraction
+from roamtrace.ml.encoding import ReadingEncoder
+from roamtrace.ml.neighbours import POINT, nearest_samples
+from roamtrace.ml.samples import DEFAULT_SEED
+from roamtrace.operators.repeat import repeat_rows
+from roamtrace.operators.skew import lookup
+from roamtrace.operators.timeline import Timeline, row_number
+
+
+def _drawn_samples(samples: DataFrame, seed: int) -> DataFrame:
+    """Draw each zone's shortfall from its rows, with replacement; `draws` counts a row's hits."""
+    sizes = samples.groupBy("zone").agg(F.count("*").alias("size"))
+    shortfall = sizes.agg(F.max("size")).scalar() - F.col("size")
+    position = random_below(F.col("size"), seed, "base", "zone", "draw_no") + 1
+    hits = (
+        repeat_rows(sizes.withColumn("shortfall", shortfall), "shortfall", "draw_no")
+        .groupBy("zone", position.alias("position"))
+        .agg(F.count("*").alias("draws"))
+    )
+    numbered = Timeline.of(samples, ["zone"], ["sample_id"]).annotate(position=row_number()).rows
+    return numbered.join(hits, ["zone", "position"]).select(*samples.columns, "draws")
+
+
+def oversample(samples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The samples, and random copies of them, marked `added`, that make the zones equally large."""
+    copies = repeat_rows(_drawn_samples(samples, seed), "draws", "draw_no").select(*samples.columns)
+    return samples.withColumn("added", F.lit(False)).union(copies.withColumn("added", F.lit(True)))
+
+
+def smote(
+    samples: DataFrame, encoder: ReadingEncoder, seed: int = DEFAULT_SEED, k: int = 5
+) -> DataFrame:
+    """The samples' `features`, and `synthetic` ones that make the zones equally large.
+
+    This is SMOTE (Chawla et al., 2002): a synthetic row lies at a random point between a random
+    sample, `base_id`, and one of the `k` nearest others of its zone, `neighbour_id`. A zone's only
+    sample is its own neighbour.
+    """
+    samples = samples.select("sample_id", *POINT)
+    originals = samples.select(
+        "zone",
+        F.lit(False).alias("synthetic"),
+        F.col("sample_id").alias("base_id"),
+        F.lit(None).cast("bigint").alias("neighbour_id"),
+        encoder.features().alias("features"),
+    )
+
+    others = F.filter("nearest", lambda other: other["sample_id"] != F.col("sample_id"))
+    choices = F.when(F.size("nearest") > 1, F.slice(others, 1, k)).otherwise(F.col("nearest"))
+    bases = lookup(_drawn_samples(samples, seed), nearest_samples(samples, k + 1), POINT, "inner")
+
+    draw = ("sample_id", "draw_no")
+    choice = random_below(F.size("nearest"), seed, "neighbour", *draw).cast("int")
+    between = F.zip_with(
+        encoder.features(),
+        encoder.features(F.col("neighbour")),
+        lambda base, neighbour: base + F.col("fraction") * (neighbour - base),
+    )
+    synthetic = (
+        repeat_rows(bases.withColumn("nearest", choices), "draws", "draw_no")
+        .withColumn("neighbour", F.get("nearest", choice))
+        .withColumn("fraction", random_fraction(seed, "fraction", *draw))
+        .select("zone", F.lit(True), "sample_id", "neighbour.sample_id", between)
+    )
+    return originals.union(synthetic)

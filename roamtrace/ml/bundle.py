@@ -1,0 +1,98 @@
+"""The deployed zone model: an encoder and one forest per area, saved and loaded together."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roamtrace.config import INSIDE, OUTSIDE
+from roamtrace.functions.fields import READING
+from roamtrace.ml.encoding import ReadingEncoder
+from roamtrace.ml.forests import RECIPES, ForestRecipe, ZoneForest, train_forest
+from roamtrace.ml.samples import DEFAULT_SEED, INSIDE_AREA, OUTSIDE_AREA
+from roamtrace.operators.skew import lookup
+from roamtrace.storage.scratch import materialize
+from roamtrace.storage.snapshots import Snapshot, Snapshots
+
+SIDE_OF_AREA = {INSIDE_AREA: INSIDE, OUTSIDE_AREA: OUTSIDE}
+
+
+@dataclass(frozen=True)
+class ZoneBundle:
+    """A `ZoneModel` that sends inside and outside readings to their own forest.
+
+    An area that had no training rows has None for a forest, and its readings get no zone.
+    """
+
+    encoder: ReadingEncoder
+    forests: Mapping[str, ZoneForest | None]
+
+    @classmethod
+    def train(
+        cls,
+        samples: DataFrame,
+        seed: int = DEFAULT_SEED,
+        recipes: Mapping[str, ForestRecipe] = RECIPES,
+    ) -> ZoneBundle:
+        """Learn from the valid samples that are not `held_out`; they should be a stored table."""
+        encoder = ReadingEncoder.fit(samples)
+        training = samples.where(~F.col("held_out"))
+        forests = {
+            area: train_forest(training.where(F.col("area") == area), encoder, recipe, seed)
+            for area, recipe in recipes.items()
+        }
+        return cls(encoder, forests)
+
+    def add_zones(self, readings: DataFrame) -> DataFrame:
+        """Score each distinct reading once and join the zones back.
+
+        A site has only some thousands of different readings, however long its log is.
+        """
+        key = [*READING, "inout"]
+        distinct = materialize(readings.select(*key).distinct(), "readings")
+        scored = [
+            forest.predict(distinct.where(F.col("inout") == side), self.encoder)
+            for area, side in SIDE_OF_AREA.items()
+            if (forest := self.forests.get(area))
+        ]
+        if not scored:
+            return readings.withColumn("zone", F.lit(None).cast("string"))
+        zones = reduce(DataFrame.unionByName, scored)
+        return lookup(readings, zones, key).select(*readings.columns, "zone")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the bundle at `path`. Until all of it is written, the earlier one stays in use."""
+        described = {
+            area: forest and {"zones": forest.zones, "balanced_rows": forest.balanced_rows}
+            for area, forest in self.forests.items()
+        }
+        notes = {"vocabulary": self.encoder.vocabulary, "forests": described}
+        with Snapshots(spark, path).publish(**notes) as snapshot:
+            for area, forest in self.forests.items():
+                if forest:
+                    forest.model.save((snapshot / area).path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ZoneBundle:
+        snapshot = Snapshots(spark, path).current()
+        if snapshot is None:
+            raise FileNotFoundError(f"There is no zone bundle at {path}; train one first")
+        if "vocabulary" not in snapshot.notes:
+            raise FileNotFoundError(f"The zone bundle at {path} lacks its encoder")
+        encoder = ReadingEncoder(tuple(snapshot.notes["vocabulary"]))
+        return cls(encoder, {area: _load_forest(snapshot, area) for area in SIDE_OF_AREA})
+
+
+def _load_forest(snapshot: Snapshot, area: str) -> ZoneForest | None:
+    described = snapshot.notes["forests"]
+    if area in described and described[area] is None:
+        return None
+    if not (snapshot / area).exists():
+        raise FileNotFoundError(f"The zone bundle at {snapshot.root} lacks its {area} forest")
+    model = RandomForestClassificationModel.load((snapshot / area).path)
+    return ZoneForest(model, tuple(described[area]["zones"]), described[area]["balanced_rows"])

@@ -1,0 +1,33 @@
+"""Turning a signal reading into the features of the zone models."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.functions.fields import READING
+from roamtrace.operators.domains import sorted_values
+
+
+@dataclass(frozen=True)
+class ReadingEncoder:
+    """One indicator per known access point, then the band and the signal, both unscaled."""
+
+    vocabulary: tuple[str, ...]
+
+    @classmethod
+    def fit(cls, samples: DataFrame) -> ReadingEncoder:
+        return cls(sorted_values(samples, "ap_name"))
+
+    def features(self, reading: Column | None = None) -> Column:
+        """The features of a row's own reading, or of a struct with the same fields.
+
+        At an unknown access point all indicators are zero.
+        """
+        if reading is None:
+            reading = F.struct(*READING)
+        known = F.lit(list(self.vocabulary)).cast("array<string>")
+        indicators = F.transform(known, lambda name: (name == reading["ap_name"]).cast("double"))
+        return F.concat(indicators, F.array(reading["band"].cast("double"), reading["rssi"]))

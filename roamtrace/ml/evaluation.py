@@ -1,0 +1,88 @@
+"""Judging the signal thresholds and the zone models against labelled readings."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.config import DEFAULT_RULES, INSIDE, OUTSIDE, SiteRules
+from roamtrace.functions import fields
+from roamtrace.ml.samples import OUTSIDE_AREA
+from roamtrace.operators.timeline import Timeline, running_sum
+from roamtrace.plans.zones import ZoneModel
+
+
+def _true_side() -> Column:
+    return F.when(F.col("area") == OUTSIDE_AREA, OUTSIDE).otherwise(INSIDE)
+
+
+def _with_prediction(samples: DataFrame, model: ZoneModel, name: str) -> DataFrame:
+    located = model.add_zones(samples.withColumnRenamed("zone", "true_zone"))
+    return located.withColumnRenamed("zone", name).withColumnRenamed("true_zone", "zone")
+
+
+def predict_samples(samples: DataFrame, model: ZoneModel) -> DataFrame:
+    """Add `zone_pred` to valid samples, asking the part of the model for their true area."""
+    return _with_prediction(samples.withColumn("inout", _true_side()), model, "zone_pred")
+
+
+def accuracy_by_area(predicted: DataFrame) -> DataFrame:
+    """Per area of `predict_samples`: its size, and the share of held-out rows predicted rightly."""
+    right = (F.col("zone") == F.col("zone_pred")).cast("double")
+    return predicted.groupBy("area").agg(
+        F.count("*").alias("samples"),
+        F.count_distinct("zone").alias("zone_count"),
+        F.count_if("held_out").alias("validation_rows"),
+        F.avg(F.when(F.col("held_out"), F.coalesce(right, F.lit(0.0)))).alias("accuracy"),
+    )
+
+
+def routed_accuracy(
+    samples: DataFrame, model: ZoneModel, baseline: ZoneModel, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per zone, how the model does when the thresholds choose its side, as they do for log events.
+
+    `baseline` is judged on all samples, and `model` on the held-out ones.
+    """
+    routed = samples.withColumn("inout", fields.inout(rules))
+    judged = _with_prediction(_with_prediction(routed, model, "zone_pred"), baseline, "looked_up")
+    cells = judged.groupBy("zone", "zone_pred").agg(
+        F.count("*").alias("samples"),
+        F.count_if(F.col("inout") != _true_side()).alias("misrouted"),
+        F.count_if(F.col("looked_up") == F.col("zone")).alias("lookup_correct"),
+        F.count_if("held_out").alias("validation_rows"),
+    )
+    held_out = F.col("validation_rows")
+    right = F.col("zone_pred") == F.col("zone")
+    mistake = F.when(~right & (held_out > 0), F.struct(-held_out, "zone_pred"))
+    return cells.groupBy("zone").agg(
+        *(F.sum(name).alias(name) for name in cells.columns[2:]),
+        F.sum(F.when(right, held_out).otherwise(0)).alias("model_correct"),
+        F.min(mistake)["zone_pred"].alias("confused_with"),
+    )
+
+
+def calibrate_thresholds(samples: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Per access point and band, the outside threshold that errs least on the valid samples.
+
+    `best_threshold` is null where calling everything inside does as well; other ties go to the
+    lowest value. `rule_errors` is how often the site's present thresholds err.
+    """
+    radio = ["ap_name", "band"]
+    by_signal = samples.groupBy(*radio, "rssi").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("area") == OUTSIDE_AREA).alias("outside"),
+        F.count_if(fields.inout(rules) != _true_side()).alias("rule_errors"),
+    )
+    # Raising the threshold to a value rights its outside readings, and wrongs its inside ones.
+    swept = Timeline.of(by_signal, radio, ["rssi"]).annotate(
+        added_errors=running_sum(F.col("n") - 2 * F.col("outside"))
+    )
+    best = F.min(F.when(F.col("added_errors") < 0, F.struct("added_errors", "rssi")))
+    return swept.rows.groupBy(*radio).agg(
+        F.sum("n").alias("samples"),
+        F.sum("outside").alias("outside_samples"),
+        best["rssi"].alias("best_threshold"),
+        (F.sum("outside") + F.coalesce(best["added_errors"], F.lit(0))).alias("best_errors"),
+        F.sum("rule_errors").alias("rule_errors"),
+    )

@@ -1,0 +1,82 @@
+"""Exact nearest neighbours among a zone's readings, without comparing all pairs.
+
+In feature space the squared distance between two readings is the sum of their squared differences
+in band and signal, plus 2 if their access points differ. So on any one band, a reading's nearest
+neighbours lie next to it in signal order: either among those of its own access point, or among
+those of all access points. Only these few candidates are compared.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from roamtrace.config import MAX_RSSI
+from roamtrace.functions.fields import READING
+from roamtrace.operators.skew import lookup
+from roamtrace.operators.timeline import Timeline, row_number, running_sum
+from roamtrace.storage.scratch import materialize
+
+POINT = ("zone", *READING)
+_LIST = ("zone", "scope", "list_band")
+
+
+def nearest_samples(samples: DataFrame, count: int) -> DataFrame:
+    """For each distinct `POINT` of valid samples, the `count` `nearest` samples of its zone.
+
+    They are structs of `sample_id` and the reading, nearest first, beginning with the point's own.
+    """
+    # More copies of one reading than that can never be needed.
+    copy_no = F.row_number().over(Window.partitionBy(*POINT).orderBy("sample_id"))
+    copies = samples.select("sample_id", *POINT, copy_no.alias("copy_no"))
+    copies = materialize(copies.where(F.col("copy_no") <= count), "copies")
+
+    listed = materialize(_sorted_lists(copies, count), "lists")
+    members = listed.where("member").select(
+        *_LIST, "rank", F.struct("sample_id", *READING).alias("other")
+    )
+    around = F.sequence(F.col("rank") - (count - 1), F.col("rank") + count)
+    squared_distance = (
+        F.when(F.col("ap_name") == F.col("other.ap_name"), 0).otherwise(2)
+        + F.pow(F.col("band").cast("double") - F.col("other.band"), 2)
+        + F.pow(F.col("rssi") - F.col("other.rssi"), 2)
+    )
+    by_distance = F.sort_array(F.collect_set(F.struct(squared_distance, "other")))
+    return (
+        listed.where(~F.col("member"))
+        .withColumn("rank", F.explode(around))
+        .join(members, [*_LIST, "rank"])
+        .groupBy(*POINT)
+        .agg(F.slice(by_distance["other"], 1, count).alias("nearest"))
+    )
+
+
+def _sorted_lists(copies: DataFrame, count: int) -> DataFrame:
+    """Samples as `member`s of lists in signal order, with each point slotted into those to search.
+
+    `rank` is the number of the list's members up to and including the row.
+    """
+    members = copies.withColumns({"list_band": F.col("band"), "member": F.lit(True)})
+    points = copies.where(F.col("copy_no") == 1).withColumn("member", F.lit(False))
+    probes = lookup(points, _bands_in_reach(points, count), ["zone", "band"], "inner")
+    own_or_any = F.array(F.concat(F.lit("="), "ap_name"), F.lit("any"))
+    rows = members.unionByName(probes).withColumn("scope", F.explode(own_or_any))
+    in_order = Timeline.of(rows, _LIST, ["rssi", "member", "sample_id"])
+    return in_order.annotate(rank=running_sum(F.col("member").cast("int"))).rows
+
+
+def _bands_in_reach(points: DataFrame, count: int) -> DataFrame:
+    """For each `zone` and `band`, every `list_band` that can hold one of its nearest samples.
+
+    The `count` closest bands supply enough samples. Bands are integers and signals differ by at
+    most `MAX_RSSI`, so a band more than that many places beyond those is too far away.
+    """
+    reach = count + MAX_RSSI + 1
+    bands = Timeline.of(points.select("zone", "band").distinct(), ["zone"], ["band"])
+    bands = bands.annotate(place=row_number()).rows.select("zone", "band", "place")
+    nearby = F.sequence(F.col("place") - reach, F.col("place") + reach)
+    return (
+        bands.withColumn("place", F.explode(nearby))
+        .join(bands.withColumnRenamed("band", "list_band"), ["zone", "place"])
+        .drop("place")
+    )

@@ -1,0 +1,45 @@
+"""Predicting where someone goes next from the last two zones of their path."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.analytics.routes import route_table, runs
+
+
+def next_zone_model(flows: DataFrame, test_from: dt.date) -> DataFrame:
+    """A second-order Markov model, learnt from visits before `test_from` and tested on the rest.
+
+    One row per `previous_zone` and `current_zone` seen in training, with their commonest next zone.
+    """
+    trains = (F.to_date("start_time") < test_from).alias("trains")
+    previous, current, following = (F.get("codes", index) for index in range(3))
+    triples = (
+        runs(route_table(flows, trains), 3)
+        .groupBy(previous.alias("previous_zone"), current.alias("current_zone"), following.alias("next"))
+        .agg(
+            F.sum(F.when(F.col("trains"), F.col("flows")).otherwise(0)).alias("train"),
+            F.sum(F.when(F.col("trains"), 0).otherwise(F.col("flows"))).alias("test"),
+        )
+    )
+    return (
+        triples.groupBy("previous_zone", "current_zone")
+        .agg(
+            F.min(F.struct(-F.col("train"), "next", "train", "test")).alias("best"),
+            F.sum("train").alias("train_n"),
+            F.sum("test").alias("test_n"),
+        )
+        .where(F.col("train_n") > 0)
+        .select(
+            "previous_zone",
+            "current_zone",
+            F.col("best.next").alias("predicted_zone"),
+            (F.col("best.train") / F.col("train_n")).alias("probability"),
+            "train_n",
+            "test_n",
+            F.col("best.test").alias("test_hits"),
+        )
+    )

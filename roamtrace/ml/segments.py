@@ -1,0 +1,60 @@
+"""Clustering people by the zones that they use."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.analytics.routes import zone_passes
+from roamtrace.ml.samples import DEFAULT_SEED
+from roamtrace.operators.domains import sorted_values
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize
+
+_USERS_PER_TASK = 50_000
+_MAX_TASKS = 10_000
+
+
+def zone_shares(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per `user_id`, the `shares` of their passes that fall to each listed zone, in code order."""
+    codes = F.lit(list(sorted_values(zones, "zone"))).cast("array<string>")
+    passes = F.map_from_entries(F.collect_list(F.struct("zone", "n")))
+    shares = F.transform(
+        codes, lambda code: F.coalesce(F.try_element_at("passes", code), F.lit(0)) / F.col("n")
+    )
+    return (
+        zone_passes(flows, "user_id")
+        .join(zones, "zone", "left_semi")
+        .groupBy("user_id", "zone")
+        .agg(F.count("*").alias("n"))
+        .groupBy("user_id")
+        .agg(passes.alias("passes"), F.sum("n").alias("n"))
+        .select("user_id", shares.alias("shares"))
+    )
+
+
+def visitor_segments(
+    flows: DataFrame, zones: DataFrame, output: str, k: int = 4, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """`zone_shares` with each person's k-means `segment`. The centres go to `<output>/centres`."""
+    spark = flows.sparkSession
+    users = materialize(zone_shares(flows, zones), "shares")
+    user_count = users.count()
+    if user_count == 0:
+        centres, segmented = [], users.withColumn("segment", F.lit(0))
+    else:
+        points = users.withColumn("features", array_to_vector("shares"))
+        # The starting centres are drawn by position, so the rows are given a fixed layout.
+        tasks = min(math.ceil(user_count / _USERS_PER_TASK), _MAX_TASKS)
+        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(
+            points.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+        )
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        segmented = model.transform(points).drop("features")
+    numbered = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "shares")
+    OutputFolder(spark, output).replace("centres", spark.range(1).select(numbered))
+    return segmented

@@ -1,0 +1,187 @@
+"""Inferring where a visit really went, from its signals, its timing and the floor plan together.
+
+Judging each event on its own lets a stray connection put a far-away zone into the path. Here a
+visit is a hidden Markov model over the zones. Labelled samples say what a reading suggests, the
+floor plan and the clock say which moves are plausible, and the Viterbi algorithm finds the
+sequence that fits all of it best.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.analytics.floor_plan import repair_paths, walks_between_zones
+from roamtrace.functions.paths import join_path, without_repeats
+from roamtrace.functions.times import as_seconds, floor_to, micros, to_micros
+from roamtrace.operators.domains import sorted_values
+from roamtrace.operators.skew import lookup
+from roamtrace.plans.sessions import FLOW_KEY, flow_name
+
+# The work per step, and the table of distances that every task gets, grow with its square.
+_MAX_ZONES = 500
+
+
+@dataclass(frozen=True)
+class WalkModel:
+    """The assumptions about people and radios.
+
+    Attributes:
+        step_seconds: Events this close together are pooled into one step. That bounds the steps
+            of a visit by its length, however many events it has.
+        mean_stay_seconds: How long someone typically stays in a zone.
+        crossing_seconds: How long it typically takes to walk through a zone.
+        unseen_crossing: The chance of crossing a zone without an event, given enough time.
+        stray_share: The share of readings that say nothing about where the device is.
+        signal_bin: The width of the signal ranges that samples are counted in.
+        prior_samples: How many samples a range needs to outweigh its access point as a whole.
+    """
+
+    step_seconds: float = 10
+    mean_stay_seconds: float = 120
+    crossing_seconds: float = 20
+    unseen_crossing: float = 0.1
+    stray_share: float = 0.05
+    signal_bin: float = 8
+    prior_samples: float = 3
+
+    def log_transitions(self, pauses: np.ndarray, doors: np.ndarray) -> np.ndarray:
+        """For each pause in seconds, the log chance of each move; `doors` is how many it passes."""
+        pauses = pauses[:, None, None]
+        # However long the pause, the next event may well come from the same zone.
+        moves = -0.8 * np.expm1(-pauses / self.mean_stay_seconds)
+        unseen = -self.unseen_crossing * np.expm1(-pauses / self.crossing_seconds)
+        exits = np.maximum((doors == 1).sum(axis=1, keepdims=True), 1)
+        moving = np.log(moves / exits) + (doors - 1) * np.log(unseen)
+        return np.where(doors == 0, np.log1p(-moves), moving)
+
+
+def smooth_tracks(
+    flow_events: DataFrame,
+    samples: DataFrame,
+    zones: DataFrame,
+    links: DataFrame,
+    model: WalkModel = WalkModel(),
+) -> DataFrame:
+    """One row per visit with its `raw_flow`, judged step by step, and its `smoothed_flow`.
+
+    `overruled_steps` of its `steps` were moved to another zone, and `inserted` zones were added
+    because the way leads through them. Events at access points without valid samples play no part.
+    """
+    codes = sorted_values(zones, "zone", _MAX_ZONES)
+    doors = _doors_between(codes, links)
+
+    @F.arrow_udf("array<int>")
+    def decode(tracks: pa.Array) -> pa.Array:
+        return _viterbi(tracks, doors, model)
+
+    def spelt(states: str) -> Column:
+        names = F.transform(without_repeats(F.col(states)), lambda i: F.get(F.lit(list(codes)), i))
+        return join_path(names)
+
+    best_alone = F.transform(
+        "track.evidence", lambda logs: (F.array_position(logs, F.array_max(logs)) - 1).cast("int")
+    )
+    overruled = F.filter(F.arrays_zip("raw", "likeliest"), lambda z: z["raw"] != z["likeliest"])
+    decoded = (
+        _tracks(_with_evidence(flow_events, samples, codes, model), len(codes), model)
+        .withColumns({"raw": best_alone, "likeliest": decode("track")})
+        .select(
+            flow_name(),
+            "user_id",
+            "start_time",
+            "end_time",
+            F.size("raw").alias("steps"),
+            F.size(overruled).alias("overruled_steps"),
+            spelt("raw").alias("raw_flow"),
+            spelt("likeliest").alias("zone_flow"),
+        )
+    )
+    walkable = repair_paths(decoded, links).withColumnRenamed("repaired_flow", "smoothed_flow")
+    return walkable.drop("zone_flow", "unreachable")
+
+
+def _doors_between(codes: Sequence[str], links: DataFrame) -> np.ndarray:
+    """The number of doors on the way from each zone to each other; very many if there is no way."""
+    doors = np.full((len(codes), len(codes)), float(len(codes)))
+    np.fill_diagonal(doors, 0)
+    index = {code: position for position, code in enumerate(codes)}
+    listed = F.col("source").isin(*codes) & F.col("target").isin(*codes)
+    walks = walks_between_zones(links).where(listed).select("source", "target", F.size("via"))
+    for source, target, zones_between in walks.collect():
+        doors[index[source], index[target]] = zones_between + 1
+    return doors
+
+
+def _with_evidence(
+    events: DataFrame, samples: DataFrame, codes: Sequence[str], model: WalkModel
+) -> DataFrame:
+    """Add `evidence`: for each zone, the log chance that such a reading was taken there."""
+    signal_range = F.floor(F.col("rssi") / model.signal_bin).alias("signal_range")
+    counts = F.array(*(F.count_if(F.col("zone") == code) for code in codes))
+    coarse = samples.groupBy("ap_name").agg(counts.alias("coarse"), F.count("*").alias("coarse_n"))
+    fine = samples.groupBy("ap_name", "band", signal_range).agg(
+        counts.alias("fine"), F.count("*").alias("fine_n")
+    )
+
+    def log_chance(zone: int) -> Column:
+        prior = model.prior_samples * F.get("coarse", zone) / F.col("coarse_n")
+        seen, all_seen = (F.coalesce(n, F.lit(0)) for n in (F.get("fine", zone), "fine_n"))
+        chance = (seen + prior) / (all_seen + model.prior_samples)
+        return F.log((1 - model.stray_share) * chance + model.stray_share / len(codes))
+
+    known = lookup(events.select("*", signal_range), coarse, ["ap_name"], "inner")
+    return lookup(known, fine, ["ap_name", "band", "signal_range"]).select(
+        *FLOW_KEY, "local_time", F.array(*map(log_chance, range(len(codes)))).alias("evidence")
+    )
+
+
+def _tracks(events: DataFrame, zone_count: int, model: WalkModel) -> DataFrame:
+    """Per visit of positive length, its `track`: steps of a `time` and the mean `evidence`."""
+    time = as_seconds(floor_to(to_micros("local_time"), micros(model.step_seconds))).alias("time")
+    mean_evidence = F.array(*(F.avg(F.get("evidence", zone)) for zone in range(zone_count)))
+    return (
+        events.groupBy(*FLOW_KEY, time)
+        .agg(
+            F.min("local_time").alias("start_time"),
+            F.max("local_time").alias("end_time"),
+            mean_evidence.cast("array<float>").alias("evidence"),
+        )
+        .groupBy(*FLOW_KEY)
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sort_array(F.collect_list(F.struct("time", "evidence"))).alias("track"),
+        )
+        .where(F.col("end_time") > F.col("start_time"))
+    )
+
+
+def _viterbi(tracks: pa.ListArray, doors: np.ndarray, model: WalkModel) -> pa.ListArray:
+    """The likeliest zone of every step. All tracks of a batch advance together, step by step."""
+    steps = tracks.flatten()
+    times = steps.field("time").to_numpy()
+    scores = steps.field("evidence").flatten().to_numpy().reshape(-1, len(doors)).astype(float)
+    lengths = tracks.value_lengths().to_numpy()
+    ends = np.cumsum(lengths)
+
+    came_from = np.zeros(scores.shape, np.int32)
+    fronts = []
+    front, front_ends = ends - lengths, ends
+    while (running := front + 1 < front_ends).any():
+        front, front_ends = front[running] + 1, front_ends[running]
+        moves = model.log_transitions(times[front] - times[front - 1], doors)
+        arrivals = scores[front - 1, :, None] + moves
+        came_from[front] = arrivals.argmax(axis=1)
+        scores[front] += arrivals.max(axis=1)
+        fronts.append(front)
+
+    states = scores.argmax(axis=1).astype(np.int32)
+    for front in reversed(fronts):
+        states[front - 1] = came_from[front, states[front]]
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), states)

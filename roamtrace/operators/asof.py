@@ -1,0 +1,37 @@
+"""The backward as-of join, as one sort instead of a range join."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.operators.skew import HotKeys
+from roamtrace.operators.timeline import Timeline, latest
+
+
+def asof_join(
+    rows: DataFrame,
+    marks: DataFrame,
+    key: Sequence[str],
+    time: str,
+    tie_break: str,
+    hot: HotKeys | None = None,
+) -> Timeline:
+    """Give each row the other columns of its key's latest mark at or before its time.
+
+    Rows before their key's first mark are dropped. A key has at most one mark per instant, and
+    `tie_break` is a column of `rows` that is never null. The result is in the order of `time` and
+    `tie_break`, ready for further steps without another shuffle.
+    """
+    payload = [name for name in marks.columns if name not in (*key, time)]
+    markers = marks.select(*key, time, F.struct(*payload).alias("_mark"))
+    # A marker's tie break is null, which sorts it before the rows of the same instant.
+    merged = rows.unionByName(markers, allowMissingColumns=True)
+    return (
+        Timeline.of(merged, key, (time, tie_break), hot)
+        .annotate(_match=latest(F.col("_mark")))
+        .where(F.isnull("_mark") & F.isnotnull("_match"))
+        .transform(lambda matched: matched.select("*", "_match.*").drop("_mark", "_match"))
+    )

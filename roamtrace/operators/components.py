@@ -1,0 +1,53 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.operators.skew import lookup
+from roamtrace.storage.scratch import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges `a`, `b`: each `node` but a component's smallest, with that one as its `root`.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014), until only stars are left. The number of steps grows with the
+    logarithm of the longest chain, and the number of edges never grows. Neighbours are never
+    collected: a node's smallest is an aggregate, which is joined back to its edges.
+    """
+    edges = _stored(edges.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "root"))
+    while not _only_stars(edges):
+        edges = _stored(_small_star(_stored(_large_star(edges))))
+    return edges
+
+
+def _stored(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where(F.col("node") != F.col("root")).distinct(), "edges")
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each edge on to the smallest neighbour of its smaller end."""
+    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
+    new_root = F.coalesce("smallest", "root").alias("root")
+    return lookup(edges, onward, ["root"]).select("node", new_root)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node, and all of its smaller neighbours, to the smallest of them."""
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return lookup(edges, _smallest_neighbours(edges), ["node"]).select(
+        moved.alias("node"), F.col("smallest").alias("root")
+    )
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a root has no other edge."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "node"))
+    degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("n"))
+    return degrees.where((F.col("points") == 1) & (F.col("n") > 1)).isEmpty()

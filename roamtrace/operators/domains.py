@@ -1,0 +1,16 @@
+"""Fetching the few distinct values that give a model its dimensions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def sorted_values(rows: DataFrame, column: str, limit: int = 100_000) -> tuple:
+    """The distinct non-null values of a column, texts in code point order.
+
+    More than `limit` is an error rather than a cut, since each value becomes a vector element.
+    """
+    found = rows.select(column).dropna().distinct().take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"{column} has more than {limit} distinct values")
+    return tuple(sorted(value for (value,) in found))

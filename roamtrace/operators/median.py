@@ -1,0 +1,23 @@
+"""Exact medians for groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.operators.timeline import Timeline, running_sum, total
+
+
+def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per key with the median of `value`: the mean of the middle two for an even count.
+
+    Spark's `median` holds a group's distinct values in the memory of one task. Here equal values
+    are counted first, and the middle is found from running totals of these counts.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(*key, value).agg(F.count("*").alias("n"))
+    ranked = Timeline.of(counts, key, [value]).annotate(up_to=running_sum("n"), size=total("n"))
+    half = F.col("size") / 2
+    in_the_middle = (F.col("up_to") >= half) & (F.col("up_to") - F.col("n") <= half)
+    return ranked.rows.where(in_the_middle).groupBy(*key).agg(F.avg(value).alias(name))

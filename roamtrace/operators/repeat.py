@@ -1,0 +1,26 @@
+"""Multiplying rows, even when a single row is wanted billions of times."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.operators.skew import shuffle_partitions
+
+_CHUNK = 10_000
+
+
+def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
+    """Each row as often as its column `times` says, the copies numbered from 1 in `index`.
+
+    Rows are first split into chunks of copies, which are spread over the tasks.
+    """
+    count = F.col(times).cast("bigint")
+    chunk_starts = F.sequence(F.lit(1).cast("bigint"), count, F.lit(_CHUNK))
+    chunk = F.sequence(index, F.least(F.col(index) + (_CHUNK - 1), count))
+    return (
+        rows.where(count > 0)
+        .withColumn(index, F.explode(chunk_starts))
+        .repartition(shuffle_partitions(rows.sparkSession))
+        .withColumn(index, F.explode(chunk))
+    )

@@ -1,0 +1,55 @@
+"""Spelling a timeline's values out as a path in which consecutive repeats appear once.
+
+This takes two steps so that no task ever gathers the rows of a hot key: each block is reduced to a
+piece of text, and only the pieces of a key are brought together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from roamtrace.functions.paths import chain_pieces, path_piece
+from roamtrace.operators.timeline import BLOCK, Timeline
+
+
+def block_paths(timeline: Timeline, paths: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per key and block: the `aggregates`, and a `path_piece` of each column in `paths`.
+
+    Null values are skipped, and a block that has only nulls gets a null piece.
+    """
+    window = timeline.block_window
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def change(name: str) -> Column:
+        differs = ~F.col(name).eqNullSafe(F.last(name, ignorenulls=True).over(earlier))
+        step = F.struct(F.row_number().over(window).alias("position"), F.col(name).alias("code"))
+        return F.when(F.isnotnull(name) & differs, step)
+
+    return (
+        timeline.rows.withColumns({name: change(name) for name in paths})
+        .groupBy(*timeline.key, BLOCK)
+        .agg(
+            *aggregates,
+            *(F.sort_array(F.collect_list(name))["code"].alias(name) for name in paths),
+        )
+        .withColumns({name: F.when(F.size(name) > 0, path_piece(F.col(name))) for name in paths})
+    )
+
+
+def merge_paths(
+    blocks: DataFrame, key: Sequence[str], paths: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Per key: the `aggregates` over its `block_paths`, and their pieces joined in block order."""
+
+    def pieces(name: str) -> Column:
+        numbered = F.when(F.isnotnull(name), F.struct(BLOCK, name))
+        return F.sort_array(F.collect_list(numbered))[name].alias(name)
+
+    return (
+        blocks.groupBy(*key)
+        .agg(*aggregates, *(pieces(name) for name in paths))
+        .withColumns({name: chain_pieces(F.col(name)) for name in paths})
+    )

@@ -1,0 +1,80 @@
+"""Finding the keys that hold too many rows for one task, and joining in spite of them."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roamtrace.storage.scratch import materialize
+
+HOT_KEY_ROWS_SETTING = "spark.roamtrace.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 250_000
+
+# Only this many keys are singled out. Any further key holds less than this share of all rows, so
+# it is no straggler, and is processed whole like every ordinary key.
+_MAX_HOT_KEYS = 10_000
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key is spread over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The oversized values of a key; false if there are none.
+
+    They are known by their hashes. Which rows count as hot changes only how work is laid out,
+    never a result, so a collision does no harm.
+    """
+
+    key: tuple[str, ...]
+    hashes: tuple[int, ...]
+    row_count: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
+        """Count the rows per key; this runs one job over the key columns."""
+        largest = (
+            rows.groupBy(F.xxhash64(*key).alias("key_hash"))
+            .agg(F.count("*").alias("n"))
+            .where(F.col("n") > hot_key_rows(rows.sparkSession))
+            .orderBy(F.desc("n"))
+            .take(_MAX_HOT_KEYS)
+        )
+        return cls(tuple(key), tuple(row.key_hash for row in largest), sum(r.n for r in largest))
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        columns = ", ".join(f"`{name}`" for name in self.key)
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({columns}) IN ({hashes})") if self else F.lit(False)
+
+    def block_count(self, spark: SparkSession) -> int:
+        """Into how many blocks to cut the hot rows: several per task, so that they even out."""
+        wanted = math.ceil(8 * self.row_count / hot_key_rows(spark))
+        return min(wanted, 4 * shuffle_partitions(spark))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `rows`, in which one key may dominate, with a computed table of one row per key.
+
+    Spark can split a skewed join only if both sides come straight out of a shuffle, which an
+    aggregate does not. Storing `table` first allows that, and lets Spark broadcast it instead
+    when its measured size is below `spark.sql.autoBroadcastJoinThreshold`.
+    """
+    return rows.join(materialize(table, "lookup"), list(on), how)

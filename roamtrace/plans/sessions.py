@@ -1,0 +1,119 @@
+"""Grouping each person's events into visits, called flows, and finding the noise in them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.functions.times import micros, micros_between
+from roamtrace.operators.asof import asof_join
+from roamtrace.operators.debounce import debounce
+from roamtrace.operators.skew import HotKeys
+from roamtrace.operators.timeline import Timeline, next_row, previous_row
+from roamtrace.plans.events import is_association
+
+FLOW_KEY = ("user_id", "flow_no")
+
+
+def flow_name() -> Column:
+    """`<user_id>_flowNN`, with at least two digits."""
+    number = F.col("flow_no").cast("string")
+    padding = F.when(F.col("flow_no") < 10, "0").otherwise("")
+    return F.concat("user_id", F.lit("_flow"), padding, number).alias("flow")
+
+
+def kept_in_order() -> WindowSpec:
+    """A person's kept associations by time.
+
+    Debouncing leaves at most one per 7.5 seconds, 11,520 a day, so this plain window stays small
+    even for an account that holds most of the log.
+    """
+    return Window.partitionBy("user_id").orderBy("local_time")
+
+
+def kept_associations(
+    events: DataFrame, rules: SiteRules = DEFAULT_RULES, hot: HotKeys | None = None
+) -> DataFrame:
+    """`user_id`, `local_time` and `seq` of the associations that are not connection retries."""
+    associations = events.where(is_association())
+    return debounce(associations, "user_id", "local_time", "seq", rules.debounce_seconds, hot)
+
+
+def mark_kept_associations(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """All associations among stored `events`, with `kept` false for the retries."""
+    kept = kept_associations(events, rules).select("seq", F.lit(True).alias("kept"))
+    return events.where(is_association()).join(kept, "seq", "left").fillna({"kept": False})
+
+
+def sessionize(kept: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Add `flow_no`, which starts at 1 and rises after each pause longer than the session gap."""
+    pause = micros_between(F.lag("local_time").over(kept_in_order()), "local_time")
+    opens_flow = F.coalesce(pause > micros(rules.session_gap_seconds), F.lit(True))
+    so_far = kept_in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return kept.withColumn("flow_no", F.sum(opens_flow.cast("int")).over(so_far))
+
+
+def attach_to_flows(
+    events: DataFrame,
+    sessions: DataFrame,
+    rules: SiteRules = DEFAULT_RULES,
+    hot: HotKeys | None = None,
+) -> Timeline:
+    """Each flow's events: the kept associations, and the other events that follow them.
+
+    An event joins the flow of the person's latest kept association at or before its own time,
+    which becomes its `anchor_time`. Further columns of `sessions` are passed on to it.
+    """
+    anchors = sessions.withColumnRenamed("seq", "anchor_seq").withColumn(
+        "anchor_time", F.col("local_time")
+    )
+    attached = asof_join(events, anchors, ["user_id"], "local_time", "seq", hot).where(
+        ~is_association() | (F.col("seq") == F.col("anchor_seq"))
+    )
+    if rules.attach_limit_seconds is not None:
+        delay = micros_between("anchor_time", "local_time")
+        attached = attached.where(delay <= micros(rules.attach_limit_seconds))
+    return attached.transform(lambda rows: rows.drop("anchor_seq")).within("flow_no")
+
+
+def flag_spikes(attached: Timeline) -> Timeline:
+    """Add `ap_spike`, `band_spike`, `device_switch` and `removed`.
+
+    A spike is one event that differs from two equal neighbours in its flow. It is noise, unless
+    it came from another of the person's devices. All events are judged by their original
+    neighbours, in one pass.
+    """
+    compared = ("ap_name", "band", "client_mac")
+
+    def stands_out(name: str) -> Column:
+        before, after = F.col("before")[name], F.col("after")[name]
+        enclosed = F.isnotnull("before") & F.isnotnull("after")
+        return enclosed & before.eqNullSafe(after) & ~before.eqNullSafe(F.col(name))
+
+    return (
+        attached.annotate(before=previous_row(*compared), after=next_row(*compared))
+        .with_columns(
+            ap_spike=stands_out("ap_name"),
+            band_spike=stands_out("band"),
+            device_switch=stands_out("client_mac"),
+        )
+        .with_columns(removed=(F.col("ap_spike") | F.col("band_spike")) & ~F.col("device_switch"))
+        .transform(lambda rows: rows.drop("before", "after"))
+    )
+
+
+def flow_events(
+    events: DataFrame,
+    rules: SiteRules = DEFAULT_RULES,
+    enrich: Callable[[DataFrame], DataFrame] = lambda events: events,
+) -> Timeline:
+    """Debounce, sessionize and attach. `events` is read three times, so it should be stored.
+
+    `enrich` may add columns that are wanted in the result but play no part in forming flows.
+    """
+    hot = HotKeys.find(events, ["user_id"])
+    sessions = sessionize(kept_associations(events, rules, hot), rules)
+    return attach_to_flows(enrich(events), sessions, rules, hot)

@@ -1,0 +1,81 @@
+"""Stays: the stretches of a visit that are spent in a single zone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.functions.paths import piece_text
+from roamtrace.functions.times import micros, micros_between, seconds_between
+from roamtrace.operators.runs import block_paths, merge_paths
+from roamtrace.operators.timeline import Timeline, next_row, previous_row, row_number
+from roamtrace.plans.sessions import FLOW_KEY, flow_name
+
+
+def _first_events_of_stays(located: Timeline) -> Timeline:
+    """The event that begins each stay, with `stay_no`, `leave_time`, `event_count`, `is_last`."""
+    edges = (
+        located.annotate(position=row_number(), before=previous_row("zone"), after=next_row("zone"))
+        .with_columns(enters=~F.col("zone").eqNullSafe(F.col("before.zone")))
+        .where(F.col("enters") | F.isnull("after"))
+        .annotate(stay_no=row_number(), edge=next_row("local_time", "position", "enters"))
+    )
+    # The next edge is the first event of the next stay, or else the last event of the flow.
+    last_position = F.col("edge.position") - F.col("edge.enters").cast("int")
+    return edges.where("enters").with_columns(
+        leave_time=F.coalesce("edge.local_time", "local_time"),
+        event_count=F.coalesce(last_position, "position") - F.col("position") + 1,
+        is_last=~F.coalesce("edge.enters", F.lit(False)),
+    )
+
+
+def zone_stays(located: Timeline) -> DataFrame:
+    """One row per run of a flow's events in one zone; a revisit is a new stay.
+
+    A stay lasts from its first event until the next stay begins. The last stay of a flow ends with
+    the flow's last event, so a flow's stays add up to its length.
+    """
+    return _first_events_of_stays(located).rows.select(
+        flow_name(),
+        "stay_no",
+        "user_id",
+        "zone",
+        F.col("local_time").alias("enter_time"),
+        "leave_time",
+        seconds_between("local_time", "leave_time").alias("seconds"),
+        "event_count",
+    )
+
+
+def paths_without_short_stays(located: Timeline, min_seconds: float = 30) -> DataFrame:
+    """Each visit's `zone_flow`, and as `clean_flow` the same without zones that were only brushed.
+
+    A device that passes near an access point connects for a moment, which puts a place in the
+    route that nobody visited. A visit's first and last stay always count.
+    """
+    brief = micros_between("local_time", "leave_time") < micros(min_seconds)
+    stays = (
+        _first_events_of_stays(located)
+        .with_columns(short=brief & (F.col("stay_no") > 1) & ~F.col("is_last"))
+        .with_columns(clean_zone=F.when(~F.col("short"), F.col("zone")))
+    )
+    paths = ("zone", "clean_zone")
+    blocks = block_paths(
+        stays,
+        paths,
+        F.count_if("short").alias("removed_stays"),
+        F.bool_or(F.col("leave_time") > F.col("local_time")).alias("lasts"),
+    )
+    flows = merge_paths(
+        blocks,
+        FLOW_KEY,
+        paths,
+        F.sum("removed_stays").alias("removed_stays"),
+        F.bool_or("lasts").alias("lasts"),
+    )
+    return flows.where("lasts").select(
+        flow_name(),
+        piece_text(F.col("zone")).alias("zone_flow"),
+        piece_text(F.col("clean_zone")).alias("clean_flow"),
+        "removed_stays",
+    )

@@ -1,0 +1,48 @@
+"""What most ready-made queries start from."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from roamtrace.jobs.training import train_bundle
+from roamtrace.ml.bundle import ZoneBundle
+from roamtrace.plans.zones import ZoneLookup
+from roamtrace.sources.tables import access_point_lines, read_table
+from roamtrace.storage.scratch import scratch_folder
+
+# The local time at which the weekly queries are taken to run, unless they are given another.
+REPORT_TIME = dt.datetime(2024, 3, 18, 9)
+
+
+def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return access_point_lines(read_table(spark, data_dir, "syslog_lines"))
+
+
+def zone_lookup(spark: SparkSession, data_dir: str) -> ZoneLookup:
+    return ZoneLookup(read_table(spark, data_dir, "access_points"))
+
+
+def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "flow_archive")
+
+
+def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "zones")
+
+
+def samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "zone_samples")
+
+
+def zone_bundle(spark: SparkSession, data_dir: str, path: str | None) -> ZoneBundle:
+    """The bundle saved at `path`. Without a path, one is first trained from the folder's samples."""
+    if path is None:
+        path = scratch_folder(spark, "bundle")
+        train_bundle(samples(spark, data_dir), zones(spark, data_dir), path)
+    return ZoneBundle.load(spark, path)
+
+
+def output_or_scratch(spark: SparkSession, output: str | None) -> str:
+    return output or scratch_folder(spark, "output")

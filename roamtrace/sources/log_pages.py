@@ -1,0 +1,52 @@
+"""Saved JSON responses of a log store, as rows of `page_id` and `body`."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_STREAM = "struct<stream: struct<job: string, host: string>, values: array<array<string>>>"
+_RESPONSE = f"struct<data: struct<result: array<{_STREAM}>>>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add `readable`, and `streams`, which is null for all but complete, valid responses."""
+    # `from_json` ignores whatever follows the first value. A field after the body is reached only
+    # if nothing does.
+    wrapped = F.concat(F.lit('{"response":'), "body", F.lit(',"whole":true}'))
+    schema = f"response {_RESPONSE}, whole boolean, damage string"
+    # As a generator, the parser is not repeated for each filter on its result.
+    parsed = F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON))).alias("parsed")
+    readable = F.isnotnull("parsed.whole") & F.isnull("parsed.damage")
+    return pages.select("*", parsed).select(
+        *pages.columns,
+        readable.alias("readable"),
+        F.when(readable, F.col("parsed.response.data.result")).alias("streams"),
+    )
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """The pages that are null, cut off or no JSON, such as a proxy's error page."""
+    return parse_pages(pages).where(~F.col("readable")).select(*pages.columns)
+
+
+def page_entries(pages: DataFrame) -> DataFrame:
+    """One row per entry of every readable page: `page_id`, `job`, `host`, `ingest_ns`, `line`."""
+    store_time = F.get("entry", 0)
+    return (
+        parse_pages(pages)
+        .select("page_id", F.inline("streams"))
+        .select("page_id", "stream.job", "stream.host", F.explode("values").alias("entry"))
+        .withColumns(
+            {
+                "ingest_ns": F.when(store_time.rlike(r"\A\d+\z"), store_time.try_cast("bigint")),
+                "line": F.get("entry", 1),
+            }
+        )
+        .drop("entry")
+    )

@@ -1,0 +1,37 @@
+"""Signal readings that were labelled with their zone on site."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roamtrace import schemas
+from roamtrace.operators.repeat import repeat_rows
+
+_READING = ("zone", "ap_name", "band", "rssi")
+
+
+def read_samples(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Rows of `schemas.ZONE_SAMPLES`, from a Parquet table or from CSV files."""
+    if file_format == "parquet":
+        return spark.read.schema(schemas.ZONE_SAMPLES).parquet(path)
+    if file_format == "csv":
+        return _read_sample_csv(spark, path)
+    raise ValueError(f"Samples cannot be read from {file_format!r}; use parquet or csv")
+
+
+def _read_sample_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Columns are found by the header, which all files must share; bad numbers become null.
+
+    Files without `sample_id` get ids derived from the readings, which are the same on every run.
+    """
+    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
+    schemas.require_columns(text, _READING, "The sample CSV")
+    present = [f for f in StructType.fromDDL(schemas.ZONE_SAMPLES) if f.name in text.columns]
+    typed = text.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in present))
+    if "sample_id" in typed.columns:
+        return typed
+    copies = repeat_rows(typed.groupBy(*_READING).count(), "count", "copy_no")
+    reading = F.to_json(F.struct(*_READING))
+    return copies.select(F.xxhash64(reading, "copy_no").alias("sample_id"), *_READING)

@@ -1,0 +1,61 @@
+"""Parquet tables, read with their declared schemas."""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roamtrace import schemas
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.functions.times import store_ns
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of `schemas.TABLES`, from a folder that holds each as `<name>.parquet`."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def access_point_lines(log: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """The entries of a log store that came from the site's access points."""
+    return log.where(F.col("job") == rules.job)
+
+
+def stored_between(start_ns: int | None, end_ns: int | None) -> Column:
+    """A half-open filter on `ingest_ns` that Spark pushes down to the scan; None is no bound."""
+    after_start = F.lit(True) if start_ns is None else F.col("ingest_ns") >= start_ns
+    before_end = F.lit(True) if end_ns is None else F.col("ingest_ns") < end_ns
+    return after_start & before_end
+
+
+@dataclass(frozen=True)
+class StoreRange:
+    """Store times from `start_ns` up to, not including, `end_ns`."""
+
+    start_ns: int
+    end_ns: int
+
+    @classmethod
+    def of_days(cls, first: dt.date, days: int, rules: SiteRules = DEFAULT_RULES) -> StoreRange:
+        """Whole local days, beginning with `first`."""
+        midnight = dt.datetime.combine(first, dt.time())
+        return cls(store_ns(midnight, rules), store_ns(midnight + dt.timedelta(days), rules))
+
+    @classmethod
+    def before(
+        cls, as_of: dt.datetime, days: int = 7, rules: SiteRules = DEFAULT_RULES
+    ) -> StoreRange:
+        """The whole local days before the day of `as_of`, which is local time unless it is zoned."""
+        if as_of.tzinfo is not None:
+            as_of = as_of.astimezone(dt.timezone(dt.timedelta(hours=rules.utc_offset_hours)))
+        return cls.of_days(as_of.date() - dt.timedelta(days), days, rules)
+
+    @property
+    def condition(self) -> Column:
+        return stored_between(self.start_ns, self.end_ns)

@@ -1,0 +1,70 @@
+"""Data that is rebuilt from its own previous state, and must stay readable if a run stops.
+
+Each state is written to a numbered folder of its own, and counts only once a small commit file
+has been put there. Readers take the newest committed folder. One job writes at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from roamtrace.storage.files import Location
+from roamtrace.storage.outputs import OutputFolder
+
+_PREFIX = "snapshot-"
+_COMMIT_FILE = "_COMMITTED.json"
+
+
+@dataclass(frozen=True)
+class Snapshot(OutputFolder):
+    """One state: a folder of tables, and the notes that are committed together with them."""
+
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """The succession of states under one root folder."""
+
+    spark: SparkSession
+    root: str
+
+    def _names(self) -> list[str]:
+        names = Location(self.spark, self.root).child_names()
+        return [name for name in names if name.startswith(_PREFIX)]
+
+    def current(self) -> Snapshot | None:
+        """The newest committed state, if there is one."""
+        for name in reversed(self._names()):
+            folder = Location(self.spark, self.root) / name
+            if (folder / _COMMIT_FILE).exists():
+                notes = json.loads((folder / _COMMIT_FILE).read_text())
+                return Snapshot(self.spark, folder.path, notes)
+        return None
+
+    @contextmanager
+    def publish(self, **notes: Any) -> Iterator[Snapshot]:
+        """Yield an empty snapshot to fill, which becomes current if the block succeeds.
+
+        The state that it supersedes stays for those still reading it. Older states are discarded
+        if this run wrote them; what earlier runs left is up to the site's retention policy.
+        """
+        root = Location(self.spark, self.root)
+        earlier = self._names()
+        number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
+        folder = root.unique_child(f"{_PREFIX}{number:010d}")
+        draft = Snapshot(self.spark, folder.path, notes)
+        try:
+            yield draft
+        except BaseException:
+            folder.discard()
+            raise
+        (folder / _COMMIT_FILE).write_text(json.dumps(draft.notes, ensure_ascii=False))
+        for name in earlier[:-1]:
+            (root / name).discard()

@@ -1,0 +1,110 @@
+"""Visits from a live stream, formed by the very same stages as in batch.
+
+Of a visit that is still open, only two things are carried over: the summary of its settled part,
+and its events from the last but one kept association on. Those are enough to go on debouncing and
+to give the next events their neighbours. So the state does not grow with the events of a visit
+that never ends, as a shared account's does, and people without an open visit leave none.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roamtrace import schemas
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.operators.skew import HotKeys
+from roamtrace.operators.timeline import BLOCK
+from roamtrace.plans import flows, sessions
+from roamtrace.plans.sessions import FLOW_KEY
+from roamtrace.plans.zones import ZoneModel, locate
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize
+from roamtrace.streaming.ordering import Advance, in_time_order
+from roamtrace.streaming.sinks import BATCH_NO
+
+# A live visit has to end at some point, so events attach for an hour at most.
+LIVE_RULES = replace(DEFAULT_RULES, attach_limit_seconds=3_600)
+
+
+def start_flows(
+    stream: DataFrame,
+    registry: DataFrame,
+    model: ZoneModel,
+    output: str,
+    rules: SiteRules = LIVE_RULES,
+) -> StreamingQuery:
+    """Append each visit to `<output>/flows` as soon as it can no longer change."""
+    if rules.attach_limit_seconds is None:
+        raise ValueError("Live visits need an attach_limit_seconds, or they would never end")
+    folder = OutputFolder(stream.sparkSession, output)
+
+    def emit_finished(advance: Advance) -> None:
+        finished = _advance_flows(advance, model, rules)
+        folder.replace_partition("flows", finished, BATCH_NO, advance.batch_no)
+
+    return in_time_order(stream, registry, folder, "flows", rules, emit_finished)
+
+
+def read_flows(spark: SparkSession, output: str) -> DataFrame:
+    """The finished visits. They are not numbered; `user_id` and `start_time` identify one."""
+    return OutputFolder(spark, output).read("flows", schemas.FLOWS).drop("flow", BATCH_NO)
+
+
+def _advance_flows(advance: Advance, model: ZoneModel, rules: SiteRules) -> DataFrame:
+    """Write the next state, and return the visits that this batch finishes."""
+    arrived = locate(advance.events, model, rules).withColumn("counted", F.lit(False))
+    events = materialize(advance.with_carried("events", arrived), "events")
+    known = events.where(advance.is_known())
+    hot = HotKeys.find(known, ["user_id"])
+    anchors = materialize(_anchors(known, advance, rules, hot), "anchors")
+    open_flows = anchors.where("open").select(
+        *FLOW_KEY, "open", "keep_from", F.col("local_time").alias("settled_before")
+    )
+
+    is_kept = ~advance.is_known() | (F.col("local_time") >= F.col("keep_from"))
+    counted = F.coalesce(F.col("local_time") < F.col("settled_before"), F.lit(False))
+    carried = events.join(open_flows, "user_id", "left").where(is_kept)
+    advance.after.replace("events", carried.withColumn("counted", counted).select(*events.columns))
+
+    flagged = sessions.flag_spikes(
+        sessions.attach_to_flows(known, anchors.drop("keep_from"), rules, hot)
+    )
+    settled = flagged.where(flows.is_located() & ~F.col("counted") & ~F.col("open"))
+    merged = flows.merge_segments(_after_carried_segments(flows.flow_segments(settled), advance))
+    marked = merged.join(open_flows.select(*FLOW_KEY, "open"), list(FLOW_KEY), "left")
+    summaries = advance.after.replace("summaries", marked)
+    return flows.finish_flows(summaries.where(F.isnull("open"))).drop("flow")
+
+
+def _anchors(known: DataFrame, advance: Advance, rules: SiteRules, hot: HotKeys) -> DataFrame:
+    """The kept associations with their flow. One is `open` if later events may still follow it.
+
+    `keep_from` is the time of the flow's previous kept association, or else its own.
+    """
+    numbered = sessions.sessionize(sessions.kept_associations(known, rules, hot), rules)
+    in_order = sessions.kept_in_order()
+    reach = max(rules.attach_limit_seconds, rules.session_gap_seconds, rules.debounce_seconds)
+    continues_flow = F.lag("flow_no").over(in_order) == F.col("flow_no")
+    previous = F.when(continues_flow, F.lag("local_time").over(in_order))
+    return numbered.withColumns(
+        {
+            "open": F.isnull(F.lead("local_time").over(in_order)) & ~advance.is_known(reach),
+            "keep_from": F.coalesce(previous, "local_time"),
+        }
+    )
+
+
+def _after_carried_segments(segments: DataFrame, advance: Advance) -> DataFrame:
+    """Put the settled part of each visit that was open in front of the new segments.
+
+    Its carried events are the person's earliest, so in this batch it is their first flow.
+    """
+    if advance.before is None:
+        return segments
+    layout = segments.drop(BLOCK).withColumn("open", F.lit(True)).schema
+    earlier = advance.before.read("summaries", layout).where("open").drop("open")
+    return segments.unionByName(earlier.withColumns({"flow_no": F.lit(1), BLOCK: F.lit(-1)}))

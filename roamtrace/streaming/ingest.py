@@ -1,0 +1,69 @@
+"""Taking log lines in continuously, without resent copies and with ill-timed lines set aside."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.functions.times import micros
+from roamtrace.plans.events import parse_lines
+from roamtrace.sources.tables import access_point_lines
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.streaming.events import delay_micros
+from roamtrace.streaming.sinks import append_to_table
+from roamtrace.streaming.watermarks import wall_time, with_event_time
+
+
+def start_log_ingest(
+    stream: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES
+) -> list[StreamingQuery]:
+    """Append on-time lines to `<output>/accepted`, and the others to `<output>/set_aside`.
+
+    A line is written once no further copy of it can be on time, with the number of its `repeats`.
+    Until then it is held in the state store, so the state covers only that stretch of the log.
+    Copies are merged before the shuffle, so a flood of one line does not fall on one task.
+    """
+    folder = OutputFolder(stream.sparkSession, output)
+    allowed = micros(rules.max_delay_seconds)
+    outcome = (
+        F.when(F.isnull("local_time"), "no_time")
+        .when(delay_micros(rules) > allowed, "late")
+        .when(delay_micros(rules) < -allowed, "early")
+    )
+    lines = parse_lines(access_point_lines(stream, rules), rules, only=["local_time"]).withColumns(
+        {"outcome": outcome, "event_date": F.to_date("local_time")}
+    )
+    accepted = (
+        with_event_time(lines.where(F.isnull("outcome")), stream, rules)
+        .groupBy("event_time", "event_date", "line")
+        .agg(F.min(F.struct("ingest_ns", "seq", "host")).alias("first"), F.count("*").alias("n"))
+        .select(
+            "first.*",
+            "line",
+            wall_time("event_time").alias("local_time"),
+            (F.col("n") - 1).alias("repeats"),
+            "event_date",
+        )
+    )
+    return [
+        append_to_table(accepted, folder, "accepted", "event_date"),
+        append_to_table(lines.where(F.isnotnull("outcome")), folder, "set_aside"),
+    ]
+
+
+def ingest_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """The number of lines per `event_date` and `outcome` in what `start_log_ingest` has written."""
+    folder = OutputFolder(spark, output)
+    copies = F.create_map(F.lit("accepted"), F.lit(1), F.lit("repeat"), F.col("repeats"))
+    accepted = folder.read("accepted", "repeats bigint, event_date date").select(
+        "event_date", F.explode(copies).alias("outcome", "n")
+    )
+    set_aside = folder.read("set_aside", "event_date date, outcome string")
+    return (
+        accepted.where(F.col("n") > 0)
+        .unionByName(set_aside.withColumn("n", F.lit(1)))
+        .groupBy("event_date", "outcome")
+        .agg(F.sum("n").alias("n"))
+    )

@@ -1,0 +1,63 @@
+"""The live movement pattern: how many people go from one zone to another each hour."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.functions.times import micros, micros_between, start_of_hour, to_micros
+from roamtrace.operators.timeline import Timeline, previous_row
+from roamtrace.plans.events import EVENT_ORDER
+from roamtrace.plans.zones import ZoneModel, locate
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize
+from roamtrace.streaming.ordering import Advance, in_time_order
+from roamtrace.streaming.sinks import BATCH_NO
+
+_MOVES = "hour_start timestamp_ntz, from_zone string, to_zone string, moves bigint"
+
+
+def start_zone_moves(
+    stream: DataFrame,
+    registry: DataFrame,
+    model: ZoneModel,
+    output: str,
+    rules: SiteRules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """Append each batch's counts of moves to `<output>/zone_moves`.
+
+    A move is two successive events of a person in different zones, within the session gap. Only
+    events that can still be part of one are carried over, so idle people leave no state.
+    """
+    folder = OutputFolder(stream.sparkSession, output)
+
+    def count_moves(advance: Advance) -> None:
+        located = locate(advance.events, model, rules).select("user_id", *EVENT_ORDER, "zone")
+        events = materialize(advance.with_carried("recent", located.dropna()), "events")
+        advance.after.replace("recent", events.where(~advance.is_known(rules.session_gap_seconds)))
+
+        known = Timeline.of(events.where(advance.is_known()), ["user_id"], EVENT_ORDER)
+        pause = micros_between("before.local_time", "local_time")
+        moves = (
+            known.annotate(before=previous_row("local_time", "zone"))
+            .rows.where(to_micros("local_time") >= advance.old_frontier)
+            .where(F.col("zone") != F.col("before.zone"))
+            .where(pause <= micros(rules.session_gap_seconds))
+            .groupBy(
+                start_of_hour("local_time").alias("hour_start"),
+                F.col("before.zone").alias("from_zone"),
+                F.col("zone").alias("to_zone"),
+            )
+            .agg(F.count("*").alias("moves"))
+        )
+        folder.replace_partition("zone_moves", moves, BATCH_NO, advance.batch_no)
+
+    return in_time_order(stream, registry, folder, "zone_moves", rules, count_moves)
+
+
+def read_zone_moves(spark: SparkSession, output: str) -> DataFrame:
+    """The moves per hour and pair of zones, added up over the batches so far."""
+    counts = OutputFolder(spark, output).read("zone_moves", _MOVES)
+    return counts.groupBy("hour_start", "from_zone", "to_zone").agg(F.sum("moves").alias("moves"))

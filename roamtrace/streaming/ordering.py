@@ -1,0 +1,91 @@
+"""Putting live events into time order, for the jobs whose rules depend on what came before.
+
+Lines arrive by store time, but on-time ones state a time up to the allowed delay earlier. So the
+*frontier*, that delay before the newest store time, is the time before which all events are known.
+A job acts on the events before the frontier, and carries the others over to the next batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from roamtrace.config import SiteRules
+from roamtrace.functions.times import micros, to_micros
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.snapshots import Snapshot
+from roamtrace.streaming.events import live_events
+from roamtrace.streaming.inbox import is_end_of_input
+from roamtrace.streaming.sinks import BATCH_NO, fold_batches
+
+# In microseconds, farther from 1970 than any timestamp, with room left to add to it.
+_ETERNITY = 2**62
+
+
+@dataclass(frozen=True)
+class Advance:
+    """One batch's move of the frontier, both ends in microseconds of local wall time.
+
+    Attributes:
+        events: The batch's on-time `live_events`; none is before `old_frontier`.
+        before: The state that the previous batch left; None for the first.
+        after: Where to write the state for the next batch.
+    """
+
+    events: DataFrame
+    old_frontier: int
+    frontier: int
+    before: Snapshot | None
+    after: Snapshot
+
+    @property
+    def batch_no(self) -> int:
+        return self.after.notes[BATCH_NO]
+
+    def is_known(self, seconds_later: float = 0) -> Column:
+        """Whether all events up to this long after a row's `local_time` have arrived."""
+        return to_micros("local_time") + micros(seconds_later) < self.frontier
+
+    def with_carried(self, table: str, rows: DataFrame) -> DataFrame:
+        """`rows`, and those of the same shape that the previous batch left in `table`."""
+        return rows.unionByName(self.before.read(table, rows.schema)) if self.before else rows
+
+
+def in_time_order(
+    stream: DataFrame,
+    registry: DataFrame,
+    folder: OutputFolder,
+    name: str,
+    rules: SiteRules,
+    step: Callable[[Advance], None],
+) -> StreamingQuery:
+    """Call `step` for each batch. At the end of input the frontier passes all events.
+
+    Should lines be delivered out of store order, events behind the frontier go to `overtaken`.
+    """
+
+    def advance(batch: DataFrame, before: Snapshot | None, after: Snapshot) -> None:
+        def frontier_at(ingest_ns: int | None) -> int:
+            if ingest_ns is None:
+                return old
+            return ingest_ns // 1_000 + rules.utc_offset_micros - micros(rules.max_delay_seconds)
+
+        old = before.notes["frontier"] if before else -_ETERNITY
+        oldest, newest, ended = batch.agg(
+            F.min("ingest_ns"), F.max("ingest_ns"), F.bool_or(is_end_of_input())
+        ).first()
+        after.notes["frontier"] = new = _ETERNITY if ended else max(old, frontier_at(newest))
+
+        events = live_events(batch, registry, rules).where("on_time").drop("on_time")
+        if frontier_at(oldest) < old:
+            behind = to_micros("local_time") < old
+            table = f"overtaken/{name}"
+            folder.replace_partition(table, events.where(behind), BATCH_NO, after.notes[BATCH_NO])
+            events = events.where(~behind)
+        step(Advance(events, old, new, before, after))
+
+    return fold_batches(stream, folder, name, advance)

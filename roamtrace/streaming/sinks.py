@@ -1,0 +1,65 @@
+"""Writing a stream exactly once, with the checkpoint kept beside the output."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import scratch_scope
+from roamtrace.storage.snapshots import Snapshot, Snapshots
+
+BATCH_NO = "batch_no"
+
+
+def _writer(rows: DataFrame, folder: OutputFolder, name: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", (folder / "checkpoints" / name).path)
+
+
+def append_to_table(
+    rows: DataFrame, folder: OutputFolder, table: str, *partition_by: str
+) -> StreamingQuery:
+    """Append to a Parquet table, whose own log makes repeated batches invisible."""
+    writer = _writer(rows, folder, table).format("parquet").partitionBy(*partition_by)
+    return writer.start((folder / table).path)
+
+
+def for_each_batch(
+    stream: DataFrame, folder: OutputFolder, name: str, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Pass each batch and its number to `handle`, which must cope with getting it twice."""
+
+    def handle_in_scope(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_no)
+
+    return _writer(stream, folder, name).foreachBatch(handle_in_scope).start()
+
+
+def job_state(folder: OutputFolder, name: str) -> Snapshots:
+    """The tables that `fold_batches` keeps for the job of this name."""
+    return Snapshots(folder.spark, (folder / "state" / name).path)
+
+
+def fold_batches(
+    stream: DataFrame,
+    folder: OutputFolder,
+    name: str,
+    step: Callable[[DataFrame, Snapshot | None, Snapshot], None],
+) -> StreamingQuery:
+    """Have `step` turn each batch and the state before it into the state after it.
+
+    The state is kept in tables, not per key in Spark's state store, so that a step can use the
+    batch operators, which spread a hot key over many tasks. A batch is applied only once.
+    """
+    states = job_state(folder, name)
+
+    def advance(batch: DataFrame, batch_no: int) -> None:
+        before = states.current()
+        if before is None or before.notes[BATCH_NO] < batch_no:
+            with states.publish(**{BATCH_NO: batch_no}) as after:
+                step(batch, before, after)
+
+    return for_each_batch(stream, folder, name, advance)

@@ -1,0 +1,36 @@
+"""Event time for the jobs that keep their state in Spark's own windows and aggregates."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.config import SiteRules
+from roamtrace.functions.times import from_micros, to_micros
+from roamtrace.streaming.inbox import is_end_of_input
+
+# Later than any store time, which is limited to 64 bits of nanoseconds.
+_END_OF_TIME = "TIMESTAMP '9000-01-01 00:00:00Z'"
+
+
+def with_event_time(on_time: DataFrame, stream: DataFrame, rules: SiteRules) -> DataFrame:
+    """Add a watermarked `event_time` to the on-time rows that were derived from `stream`.
+
+    Watermarks need a zoned timestamp, so this is the local wall time read as UTC. One line's clock
+    may be ahead by the allowed delay and the next one's behind by as much, so the watermark trails
+    by twice that and drops no row. At the end of input it jumps ahead, which closes all windows.
+    """
+    end = stream.where(is_end_of_input()).select(F.expr(_END_OF_TIME).alias("event_time"))
+    return (
+        on_time.withColumn("event_time", F.timestamp_micros(to_micros("local_time")))
+        .unionByName(end, allowMissingColumns=True)
+        .withWatermark("event_time", f"{math.ceil(2 * rules.max_delay_seconds) + 1} seconds")
+        .where(F.col("event_time") < F.expr(_END_OF_TIME))
+    )
+
+
+def wall_time(event_time: Column | str) -> Column:
+    """An `event_time`, or the edge of a window over it, as local wall time again."""
+    return from_micros(F.unix_micros(event_time))

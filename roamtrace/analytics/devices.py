@@ -18,7 +18,8 @@ def devices_per_user(events: DataFrame) -> DataFrame:
     Addresses that are seen on one date only are typically randomized ones.
     """
     rules = {f"by_{rule}": rule for rule in (BY_IDENTITY, BY_DEVICE, BY_ADDRESS)}
-    device_days = events.groupBy("user_id", "client_mac", F.to_date("local_time").alias("date")).agg(
+    date = F.to_date("local_time").alias("date")
+    device_days = events.groupBy("user_id", "client_mac", date).agg(
         *(F.count_if(F.col("named_by") == rule).alias(name) for name, rule in rules.items())
     )
     # `pairs` is the number of a date's addresses, or the number of an address's dates.
@@ -70,18 +71,19 @@ def identity_clusters(
         "links",
     )
     # Each device is folded into its smallest account, so only shared devices leave any edges.
-    devices = materialize(links.groupBy("client_mac").agg(F.min("user_id").alias("account")), "devices")
+    smallest_account = F.min("user_id").alias("account")
+    devices = materialize(links.groupBy("client_mac").agg(smallest_account), "devices")
     edges = links.join(devices, "client_mac").select("user_id", "account").toDF("a", "b")
     roots = connected_components(edges).withColumnRenamed("node", "account")
 
-    accounts = links.select(F.lit("account"), "user_id", F.col("user_id").alias("account")).distinct()
-    nodes = accounts.union(devices.select(F.lit("device"), "client_mac", "account"))
-    members = (
-        nodes.toDF("kind", "node", "account")
+    accounts = links.select("user_id").distinct().select(F.lit("account"), "user_id", "user_id")
+    members = materialize(
+        accounts.toDF("kind", "node", "account")
+        .union(devices.select(F.lit("device"), "client_mac", "account"))
         .join(roots, "account", "left")
-        .select("kind", "node", F.coalesce("root", "account").alias("cluster_id"))
+        .select("kind", "node", F.coalesce("root", "account").alias("cluster_id")),
+        "members",
     )
-    members = materialize(members, "members")
     sizes = members.groupBy("cluster_id").agg(
         F.count_if(F.col("kind") == "account").alias("accounts"),
         F.count_if(F.col("kind") == "device").alias("devices"),

@@ -64,7 +64,7 @@ def duration_quantiles(
     A disconnect that comes a day late stretches a visit, which moves these far less than a mean.
     """
     fractions = [percentile / 100 for percentile in percentiles]
-    estimates = (
+    return (
         flows.where(F.isnotnull("zone_flow"))
         .groupBy(F.element_at(split_path("zone_flow"), -1).alias("zone"))
         .agg(
@@ -72,7 +72,6 @@ def duration_quantiles(
             F.percentile_approx(as_seconds(flow_micros()), fractions, accuracy).alias("seconds"),
         )
         .withColumn("percentile", F.lit(list(percentiles)))
-    )
-    return estimates.select("zone", "flows", F.inline(F.arrays_zip("percentile", "seconds"))).select(
-        "zone", "percentile", "flows", "seconds"
+        .select("zone", "flows", F.inline(F.arrays_zip("percentile", "seconds")))
+        .select("zone", "percentile", "flows", "seconds")
     )

@@ -16,7 +16,7 @@ from roamtrace.storage.scratch import materialize
 def frequent_route_patterns(
     routes: DataFrame, min_share: float = 0.05, max_length: int = 5
 ) -> DataFrame:
-    """The patterns of two to `max_length` codes in at least `min_share` of a `route_table`'s visits.
+    """Patterns of two to `max_length` codes in at least `min_share` of a `route_table`'s visits.
 
     This is PrefixSpan (Pei et al., 2001), one pattern length at a time: each frequent pattern keeps
     what is left of every route after its earliest match, and is extended by the codes in these

@@ -1,0 +1,23 @@
+"""Running independent Spark jobs side by side, so that a cluster is not left waiting on one."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T], at_once: int = 4) -> list[T]:
+    """The results of all `steps`. Each keeps the caller's job group and scratch scope."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+        return [step.result() for step in running]

@@ -21,8 +21,9 @@ from roamtrace.config import (
 # Letters and digits of any script, since host names may be Korean.
 _WORD = r"\p{L}\p{N}_"
 
-# The line format: each field is group 1 of its pattern's first match.
-_UTC_TIME = r"\A(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6})\+00:00"
+# The line format: each field is group 1 of its pattern's first match. The calendar's two ends are
+# no real dates, and could not be shifted to local time.
+_UTC_TIME = r"\A(?!0000|9999-12-31)(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6})\+00:00"
 _AP_AFTER_PREFIX = rf"_[{_WORD}]+_(ap\d+)"
 _EVENT_TYPE = rf"type=([{_WORD}]+)"
 _CLIENT_MAC = rf"client_mac='([{_WORD}:]+)'"

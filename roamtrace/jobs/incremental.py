@@ -94,8 +94,8 @@ class IncrementalFlows:
 
 
 def _handovers(old_owners: DataFrame, owners: DataFrame) -> DataFrame:
-    """Both parties to each device that changed hands. A device without an owner was its own user."""
-    former = old_owners.select(F.col("client_mac").alias("device"), F.col("user_id").alias("former"))
+    """Both parties to each device that changed hands; one without an owner was its own user."""
+    former = old_owners.select("client_mac", "user_id").toDF("device", "former")
     parties = F.array_compact(F.array("user_id", F.coalesce("former", "client_mac")))
     return (
         owners.join(former, F.col("client_mac").eqNullSafe(F.col("device")), "left")

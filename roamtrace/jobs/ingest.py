@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
+from roamtrace.concurrency import run_together
 from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.functions.times import store_date
 from roamtrace.jobs.flow_tables import read_saved_pages
@@ -50,13 +51,19 @@ def ingest_events(log: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES)
     )
     events = judged.where(accepted).drop("line", "outcome")
     rejected = judged.where(~accepted).select("seq", "ingest_ns", "line", "outcome", "store_date")
-    days = judged.groupBy("store_date").agg(
-        F.bool_or(accepted).alias("events"), F.bool_or(~accepted).alias("quarantine")
-    ).collect()
-    for table, rows in (("events", events), ("quarantine", rejected)):
+    has_rows = F.bool_or(accepted).alias("events"), F.bool_or(~accepted).alias("quarantine")
+    days = judged.groupBy("store_date").agg(*has_rows).collect()
+
+    def replace_days(table: str, rows: DataFrame) -> None:
         folder.replace_partitions(table, rows, "store_date")
         without_rows = [day.store_date for day in days if not day[table]]
         folder.empty_partitions(table, rows, "store_date", without_rows)
+
+    run_together(
+        folder.spark,
+        lambda: replace_days("events", events),
+        lambda: replace_days("quarantine", rejected),
+    )
     return judged.groupBy("store_date", "outcome").agg(
         F.count("*").alias("n"), F.count("identity").alias("with_identity")
     )
@@ -73,9 +80,9 @@ def merge_saved_pages(
     folder = OutputFolder(log.sparkSession, output)
 
     def as_stored(rows: DataFrame, from_saved_page: bool) -> DataFrame:
-        return rows.select("seq", *_ENTRY).withColumns(
-            {"from_saved_page": F.lit(from_saved_page), "store_date": store_date("ingest_ns", rules)}
-        )
+        origin = F.lit(from_saved_page).alias("from_saved_page")
+        date = store_date("ingest_ns", rules).alias("store_date")
+        return rows.select("seq", *_ENTRY, origin, date)
 
     if not folder.has("log"):
         folder.replace("log", as_stored(log, False), "store_date")
@@ -101,8 +108,8 @@ def _missing_entries(entries: DataFrame, target: DataFrame) -> DataFrame:
     """
     entry = F.struct(*_ENTRY).alias("entry")
     offered = materialize(entries.select(entry).distinct(), "offered")
-    present = target.select(entry).join(offered, "entry", "left_semi")
-    return offered.join(materialize(present, "present").distinct(), "entry", "left_anti").select("entry.*")
+    present = materialize(target.select(entry).join(offered, "entry", "left_semi"), "present")
+    return offered.join(present.distinct(), "entry", "left_anti").select("entry.*")
 
 
 def _with_unused_seq(entries: DataFrame, target: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def merge_owners(registry: DataFrame, owners: DataFrame) -> DataFrame:
         stored.join(found, "client_mac", "full")
         .withColumn("action", action)
         .withColumn("winner", F.when(action == "kept", F.col("stored")).otherwise(F.col("found")))
-        .select("client_mac", "winner.*", F.col("stored.user_id").alias("previous_user_id"), "action")
+        .withColumn("previous_user_id", F.col("stored.user_id"))
+        .select("client_mac", "winner.*", "previous_user_id", "action")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roamtrace import schemas
 from roamtrace.analytics.durations import total_aggregates
 from roamtrace.analytics.report import report_payload, report_rows
+from roamtrace.concurrency import run_together
 from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.functions.times import monday_of, store_date
 from roamtrace.jobs.flow_tables import flows_from_exports, write_flows
@@ -111,9 +112,8 @@ def backfill_weeks(
             publish_report(stored, zones, (folder / "reports" / str(monday)).path)
         record.write_text(done)
 
-    with ThreadPoolExecutor(weeks_at_once) as pool:
-        for running in [pool.submit(run_week, *week) for week in sorted(weeks.collect())]:
-            running.result()
+    steps = [partial(run_week, *week) for week in sorted(weeks.collect())]
+    run_together(spark, *steps, at_once=weeks_at_once)
 
     (folder / "flows").make_folder()
     totals = folder.read("flows", schemas.FLOW_ARCHIVE).groupBy("week_start").agg(

@@ -40,12 +40,13 @@ def train_bundle(
 
 def training_report(bundle: ZoneBundle, samples: DataFrame) -> DataFrame:
     """Per area: what its forest was trained on, and its accuracy on the held-out samples."""
-    balanced_rows = F.lit(0).cast("bigint")
-    for area, forest in bundle.forests.items():
-        if forest:
-            balanced_rows = F.when(F.col("area") == area, forest.balanced_rows).otherwise(balanced_rows)
+    sizes = [
+        F.when(F.col("area") == area, forest.balanced_rows)
+        for area, forest in bundle.forests.items()
+        if forest
+    ]
     return accuracy_by_area(predict_samples(samples, bundle)).select(
         *("area", "samples", "zone_count", "validation_rows"),
-        balanced_rows.alias("balanced_rows"),
+        F.coalesce(*sizes, F.lit(0)).cast("bigint").alias("balanced_rows"),
         "accuracy",
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamtrace.concurrency import run_together
 from roamtrace.config import INSIDE, OUTSIDE
 from roamtrace.functions.fields import READING
 from roamtrace.ml.encoding import ReadingEncoder
@@ -42,11 +43,12 @@ class ZoneBundle:
         """Learn from the valid samples that are not `held_out`; they should be a stored table."""
         encoder = ReadingEncoder.fit(samples)
         training = samples.where(~F.col("held_out"))
-        forests = {
-            area: train_forest(training.where(F.col("area") == area), encoder, recipe, seed)
+        steps = [
+            partial(train_forest, training.where(F.col("area") == area), encoder, recipe, seed)
             for area, recipe in recipes.items()
-        }
-        return cls(encoder, forests)
+        ]
+        forests = run_together(samples.sparkSession, *steps)
+        return cls(encoder, dict(zip(recipes, forests, strict=True)))
 
     def add_zones(self, readings: DataFrame) -> DataFrame:
         """Score each distinct reading once and join the zones back.
@@ -66,7 +68,7 @@ class ZoneBundle:
         return lookup(readings, zones, key).select(*readings.columns, "zone")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the bundle at `path`. Until all of it is written, the earlier one stays in use."""
+        """Publish the bundle at `path`. The earlier one stays in use until all is written."""
         described = {
             area: forest and {"zones": forest.zones, "balanced_rows": forest.balanced_rows}
             for area, forest in self.forests.items()
@@ -85,7 +87,8 @@ class ZoneBundle:
         if "vocabulary" not in snapshot.notes:
             raise FileNotFoundError(f"The zone bundle at {path} lacks its encoder")
         encoder = ReadingEncoder(tuple(snapshot.notes["vocabulary"]))
-        return cls(encoder, {area: _load_forest(snapshot, area) for area in SIDE_OF_AREA})
+        steps = [partial(_load_forest, snapshot, area) for area in SIDE_OF_AREA]
+        return cls(encoder, dict(zip(SIDE_OF_AREA, run_together(spark, *steps), strict=True)))
 
 
 def _load_forest(snapshot: Snapshot, area: str) -> ZoneForest | None:

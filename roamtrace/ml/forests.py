@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace.ml.balancing import oversample, smote
@@ -15,13 +15,13 @@ from roamtrace.ml.encoding import ReadingEncoder
 from roamtrace.ml.samples import DEFAULT_SEED, INSIDE_AREA, OUTSIDE_AREA
 from roamtrace.storage.scratch import materialize
 
-# Equal training rows are merged into at most this many, which share their weight. That is enough
-# for leaf sizes and bootstrap samples to tell common readings from rare ones, and it makes the
-# cost of training follow the number of distinct readings instead of the number of samples.
-_MAX_COPIES = 3
+# Equal training rows are merged into at most this many, which share their weight. That still
+# tells a leaf of one row from a leaf of two, and makes the cost of growing the trees follow the
+# number of different readings instead of the number of samples.
+_MAX_COPIES = 2
 
-_TRAINING_ROWS_PER_TASK = 10_000
-_MAX_TRAINING_TASKS = 2_000
+_TRAINING_ROWS_PER_TASK = 100_000
+_MIN_TRAINING_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,26 @@ class ZoneForest:
 
     def predict(self, readings: DataFrame, encoder: ReadingEncoder) -> DataFrame:
         """Add the `zone` that the forest votes for."""
-        scored = self.model.transform(readings.withColumn("x", array_to_vector(encoder.features())))
+        inputs = array_to_vector(_tree_inputs(F.col("features")))
+        encoded = readings.withColumn("features", encoder.features()).withColumn("features", inputs)
+        scored = self.model.transform(encoded)
         zone = F.get(F.lit(list(self.zones)), F.col("prediction").cast("int"))
         return scored.select(*readings.columns, zone.alias("zone"))
 
 
+def _tree_inputs(features: Column) -> Column:
+    """Encoded features as the trees see them: access point number, band and whole-number signal.
+
+    Spark ends a branch when the few features that it drew for a node are all constant, which is
+    the usual case with one indicator per access point. Its trees would never get as far as the
+    signal, so the indicators are folded into the position of the largest; 0 if all are zero.
+    """
+    indicators = F.concat(F.array(F.lit(0.0)), F.slice(features, 1, F.size(features) - 2))
+    access_point = F.array_position(indicators, F.array_max(indicators)).cast("double")
+    band, rssi = (F.rint(F.element_at(features, index)) for index in (-2, -1))
+    return F.array(access_point, band, rssi)
+
+
 def train_forest(
     samples: DataFrame, encoder: ReadingEncoder, recipe: ForestRecipe, seed: int = DEFAULT_SEED
 ) -> ZoneForest | None:
@@ -67,36 +82,48 @@ def train_forest(
         balanced = smote(samples, encoder, seed)
     else:
         balanced = oversample(samples, seed).withColumn("features", encoder.features())
-    distinct = balanced.groupBy("zone", "features").agg(F.count("*").alias("n"))
-    distinct = materialize(distinct.withColumn("copies", F.least("n", F.lit(_MAX_COPIES))), "rows")
+    distinct = materialize(
+        balanced.groupBy("zone", _tree_inputs(F.col("features")).alias("inputs"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("copies", F.least("n", F.lit(max(_MAX_COPIES, recipe.min_leaf_rows)))),
+        "training",
+    )
     sizes = sorted(distinct.groupBy("zone").agg(F.sum("n"), F.sum("copies")).collect())
     if not sizes:
         return None
     zones, balanced_rows, merged_rows = zip(*sizes, strict=True)
 
-    tasks = min(math.ceil(sum(merged_rows) / _TRAINING_ROWS_PER_TASK), _MAX_TRAINING_TASKS)
+    # Bootstrap samples are drawn by position, so the rows are given a fixed layout.
+    tasks = max(math.ceil(sum(merged_rows) / _TRAINING_ROWS_PER_TASK), _MIN_TRAINING_TASKS)
     label = (F.array_position(F.lit(list(zones)), F.col("zone")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(zones)}}
     training = (
-        distinct.repartition(tasks, "features")
-        .sortWithinPartitions("zone", "features")
+        distinct.repartition(tasks, "inputs")
+        .sortWithinPartitions("zone", "inputs")
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
         .select(
-            array_to_vector("features").alias("x"),
+            array_to_vector("inputs").alias("features"),
             label.alias("label", metadata=classes),
             (F.col("n") / F.col("copies")).alias("weight"),
         )
     )
-    classifier = RandomForestClassifier(
-        featuresCol="x",
-        weightCol="weight",
-        rawPredictionCol="",
-        probabilityCol="",
+    model = _classifier(recipe, len(encoder.vocabulary), seed).fit(training)
+    return ZoneForest(model, zones, sum(balanced_rows))
+
+
+def _classifier(recipe: ForestRecipe, access_points: int, seed: int) -> RandomForestClassifier:
+    return RandomForestClassifier(
         numTrees=recipe.trees,
         maxDepth=recipe.max_depth,
         minInstancesPerNode=recipe.min_leaf_rows,
-        maxBins=64,
-        maxMemoryInMB=512,
+        # Splits that gain far less than telling one access point apart only chase wrong labels.
+        minInfoGain=min(0.01, 0.2 / access_points),
+        maxBins=max(64, access_points + 1),
         seed=seed,
+        weightCol="weight",
+        rawPredictionCol="",
+        probabilityCol="",
+        maxMemoryInMB=512,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
-    return ZoneForest(classifier.fit(training), zones, sum(balanced_rows))

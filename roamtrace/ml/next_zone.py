@@ -16,10 +16,10 @@ def next_zone_model(flows: DataFrame, test_from: dt.date) -> DataFrame:
     One row per `previous_zone` and `current_zone` seen in training, with their commonest next zone.
     """
     trains = (F.to_date("start_time") < test_from).alias("trains")
-    previous, current, following = (F.get("codes", index) for index in range(3))
+    names = ("previous_zone", "current_zone", "next")
     triples = (
         runs(route_table(flows, trains), 3)
-        .groupBy(previous.alias("previous_zone"), current.alias("current_zone"), following.alias("next"))
+        .groupBy(*(F.get("codes", index).alias(name) for index, name in enumerate(names)))
         .agg(
             F.sum(F.when(F.col("trains"), F.col("flows")).otherwise(0)).alias("train"),
             F.sum(F.when(F.col("trains"), 0).otherwise(F.col("flows"))).alias("test"),

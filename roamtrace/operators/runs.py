@@ -51,5 +51,5 @@ def merge_paths(
     return (
         blocks.groupBy(*key)
         .agg(*aggregates, *(pieces(name) for name in paths))
-        .withColumns({name: chain_pieces(F.col(name)) for name in paths})
+        .withColumns({name: F.when(F.size(name) > 0, chain_pieces(F.col(name))) for name in paths})
     )

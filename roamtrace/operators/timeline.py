@@ -181,5 +181,5 @@ class Timeline:
             .agg(*(function.summary(sort_key).alias(name) for name, function in functions.items()))
         )
         blocks = Window.partitionBy(*self.key).orderBy(BLOCK)
-        across = {name: function.across(F.col(name), blocks) for name, function in functions.items()}
+        across = {name: functions[name].across(F.col(name), blocks) for name in functions}
         return materialize(summaries.withColumns(across), "contributions")

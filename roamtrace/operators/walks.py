@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roamtrace.storage.scratch import materialize
 
-_WALKS = pa.schema([("source", pa.string()), ("target", pa.string()), ("via", pa.list_(pa.string()))])
+_WALKS = pa.schema({"source": pa.string(), "target": pa.string(), "via": pa.list_(pa.string())})
 
 
 def shortest_walks(edges: DataFrame, max_local_edges: int = 500) -> DataFrame:

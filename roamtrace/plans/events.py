@@ -31,7 +31,8 @@ def with_order_key(entries: DataFrame, *order: str) -> DataFrame:
     These should include `line`. The row id at the end of the key then only tells identical lines
     apart, so results do not depend on how the source was partitioned.
     """
-    stored = materialize(entries.select(*order, F.monotonically_increasing_id().alias("id")), "lines")
+    row_id = F.monotonically_increasing_id().alias("id")
+    stored = materialize(entries.select(*order, row_id), "lines")
     return stored.select(F.struct(*order, "id").alias("seq"), "line")
 
 

@@ -31,8 +31,8 @@ def ap_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number and length of visits depend on the gap that ends one."""
     associations = person_events(site_lines(spark, data_dir)).where(is_association())
-    stored = materialize(associations.select("seq", "user_id", "local_time", "event_type"), "events")
-    return log_quality.session_gap_sweep(kept_associations(stored))
+    needed = associations.select("seq", "user_id", "local_time", "event_type")
+    return log_quality.session_gap_sweep(kept_associations(materialize(needed, "events")))
 
 
 def devices_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_bundle(spark: SparkSession, data_dir: str, path: str | None) -> ZoneBundle:
-    """The bundle saved at `path`. Without a path, one is first trained from the folder's samples."""
+    """The bundle saved at `path`; without one, it is first trained from the folder's samples."""
     if path is None:
         path = scratch_folder(spark, "bundle")
         train_bundle(samples(spark, data_dir), zones(spark, data_dir), path)

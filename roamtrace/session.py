@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even when that costs the next step its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs run many small plans, and the live ones run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "roamtrace") -> SparkSession:
-    """Get a session; master, sizing and `spark.checkpoint.dir` come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        # Split a skewed join even when that costs the next step its partitioning.
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    """Get a session. Master, sizing and `spark.checkpoint.dir` come from Spark's configuration."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()

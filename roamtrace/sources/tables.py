@@ -51,7 +51,7 @@ class StoreRange:
     def before(
         cls, as_of: dt.datetime, days: int = 7, rules: SiteRules = DEFAULT_RULES
     ) -> StoreRange:
-        """The whole local days before the day of `as_of`, which is local time unless it is zoned."""
+        """The whole local days before the day of `as_of`, a zoned time or else a local one."""
         if as_of.tzinfo is not None:
             as_of = as_of.astimezone(dt.timezone(dt.timedelta(hours=rules.utc_offset_hours)))
         return cls.of_days(as_of.date() - dt.timedelta(days), days, rules)

@@ -66,7 +66,7 @@ def start_active_users(
     window: str = "15 minutes",
     refresh: str = "5 minutes",
 ) -> StreamingQuery:
-    """Append the members and visitors seen inside, per sliding window, to `<output>/active_users`."""
+    """Append the people seen inside, by type and sliding window, to `<output>/active_users`."""
     inside = _on_time_events(stream, registry, rules).where(fields.inout(rules) == INSIDE)
     counts = (
         with_event_time(inside.select("local_time", "user_type", "user_id"), stream, rules)

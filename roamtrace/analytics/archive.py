@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roamtrace.analytics.report import checked_flows
 from roamtrace.functions.paths import split_path
 from roamtrace.functions.times import clock_duration, seconds_between
+from roamtrace.operators.once import computed_once
 from roamtrace.operators.skew import lookup
 from roamtrace.operators.translate import translate
 
@@ -55,10 +56,11 @@ def defective_rows(archive: DataFrame, zones: DataFrame) -> DataFrame:
         "repeated_zone": F.size(doubled) > 0,
     }
     reasons = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
+    checked = _with_codes(lookup(archive, repeats, ["week_start", "flow"]), zones)
     return (
-        lookup(_with_codes(archive, zones), repeats, ["week_start", "flow"])
-        .select(*archive.columns, reasons.alias("reasons"))
+        computed_once(checked, reasons=reasons)
         .where(F.size("reasons") > 0)
+        .select(*archive.columns, "reasons")
     )
 
 

@@ -69,8 +69,7 @@ def weekly_zone_trend(archive: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _passes_with_history(flows: DataFrame, weeks: int) -> DataFrame:
-    """Per `zone` and `hour_start`: its `passes`, and as `earlier_passes` their sum at the same
-    hour of the `weeks` weeks before."""
+    """Per `zone` and `hour_start`: its `passes`, and that hour's `earlier_passes` in `weeks`."""
     hourly = (
         zone_passes(flows, start_of_hour("start_time").alias("hour_start"))
         .groupBy("zone", "hour_start")
@@ -91,20 +90,17 @@ def _passes_with_history(flows: DataFrame, weeks: int) -> DataFrame:
     )
 
 
-def _first_date(flows: DataFrame) -> Column:
-    return flows.agg(F.to_date(F.min("start_time"))).scalar()
-
-
 def congestion_anomalies(flows: DataFrame, weeks: int = 4, min_score: float = 3) -> DataFrame:
     """The hours in which a zone was far busier than at that hour of the preceding weeks.
 
     The score is the excess in standard deviations of a Poisson count, damped for quiet hours. Only
     dates with a full history are judged.
     """
+    first_date = flows.agg(F.to_date(F.min("start_time"))).scalar()
     score = (F.col("passes") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1)
     return (
         _passes_with_history(flows, weeks)
-        .where(F.datediff(F.to_date("hour_start"), _first_date(flows)) >= 7 * weeks)
+        .where(F.datediff(F.to_date("hour_start"), first_date) >= 7 * weeks)
         .withColumn("baseline", F.col("earlier_passes") / weeks)
         .select("zone", "hour_start", "passes", "baseline", score.alias("score"))
         .where(F.col("score") >= min_score)
@@ -117,13 +113,11 @@ def zone_load_forecast(
     """Each zone's `forecast` and `actual` passes for every hour of the week from `first_day`.
 
     Use of a building repeats weekly, so the forecast is the mean of the same hour over the last
-    `weeks` weeks, or over as many as the archive has. It never sees the week that it is for.
+    `weeks` weeks, which `flows` should cover. It never sees the week that it is for.
     """
     midnight = F.lit(first_day).cast("timestamp_ntz")
     day = F.datediff(F.to_date("start_time"), F.lit(first_day))
     recent = flows.where(day.between(-7 * weeks, 6))
-    days_known = F.datediff(F.lit(first_day), _first_date(flows.where(day < 0)))
-    weeks_known = F.least(F.ceil(days_known / 7), F.lit(weeks))
 
     hours = F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))
     grid = zones.select("zone", F.explode(hours).alias("hour")).select(
@@ -136,6 +130,6 @@ def zone_load_forecast(
             "zone",
             "hour_start",
             F.col("passes").alias("actual"),
-            (F.col("earlier_passes") / weeks_known).alias("forecast"),
+            (F.col("earlier_passes") / weeks).alias("forecast"),
         )
     )

@@ -20,10 +20,10 @@ from roamtrace.functions.times import (
 )
 from roamtrace.operators.median import exact_median
 from roamtrace.operators.skew import lookup
-from roamtrace.operators.timeline import Timeline, running_sum
+from roamtrace.operators.timeline import Timeline, latest, next_row, previous_row, running_sum
 from roamtrace.plans.events import is_association, parse_lines, person_events
 from roamtrace.plans.flows import flagged_events, is_located
-from roamtrace.plans.sessions import FLOW_KEY, flag_spikes, flow_events, kept_in_order
+from roamtrace.plans.sessions import FLOW_KEY, flag_spikes, flow_events
 from roamtrace.plans.zones import ZoneModel
 from roamtrace.storage.scratch import materialize
 
@@ -151,25 +151,21 @@ def _lines_up_to(heard: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def session_gap_sweep(
-    kept: DataFrame, gaps: Sequence[int] = (120, 300, 600, 1_200, 1_800)
+    kept: Timeline, gaps: Sequence[int] = (120, 300, 600, 1_200, 1_800)
 ) -> DataFrame:
     """The number and span of sessions that `kept_associations` would form with each gap.
 
     All gaps are tried in a single pass over each person's associations.
     """
-    in_order = kept_in_order()
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    time = F.col("time")
-    paused = kept.withColumn("time", to_micros("local_time")).withColumns(
-        {"before": time - F.lag(time).over(in_order), "after": F.lead(time).over(in_order) - time}
-    )
+    times = kept.with_columns(time=to_micros("local_time"))
+    times = times.annotate(before=previous_row("time"), after=next_row("time"))
 
-    def span_at_session_end(gap: int) -> Column:
-        opens, closes = (F.isnull(p) | (F.col(p) > micros(gap)) for p in ("before", "after"))
-        return F.when(closes, time - F.max(F.when(opens, time)).over(so_far)).alias(f"span_{gap}")
+    def time_if_far_from(neighbour: str, gap: int) -> Column:
+        pause = F.abs(F.col(neighbour)["time"] - F.col("time"))
+        return F.when(F.isnull(neighbour) | (pause > micros(gap)), F.col("time"))
 
     def statistics(gap: int) -> Column:
-        span = F.col(f"span_{gap}")
+        span = time_if_far_from("after", gap) - F.col(f"start_{gap}")
         return F.struct(
             F.lit(gap).alias("gap_seconds"),
             F.count(span).alias("sessions"),
@@ -178,8 +174,9 @@ def session_gap_sweep(
             as_seconds(F.max(span)).alias("max_span_seconds"),
         )
 
+    starts = {f"start_{gap}": latest(time_if_far_from("before", gap)) for gap in gaps}
     return (
-        paused.select(*map(span_at_session_end, gaps))
-        .agg(F.array(*map(statistics, gaps)).alias("by_gap"))
+        times.annotate(**starts)
+        .rows.agg(F.array(*map(statistics, gaps)).alias("by_gap"))
         .select(F.inline("by_gap"))
     )

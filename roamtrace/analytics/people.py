@@ -29,20 +29,31 @@ def usage_cube(flows: DataFrame) -> DataFrame:
 
     `rolled_up` adds 4 if the user type is left out, 2 for the weekday and 1 for the hour.
     """
-    dimensions = ("user_type", "weekday", "start_hour")
+    flags = {"user_type": 4, "weekday": 2, "start_hour": 1}
+    sums = [F.sum(name).alias(name) for name in ("flows", "total_micros")]
     per_user = flows.groupBy(
+        "user_id",
         "user_type",
         (F.weekday(F.to_date("start_time")) + 1).alias("weekday"),
         F.hour("start_time").alias("start_hour"),
-        "user_id",
     ).agg(F.count("*").alias("flows"), sum_micros(flow_micros()).alias("total_micros"))
-    cells = per_user.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("flows").alias("flows"),
-        F.count_distinct("user_id").alias("users"),
-        (as_seconds(F.sum("total_micros")) / F.sum("flows")).alias("avg_seconds"),
+    kept_dimensions = {
+        name: F.when(F.col("rolled_up").bitwiseAND(flag) == 0, F.col(name))
+        for name, flag in flags.items()
+    }
+    # A cube with a distinct count would shuffle every row eight times. Each person's few cells are
+    # rolled up where they lie instead, after which people can simply be counted.
+    return (
+        per_user.repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns(kept_dimensions)
+        .groupBy("user_id", "rolled_up", *flags)
+        .agg(*sums)
+        .groupBy("rolled_up", *flags)
+        .agg(*sums, F.count("*").alias("users"))
+        .withColumn("avg_seconds", as_seconds("total_micros") / F.col("flows"))
+        .drop("total_micros")
     )
-    return cells.select("rolled_up", *dimensions, "flows", "users", "avg_seconds")
 
 
 def passer_by_share(flows: DataFrame) -> DataFrame:

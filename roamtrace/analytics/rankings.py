@@ -1,0 +1,89 @@
+"""The commonest zones, runs of zones and whole routes in a `route_table`."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from roamtrace.analytics.routes import with_labels
+from roamtrace.functions.paths import join_path
+
+# The unit that the report writes after a count of visits.
+TIMES = "회"
+
+
+@dataclass(frozen=True)
+class TopList:
+    """The `k` commonest runs of `length` codes, or of whole routes if that is None.
+
+    Runs in one path may overlap, and leave out `margin` codes at both of its ends.
+    """
+
+    k: int
+    length: int | None = None
+    margin: int = 0
+
+
+def top_lists(routes: DataFrame, zones: DataFrame, lists: Mapping[str, TopList]) -> DataFrame:
+    """Each list's `name` with the `rank`, `codes`, labelled `path` and count `n` of its entries.
+
+    All lists are counted in one pass. Ties go to the entry that occurs first, by flow name and
+    then by position in the path. A whole route has at least two codes.
+    """
+    wanted = F.array(
+        *(
+            F.struct(*map(F.lit, (name, spec.k, spec.length, spec.margin)))
+            for name, spec in lists.items()
+        )
+    ).cast("array<struct<name: string, k: int, length: int, margin: int>>")
+    length = F.coalesce("length", F.greatest(F.size("codes"), F.lit(2)))
+    first, last = F.col("margin") + 1, F.size("codes") - length + 1 - F.col("margin")
+    counted = (
+        routes.select("codes", "flows", "first_flow", F.inline(wanted))
+        .withColumn("start", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .groupBy("name", "k", F.slice("codes", "start", length).alias("codes"))
+        .agg(F.sum("flows").alias("n"), F.min(F.struct("first_flow", "start")).alias("first_seen"))
+    )
+    # With a constant bound on the rank, each task passes on only its own leaders.
+    in_order = Window.partitionBy("name").orderBy(F.desc("n"), "first_seen", "codes")
+    steps = (
+        counted.withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") <= max(spec.k for spec in lists.values()))
+        .where(F.col("rank") <= F.col("k"))
+        .select("name", "rank", "n", F.posexplode("codes").alias("step", "zone"))
+    )
+    spelt = F.sort_array(F.collect_list(F.struct("step", "zone", "label")))
+    return (
+        with_labels(steps, zones)
+        .groupBy("name", "rank", "n")
+        .agg(spelt["zone"].alias("codes"), join_path(spelt["label"]).alias("path"))
+    )
+
+
+def times_label(count: Column) -> Column:
+    return F.concat(count.cast("string"), F.lit(TIMES))
+
+
+def top_routes(routes: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
+    """The commonest whole routes."""
+    top = top_lists(routes, zones, {"routes": TopList(k)})
+    return top.select("rank", "path", "n", times_label(F.col("n")).alias("n_label"))
+
+
+def top_runs(routes: DataFrame, zones: DataFrame, length: int, k: int = 5) -> DataFrame:
+    """The commonest runs of `length` consecutive zones."""
+    return top_lists(routes, zones, {"runs": TopList(k, length)}).select("rank", "path", "n")
+
+
+def top_zones(routes: DataFrame, zones: DataFrame, k: int = 5, margin: int = 0) -> DataFrame:
+    """The zones that appear most often in paths; revisits count again."""
+    top = top_lists(routes, zones, {"zones": TopList(k, 1, margin)})
+    return top.select("rank", F.get("codes", 0).alias("zone"), F.col("path").alias("label"), "n")
+
+
+def hub_zones(routes: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
+    """The zones most often passed through: neither the first nor the last of a path."""
+    return top_zones(routes, zones, k, margin=1)

@@ -9,13 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
-from roamtrace.analytics import congestion, durations, people, routes
+from roamtrace.analytics import congestion, durations, people, rankings, routes
+from roamtrace.concurrency import run_together
 from roamtrace.storage.scratch import materialize
 
 # The report's names for a zone's largest hourly count, and for the hour in which it occurs.
 PEAK_COUNT = "최대 혼잡도"
 PEAK_HOUR = "혼잡 발생 시간대"
 
+TOP_LISTS = {
+    "top_multi_flows": rankings.TopList(k=5),
+    "zone_appearance": rankings.TopList(k=5, length=1),
+    "hub_zones": rankings.TopList(k=3, length=1, margin=1),
+    "subflows_2": rankings.TopList(k=5, length=2),
+    "subflows_3": rankings.TopList(k=5, length=3),
+}
+
 
 def checked_flows(flows: DataFrame) -> DataFrame:
     """A stored flow table made ready for reporting. Its times may be timestamps or text."""
@@ -43,8 +52,11 @@ def report_rows(flows: DataFrame, zones: DataFrame) -> DataFrame:
     `position` orders the rows of a section. `flows` is read several times and should be stored.
     """
     flows = checked_flows(flows)
-    paths = materialize(routes.route_table(flows).drop("zone_flow"), "routes")
-    hourly = materialize(congestion.passes_by_hour_of_day(flows), "hourly")
+    paths, hourly = run_together(
+        flows.sparkSession,
+        lambda: materialize(routes.route_table(flows).drop("zone_flow"), "routes"),
+        lambda: materialize(congestion.passes_by_hour_of_day(flows), "hourly"),
+    )
 
     buckets = durations.duration_distribution(flows)
     mean_lengths = routes.zone_avg_duration(paths, zones)
@@ -52,6 +64,7 @@ def report_rows(flows: DataFrame, zones: DataFrame) -> DataFrame:
     measures = F.create_map(F.lit(PEAK_COUNT), "peak_count", F.lit(PEAK_HOUR), "peak_hour")
     peaks = congestion.zone_peaks(hourly, zones).select("*", F.explode(measures))
     entrances, exits = routes.first_visits(paths, zones), routes.last_visits(paths, zones)
+    leaders = rankings.top_lists(paths, zones, TOP_LISTS)
     totals = durations.flow_totals(flows).unpivot([], None, "section", "value")
 
     sections = (
@@ -61,15 +74,11 @@ def report_rows(flows: DataFrame, zones: DataFrame) -> DataFrame:
         _section("zone_peak_info", peaks, "label", "value", "key", position="-peak_count"),
         _section("zone_first_visits", entrances, "zone", "first_visit_count"),
         _section("zone_last_visits", exits, "zone", "last_visit_count"),
-        _section("top_multi_flows", routes.top_routes(paths, zones), "path", "n", position="rank"),
-        _section("zone_appearance", routes.top_zones(paths, zones), "label", "n", position="rank"),
-        _section("hub_zones", routes.hub_zones(paths, zones), "label", "n", position="rank"),
-        _section("subflows_2", routes.top_runs(paths, zones, 2), "path", "n", position="rank"),
-        _section("subflows_3", routes.top_runs(paths, zones, 3), "path", "n", position="rank"),
         _section("unique_users_by_date", people.unique_users_by_date(flows), "start_date", "users"),
-        totals.withColumns({"item": F.lit(""), "detail": F.lit(""), "position": F.lit(0)}),
+        leaders.select("name", "path", F.lit(""), "n", "rank"),
+        totals.select("section", F.lit(""), F.lit(""), "value", F.lit(0)),
     )
-    return reduce(DataFrame.unionByName, sections)
+    return reduce(DataFrame.union, sections)
 
 
 def report_payload(rows: DataFrame) -> DataFrame:
@@ -114,7 +123,7 @@ def report_payload(rows: DataFrame) -> DataFrame:
         "zone_peak_info": by_detail("string"),
         "zone_first_visits": records("first_visit_count"),
         "zone_last_visits": records("last_visit_count"),
-        "top_multi_flows": by_item(lambda entry: routes.times_label(count(entry))),
+        "top_multi_flows": by_item(lambda entry: rankings.times_label(count(entry))),
         "zone_appearance": counts,
         "hub_zones": counts,
         "subflows_2": counts,

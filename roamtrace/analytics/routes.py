@@ -1,4 +1,4 @@
-"""Where visits go: commonest zones, runs and routes, entrances, and moves between zones.
+"""Where visits go: the entrances that they use, and their moves between zones.
 
 Many visits take the same route, so most statistics start from `route_table`, and split each
 distinct path only once.
@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamtrace.functions.paths import join_path, run_starts, split_path
+from roamtrace.functions.paths import run_starts, split_path
 from roamtrace.functions.times import as_seconds, micros_between, round_hundredths, sum_micros
 from roamtrace.operators.pagerank import pagerank
 
-# Words of the report: the group of zones that are no entrance, and the unit of a count.
+# The report's name for the group of all zones that are no entrance.
 OTHER_ENTRANCE = "기타"
-TIMES = "회"
 
 
 def route_table(flows: DataFrame, *by: Column | str) -> DataFrame:
@@ -87,65 +86,12 @@ def entry_exit_matrix(routes: DataFrame, zones: DataFrame) -> DataFrame:
     return pairs.select("entry_group", "exit_group", "flows", share.alias("share"), "avg_seconds")
 
 
-def _top(occurrences: DataFrame, zones: DataFrame, k: int) -> DataFrame:
-    """`rank`, `codes`, labelled `path` and count `n` of the `k` commonest lists of codes.
-
-    Ties go to the list that occurs first, by flow name and then by `start` within the path.
-    """
-    counted = occurrences.groupBy("codes").agg(
-        F.sum("flows").alias("n"), F.min(F.struct("first_flow", "start")).alias("first_seen")
-    )
-    order = ((-F.col("n")).alias("rarity"), "first_seen", "codes")
-    winners = (
-        counted.orderBy(*order)
-        .limit(k)
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "n"))).alias("winners"))
-        .select(F.posexplode("winners").alias("index", "winner"))
-        .select((F.col("index") + 1).alias("rank"), "winner.codes", "winner.n")
-    )
-    steps = winners.select("rank", "n", F.posexplode("codes").alias("step", "zone"))
-    in_order = F.sort_array(F.collect_list(F.struct("step", "zone", "label")))
-    return (
-        with_labels(steps, zones)
-        .groupBy("rank", "n")
-        .agg(in_order["zone"].alias("codes"), join_path(in_order["label"]).alias("path"))
-    )
-
-
 def runs(routes: DataFrame, length: int) -> DataFrame:
     """One row per run of `length` consecutive `codes` of each route, with its `start`."""
     starts = routes.withColumn("start", F.explode(run_starts("codes", length)))
     return starts.withColumn("codes", F.slice("codes", "start", length))
 
 
-def times_label(count: Column) -> Column:
-    return F.concat(count.cast("string"), F.lit(TIMES))
-
-
-def top_routes(routes: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
-    """The commonest whole routes of two or more zones."""
-    whole = routes.where(F.size("codes") >= 2).withColumn("start", F.lit(1))
-    n_label = times_label(F.col("n")).alias("n_label")
-    return _top(whole, zones, k).select("rank", "path", "n", n_label)
-
-
-def top_runs(routes: DataFrame, zones: DataFrame, length: int, k: int = 5) -> DataFrame:
-    """The commonest runs of `length` consecutive zones; runs in one path may overlap."""
-    return _top(runs(routes, length), zones, k).select("rank", "path", "n")
-
-
-def top_zones(routes: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
-    """The zones that appear most often in paths; revisits count again."""
-    zone = F.element_at("codes", 1).alias("zone")
-    return _top(runs(routes, 1), zones, k).select("rank", zone, F.col("path").alias("label"), "n")
-
-
-def hub_zones(routes: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
-    """The zones most often passed through: neither the first nor the last of a path."""
-    interior = F.slice("codes", 2, F.greatest(F.size("codes") - 2, F.lit(0)))
-    return top_zones(routes.withColumn("codes", interior), zones, k)
-
-
 def moves(paths: DataFrame) -> DataFrame:
     """One row per pair of adjacent `codes`, as `from_zone` and `to_zone`, with its `start`."""
     return paths.withColumn("start", F.explode(run_starts("codes", 2))).withColumns(

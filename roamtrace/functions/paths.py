@@ -15,9 +15,11 @@ def split_path(path: Column | str) -> Column:
 
     Null gives no codes. Empty pieces are kept, so that damaged paths show up in reports.
     """
-    plain = F.replace(F.replace(path, F.lit("->"), F.lit("→")), F.lit(ARROW), F.lit("→"))
-    codes = F.split(F.regexp_replace(plain, _SPACE_AROUND_CODES, ""), "→")
-    return F.coalesce(codes, F.array().cast("array<string>"))
+    compact = F.replace(path, F.lit(ARROW), F.lit("→"))
+    tidied = F.regexp_replace(F.replace(path, F.lit("->"), F.lit("→")), _SPACE_AROUND_CODES, "")
+    # Nearly all paths are spelt the regular way, and checking that is cheaper than tidying.
+    plain = F.when(compact.rlike(r"\A[\w→]*+\z"), compact).otherwise(tidied)
+    return F.coalesce(F.split(plain, "→"), F.array().cast("array<string>"))
 
 
 def join_path(codes: Column | str) -> Column:

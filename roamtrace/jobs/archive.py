@@ -29,8 +29,7 @@ def load_week(
     nothing, so a load that broke off is mended by running it again.
     """
     folder = OutputFolder(log.sparkSession, output)
-    if not folder.has("flow_archive"):
-        folder.replace("flow_archive", initial, "week_start")
+    folder.create_if_missing("flow_archive", initial, "week_start")
     lines = access_point_lines(log, rules).where(StoreRange.of_days(week_start, 7, rules).condition)
     flows = flow_summary(lines, model, rules)
     folder.replace_partition("flow_archive", flows, "week_start", week_start)

@@ -10,6 +10,7 @@ from roamtrace.concurrency import run_together
 from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.functions.times import store_date
 from roamtrace.jobs.flow_tables import read_saved_pages
+from roamtrace.operators.skew import lookup
 from roamtrace.operators.timeline import Timeline, row_number
 from roamtrace.plans.events import parse_lines
 from roamtrace.sources.tables import access_point_lines
@@ -84,8 +85,7 @@ def merge_saved_pages(
         date = store_date("ingest_ns", rules).alias("store_date")
         return rows.select("seq", *_ENTRY, origin, date)
 
-    if not folder.has("log"):
-        folder.replace("log", as_stored(log, False), "store_date")
+    folder.create_if_missing("log", as_stored(log, False), "store_date")
     target = folder.read("log", MERGED_LOG)
 
     entries = materialize(read_saved_pages(pages, output), "entries")
@@ -103,13 +103,16 @@ def merge_saved_pages(
 def _missing_entries(entries: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct entries that `target` lacks.
 
-    The large table is narrowed to the offered entries first, so it is not shuffled when they are
-    few. Entries are compared as structs, in which a null host equals a null host.
+    The large table is first narrowed by hash to the rows that may match. As long as the hashes
+    are few enough to broadcast, that takes no shuffle of the table.
     """
+    entry_hash = F.xxhash64(*_ENTRY).alias("entry_hash")
+    offered = entries.select(entry_hash).distinct()
+    candidates = lookup(target.select(*_ENTRY, entry_hash), offered, ["entry_hash"], "left_semi")
+    # As structs, a null host equals a null host.
     entry = F.struct(*_ENTRY).alias("entry")
-    offered = materialize(entries.select(entry).distinct(), "offered")
-    present = materialize(target.select(entry).join(offered, "entry", "left_semi"), "present")
-    return offered.join(present.distinct(), "entry", "left_anti").select("entry.*")
+    present = candidates.select(entry).distinct()
+    return entries.select(entry).distinct().join(present, "entry", "left_anti").select("entry.*")
 
 
 def _with_unused_seq(entries: DataFrame, target: DataFrame) -> DataFrame:

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace.analytics.floor_plan import repair_paths, walks_between_zones
-from roamtrace.functions.paths import join_path, without_repeats
+from roamtrace.functions.paths import path_piece, piece_text, without_repeats
 from roamtrace.functions.times import as_seconds, floor_to, micros, to_micros
 from roamtrace.operators.domains import sorted_values
+from roamtrace.operators.runs import merge_paths
 from roamtrace.operators.skew import lookup
+from roamtrace.operators.timeline import BLOCK
 from roamtrace.plans.sessions import FLOW_KEY, flow_name
 
 # The work per step, and the table of distances that every task gets, grow with its square.
@@ -82,27 +84,31 @@ def smooth_tracks(
 
     def spelt(states: str) -> Column:
         names = F.transform(without_repeats(F.col(states)), lambda i: F.get(F.lit(list(codes)), i))
-        return join_path(names)
+        return path_piece(names)
 
     best_alone = F.transform(
         "track.evidence", lambda logs: (F.array_position(logs, F.array_max(logs)) - 1).cast("int")
     )
-    overruled = F.filter(F.arrays_zip("raw", "likeliest"), lambda z: z["raw"] != z["likeliest"])
-    decoded = (
+    paths = ("raw", "likeliest")
+    overruled = F.filter(F.arrays_zip(*paths), lambda step: step["raw"] != step["likeliest"])
+    days = (
         _tracks(_with_evidence(flow_events, samples, codes, model), len(codes), model)
         .withColumns({"raw": best_alone, "likeliest": decode("track")})
+        .withColumns({"steps": F.size("raw"), "overruled_steps": F.size(overruled)})
+        .withColumns({name: spelt(name) for name in paths})
+    )
+    counts = (F.sum(name).alias(name) for name in ("steps", "overruled_steps"))
+    visits = (
+        merge_paths(days, FLOW_KEY, paths, *_time_bounds("start_time", "end_time"), *counts)
+        .where(F.col("end_time") > F.col("start_time"))
         .select(
             flow_name(),
-            "user_id",
-            "start_time",
-            "end_time",
-            F.size("raw").alias("steps"),
-            F.size(overruled).alias("overruled_steps"),
-            spelt("raw").alias("raw_flow"),
-            spelt("likeliest").alias("zone_flow"),
+            *("user_id", "start_time", "end_time", "steps", "overruled_steps"),
+            piece_text(F.col("raw")).alias("raw_flow"),
+            piece_text(F.col("likeliest")).alias("zone_flow"),
         )
     )
-    walkable = repair_paths(decoded, links).withColumnRenamed("repaired_flow", "smoothed_flow")
+    walkable = repair_paths(visits, links).withColumnRenamed("repaired_flow", "smoothed_flow")
     return walkable.drop("zone_flow", "unreachable")
 
 
@@ -141,24 +147,29 @@ def _with_evidence(
     )
 
 
+def _time_bounds(start: str, end: str) -> tuple[Column, Column]:
+    return F.min(start).alias("start_time"), F.max(end).alias("end_time")
+
+
 def _tracks(events: DataFrame, zone_count: int, model: WalkModel) -> DataFrame:
-    """Per visit of positive length, its `track`: steps of a `time` and the mean `evidence`."""
+    """Per visit and date, its `track`: steps of a `time` and the mean `evidence`.
+
+    Each date is decoded on its own, so no track has more steps than a day has room for.
+    """
+    date = F.to_date("local_time").alias(BLOCK)
     time = as_seconds(floor_to(to_micros("local_time"), micros(model.step_seconds))).alias("time")
     mean_evidence = F.array(*(F.avg(F.get("evidence", zone)) for zone in range(zone_count)))
     return (
-        events.groupBy(*FLOW_KEY, time)
+        events.groupBy(*FLOW_KEY, date, time)
         .agg(
-            F.min("local_time").alias("start_time"),
-            F.max("local_time").alias("end_time"),
+            *_time_bounds("local_time", "local_time"),
             mean_evidence.cast("array<float>").alias("evidence"),
         )
-        .groupBy(*FLOW_KEY)
+        .groupBy(*FLOW_KEY, BLOCK)
         .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
+            *_time_bounds("start_time", "end_time"),
             F.sort_array(F.collect_list(F.struct("time", "evidence"))).alias("track"),
         )
-        .where(F.col("end_time") > F.col("start_time"))
     )
 
 

@@ -39,8 +39,7 @@ def debounce(
 ) -> DataFrame:
     """The `key`, `time` and `tie_break` of the rows that are kept.
 
-    Of rows at one instant only that with the lowest `tie_break` can be kept. A key keeps at most
-    one row per gap, so its share of the result is bounded by the calendar, not by the input.
+    Of rows at one instant only that with the lowest `tie_break` can be kept.
     """
     if hot is None:
         hot = HotKeys.find(rows, [key])
@@ -63,14 +62,15 @@ def _debounce_whole(instants: DataFrame, gap: int) -> DataFrame:
     ordered = F.col("ordered")
     first = F.slice(ordered, 1, 1)
 
-    def keep_if_due(kept: Column, row: Column) -> Column:
+    def keep_if_due(kept: Column, position: Column) -> Column:
+        row = F.element_at(ordered, position)
         due = row["start"] > F.element_at(kept, -1)["start"] + gap
         return F.when(due, F.concat(kept, F.array(row))).otherwise(kept)
 
     def add_chunk(chunks: Column, offset: Column) -> Column:
         anchor = F.slice(F.element_at(chunks, -1), -1, 1)
-        chunk = F.aggregate(F.slice(ordered, offset, _CHUNK), anchor, keep_if_due)
-        return F.concat(chunks, F.array(chunk))
+        positions = F.sequence(offset, F.least(offset + (_CHUNK - 1), F.size(ordered)))
+        return F.concat(chunks, F.array(F.aggregate(positions, anchor, keep_if_due)))
 
     offsets = F.sequence(F.lit(1), F.size(ordered), F.lit(_CHUNK))
     chunks = F.aggregate(offsets, F.array(first), add_chunk)
@@ -157,6 +157,5 @@ def _summarise(links: pa.Table, gap: int) -> pa.Table:
 
     # Neighbouring entries with the same exit are all reached through the last of them.
     entries = np.flatnonzero(np.diff(exits, append=-1))
-    return links.take(entries).drop_columns("end").append_column(
-        "end", links["end"].take(exits[entries])
-    )
+    ends = links["end"].take(exits[entries])
+    return links.take(entries).drop_columns("end").append_column("end", ends)

@@ -1,0 +1,16 @@
+"""Keeping the optimizer from repeating costly expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that later filters read instead of computing them again.
+
+    Spark pushes a filter below a plain projection by copying the projection's expressions into it,
+    once per mention. It cannot do so with a generator, here one that yields exactly one row.
+    """
+    named = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(named)))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from roamtrace.storage.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.roamtrace.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 250_000
+_DEFAULT_HOT_KEY_ROWS = 100_000
+
+# A key of this many times the setting is split however large the tasks are. That bounds the memory
+# of the steps which hold an ordinary key in one array.
+_ALWAYS_HOT_FACTOR = 10
 
 # Only this many keys are singled out. Any further key holds less than this share of all rows, so
 # it is no straggler, and is processed whole like every ordinary key.
@@ -20,7 +24,7 @@ _MAX_HOT_KEYS = 10_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is spread over several tasks."""
+    """The number of rows up to which a key is never worth spreading over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -30,47 +34,62 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The oversized values of a key; false if there are none.
+    """The values of a key that have more than `limit` rows; false if there are none.
 
-    They are known by their hashes. Which rows count as hot changes only how work is laid out,
+    `sizes` has their row counts by hash. Which rows count as hot changes only how work is laid out,
     never a result, so a collision does no harm.
     """
 
     key: tuple[str, ...]
-    hashes: tuple[int, ...]
-    row_count: int
+    limit: int
+    sizes: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Count the rows per key; this runs one job over the key columns."""
-        largest = (
-            rows.groupBy(F.xxhash64(*key).alias("key_hash"))
-            .agg(F.count("*").alias("n"))
-            .where(F.col("n") > hot_key_rows(rows.sparkSession))
-            .orderBy(F.desc("n"))
-            .take(_MAX_HOT_KEYS)
-        )
-        return cls(tuple(key), tuple(row.key_hash for row in largest), sum(r.n for r in largest))
+        """The keys that hold over two tasks' share of the rows. This runs one job over the key."""
+        at_least = hot_key_rows(rows.sparkSession)
+        sizes, other_rows = _large_keys(rows, key, at_least)
+        share = (sum(sizes.values()) + other_rows) // shuffle_partitions(rows.sparkSession)
+        limit = min(max(2 * share, at_least), _ALWAYS_HOT_FACTOR * at_least)
+        return cls(tuple(key), limit, {value: n for value, n in sizes.items() if n > limit})
+
+    def among(self, rows: DataFrame) -> HotKeys:
+        """Those of these keys that are still hot in a reduced set of rows."""
+        if not self:
+            return self
+        return replace(self, sizes=_large_keys(rows.where(self.is_hot), self.key, self.limit)[0])
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of these keys."""
         columns = ", ".join(f"`{name}`" for name in self.key)
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        hashes = ", ".join(f"{value}L" for value in self.sizes)
         return F.expr(f"xxhash64({columns}) IN ({hashes})") if self else F.lit(False)
 
     def block_count(self, spark: SparkSession) -> int:
         """Into how many blocks to cut the hot rows: several per task, so that they even out."""
-        wanted = math.ceil(8 * self.row_count / hot_key_rows(spark))
+        wanted = math.ceil(2 * sum(self.sizes.values()) / hot_key_rows(spark))
         return min(wanted, 4 * shuffle_partitions(spark))
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
-) -> DataFrame:
+def _large_keys(rows: DataFrame, key: Sequence[str], above: int) -> tuple[dict[int, int], int]:
+    """The sizes of the keys with more than `above` rows, by hash, and the total of the others."""
+    largest = (
+        rows.groupBy(F.xxhash64(*key).alias("key_hash"))
+        .agg(F.count("*").alias("n"))
+        .groupBy(F.when(F.col("n") > above, F.col("key_hash")))
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"))
+        .take(_MAX_HOT_KEYS)
+    )
+    sizes = dict(largest)
+    return sizes, sizes.pop(None, 0)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which one key may dominate, with a computed table of one row per key.
 
     Spark can split a skewed join only if both sides come straight out of a shuffle, which an

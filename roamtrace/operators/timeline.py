@@ -150,6 +150,9 @@ class Timeline:
     def with_columns(self, **columns: Column) -> Timeline:
         return self.transform(lambda rows: rows.withColumns(columns))
 
+    def drop(self, *columns: str) -> Timeline:
+        return self.transform(lambda rows: rows.drop(*columns))
+
     def within(self, *columns: str) -> Timeline:
         """Narrow the key by further columns, keeping the blocks and the shuffle."""
         return replace(self, key=(*self.key, *columns))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roamtrace.config import ASSOCIATION, DEFAULT_RULES, SiteRules
 from roamtrace.functions import fields
 from roamtrace.functions.times import to_micros
+from roamtrace.operators.once import computed_once
 from roamtrace.operators.timeline import BLOCK, Timeline, row_number
 from roamtrace.storage.scratch import materialize
 
@@ -41,9 +42,7 @@ def parse_lines(
 ) -> DataFrame:
     """Add the typed fields of `line`, or `only` the named ones. No line makes this fail."""
     parsed = fields.line_fields(F.col("line"), rules)
-    wanted = F.struct(*(parsed[name].alias(name) for name in only or parsed))
-    # Spark would push later filters below a plain projection, and so run each pattern twice.
-    return lines.select("*", F.inline(F.array(wanted)))
+    return computed_once(lines, **{name: parsed[name] for name in only or parsed})
 
 
 def logins(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:

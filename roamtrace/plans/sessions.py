@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace.config import DEFAULT_RULES, SiteRules
@@ -12,7 +12,7 @@ from roamtrace.functions.times import micros, micros_between
 from roamtrace.operators.asof import asof_join
 from roamtrace.operators.debounce import debounce
 from roamtrace.operators.skew import HotKeys
-from roamtrace.operators.timeline import Timeline, next_row, previous_row
+from roamtrace.operators.timeline import BLOCK, Timeline, next_row, previous_row, running_sum
 from roamtrace.plans.events import is_association
 
 FLOW_KEY = ("user_id", "flow_no")
@@ -25,35 +25,37 @@ def flow_name() -> Column:
     return F.concat("user_id", F.lit("_flow"), padding, number).alias("flow")
 
 
-def kept_in_order() -> WindowSpec:
-    """A person's kept associations by time.
-
-    Debouncing leaves at most one per 7.5 seconds, 11,520 a day, so this plain window stays small
-    even for an account that holds most of the log.
-    """
-    return Window.partitionBy("user_id").orderBy("local_time")
-
-
-def kept_associations(
-    events: DataFrame, rules: SiteRules = DEFAULT_RULES, hot: HotKeys | None = None
-) -> DataFrame:
-    """`user_id`, `local_time` and `seq` of the associations that are not connection retries."""
+def _debounced(events: DataFrame, rules: SiteRules, hot: HotKeys | None = None) -> DataFrame:
     associations = events.where(is_association())
     return debounce(associations, "user_id", "local_time", "seq", rules.debounce_seconds, hot)
 
 
 def mark_kept_associations(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
-    """All associations among stored `events`, with `kept` false for the retries."""
-    kept = kept_associations(events, rules).select("seq", F.lit(True).alias("kept"))
+    """All associations among stored `events`, with `kept` false for the connection retries."""
+    kept = _debounced(events, rules).select("seq", F.lit(True).alias("kept"))
     return events.where(is_association()).join(kept, "seq", "left").fillna({"kept": False})
 
 
-def sessionize(kept: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+def kept_associations(
+    events: DataFrame, rules: SiteRules = DEFAULT_RULES, hot: HotKeys | None = None
+) -> Timeline:
+    """`local_time` and `seq` of each person's associations that are not connection retries."""
+    if hot is None:
+        hot = HotKeys.find(events, ["user_id"])
+    kept = _debounced(events, rules, hot)
+    # Debouncing leaves a person at most 11,520 rows a day, so few hot keys need splitting again.
+    return Timeline.of(kept, ["user_id"], ["local_time"], hot.among(kept))
+
+
+def sessionize(kept: Timeline, rules: SiteRules = DEFAULT_RULES) -> Timeline:
     """Add `flow_no`, which starts at 1 and rises after each pause longer than the session gap."""
-    pause = micros_between(F.lag("local_time").over(kept_in_order()), "local_time")
-    opens_flow = F.coalesce(pause > micros(rules.session_gap_seconds), F.lit(True))
-    so_far = kept_in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return kept.withColumn("flow_no", F.sum(opens_flow.cast("int")).over(so_far))
+    pause = micros_between("before.local_time", "local_time")
+    opens_flow = F.isnull("before") | (pause > micros(rules.session_gap_seconds))
+    return (
+        kept.annotate(before=previous_row("local_time"))
+        .annotate(flow_no=running_sum(opens_flow.cast("int")))
+        .drop("before")
+    )
 
 
 def attach_to_flows(
@@ -67,8 +69,10 @@ def attach_to_flows(
     An event joins the flow of the person's latest kept association at or before its own time,
     which becomes its `anchor_time`. Further columns of `sessions` are passed on to it.
     """
-    anchors = sessions.withColumnRenamed("seq", "anchor_seq").withColumn(
-        "anchor_time", F.col("local_time")
+    anchors = (
+        sessions.drop(BLOCK)
+        .withColumnRenamed("seq", "anchor_seq")
+        .withColumn("anchor_time", F.col("local_time"))
     )
     attached = asof_join(events, anchors, ["user_id"], "local_time", "seq", hot).where(
         ~is_association() | (F.col("seq") == F.col("anchor_seq"))
@@ -76,7 +80,7 @@ def attach_to_flows(
     if rules.attach_limit_seconds is not None:
         delay = micros_between("anchor_time", "local_time")
         attached = attached.where(delay <= micros(rules.attach_limit_seconds))
-    return attached.transform(lambda rows: rows.drop("anchor_seq")).within("flow_no")
+    return attached.drop("anchor_seq").within("flow_no")
 
 
 def flag_spikes(attached: Timeline) -> Timeline:
@@ -101,7 +105,7 @@ def flag_spikes(attached: Timeline) -> Timeline:
             device_switch=stands_out("client_mac"),
         )
         .with_columns(removed=(F.col("ap_spike") | F.col("band_spike")) & ~F.col("device_switch"))
-        .transform(lambda rows: rows.drop("before", "after"))
+        .drop("before", "after")
     )
 
 
@@ -116,4 +120,4 @@ def flow_events(
     """
     hot = HotKeys.find(events, ["user_id"])
     sessions = sessionize(kept_associations(events, rules, hot), rules)
-    return attach_to_flows(enrich(events), sessions, rules, hot)
+    return attach_to_flows(enrich(events), sessions.rows, rules, hot)

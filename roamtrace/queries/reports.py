@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamtrace.analytics import routes
+from roamtrace.analytics import rankings, routes
 from roamtrace.jobs import reports
 from roamtrace.plans.flows import flow_summary
 from roamtrace.queries.inputs import (
@@ -52,4 +52,4 @@ def weekly_backfill(spark: SparkSession, data_dir: str, output: str | None = Non
 def top_routes_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest routes through the building, straight from the raw log."""
     flows = flow_summary(site_lines(spark, data_dir), zone_lookup(spark, data_dir))
-    return routes.top_routes(routes.route_table(flows), zones(spark, data_dir))
+    return rankings.top_routes(routes.route_table(flows), zones(spark, data_dir))

@@ -60,7 +60,7 @@ def debounce_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionize_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept associations, grouped into each person's numbered visits."""
     numbered = sessions.sessionize(sessions.kept_associations(_stored_events(spark, data_dir)))
-    return numbered.select("seq", "user_id", "local_time", "flow_no", flow_name())
+    return numbered.rows.select("seq", "user_id", "local_time", "flow_no", flow_name())
 
 
 def attach_events(spark: SparkSession, data_dir: str) -> DataFrame:

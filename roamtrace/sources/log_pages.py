@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamtrace.operators.once import computed_once
+
 _STREAM = "struct<stream: struct<job: string, host: string>, values: array<array<string>>>"
 _RESPONSE = f"struct<data: struct<result: array<{_STREAM}>>>"
 _STRICT_JSON = {
@@ -20,10 +22,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     # if nothing does.
     wrapped = F.concat(F.lit('{"response":'), "body", F.lit(',"whole":true}'))
     schema = f"response {_RESPONSE}, whole boolean, damage string"
-    # As a generator, the parser is not repeated for each filter on its result.
-    parsed = F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON))).alias("parsed")
+    parsed = F.from_json(wrapped, schema, _STRICT_JSON)
     readable = F.isnotnull("parsed.whole") & F.isnull("parsed.damage")
-    return pages.select("*", parsed).select(
+    return computed_once(pages, parsed=parsed).select(
         *pages.columns,
         readable.alias("readable"),
         F.when(readable, F.col("parsed.response.data.result")).alias("streams"),

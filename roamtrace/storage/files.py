@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -69,19 +71,25 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Put a UTF-8 file here in one step, so that no reader ever sees a part of it."""
-        parent = Location(self.spark, self._hadoop_path.getParent().toString())
-        draft = parent.unique_child("_draft")
-        try:
+        with self.drafted() as draft:
             stream = self._file_system.create(draft._hadoop_path)
             try:
                 stream.write(text.encode("utf-8"))
             finally:
                 stream.close()
-            draft.rename(self)
+
+    @contextmanager
+    def drafted(self) -> Iterator[Location]:
+        """Yield a hidden path to write to, which is moved here if the block succeeds."""
+        parent = Location(self.spark, self._hadoop_path.getParent().toString() or ".")
+        draft = parent.unique_child("_draft")
+        try:
+            yield draft
+            draft._rename(self)
         finally:
             draft.discard()
 
-    def rename(self, target: Location) -> None:
+    def _rename(self, target: Location) -> None:
         """Move this file or folder to `target`, taking the place of a file that is there."""
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         rename_option = getattr(hadoop, "Options$Rename")

@@ -22,26 +22,27 @@ class OutputFolder:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, self.root) / name
 
-    def has(self, table: str) -> bool:
-        """Whether a write of the table has ever been completed."""
-        return (self / table / "_SUCCESS").exists()
-
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet((self / table).path)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def create_if_missing(self, table: str, rows: DataFrame, partition_by: str) -> None:
+        """Start a table with `rows`. It appears complete or not at all."""
+        if not (self / table).exists():
+            with (self / table).drafted() as draft:
+                rows.write.parquet(draft.path, partitionBy=partition_by)
+
+    def append(self, table: str, rows: DataFrame, partition_by: str) -> None:
+        rows.write.parquet((self / table).path, mode="append", partitionBy=partition_by)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write `rows` as the whole table, and return the stored rows."""
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet((self / table).path)
+        rows.write.parquet((self / table).path, mode="overwrite")
         return self.read(table, rows.schema)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        _writer(rows, partition_by).mode("append").parquet((self / table).path)
-
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in `rows`; the others are not touched."""
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet((self / table).path)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet((self / table).path, mode="overwrite", partitionBy=partition_by)
 
     def replace_partition(
         self, table: str, rows: DataFrame, column: str, value: dt.date | int
@@ -56,10 +57,3 @@ class OutputFolder:
         for value in values:
             if (self / table / f"{column}={value}").exists():
                 self.replace_partition(table, like.limit(0), column, value)
-
-
-def _writer(rows: DataFrame, partition_by: str | None):
-    if partition_by is None:
-        return rows.write
-    # Rebalancing gives few files per partition, and still spreads a large one over many tasks.
-    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)

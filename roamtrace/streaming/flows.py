@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roamtrace import schemas
 from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.operators.skew import HotKeys
-from roamtrace.operators.timeline import BLOCK
+from roamtrace.operators.timeline import BLOCK, next_row, previous_row
 from roamtrace.plans import flows, sessions
 from roamtrace.plans.sessions import FLOW_KEY
 from roamtrace.plans.zones import ZoneModel, locate
@@ -86,15 +86,15 @@ def _anchors(known: DataFrame, advance: Advance, rules: SiteRules, hot: HotKeys)
     `keep_from` is the time of the flow's previous kept association, or else its own.
     """
     numbered = sessions.sessionize(sessions.kept_associations(known, rules, hot), rules)
-    in_order = sessions.kept_in_order()
     reach = max(rules.attach_limit_seconds, rules.session_gap_seconds, rules.debounce_seconds)
-    continues_flow = F.lag("flow_no").over(in_order) == F.col("flow_no")
-    previous = F.when(continues_flow, F.lag("local_time").over(in_order))
-    return numbered.withColumns(
-        {
-            "open": F.isnull(F.lead("local_time").over(in_order)) & ~advance.is_known(reach),
-            "keep_from": F.coalesce(previous, "local_time"),
-        }
+    previous = F.when(F.col("before.flow_no") == F.col("flow_no"), F.col("before.local_time"))
+    return (
+        numbered.annotate(before=previous_row("flow_no", "local_time"), after=next_row("flow_no"))
+        .with_columns(
+            open=F.isnull("after") & ~advance.is_known(reach),
+            keep_from=F.coalesce(previous, "local_time"),
+        )
+        .rows.drop("before", "after")
     )
 
 

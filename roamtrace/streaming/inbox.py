@@ -37,18 +37,14 @@ class Inbox:
 
     def deliver(self, name: str, lines: DataFrame, last: bool = False) -> None:
         """Make `lines` appear all at once, unless a delivery of this name is already there."""
-        folder = Location(self.spark, self.path)
-        if (folder / name).exists():
+        delivery = Location(self.spark, self.path) / name
+        if delivery.exists():
             return
         if last:
-            marker = self.spark.range(1).select(F.lit(_END_OF_INPUT).alias("job"))
+            marker = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_INPUT).alias("job"))
             lines = lines.unionByName(marker, allowMissingColumns=True)
-        draft = folder.unique_child("_draft")
-        try:
+        with delivery.drafted() as draft:
             lines.write.parquet(draft.path)
-            draft.rename(folder / name)
-        finally:
-            draft.discard()
 
 
 def replay(

@@ -1,0 +1,87 @@
+"""What the cleaning rules do to a log, and how much their parameters matter."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.functions import fields
+from roamtrace.functions.times import as_seconds, micros, sum_micros, to_micros
+from roamtrace.operators.timeline import Timeline, latest, next_row, previous_row
+from roamtrace.plans.events import is_association, parse_lines, person_events
+from roamtrace.plans.flows import flagged_events, is_located
+from roamtrace.plans.sessions import FLOW_KEY
+from roamtrace.plans.zones import ZoneModel
+from roamtrace.storage.scratch import materialize
+
+
+def cleaning_funnel(
+    lines: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """How many rows survive each stage on the way from raw lines to visits."""
+    events = materialize(person_events(lines, rules), "events")
+    of_lines = parse_lines(lines, rules, only=("local_time", "ap_name", "band", "rssi")).agg(
+        F.count("*").alias("parsed"), F.count_if(fields.is_complete()).alias("complete")
+    )
+    of_events = events.agg(
+        F.count("*").alias("identified"), F.count_if(~is_association()).alias("debounced")
+    )
+    located_time = F.when(is_located(), F.col("local_time"))
+    # Every kept association is attached, so these complete the count of debounced events.
+    of_flows = flagged_events(events, model, rules).rows.groupBy(*FLOW_KEY).agg(
+        F.count_if(is_association()).alias("debounced"),
+        F.count("*").alias("attached"),
+        F.count_if(~F.col("removed")).alias("despiked"),
+        F.count(located_time).alias("located"),
+        F.bool_or(is_located()).cast("bigint").alias("flows"),
+        (F.max(located_time) > F.min(located_time)).cast("bigint").alias("positive_flows"),
+    )
+    counts = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (of_lines, of_events, of_flows.drop(*FLOW_KEY)),
+    )
+    stages = [
+        F.struct(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage).alias("stage"),
+            F.coalesce(F.sum(stage), F.lit(0)).alias("n"),
+        )
+        for number, stage in enumerate(counts.columns, start=1)
+    ]
+    return counts.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+
+
+def session_gap_sweep(
+    kept: Timeline, gaps: Sequence[int] = (120, 300, 600, 1_200, 1_800)
+) -> DataFrame:
+    """The number and span of sessions that `kept_associations` would form with each gap.
+
+    All gaps are tried in a single pass over each person's associations.
+    """
+    times = kept.with_columns(time=to_micros("local_time"))
+    times = times.annotate(before=previous_row("time"), after=next_row("time"))
+
+    def time_if_far_from(neighbour: str, gap: int) -> Column:
+        pause = F.abs(F.col(neighbour)["time"] - F.col("time"))
+        return F.when(F.isnull(neighbour) | (pause > micros(gap)), F.col("time"))
+
+    def statistics(gap: int) -> Column:
+        span = time_if_far_from("after", gap) - F.col(f"start_{gap}")
+        return F.struct(
+            F.lit(gap).alias("gap_seconds"),
+            F.count(span).alias("sessions"),
+            F.count_if(span == 0).alias("single_sessions"),
+            F.try_divide(as_seconds(sum_micros(span)), F.count(span)).alias("avg_span_seconds"),
+            as_seconds(F.max(span)).alias("max_span_seconds"),
+        )
+
+    starts = {f"start_{gap}": latest(time_if_far_from("before", gap)) for gap in gaps}
+    return (
+        times.annotate(**starts)
+        .rows.agg(F.array(*map(statistics, gaps)).alias("by_gap"))
+        .select(F.inline("by_gap"))
+    )

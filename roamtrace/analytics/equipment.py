@@ -1,69 +1,30 @@
-"""Diagnostics of the log itself: what cleaning removes, and which equipment causes it."""
+"""The health of the access points: noise, outages, wrong clocks and restless roaming."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamtrace.config import DEFAULT_RULES, SiteRules
-from roamtrace.functions import fields
 from roamtrace.functions.times import (
     as_seconds,
     floor_to,
     from_micros,
     micros,
-    sum_micros,
+    micros_between,
+    start_of_hour,
+    store_delay_micros,
+    store_time,
     to_micros,
 )
 from roamtrace.operators.median import exact_median
 from roamtrace.operators.skew import lookup
-from roamtrace.operators.timeline import Timeline, latest, next_row, previous_row, running_sum
-from roamtrace.plans.events import is_association, parse_lines, person_events
-from roamtrace.plans.flows import flagged_events, is_located
-from roamtrace.plans.sessions import FLOW_KEY, flag_spikes, flow_events
-from roamtrace.plans.zones import ZoneModel
+from roamtrace.operators.timeline import Timeline, next_row, previous_row, running_sum
+from roamtrace.plans.events import EVENT_ORDER, is_association, parse_lines, usable_events
+from roamtrace.plans.sessions import flag_spikes, flow_events
 from roamtrace.storage.scratch import materialize
 
 
-def cleaning_funnel(
-    lines: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES
-) -> DataFrame:
-    """How many rows survive each stage on the way from raw lines to visits."""
-    events = materialize(person_events(lines, rules), "events")
-    of_lines = parse_lines(lines, rules, only=("local_time", "ap_name", "band", "rssi")).agg(
-        F.count("*").alias("parsed"), F.count_if(fields.is_complete()).alias("complete")
-    )
-    of_events = events.agg(
-        F.count("*").alias("identified"), F.count_if(~is_association()).alias("debounced")
-    )
-    located_time = F.when(is_located(), F.col("local_time"))
-    # Every kept association is attached, so these complete the count of debounced events.
-    of_flows = flagged_events(events, model, rules).rows.groupBy(*FLOW_KEY).agg(
-        F.count_if(is_association()).alias("debounced"),
-        F.count("*").alias("attached"),
-        F.count_if(~F.col("removed")).alias("despiked"),
-        F.count(located_time).alias("located"),
-        F.bool_or(is_located()).cast("bigint").alias("flows"),
-        (F.max(located_time) > F.min(located_time)).cast("bigint").alias("positive_flows"),
-    )
-    counts = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (of_lines, of_events, of_flows.drop(*FLOW_KEY)),
-    )
-    stages = [
-        F.struct(
-            F.lit(number).alias("stage_no"),
-            F.lit(stage).alias("stage"),
-            F.coalesce(F.sum(stage), F.lit(0)).alias("n"),
-        )
-        for number, stage in enumerate(counts.columns, start=1)
-    ]
-    return counts.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
-
-
 def ap_quality(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Retries, spikes and signal strength per access point and band, from `person_events`."""
     events = materialize(events, "events")
@@ -150,33 +111,53 @@ def _lines_up_to(heard: DataFrame, probes: DataFrame) -> DataFrame:
     return timeline.annotate(up_to=running_sum("n")).rows
 
 
-def session_gap_sweep(
-    kept: Timeline, gaps: Sequence[int] = (120, 300, 600, 1_200, 1_800)
+def clock_faults(
+    lines: DataFrame, tolerance_seconds: float = 60, rules: SiteRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The number and span of sessions that `kept_associations` would form with each gap.
+    """The hours in which most of an access point's lines state a time far from their store time.
 
-    All gaps are tried in a single pass over each person's associations.
+    Such a clock puts events in the wrong order, and so makes up moves. `offset_seconds` is the mean
+    by which these lines are ahead; a negative one may also be a backlog in log shipping.
     """
-    times = kept.with_columns(time=to_micros("local_time"))
-    times = times.annotate(before=previous_row("time"), after=next_row("time"))
-
-    def time_if_far_from(neighbour: str, gap: int) -> Column:
-        pause = F.abs(F.col(neighbour)["time"] - F.col("time"))
-        return F.when(F.isnull(neighbour) | (pause > micros(gap)), F.col("time"))
-
-    def statistics(gap: int) -> Column:
-        span = time_if_far_from("after", gap) - F.col(f"start_{gap}")
-        return F.struct(
-            F.lit(gap).alias("gap_seconds"),
-            F.count(span).alias("sessions"),
-            F.count_if(span == 0).alias("single_sessions"),
-            F.try_divide(as_seconds(sum_micros(span)), F.count(span)).alias("avg_span_seconds"),
-            as_seconds(F.max(span)).alias("max_span_seconds"),
+    offset = F.col("offset")
+    off = F.abs(offset) > micros(tolerance_seconds)
+    return (
+        parse_lines(lines, rules, only=("local_time", "ap_name"))
+        .dropna(subset=["local_time", "ap_name"])
+        .withColumn("offset", -store_delay_micros(rules))
+        .groupBy("ap_name", start_of_hour(store_time("ingest_ns", rules)).alias("hour_start"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(off).alias("lines_off"),
+            F.avg(F.when(off, as_seconds(offset))).alias("offset_seconds"),
         )
+        .where(2 * F.col("lines_off") > F.col("line_count"))
+    )
+
+
+def ap_handovers(
+    lines: DataFrame, return_seconds: float = 30, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """How often devices roam from one access point to another, and how often straight back.
 
-    starts = {f"start_{gap}": latest(time_if_far_from("before", gap)) for gap in gaps}
+    Many `returns` mean that the two cover the same spot, so that people who sit there seem to walk
+    to and fro. Retries are not removed first, since they are part of that behaviour.
+    """
+    associations = usable_events(lines, rules).where(is_association() & F.isnotnull("client_mac"))
+    stored = materialize(associations.select("client_mac", *EVENT_ORDER, "ap_name"), "roaming")
+    steps = Timeline.of(stored, ["client_mac"], EVENT_ORDER).annotate(
+        before=previous_row("ap_name", "local_time"), after=next_row("ap_name", "local_time")
+    )
+    pause = micros_between("before.local_time", "local_time")
+    brief = micros_between("local_time", "after.local_time") <= micros(return_seconds)
+    returns = brief & (F.col("after.ap_name") == F.col("before.ap_name"))
     return (
-        times.annotate(**starts)
-        .rows.agg(F.array(*map(statistics, gaps)).alias("by_gap"))
-        .select(F.inline("by_gap"))
+        steps.rows.where(F.col("ap_name") != F.col("before.ap_name"))
+        .where(pause <= micros(rules.session_gap_seconds))
+        .groupBy(F.col("before.ap_name").alias("from_ap"), F.col("ap_name").alias("to_ap"))
+        .agg(
+            F.count("*").alias("handovers"),
+            F.count_distinct("client_mac").alias("devices"),
+            F.count_if(returns).alias("returns"),
+        )
     )

@@ -128,11 +128,8 @@ def daily_user_sketches(flows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def users_per_period(sketches: DataFrame) -> DataFrame:
     """Estimated people per zone and day, week and month, from `daily_user_sketches` alone."""
-    period_starts = F.create_map(
-        *(F.lit("day"), F.col("start_date")),
-        *(F.lit("week"), monday_of("start_date")),
-        *(F.lit("month"), F.trunc("start_date", "month")),
-    )
+    starts = F.array("start_date", monday_of("start_date"), F.trunc("start_date", "month"))
+    period_starts = F.map_from_arrays(F.lit(["day", "week", "month"]), starts)
     return (
         sketches.select("zone", "sketch", F.explode(period_starts).alias("period", "period_start"))
         .groupBy("zone", "period", "period_start")

@@ -17,6 +17,9 @@ from roamtrace.storage.scratch import materialize
 PEAK_COUNT = "최대 혼잡도"
 PEAK_HOUR = "혼잡 발생 시간대"
 
+# A report has some thirty numbers per zone. Far more than that means the paths are not zone codes.
+_MAX_DOCUMENT_NUMBERS = 1_000_000
+
 TOP_LISTS = {
     "top_multi_flows": rankings.TopList(k=5),
     "zone_appearance": rankings.TopList(k=5, length=1),
@@ -93,10 +96,12 @@ def report_payload(rows: DataFrame) -> DataFrame:
     def by_item(value: Callable[[Column], Column]) -> Callable[[Column], Column]:
         def build(entries: Column) -> Column:
             # An unknown code can equal another zone's label; a map has room for only one.
+            items = F.array_distinct(entries["item"])
             firsts = F.filter(
                 entries, lambda entry, i: F.array_position(entries["item"], entry["item"]) == i + 1
             )
-            return F.map_from_arrays(firsts["item"], F.transform(firsts, value))
+            unique = F.when(F.size(items) == F.size(entries), entries).otherwise(firsts)
+            return F.map_from_arrays(items, F.transform(unique, value))
 
         return build
 
@@ -141,3 +146,11 @@ def report_payload(rows: DataFrame) -> DataFrame:
         )
     )
     return gathered.select(*(shape(F.col(name)).alias(name) for name, shape in shapes.items()))
+
+
+def report_document(rows: DataFrame) -> DataFrame:
+    """Stored `report_rows` as one row with the JSON `document`; null and empty sections stay."""
+    if (size := rows.count()) > _MAX_DOCUMENT_NUMBERS:
+        raise ValueError(f"{size} numbers are too many for one document; use the report's rows")
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return report_payload(rows).select(as_json.alias("document"))

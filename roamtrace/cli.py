@@ -23,7 +23,7 @@ from roamtrace.session import build_session
 from roamtrace.sources.csv_exports import read_export_folder
 from roamtrace.sources.log_store import HttpLogStore
 from roamtrace.sources.samples import read_samples
-from roamtrace.sources.tables import StoreRange, access_point_lines
+from roamtrace.sources.tables import StoreRange, access_point_lines, default_zones
 from roamtrace.streaming import counts, events, flows, moves
 from roamtrace.streaming.inbox import Inbox, replay
 from roamtrace.streaming.ingest import start_log_ingest
@@ -35,7 +35,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "flows": {"help": "Parquet table of visits"},
     "samples": {"help": "labelled readings"},
     "registry": {"help": "device registry: a Parquet table, or the output of upsert-registry"},
-    "zones": {"help": "Parquet table of zones, labels and entrance groups"},
+    "zones": {"help": "Parquet table of zones, labels and entrances; else the default building's"},
     "access-points": {"help": "Parquet table of each access point's zones, as the zone model"},
     "bundle": {"help": "folder of a trained bundle, as the zone model"},
     "inbox": {"help": "folder into which log lines are delivered"},
@@ -97,7 +97,8 @@ class Run:
 
     @property
     def zones(self) -> DataFrame:
-        return self.table("zones", self.options.zones)
+        path = self.options.zones
+        return self.table("zones", path) if path else default_zones(self.spark)
 
     @property
     def registry(self) -> DataFrame:
@@ -161,14 +162,14 @@ def _page_flows(run: Run) -> None:
     flow_tables.flows_from_saved_pages(run.pages, run.model, run.output, run.rules)
 
 
-@_command("report", "flows", "zones", optional=["format"])
+@_command("report", "flows", optional=["zones", "format"])
 def _report(run: Run) -> None:
     """Write the space-usage report of a table of visits."""
     stored = run.spark.read.load(run.options.flows, run.options.format, header=True, escape='"')
     reports.publish_report(stored, run.zones, run.output)
 
 
-@_command("weekly-report", "log", "zones", optional=["as-of", *_MODEL])
+@_command("weekly-report", "log", optional=["zones", "as-of", *_MODEL])
 def _weekly_report(run: Run) -> None:
     """Write the visits and the report of the last seven whole days."""
     source = run.options.log
@@ -177,14 +178,14 @@ def _weekly_report(run: Run) -> None:
     reports.weekly_report(log, run.model, run.zones, as_of, run.output, run.rules)
 
 
-@_command("export-report", "exports", "zones", optional=_MODEL)
+@_command("export-report", "exports", optional=["zones", *_MODEL])
 def _export_report(run: Run) -> None:
     """Write the visits and the report of exported CSV files."""
     files = read_export_folder(run.spark, run.options.exports)
     reports.export_report(files, run.model, run.zones, run.output, run.rules)
 
 
-@_command("backfill", "log", "zones", optional=_MODEL)
+@_command("backfill", "log", optional=["zones", *_MODEL])
 def _backfill(run: Run) -> DataFrame:
     """Write the visits and the report of every week that is not finished yet."""
     return reports.backfill_weeks(run.log, run.model, run.zones, run.output, run.rules)
@@ -225,14 +226,14 @@ def _load_lines(run: Run) -> None:
     IncrementalFlows(run.spark, run.output, run.model, run.rules).load(run.options.name, run.lines)
 
 
-@_command("audit", "flows", "zones")
+@_command("audit", "flows", optional=["zones"])
 def _audit(run: Run) -> DataFrame:
     """Count and quarantine the defective rows of the archive."""
     stored = run.table("flow_archive", run.options.flows)
     return archive.audit_archive(stored, run.zones, run.output)
 
 
-@_command("train", "samples", "zones", optional=["format", "seed"])
+@_command("train", "samples", optional=["zones", "format", "seed"])
 def _train(run: Run) -> DataFrame:
     """Train the zone forests, and save them as a bundle in --output."""
     samples = read_samples(run.spark, run.options.samples, run.options.format)

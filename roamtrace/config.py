@@ -17,6 +17,22 @@ DISASSOCIATION = "disassociation"
 ANONYMOUS = "anonymous"
 GUEST_NETWORK = "0"
 
+# The zones of the default building: code, label, and the entrance that it counts towards.
+DEFAULT_ZONES = (
+    ("1", "1층 출입구", "1층 출입구"),
+    ("6", "1.5층 출입구", "1.5층 출입구"),
+    ("A", "1층 문쪽 공간", None),
+    ("C", "1층 계단쪽 공간", None),
+    ("E", "화장실 앞 복도", "화장실 앞 복도"),
+    ("H", "1층 내 쇼파석", None),
+    ("I", "1층 카페 앞", "카페 앞 출입구"),
+    ("J", "2층 전시장 앞 공간", None),
+    ("K", "2층 전시장 내 공간", None),
+    ("L", "1.5층 내부 공간", "1.5층 출입구"),
+    ("M", "1층 바깥쪽 회의실 공간", None),
+    ("N", "1층 안쪽 회의실 공간", None),
+)
+
 # The zones in front of the entrances; every other zone is inside the building.
 OUTSIDE_ZONES = ("1", "6")
 

@@ -71,6 +71,11 @@ def store_date(ingest_ns: Column | str, rules: SiteRules) -> Column:
     return F.to_date(store_time(ingest_ns, rules))
 
 
+def store_delay_micros(rules: SiteRules) -> Column:
+    """How long after its `local_time` a line was stored; negative if its clock runs ahead."""
+    return micros_between("local_time", store_time("ingest_ns", rules))
+
+
 def store_ns(local_time: dt.datetime, rules: SiteRules) -> int:
     """A local wall time as the log store counts it: in nanoseconds since the UTC epoch."""
     local_micros = (local_time - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)

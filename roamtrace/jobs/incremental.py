@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roamtrace import schemas
 from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.operators.skew import lookup
 from roamtrace.plans.events import latest_logins, logins, resolve_users, usable_events
 from roamtrace.plans.flows import flagged_events, is_located, summarize_located
 from roamtrace.plans.zones import ZoneModel
@@ -82,9 +83,7 @@ class IncrementalFlows:
             "reworked_users", with_new_events.union(_handovers(old_owners, owners)).distinct()
         )
         all_events = self._folder.read("events", new_events.schema).drop("load_no")
-        reworked = self._build_flows(
-            resolve_users(all_events, owners).join(affected, "user_id", "left_semi")
-        )
+        reworked = self._build_flows(_events_of(affected, all_events, owners))
         unchanged = before.read("flows", schemas.FLOWS).join(affected, "user_id", "left_anti")
         after.replace("flows", reworked.unionByName(unchanged))
 
@@ -93,6 +92,15 @@ class IncrementalFlows:
         return summarize_located(flagged.where(is_located()))
 
 
+def _events_of(users: DataFrame, events: DataFrame, owners: DataFrame) -> DataFrame:
+    """The events of these users. Only those with one of their accounts or devices are resolved."""
+    devices = owners.join(users, "user_id", "left_semi").select("client_mac")
+    handles = users.select(F.xxhash64("user_id")).union(devices.select(F.xxhash64("client_mac")))
+    marked = events.withColumn("handle", F.xxhash64(F.coalesce("account", "client_mac")))
+    candidates = lookup(marked, handles.toDF("handle"), ["handle"], "left_semi").drop("handle")
+    return resolve_users(candidates, owners).join(users, "user_id", "left_semi")
+
+
 def _handovers(old_owners: DataFrame, owners: DataFrame) -> DataFrame:
     """Both parties to each device that changed hands; one without an owner was its own user."""
     former = old_owners.select("client_mac", "user_id").toDF("device", "former")

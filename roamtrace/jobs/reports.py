@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roamtrace import schemas
 from roamtrace.analytics.durations import total_aggregates
-from roamtrace.analytics.report import report_payload, report_rows
+from roamtrace.analytics.report import report_document, report_rows
 from roamtrace.concurrency import run_together
 from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.functions.times import monday_of, store_date
@@ -29,9 +29,6 @@ logger = logging.getLogger(__name__)
 
 REPORT_FILE = "report.json"
 
-# A report has some thirty numbers per zone. Far more than that means the paths are not zone codes.
-_MAX_REPORT_NUMBERS = 1_000_000
-
 
 def publish_report(flows: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Report on stored `flows`, as the document `report.json` and as the table `report_rows`.
@@ -40,10 +37,7 @@ def publish_report(flows: DataFrame, zones: DataFrame, output: str) -> DataFrame
     """
     folder = OutputFolder(flows.sparkSession, output)
     rows = folder.replace("report_rows", report_rows(flows, zones))
-    if (size := rows.count()) > _MAX_REPORT_NUMBERS:
-        raise ValueError(f"{size} numbers are too many for one document; see the table report_rows")
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    (folder / REPORT_FILE).write_text(report_payload(rows).select(as_json).first()[0])
+    (folder / REPORT_FILE).write_text(report_document(rows).first().document)
     return rows.drop("position")
 
 

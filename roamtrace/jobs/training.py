@@ -45,8 +45,8 @@ def training_report(bundle: ZoneBundle, samples: DataFrame) -> DataFrame:
         for area, forest in bundle.forests.items()
         if forest
     ]
-    return accuracy_by_area(predict_samples(samples, bundle)).select(
-        *("area", "samples", "zone_count", "validation_rows"),
-        F.coalesce(*sizes, F.lit(0)).cast("bigint").alias("balanced_rows"),
-        "accuracy",
+    return (
+        accuracy_by_area(predict_samples(samples, bundle))
+        .withColumn("balanced_rows", F.coalesce(*sizes, F.lit(0)).cast("bigint"))
+        .select("area", "samples", "zone_count", "validation_rows", "balanced_rows", "accuracy")
     )

@@ -29,5 +29,10 @@ class ReadingEncoder:
         if reading is None:
             reading = F.struct(*READING)
         known = F.lit(list(self.vocabulary)).cast("array<string>")
-        indicators = F.transform(known, lambda name: (name == reading["ap_name"]).cast("double"))
-        return F.concat(indicators, F.array(reading["band"].cast("double"), reading["rssi"]))
+        position = F.array_position(known, reading["ap_name"]).cast("int")
+        return F.concat(
+            F.array_repeat(F.lit(0.0), position - 1),
+            F.array_repeat(F.lit(1.0), (position > 0).cast("int")),
+            F.array_repeat(F.lit(0.0), len(self.vocabulary) - position),
+            F.array(reading["band"].cast("double"), reading["rssi"]),
+        )

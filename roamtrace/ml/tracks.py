@@ -103,7 +103,11 @@ def smooth_tracks(
         .where(F.col("end_time") > F.col("start_time"))
         .select(
             flow_name(),
-            *("user_id", "start_time", "end_time", "steps", "overruled_steps"),
+            "user_id",
+            "start_time",
+            "end_time",
+            "steps",
+            "overruled_steps",
             piece_text(F.col("raw")).alias("raw_flow"),
             piece_text(F.col("likeliest")).alias("zone_flow"),
         )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -69,11 +68,6 @@ class HotKeys:
         hashes = ", ".join(f"{value}L" for value in self.sizes)
         return F.expr(f"xxhash64({columns}) IN ({hashes})") if self else F.lit(False)
 
-    def block_count(self, spark: SparkSession) -> int:
-        """Into how many blocks to cut the hot rows: several per task, so that they even out."""
-        wanted = math.ceil(2 * sum(self.sizes.values()) / hot_key_rows(spark))
-        return min(wanted, 4 * shuffle_partitions(spark))
-
 
 def _large_keys(rows: DataFrame, key: Sequence[str], above: int) -> tuple[dict[int, int], int]:
     """The sizes of the keys with more than `above` rows, by hash, and the total of the others."""

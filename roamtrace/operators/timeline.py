@@ -1,7 +1,7 @@
 """Ordered window functions per key that never send a whole hot key to one task.
 
 A plain `Window.partitionBy(key)` sorts all rows of a key in a single task, and adaptive execution
-cannot split it. A `Timeline` range-partitions the rows of hot keys into consecutive *blocks*, runs
+cannot split it. A `Timeline` cuts the rows of hot keys into consecutive, equal *blocks*, runs
 the window within each block, and completes the result with what the other blocks contribute. That
 contribution is worked out from one summary row per block. Ordinary keys stay in one block, and
 without hot keys the plan is just the plain window.
@@ -17,11 +17,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roamtrace.operators.skew import HotKeys
+from roamtrace.operators.skew import HotKeys, hot_key_rows
 from roamtrace.storage.scratch import materialize
 
 BLOCK = "_block"
 
+# Beyond this many blocks they are made larger, so that their summaries stay a small table.
+_MAX_BLOCKS = 100_000
+
 
 @dataclass(frozen=True)
 class WindowFunction:
@@ -125,13 +128,8 @@ class Timeline:
             hot = HotKeys.find(rows, key)
         laid_out = rows.where(~hot.is_hot).withColumn(BLOCK, F.lit(0))
         if hot:
-            blocks = (
-                rows.where(hot.is_hot)
-                .repartitionByRange(hot.block_count(rows.sparkSession), *key, *order)
-                .withColumn(BLOCK, F.spark_partition_id() + 1)
-            )
-            # Range bounds are sampled anew by each job, so the block numbers must be stored.
-            laid_out = laid_out.unionByName(materialize(blocks, "blocks"))
+            blocks = _cut_into_blocks(rows.where(hot.is_hot), [*key, *order], hot)
+            laid_out = laid_out.unionByName(blocks)
         return cls(laid_out, tuple(key), tuple(order), split=bool(hot))
 
     @property
@@ -186,3 +184,11 @@ class Timeline:
         blocks = Window.partitionBy(*self.key).orderBy(BLOCK)
         across = {name: functions[name].across(F.col(name), blocks) for name in functions}
         return materialize(summaries.withColumns(across), "contributions")
+
+
+def _cut_into_blocks(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Sort the hot rows across the cluster, and number each run of a block's size from 1."""
+    size = max(hot_key_rows(rows.sparkSession) // 4, sum(hot.sizes.values()) // _MAX_BLOCKS, 1)
+    number = F.call_function("div", F.monotonically_increasing_id(), F.lit(size)) + 1
+    # Every job samples the bounds of a sort anew, so the numbers must be stored to stay the same.
+    return materialize(rows.orderBy(*order).withColumn(BLOCK, number), "blocks")

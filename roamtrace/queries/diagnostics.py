@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamtrace.analytics import devices, log_quality
+from roamtrace.analytics import cleaning, devices, equipment
 from roamtrace.jobs.archive import audit_archive
 from roamtrace.plans.events import is_association, logins, person_events
 from roamtrace.plans.sessions import kept_associations
@@ -15,24 +15,34 @@ from roamtrace.storage.scratch import materialize
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows survive each cleaning stage."""
-    return log_quality.cleaning_funnel(site_lines(spark, data_dir), zone_lookup(spark, data_dir))
+    return cleaning.cleaning_funnel(site_lines(spark, data_dir), zone_lookup(spark, data_dir))
 
 
 def ap_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retries, spikes and signal strength per access point and band."""
-    return log_quality.ap_quality(person_events(site_lines(spark, data_dir)))
+    return equipment.ap_quality(person_events(site_lines(spark, data_dir)))
 
 
 def ap_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps of over an hour in each access point's log."""
-    return log_quality.ap_silences(site_lines(spark, data_dir))
+    return equipment.ap_silences(site_lines(spark, data_dir))
+
+
+def ap_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which an access point's clock was more than a minute off."""
+    return equipment.clock_faults(site_lines(spark, data_dir))
+
+
+def ap_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of access points that devices roam between, and bounce between."""
+    return equipment.ap_handovers(site_lines(spark, data_dir))
 
 
 def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number and length of visits depend on the gap that ends one."""
     associations = person_events(site_lines(spark, data_dir)).where(is_association())
     needed = associations.select("seq", "user_id", "local_time", "event_type")
-    return log_quality.session_gap_sweep(kept_associations(materialize(needed, "events")))
+    return cleaning.session_gap_sweep(kept_associations(materialize(needed, "events")))
 
 
 def devices_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamtrace.analytics import rankings, routes
+from roamtrace.analytics import rankings, report, routes
 from roamtrace.jobs import reports
 from roamtrace.plans.flows import flow_summary
 from roamtrace.queries.inputs import (
@@ -18,6 +18,7 @@ from roamtrace.queries.inputs import (
     zones,
 )
 from roamtrace.sources.tables import read_table
+from roamtrace.storage.scratch import materialize
 
 
 def usage_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,6 +27,12 @@ def usage_report(spark: SparkSession, data_dir: str, output: str | None = None)
     return reports.publish_report(archive(spark, data_dir), zones(spark, data_dir), output)
 
 
+def usage_report_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on the whole archive as one row with the nested JSON, for passing it on."""
+    rows = report.report_rows(archive(spark, data_dir), zones(spark, data_dir))
+    return report.report_document(materialize(rows, "report"))
+
+
 def weekly_report(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: dt.datetime = REPORT_TIME
 ) -> DataFrame:

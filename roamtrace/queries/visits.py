@@ -39,8 +39,14 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete events with enough signal, resolved to people and numbered per person."""
     numbered = events.number_events(events.person_events(site_lines(spark, data_dir)))
     return numbered.select(
-        *("seq", "user_id", "position", "user_type", "local_time"),
-        *("event_type", "client_mac", "ap_name", "band", "rssi"),
+        "seq",
+        "user_id",
+        "position",
+        "user_type",
+        "local_time",
+        "event_type",
+        "client_mac",
+        *fields.READING,
     )
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
-from roamtrace.config import DEFAULT_RULES, SiteRules
+from roamtrace.config import DEFAULT_RULES, DEFAULT_ZONES, SiteRules
 from roamtrace.functions.times import store_ns
 
 
@@ -22,6 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def default_zones(spark: SparkSession) -> DataFrame:
+    """The `zones` table of the default building."""
+    # Made from Arrow, the table has a known size, so Spark broadcasts it.
+    columns = [pa.array(values) for values in zip(*DEFAULT_ZONES, strict=True)]
+    return spark.createDataFrame(pa.table(columns, ["zone", "label", "entrance_group"]))
+
+
 def access_point_lines(log: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """The entries of a log store that came from the site's access points."""
     return log.where(F.col("job") == rules.job)

@@ -5,16 +5,17 @@ A live job cannot wait for later logins, so it takes the owners of devices from
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace.config import DEFAULT_RULES, DISASSOCIATION, SiteRules
-from roamtrace.functions.times import micros, micros_between, store_time
+from roamtrace.functions.times import micros, store_delay_micros
 from roamtrace.plans.events import resolve_users, usable_events
 from roamtrace.plans.zones import ZoneModel, locate
 from roamtrace.sources.tables import access_point_lines
 from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize
 from roamtrace.storage.snapshots import Snapshot
 from roamtrace.streaming.sinks import BATCH_NO, fold_batches, for_each_batch, job_state
 
@@ -28,17 +29,12 @@ _POSITIONS = (
 )
 
 
-def delay_micros(rules: SiteRules) -> Column:
-    """How long after its own time a parsed line was stored; negative if its clock runs ahead."""
-    return micros_between("local_time", store_time("ingest_ns", rules))
-
-
 def live_events(
     log: DataFrame, registry: DataFrame, rules: SiteRules = DEFAULT_RULES, salts: int = 1
 ) -> DataFrame:
     """The usable events of a stream or one of its batches, with their person and `on_time`."""
     lines = access_point_lines(log, rules).select("seq", "ingest_ns", "line")
-    on_time = F.abs(delay_micros(rules)) <= micros(rules.max_delay_seconds)
+    on_time = F.abs(store_delay_micros(rules)) <= micros(rules.max_delay_seconds)
     events = usable_events(lines, rules).withColumn("on_time", on_time).drop("ingest_ns")
     return resolve_users(events, registry, salts).drop("named_by")
 
@@ -75,21 +71,26 @@ def start_last_positions(
 
     def upsert(batch: DataFrame, before: Snapshot | None, after: Snapshot) -> None:
         located = locate(live_events(batch, registry, rules), model, rules)
-        sightings = located.where(F.isnotnull("zone")).select(
-            "user_id",
-            F.col("local_time").alias("last_seen"),
-            *("seq", "zone", "ap_name"),
-            (~F.col("event_type").eqNullSafe(DISASSOCIATION)).alias("connected"),
+        seen = _newest_per_user(
+            located.where(F.isnotnull("zone"))
+            .withColumnRenamed("local_time", "last_seen")
+            .withColumn("connected", ~F.col("event_type").eqNullSafe(DISASSOCIATION))
         )
-        if before:
-            sightings = sightings.unionByName(before.read("positions", _POSITIONS))
-        newest = F.max(F.struct("last_seen", "seq", "zone", "ap_name", "connected")).alias("newest")
-        positions = sightings.groupBy("user_id").agg(newest).select("user_id", "newest.*")
-        after.replace("positions", positions)
+        if before is None:
+            after.replace("positions", seen)
+            return
+        seen, stored = materialize(seen, "seen"), before.read("positions", _POSITIONS)
+        updated = _newest_per_user(stored.join(seen, "user_id", "left_semi").unionByName(seen))
+        after.replace("positions", stored.join(seen, "user_id", "left_anti").unionByName(updated))
 
     return fold_batches(stream, OutputFolder(stream.sparkSession, output), "positions", upsert)
 
 
+def _newest_per_user(sightings: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("last_seen", "seq", "zone", "ap_name", "connected")).alias("newest")
+    return sightings.groupBy("user_id").agg(newest).select("user_id", "newest.*")
+
+
 def read_last_positions(spark: SparkSession, output: str) -> DataFrame:
     state = job_state(OutputFolder(spark, output), "positions").current()
     rows = state.read("positions", _POSITIONS) if state else spark.createDataFrame([], _POSITIONS)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace.config import DEFAULT_RULES, SiteRules
-from roamtrace.functions.times import micros
+from roamtrace.functions.times import micros, store_delay_micros
 from roamtrace.plans.events import parse_lines
 from roamtrace.sources.tables import access_point_lines
 from roamtrace.storage.outputs import OutputFolder
-from roamtrace.streaming.events import delay_micros
 from roamtrace.streaming.sinks import append_to_table
 from roamtrace.streaming.watermarks import wall_time, with_event_time
 
@@ -29,8 +28,8 @@ def start_log_ingest(
     allowed = micros(rules.max_delay_seconds)
     outcome = (
         F.when(F.isnull("local_time"), "no_time")
-        .when(delay_micros(rules) > allowed, "late")
-        .when(delay_micros(rules) < -allowed, "early")
+        .when(store_delay_micros(rules) > allowed, "late")
+        .when(store_delay_micros(rules) < -allowed, "early")
     )
     lines = parse_lines(access_point_lines(stream, rules), rules, only=["local_time"]).withColumns(
         {"outcome": outcome, "event_date": F.to_date("local_time")}

@@ -80,11 +80,8 @@ def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark, rows, split_hot_
 
 def test_asof_join_includes_marks_of_the_same_instant(spark, rows, layout):
     marks = [("hot", 10, "early"), ("hot", 50, "tied"), ("warm", 0, "only"), ("gone", 0, "unused")]
-    joined = asof_join(
-        frame(spark, rows, SCHEMA),
-        frame(spark, marks, "key string, time bigint, mark string"),
-        *(["key"], "time", "id"),
-    )
+    marked = frame(spark, marks, "key string, time bigint, mark string")
+    joined = asof_join(frame(spark, rows, SCHEMA), marked, ["key"], "time", "id")
     expected = {
         row_id: mark
         for mark_key, mark_time, mark in marks

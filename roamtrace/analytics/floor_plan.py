@@ -17,11 +17,12 @@ def impossible_moves(routes: DataFrame, links: DataFrame) -> DataFrame:
     A bounce is a jump that is directly followed by a return, the mark of a stray connection.
     """
     returns = F.try_element_at("codes", F.col("start") + 2) == F.col("from_zone")
+    # A digest stands in for the path, which would otherwise be copied for each of its moves.
     per_route = (
-        moves(routes)
+        moves(routes.withColumn("route", F.sha2("zone_flow", 256)))
         .where(F.col("from_zone") != F.col("to_zone"))
         .join(links, ["from_zone", "to_zone"], "left_anti")
-        .groupBy("zone_flow", "flows", "from_zone", "to_zone")
+        .groupBy("route", "flows", "from_zone", "to_zone")
         .agg(F.count("*").alias("jumps"), F.count_if(returns).alias("bounces"))
     )
     return per_route.groupBy("from_zone", "to_zone").agg(

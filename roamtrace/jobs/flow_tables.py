@@ -53,4 +53,6 @@ def flows_from_exports(
     files: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
 ) -> DataFrame:
     """`write_flows` for exported CSV files, all taken together as one log."""
-    return write_flows(with_order_key(read_exports(files, output), "line"), model, output, rules)
+    # A file is read by a single task, but its lines need not be parsed there.
+    lines = read_exports(files, output).hint("rebalance")
+    return write_flows(with_order_key(lines, "line"), model, output, rules)

@@ -8,7 +8,7 @@ those of all access points. Only these few candidates are compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamtrace.config import MAX_RSSI
@@ -18,6 +18,7 @@ from roamtrace.operators.timeline import Timeline, row_number, running_sum
 from roamtrace.storage.scratch import materialize
 
 POINT = ("zone", *READING)
+_CELL = ("zone", "ap_name", "band", "whole_rssi")
 _LIST = ("zone", "scope", "list_band")
 
 
@@ -41,38 +42,60 @@ def nearest_samples(samples: DataFrame, count: int) -> DataFrame:
         + F.pow(F.col("band").cast("double") - F.col("other.band"), 2)
         + F.pow(F.col("rssi") - F.col("other.rssi"), 2)
     )
-    by_distance = F.sort_array(F.collect_set(F.struct(squared_distance, "other")))
+    by_distance = F.sort_array(F.collect_list(F.struct(squared_distance, "other")))
+    # A sample is found at most twice, in the list of its access point and in that of all.
+    closest = F.slice(by_distance, 1, 2 * count)
     return (
         listed.where(~F.col("member"))
         .withColumn("rank", F.explode(around))
         .join(members, [*_LIST, "rank"])
         .groupBy(*POINT)
-        .agg(F.slice(by_distance["other"], 1, count).alias("nearest"))
+        .agg(F.slice(F.array_distinct(closest["other"]), 1, count).alias("nearest"))
     )
 
 
+def _own_scope() -> Column:
+    return F.concat(F.lit("="), "ap_name")
+
+
+def _in_both_scopes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("scope", F.explode(F.array(_own_scope(), F.lit("any"))))
+
+
 def _sorted_lists(copies: DataFrame, count: int) -> DataFrame:
     """Samples as `member`s of lists in signal order, with each point slotted into those to search.
 
     `rank` is the number of the list's members up to and including the row.
     """
+    copies = copies.withColumn("whole_rssi", F.floor("rssi"))
     members = copies.withColumns({"list_band": F.col("band"), "member": F.lit(True)})
     points = copies.where(F.col("copy_no") == 1).withColumn("member", F.lit(False))
-    probes = lookup(points, _bands_in_reach(points, count), ["zone", "band"], "inner")
-    own_or_any = F.array(F.concat(F.lit("="), "ap_name"), F.lit("any"))
-    rows = members.unionByName(probes).withColumn("scope", F.explode(own_or_any))
+    probes = lookup(points, _lists_to_search(copies, count), _CELL, "inner")
+    rows = _in_both_scopes(members).unionByName(probes)
     in_order = Timeline.of(rows, _LIST, ["rssi", "member", "sample_id"])
     return in_order.annotate(rank=running_sum(F.col("member").cast("int"))).rows
 
 
-def _bands_in_reach(points: DataFrame, count: int) -> DataFrame:
+def _lists_to_search(copies: DataFrame, count: int) -> DataFrame:
+    """The lists for the points of each `_CELL`.
+
+    Any other band or access point is at least 1 away, and all samples of a cell are closer than
+    that. So a cell that has enough samples, as most do in a large set, needs only its own list.
+    """
+    cells = copies.groupBy(*_CELL).agg((F.count("*") < count).alias("sparse"))
+    is_own = (F.col("scope") == _own_scope()) & (F.col("list_band") == F.col("band"))
+    lists = _in_both_scopes(cells.join(_bands_in_reach(copies, count), ["zone", "band"]))
+    return lists.where(F.col("sparse") | is_own).drop("sparse")
+
+
+def _bands_in_reach(samples: DataFrame, count: int) -> DataFrame:
     """For each `zone` and `band`, every `list_band` that can hold one of its nearest samples.
 
     The `count` closest bands supply enough samples. Bands are integers and signals differ by at
     most `MAX_RSSI`, so a band more than that many places beyond those is too far away.
     """
     reach = count + MAX_RSSI + 1
-    bands = Timeline.of(points.select("zone", "band").distinct(), ["zone"], ["band"])
+    bands = Timeline.of(samples.select("zone", "band").distinct(), ["zone"], ["band"])
     bands = bands.annotate(place=row_number()).rows.select("zone", "band", "place")
     nearby = F.sequence(F.col("place") - reach, F.col("place") + reach)
     return (

@@ -43,9 +43,10 @@ def visitor_segments(
     """`zone_shares` with each person's k-means `segment`. The centres go to `<output>/centres`."""
     spark = flows.sparkSession
     users = materialize(zone_shares(flows, zones), "shares")
-    user_count = users.count()
-    if user_count == 0:
-        centres, segmented = [], users.withColumn("segment", F.lit(0))
+    user_count, lowest, highest = users.agg(F.count("*"), F.min("shares"), F.max("shares")).first()
+    if lowest == highest:
+        # Spark's k-means needs two different points.
+        centres, segmented = [lowest] if lowest else [], users.withColumn("segment", F.lit(0))
     else:
         points = users.withColumn("features", array_to_vector("shares"))
         # The starting centres are drawn by position, so the rows are given a fixed layout.

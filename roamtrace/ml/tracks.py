@@ -8,8 +8,8 @@ sequence that fits all of it best.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from roamtrace.operators.runs import merge_paths
 from roamtrace.operators.skew import lookup
 from roamtrace.operators.timeline import BLOCK
 from roamtrace.plans.sessions import FLOW_KEY, flow_name
+from roamtrace.storage.scratch import materialize
 
 # The work per step, and the table of distances that every task gets, grow with its square.
 _MAX_ZONES = 500
@@ -36,7 +37,8 @@ class WalkModel:
     Attributes:
         step_seconds: Events this close together are pooled into one step. That bounds the steps
             of a visit by its length, however many events it has.
-        mean_stay_seconds: How long someone typically stays in a zone.
+        move_share: The chance that the next step is in another zone, given enough time. It
+            depends on how often a site's devices reconnect, so by default it is fitted.
         crossing_seconds: How long it typically takes to walk through a zone.
         unseen_crossing: The chance of crossing a zone without an event, given enough time.
         stray_share: The share of readings that say nothing about where the device is.
@@ -45,19 +47,21 @@ class WalkModel:
     """
 
     step_seconds: float = 10
-    mean_stay_seconds: float = 120
-    crossing_seconds: float = 20
+    move_share: float | None = None
+    crossing_seconds: float = 12
     unseen_crossing: float = 0.1
     stray_share: float = 0.05
     signal_bin: float = 8
     prior_samples: float = 3
 
+    def had_time(self, pauses: np.ndarray) -> np.ndarray:
+        """For each pause in seconds, the chance that it was long enough to cross a zone."""
+        return -np.expm1(-pauses / self.crossing_seconds)
+
     def log_transitions(self, pauses: np.ndarray, doors: np.ndarray) -> np.ndarray:
         """For each pause in seconds, the log chance of each move; `doors` is how many it passes."""
-        pauses = pauses[:, None, None]
-        # However long the pause, the next event may well come from the same zone.
-        moves = -0.8 * np.expm1(-pauses / self.mean_stay_seconds)
-        unseen = -self.unseen_crossing * np.expm1(-pauses / self.crossing_seconds)
+        had_time = self.had_time(pauses)[:, None, None]
+        moves, unseen = self.move_share * had_time, self.unseen_crossing * had_time
         exits = np.maximum((doors == 1).sum(axis=1, keepdims=True), 1)
         moving = np.log(moves / exits) + (doors - 1) * np.log(unseen)
         return np.where(doors == 0, np.log1p(-moves), moving)
@@ -77,10 +81,14 @@ def smooth_tracks(
     """
     codes = sorted_values(zones, "zone", _MAX_ZONES)
     doors = _doors_between(codes, links)
+    evidence = _with_evidence(flow_events, samples, codes, model)
+    tracks = materialize(_tracks(evidence, len(codes), model), "tracks")
+    if model.move_share is None:
+        model = replace(model, move_share=_fit_move_share(tracks, doors, model))
 
     @F.arrow_udf("array<int>")
-    def decode(tracks: pa.Array) -> pa.Array:
-        return _viterbi(tracks, doors, model)
+    def decode(batch: pa.Array) -> pa.Array:
+        return _viterbi(batch, doors, model)
 
     def spelt(states: str) -> Column:
         names = F.transform(without_repeats(F.col(states)), lambda i: F.get(F.lit(list(codes)), i))
@@ -92,8 +100,7 @@ def smooth_tracks(
     paths = ("raw", "likeliest")
     overruled = F.filter(F.arrays_zip(*paths), lambda step: step["raw"] != step["likeliest"])
     days = (
-        _tracks(_with_evidence(flow_events, samples, codes, model), len(codes), model)
-        .withColumns({"raw": best_alone, "likeliest": decode("track")})
+        tracks.withColumns({"raw": best_alone, "likeliest": decode("track")})
         .withColumns({"steps": F.size("raw"), "overruled_steps": F.size(overruled)})
         .withColumns({name: spelt(name) for name in paths})
     )
@@ -177,11 +184,37 @@ def _tracks(events: DataFrame, zone_count: int, model: WalkModel) -> DataFrame:
     )
 
 
+def _steps(tracks: pa.ListArray, zone_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The times and the evidence of all steps, track after track."""
+    steps = tracks.flatten()
+    evidence = steps.field("evidence").flatten().to_numpy().reshape(-1, zone_count)
+    return steps.field("time").to_numpy(), evidence.astype(float)
+
+
+def _fit_move_share(tracks: DataFrame, doors: np.ndarray, model: WalkModel) -> float:
+    """The `move_share` under which all pairs of successive steps are likeliest."""
+    candidates = np.linspace(0.05, 0.95, 19)
+    next_door = (doors == 1) / np.maximum((doors == 1).sum(axis=1, keepdims=True), 1)
+
+    def log_likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times, evidence = _steps(batch["track"], len(doors))
+            first = np.flatnonzero(np.diff(batch["track"].value_parent_indices()) == 0)
+            here, there = np.exp(evidence[first]), np.exp(evidence[first + 1])
+            stayed, moved = (here * there).sum(axis=1), (here @ next_door * there).sum(axis=1)
+            moves = np.outer(candidates, model.had_time(times[first + 1] - times[first]))
+            fit = np.log((1 - moves) * stayed + moves * moved).sum(axis=1)
+            yield pa.record_batch({"share": candidates, "fit": fit})
+
+    fits = tracks.select("track").mapInArrow(log_likelihoods, "share double, fit double")
+    totals = fits.groupBy("share").agg(F.sum("fit").alias("fit"))
+    best = totals.orderBy(F.desc("fit"), "share").first()
+    return best.share if best else float(candidates[0])
+
+
 def _viterbi(tracks: pa.ListArray, doors: np.ndarray, model: WalkModel) -> pa.ListArray:
     """The likeliest zone of every step. All tracks of a batch advance together, step by step."""
-    steps = tracks.flatten()
-    times = steps.field("time").to_numpy()
-    scores = steps.field("evidence").flatten().to_numpy().reshape(-1, len(doors)).astype(float)
+    times, scores = _steps(tracks, len(doors))
     lengths = tracks.value_lengths().to_numpy()
     ends = np.cumsum(lengths)
 

@@ -21,10 +21,13 @@ from roamtrace.functions.times import floor_to, from_micros, micros, to_micros
 from roamtrace.operators.skew import HotKeys, hot_key_rows
 from roamtrace.storage.scratch import materialize
 
-# How many gaps make a span, and how many spans make a span of the next level. A task thus holds
-# at most this many gaps' worth of a key's distinct instants, however long the log is.
+# A span is at least this many gaps long, or this many spans of the level below. Even when rows are
+# at their densest, a task thus holds only a few minutes' worth of a key's distinct instants.
 _FAN_IN = 32
 
+# In microseconds, a span that reaches beyond any timestamp.
+_ENDLESS = 2**60
+
 # Appending copies an array, so the fold collects its result in chunks of this many rows.
 _CHUNK = 256
 
@@ -88,22 +91,18 @@ def _debounce_by_spans(instants: DataFrame, gap: int) -> DataFrame:
     return materialize(_walk_by_spans(links, gap, gap * _FAN_IN).drop("end"), "kept")
 
 
-def _walk_by_spans(links: DataFrame, gap: int, span: int) -> DataFrame:
+def _walk_by_spans(links: DataFrame, gap: int, shortest_span: int) -> DataFrame:
     """The links that each key's walk takes, found span by span."""
+    span = _choose_span(links, shortest_span)
+    if span is None:
+        return links.groupBy("key").applyInArrow(lambda group: _walk(group, gap), links.schema)
+
     in_spans = links.withColumn("span", floor_to("start", span))
-    bounds = links.select("key", "start", "end")
-    summaries = materialize(
-        in_spans.select(*bounds.columns, "span")
-        .groupBy("key", "span")
-        .applyInArrow(lambda group: _summarise(group.drop_columns("span"), gap), bounds.schema),
-        "spans",
+    bounds = in_spans.select("key", "span", "start", "end")
+    summaries = bounds.groupBy("key", "span").applyInArrow(
+        lambda group: _summarise(group, gap), bounds.schema
     )
-    if _needs_another_level(summaries, span * _FAN_IN):
-        taken = _walk_by_spans(summaries, gap, span * _FAN_IN)
-    else:
-        taken = summaries.groupBy("key").applyInArrow(
-            lambda group: _walk(group, gap), bounds.schema
-        )
+    taken = _walk_by_spans(materialize(summaries.drop("span"), "spans"), gap, span * _FAN_IN)
 
     # Where a span's last kept row still suppresses rows of the next span, it leads that walk too.
     leaders = taken.select(
@@ -118,13 +117,25 @@ def _walk_by_spans(links: DataFrame, gap: int, span: int) -> DataFrame:
     )
 
 
-def _needs_another_level(links: DataFrame, span: int) -> bool:
-    """Whether some key has many links, and spans of this length would divide them."""
-    sizes = links.groupBy("key").agg(
-        F.count("*").alias("n"), (F.max("start") - F.min("start")).alias("extent")
+def _choose_span(links: DataFrame, shortest: int) -> int | None:
+    """The longest span that keeps all groups small; None if dividing the keys gains nothing."""
+    spans = [span for power in range(0, 60, 2) if (span := shortest << power) < _ENDLESS]
+    if not spans:
+        return None
+    largest_group = dict(
+        links.groupBy("key", floor_to("start", shortest).alias("start"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("span", F.explode(F.lit([*spans, None])))
+        .groupBy("span", "key", F.col("start") - F.pmod("start", "span"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy("span")
+        .agg(F.max("n"))
+        .collect()
     )
-    too_many = F.col("n") > hot_key_rows(links.sparkSession)
-    return not sizes.where(too_many & (F.col("extent") > span)).isEmpty()
+    small = hot_key_rows(links.sparkSession)
+    if largest_group.get(None, 0) <= max(small, largest_group.get(shortest, 0)):
+        return None
+    return max((span for span in spans if largest_group[span] <= small), default=shortest)
 
 
 def _successors(links: pa.Table, gap: int) -> np.ndarray:

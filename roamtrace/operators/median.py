@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamtrace.operators.skew import HotKeys
 from roamtrace.operators.timeline import Timeline, running_sum, total
 
 
@@ -17,7 +18,8 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) ->
     are counted first, and the middle is found from running totals of these counts.
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*key, value).agg(F.count("*").alias("n"))
-    ranked = Timeline.of(counts, key, [value]).annotate(up_to=running_sum("n"), size=total("n"))
+    in_order = Timeline.of(counts, key, [value], HotKeys.find(rows, key).among(counts))
+    ranked = in_order.annotate(up_to=running_sum("n"), size=total("n"))
     half = F.col("size") / 2
     in_the_middle = (F.col("up_to") >= half) & (F.col("up_to") - F.col("n") <= half)
     return ranked.rows.where(in_the_middle).groupBy(*key).agg(F.avg(value).alias(name))

@@ -25,8 +25,8 @@ def shortest_walks(edges: DataFrame, max_local_edges: int = 500) -> DataFrame:
     few = edges.take(max_local_edges + 1)
     if len(few) > max_local_edges:
         return _search_by_joins(edges)
-    walks = pa.Table.from_pylist(list(_search_in_memory(few)), _WALKS)
-    return edges.sparkSession.createDataFrame(walks)
+    shortest_first = sorted(_search_in_memory(few), key=lambda walk: len(walk["via"]))
+    return edges.sparkSession.createDataFrame(pa.Table.from_pylist(shortest_first, _WALKS))
 
 
 def _search_in_memory(edges: Sequence[Row]) -> Iterator[dict]:

@@ -114,17 +114,18 @@ class HttpLogStore:
             answer = json.loads(self.get(f"{self.endpoint}?{urllib.parse.urlencode(query)}"))
             if answer.get("status") != "success":
                 raise OSError(f"The log store refused {query}: {answer.get('error', answer)}")
-            entries = [
-                {"seq": int(ns), "ingest_ns": int(ns), "host": labels.get("host"), "line": line}
-                for stream in answer["data"]["result"]
-                for labels in [stream.get("stream", {})]
-                for ns, line, *_ in stream.get("values", [])
-            ]
+            entries = [entry for stream in answer["data"]["result"] for entry in _entries(stream)]
             return pa.Table.from_pylist(entries, _ARROW_ENTRIES).sort_by("ingest_ns")
 
         return fetch
 
 
+def _entries(stream: dict[str, Any]) -> Iterator[dict[str, Any]]:
+    host = stream.get("stream", {}).get("host")
+    for store_time, line, *_ in stream.get("values", []):
+        yield {"seq": int(store_time), "ingest_ns": int(store_time), "host": host, "line": line}
+
+
 @dataclass(frozen=True)
 class ParquetLogStore:
     """A log store kept as a Parquet table of `schemas.LOG_LINES`.
@@ -137,7 +138,7 @@ class ParquetLogStore:
 
     def shards(self, spark: SparkSession, job: str, span: StoreRange) -> DataFrame:
         def list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = _entries_of(job, span.start_ns, span.end_ns)
+            wanted = _selection(job, span.start_ns, span.end_ns)
             for batch in batches:
                 for uri in batch["uri"].to_pylist():
                     groups = [group.id for group in _parquet_file(uri).subset(wanted).row_groups]
@@ -154,14 +155,14 @@ class ParquetLogStore:
 
     def open(self, shard: dict[str, Any], job: str) -> FetchPage:
         row_group = _parquet_file(shard["uri"]).subset(row_group_ids=[shard["row_group"]])
-        wanted = _entries_of(job, shard["start_ns"], shard["end_ns"])
+        wanted = _selection(job, shard["start_ns"], shard["end_ns"])
         entries = row_group.to_table(columns=_ARROW_ENTRIES.names, filter=wanted)
         entries = entries.cast(_ARROW_ENTRIES).sort_by("ingest_ns")
         times = entries["ingest_ns"].to_numpy()
         return lambda start_ns, limit: entries.slice(np.searchsorted(times, start_ns), limit)
 
 
-def _entries_of(job: str, start_ns: int, end_ns: int) -> pc.Expression:
+def _selection(job: str, start_ns: int, end_ns: int) -> pc.Expression:
     time = pc.field("ingest_ns")
     return (pc.field("job") == job) & (time >= start_ns) & (time < end_ns)
 

@@ -52,10 +52,12 @@ def replay(
     inbox: Inbox,
     start: Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]],
     deliveries: int = 3,
+    ends_input: bool = True,
 ) -> None:
     """Run a live job over a stored log, which is delivered in equal spans of store time.
 
     This fills the job's tables for the past. Called again after a stop, it goes on from there.
+    Turn `ends_input` off if the job is to carry on with live lines afterwards.
     """
     first, last = log.agg(F.min("ingest_ns"), F.max("ingest_ns")).first()
     parts = range(1, 1 if first is None else deliveries)
@@ -65,7 +67,7 @@ def replay(
     try:
         for number, (start_ns, end_ns) in enumerate(pairwise([None, *cuts, None])):
             lines = log.where(stored_between(start_ns, end_ns))
-            inbox.deliver(f"replay-{number:06d}", lines, last=end_ns is None)
+            inbox.deliver(f"replay-{number:06d}", lines, last=ends_input and end_ns is None)
             for query in queries:
                 query.processAllAvailable()
     finally:

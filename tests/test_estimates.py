@@ -90,8 +90,15 @@ def test_people_are_nearest_to_their_own_segment(spark, data_dir, listed_passes,
     assert rows_of(visitor_segments(flows.repartition(5), zones, str(tmp_path))) == rows
 
 
+@pytest.mark.parametrize("people", [[], ["a", "b"]])
+def test_people_who_are_all_alike_form_one_segment(spark, zones, tmp_path, people):
+    flows = frame(spark, [(name, "A → C") for name in people], "user_id string, zone_flow string")
+    segmented = visitor_segments(flows, zones, str(tmp_path))
+    assert rows_of(segmented, "user_id", "segment") == [(name, 0) for name in people]
+
+
 def test_viterbi_finds_the_best_of_all_sequences():
-    rng, model = np.random.default_rng(1), tracks.WalkModel()
+    rng, model = np.random.default_rng(1), tracks.WalkModel(move_share=0.5)
     doors = np.array([[0, 1, 2], [1, 0, 1], [3, 1, 0]], float)
     batch = [
         [

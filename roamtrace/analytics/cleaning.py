@@ -30,9 +30,10 @@ def cleaning_funnel(
     of_events = events.agg(
         F.count("*").alias("identified"), F.count_if(~is_association()).alias("debounced")
     )
+    flagged = flagged_events(events, model, rules).rows
     located_time = F.when(is_located(), F.col("local_time"))
     # Every kept association is attached, so these complete the count of debounced events.
-    of_flows = flagged_events(events, model, rules).rows.groupBy(*FLOW_KEY).agg(
+    of_flows = flagged.groupBy(*FLOW_KEY).agg(
         F.count_if(is_association()).alias("debounced"),
         F.count("*").alias("attached"),
         F.count_if(~F.col("removed")).alias("despiked"),

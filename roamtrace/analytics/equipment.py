@@ -34,7 +34,8 @@ def ap_quality(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame
         F.count_distinct("user_id").alias("users"),
         F.count_if(is_association()).alias("associations"),
     )
-    in_flows = flag_spikes(flow_events(events, rules)).rows.groupBy(*radio).agg(
+    flagged = flag_spikes(flow_events(events, rules)).rows
+    in_flows = flagged.groupBy(*radio).agg(
         F.count_if(is_association()).alias("kept"), F.count_if("removed").alias("spikes")
     )
     debounced = F.col("associations") - F.col("kept")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
-from roamtrace.concurrency import run_together
 from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.functions.times import store_date
 from roamtrace.jobs.flow_tables import read_saved_pages
@@ -39,34 +38,26 @@ def line_outcome(rules: SiteRules) -> Column:
 def ingest_events(log: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """Write a log's usable lines to `events` and the rest to `quarantine`; count the outcomes.
 
-    Both tables are partitioned by `store_date`. Pass whole days: those that occur in `log` are
-    replaced, and all others are left as they are.
+    Both tables have the typed fields and are partitioned by `store_date`; only the quarantine keeps
+    the raw `line`. Pass whole days: those in `log` are replaced, and all others stay as they are.
     """
     folder = OutputFolder(log.sparkSession, output)
     accepted = F.col("outcome") == ACCEPTED
-    judged = materialize(
+    judged = (
         parse_lines(access_point_lines(log, rules).select("seq", "ingest_ns", "line"), rules)
         .withColumns({"outcome": line_outcome(rules), "store_date": store_date("ingest_ns", rules)})
-        .withColumn("line", F.when(~accepted, F.col("line"))),
-        "judged",
+        .withColumn("line", F.when(~accepted, F.col("line")))
     )
-    events = judged.where(accepted).drop("line", "outcome")
-    rejected = judged.where(~accepted).select("seq", "ingest_ns", "line", "outcome", "store_date")
-    has_rows = F.bool_or(accepted).alias("events"), F.bool_or(~accepted).alias("quarantine")
-    days = judged.groupBy("store_date").agg(*has_rows).collect()
-
-    def replace_days(table: str, rows: DataFrame) -> None:
-        folder.replace_partitions(table, rows, "store_date")
-        without_rows = [day.store_date for day in days if not day[table]]
-        folder.empty_partitions(table, rows, "store_date", without_rows)
-
-    run_together(
-        folder.spark,
-        lambda: replace_days("events", events),
-        lambda: replace_days("quarantine", rejected),
-    )
-    return judged.groupBy("store_date", "outcome").agg(
-        F.count("*").alias("n"), F.count("identity").alias("with_identity")
+    tables = ("events", "quarantine")
+    routed = judged.withColumn("table", F.when(accepted, "events").otherwise("quarantine"))
+    days = folder.replace_partitions(tables, routed, "store_date")
+
+    events, quarantine = (folder.read(table, judged.schema) for table in tables)
+    return (
+        events.union(quarantine)
+        .where(F.col("store_date").cast("string").isin(days))
+        .groupBy("store_date", "outcome")
+        .agg(F.count("*").alias("n"), F.count("identity").alias("with_identity"))
     )
 
 
@@ -94,7 +85,8 @@ def merge_saved_pages(
     missing = materialize(_missing_entries(entries.where(whole), target), "missing")
     folder.append("log", as_stored(_with_unused_seq(missing, target), True), "store_date")
 
-    return folder.read("log", MERGED_LOG).groupBy("store_date", "job").agg(
+    merged = folder.read("log", MERGED_LOG)
+    return merged.groupBy("store_date", "job").agg(
         F.count_if(~F.col("from_saved_page")).alias("existing"),
         F.count_if("from_saved_page").alias("inserted"),
     )

@@ -59,7 +59,7 @@ def weekly_report(
         lines = access_point_lines(log, rules).where(week.condition)
     else:
         entries = scan_log_range(zones.sparkSession, log, rules.job, week)
-        lines = with_order_key(entries, "ingest_ns", "line")
+        lines = with_order_key(entries, "ingest_ns", F.xxhash64("line"))
     return publish_report(write_flows(lines, model, output, rules), zones, output)
 
 
@@ -110,7 +110,8 @@ def backfill_weeks(
     run_together(spark, *steps, at_once=weeks_at_once)
 
     (folder / "flows").make_folder()
-    totals = folder.read("flows", schemas.FLOW_ARCHIVE).groupBy("week_start").agg(
+    all_flows = folder.read("flows", schemas.FLOW_ARCHIVE)
+    totals = all_flows.groupBy("week_start").agg(
         F.count_distinct("user_id").alias("users"), *total_aggregates()
     )
     return (

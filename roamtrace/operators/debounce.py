@@ -62,6 +62,7 @@ def debounce(
 
 
 def _debounce_whole(instants: DataFrame, gap: int) -> DataFrame:
+    """Fold each ordinary key's sorted rows. Every chunk begins with the anchor that it inherits."""
     ordered = F.col("ordered")
     first = F.slice(ordered, 1, 1)
 
@@ -158,13 +159,12 @@ def _summarise(links: pa.Table, gap: int) -> pa.Table:
     links = links.sort_by("start")
     starts = links["start"].to_numpy()
     successors = _successors(links, gap)
-    step = np.where(successors < len(links), successors, np.arange(len(links)))
+    farthest = np.where(successors < len(links), successors, np.arange(len(links)))
+    while not np.array_equal(twice_as_far := farthest[farthest], farthest):
+        farthest = twice_as_far
 
     # An earlier span can suppress no more than the first gap of this one.
-    entry_count = min(np.searchsorted(starts, starts[0] + gap, side="right") + 1, len(links))
-    exits = np.arange(entry_count)
-    while not np.array_equal(step[exits], exits):
-        exits = step[exits]
+    exits = farthest[: np.searchsorted(starts, starts[0] + gap, side="right") + 1]
 
     # Neighbouring entries with the same exit are all reached through the last of them.
     entries = np.flatnonzero(np.diff(exits, append=-1))

@@ -17,8 +17,8 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 # of the steps which hold an ordinary key in one array.
 _ALWAYS_HOT_FACTOR = 10
 
-# Only this many keys are singled out. Any further key holds less than this share of all rows, so
-# it is no straggler, and is processed whole like every ordinary key.
+# Only the largest keys are singled out. Any further one holds at most 0.01% of all rows, so it is
+# no straggler, and is processed whole like every ordinary key.
 _MAX_HOT_KEYS = 10_000
 
 

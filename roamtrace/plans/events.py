@@ -26,15 +26,14 @@ BY_DEVICE = "device"
 BY_ADDRESS = "address"
 
 
-def with_order_key(entries: DataFrame, *order: str) -> DataFrame:
-    """Stored `lines` from a source that has no `seq`; ties in time go by the `order` columns.
+def with_order_key(entries: DataFrame, *order: Column | str) -> DataFrame:
+    """Stored `lines` from a source that has no `seq`; ties in time go by `order`.
 
-    These should include `line`. The row id at the end of the key then only tells identical lines
-    apart, so results do not depend on how the source was partitioned.
+    That should tell different lines apart. The row id at the end of the key then matters only
+    among identical ones, so results do not depend on how the source was partitioned.
     """
-    row_id = F.monotonically_increasing_id().alias("id")
-    stored = materialize(entries.select(*order, row_id), "lines")
-    return stored.select(F.struct(*order, "id").alias("seq"), "line")
+    stored = materialize(entries.withColumn("row_id", F.monotonically_increasing_id()), "lines")
+    return stored.select(F.struct(*order, "row_id").alias("seq"), "line")
 
 
 def parse_lines(
@@ -70,9 +69,8 @@ def latest_logins(login_rows: DataFrame) -> DataFrame:
     """
     newest_first = F.struct(F.isnull("seen_at"), -to_micros("seen_at"), "seq")
     winner = F.min_by(F.struct("user_id", "seen_at", "seq"), newest_first)
-    return login_rows.groupBy("client_mac").agg(winner.alias("login")).select(
-        "client_mac", "login.*"
-    )
+    per_device = login_rows.groupBy("client_mac").agg(winner.alias("login"))
+    return per_device.select("client_mac", "login.*")
 
 
 def device_owners(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +25,14 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._hadoop_path.getParent().toString() or ".")
+
+    @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -81,21 +87,24 @@ class Location:
     @contextmanager
     def drafted(self) -> Iterator[Location]:
         """Yield a hidden path to write to, which is moved here if the block succeeds."""
-        parent = Location(self.spark, self._hadoop_path.getParent().toString() or ".")
-        draft = parent.unique_child("_draft")
+        draft = self.parent.unique_child("_draft")
         try:
             yield draft
-            draft._rename(self)
+            self.replace_with(draft)
         finally:
             draft.discard()
 
-    def _rename(self, target: Location) -> None:
-        """Move this file or folder to `target`, taking the place of a file that is there."""
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        rename_option = getattr(hadoop, "Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
-        options[0] = rename_option.OVERWRITE
-        context = hadoop.FileContext.getFileContext(
-            self._file_system.getUri(), self.spark._jsc.hadoopConfiguration()
-        )
-        context.rename(self._hadoop_path, target._hadoop_path, options)
+    def replace_with(self, finished: Location) -> None:
+        """Move a finished file or folder here.
+
+        Whatever was here is not this run's to delete. It is kept in the folder `_replaced` beside
+        it, which Spark does not read, until the site's retention policy decides about it.
+        """
+        if self.exists():
+            kept = (self.parent / "_replaced").make_folder()
+            self._move_to(kept / f"{time.time_ns()}-{self._hadoop_path.getName()}")
+        finished._move_to(self)
+
+    def _move_to(self, target: Location) -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")

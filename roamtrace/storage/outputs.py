@@ -1,9 +1,13 @@
-"""A job's output folder: named Parquet tables that a rerun replaces."""
+"""A job's output folder: plain Parquet tables that a rerun replaces.
+
+Spark's `overwrite` mode deletes the old data before the new exists. Here the new data is written in
+full first, and what it replaces is kept; see `Location.replace_with`.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,24 +40,31 @@ class OutputFolder:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write `rows` as the whole table, and return the stored rows."""
-        rows.write.parquet((self / table).path, mode="overwrite")
+        with (self / table).drafted() as draft:
+            rows.write.parquet(draft.path)
         return self.read(table, rows.schema)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that occur in `rows`; the others are not touched."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet((self / table).path, mode="overwrite", partitionBy=partition_by)
-
     def replace_partition(
         self, table: str, rows: DataFrame, column: str, value: dt.date | int
     ) -> DataFrame:
         """Replace one partition, also when `rows` is empty, and return its stored rows."""
         return self.replace(f"{table}/{column}={value}", rows.drop(column))
 
-    def empty_partitions(
-        self, table: str, like: DataFrame, column: str, values: Iterable[dt.date]
-    ) -> None:
-        """Replace those of the given partitions that exist by empty ones."""
-        for value in values:
-            if (self / table / f"{column}={value}").exists():
-                self.replace_partition(table, like.limit(0), column, value)
+    def replace_partitions(self, tables: Sequence[str], rows: DataFrame, column: str) -> list[str]:
+        """In one pass, write each row to the one of `tables` that its column `table` names.
+
+        Each value of `column` that occurs is replaced in all these tables, also in those that get
+        no row for it; other partitions are not touched. Returns the values.
+        """
+        draft = Location(self.spark, self.root).unique_child("_draft")
+        try:
+            rows.write.parquet(draft.path, partitionBy=["table", column])
+            written = {table: draft / f"table={table}" for table in tables}
+            partitions = {name for source in written.values() for name in source.child_names()}
+            for table, source in written.items():
+                target = (self / table).make_folder()
+                for name in partitions:
+                    (target / name).replace_with((source / name).make_folder())
+        finally:
+            draft.discard()
+        return [name.removeprefix(f"{column}=") for name in partitions]

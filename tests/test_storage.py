@@ -4,6 +4,7 @@ import pytest
 
 from roamtrace.concurrency import run_together
 from roamtrace.storage.files import Location
+from roamtrace.storage.outputs import OutputFolder
 from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
 from roamtrace.storage.snapshots import Snapshots
 
@@ -17,6 +18,19 @@ def test_a_path_from_outside_is_never_discarded(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
 
 
+def test_a_table_is_replaced_only_by_a_complete_one_and_is_kept(spark, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    folder.replace("numbers", spark.range(1))
+    with pytest.raises(Exception, match="stopped"):
+        folder.replace("numbers", spark.range(2).where("raise_error('stopped') IS NULL"))
+    assert folder.read("numbers", "id bigint").count() == 1
+
+    assert folder.replace("numbers", spark.range(3)).count() == 3
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "numbers"]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 1
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(3).coalesce(1), "rows").inputFiles()
     configured = spark.conf.get("spark.checkpoint.dir", None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -11,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace import schemas
+from roamtrace.operators.skew import shuffle_partitions
 from roamtrace.sources.tables import stored_between
 from roamtrace.storage.files import Location
 
 # The `job` of the control row which says that no more lines will come.
 _END_OF_INPUT = "roamtrace:end-of-input"
 
+_BATCH_LINES_PER_TASK = 500_000
+
 
 def is_end_of_input() -> Column:
     """True for the row on which the live jobs emit whatever they still hold back."""
@@ -51,17 +56,19 @@ def replay(
     log: DataFrame,
     inbox: Inbox,
     start: Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]],
-    deliveries: int = 3,
+    min_deliveries: int = 3,
     ends_input: bool = True,
 ) -> None:
-    """Run a live job over a stored log, which is delivered in equal spans of store time.
+    """Run a live job over a stored log, which is delivered in store order, part by part.
 
     This fills the job's tables for the past. Called again after a stop, it goes on from there.
     Turn `ends_input` off if the job is to carry on with live lines afterwards.
     """
-    first, last = log.agg(F.min("ingest_ns"), F.max("ingest_ns")).first()
-    parts = range(1, 1 if first is None else deliveries)
-    cuts = [first + (last - first) * part // deliveries for part in parts]
+    schedule = Location(inbox.spark, inbox.path) / "_replay_cuts.json"
+    if not schedule.exists():
+        schedule.write_text(json.dumps(_delivery_cuts(log, min_deliveries)))
+    cuts = json.loads(schedule.read_text())
+
     started = start(inbox.stream())
     queries = [started] if isinstance(started, StreamingQuery) else started
     try:
@@ -73,3 +80,11 @@ def replay(
     finally:
         for query in queries:
             query.stop()
+
+
+def _delivery_cuts(log: DataFrame, min_deliveries: int) -> list[int]:
+    """Store times that cut the log into equal parts, each small enough for one batch's state."""
+    batch_lines = _BATCH_LINES_PER_TASK * shuffle_partitions(log.sparkSession)
+    parts = max(math.ceil(log.count() / batch_lines), min_deliveries)
+    fractions = [part / parts for part in range(1, parts)]
+    return sorted({int(cut) for cut in log.approxQuantile("ingest_ns", fractions, 0.01 / parts)})

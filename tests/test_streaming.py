@@ -93,7 +93,7 @@ def test_a_large_registry_is_salted(spark, live_job, awkward_dir, monkeypatch):
     monkeypatch.setattr(counts, "_MAX_BROADCAST_DEVICES", 0)
     job, log = live_job("stream_active_users"), read_table(spark, awkward_dir, "syslog_lines")
     for _ in range(2):
-        replay(log, job.inbox, job.start, deliveries=1)
+        replay(log, job.inbox, job.start, min_deliveries=1)
     assert_same_rows(job.result(), duckdb_result("stream_active_users", awkward_dir))
 
 

@@ -19,11 +19,13 @@ from roamtrace.jobs.incremental import IncrementalFlows
 from roamtrace.ml.bundle import ZoneBundle
 from roamtrace.ml.samples import DEFAULT_SEED
 from roamtrace.plans.zones import ZoneLookup, ZoneModel
+from roamtrace.queries.catalog import QUERIES
 from roamtrace.session import build_session
 from roamtrace.sources.csv_exports import read_export_folder
 from roamtrace.sources.log_store import HttpLogStore
 from roamtrace.sources.samples import read_samples
 from roamtrace.sources.tables import StoreRange, access_point_lines, default_zones
+from roamtrace.storage.outputs import OutputFolder
 from roamtrace.streaming import counts, events, flows, moves
 from roamtrace.streaming.inbox import Inbox, replay
 from roamtrace.streaming.ingest import start_log_ingest
@@ -32,6 +34,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "log": {"help": "Parquet table of log lines; weekly-report also takes a log server's URL"},
     "pages": {"help": "Parquet table of saved log store responses"},
     "exports": {"help": "folder of exported CSV files"},
+    "text": {"help": "plain text files with one log line per line"},
+    "tables": {"help": "folder with the input tables, each as <name>.parquet"},
+    "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "flows": {"help": "Parquet table of visits"},
     "samples": {"help": "labelled readings"},
     "registry": {"help": "device registry: a Parquet table, or the output of upsert-registry"},
@@ -135,16 +140,19 @@ class _Command:
     action: Callable[[Run], DataFrame | None]
     required: Sequence[str]
     optional: Sequence[str]
+    takes_rules: bool
 
 
 _COMMANDS: dict[str, _Command] = {}
 
 
-def _command(name: str, *required: str, optional: Sequence[str] = ()) -> Callable:
+def _command(
+    name: str, *required: str, optional: Sequence[str] = (), takes_rules: bool = True
+) -> Callable:
     """Register a command. If it returns a summary, that is printed."""
 
     def register(action: Callable[[Run], DataFrame | None]) -> Callable:
-        _COMMANDS[name] = _Command(action, (*required, "output"), optional)
+        _COMMANDS[name] = _Command(action, (*required, "output"), optional, takes_rules)
         return action
 
     return register
@@ -162,7 +170,14 @@ def _page_flows(run: Run) -> None:
     flow_tables.flows_from_saved_pages(run.pages, run.model, run.output, run.rules)
 
 
-@_command("report", "flows", optional=["zones", "format"])
+@_command("text-flows", "text", optional=_MODEL)
+def _text_flows(run: Run) -> None:
+    """Turn plain syslog files into one row per visit."""
+    text = run.spark.read.text(run.options.text)
+    flow_tables.flows_from_text(text, run.model, run.output, run.rules)
+
+
+@_command("report", "flows", optional=["zones", "format"], takes_rules=False)
 def _report(run: Run) -> None:
     """Write the space-usage report of a table of visits."""
     stored = run.spark.read.load(run.options.flows, run.options.format, header=True, escape='"')
@@ -226,14 +241,14 @@ def _load_lines(run: Run) -> None:
     IncrementalFlows(run.spark, run.output, run.model, run.rules).load(run.options.name, run.lines)
 
 
-@_command("audit", "flows", optional=["zones"])
+@_command("audit", "flows", optional=["zones"], takes_rules=False)
 def _audit(run: Run) -> DataFrame:
     """Count and quarantine the defective rows of the archive."""
     stored = run.table("flow_archive", run.options.flows)
     return archive.audit_archive(stored, run.zones, run.output)
 
 
-@_command("train", "samples", optional=["zones", "format", "seed"])
+@_command("train", "samples", optional=["zones", "format", "seed"], takes_rules=False)
 def _train(run: Run) -> DataFrame:
     """Train the zone forests, and save them as a bundle in --output."""
     samples = read_samples(run.spark, run.options.samples, run.options.format)
@@ -283,6 +298,13 @@ def _live_flows(run: Run) -> None:
     run.go_live(flows.start_flows, run.registry, run.model, defaults=flows.LIVE_RULES)
 
 
+@_command("query", "query", "tables", takes_rules=False)
+def _query(run: Run) -> None:
+    """Run a ready-made query with the default rules, and store its result under its name."""
+    name = run.options.query
+    OutputFolder(run.spark, run.output).replace(name, QUERIES[name](run.spark, run.options.tables))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roamtrace")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -293,9 +315,10 @@ def _parser() -> argparse.ArgumentParser:
         for option in (*command.required, *command.optional):
             required = option in command.required
             options.add_argument(f"--{option}", required=required, **_OPTIONS[option])
-        rules = options.add_argument_group("site rules", "see roamtrace.config.SiteRules")
-        for option, settings in _RULE_OPTIONS.items():
-            rules.add_argument(f"--{option}", **settings)
+        if command.takes_rules:
+            rules = options.add_argument_group("site rules", "see roamtrace.config.SiteRules")
+            for option, settings in _RULE_OPTIONS.items():
+                rules.add_argument(f"--{option}", **settings)
     return parser
 
 

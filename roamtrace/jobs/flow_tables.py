@@ -22,6 +22,13 @@ def write_flows(
     return OutputFolder(lines.sparkSession, output).replace("flows", flows)
 
 
+def flows_from_text(
+    text: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """`write_flows` for a single column of raw lines, such as plain syslog files."""
+    return write_flows(with_order_key(text.toDF("line"), F.xxhash64("line")), model, output, rules)
+
+
 def read_saved_pages(pages: DataFrame, output: str) -> DataFrame:
     """The entries of saved responses; pages that cannot be read go to `unreadable_pages`."""
     folder = OutputFolder(pages.sparkSession, output)

@@ -25,7 +25,7 @@ logger = logging.getLogger(__name__)
 class IncrementalFlows:
     """After every load, `flows()` equals the flow summary of all lines loaded so far.
 
-    Under `root`, `events` holds each load's parsed events, which are not yet tied to people since
+    Under `root`, `loads` holds each load's parsed events, which are not yet tied to people since
     a later login can give a device to someone else. `state` holds snapshots of the device owners,
     the flows and the names of the finished loads, which all change together or not at all.
     """
@@ -62,7 +62,7 @@ class IncrementalFlows:
         lines = lines.select("seq", "line")
         # A load that broke off has left its events under this same number.
         new_events = self._folder.replace_partition(
-            "events", usable_events(lines, self.rules), "load_no", len(finished)
+            "loads", usable_events(lines, self.rules), "load_no", len(finished)
         )
         before = self._states.current()
         with scratch_scope(), self._states.publish(loads=[*finished, name]) as after:
@@ -82,7 +82,7 @@ class IncrementalFlows:
         affected = after.replace(
             "reworked_users", with_new_events.union(_handovers(old_owners, owners)).distinct()
         )
-        all_events = self._folder.read("events", new_events.schema).drop("load_no")
+        all_events = self._folder.read("loads", new_events.schema).drop("load_no")
         reworked = self._build_flows(_events_of(affected, all_events, owners))
         unchanged = before.read("flows", schemas.FLOWS).join(affected, "user_id", "left_anti")
         after.replace("flows", reworked.unionByName(unchanged))

@@ -84,8 +84,8 @@ def backfill_weeks(
 ) -> DataFrame:
     """Run the weekly job for every week of the log, and return one summary row per week.
 
-    Each week gets a partition of `flows`, a folder in `reports` and, last, a record in `finished`.
-    A rerun skips the weeks whose record shows as many lines as the log now has for them.
+    Each week gets a partition of `weekly_flows`, a folder in `reports` and, last, a record in
+    `finished`. A rerun skips the weeks whose record shows as many lines as the log now has.
     """
     spark = log.sparkSession
     folder = OutputFolder(spark, output)
@@ -102,15 +102,15 @@ def backfill_weeks(
         with scratch_scope():
             of_week = lines.where(StoreRange.of_days(monday, 7, rules).condition)
             flows = flow_summary(of_week, model, rules)
-            stored = folder.replace_partition("flows", flows, "week_start", monday)
+            stored = folder.replace_partition("weekly_flows", flows, "week_start", monday)
             publish_report(stored, zones, (folder / "reports" / str(monday)).path)
         record.write_text(done)
 
     steps = [partial(run_week, *week) for week in sorted(weeks.collect())]
     run_together(spark, *steps, at_once=weeks_at_once)
 
-    (folder / "flows").make_folder()
-    all_flows = folder.read("flows", schemas.FLOW_ARCHIVE)
+    (folder / "weekly_flows").make_folder()
+    all_flows = folder.read("weekly_flows", schemas.FLOW_ARCHIVE)
     totals = all_flows.groupBy("week_start").agg(
         F.count_distinct("user_id").alias("users"), *total_aggregates()
     )

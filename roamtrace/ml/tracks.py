@@ -141,20 +141,32 @@ def _with_evidence(
     """Add `evidence`: for each zone, the log chance that such a reading was taken there."""
     signal_range = F.floor(F.col("rssi") / model.signal_bin).alias("signal_range")
     counts = F.array(*(F.count_if(F.col("zone") == code) for code in codes))
-    coarse = samples.groupBy("ap_name").agg(counts.alias("coarse"), F.count("*").alias("coarse_n"))
-    fine = samples.groupBy("ap_name", "band", signal_range).agg(
-        counts.alias("fine"), F.count("*").alias("fine_n")
-    )
+    counts = counts.cast("array<bigint>").alias("counts")
+    size = F.count("*").alias("n")
+
+    def evidence(chances: Column | str) -> Column:
+        stray = model.stray_share / max(len(codes), 1)
+        return F.transform(chances, lambda chance: F.log((1 - model.stray_share) * chance + stray))
 
-    def log_chance(zone: int) -> Column:
-        prior = model.prior_samples * F.get("coarse", zone) / F.col("coarse_n")
-        seen, all_seen = (F.coalesce(n, F.lit(0)) for n in (F.get("fine", zone), "fine_n"))
-        chance = (seen + prior) / (all_seen + model.prior_samples)
-        return F.log((1 - model.stray_share) * chance + model.stray_share / len(codes))
+    def blended(count: Column, prior: Column) -> Column:
+        return (count + model.prior_samples * prior) / (F.col("n") + model.prior_samples)
 
-    known = lookup(events.select("*", signal_range), coarse, ["ap_name"], "inner")
-    return lookup(known, fine, ["ap_name", "band", "signal_range"]).select(
-        *FLOW_KEY, "local_time", F.array(*map(log_chance, range(len(codes)))).alias("evidence")
+    priors = (
+        samples.groupBy("ap_name")
+        .agg(counts, size)
+        .select("ap_name", F.transform("counts", lambda count: count / F.col("n")).alias("prior"))
+    )
+    by_access_point = priors.select("ap_name", evidence("prior").alias("coarse"))
+    key = ["ap_name", "band", "signal_range"]
+    by_range = (
+        samples.groupBy("ap_name", "band", signal_range)
+        .agg(counts, size)
+        .join(priors, "ap_name")
+        .select(*key, evidence(F.zip_with("counts", "prior", blended)).alias("fine"))
+    )
+    known = lookup(events.select("*", signal_range), by_access_point, ["ap_name"], "inner")
+    return lookup(known, by_range, key).select(
+        *FLOW_KEY, "local_time", F.coalesce("fine", "coarse").alias("evidence")
     )
 
 

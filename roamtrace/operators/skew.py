@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from roamtrace.storage.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.roamtrace.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 200_000
 
 # A key of this many times the setting is split however large the tasks are. That bounds the memory
 # of the steps which hold an ordinary key in one array.
-_ALWAYS_HOT_FACTOR = 10
+_ALWAYS_HOT_FACTOR = 5
 
 # Only the largest keys are singled out. Any further one holds at most 0.01% of all rows, so it is
 # no straggler, and is processed whole like every ordinary key.

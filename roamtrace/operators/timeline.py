@@ -188,7 +188,7 @@ class Timeline:
 
 def _cut_into_blocks(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Sort the hot rows across the cluster, and number each run of a block's size from 1."""
-    size = max(hot_key_rows(rows.sparkSession) // 4, sum(hot.sizes.values()) // _MAX_BLOCKS, 1)
+    size = max(hot_key_rows(rows.sparkSession) // 8, sum(hot.sizes.values()) // _MAX_BLOCKS, 1)
     number = F.call_function("div", F.monotonically_increasing_id(), F.lit(size)) + 1
     # Every job samples the bounds of a sort anew, so the numbers must be stored to stay the same.
     return materialize(rows.orderBy(*order).withColumn(BLOCK, number), "blocks")

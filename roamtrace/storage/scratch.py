@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamtrace.storage.files import Location
 
+# With small row groups, what one task wrote can be shared out among several readers.
+FINELY_SPLITTABLE = {"parquet.block.size": str(4 * 2**20)}
+
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -43,7 +46,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` now, and return them as a table without lineage."""
     spark = rows.sparkSession
     path = scratch_folder(spark, name)
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**FINELY_SPLITTABLE).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -46,18 +46,18 @@ def start_events(
     output: str,
     rules: SiteRules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Append every event, with its person and zone, to `<output>/events`."""
+    """Append every event, with its person and zone, to `<output>/live_events`."""
     folder = OutputFolder(stream.sparkSession, output)
 
     def append(batch: DataFrame, batch_no: int) -> None:
         located = locate(live_events(batch, registry, rules), model, rules)
-        folder.replace_partition("events", located, BATCH_NO, batch_no)
+        folder.replace_partition("live_events", located, BATCH_NO, batch_no)
 
-    return for_each_batch(stream, folder, "events", append)
+    return for_each_batch(stream, folder, "live_events", append)
 
 
 def read_events(spark: SparkSession, output: str) -> DataFrame:
-    return OutputFolder(spark, output).read("events", EVENTS).drop(BATCH_NO)
+    return OutputFolder(spark, output).read("live_events", EVENTS).drop(BATCH_NO)
 
 
 def start_last_positions(

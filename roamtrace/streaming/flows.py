@@ -37,21 +37,21 @@ def start_flows(
     output: str,
     rules: SiteRules = LIVE_RULES,
 ) -> StreamingQuery:
-    """Append each visit to `<output>/flows` as soon as it can no longer change."""
+    """Append each visit to `<output>/live_flows` as soon as it can no longer change."""
     if rules.attach_limit_seconds is None:
         raise ValueError("Live visits need an attach_limit_seconds, or they would never end")
     folder = OutputFolder(stream.sparkSession, output)
 
     def emit_finished(advance: Advance) -> None:
         finished = _advance_flows(advance, model, rules)
-        folder.replace_partition("flows", finished, BATCH_NO, advance.batch_no)
+        folder.replace_partition("live_flows", finished, BATCH_NO, advance.batch_no)
 
-    return in_time_order(stream, registry, folder, "flows", rules, emit_finished)
+    return in_time_order(stream, registry, folder, "live_flows", rules, emit_finished)
 
 
 def read_flows(spark: SparkSession, output: str) -> DataFrame:
     """The finished visits. They are not numbered; `user_id` and `start_time` identify one."""
-    return OutputFolder(spark, output).read("flows", schemas.FLOWS).drop("flow", BATCH_NO)
+    return OutputFolder(spark, output).read("live_flows", schemas.FLOWS).drop("flow", BATCH_NO)
 
 
 def _advance_flows(advance: Advance, model: ZoneModel, rules: SiteRules) -> DataFrame:

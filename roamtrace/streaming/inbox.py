@@ -16,6 +16,7 @@ from roamtrace import schemas
 from roamtrace.operators.skew import shuffle_partitions
 from roamtrace.sources.tables import stored_between
 from roamtrace.storage.files import Location
+from roamtrace.storage.scratch import FINELY_SPLITTABLE
 
 # The `job` of the control row which says that no more lines will come.
 _END_OF_INPUT = "roamtrace:end-of-input"
@@ -49,7 +50,7 @@ class Inbox:
             marker = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_INPUT).alias("job"))
             lines = lines.unionByName(marker, allowMissingColumns=True)
         with delivery.drafted() as draft:
-            lines.write.parquet(draft.path)
+            lines.write.options(**FINELY_SPLITTABLE).parquet(draft.path)
 
 
 def replay(

@@ -37,14 +37,13 @@ def start_log_ingest(
     accepted = (
         with_event_time(lines.where(F.isnull("outcome")), stream, rules)
         .groupBy("event_time", "event_date", "line")
-        .agg(F.min(F.struct("ingest_ns", "seq", "host")).alias("first"), F.count("*").alias("n"))
-        .select(
-            "first.*",
-            "line",
-            wall_time("event_time").alias("local_time"),
-            (F.col("n") - 1).alias("repeats"),
-            "event_date",
+        .agg(
+            F.min_by("seq", "ingest_ns").alias("seq"),
+            F.min("ingest_ns").alias("ingest_ns"),
+            (F.count("*") - 1).alias("repeats"),
         )
+        .withColumn("local_time", wall_time("event_time"))
+        .drop("event_time")
     )
     return [
         append_to_table(accepted, folder, "accepted", "event_date"),

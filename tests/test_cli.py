@@ -47,6 +47,21 @@ def test_a_live_job_uses_the_maintained_registry(spark, run, tmp_path, capsys):
     ]
 
 
+def test_plain_text_to_a_report_on_the_default_building(run, tmp_path):
+    (tmp_path / "syslog").write_text("\n".join(text for _, text in LOG))
+    run("text-flows --text {tmp}/syslog --access-points {access_points} --output {tmp}/out")
+    run("report --flows {tmp}/out/flows --output {tmp}/out")
+    report = json.loads((tmp_path / "out" / "report.json").read_text(encoding="utf-8"))
+    assert report["hub_zones"] == {"1층 계단쪽 공간": 2, "화장실 앞 복도": 1}
+    assert report["zone_first_visits"][0] == {"zone": "1.5층 출입구", "first_visit_count": 1}
+
+
+def test_a_ready_made_query_is_stored_under_its_name(spark, run, tmp_path):
+    run("query --query device_identities --tables {tmp} --output {tmp}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/device_identities")
+    assert rows_of(stored, "user_id") == [("kim",), ("lee",), ("lee",)]
+
+
 def test_a_zone_model_must_be_named(run):
     with pytest.raises(SystemExit, match="--access-points or --bundle"):
         run("flows --log {syslog_lines} --output {tmp}/out")

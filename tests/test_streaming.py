@@ -103,7 +103,7 @@ def test_a_finished_visit_leaves_no_state_and_an_endless_one_little(live_job):
     job = live_job("stream_flows")
     job.feed(log_rows(brief + endless))
     assert rows_of(job.result(), "user_id", "end_time") == [("bb:01", local(60))]
-    assert rows_of(job.carried("flows", "events"), "user_id") == [("aa:01",)] * 9
+    assert rows_of(job.carried("live_flows", "events"), "user_id") == [("aa:01",)] * 9
     job.feed([], last=True)
     assert rows_of(job.result(), "user_id", "zone_flow") == [("aa:01", "I → J → K"), ("bb:01", "C")]
 

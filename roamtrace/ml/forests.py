@@ -26,18 +26,25 @@ _MIN_TRAINING_TASKS = 4
 
 @dataclass(frozen=True)
 class ForestRecipe:
-    """How one area's forest is grown; `interpolate` balances by SMOTE instead of by copies."""
+    """How one area's forest is grown.
+
+    Attributes:
+        min_gain: Splits that lower the impurity by less are not made. Among many zones these only
+            chase wrong labels, and would make up most of the nodes.
+        interpolate: Whether to balance the zones by SMOTE instead of by copies.
+    """
 
     trees: int
     max_depth: int
-    min_leaf_rows: int
-    interpolate: bool
+    min_leaf_rows: int = 1
+    min_gain: float = 0
+    interpolate: bool = False
 
 
 RECIPES = {
-    INSIDE_AREA: ForestRecipe(trees=300, max_depth=15, min_leaf_rows=2, interpolate=True),
+    INSIDE_AREA: ForestRecipe(300, max_depth=15, min_leaf_rows=2, min_gain=0.01, interpolate=True),
     # 30 is the greatest depth that Spark supports.
-    OUTSIDE_AREA: ForestRecipe(trees=100, max_depth=30, min_leaf_rows=1, interpolate=False),
+    OUTSIDE_AREA: ForestRecipe(100, max_depth=30),
 }
 
 
@@ -116,8 +123,8 @@ def _classifier(recipe: ForestRecipe, access_points: int, seed: int) -> RandomFo
         numTrees=recipe.trees,
         maxDepth=recipe.max_depth,
         minInstancesPerNode=recipe.min_leaf_rows,
-        # Splits that gain far less than telling one access point apart only chase wrong labels.
-        minInfoGain=min(0.01, 0.2 / access_points),
+        # With many access points, telling a single one apart gains little but is still needed.
+        minInfoGain=min(recipe.min_gain, 0.2 / access_points),
         maxBins=max(64, access_points + 1),
         seed=seed,
         weightCol="weight",

@@ -87,5 +87,7 @@ def _delivery_cuts(log: DataFrame, min_deliveries: int) -> list[int]:
     """Store times that cut the log into equal parts, each small enough for one batch's state."""
     batch_lines = _BATCH_LINES_PER_TASK * shuffle_partitions(log.sparkSession)
     parts = max(math.ceil(log.count() / batch_lines), min_deliveries)
+    if parts <= 1:
+        return []
     fractions = [part / parts for part in range(1, parts)]
     return sorted({int(cut) for cut in log.approxQuantile("ingest_ns", fractions, 0.01 / parts)})

@@ -99,7 +99,7 @@ def inout(rules: SiteRules) -> Column:
     """
     as_json = json.dumps({name: dict(bands) for name, bands in rules.outside_thresholds.items()})
     thresholds = F.from_json(F.lit(as_json), "map<string,map<string,double>>")
-    by_band = F.try_element_at(thresholds.cast("map<string,map<int,double>>"), "ap_name")
-    threshold = F.try_element_at(by_band, "band")
+    by_band = F.try_element_at(thresholds, "ap_name")
+    threshold = F.try_element_at(by_band, F.col("band").cast("string"))
     incomplete = F.isnull("ap_name") | F.isnull("band") | F.isnull("rssi")
     return F.when(incomplete, None).when(F.col("rssi") <= threshold, OUTSIDE).otherwise(INSIDE)

@@ -69,6 +69,8 @@ def _pages(fetch: FetchPage, cursor: int, page_size: int) -> Iterator[pa.Table]:
         settled = page.filter(pc.field("ingest_ns") < cursor)
         limit = page_size if len(settled) else 2 * limit
         yield settled
+    if len(page) and len(fetch(page["ingest_ns"][-1].as_py() + 1, 1)):
+        raise OSError(f"The log store cut a page of {limit} entries short at {len(page)}")
     yield page
 
 
@@ -104,6 +106,8 @@ class HttpLogStore:
 
     def open(self, shard: dict[str, Any], job: str) -> FetchPage:
         def fetch(start_ns: int, limit: int) -> pa.Table:
+            if start_ns >= shard["end_ns"]:
+                return _ARROW_ENTRIES.empty_table()
             query = {
                 "query": f"{{job={json.dumps(job, ensure_ascii=False)}}}",
                 "start": start_ns,

@@ -64,7 +64,9 @@ def test_host_prefix_and_offset_are_the_sites(spark):
     ]
 
 
-def test_a_signal_at_the_threshold_is_outside(spark):
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_signal_at_the_threshold_is_outside(spark, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
     cases = {
         ("ap3", 5, 28.5): OUTSIDE,
         ("ap3", 5, 28.6): INSIDE,

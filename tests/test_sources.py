@@ -79,6 +79,17 @@ def test_a_refused_page_fails_the_scan(spark):
         scan_log_range(spark, store, "syslog_raw", SPAN, page_size=3).collect()
 
 
+def test_a_server_that_silently_shortens_pages_fails_the_scan(spark):
+    working = answering_from(ENTRIES)
+
+    def get(url: str) -> bytes:
+        return working(url.replace("limit=4000", "limit=3"))
+
+    store = HttpLogStore("http://logs.invalid", connections=1, get=get)
+    with pytest.raises(PythonException, match="short at 3"):
+        scan_log_range(spark, store, "syslog_raw", SPAN).collect()
+
+
 def test_saved_pages(spark):
     def page(*streams: dict) -> str:
         return json.dumps({"status": "success", "data": {"result": streams}})

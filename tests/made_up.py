@@ -174,3 +174,23 @@ def awkward_tables() -> dict[str, list[tuple]]:
             ("aa:2", "", local(99 * DAY)),
         ],
     }
+
+
+def extreme_tables() -> dict[str, list[tuple]]:
+    """A few rows at the limits of their types: of the calendar, of numbers and of Unicode."""
+    lines = [line(9, identity="😀@x", band=2**31 - 1), line(20, identity="\uffff", rssi=10**30)]
+    dates = ("0001-01-01", "1582-10-10", "1969-12-31", "9999-12-29")
+    lines += [date + line(seconds)[10:] for date in dates for seconds in range(0, 75, 5)]
+    store_times = (-5, store_ns(0), 9 * 10**18)
+    starts = (dt.datetime(1, 1, 8), dt.datetime(1969, 12, 31, 23), dt.datetime(9999, 1, 1))
+    path = "😀 → \uffff → A"
+    return {
+        "syslog_lines": [
+            (-(2**63) + n, store_times[n % 3], "syslog_raw", None, text)
+            for n, text in enumerate(lines)
+        ],
+        "flow_archive": [
+            ("z", "z", start, start + dt.timedelta(hours=30), None, path, None, None, start.date())
+            for start in starts
+        ],
+    }

@@ -9,6 +9,7 @@ import pytest
 
 from roamtrace.queries import diagnostics, learning, live, loading, movement, reports, usage, visits
 from tests.comparing import assert_same_rows, duckdb_result
+from tests.made_up import extreme_tables, write_tables
 
 
 def stated_in_sql(*modules) -> list:
@@ -66,3 +67,15 @@ def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, split_hot_key
 )
 def test_on_empty_tables(spark, empty_dir, query):
     check(spark, query, empty_dir)
+
+
+@each(
+    diagnostics.ap_silences,
+    diagnostics.identity_clusters,
+    loading.ingest_events,
+    reports.usage_report,
+    usage.daily_peak_occupancy,
+    visits.flow_summary,
+)
+def test_on_extreme_values(spark, tmp_path, split_hot_keys, query):
+    check(spark, query, write_tables(tmp_path, **extreme_tables()))

@@ -178,3 +178,26 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return find_contained_items(docs, benchmark)
+
+
+# The same result in DuckDB's SQL, by joining all shingles, for the tests to compare with.
+CONTAINED_ITEMS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL SELECT true, item_id, text FROM benchmark
+), split AS (
+    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
+), shingles AS (
+    SELECT DISTINCT is_item, id,
+        unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS shingle
+    FROM split
+), items AS (
+    SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles
+    FROM shingles WHERE is_item
+)
+SELECT id AS doc_id, item_id, count(*) AS n_shared, n_shingles, n_shared / n_shingles AS containment
+FROM shingles JOIN items USING (shingle)
+WHERE NOT is_item
+GROUP BY id, item_id, n_shingles
+HAVING containment >= 0.8
+"""

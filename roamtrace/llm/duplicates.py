@@ -239,7 +239,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     if not repeated.isEmpty():
         once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
         kept = kept.unionByName(once)
-    return kept.select(*docs.columns)
+    return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from roamtrace.ml.encoding import ReadingEncoder
 from roamtrace.ml.neighbours import POINT, nearest_samples
 from roamtrace.ml.samples import DEFAULT_SEED
 from roamtrace.operators.repeat import repeat_rows
-from roamtrace.operators.skew import lookup
+from roamtrace.operators.skew import HotKeys, lookup
 from roamtrace.operators.timeline import Timeline, row_number
 
 
-def _drawn_samples(samples: DataFrame, seed: int) -> DataFrame:
+def _drawn_samples(samples: DataFrame, seed: int, hot: HotKeys | None = None) -> DataFrame:
     """Draw each zone's shortfall from its rows, with replacement; `draws` counts a row's hits."""
     sizes = samples.groupBy("zone").agg(F.count("*").alias("size"))
     shortfall = sizes.agg(F.max("size")).scalar() - F.col("size")
@@ -24,8 +24,8 @@ def _drawn_samples(samples: DataFrame, seed: int) -> DataFrame:
         .groupBy("zone", position.alias("position"))
         .agg(F.count("*").alias("draws"))
     )
-    numbered = Timeline.of(samples, ["zone"], ["sample_id"]).annotate(position=row_number()).rows
-    return numbered.join(hits, ["zone", "position"]).select(*samples.columns, "draws")
+    numbered = Timeline.of(samples, ["zone"], ["sample_id"], hot).annotate(position=row_number())
+    return numbered.rows.join(hits, ["zone", "position"]).select(*samples.columns, "draws")
 
 
 def oversample(samples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -54,7 +54,9 @@ def smote(
 
     others = F.filter("nearest", lambda other: other["sample_id"] != F.col("sample_id"))
     choices = F.when(F.size("nearest") > 1, F.slice(others, 1, k)).otherwise(F.col("nearest"))
-    bases = lookup(_drawn_samples(samples, seed), nearest_samples(samples, k + 1), POINT, "inner")
+    hot = HotKeys.find(samples, ["zone"])
+    nearest = nearest_samples(samples, k + 1, hot)
+    bases = lookup(_drawn_samples(samples, seed, hot), nearest, POINT, "inner")
 
     draw = ("sample_id", "draw_no")
     choice = random_below(F.size("nearest"), seed, "neighbour", *draw).cast("int")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from roamtrace.config import MAX_RSSI
 from roamtrace.functions.fields import READING
-from roamtrace.operators.skew import lookup
-from roamtrace.operators.timeline import Timeline, row_number, running_sum
+from roamtrace.operators.skew import HotKeys, lookup
+from roamtrace.operators.timeline import Timeline, running_sum
 from roamtrace.storage.scratch import materialize
 
 POINT = ("zone", *READING)
@@ -22,18 +22,19 @@ _CELL = ("zone", "ap_name", "band", "whole_rssi")
 _LIST = ("zone", "scope", "list_band")
 
 
-def nearest_samples(samples: DataFrame, count: int) -> DataFrame:
+def nearest_samples(samples: DataFrame, count: int, hot: HotKeys | None = None) -> DataFrame:
     """For each distinct `POINT` of valid samples, the `count` `nearest` samples of its zone.
 
     They are structs of `sample_id` and the reading, nearest first, beginning with the point's own.
+    `hot` names the zones that are too large for one task, if the caller knows them.
     """
     # More copies of one reading than that can never be needed.
     copy_no = F.row_number().over(Window.partitionBy(*POINT).orderBy("sample_id"))
     copies = samples.select("sample_id", *POINT, copy_no.alias("copy_no"))
     copies = materialize(copies.where(F.col("copy_no") <= count), "copies")
 
-    listed = materialize(_sorted_lists(copies, count), "lists")
-    members = listed.where("member").select(
+    listed = materialize(_sorted_lists(copies, count, hot), "lists")
+    members = listed.where(F.col("member")).select(
         *_LIST, "rank", F.struct("sample_id", *READING).alias("other")
     )
     around = F.sequence(F.col("rank") - (count - 1), F.col("rank") + count)
@@ -62,7 +63,7 @@ def _in_both_scopes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scope", F.explode(F.array(_own_scope(), F.lit("any"))))
 
 
-def _sorted_lists(copies: DataFrame, count: int) -> DataFrame:
+def _sorted_lists(copies: DataFrame, count: int, hot: HotKeys | None) -> DataFrame:
     """Samples as `member`s of lists in signal order, with each point slotted into those to search.
 
     `rank` is the number of the list's members up to and including the row.
@@ -72,7 +73,7 @@ def _sorted_lists(copies: DataFrame, count: int) -> DataFrame:
     points = copies.where(F.col("copy_no") == 1).withColumn("member", F.lit(False))
     probes = lookup(points, _lists_to_search(copies, count), _CELL, "inner")
     rows = _in_both_scopes(members).unionByName(probes)
-    in_order = Timeline.of(rows, _LIST, ["rssi", "member", "sample_id"])
+    in_order = Timeline.of(rows, _LIST, ["rssi", "member", "sample_id"], hot)
     return in_order.annotate(rank=running_sum(F.col("member").cast("int"))).rows
 
 
@@ -95,8 +96,8 @@ def _bands_in_reach(samples: DataFrame, count: int) -> DataFrame:
     most `MAX_RSSI`, so a band more than that many places beyond those is too far away.
     """
     reach = count + MAX_RSSI + 1
-    bands = Timeline.of(samples.select("zone", "band").distinct(), ["zone"], ["band"])
-    bands = bands.annotate(place=row_number()).rows.select("zone", "band", "place")
+    place = F.row_number().over(Window.partitionBy("zone").orderBy("band"))
+    bands = samples.select("zone", "band").distinct().withColumn("place", place)
     nearby = F.sequence(F.col("place") - reach, F.col("place") + reach)
     return (
         bands.withColumn("place", F.explode(nearby))

@@ -3,18 +3,23 @@
 Dropped rows do not move that anchor, so this is a recurrence that no window function expresses: of
 the times 0, 5 and 10 with a gap of 7.5, both 0 and 10 are kept.
 
-An ordinary key is folded in one array. A hot key may never pause for longer than the gap, so there
-is no place at which to cut it. Instead each span of time is summarised on its own as a few *links*:
-"if the walk enters this span at `start`, the last row that it keeps there is at `end`". A single
-row is a link from its time to itself, and a list of links is walked just like a list of rows. So
-the summaries are walked, or summarised again, and that tells every span where its walk begins.
+A row that follows a pause longer than the gap is always kept. So an ordinary key is cut into
+*bursts* at such pauses, and only the rows of one burst are ever folded together.
+
+A large key may never pause for that long, so there is no place at which to cut it. Instead each
+span of time is summarised on its own as a few *links*: "if the walk enters this span at `start`,
+the last row that it keeps there is at `end`". A single row is a link from its time to itself, and a
+list of links is walked just like a list of rows. So the summaries are walked, or summarised again,
+and that tells every span where its walk begins.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamtrace.functions.times import floor_to, from_micros, micros, to_micros
@@ -28,8 +33,8 @@ _FAN_IN = 32
 # In microseconds, a span that reaches beyond any timestamp.
 _ENDLESS = 2**60
 
-# Appending copies an array, so the fold collects its result in chunks of this many rows.
-_CHUNK = 256
+# A fold copies its state at every step, so it notes the kept rows as bits, this many to a long.
+_MASK_BITS = 63
 
 
 def debounce(
@@ -48,41 +53,64 @@ def debounce(
         hot = HotKeys.find(rows, [key])
     gap = micros(gap_seconds)
 
-    def instants(condition: Column) -> DataFrame:
-        return rows.where(condition).select(
-            F.col(key).alias("key"), to_micros(time).alias("start"), F.col(tie_break).alias("tie")
-        )
-
-    kept = _debounce_whole(instants(~hot.is_hot), gap)
-    if hot:
-        kept = kept.unionByName(_debounce_by_spans(instants(hot.is_hot), gap))
+    # Any large key could be a single burst, whether or not it is large for this input.
+    large = replace(hot, limit=hot_key_rows(rows.sparkSession))
+    ordinary, crowded = (
+        part.select(key, to_micros(time), tie_break).toDF("key", "start", "tie")
+        for part in large.split(rows)
+    )
+    kept = _debounce_bursts(ordinary, gap)
+    if large:
+        kept = kept.unionByName(_debounce_by_spans(crowded, gap))
     return kept.select(
         F.col("key").alias(key), from_micros("start").alias(time), F.col("tie").alias(tie_break)
     )
 
 
-def _debounce_whole(instants: DataFrame, gap: int) -> DataFrame:
-    """Fold each ordinary key's sorted rows. Every chunk begins with the anchor that it inherits."""
-    ordered = F.col("ordered")
-    first = F.slice(ordered, 1, 1)
+def _debounce_bursts(instants: DataFrame, gap: int) -> DataFrame:
+    """Cut each key at its pauses, and fold the bursts that last longer than the gap."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    paused = F.col("start") - F.lag("start").over(in_order) > gap
+    burst = F.col("burst")
+
+    def add_mask(state: Column, offset: Column) -> Column:
+        def keep_if_due(kept: Column, bit: Column) -> Column:
+            start = burst[offset + bit]["start"]
+            mask = kept["mask"] + F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+            moved = F.struct(start.alias("anchor"), mask.alias("mask"))
+            return F.when(start > kept["anchor"] + gap, moved).otherwise(kept)
+
+        return F.aggregate(
+            F.sequence(F.lit(0), F.least(F.size(burst) - offset, F.lit(_MASK_BITS)) - 1),
+            F.struct(state["anchor"].alias("anchor"), F.lit(0).cast("bigint").alias("mask")),
+            keep_if_due,
+            lambda kept: F.struct(
+                kept["anchor"].alias("anchor"),
+                F.concat(state["masks"], F.array(kept["mask"])).alias("masks"),
+            ),
+        )
 
-    def keep_if_due(kept: Column, position: Column) -> Column:
-        row = F.element_at(ordered, position)
-        due = row["start"] > F.element_at(kept, -1)["start"] + gap
-        return F.when(due, F.concat(kept, F.array(row))).otherwise(kept)
+    nothing_kept = F.struct(
+        (burst[0]["start"] - gap - 1).alias("anchor"),
+        F.array().cast("array<bigint>").alias("masks"),
+    )
+    offsets = F.sequence(F.lit(0), F.size(burst) - 1, F.lit(_MASK_BITS))
+    is_brief = F.element_at(burst, -1)["start"] - burst[0]["start"] <= gap
+    masks = F.when(is_brief, F.array(F.lit(1))).otherwise(
+        F.aggregate(offsets, nothing_kept, add_mask)["masks"]
+    )
 
-    def add_chunk(chunks: Column, offset: Column) -> Column:
-        anchor = F.slice(F.element_at(chunks, -1), -1, 1)
-        positions = F.sequence(offset, F.least(offset + (_CHUNK - 1), F.size(ordered)))
-        return F.concat(chunks, F.array(F.aggregate(positions, anchor, keep_if_due)))
+    def is_kept(_: Column, position: Column) -> Column:
+        mask = F.col("masks")[(position / _MASK_BITS).cast("int")]
+        return F.getbit(mask, position % _MASK_BITS) == 1
 
-    offsets = F.sequence(F.lit(1), F.size(ordered), F.lit(_CHUNK))
-    chunks = F.aggregate(offsets, F.array(first), add_chunk)
-    without_anchors = F.transform(chunks, lambda chunk: F.slice(chunk, 2, _CHUNK))
     return (
-        instants.groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "tie"))).alias("ordered"))
-        .select("key", F.inline(F.concat(first, F.flatten(without_anchors))))
+        instants.withColumn("paused", paused)
+        .withColumn("burst_no", F.count_if("paused").over(in_order))
+        .groupBy("key", "burst_no")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "tie"))).alias("burst"))
+        .select("key", "burst", F.explode(F.array(masks)).alias("masks"))
+        .select("key", F.inline(F.filter(burst, is_kept)))
     )
 
 

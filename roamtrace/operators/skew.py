@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamtrace.storage.scratch import materialize
@@ -13,14 +13,9 @@ from roamtrace.storage.scratch import materialize
 HOT_KEY_ROWS_SETTING = "spark.roamtrace.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
 
-# A key of this many times the setting is split however large the tasks are. That bounds the memory
-# of the steps which hold an ordinary key in one array.
+# A key of this many times the setting is split however large the tasks are.
 _ALWAYS_HOT_FACTOR = 5
 
-# Only the largest keys are singled out. Any further one holds at most 0.01% of all rows, so it is
-# no straggler, and is processed whole like every ordinary key.
-_MAX_HOT_KEYS = 10_000
-
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is never worth spreading over several tasks."""
@@ -35,52 +30,53 @@ def shuffle_partitions(spark: SparkSession) -> int:
 class HotKeys:
     """The values of a key that have more than `limit` rows; false if there are none.
 
-    `sizes` has their row counts by hash. Which rows count as hot changes only how work is laid out,
-    never a result, so a collision does no harm.
+    Which rows count as hot changes only how work is laid out, never a result, so keys are known by
+    their hashes alone.
+
+    Attributes:
+        sizes: A stored table of `key_hash` and `n` for every key with more than `hot_key_rows`.
+        largest: The rows of the largest key.
+        large_rows: The rows of all keys in `sizes`.
     """
 
     key: tuple[str, ...]
     limit: int
-    sizes: Mapping[int, int]
+    sizes: DataFrame | None
+    largest: int
+    large_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
-        """The keys that hold over two tasks' share of the rows. This runs one job over the key."""
+        """The keys that hold over two tasks' share of the rows.
+
+        This reads the key once, and a second time if any value is large.
+        """
         at_least = hot_key_rows(rows.sparkSession)
-        sizes, other_rows = _large_keys(rows, key, at_least)
-        share = (sum(sizes.values()) + other_rows) // shuffle_partitions(rows.sparkSession)
+        counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).agg(F.count("*").alias("n"))
+        is_large = F.col("n") > at_least
+        summary = counts.agg(F.sum("n"), F.max("n"), F.sum(F.when(is_large, F.col("n")))).first()
+        all_rows, largest, large_rows = (value or 0 for value in summary)
+        share = all_rows // shuffle_partitions(rows.sparkSession)
         limit = min(max(2 * share, at_least), _ALWAYS_HOT_FACTOR * at_least)
-        return cls(tuple(key), limit, {value: n for value, n in sizes.items() if n > limit})
+        sizes = materialize(counts.where(is_large), "large-keys") if large_rows else None
+        return cls(tuple(key), limit, sizes, largest, large_rows)
 
     def among(self, rows: DataFrame) -> HotKeys:
         """Those of these keys that are still hot in a reduced set of rows."""
         if not self:
             return self
-        return replace(self, sizes=_large_keys(rows.where(self.is_hot), self.key, self.limit)[0])
+        return replace(HotKeys.find(self.split(rows)[1], self.key), limit=self.limit)
 
     def __bool__(self) -> bool:
-        return bool(self.sizes)
-
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row has one of these keys."""
-        columns = ", ".join(f"`{name}`" for name in self.key)
-        hashes = ", ".join(f"{value}L" for value in self.sizes)
-        return F.expr(f"xxhash64({columns}) IN ({hashes})") if self else F.lit(False)
-
-
-def _large_keys(rows: DataFrame, key: Sequence[str], above: int) -> tuple[dict[int, int], int]:
-    """The sizes of the keys with more than `above` rows, by hash, and the total of the others."""
-    largest = (
-        rows.groupBy(F.xxhash64(*key).alias("key_hash"))
-        .agg(F.count("*").alias("n"))
-        .groupBy(F.when(F.col("n") > above, F.col("key_hash")))
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"))
-        .take(_MAX_HOT_KEYS)
-    )
-    sizes = dict(largest)
-    return sizes, sizes.pop(None, 0)
+        return self.largest > self.limit
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        if not self:
+            return rows, rows.limit(0)
+        hot = self.sizes.where(F.col("n") > self.limit).select("key_hash")
+        listed = F.xxhash64(*self.key) == F.col("key_hash")
+        return rows.join(hot, listed, "left_anti"), rows.join(hot, listed, "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

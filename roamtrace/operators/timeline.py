@@ -126,10 +126,10 @@ class Timeline:
         """Lay `rows` out in blocks. Unless `hot` is given, they are read once more to find it."""
         if hot is None:
             hot = HotKeys.find(rows, key)
-        laid_out = rows.where(~hot.is_hot).withColumn(BLOCK, F.lit(0))
+        ordinary, crowded = hot.split(rows)
+        laid_out = ordinary.withColumn(BLOCK, F.lit(0))
         if hot:
-            blocks = _cut_into_blocks(rows.where(hot.is_hot), [*key, *order], hot)
-            laid_out = laid_out.unionByName(blocks)
+            laid_out = laid_out.unionByName(_cut_into_blocks(crowded, [*key, *order], hot))
         return cls(laid_out, tuple(key), tuple(order), split=bool(hot))
 
     @property
@@ -142,7 +142,7 @@ class Timeline:
         """Apply a step that keeps the key, order and block columns as they are."""
         return replace(self, rows=step(self.rows))
 
-    def where(self, condition: Column | str) -> Timeline:
+    def where(self, condition: Column) -> Timeline:
         return self.transform(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Timeline:
@@ -188,7 +188,7 @@ class Timeline:
 
 def _cut_into_blocks(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> DataFrame:
     """Sort the hot rows across the cluster, and number each run of a block's size from 1."""
-    size = max(hot_key_rows(rows.sparkSession) // 8, sum(hot.sizes.values()) // _MAX_BLOCKS, 1)
+    size = max(hot_key_rows(rows.sparkSession) // 8, hot.large_rows // _MAX_BLOCKS, 1)
     number = F.call_function("div", F.monotonically_increasing_id(), F.lit(size)) + 1
     # Every job samples the bounds of a sort anew, so the numbers must be stored to stay the same.
     return materialize(rows.orderBy(*order).withColumn(BLOCK, number), "blocks")

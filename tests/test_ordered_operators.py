@@ -18,7 +18,7 @@ from roamtrace.operators import timeline
 from roamtrace.operators.asof import asof_join
 from roamtrace.operators.median import exact_median
 from roamtrace.operators.runs import block_paths, merge_paths
-from roamtrace.operators.skew import HOT_KEY_ROWS_SETTING
+from roamtrace.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
 from roamtrace.operators.timeline import BLOCK, Timeline
 from tests.comparing import rows_of
 from tests.made_up import frame, local
@@ -78,6 +78,12 @@ def test_a_hot_key_is_cut_evenly_even_within_one_instant(spark, rows, split_hot_
     assert sizes["warm", 0] == 30
 
 
+def test_any_number_of_keys_can_be_hot(spark, configure):
+    configure(HOT_KEY_ROWS_SETTING, 1)
+    rows = spark.range(6 * 12_000 + 5).select(F.floor(F.col("id") / 6).alias("key"))
+    assert [part.count() for part in HotKeys.find(rows, ["key"]).split(rows)] == [5, 72_000]
+
+
 def test_asof_join_includes_marks_of_the_same_instant(spark, rows, layout):
     marks = [("hot", 10, "early"), ("hot", 50, "tied"), ("warm", 0, "only"), ("gone", 0, "unused")]
     marked = frame(spark, marks, "key string, time bigint, mark string")

@@ -21,9 +21,8 @@ from roamtrace.config import (
 # Letters and digits of any script, since host names may be Korean.
 _WORD = r"\p{L}\p{N}_"
 
-# The line format: each field is group 1 of its pattern's first match. The calendar's two ends are
-# no real dates, and could not be shifted to local time.
-_UTC_TIME = r"\A(?!0000|9999-12-31)(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6})\+00:00"
+# The line format: each field is group 1 of its pattern's first match. There is no year 0.
+_UTC_TIME = r"\A(?!0000)(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6})\+00:00"
 _AP_AFTER_PREFIX = rf"_[{_WORD}]+_(ap\d+)"
 _EVENT_TYPE = rf"type=([{_WORD}]+)"
 _CLIENT_MAC = rf"client_mac='([{_WORD}:]+)'"
@@ -43,11 +42,22 @@ def _first_match(line: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
 
 
+def _local_time(line: Column, rules: SiteRules) -> Column:
+    """The line's time on the site's clock; null if that lies outside the years 1 to 9999."""
+    utc_time = _first_match(line, _UTC_TIME).try_cast("timestamp_ntz")
+    shifted = F.timestamp_add("MICROSECOND", F.lit(rules.utc_offset_micros), utc_time)
+    # Clamping mentions the time only once, so the pattern is not run a second time.
+    if rules.utc_offset_micros >= 0:
+        too_late = F.lit("10000-01-01").cast("timestamp_ntz")
+        return F.nullif(F.least(shifted, too_late), too_late)
+    too_early = F.lit("0000-12-31 23:59:59.999999").cast("timestamp_ntz")
+    return F.nullif(F.greatest(shifted, too_early), too_early)
+
+
 def line_fields(line: Column, rules: SiteRules) -> dict[str, Column]:
     """The eight fields of a line by name. Each is found on its own and is null if damaged."""
-    utc_time = _first_match(line, _UTC_TIME).try_cast("timestamp_ntz")
     return {
-        "local_time": F.timestamp_add("MICROSECOND", F.lit(rules.utc_offset_micros), utc_time),
+        "local_time": _local_time(line, rules),
         "ap_name": _first_match(line, re.escape(rules.host_prefix) + _AP_AFTER_PREFIX),
         "event_type": _first_match(line, _EVENT_TYPE),
         "client_mac": _first_match(line, _CLIENT_MAC),

@@ -19,12 +19,13 @@ _STRICT_JSON = {
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add `readable`, and `streams`, which is null for all but complete, valid responses."""
     # `from_json` ignores whatever follows the first value. A field after the body is reached only
-    # if nothing does.
+    # if nothing does, or if what follows looks like further fields, which a list has no room for.
     wrapped = F.concat(F.lit('{"response":'), "body", F.lit(',"whole":true}'))
     schema = f"response {_RESPONSE}, whole boolean, damage string"
     parsed = F.from_json(wrapped, schema, _STRICT_JSON)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
     readable = F.isnotnull("parsed.whole") & F.isnull("parsed.damage")
-    return computed_once(pages, parsed=parsed).select(
+    return computed_once(pages, parsed=F.when(is_one_value, parsed)).select(
         *pages.columns,
         readable.alias("readable"),
         F.when(readable, F.col("parsed.response.data.result")).alias("streams"),

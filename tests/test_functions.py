@@ -29,6 +29,8 @@ FIELD_CASES = {
         "2024-03-05T24:00:00.0+00:00": None,
         "2024-03-05T23:59:60.0+00:00": None,
         "0000-03-05T01:02:03.1+00:00": None,
+        "9999-12-31T14:59:59.999999+00:00": dt.datetime.max,
+        "9999-12-31T15:00:00.0+00:00": None,
         "9999-12-31T23:00:00.0+00:00": None,
         " 2024-03-05T01:02:03.1+00:00": None,
         "x\n2024-03-05T01:02:03.1+00:00": None,

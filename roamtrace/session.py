@@ -1,9 +1,13 @@
-"""The Spark session that the command line jobs run in."""
+"""The Spark session that the jobs run in, and its shared folder."""
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
+from roamtrace.storage.files import Location
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next step its partitioning.
@@ -22,3 +26,20 @@ SETTINGS = {
 def build_session(app_name: str = "roamtrace") -> SparkSession:
     """Get a session. Master, sizing and `spark.checkpoint.dir` come from Spark's configuration."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that all executors share, as named by `spark.checkpoint.dir`.
+
+    A cluster has to name one. A local session that does not is given a temporary folder of its
+    own, which is removed when it ends.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    own = Location(spark, tempfile.gettempdir()).unique_child("roamtrace").make_folder()
+    own.discard_at_exit()
+    context.setCheckpointDir(own.path)
+    return context.getCheckpointDir()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,6 +14,12 @@ from pyspark.sql import SparkSession
 
 _made_in_this_run: set[str] = set()
 
+_REPLACED = "_replaced"
+_INCOMING = "incoming-"
+
+# Keeps one thread from taking the swap of another for one that was interrupted.
+_swapping = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -24,6 +31,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self._hadoop_path.getParent().toString() or ".")
@@ -78,11 +89,21 @@ class Location:
     def write_text(self, text: str) -> None:
         """Put a UTF-8 file here in one step, so that no reader ever sees a part of it."""
         with self.drafted() as draft:
-            stream = self._file_system.create(draft._hadoop_path)
-            try:
-                stream.write(text.encode("utf-8"))
-            finally:
-                stream.close()
+            draft.write_pieces([text])
+
+    def write_pieces(self, pieces: Iterable[str]) -> None:
+        """Write a new UTF-8 file piece by piece."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            for piece in pieces:
+                stream.write(piece.encode("utf-8"))
+        finally:
+            stream.close()
+
+    def touch(self) -> None:
+        """Give this file a modification time that is later than any given before."""
+        time.sleep(0.001)
+        self._file_system.setTimes(self._hadoop_path, time.time_ns() // 1_000_000, -1)
 
     @contextmanager
     def drafted(self) -> Iterator[Location]:
@@ -98,12 +119,30 @@ class Location:
         """Move a finished file or folder here.
 
         Whatever was here is not this run's to delete. It is kept in the folder `_replaced` beside
-        it, which Spark does not read, until the site's retention policy decides about it.
+        it, which Spark does not read, until the site's retention policy decides about it. The new
+        version waits there too while the old one is moved, so that `recover` can finish the swap.
         """
+        self.parent.recover()
+        if self.exists():
+            incoming = (self.parent / _REPLACED).make_folder() / f"{_INCOMING}{self.name}"
+            with _swapping:
+                finished._move_to(incoming)
+                self._finish_swap(incoming)
+        else:
+            finished._move_to(self)
+
+    def recover(self) -> None:
+        """Finish the swaps in this folder that a stopped run left half done."""
+        waiting = (self / _REPLACED / f"{_INCOMING}*")._hadoop_path
+        with _swapping:
+            for status in self._file_system.globStatus(waiting) or []:
+                name = status.getPath().getName()
+                (self / name.removeprefix(_INCOMING))._finish_swap(self / _REPLACED / name)
+
+    def _finish_swap(self, incoming: Location) -> None:
         if self.exists():
-            kept = (self.parent / "_replaced").make_folder()
-            self._move_to(kept / f"{time.time_ns()}-{self._hadoop_path.getName()}")
-        finished._move_to(self)
+            self._move_to(incoming.parent / f"{time.time_ns()}-{self.name}")
+        incoming._move_to(self)
 
     def _move_to(self, target: Location) -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

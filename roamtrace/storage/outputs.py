@@ -27,10 +27,15 @@ class OutputFolder:
         return Location(self.spark, self.root) / name
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet((self / table).path)
+        """The stored table, once any replacement that a stopped run left half done is finished."""
+        location = self / table
+        location.parent.recover()
+        location.recover()
+        return self.spark.read.schema(schema).parquet(location.path)
 
     def create_if_missing(self, table: str, rows: DataFrame, partition_by: str) -> None:
         """Start a table with `rows`. It appears complete or not at all."""
+        (self / table).parent.recover()
         if not (self / table).exists():
             with (self / table).drafted() as draft:
                 rows.write.parquet(draft.path, partitionBy=partition_by)
@@ -42,7 +47,7 @@ class OutputFolder:
         """Write `rows` as the whole table, and return the stored rows."""
         with (self / table).drafted() as draft:
             rows.write.parquet(draft.path)
-        return self.read(table, rows.schema)
+        return self.spark.read.schema(rows.schema).parquet((self / table).path)
 
     def replace_partition(
         self, table: str, rows: DataFrame, column: str, value: dt.date | int

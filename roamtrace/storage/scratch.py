@@ -7,35 +7,32 @@ true size when it decides whether to broadcast it.
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roamtrace.session import checkpoint_folder
 from roamtrace.storage.files import Location
 
-# With small row groups, what one task wrote can be shared out among several readers.
-FINELY_SPLITTABLE = {"parquet.block.size": str(4 * 2**20)}
+ROW_GROUP_SETTING = "spark.roamtrace.scratchRowGroupBytes"
 
 _scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_root(spark: SparkSession) -> Location:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="roamtrace-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+def row_group_bytes(spark: SparkSession) -> int:
+    """How large the row groups of intermediate tables are; 16 MB unless the session says otherwise.
+
+    The smaller they are, the more readers can share out what one task wrote.
+    """
+    return int(spark.conf.get(ROW_GROUP_SETTING, str(16 * 2**20)))
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder that lasts until the application or the `scratch_scope` ends."""
-    folder = _shared_root(spark).unique_child(f"roamtrace-{name}").make_folder()
+    root = Location(spark, checkpoint_folder(spark))
+    folder = root.unique_child(f"roamtrace-{name}").make_folder()
     folder.discard_at_exit()
     if (made_in_scope := _scope.get()) is not None:
         made_in_scope.append(folder)
@@ -46,7 +43,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` now, and return them as a table without lineage."""
     spark = rows.sparkSession
     path = scratch_folder(spark, name)
-    rows.write.options(**FINELY_SPLITTABLE).parquet(path, mode="append")
+    rows.write.option("parquet.block.size", row_group_bytes(spark)).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

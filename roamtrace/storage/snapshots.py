@@ -7,15 +7,18 @@ has been put there. Readers take the newest committed folder. One job writes at
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roamtrace.storage.files import Location
 from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize
 
 _PREFIX = "snapshot-"
 _COMMIT_FILE = "_COMMITTED.json"
@@ -68,3 +71,59 @@ class Snapshots:
         (folder / _COMMIT_FILE).write_text(json.dumps(draft.notes, ensure_ascii=False))
         for name in earlier[:-1]:
             (root / name).discard()
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table in which the rows of some keys are replaced without rewriting those of the others.
+
+    Each change is a *layer*: a folder with the changed keys and their new rows. A version of the
+    table is the list of its layers' names, which a snapshot keeps in its notes. When there are
+    `max_layers`, the next change merges them into one.
+    """
+
+    root: Location
+    key: str
+    schema: str
+    max_layers: int = 16
+
+    def read(self, layers: Sequence[str]) -> DataFrame:
+        """For each key, the rows of the last layer that changed it."""
+        spark = self.root.spark
+        if not layers:
+            return spark.createDataFrame([], self.schema)
+        parts = [spark.read.schema(self.schema).parquet(f"{self.root.path}/{n}/rows") for n in layers]
+        if len(layers) == 1:
+            return parts[0]
+        key_reader = spark.read.schema(parts[0].select(self.key).schema)
+        changes = [
+            key_reader.parquet(f"{self.root.path}/{name}/keys").withColumn("_changed", F.lit(number))
+            for number, name in enumerate(layers[1:], start=1)
+        ]
+        last_changes = reduce(DataFrame.union, changes).groupBy(self.key).agg(
+            F.max("_changed").alias("_changed")
+        )
+        numbered = [part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts)]
+        return (
+            reduce(DataFrame.union, numbered)
+            .join(materialize(last_changes, "changes"), self.key, "left")
+            .where(F.col("_layer") == F.coalesce("_changed", F.lit(0)))
+            .select(*parts[0].columns)
+        )
+
+    def replace_keys(self, layers: Sequence[str], keys: DataFrame, rows: DataFrame) -> list[str]:
+        """Write the version in which `rows` are all that `keys` have, and return its layers."""
+        layer = self.root.unique_child("layer")
+        if not layers:
+            rows.write.parquet(f"{layer.path}/rows")
+        elif len(layers) < self.max_layers:
+            rows.write.parquet(f"{layer.path}/rows")
+            keys.select(self.key).write.parquet(f"{layer.path}/keys")
+        else:
+            unchanged = self.read(layers).join(keys, self.key, "left_anti")
+            rows.unionByName(unchanged).write.parquet(f"{layer.path}/rows")
+            # The merged layers stay for those still reading them; this run's older ones go.
+            for name in set(self.root.child_names()) - {*layers, layer.name}:
+                (self.root / name).discard()
+            layers = []
+        return [*layers, layer.name]

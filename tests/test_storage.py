@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roamtrace.concurrency import run_together
 from roamtrace.storage.files import Location
 from roamtrace.storage.outputs import OutputFolder
 from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
-from roamtrace.storage.snapshots import Snapshots
+from roamtrace.storage.snapshots import LayeredTable, Snapshots
+from tests.comparing import rows_of
+from tests.made_up import frame
 
 
 def test_a_path_from_outside_is_never_discarded(spark, tmp_path):
@@ -22,7 +25,7 @@ def test_a_table_is_replaced_only_by_a_complete_one_and_is_kept(spark, tmp_path)
     folder = OutputFolder(spark, str(tmp_path))
     folder.replace("numbers", spark.range(1))
     with pytest.raises(Exception, match="stopped"):
-        folder.replace("numbers", spark.range(2).where("raise_error('stopped') IS NULL"))
+        folder.replace("numbers", spark.range(2).where(F.raise_error("stopped").isNull()))
     assert folder.read("numbers", "id bigint").count() == 1
 
     assert folder.replace("numbers", spark.range(3)).count() == 3
@@ -66,3 +69,27 @@ def test_a_run_keeps_two_snapshots_and_those_of_earlier_runs(spark, tmp_path):
         with Snapshots(spark, str(tmp_path)).publish(step=step):
             pass
     assert sorted(int(path.name.split("-")[1]) for path in tmp_path.iterdir()) == [1, 5, 6]
+
+
+@pytest.mark.parametrize("moves_done", [1, 2])
+def test_an_interrupted_swap_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, moves_done):
+    folder = OutputFolder(spark, str(tmp_path))
+    folder.replace_partition("numbers", spark.range(1), "day", 1)
+    moves = [Location._move_to] * moves_done
+    with monkeypatch.context() as patched, pytest.raises(IndexError):
+        patched.setattr(Location, "_move_to", lambda source, target: moves.pop()(source, target))
+        folder.replace_partition("numbers", spark.range(3), "day", 1)
+    assert folder.read("numbers", "id bigint").count() == 3
+
+
+def test_layers_replace_and_delete_keys_and_are_merged(spark, tmp_path):
+    table = LayeredTable(Location(spark, str(tmp_path)), "key", "key string, n int", max_layers=3)
+    layers, expected = [], {}
+    changes = [{"a": [1, 2], "b": [3]}, {"a": [4]}, {"b": [], "a": [5]}, {"c": [6]}, {}, {"b": [7]}, {}]
+    for change in changes:
+        rows = [(key, n) for key, values in change.items() for n in values]
+        keys = frame(spark, change, "key string")
+        layers = table.replace_keys(layers, keys, frame(spark, rows, table.schema))
+        expected |= change
+        assert rows_of(table.read(layers)) == [(k, n) for k in sorted(expected) for n in expected[k]]
+    assert (len(layers), len(list(tmp_path.iterdir()))) == (1, 4)

@@ -32,30 +32,28 @@ def impossible_moves(routes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def walks_between_zones(links: DataFrame) -> DataFrame:
-    """The `shortest_walks` through the floor plan."""
-    return shortest_walks(links.withColumnsRenamed({"from_zone": "source", "to_zone": "target"}))
-
-
 def repair_paths(flows: DataFrame, links: DataFrame) -> DataFrame:
     """Fill each jump in a path with the shortest way through the floor plan.
 
     Adds `repaired_flow`, the number of zones `inserted`, and the number of jumps that stay because
-    their destination is `unreachable`. Visits without a path are left out.
+    their destination is `unreachable`. Visits without a path are left out. `flows` is read three
+    times and should be stored.
     """
 
     def move(origin: Column, destination: Column) -> Column:
         return F.when(origin != destination, F.concat(origin, F.lit("→"), destination))
 
-    ways = walks_between_zones(links).select(
-        move(F.col("source"), F.col("target")).alias("key"), F.col("via").alias("value")
-    )
     arrivals = F.transform("codes", lambda code, index: move(F.get("codes", index - 1), code))
     paths = (
         flows.where(F.isnotnull("zone_flow"))
         .withColumn("codes", split_path("zone_flow"))
         .withColumn("arrivals", arrivals)
     )
+    as_edges = [F.col("from_zone").alias("source"), F.col("to_zone").alias("target")]
+    made_moves = moves(paths.select("codes").distinct()).select(*as_edges)
+    ways = shortest_walks(links.select(*as_edges), made_moves).select(
+        move(F.col("source"), F.col("target")).alias("key"), F.col("via").alias("value")
+    )
     stretches = F.zip_with(
         "ways", "codes", lambda way, code: F.concat(F.coalesce(way, F.array()), F.array(code))
     )

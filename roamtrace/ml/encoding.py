@@ -19,6 +19,7 @@ class ReadingEncoder:
 
     @classmethod
     def fit(cls, samples: DataFrame) -> ReadingEncoder:
+        """Learn the names of the access points; see `sorted_values` for how many there may be."""
         return cls(sorted_values(samples, "ap_name"))
 
     def features(self, reading: Column | None = None) -> Column:

@@ -3,7 +3,13 @@
 Judging each event on its own lets a stray connection put a far-away zone into the path. Here a
 visit is a hidden Markov model over the zones. Labelled samples say what a reading suggests, the
 floor plan and the clock say which moves are plausible, and the Viterbi algorithm finds the
-sequence that fits all of it best.
+sequence that fits all of its events best.
+
+A long visit is cut into blocks, which are decoded side by side. Each block then takes over the
+scores with which the one before it ended, and the zone from which the one after it is entered, and
+is decoded again if those have changed. When nothing changes, the result is that of decoding the
+visit in one piece. This takes few rounds, since scores soon forget how a block began (Maleki,
+Musuvathi and Mytkowicz, "Parallelizing Dynamic Programming Through Rank Convergence", 2014).
 """
 
 from __future__ import annotations
@@ -16,18 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamtrace.analytics.floor_plan import repair_paths, walks_between_zones
+from roamtrace.analytics.floor_plan import repair_paths
 from roamtrace.functions.paths import path_piece, piece_text, without_repeats
-from roamtrace.functions.times import as_seconds, floor_to, micros, to_micros
+from roamtrace.functions.times import seconds_between
 from roamtrace.operators.domains import sorted_values
 from roamtrace.operators.runs import merge_paths
-from roamtrace.operators.skew import lookup
-from roamtrace.operators.timeline import BLOCK
+from roamtrace.operators.timeline import BLOCK, Timeline, previous_row, row_number, total
+from roamtrace.plans.events import EVENT_ORDER
 from roamtrace.plans.sessions import FLOW_KEY, flow_name
 from roamtrace.storage.scratch import materialize
 
-# The work per step, and the table of distances that every task gets, grow with its square.
-_MAX_ZONES = 500
+_BLOCK_KEY = [*FLOW_KEY, BLOCK]
 
 
 @dataclass(frozen=True)
@@ -35,18 +40,15 @@ class WalkModel:
     """The assumptions about people and radios.
 
     Attributes:
-        step_seconds: Events this close together are pooled into one step. That bounds the steps
-            of a visit by its length, however many events it has.
-        move_share: The chance that the next step is in another zone, given enough time. It
+        move_share: The chance that the next event is in another zone, given enough time. It
             depends on how often a site's devices reconnect, so by default it is fitted.
         crossing_seconds: How long it typically takes to walk through a zone.
-        unseen_crossing: The chance of crossing a zone without an event, given enough time.
+        unseen_crossing: The chance that a move crosses zones without an event, given enough time.
         stray_share: The share of readings that say nothing about where the device is.
         signal_bin: The width of the signal ranges that samples are counted in.
         prior_samples: How many samples a range needs to outweigh its access point as a whole.
     """
 
-    step_seconds: float = 10
     move_share: float | None = None
     crossing_seconds: float = 12
     unseen_crossing: float = 0.1
@@ -55,16 +57,36 @@ class WalkModel:
     prior_samples: float = 3
 
     def had_time(self, pauses: np.ndarray) -> np.ndarray:
-        """For each pause in seconds, the chance that it was long enough to cross a zone."""
-        return -np.expm1(-pauses / self.crossing_seconds)
+        """For each pause in seconds, the chance that it was long enough to cross a zone.
+
+        Clocks differ a little, so no pause counts as less than a second.
+        """
+        return -np.expm1(-np.maximum(pauses, 1) / self.crossing_seconds)
+
+    def log_chances(self, pauses: np.ndarray, zone_count: int) -> np.ndarray:
+        """For each pause, those of staying, of going next door, and of turning up in any one zone."""
+        had_time = self.had_time(pauses)
+        moves = self.move_share * had_time
+        return _exact_log([1 - moves, moves, moves * had_time * self.unseen_crossing / zone_count])
+
+
+def _exact_log(chances: Sequence) -> np.ndarray:
+    """Logarithms rounded to binary fractions, whose sums do not depend on the order of adding."""
+    return np.round(np.log(chances) * 2**20) / 2**20
 
-    def log_transitions(self, pauses: np.ndarray, doors: np.ndarray) -> np.ndarray:
-        """For each pause in seconds, the log chance of each move; `doors` is how many it passes."""
-        had_time = self.had_time(pauses)[:, None, None]
-        moves, unseen = self.move_share * had_time, self.unseen_crossing * had_time
-        exits = np.maximum((doors == 1).sum(axis=1, keepdims=True), 1)
-        moving = np.log(moves / exits) + (doors - 1) * np.log(unseen)
-        return np.where(doors == 0, np.log1p(-moves), moving)
+
+@dataclass(frozen=True)
+class FloorPlan:
+    """The doors between numbered zones, in the order of the zone that they lead to."""
+
+    zone_count: int
+    sources: np.ndarray
+    targets: np.ndarray
+
+    @property
+    def shares(self) -> np.ndarray:
+        """The chance of each door among those of the zone that it leaves."""
+        return 1 / np.bincount(self.sources, minlength=self.zone_count)[self.sources]
 
 
 def smooth_tracks(
@@ -73,175 +95,255 @@ def smooth_tracks(
     zones: DataFrame,
     links: DataFrame,
     model: WalkModel = WalkModel(),
+    block_cells: int = 2**15,
 ) -> DataFrame:
-    """One row per visit with its `raw_flow`, judged step by step, and its `smoothed_flow`.
+    """One row per visit with its `raw_flow`, judged event by event, and its `smoothed_flow`.
 
-    `overruled_steps` of its `steps` were moved to another zone, and `inserted` zones were added
-    because the way leads through them. Events at access points without valid samples play no part.
+    `overruled_steps` of its `steps`, the events, were moved to another zone. `inserted` zones were
+    added because the way leads through them, and `unreachable` moves have no way at all. An event
+    at an access point without samples fits every zone equally, and is not part of the `raw_flow`.
+    A block holds `block_cells` events times zones; the result does not depend on that.
     """
-    codes = sorted_values(zones, "zone", _MAX_ZONES)
-    doors = _doors_between(codes, links)
-    evidence = _with_evidence(flow_events, samples, codes, model)
-    tracks = materialize(_tracks(evidence, len(codes), model), "tracks")
-    if model.move_share is None:
-        model = replace(model, move_share=_fit_move_share(tracks, doors, model))
-
-    @F.arrow_udf("array<int>")
-    def decode(batch: pa.Array) -> pa.Array:
-        return _viterbi(batch, doors, model)
-
-    def spelt(states: str) -> Column:
-        names = F.transform(without_repeats(F.col(states)), lambda i: F.get(F.lit(list(codes)), i))
-        return path_piece(names)
+    codes = sorted_values(zones, "zone")
+    if not codes:
+        raise ValueError("There are no zones to place the visits in")
+    listed = F.lit(list(codes))
+    numbers = [F.array_position(listed, F.col(end)) - 1 for end in ("to_zone", "from_zone")]
+    doors = (
+        links.select(*numbers)
+        .toDF("target", "source")
+        .where((F.least("source", "target") >= 0) & (F.col("source") != F.col("target")))
+        .distinct()
+    )
+    targets, sources = np.array(sorted(doors.collect()), int).reshape(-1, 2).T
+    plan = FloorPlan(len(codes), sources, targets)
 
-    best_alone = F.transform(
-        "track.evidence", lambda logs: (F.array_position(logs, F.array_max(logs)) - 1).cast("int")
+    blocks = _blocks(flow_events, samples, codes, model, max(block_cells // len(codes), 1))
+    if model.move_share is None:
+        model = replace(model, move_share=_fit_move_share(blocks, plan, model))
+
+    def spelt(states: Column) -> Column:
+        names = F.transform(without_repeats(states), lambda state: F.get(listed, state))
+        return F.when(F.size(states) > 0, path_piece(names))
+
+    overruled = F.filter(F.zip_with("raw", "likeliest", lambda a, b: a != b), lambda differs: differs)
+    pieces = _decode_blocks(blocks, plan, model).withColumns(
+        {
+            "steps": F.size("raw"),
+            "overruled_steps": F.size(overruled),
+            "raw": F.array_compact("raw"),
+        }
     )
-    paths = ("raw", "likeliest")
-    overruled = F.filter(F.arrays_zip(*paths), lambda step: step["raw"] != step["likeliest"])
-    days = (
-        tracks.withColumns({"raw": best_alone, "likeliest": decode("track")})
-        .withColumns({"steps": F.size("raw"), "overruled_steps": F.size(overruled)})
-        .withColumns({name: spelt(name) for name in paths})
+    visits = merge_paths(
+        pieces.withColumns({name: spelt(F.col(name)) for name in ("raw", "likeliest")}),
+        FLOW_KEY,
+        ("raw", "likeliest"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("steps").alias("steps"),
+        F.sum("overruled_steps").alias("overruled_steps"),
+    ).select(
+        flow_name(),
+        "user_id",
+        "start_time",
+        "end_time",
+        "steps",
+        "overruled_steps",
+        piece_text(F.col("raw")).alias("raw_flow"),
+        piece_text(F.col("likeliest")).alias("zone_flow"),
     )
-    counts = (F.sum(name).alias(name) for name in ("steps", "overruled_steps"))
-    visits = (
-        merge_paths(days, FLOW_KEY, paths, *_time_bounds("start_time", "end_time"), *counts)
-        .where(F.col("end_time") > F.col("start_time"))
-        .select(
-            flow_name(),
-            "user_id",
-            "start_time",
-            "end_time",
-            "steps",
-            "overruled_steps",
-            piece_text(F.col("raw")).alias("raw_flow"),
-            piece_text(F.col("likeliest")).alias("zone_flow"),
-        )
-    )
-    walkable = repair_paths(visits, links).withColumnRenamed("repaired_flow", "smoothed_flow")
-    return walkable.drop("zone_flow", "unreachable")
-
+    walkable = repair_paths(materialize(visits, "visits"), links)
+    return walkable.withColumnRenamed("repaired_flow", "smoothed_flow").drop("zone_flow")
 
-def _doors_between(codes: Sequence[str], links: DataFrame) -> np.ndarray:
-    """The number of doors on the way from each zone to each other; very many if there is no way."""
-    doors = np.full((len(codes), len(codes)), float(len(codes)))
-    np.fill_diagonal(doors, 0)
-    index = {code: position for position, code in enumerate(codes)}
-    listed = F.col("source").isin(*codes) & F.col("target").isin(*codes)
-    walks = walks_between_zones(links).where(listed).select("source", "target", F.size("via"))
-    for source, target, zones_between in walks.collect():
-        doors[index[source], index[target]] = zones_between + 1
-    return doors
 
-
-def _with_evidence(
-    events: DataFrame, samples: DataFrame, codes: Sequence[str], model: WalkModel
+def _blocks(
+    events: DataFrame, samples: DataFrame, codes: Sequence[str], model: WalkModel, block_steps: int
 ) -> DataFrame:
-    """Add `evidence`: for each zone, the log chance that such a reading was taken there."""
-    signal_range = F.floor(F.col("rssi") / model.signal_bin).alias("signal_range")
-    counts = F.array(*(F.count_if(F.col("zone") == code) for code in codes))
-    counts = counts.cast("array<bigint>").alias("counts")
+    """Per visit and block, its `track`: each event's `pause` and its `chances` for every zone."""
+    signal_range = F.floor(F.least("rssi", F.lit(1e9)) / model.signal_bin).alias("signal_range")
+    counts = F.array(*(F.count_if(F.col("zone") == code) for code in codes)).alias("counts")
     size = F.count("*").alias("n")
 
-    def evidence(chances: Column | str) -> Column:
-        stray = model.stray_share / max(len(codes), 1)
-        return F.transform(chances, lambda chance: F.log((1 - model.stray_share) * chance + stray))
-
     def blended(count: Column, prior: Column) -> Column:
         return (count + model.prior_samples * prior) / (F.col("n") + model.prior_samples)
 
-    priors = (
+    by_access_point = materialize(
         samples.groupBy("ap_name")
         .agg(counts, size)
-        .select("ap_name", F.transform("counts", lambda count: count / F.col("n")).alias("prior"))
+        .select("ap_name", F.transform("counts", lambda count: count / F.col("n")).alias("coarse")),
+        "coarse-chances",
     )
-    by_access_point = priors.select("ap_name", evidence("prior").alias("coarse"))
-    key = ["ap_name", "band", "signal_range"]
-    by_range = (
+    reading = ["ap_name", "band", "signal_range"]
+    by_range = materialize(
         samples.groupBy("ap_name", "band", signal_range)
         .agg(counts, size)
-        .join(priors, "ap_name")
-        .select(*key, evidence(F.zip_with("counts", "prior", blended)).alias("fine"))
+        .join(by_access_point, "ap_name")
+        .select(*reading, F.zip_with("counts", "coarse", blended).alias("fine")),
+        "fine-chances",
     )
-    known = lookup(events.select("*", signal_range), by_access_point, ["ap_name"], "inner")
-    return lookup(known, by_range, key).select(
-        *FLOW_KEY, "local_time", F.coalesce("fine", "coarse").alias("evidence")
-    )
-
-
-def _time_bounds(start: str, end: str) -> tuple[Column, Column]:
-    return F.min(start).alias("start_time"), F.max(end).alias("end_time")
-
-
-def _tracks(events: DataFrame, zone_count: int, model: WalkModel) -> DataFrame:
-    """Per visit and date, its `track`: steps of a `time` and the mean `evidence`.
 
-    Each date is decoded on its own, so no track has more steps than a day has room for.
-    """
-    date = F.to_date("local_time").alias(BLOCK)
-    time = as_seconds(floor_to(to_micros("local_time"), micros(model.step_seconds))).alias("time")
-    mean_evidence = F.array(*(F.avg(F.get("evidence", zone)) for zone in range(zone_count)))
-    return (
-        events.groupBy(*FLOW_KEY, date, time)
-        .agg(
-            *_time_bounds("local_time", "local_time"),
-            mean_evidence.cast("array<float>").alias("evidence"),
-        )
-        .groupBy(*FLOW_KEY, BLOCK)
+    stored = materialize(
+        events.select(*FLOW_KEY, *EVENT_ORDER, "ap_name", "band", signal_range), "readings"
+    )
+    numbered = Timeline.of(stored, FLOW_KEY, EVENT_ORDER).annotate(
+        position=row_number(), size=total(F.lit(1)), before=previous_row("local_time")
+    )
+    step = F.struct(
+        "position",
+        F.coalesce(seconds_between("before.local_time", "local_time"), F.lit(0.0)).alias("pause"),
+        F.coalesce("fine", "coarse").cast("array<float>").alias("chances"),
+    )
+    return materialize(
+        numbered.rows.join(by_access_point, "ap_name", "left")
+        .join(by_range, reading, "left")
+        .withColumn(BLOCK, F.floor((F.col("position") - 1) / block_steps))
+        .groupBy(*_BLOCK_KEY)
         .agg(
-            *_time_bounds("start_time", "end_time"),
-            F.sort_array(F.collect_list(F.struct("time", "evidence"))).alias("track"),
-        )
+            F.bool_or(F.col("size") > block_steps).alias("is_part"),
+            F.min("local_time").alias("start_time"),
+            F.max("local_time").alias("end_time"),
+            F.sort_array(F.collect_list(step)).alias("track"),
+        ),
+        "tracks",
     )
 
 
-def _steps(tracks: pa.ListArray, zone_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The times and the evidence of all steps, track after track."""
+def _steps(
+    tracks: pa.ListArray, zone_count: int, model: WalkModel
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all events, track after track: pause, whether samples cover it, and fit to each zone."""
     steps = tracks.flatten()
-    evidence = steps.field("evidence").flatten().to_numpy().reshape(-1, zone_count)
-    return steps.field("time").to_numpy(), evidence.astype(float)
+    known = steps.field("chances").is_valid().to_numpy(zero_copy_only=False)
+    chances = np.full((len(steps), zone_count), 1 / zone_count)
+    chances[known] = steps.field("chances").flatten().to_numpy().reshape(-1, zone_count)
+    fit = (1 - model.stray_share) * chances + model.stray_share / zone_count
+    return steps.field("pause").to_numpy(), known, fit
 
 
-def _fit_move_share(tracks: DataFrame, doors: np.ndarray, model: WalkModel) -> float:
-    """The `move_share` under which all pairs of successive steps are likeliest."""
+def _fit_move_share(blocks: DataFrame, plan: FloorPlan, model: WalkModel) -> float:
+    """The `move_share` under which all pairs of successive events are likeliest."""
     candidates = np.linspace(0.05, 0.95, 19)
-    next_door = (doors == 1) / np.maximum((doors == 1).sum(axis=1, keepdims=True), 1)
 
     def log_likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            times, evidence = _steps(batch["track"], len(doors))
+            pauses, _, fit = _steps(batch["track"], plan.zone_count, model)
             first = np.flatnonzero(np.diff(batch["track"].value_parent_indices()) == 0)
-            here, there = np.exp(evidence[first]), np.exp(evidence[first + 1])
-            stayed, moved = (here * there).sum(axis=1), (here @ next_door * there).sum(axis=1)
-            moves = np.outer(candidates, model.had_time(times[first + 1] - times[first]))
-            fit = np.log((1 - moves) * stayed + moves * moved).sum(axis=1)
-            yield pa.record_batch({"share": candidates, "fit": fit})
-
-    fits = tracks.select("track").mapInArrow(log_likelihoods, "share double, fit double")
-    totals = fits.groupBy("share").agg(F.sum("fit").alias("fit"))
-    best = totals.orderBy(F.desc("fit"), "share").first()
+            here, there = fit[first], fit[first + 1]
+            stayed = (here * there).sum(axis=1)
+            moved = (here[:, plan.sources] * there[:, plan.targets]) @ plan.shares
+            had_time = model.had_time(pauses[first + 1])
+            fits = [np.log(stayed + share * had_time * (moved - stayed)).sum() for share in candidates]
+            yield pa.record_batch({"share": candidates, "fit": fits})
+
+    parts = blocks.where(F.col("is_part"))
+    ends = parts.select(*FLOW_KEY, (F.col(BLOCK) + 1).alias(BLOCK), F.slice("track", -1, 1).alias("end"))
+    seams = parts.join(ends, _BLOCK_KEY).select(F.concat("end", F.slice("track", 1, 1)))
+    best = (
+        blocks.select("track")
+        .union(seams)
+        .mapInArrow(log_likelihoods, "share double, fit double")
+        .groupBy("share")
+        .agg(F.sum("fit").alias("fit"))
+        .orderBy(F.desc("fit"), "share")
+        .first()
+    )
     return best.share if best else float(candidates[0])
 
 
-def _viterbi(tracks: pa.ListArray, doors: np.ndarray, model: WalkModel) -> pa.ListArray:
-    """The likeliest zone of every step. All tracks of a batch advance together, step by step."""
-    times, scores = _steps(tracks, len(doors))
+def _decode_blocks(blocks: DataFrame, plan: FloorPlan, model: WalkModel) -> DataFrame:
+    """Replace each block's track by its `raw` and its `likeliest` zone numbers."""
+
+    @F.arrow_udf("raw array<int>, likeliest array<int>, end_scores array<double>, came_from int")
+    def decode(tracks: pa.Array, start_scores: pa.Array, last_zones: pa.Array) -> pa.Array:
+        return _viterbi(tracks, start_scores, last_zones, plan, model)
+
+    def decoded(rows: DataFrame) -> DataFrame:
+        result = rows.withColumn("track", decode("track", "start_scores", "last_zone"))
+        return result.select("*", "track.*").drop("track")
+
+    unknown = {
+        "start_scores": F.lit(None).cast("array<double>"),
+        "last_zone": F.lit(None).cast("int"),
+    }
+    first_round = materialize(decoded(blocks.withColumns(unknown)), "decoded")
+    parts = first_round.where(F.col("is_part"))
+    while True:
+        earlier = parts.select(*FLOW_KEY, F.col(BLOCK) + 1, "end_scores").toDF(*_BLOCK_KEY, "scores")
+        later = parts.select(*FLOW_KEY, F.col(BLOCK) - 1, "came_from").toDF(*_BLOCK_KEY, "zone")
+        same_start = F.col("start_scores").eqNullSafe(F.col("scores"))
+        outdated = materialize(
+            parts.join(earlier, _BLOCK_KEY, "left")
+            .join(later, _BLOCK_KEY, "left")
+            .where(~same_start | ~F.col("last_zone").eqNullSafe(F.col("zone")))
+            .select(*_BLOCK_KEY, "scores", "zone")
+            .toDF(*_BLOCK_KEY, "start_scores", "last_zone"),
+            "outdated",
+        )
+        if outdated.isEmpty():
+            return first_round.where(~F.col("is_part")).unionByName(parts)
+        renewed = decoded(blocks.where(F.col("is_part")).join(outdated, _BLOCK_KEY))
+        parts = materialize(
+            parts.join(outdated, _BLOCK_KEY, "left_anti").unionByName(renewed), "decoded"
+        )
+
+
+def _viterbi(
+    tracks: pa.ListArray,
+    start_scores: pa.ListArray,
+    last_zones: pa.Array,
+    plan: FloorPlan,
+    model: WalkModel,
+) -> pa.StructArray:
+    """The likeliest zone of every event. All tracks of a batch advance together, step by step.
+
+    A step weighs staying, each door, and turning up from the best zone so far, so its work grows
+    with the zones plus the doors. A track goes on from its `start_scores` and ends in its one of
+    `last_zones`, where these are not null.
+    """
+    pauses, known, fit = _steps(tracks, plan.zone_count, model)
+    evidence, door_chances = _exact_log(fit), _exact_log(plan.shares)
+    stay, next_door, anywhere = model.log_chances(pauses, plan.zone_count)[:, :, None]
     lengths = tracks.value_lengths().to_numpy()
-    ends = np.cumsum(lengths)
-
-    came_from = np.zeros(scores.shape, np.int32)
-    fronts = []
-    front, front_ends = ends - lengths, ends
-    while (running := front + 1 < front_ends).any():
-        front, front_ends = front[running] + 1, front_ends[running]
-        moves = model.log_transitions(times[front] - times[front - 1], doors)
-        arrivals = scores[front - 1, :, None] + moves
-        came_from[front] = arrivals.argmax(axis=1)
-        scores[front] += arrivals.max(axis=1)
-        fronts.append(front)
-
-    states = scores.argmax(axis=1).astype(np.int32)
-    for front in reversed(fronts):
-        states[front - 1] = came_from[front, states[front]]
-    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), states)
+    offsets = np.append(0, np.cumsum(lengths))
+    entered, first_doors, door_counts = np.unique(plan.targets, return_index=True, return_counts=True)
+
+    continues = start_scores.is_valid().to_numpy(zero_copy_only=False)
+    scores = np.zeros((len(tracks), plan.zone_count))
+    scores[continues] = start_scores.flatten().to_numpy().reshape(-1, plan.zone_count)
+    came_from = np.zeros(evidence.shape, np.int32)
+    for step in range(lengths.max(initial=0)):
+        running = np.flatnonzero(lengths > step)
+        events, before = offsets[running] + step, scores[running]
+        stayed = before + stay[events]
+        turned_up = before.max(axis=1, keepdims=True) + anywhere[events]
+        best = np.maximum(stayed, turned_up)
+        origin = np.where(best == stayed, np.arange(plan.zone_count), before.argmax(axis=1)[:, None])
+        if len(entered):
+            by_door = before[:, plan.sources] + door_chances + next_door[events]
+            walked = np.maximum.reduceat(by_door, first_doors, axis=1)
+            best_doors = np.where(by_door == walked.repeat(door_counts, axis=1), plan.sources, -1)
+            walked_from = np.maximum.reduceat(best_doors, first_doors, axis=1)
+            origin[:, entered] = np.where(walked > best[:, entered], walked_from, origin[:, entered])
+            best[:, entered] = np.maximum(best[:, entered], walked)
+        if step == 0:
+            best[~continues[running]] = 0
+        came_from[events], scores[running] = origin, best + evidence[events]
+
+    given = last_zones.fill_null(-1).to_numpy()
+    zone = np.where(given >= 0, given, scores.argmax(axis=1)).astype(np.int32)
+    likeliest = np.zeros(len(evidence), np.int32)
+    for step in reversed(range(lengths.max(initial=0))):
+        running = np.flatnonzero(lengths > step)
+        events = offsets[running] + step
+        likeliest[events] = zone[running]
+        zone[running] = came_from[events, zone[running]]
+
+    raw = pa.array(fit.argmax(axis=1), pa.int32(), mask=~known)
+    end_scores = list(scores - scores.max(axis=1, keepdims=True))
+    columns = {
+        "raw": pa.ListArray.from_arrays(offsets, raw),
+        "likeliest": pa.ListArray.from_arrays(offsets, likeliest),
+        "end_scores": pa.array(end_scores, pa.list_(pa.float64())),
+        "came_from": pa.array(zone),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+MAX_DIMENSIONS_SETTING = "spark.roamtrace.maxModelDimensions"
 
-def sorted_values(rows: DataFrame, column: str, limit: int = 100_000) -> tuple:
+
+def sorted_values(rows: DataFrame, column: str) -> tuple:
     """The distinct non-null values of a column, texts in code point order.
 
-    More than `limit` is an error rather than a cut, since each value becomes a vector element.
+    Each value becomes a vector element and is sent to every task. So more of them than
+    `spark.roamtrace.maxModelDimensions`, by default 100,000, are an error rather than a cut.
     """
+    limit = int(rows.sparkSession.conf.get(MAX_DIMENSIONS_SETTING, "100000"))
     found = rows.select(column).dropna().distinct().take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
+        raise ValueError(f"{column} has more than {limit} values; raise {MAX_DIMENSIONS_SETTING}")
     return tuple(sorted(value for (value,) in found))

@@ -2,65 +2,46 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace.storage.scratch import materialize
 
-_RELATIVE_ERROR = 1e-8
+_ROUNDS_PER_CHECKPOINT = 8
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, max_task_edges: int = 1_000_000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, relative_error: float = 1e-7) -> DataFrame:
     """`node` and `score`, for edges `source`, `target` whose `probability` sums to 1 per source.
 
     The score is the share of time spent at a node by a walker who follows an edge with the chance
     `damping`, and otherwise, or at a dead end, jumps to any node.
 
-    Each step of the iteration is a join and a shuffle. For a graph that is measured to have at
-    most `max_task_edges` edges, all steps are taken in one task instead.
+    That is in proportion to the `visits` of walkers who start at every node and stop instead of
+    jumping: one, plus what the edges bring. If a round of this equation changes no node's visits by
+    more than some amount, none is off by a greater fraction than that.
     """
-    edges = materialize(edges.select("source", "target", "probability"), "edges")
-    if edges.count() <= max_task_edges:
-        visits = edges.groupBy(F.lit(0).alias("graph")).applyInPandas(
-            lambda graph: _visits_in_memory(graph, damping), "node string, visits double"
-        )
-        visits = materialize(visits, "visits")
-    else:
-        visits = _visits_by_joins(edges, damping)
-    all_visits = visits.agg(F.sum("visits")).scalar()
-    return visits.select("node", (F.col("visits") / all_visits).alias("score"))
-
-
-def _visits_in_memory(graph: pd.DataFrame, damping: float) -> pd.DataFrame:
-    """As `_visits_by_joins`."""
-    indexes, nodes = pd.factorize(pd.concat([graph["source"], graph["target"]]))
-    sources, targets = np.split(indexes, 2)
-    weights = damping * graph["probability"].to_numpy()
-    walkers, visits = np.ones(len(nodes)), np.ones(len(nodes))
-    while not _converged(walkers.sum(), damping):
-        walkers = np.bincount(targets, weights * walkers[sources], len(nodes))
-        visits += walkers
-    return pd.DataFrame({"node": nodes, "visits": visits})
-
-
-def _visits_by_joins(edges: DataFrame, damping: float) -> DataFrame:
-    """Start one walker at every node, and count the visits to each node until they have jumped."""
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = materialize(nodes.withColumns({"walkers": F.lit(1.0), "visits": F.lit(1.0)}), "visits")
-    while not _converged(state.agg(F.sum("walkers")).first()[0], damping):
-        moving = damping * F.col("probability") * F.col("walkers")
-        arrived = edges.join(state, F.col("source") == F.col("node")).select(
-            F.col("target").alias("node"), moving.alias("walkers"), moving.alias("visits")
-        )
-        step = arrived.unionByName(state.withColumn("walkers", F.lit(0.0))).groupBy("node")
-        state = materialize(
-            step.agg(F.sum("walkers").alias("walkers"), F.sum("visits").alias("visits")), "visits"
-        )
-    return state
-
-
-def _converged(walkers: float, damping: float) -> bool:
-    """Every node has at least one visit, and the walkers left can add no more than this."""
-    return walkers * damping / (1 - damping) < _RELATIVE_ERROR
+    moves = edges.select("source", "target", (damping * F.col("probability")).alias("weight"))
+    # A loop without a weight keeps each node in the result, and carries its previous value along.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    links = materialize(moves.unionByName(loops, allowMissingColumns=True), "links")
+    is_loop = F.col("weight").isNull()
+
+    state = links.where(is_loop).select("source", F.lit(1 / (1 - damping)).alias("visits"))
+    while True:
+        for _ in range(_ROUNDS_PER_CHECKPOINT):
+            state = (
+                state.join(links, "source")
+                .groupBy(F.col("target").alias("source"))
+                .agg(
+                    F.sum(F.coalesce(F.col("weight") * F.col("visits"), F.lit(1.0))).alias("visits"),
+                    F.sum(F.when(is_loop, F.col("visits"))).alias("previous"),
+                )
+            )
+        state = materialize(state, "visits")
+        rounding_noise = 1e-13 * F.col("visits")
+        change = F.abs(F.col("visits") - F.col("previous")) - rounding_noise
+        if state.where(change > relative_error / 2).isEmpty():
+            break
+    all_visits = state.agg(F.sum("visits")).scalar()
+    return state.select(F.col("source").alias("node"), (F.col("visits") / all_visits).alias("score"))

@@ -4,46 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from roamtrace.storage.scratch import materialize
 
-# A map literal is searched from the start, so beyond this size a join is the faster way.
-_MAX_INLINE_ROWS = 1_000
 
-
-def translate(
-    rows: DataFrame,
-    keys: str,
-    table: DataFrame,
-    result: str,
-    max_inline_rows: int = _MAX_INLINE_ROWS,
-) -> DataFrame:
+def translate(rows: DataFrame, keys: str, table: DataFrame, result: str) -> DataFrame:
     """Add the array `result`: for each element of `keys`, its value in `table` or else null.
 
-    `table` has the columns `key`, which is unique, and `value`. If it is measured to be small it
-    becomes part of the plan, and the rows need no shuffle.
+    `table` has the columns `key`, which is unique, and `value`. Each distinct array is taken apart
+    and looked up once, under a number that stands in for it meanwhile.
     """
-    table = table.select("key", "value")
-    entries = table.select(F.to_json(F.struct("*"))).take(max_inline_rows + 1)
-    if len(entries) > max_inline_rows:
-        return _translate_by_join(rows, keys, table, result)
-    as_json = "[" + ",".join(entry for (entry,) in entries) + "]"
-    values = F.map_from_entries(F.from_json(F.lit(as_json), ArrayType(table.schema)))
-    return rows.withColumn(result, F.transform(keys, lambda key: F.try_element_at(values, key)))
-
-
-def _translate_by_join(rows: DataFrame, keys: str, table: DataFrame, result: str) -> DataFrame:
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    distinct = materialize(
+        rows.select(keys).dropna().distinct().withColumn("_id", F.monotonically_increasing_id()),
+        "arrays",
+    )
     values = (
-        numbered.select("_row", F.posexplode(keys).alias("position", "key"))
-        .join(table, "key", "left")
-        .groupBy("_row")
+        distinct.select("_id", F.posexplode(keys).alias("position", "key"))
+        .join(table.select("key", "value"), "key", "left")
+        .groupBy("_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias(result))
     )
-    no_values = F.when(F.isnotnull(keys), F.array())
-    return (
-        numbered.join(values, "_row", "left")
-        .withColumn(result, F.coalesce(result, no_values))
-        .drop("_row")
+    translated = distinct.join(values, "_id", "left").select(
+        keys, F.coalesce(result, F.array()).alias(result)
     )
+    return rows.join(materialize(translated, "translated"), keys, "left").select(*rows.columns, result)

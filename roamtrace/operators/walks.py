@@ -2,60 +2,38 @@
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace.storage.scratch import materialize
 
-_WALKS = pa.schema({"source": pa.string(), "target": pa.string(), "via": pa.list_(pa.string())})
-
 
-def shortest_walks(edges: DataFrame, max_local_edges: int = 500) -> DataFrame:
-    """For each `source` and other `target` that it reaches, the nodes in between as `via`.
+def shortest_walks(edges: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each `wanted` `source` and other `target` that it reaches, the nodes in between as `via`.
 
-    Of equally short walks the one with the smallest nodes, from the start, is taken. Each step of
-    the breadth-first search is a Spark job, which is not worth it for a graph that is measured to
-    have at most `max_local_edges` edges; such a graph is searched in memory.
+    Of equally short walks the one with the smallest nodes, from the start, is taken. The search is
+    breadth first, and goes on from a source only while one of its targets is missing.
     """
-    edges = edges.select("source", "target").where(F.col("source") != F.col("target"))
-    few = edges.take(max_local_edges + 1)
-    if len(few) > max_local_edges:
-        return _search_by_joins(edges)
-    shortest_first = sorted(_search_in_memory(few), key=lambda walk: len(walk["via"]))
-    return edges.sparkSession.createDataFrame(pa.Table.from_pylist(shortest_first, _WALKS))
-
-
-def _search_in_memory(edges: Sequence[Row]) -> Iterator[dict]:
-    neighbours = defaultdict(list)
-    for source, target in sorted(edges):
-        neighbours[source].append(target)
-    for source in list(neighbours):
-        reached, queue = {source}, deque([[source]])
-        while queue:
-            walk = queue.popleft()
-            for target in neighbours[walk[-1]]:
-                if target not in reached:
-                    reached.add(target)
-                    queue.append([*walk, target])
-                    yield {"source": source, "target": target, "via": walk[1:]}
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    direct = edges.distinct().withColumn("via", F.array().cast("array<string>"))
+    pair = ["source", "target"]
+    wanted = materialize(wanted.where(F.col("source") != F.col("target")).distinct(), "wanted")
+    onward = edges.select(F.col("source").alias("stop"), "target")
+    direct = (
+        edges.select(*pair)
+        .where(F.col("source") != F.col("target"))
+        .join(wanted, "source", "left_semi")
+        .distinct()
+        .withColumn("via", F.array().cast("array<string>"))
+    )
     walks = frontier = materialize(direct, "walks")
-    onward = frontier.select(F.col("source").alias("stop"), "target")
     while not frontier.isEmpty():
         longer = (
-            frontier.withColumnRenamed("target", "stop")
+            frontier.join(wanted.join(walks, pair, "left_anti"), "source", "left_semi")
+            .withColumnRenamed("target", "stop")
             .join(onward, "stop")
             .where(F.col("source") != F.col("target"))
-            .groupBy("source", "target")
+            .groupBy(*pair)
             .agg(F.min(F.array_append("via", F.col("stop"))).alias("via"))
         )
-        frontier = materialize(longer.join(walks, ["source", "target"], "left_anti"), "walks")
+        frontier = materialize(longer.join(walks, pair, "left_anti"), "walks")
         walks = walks.unionByName(frontier)
-    return walks
+    return walks.join(wanted, pair, "left_semi")

@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 from itertools import groupby, pairwise, product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,26 +96,77 @@ def test_people_who_are_all_alike_form_one_segment(spark, zones, tmp_path, peopl
     assert rows_of(segmented, "user_id", "segment") == [(name, 0) for name in people]
 
 
-def test_viterbi_finds_the_best_of_all_sequences():
+EVENTS = (
+    "user_id string, flow_no bigint, local_time timestamp_ntz, seq bigint, "
+    "ap_name string, band int, rssi double"
+)
+
+
+@pytest.mark.parametrize("block_cells", [2**15, 9], ids=["whole", "in blocks"])
+def test_a_visit_across_midnight_gets_the_best_of_all_sequences(spark, block_cells):
     rng, model = np.random.default_rng(1), tracks.WalkModel(move_share=0.5)
-    doors = np.array([[0, 1, 2], [1, 0, 1], [3, 1, 0]], float)
-    batch = [
-        [
-            {"time": float(time), "evidence": np.log(rng.dirichlet([0.5] * 3)).tolist()}
-            for time in np.cumsum(rng.integers(10, 300, length))
-        ]
-        for length in (3, 1, 6, 2, 6, 5)
+    codes, doors = "ABC", ["AB", "BA", "BC", "CB"]
+    counts = {f"ap{n}": rng.integers(1, 12, 3) ** 2 for n in range(8)}
+    labelled = [(zone, ap) for ap, row in counts.items() for zone in np.repeat(list(codes), row)]
+    visits = {
+        str(person): list(
+            zip(15 * 3_600 - 60 + np.cumsum(rng.integers(0, 40, length)).astype(float), aps)
+        )
+        for person, length in enumerate([1, 2, *[7] * 10])
+        for aps in [rng.choice([*counts, "unsampled"], length)]
+    }
+
+    def likelihood(steps: list[tuple], zones: tuple) -> float:
+        times, aps = zip(*steps)
+        seen = [counts.get(ap, np.ones(3)) for ap in aps]
+        fit = sum(np.log(0.95 * n[codes.index(z)] / n.sum() + 0.05 / 3) for n, z in zip(seen, zones))
+        for (a, b), (stay, move, jump) in zip(pairwise(zones), model.log_chances(np.diff(times), 3).T):
+            exits = sum(door[0] == a for door in doors)
+            fit += stay if a == b else move - np.log(exits) if a + b in doors else jump
+        return fit
+
+    events = [
+        (person, 1, local(time), seq, ap, 5, 40.0)
+        for person, steps in visits.items()
+        for seq, (time, ap) in enumerate(steps)
     ]
+    smoothed = tracks.smooth_tracks(
+        frame(spark, events, EVENTS),
+        frame(spark, [(n, *row, 5, 40.0) for n, row in enumerate(labelled)], schemas.ZONE_SAMPLES),
+        frame(spark, codes, "zone string"),
+        frame(spark, doors, schemas.TABLES["zone_links"]),
+        model,
+        block_cells,
+    ).collect()
+    assert len(smoothed) == len(visits)
+    for row in smoothed:
+        steps = visits[row.user_id]
+        best = "".join(max(product(codes, repeat=len(steps)), key=lambda z: likelihood(steps, z)))
+        walked = best.replace("AC", "ABC").replace("CA", "CBA")
+        assert row.smoothed_flow == " → ".join(zone for zone, _ in groupby(walked))
+        assert (row.start_time, row.end_time) == (local(steps[0][0]), local(steps[-1][0]))
+
+
+def test_smoothing_takes_a_site_of_many_zones(spark):
+    codes = [f"z{n:03d}" for n in range(600)]
+    events = [("u", 1, local(60 * n), n, codes[n], 5, 40.0) for n in range(3)]
+    (row,) = tracks.smooth_tracks(
+        frame(spark, events, EVENTS),
+        frame(spark, [(n, z, z, 5, 40.0) for n, z in enumerate(codes)], schemas.ZONE_SAMPLES),
+        frame(spark, zip(codes), "zone string"),
+        frame(spark, pairwise(codes), schemas.TABLES["zone_links"]),
+    ).collect()
+    assert row.smoothed_flow == "z000 → z001 → z002"
 
-    def likelihood(track: list[dict], states: tuple) -> float:
-        moves = model.log_transitions(np.diff([step["time"] for step in track]), doors)
-        seen = sum(step["evidence"][state] for step, state in zip(track, states, strict=True))
-        return seen + sum(moves[i, a, b] for i, (a, b) in enumerate(pairwise(states)))
 
-    decoded = tracks._viterbi(pa.array(batch).slice(1), doors, model).to_pylist()
-    for track, states in zip(batch[1:], decoded, strict=True):
-        best = max(likelihood(track, other) for other in product(range(3), repeat=len(track)))
-        assert likelihood(track, states) == pytest.approx(best)
+def test_smoothed_visits_have_all_their_events(spark, data_dir):
+    visits = defaultdict(list)
+    for flow, time in rows_of(duckdb_result("attach_events", data_dir), "flow", "local_time"):
+        visits[flow].append(time)
+    smoothed = learning.smooth_zone_tracks(spark, data_dir)
+    assert rows_of(smoothed, "flow", "start_time", "end_time", "steps", "unreachable") == [
+        (flow, times[0], times[-1], len(times), 0) for flow, times in visits.items()
+    ]
 
 
 def test_smoothing_recovers_simulated_walks(spark, zones):
@@ -135,12 +185,11 @@ def test_smoothing_recovers_simulated_walks(spark, zones):
         walk = [rng.choice(list(home))] * 4
         for _ in range(4):
             walk += [rng.choice([b for a, b in doors if a == walk[-1]])] * 4
-        events += [(str(person), 1, local(30 * n), *reading(zone)) for n, zone in enumerate(walk)]
+        events += [(str(person), 1, local(30 * n), n, *reading(z)) for n, z in enumerate(walk)]
         true_paths[str(person)] = " → ".join(zone for zone, _ in groupby(walk))
 
-    schema = "user_id string, flow_no bigint, local_time timestamp_ntz, ap_name string, band int"
     smoothed = tracks.smooth_tracks(
-        frame(spark, events, f"{schema}, rssi double"),
+        frame(spark, events, EVENTS),
         frame(spark, samples, schemas.ZONE_SAMPLES),
         zones,
         frame(spark, made_up.LINKS, schemas.TABLES["zone_links"]),

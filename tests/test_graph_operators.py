@@ -1,15 +1,15 @@
-"""The graph and lookup operators, each on both its path for small and for large input."""
+"""The graph and lookup operators."""
 
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from roamtrace.operators.components import connected_components
-from roamtrace.operators.domains import sorted_values
+from roamtrace.operators.domains import MAX_DIMENSIONS_SETTING, sorted_values
 from roamtrace.operators.pagerank import pagerank
 from roamtrace.operators.repeat import repeat_rows
 from roamtrace.operators.translate import translate
@@ -40,12 +40,11 @@ def solved_pagerank(edges: list[tuple], damping: float) -> dict[str, float]:
     return dict(zip(nodes, scores, strict=True))
 
 
-@pytest.mark.parametrize(("max_task_edges", "damping"), [(100, 0.85), (0, 0.1)])
-def test_pagerank_with_a_loop_and_a_dead_end(spark, max_task_edges, damping):
+def test_pagerank_with_a_loop_and_a_dead_end(spark):
     edges = [("a", "a", 0.2), ("a", "b", 0.8), ("b", "a", 0.5), ("b", "", 0.5), ("c", "a", 1.0)]
     graph = frame(spark, edges, "source string, target string, probability double")
-    found = dict(rows_of(pagerank(graph, damping, max_task_edges)))
-    assert found == pytest.approx(solved_pagerank(edges, damping), rel=1e-7)
+    found = dict(rows_of(pagerank(graph)))
+    assert found == pytest.approx(solved_pagerank(edges, 0.85), rel=1e-7)
 
 
 def test_zone_rank(spark, data_dir, empty_dir):
@@ -55,21 +54,20 @@ def test_zone_rank(spark, data_dir, empty_dir):
     assert movement.zone_rank(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("max_local_edges", [100, 0])
-def test_of_equally_short_walks_the_smallest_wins(spark, max_local_edges):
-    edges = ["ac", "ab", "ab", "bz", "cd", "ze", "de", "ee"]
+def test_of_equally_short_walks_the_smallest_wins(spark):
+    edges = ["ac", "ab", "ab", "bz", "cd", "ze", "de", "ee", "qa"]
     graph = frame(spark, edges, "source string, target string")
-    walks = {a + b: "".join(via) for a, b, via in rows_of(shortest_walks(graph, max_local_edges))}
+    wanted = frame(spark, product("abcdez?", repeat=2), "source string, target string")
+    walks = {a + b: "".join(via) for a, b, via in rows_of(shortest_walks(graph, wanted))}
     direct = dict.fromkeys(["ab", "ac", "bz", "cd", "de", "ze"], "")
     assert walks == {**direct, "ad": "c", "az": "b", "ae": "bz", "be": "z", "ce": "d"}
 
 
-@pytest.mark.parametrize("max_inline_rows", [100, 0])
-def test_translate_keeps_order_repeats_and_gaps(spark, max_inline_rows):
+def test_translate_keeps_order_repeats_and_gaps(spark):
     lists = [(1, ["b", "?", None, '"', "b"]), (2, []), (3, None), (4, ["b"]), (4, ["b"])]
     rows = spark.createDataFrame(lists, "id int, keys array<string>")
     table = frame(spark, [('"', "따옴표"), ("b", "B")], "key string, value string")
-    found = rows_of(translate(rows, "keys", table, "values", max_inline_rows), "id", "values")
+    found = rows_of(translate(rows, "keys", table, "values"), "id", "values")
     assert found == [(1, ["B", None, None, "따옴표", "B"]), (2, []), (3, None), *[(4, ["B"])] * 2]
 
 
@@ -80,6 +78,7 @@ def test_repeat_rows_numbers_the_copies(spark):
     assert rows_of(copies, "name", "copy") == sorted(expected)
 
 
-def test_too_many_values_are_an_error_and_not_a_cut(spark):
+def test_too_many_values_are_an_error_and_not_a_cut(spark, configure):
+    configure(MAX_DIMENSIONS_SETTING, 3)
     with pytest.raises(ValueError, match="more than 3"):
-        sorted_values(spark.range(4), "id", limit=3)
+        sorted_values(spark.range(4), "id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.functions.times import (
+    SECONDS_PER_DAY,
     as_seconds,
     floor_to,
     from_micros,
@@ -113,26 +114,65 @@ def _lines_up_to(heard: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def clock_faults(
-    lines: DataFrame, tolerance_seconds: float = 60, rules: SiteRules = DEFAULT_RULES
+    lines: DataFrame,
+    tolerance_seconds: float = 60,
+    jitter_seconds: int = 5,
+    min_lines: int = 3,
+    rules: SiteRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The hours in which most of an access point's lines state a time far from their store time.
-
-    Such a clock puts events in the wrong order, and so makes up moves. `offset_seconds` is the mean
-    by which these lines are ahead; a negative one may also be a backlog in log shipping.
+    """The hours of store time in which an access point's clock was off by over the tolerance.
+
+    Such a clock puts events in the wrong order, and so makes up moves. Shipping can only delay a
+    line, so the promptest line of the hour tells the clock's `offset_seconds`, positive if it is
+    ahead. A wrong clock shifts all lines alike, whereas late lines differ in their delay or were
+    sent together. So `lines_off`, those within the jitter of that offset, must be most of the
+    hour's, at least `min_lines`, and be stored over a longer time than the tolerance. And no
+    lines with that offset may have arrived amid prompter ones within a day, as in a steady backlog.
     """
-    offset = F.col("offset")
-    off = F.abs(offset) > micros(tolerance_seconds)
-    return (
+    hour = ["ap_name", "hour_start"]
+    by_offset = materialize(
         parse_lines(lines, rules, only=("local_time", "ap_name"))
         .dropna(subset=["local_time", "ap_name"])
-        .withColumn("offset", -store_delay_micros(rules))
-        .groupBy("ap_name", start_of_hour(store_time("ingest_ns", rules)).alias("hour_start"))
+        .withColumn("stored", store_time("ingest_ns", rules))
+        .groupBy(
+            "ap_name",
+            start_of_hour("stored").alias("hour_start"),
+            F.round(as_seconds(-store_delay_micros(rules))).alias("offset"),
+        )
+        .agg(F.count("*").alias("n"), F.min("stored").alias("first"), F.max("stored").alias("last")),
+        "offsets",
+    )
+    promptest = F.max("offset").over(Window.partitionBy(*hour))
+    agrees = F.col("agrees")
+    hours = (
+        by_offset.withColumn("agrees", F.col("offset") >= promptest - jitter_seconds)
+        .groupBy(*hour)
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(off).alias("lines_off"),
-            F.avg(F.when(off, as_seconds(offset))).alias("offset_seconds"),
+            F.sum("n").alias("line_count"),
+            F.sum(F.when(agrees, F.col("n"))).alias("lines_off"),
+            F.max("offset").alias("offset_seconds"),
+            F.min(F.when(agrees, F.col("first"))).alias("since"),
+            F.max(F.when(agrees, F.col("last"))).alias("until"),
         )
-        .where(2 * F.col("lines_off") > F.col("line_count"))
+    )
+    proven_delays = (
+        by_offset.join(hours, hour)
+        .where(F.col("offset") < F.col("offset_seconds") - tolerance_seconds)
+        .where((F.col("first") < F.col("until")) & (F.col("last") > F.col("since")))
+        .select(*hour, "offset")
+        .toDF("delayed_ap", "delayed_hour", "delay")
+    )
+    is_backlog = [
+        F.col("ap_name") == F.col("delayed_ap"),
+        F.col("offset_seconds") == F.col("delay"),
+        F.abs(micros_between("hour_start", "delayed_hour")) <= micros(SECONDS_PER_DAY),
+    ]
+    return (
+        hours.where(F.abs("offset_seconds") > tolerance_seconds)
+        .where((F.col("lines_off") >= min_lines) & (2 * F.col("lines_off") > F.col("line_count")))
+        .where(micros_between("since", "until") > micros(tolerance_seconds))
+        .join(proven_delays, is_backlog, "left_anti")
+        .drop("since", "until")
     )
 
 

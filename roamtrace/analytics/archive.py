@@ -42,7 +42,7 @@ def defective_rows(archive: DataFrame, zones: DataFrame) -> DataFrame:
     repeats = (
         archive.groupBy("week_start", "flow")
         .agg((F.count("*") > 1).alias("repeated_flow"))
-        .where("repeated_flow")
+        .where(F.col("repeated_flow"))
     )
     positive = F.col("end_time") > F.col("start_time")
     stated_rightly = F.col("duration").eqNullSafe(clock_duration("start_time", "end_time"))

@@ -116,8 +116,8 @@ def zone_load_forecast(
     `weeks` weeks, which `flows` should cover. It never sees the week that it is for.
     """
     midnight = F.lit(first_day).cast("timestamp_ntz")
-    day = F.datediff(F.to_date("start_time"), F.lit(first_day))
-    recent = flows.where(day.between(-7 * weeks, 6))
+    since, until = (F.timestamp_add("WEEK", F.lit(count), midnight) for count in (-weeks, 1))
+    recent = flows.where((F.col("start_time") >= since) & (F.col("start_time") < until))
 
     hours = F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))
     grid = zones.select("zone", F.explode(hours).alias("hour")).select(

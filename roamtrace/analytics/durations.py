@@ -25,9 +25,9 @@ def flow_micros() -> Column:
     return micros_between("start_time", "end_time")
 
 
-def duration_distribution(flows: DataFrame) -> DataFrame:
-    """The number of visits in each of the `DURATION_BUCKETS`, empty ones too."""
-    reaching = [F.count_if(F.col("length") >= micros(start)) for _, start in DURATION_BUCKETS]
+def bucket_aggregate() -> Column:
+    """`buckets`: the `bucket_no`, `bucket` and count `n` of a group's visits, empty ones too."""
+    reaching = [F.count_if(flow_micros() >= micros(start)) for _, start in DURATION_BUCKETS]
     beyond = [*reaching[1:], F.lit(0)]
     buckets = [
         F.struct(
@@ -37,8 +37,12 @@ def duration_distribution(flows: DataFrame) -> DataFrame:
         )
         for index, (name, _) in enumerate(DURATION_BUCKETS)
     ]
-    lengths = flows.select(flow_micros().alias("length"))
-    return lengths.agg(F.array(*buckets).alias("buckets")).select(F.inline("buckets"))
+    return F.array(*buckets).alias("buckets")
+
+
+def duration_distribution(flows: DataFrame) -> DataFrame:
+    """The number of visits in each of the `DURATION_BUCKETS`."""
+    return flows.agg(bucket_aggregate()).select(F.inline("buckets"))
 
 
 def total_aggregates() -> list[Column]:

@@ -16,6 +16,7 @@ from roamtrace.functions.times import (
     to_micros,
 )
 from roamtrace.operators.median import exact_median
+from roamtrace.operators.repeat import repeat_rows
 from roamtrace.operators.skew import HotKeys
 from roamtrace.operators.timeline import Timeline, running_sum
 from roamtrace.storage.scratch import materialize
@@ -27,11 +28,17 @@ def _cut_into_slots(rows: DataFrame, start: str, end: str, slot_seconds: int) ->
     All three are in microseconds. An interval excludes its end, so an empty one gives no rows.
     """
     width = micros(slot_seconds)
-    slots = F.sequence(floor_to("since", width), F.col("until") - 1, F.lit(width))
-    return (
+    intervals = (
         rows.where(F.col(end) > F.col(start))
         .withColumns({"since": to_micros(start), "until": to_micros(end)})
-        .withColumn("slot", F.explode(slots))
+        .withColumn("slot", floor_to("since", width))
+        .withColumn("slots", F.round((floor_to(F.col("until") - 1, width) - F.col("slot")) / width) + 1)
+    )
+    # A disconnect with a wrong date can make an interval millions of slots long.
+    return (
+        repeat_rows(intervals, "slots", "slot_no")
+        .withColumn("slot", F.col("slot") + (F.col("slot_no") - 1) * width)
+        .drop("slots", "slot_no")
         .withColumns(
             {"since": F.greatest("since", "slot"), "until": F.least("until", F.col("slot") + width)}
         )

@@ -1,4 +1,4 @@
-"""The commonest zones, runs of zones and whole routes in a `route_table`."""
+"""The commonest zones, runs of zones and whole routes in a stored table of visits."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamtrace.analytics.routes import with_labels
+from roamtrace.analytics.routes import route_table, with_labels
 from roamtrace.functions.paths import join_path
+from roamtrace.storage.scratch import materialize
 
 # The unit that the report writes after a count of visits.
 TIMES = "회"
@@ -27,11 +28,14 @@ class TopList:
     margin: int = 0
 
 
-def top_lists(routes: DataFrame, zones: DataFrame, lists: Mapping[str, TopList]) -> DataFrame:
+def top_lists(
+    flows: DataFrame, routes: DataFrame, zones: DataFrame, lists: Mapping[str, TopList]
+) -> DataFrame:
     """Each list's `name` with the `rank`, `codes`, labelled `path` and count `n` of its entries.
 
-    All lists are counted in one pass. Ties go to the entry that occurs first, by flow name and
-    then by position in the path. A whole route has at least two codes.
+    All lists are counted in one pass over `routes`, a `route_table` of `flows`. Ties go to the entry
+    that occurs first, by flow name and then by position in the path; only to settle one are the
+    flows themselves read. A whole route has at least two codes.
     """
     wanted = F.array(
         *(
@@ -41,20 +45,53 @@ def top_lists(routes: DataFrame, zones: DataFrame, lists: Mapping[str, TopList])
     ).cast("array<struct<name: string, k: int, length: int, margin: int>>")
     length = F.coalesce("length", F.greatest(F.size("codes"), F.lit(2)))
     first, last = F.col("margin") + 1, F.size("codes") - length + 1 - F.col("margin")
-    counted = (
-        routes.select("codes", "flows", "first_flow", F.inline(wanted))
+    # A digest stands in for the path, which would otherwise be copied for each of its runs.
+    route = F.sha2("zone_flow", 256).alias("route")
+    occurrences = (
+        routes.select(route, "codes", "flows")
+        .select("*", F.inline(wanted))
         .withColumn("start", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .groupBy("name", "k", F.slice("codes", "start", length).alias("codes"))
-        .agg(F.sum("flows").alias("n"), F.min(F.struct("first_flow", "start")).alias("first_seen"))
+        .withColumn("codes", F.slice("codes", "start", length))
     )
+    entry = ["name", "k", "codes"]
+    counted = occurrences.groupBy(*entry).agg(F.sum("flows").alias("n"))
+
     # With a constant bound on the rank, each task passes on only its own leaders.
-    in_order = Window.partitionBy("name").orderBy(F.desc("n"), "first_seen", "codes")
-    steps = (
-        counted.withColumn("rank", F.row_number().over(in_order))
-        .where(F.col("rank") <= max(spec.k for spec in lists.values()))
-        .where(F.col("rank") <= F.col("k"))
-        .select("name", "rank", "n", F.posexplode("codes").alias("step", "zone"))
+    longest = max(spec.k for spec in lists.values())
+    by_count = Window.partitionBy("name").orderBy(F.desc("n"))
+    leaders = materialize(
+        counted.withColumn("rank", F.row_number().over(by_count))
+        .where(F.col("rank") <= longest + 1)
+        .withColumn("tied", F.count("*").over(Window.partitionBy("name", "n")) > 1)
+        .where(F.col("rank") <= F.col("k")),
+        "leaders",
     )
+    ties = leaders.where(F.col("tied"))
+    if not ties.isEmpty():
+        contested = materialize(
+            occurrences.join(counted.join(ties, ["name", "n"], "left_semi"), entry)
+            .groupBy(*entry, "n", "route")
+            .agg(F.min("start").alias("start")),
+            "contested",
+        )
+        first_flows = (
+            flows.select(route, "flow")
+            .join(contested, "route", "left_semi")
+            .groupBy("route")
+            .agg(F.min("flow").alias("flow"))
+        )
+        in_order = Window.partitionBy("name").orderBy(F.desc("n"), "first_seen", "codes")
+        leaders = (
+            contested.join(first_flows, "route")
+            .groupBy(*entry, "n")
+            .agg(F.min(F.struct("flow", "start")).alias("first_seen"))
+            .unionByName(leaders.where(~F.col("tied")), allowMissingColumns=True)
+            .withColumn("rank", F.row_number().over(in_order))
+            .where(F.col("rank") <= longest)
+            .where(F.col("rank") <= F.col("k"))
+        )
+
+    steps = leaders.select("name", "rank", "n", F.posexplode("codes").alias("step", "zone"))
     spelt = F.sort_array(F.collect_list(F.struct("step", "zone", "label")))
     return (
         with_labels(steps, zones)
@@ -67,23 +104,24 @@ def times_label(count: Column) -> Column:
     return F.concat(count.cast("string"), F.lit(TIMES))
 
 
-def top_routes(routes: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
+def top_routes(flows: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
     """The commonest whole routes."""
-    top = top_lists(routes, zones, {"routes": TopList(k)})
+    top = top_lists(flows, route_table(flows), zones, {"routes": TopList(k)})
     return top.select("rank", "path", "n", times_label(F.col("n")).alias("n_label"))
 
 
-def top_runs(routes: DataFrame, zones: DataFrame, length: int, k: int = 5) -> DataFrame:
+def top_runs(flows: DataFrame, zones: DataFrame, length: int, k: int = 5) -> DataFrame:
     """The commonest runs of `length` consecutive zones."""
-    return top_lists(routes, zones, {"runs": TopList(k, length)}).select("rank", "path", "n")
+    top = top_lists(flows, route_table(flows), zones, {"runs": TopList(k, length)})
+    return top.select("rank", "path", "n")
 
 
-def top_zones(routes: DataFrame, zones: DataFrame, k: int = 5, margin: int = 0) -> DataFrame:
+def top_zones(flows: DataFrame, zones: DataFrame, k: int = 5, margin: int = 0) -> DataFrame:
     """The zones that appear most often in paths; revisits count again."""
-    top = top_lists(routes, zones, {"zones": TopList(k, 1, margin)})
+    top = top_lists(flows, route_table(flows), zones, {"zones": TopList(k, 1, margin)})
     return top.select("rank", F.get("codes", 0).alias("zone"), F.col("path").alias("label"), "n")
 
 
-def hub_zones(routes: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
+def hub_zones(flows: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
     """The zones most often passed through: neither the first nor the last of a path."""
-    return top_zones(routes, zones, k, margin=1)
+    return top_zones(flows, zones, k, margin=1)

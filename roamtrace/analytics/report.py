@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
@@ -17,8 +19,30 @@ from roamtrace.storage.scratch import materialize
 PEAK_COUNT = "최대 혼잡도"
 PEAK_HOUR = "혼잡 발생 시간대"
 
-# A report has some thirty numbers per zone. Far more than that means the paths are not zone codes.
-_MAX_DOCUMENT_NUMBERS = 1_000_000
+# The keys of the report's document, in order.
+SECTIONS = (
+    "duration_distribution",
+    "zone_avg_duration",
+    "zone_hour_flow",
+    "zone_peak_info",
+    "zone_first_visits",
+    "zone_last_visits",
+    "top_multi_flows",
+    "zone_appearance",
+    "hub_zones",
+    "subflows_2",
+    "subflows_3",
+    "unique_users_by_date",
+    "avg_duration",
+    "max_duration",
+    "flow_count",
+)
+
+# Most sections are objects of items and values. These are single numbers, objects of such objects
+# by `detail`, and lists of records with the name of their count.
+_TOTALS = ("avg_duration", "max_duration", "flow_count")
+_NESTED = ("zone_hour_flow", "zone_peak_info")
+_RECORDS = {"zone_first_visits": "first_visit_count", "zone_last_visits": "last_visit_count"}
 
 TOP_LISTS = {
     "top_multi_flows": rankings.TopList(k=5),
@@ -36,121 +60,128 @@ def checked_flows(flows: DataFrame) -> DataFrame:
     return flows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
 
 
-def _section(
-    name: str, rows: DataFrame, item: str, value: str, detail: str = "''", position: str = "0"
-) -> DataFrame:
-    """A statistic in the common shape; the last four arguments are SQL over its columns."""
-    return rows.selectExpr(
-        f"'{name}' AS section",
-        f"string({item}) AS item",
-        f"string({detail}) AS detail",
-        f"double({value}) AS value",
-        f"bigint({position}) AS position",
-    )
-
-
 def report_rows(flows: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per number in the report: `section`, `item`, `detail` and `value`.
 
-    `position` orders the rows of a section. `flows` is read several times and should be stored.
+    `position` orders the rows of a section, and `code` tells zones with the same label apart.
+    `flows` is read three times, and once more if a top list has a tie, so it should be stored.
     """
     flows = checked_flows(flows)
-    paths, hourly = run_together(
+    start_hour = F.hour("start_time").alias("start_hour")
+
+    def count_routes() -> tuple[DataFrame, DataFrame, DataFrame]:
+        paths = materialize(routes.route_table(flows, start_hour), "routes")
+        passes = (
+            paths.withColumn("zone", F.explode("codes"))
+            .groupBy("zone", "start_hour")
+            .agg(F.sum("flows").alias("n"))
+        )
+        return paths, *run_together(
+            flows.sparkSession,
+            lambda: materialize(passes, "hourly"),
+            lambda: rankings.top_lists(flows, paths, zones, TOP_LISTS),
+        )
+
+    lengths = flows.agg(durations.bucket_aggregate(), *durations.total_aggregates())
+    (paths, hourly, leaders), lengths, users = run_together(
         flows.sparkSession,
-        lambda: materialize(routes.route_table(flows).drop("zone_flow"), "routes"),
-        lambda: materialize(congestion.passes_by_hour_of_day(flows), "hourly"),
+        count_routes,
+        lambda: materialize(lengths, "lengths"),
+        lambda: materialize(people.unique_users_by_date(flows), "users"),
     )
 
-    buckets = durations.duration_distribution(flows)
-    mean_lengths = routes.zone_avg_duration(paths, zones)
-    matrix = congestion.zone_hour_matrix(hourly, zones)
+    def section(
+        name: str | Column, item: str | Column, value: str, **others: str | Column
+    ) -> list[Column]:
+        """The columns of a statistic in the common shape."""
+        given = {"section": F.lit(name), "item": item, "detail": F.lit(""), "value": value}
+        given |= {"position": F.lit(0), "code": F.lit(""), **others}
+        types = {"value": "double", "position": "bigint"}
+        columns = {key: F.col(c) if isinstance(c, str) else c for key, c in given.items()}
+        return [column.cast(types.get(key, "string")).alias(key) for key, column in columns.items()]
+
     measures = F.create_map(F.lit(PEAK_COUNT), "peak_count", F.lit(PEAK_HOUR), "peak_hour")
     peaks = congestion.zone_peaks(hourly, zones).select("*", F.explode(measures))
-    entrances, exits = routes.first_visits(paths, zones), routes.last_visits(paths, zones)
-    leaders = rankings.top_lists(paths, zones, TOP_LISTS)
-    totals = durations.flow_totals(flows).unpivot([], None, "section", "value")
-
+    by_peak = {"detail": "key", "position": -F.col("peak_count"), "code": "zone"}
+    by_hour = {"detail": "start_hour", "code": "zone"}
     sections = (
-        _section("duration_distribution", buckets, "bucket", "n", position="bucket_no"),
-        _section("zone_avg_duration", mean_lengths, "label", "avg_seconds"),
-        _section("zone_hour_flow", matrix, "label", "n", "start_hour", position="start_hour"),
-        _section("zone_peak_info", peaks, "label", "value", "key", position="-peak_count"),
-        _section("zone_first_visits", entrances, "zone", "first_visit_count"),
-        _section("zone_last_visits", exits, "zone", "last_visit_count"),
-        _section("unique_users_by_date", people.unique_users_by_date(flows), "start_date", "users"),
-        leaders.select("name", "path", F.lit(""), "n", "rank"),
-        totals.select("section", F.lit(""), F.lit(""), "value", F.lit(0)),
+        lengths.select(F.inline("buckets")).select(
+            section("duration_distribution", "bucket", "n", position="bucket_no")
+        ),
+        routes.zone_avg_duration(paths, zones).select(
+            section("zone_avg_duration", "label", "avg_seconds", code="zone")
+        ),
+        congestion.zone_hour_matrix(hourly, zones).select(
+            section("zone_hour_flow", "label", "n", **by_hour)
+        ),
+        peaks.select(section("zone_peak_info", "label", "value", **by_peak)),
+        routes.first_visits(paths, zones).select(
+            section("zone_first_visits", "zone", "first_visit_count")
+        ),
+        routes.last_visits(paths, zones).select(
+            section("zone_last_visits", "zone", "last_visit_count")
+        ),
+        leaders.select(section(F.col("name"), "path", "n", position="rank", code="codes")),
+        users.select(section("unique_users_by_date", "start_date", "users")),
+        lengths.unpivot([], list(_TOTALS), "name", "total").select(
+            section(F.col("name"), F.lit(""), "total")
+        ),
     )
     return reduce(DataFrame.union, sections)
 
 
-def report_payload(rows: DataFrame) -> DataFrame:
-    """`report_rows` as a single row with one nested column per section.
+def report_text(rows: DataFrame) -> Iterator[str]:
+    """Stored `report_rows` as the pieces of one JSON document; null and empty sections stay.
 
-    Its size follows the number of zones and dates, not the number of visits.
+    Spark sorts the rows and they are spelt out as they arrive, so the document may have any size.
+    An unknown code can equal another zone's label. An object has room for only one such key, so the
+    second is written as `<label> (2)`.
     """
-
-    def count(entry: Column) -> Column:
-        return entry["value"].cast("bigint")
-
-    def by_item(value: Callable[[Column], Column]) -> Callable[[Column], Column]:
-        def build(entries: Column) -> Column:
-            # An unknown code can equal another zone's label; a map has room for only one.
-            items = F.array_distinct(entries["item"])
-            firsts = F.filter(
-                entries, lambda entry, i: F.array_position(entries["item"], entry["item"]) == i + 1
-            )
-            unique = F.when(F.size(items) == F.size(entries), entries).otherwise(firsts)
-            return F.map_from_arrays(items, F.transform(unique, value))
-
-        return build
-
-    def by_detail(key_type: str) -> Callable[[Column], Column]:
-        def build(entries: Column) -> Column:
-            details = F.array_distinct(entries["detail"])
-            inner = F.transform(
-                details, lambda detail: counts(F.filter(entries, lambda e: e["detail"] == detail))
-            )
-            return F.map_from_arrays(details.cast(f"array<{key_type}>"), inner)
-
-        return build
-
-    def records(count_name: str) -> Callable[[Column], Column]:
-        return lambda entries: F.transform(
-            entries, lambda e: F.struct(e["item"].alias("zone"), count(e).alias(count_name))
-        )
-
-    counts = by_item(count)
-    shapes = {
-        "duration_distribution": counts,
-        "zone_avg_duration": by_item(lambda entry: entry["value"]),
-        "zone_hour_flow": by_detail("int"),
-        "zone_peak_info": by_detail("string"),
-        "zone_first_visits": records("first_visit_count"),
-        "zone_last_visits": records("last_visit_count"),
-        "top_multi_flows": by_item(lambda entry: rankings.times_label(count(entry))),
-        "zone_appearance": counts,
-        "hub_zones": counts,
-        "subflows_2": counts,
-        "subflows_3": counts,
-        "unique_users_by_date": counts,
-        "avg_duration": lambda entries: entries[0]["value"],
-        "max_duration": lambda entries: entries[0]["value"],
-        "flow_count": lambda entries: count(entries[0]),
-    }
-    entry = F.struct("position", "item", "detail", "value")
-    gathered = rows.agg(
-        *(
-            F.sort_array(F.collect_list(F.when(F.col("section") == name, entry))).alias(name)
-            for name in shapes
-        )
+    namesake = F.row_number().over(Window.partitionBy("section", "detail", "item").orderBy("code"))
+    key = F.when(namesake > 1, F.format_string("%s (%d)", "item", namesake)).otherwise(F.col("item"))
+    in_order = rows.withColumn("key", key).orderBy(
+        F.array_position(F.lit(list(SECTIONS)), F.col("section")),
+        F.col("detail").try_cast("int"),
+        F.col("detail") == PEAK_HOUR,
+        "position",
+        "key",
     )
-    return gathered.select(*(shape(F.col(name)).alias(name) for name, shape in shapes.items()))
-
-
-def report_document(rows: DataFrame) -> DataFrame:
-    """Stored `report_rows` as one row with the JSON `document`; null and empty sections stay."""
-    if (size := rows.count()) > _MAX_DOCUMENT_NUMBERS:
-        raise ValueError(f"{size} numbers are too many for one document; use the report's rows")
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return report_payload(rows).select(as_json.alias("document"))
+    filled = groupby(in_order.toLocalIterator(), lambda row: row.section)
+    upcoming, entries = next(filled, (None, ()))
+    for number, name in enumerate(SECTIONS):
+        yield f'{"," if number else "{"}"{name}":'
+        yield from _section_text(name, entries if name == upcoming else iter(()))
+        if name == upcoming:
+            upcoming, entries = next(filled, (None, ()))
+    yield "}"
+
+
+def _section_text(name: str, entries: Iterator[Row]) -> Iterator[str]:
+    def spelt(value: object) -> str:
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+    def value_of(entry: Row) -> object:
+        if name.endswith("_duration"):
+            return entry.value
+        return f"{entry.value:.0f}{rankings.TIMES}" if name == "top_multi_flows" else int(entry.value)
+
+    def members(rows: Iterator[Row]) -> Iterator[str]:
+        yield "[" if name in _RECORDS else "{"
+        for number, row in enumerate(rows):
+            if name in _RECORDS:
+                member = spelt({"zone": row.item, _RECORDS[name]: value_of(row)})
+            else:
+                member = f"{spelt(str(row.key))}:{spelt(value_of(row))}"
+            yield f",{member}" if number else member
+        yield "]" if name in _RECORDS else "}"
+
+    if name in _TOTALS:
+        yield spelt(value_of(next(entries)))
+    elif name in _NESTED:
+        yield "{"
+        for number, (detail, rows) in enumerate(groupby(entries, lambda row: row.detail)):
+            yield f"{',' if number else ''}{spelt(detail)}:"
+            yield from members(rows)
+        yield "}"
+    else:
+        yield from members(entries)

@@ -20,15 +20,14 @@ OTHER_ENTRANCE = "기타"
 def route_table(flows: DataFrame, *by: Column | str) -> DataFrame:
     """One row per distinct path text and `by`; visits without a path are left out.
 
-    It has the path's `codes`, the number of its `flows`, the smallest of their names as
-    `first_flow`, and the sum of their lengths as `total_micros`.
+    It has the path's `codes`, the number of its `flows`, and the sum of their lengths as
+    `total_micros`.
     """
     return (
         flows.where(F.isnotnull("zone_flow"))
         .groupBy("zone_flow", *by)
         .agg(
             F.count("*").alias("flows"),
-            F.min("flow").alias("first_flow"),
             sum_micros(micros_between("start_time", "end_time")).alias("total_micros"),
         )
         .withColumn("codes", split_path("zone_flow"))

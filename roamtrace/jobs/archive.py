@@ -13,6 +13,7 @@ from roamtrace.plans.flows import flow_summary
 from roamtrace.plans.zones import ZoneModel
 from roamtrace.sources.tables import StoreRange, access_point_lines
 from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import scratch_scope
 
 
 def load_week(
@@ -31,12 +32,15 @@ def load_week(
     folder = OutputFolder(log.sparkSession, output)
     folder.create_if_missing("flow_archive", initial, "week_start")
     lines = access_point_lines(log, rules).where(StoreRange.of_days(week_start, 7, rules).condition)
-    flows = flow_summary(lines, model, rules)
-    folder.replace_partition("flow_archive", flows, "week_start", week_start)
+    with scratch_scope():
+        flows = flow_summary(lines, model, rules)
+        folder.replace_partition("flow_archive", flows, "week_start", week_start)
     return folder.read("flow_archive", schemas.FLOW_ARCHIVE)
 
 
 def audit_archive(archive: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Write an archive's defective rows to `<output>/quarantine`, and count the defects by week."""
     folder = OutputFolder(archive.sparkSession, output)
-    return defect_counts(archive, folder.replace("quarantine", defective_rows(archive, zones)))
+    with scratch_scope():
+        quarantine = folder.replace("quarantine", defective_rows(archive, zones))
+    return defect_counts(archive, quarantine)

@@ -12,21 +12,25 @@ from roamtrace.plans.zones import ZoneModel
 from roamtrace.sources import csv_exports, log_pages
 from roamtrace.sources.tables import access_point_lines
 from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import scratch_scope
 
 
 def write_flows(
     lines: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the visits in `lines` to `<output>/flows`, and return them."""
-    flows = flow_summary(lines, model, rules)
-    return OutputFolder(lines.sparkSession, output).replace("flows", flows)
+    with scratch_scope():
+        flows = flow_summary(lines, model, rules)
+        return OutputFolder(lines.sparkSession, output).replace("flows", flows)
 
 
 def flows_from_text(
     text: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
 ) -> DataFrame:
     """`write_flows` for a single column of raw lines, such as plain syslog files."""
-    return write_flows(with_order_key(text.toDF("line"), F.xxhash64("line")), model, output, rules)
+    with scratch_scope():
+        lines = with_order_key(text.toDF("line"), F.xxhash64("line"))
+        return write_flows(lines, model, output, rules)
 
 
 def read_saved_pages(pages: DataFrame, output: str) -> DataFrame:
@@ -46,7 +50,8 @@ def flows_from_saved_pages(
         .select("ingest_ns", "host", "line")
         .distinct()
     )
-    return write_flows(with_order_key(entries, "ingest_ns", "line"), model, output, rules)
+    with scratch_scope():
+        return write_flows(with_order_key(entries, "ingest_ns", "line"), model, output, rules)
 
 
 def read_exports(files: DataFrame, output: str) -> DataFrame:
@@ -62,4 +67,5 @@ def flows_from_exports(
     """`write_flows` for exported CSV files, all taken together as one log."""
     # A file is read by a single task, but its lines need not be parsed there.
     lines = read_exports(files, output).hint("rebalance")
-    return write_flows(with_order_key(lines, "line"), model, output, rules)
+    with scratch_scope():
+        return write_flows(with_order_key(lines, "line"), model, output, rules)

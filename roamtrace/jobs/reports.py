@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roamtrace import schemas
 from roamtrace.analytics.durations import total_aggregates
-from roamtrace.analytics.report import report_document, report_rows
+from roamtrace.analytics.report import report_rows, report_text
 from roamtrace.concurrency import run_together
 from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.functions.times import monday_of, store_date
@@ -22,6 +22,7 @@ from roamtrace.plans.flows import flow_summary
 from roamtrace.plans.zones import ZoneModel
 from roamtrace.sources.log_store import HttpLogStore, scan_log_range
 from roamtrace.sources.tables import StoreRange, access_point_lines
+from roamtrace.storage.files import Location
 from roamtrace.storage.outputs import OutputFolder
 from roamtrace.storage.scratch import scratch_scope
 
@@ -33,12 +34,16 @@ REPORT_FILE = "report.json"
 def publish_report(flows: DataFrame, zones: DataFrame, output: str) -> DataFrame:
     """Report on stored `flows`, as the document `report.json` and as the table `report_rows`.
 
-    The document appears in one step, taking the place of an earlier one. Returns the table.
+    Neither takes the place of an earlier one until both are complete. Returns the table.
     """
-    folder = OutputFolder(flows.sparkSession, output)
-    rows = folder.replace("report_rows", report_rows(flows, zones))
-    (folder / REPORT_FILE).write_text(report_document(rows).first().document)
-    return rows.drop("position")
+    spark = flows.sparkSession
+    table, document = (Location(spark, output) / name for name in ("report_rows", REPORT_FILE))
+    with scratch_scope(), table.drafted() as table_draft, document.drafted() as document_draft:
+        rows = report_rows(flows, zones)
+        rows.write.parquet(table_draft.path)
+        stored = spark.read.schema(rows.schema).parquet(table_draft.path)
+        document_draft.write_pieces(report_text(stored))
+    return spark.read.schema(rows.schema).parquet(table.path).drop("position", "code")
 
 
 def weekly_report(
@@ -55,12 +60,12 @@ def weekly_report(
     `log` is a table of `schemas.LOG_LINES`, of which only those days are read, or a log server.
     """
     week = StoreRange.before(as_of, days, rules)
-    if isinstance(log, DataFrame):
-        lines = access_point_lines(log, rules).where(week.condition)
-    else:
-        entries = scan_log_range(zones.sparkSession, log, rules.job, week)
-        lines = with_order_key(entries, "ingest_ns", F.xxhash64("line"))
-    return publish_report(write_flows(lines, model, output, rules), zones, output)
+    with scratch_scope():
+        lines = scan_log_range(zones.sparkSession, log, rules.job, week)
+        if isinstance(log, HttpLogStore):
+            lines = with_order_key(lines, "ingest_ns", F.xxhash64("line"))
+        flows = write_flows(lines, model, output, rules)
+    return publish_report(flows, zones, output)
 
 
 def export_report(

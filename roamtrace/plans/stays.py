@@ -22,7 +22,7 @@ def _first_events_of_stays(located: Timeline) -> Timeline:
     )
     # The next edge is the first event of the next stay, or else the last event of the flow.
     last_position = F.col("edge.position") - F.col("edge.enters").cast("int")
-    return edges.where("enters").with_columns(
+    return edges.where(F.col("enters")).with_columns(
         leave_time=F.coalesce("edge.local_time", "local_time"),
         event_count=F.coalesce(last_position, "position") - F.col("position") + 1,
         is_last=~F.coalesce("edge.enters", F.lit(False)),
@@ -73,7 +73,7 @@ def paths_without_short_stays(located: Timeline, min_seconds: float = 30) -> Dat
         F.sum("removed_stays").alias("removed_stays"),
         F.bool_or("lasts").alias("lasts"),
     )
-    return flows.where("lasts").select(
+    return flows.where(F.col("lasts")).select(
         flow_name(),
         piece_text(F.col("zone")).alias("zone_flow"),
         piece_text(F.col("clean_zone")).alias("clean_flow"),

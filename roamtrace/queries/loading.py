@@ -21,8 +21,8 @@ from roamtrace.queries.inputs import (
     site_lines,
     zone_lookup,
 )
-from roamtrace.sources.log_store import ParquetLogStore, scan_log_range
-from roamtrace.sources.tables import StoreRange, read_table, stored_between, table_path
+from roamtrace.sources.log_store import HttpLogStore, scan_log_range
+from roamtrace.sources.tables import StoreRange, read_table, stored_between
 
 # The local store times at which `incremental_flows` ends one load and begins the next.
 LOAD_CUTS = (dt.datetime(2024, 3, 11, 12), dt.datetime(2024, 3, 14, 15))
@@ -35,9 +35,10 @@ def log_range_scan(
     as_of: dt.datetime = REPORT_TIME,
     days: int = 7,
     page_size: int = 4_000,
+    server: HttpLogStore | None = None,
 ) -> DataFrame:
-    """One job's entries of the reporting week, fetched from the log store page by page."""
-    store = ParquetLogStore(table_path(data_dir, "syslog_lines"))
+    """One job's entries of the reporting week, from the log table or page by page from `server`."""
+    store = server or read_table(spark, data_dir, "syslog_lines")
     return scan_log_range(spark, store, job, StoreRange.before(as_of, days), page_size)
 
 

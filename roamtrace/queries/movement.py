@@ -30,27 +30,27 @@ def entry_exit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_multi_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest whole routes."""
-    return rankings.top_routes(_routes(spark, data_dir), zones(spark, data_dir))
+    return rankings.top_routes(archive(spark, data_dir), zones(spark, data_dir))
 
 
 def zone_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five zones that appear most often in paths."""
-    return rankings.top_zones(_routes(spark, data_dir), zones(spark, data_dir))
+    return rankings.top_zones(archive(spark, data_dir), zones(spark, data_dir))
 
 
 def hub_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three zones that are most often passed through."""
-    return rankings.hub_zones(_routes(spark, data_dir), zones(spark, data_dir))
+    return rankings.hub_zones(archive(spark, data_dir), zones(spark, data_dir))
 
 
 def commonest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest direct moves from one zone to the next."""
-    return rankings.top_runs(_routes(spark, data_dir), zones(spark, data_dir), length=2)
+    return rankings.top_runs(archive(spark, data_dir), zones(spark, data_dir), length=2)
 
 
 def commonest_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest runs of three consecutive zones."""
-    return rankings.top_runs(_routes(spark, data_dir), zones(spark, data_dir), length=3)
+    return rankings.top_runs(archive(spark, data_dir), zones(spark, data_dir), length=3)
 
 
 def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

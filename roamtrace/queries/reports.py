@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roamtrace.analytics import rankings, report, routes
+from roamtrace.analytics import rankings, report
 from roamtrace.jobs import reports
 from roamtrace.plans.flows import flow_summary
 from roamtrace.queries.inputs import (
@@ -30,7 +31,8 @@ def usage_report(spark: SparkSession, data_dir: str, output: str | None = None)
 def usage_report_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on the whole archive as one row with the nested JSON, for passing it on."""
     rows = report.report_rows(archive(spark, data_dir), zones(spark, data_dir))
-    return report.report_document(materialize(rows, "report"))
+    document = "".join(report.report_text(materialize(rows, "report")))
+    return spark.range(1, numPartitions=1).select(F.lit(document).alias("document"))
 
 
 def weekly_report(
@@ -59,4 +61,4 @@ def weekly_backfill(spark: SparkSession, data_dir: str, output: str | None = Non
 def top_routes_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest routes through the building, straight from the raw log."""
     flows = flow_summary(site_lines(spark, data_dir), zone_lookup(spark, data_dir))
-    return rankings.top_routes(routes.route_table(flows), zones(spark, data_dir))
+    return rankings.top_routes(materialize(flows, "flows"), zones(spark, data_dir))

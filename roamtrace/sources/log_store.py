@@ -1,7 +1,8 @@
-"""A parallel range scan of a log store that answers only one page at a time.
+"""A range scan of a log store: a table, or a server that answers only one page at a time.
 
-The store divides the range into shards, and each Spark task pages through its own. A failed fetch
-fails the task, which Spark then repeats from the start, so a scan is either whole or an error.
+A table is read by Spark, with the job and the range pushed down. A server's range is divided into
+shards, and each Spark task pages through its own. A failed read or fetch fails the task, which
+Spark then repeats from the start, so a scan is either whole or an error.
 """
 
 from __future__ import annotations
@@ -11,17 +12,13 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.dataset as ds
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamtrace.operators.skew import shuffle_partitions
 from roamtrace.sources.tables import StoreRange
 
 ENTRIES = "seq bigint, ingest_ns bigint, host string, line string"
@@ -33,20 +30,22 @@ _ARROW_ENTRIES = pa.schema(
 FetchPage = Callable[[int, int], pa.Table]
 
 
-class LogStore(Protocol):
-    def shards(self, spark: SparkSession, job: str, span: StoreRange) -> DataFrame:
-        """Parts that together hold each entry in `span` once; each has at least a `start_ns`."""
-
-    def open(self, shard: dict[str, Any], job: str) -> FetchPage:
-        """Prepare to page through one shard. This runs on an executor."""
-
-
 def scan_log_range(
-    spark: SparkSession, store: LogStore, job: str, span: StoreRange, page_size: int = 4_000
+    spark: SparkSession,
+    store: DataFrame | HttpLogStore,
+    job: str,
+    span: StoreRange,
+    page_size: int = 4_000,
 ) -> DataFrame:
-    """Every entry that `job` stored within `span`, exactly once, as `ENTRIES`."""
+    """Every entry that `job` stored within `span`, exactly once, as `ENTRIES`.
+
+    A server is asked for `page_size` entries at a time. A table of `schemas.LOG_LINES` is fetched
+    in the pages of its own format.
+    """
     if page_size < 1:
         raise ValueError("page_size must be positive")
+    if isinstance(store, DataFrame):
+        return store.where((F.col("job") == job) & span.condition).select(*_ARROW_ENTRIES.names)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,7 +53,7 @@ def scan_log_range(
                 for page in _pages(store.open(shard, job), shard["start_ns"], page_size):
                     yield from page.to_batches()
 
-    return store.shards(spark, job, span).mapInArrow(read_shards, ENTRIES)
+    return store.shards(spark, span).mapInArrow(read_shards, ENTRIES)
 
 
 def _pages(fetch: FetchPage, cursor: int, page_size: int) -> Iterator[pa.Table]:
@@ -97,7 +96,8 @@ class HttpLogStore:
     connections: int = 16
     get: Callable[[str], bytes] = http_get
 
-    def shards(self, spark: SparkSession, job: str, span: StoreRange) -> DataFrame:
+    def shards(self, spark: SparkSession, span: StoreRange) -> DataFrame:
+        """Slices from `start_ns` to `end_ns` that together hold each entry in `span` once."""
         step = self.slice_seconds * 1_000_000_000
         return spark.range(span.start_ns, span.end_ns, step, self.connections).select(
             F.col("id").alias("start_ns"),
@@ -105,6 +105,8 @@ class HttpLogStore:
         )
 
     def open(self, shard: dict[str, Any], job: str) -> FetchPage:
+        """Prepare to page through one shard. This runs on an executor."""
+
         def fetch(start_ns: int, limit: int) -> pa.Table:
             if start_ns >= shard["end_ns"]:
                 return _ARROW_ENTRIES.empty_table()
@@ -128,49 +130,3 @@ def _entries(stream: dict[str, Any]) -> Iterator[dict[str, Any]]:
     host = stream.get("stream", {}).get("host")
     for store_time, line, *_ in stream.get("values", []):
         yield {"seq": int(store_time), "ingest_ns": int(store_time), "host": host, "line": line}
-
-
-@dataclass(frozen=True)
-class ParquetLogStore:
-    """A log store kept as a Parquet table of `schemas.LOG_LINES`.
-
-    Its shards are the row groups whose statistics admit the job and range. They are of bounded
-    size however the entries bunch up in time, and no part of a file is read twice.
-    """
-
-    path: str
-
-    def shards(self, spark: SparkSession, job: str, span: StoreRange) -> DataFrame:
-        def list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = _selection(job, span.start_ns, span.end_ns)
-            for batch in batches:
-                for uri in batch["uri"].to_pylist():
-                    groups = [group.id for group in _parquet_file(uri).subset(wanted).row_groups]
-                    if groups:
-                        yield pa.record_batch({"uri": [uri] * len(groups), "row_group": groups})
-
-        files = spark.read.format("binaryFile").load(self.path)
-        return (
-            files.select(F.col("_metadata.file_path").alias("uri"))
-            .mapInArrow(list_row_groups, "uri string, row_group bigint")
-            .repartition(shuffle_partitions(spark))
-            .withColumns({"start_ns": F.lit(span.start_ns), "end_ns": F.lit(span.end_ns)})
-        )
-
-    def open(self, shard: dict[str, Any], job: str) -> FetchPage:
-        row_group = _parquet_file(shard["uri"]).subset(row_group_ids=[shard["row_group"]])
-        wanted = _selection(job, shard["start_ns"], shard["end_ns"])
-        entries = row_group.to_table(columns=_ARROW_ENTRIES.names, filter=wanted)
-        entries = entries.cast(_ARROW_ENTRIES).sort_by("ingest_ns")
-        times = entries["ingest_ns"].to_numpy()
-        return lambda start_ns, limit: entries.slice(np.searchsorted(times, start_ns), limit)
-
-
-def _selection(job: str, start_ns: int, end_ns: int) -> pc.Expression:
-    time = pc.field("ingest_ns")
-    return (pc.field("job") == job) & (time >= start_ns) & (time < end_ns)
-
-
-def _parquet_file(uri: str) -> ds.ParquetFileFragment:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return ds.ParquetFileFormat().make_fragment(path, file_system)

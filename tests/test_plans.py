@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamtrace.analytics import report, routes
 from roamtrace.operators.skew import lookup as skew_safe_lookup
 from roamtrace.plans.events import resolve_users, usable_events
 from roamtrace.plans.flows import flow_summary
-from roamtrace.queries import inputs, movement, visits
+from roamtrace.queries import inputs, loading, movement, usage, visits
+from roamtrace.session import checkpoint_folder
 from roamtrace.sources.tables import StoreRange
+from roamtrace.storage.files import Location
 from roamtrace.storage.scratch import materialize
 
 
@@ -42,12 +45,41 @@ def one_busy_device(spark, configure) -> DataFrame:
 def test_the_week_and_the_job_are_pushed_to_the_scan(spark, data_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1_000)
     week = StoreRange.before(inputs.REPORT_TIME)
-    plan = plan_of(usable_events(inputs.site_lines(spark, data_dir).where(week.condition)))
+    plan = plan_of(usable_events(loading.log_range_scan(spark, data_dir)))
     assert "EqualTo(job,syslog_raw)" in plan
     assert f"GreaterThanOrEqual(ingest_ns,{week.start_ns})" in plan
     assert f"LessThan(ingest_ns,{week.end_ns})" in plan
 
 
+def test_the_forecast_reads_only_its_weeks(spark, data_dir, configure):
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    assert "GreaterThanOrEqual(start_time" in plan_of(usage.zone_load_forecast(spark, data_dir))
+
+
+def test_routes_are_counted_without_sorting(spark, data_dir):
+    assert "Sort" not in plan_of(routes.route_table(inputs.archive(spark, data_dir)))
+
+
+def test_the_report_reads_the_visits_three_times(spark, data_dir, monkeypatch):
+    plans = []
+
+    def recorded(rows: DataFrame, name: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows, name)
+
+    monkeypatch.setattr(report, "materialize", recorded)
+    monkeypatch.setattr(report, "TOP_LISTS", {"hub_zones": report.TOP_LISTS["hub_zones"]})
+    rows = report.report_rows(inputs.archive(spark, data_dir), inputs.zones(spark, data_dir))
+    assert "".join([*plans, plan_of(rows)]).count("flow_archive") == 3
+
+
+def test_a_job_leaves_no_scratch_behind(spark, data_dir, tmp_path):
+    scratch = Location(spark, checkpoint_folder(spark))
+    before = scratch.child_names()
+    assert not visits.flow_summary(spark, data_dir, str(tmp_path)).isEmpty()
+    assert scratch.child_names() == before
+
+
 def test_each_needed_pattern_runs_once_per_line(spark, data_dir):
     assert plan_of(usable_events(inputs.site_lines(spark, data_dir))).count("regexp_extract") == 8
     assert plan_of(visits.classify_inout(spark, data_dir)).count("regexp_extract") == 3

@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from roamtrace import schemas
 from roamtrace.sources import csv_exports, log_pages
-from roamtrace.sources.log_store import HttpLogStore, ParquetLogStore, scan_log_range
+from roamtrace.sources.log_store import HttpLogStore, scan_log_range
 from roamtrace.sources.samples import read_samples
 from roamtrace.sources.tables import StoreRange
 from tests.comparing import rows_of
@@ -53,11 +53,11 @@ def answering_from(entries: list[tuple]):
     return get
 
 
-@pytest.mark.parametrize("page_size", [1, 3, 4_000])
-def test_a_parquet_store_gives_each_entry_once(spark, tmp_path, page_size):
+@pytest.mark.parametrize("partition_by", [[], ["job"]])
+def test_a_table_gives_each_entry_once(spark, tmp_path, partition_by):
     path = str(tmp_path / "log store")
-    frame(spark, ENTRIES, schemas.LOG_LINES).repartition(2).write.parquet(path)
-    scanned = scan_log_range(spark, ParquetLogStore(path), "syslog_raw", SPAN, page_size)
+    frame(spark, ENTRIES, schemas.LOG_LINES).write.parquet(path, partitionBy=partition_by)
+    scanned = scan_log_range(spark, spark.read.parquet(path), "syslog_raw", SPAN)
     assert rows_of(scanned) == WANTED
 
 
@@ -98,6 +98,7 @@ def test_saved_pages(spark):
     good = page({"stream": {"job": "j"}, "values": values}, {"stream": {}}, {"values": [["8", ""]]})
     # Made-up bodies, damaged on purpose.
     unreadable = [None, "", good[:-1], good + "}", good + good, good.replace('"', "'"), "<html>"]
+    unreadable += [good + ',"status":"success"', good + ',"whole":true}<html>', good + "]"]
     bodies = [good, "{}", page(), *unreadable]
     pages = frame(spark, enumerate(bodies), schemas.TABLES["log_pages"])
 

@@ -12,8 +12,9 @@ from roamtrace.config import MEMBER, VISITOR, SiteRules
 from roamtrace.jobs.reports import publish_report
 from roamtrace.plans import events, sessions
 from roamtrace.plans.flows import flow_summary
+from roamtrace.queries.reports import usage_report_document
 from tests.comparing import rows_of
-from tests.made_up import frame, line, local, log_frame, prompt
+from tests.made_up import frame, line, local, log_frame, prompt, write_tables
 
 # All accounts and addresses are made up.
 LOG = [
@@ -135,7 +136,23 @@ def test_an_empty_report_replaces_the_old_one_and_keeps_all_keys(spark, zones, t
 
 def test_report_survives_empty_codes_and_codes_that_look_like_labels(spark, zones, tmp_path):
     flows = frame(spark, FLOWS[:1], schemas.FLOWS).withColumn("zone_flow", F.lit("A → 구역 A → "))
-    assert written_report(flows, zones, tmp_path)["zone_appearance"] == {"구역 A": 1, "": 1}
+    report = written_report(flows, zones, tmp_path)
+    assert report["zone_appearance"] == {"구역 A": 1, "구역 A (2)": 1, "": 1}
+    assert report["zone_hour_flow"] == {"10": report["zone_appearance"]}
+
+
+def test_the_report_as_one_row(spark, tmp_path):
+    folder = write_tables(tmp_path, flow_archive=[(*flow, local(0).date()) for flow in FLOWS])
+    (row,) = usage_report_document(spark, folder).collect()
+    assert json.loads(row.document) == REPORT
+
+
+def test_a_failed_document_leaves_the_earlier_rows(spark, zones, tmp_path, monkeypatch):
+    publish_report(frame(spark, [], schemas.FLOWS), zones, str(tmp_path))
+    monkeypatch.setattr("roamtrace.jobs.reports.report_text", lambda rows: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        publish_report(frame(spark, FLOWS, schemas.FLOWS), zones, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/report_rows").count() == 7
 
 
 def test_report_names_the_missing_columns(spark, zones, tmp_path):

@@ -10,24 +10,28 @@ from pyspark.sql import functions as F
 
 from roamtrace import schemas
 from roamtrace.config import DEFAULT_RULES, SiteRules
-from roamtrace.operators.skew import lookup
 from roamtrace.plans.events import latest_logins, logins, resolve_users, usable_events
 from roamtrace.plans.flows import flagged_events, is_located, summarize_located
 from roamtrace.plans.zones import ZoneModel
 from roamtrace.storage.outputs import OutputFolder
 from roamtrace.storage.scratch import materialize, scratch_scope
-from roamtrace.storage.snapshots import Snapshot, Snapshots
+from roamtrace.storage.snapshots import LayeredTable, Snapshot, Snapshots
 
 logger = logging.getLogger(__name__)
 
+# Stored events are sorted into so many buckets by account or device, so that a load which affects
+# few people can skip most of them.
+_BUCKETS = 4_096
+
 
 @dataclass(frozen=True)
 class IncrementalFlows:
     """After every load, `flows()` equals the flow summary of all lines loaded so far.
 
     Under `root`, `loads` holds each load's parsed events, which are not yet tied to people since
-    a later login can give a device to someone else. `state` holds snapshots of the device owners,
-    the flows and the names of the finished loads, which all change together or not at all.
+    a later login can give a device to someone else. `flows` holds the flows in layers, to which a
+    load adds only those of the people whom it affects. `state` holds snapshots of the device
+    owners, the list of layers and the names of the finished loads, which all change together.
     """
 
     spark: SparkSession
@@ -43,11 +47,13 @@ class IncrementalFlows:
     def _states(self) -> Snapshots:
         return Snapshots(self.spark, (self._folder / "state").path)
 
+    @property
+    def _flows(self) -> LayeredTable:
+        return LayeredTable(self._folder / "flows", "user_id", schemas.FLOWS)
+
     def flows(self) -> DataFrame:
         state = self._states.current()
-        if state is None:
-            return self.spark.createDataFrame([], schemas.FLOWS)
-        return state.read("flows", schemas.FLOWS)
+        return self._flows.read(state.notes["layers"] if state else [])
 
     def finished_loads(self) -> list[str]:
         state = self._states.current()
@@ -60,15 +66,20 @@ class IncrementalFlows:
             logger.info("The load %s is already finished", name)
             return
         lines = lines.select("seq", "line")
-        # A load that broke off has left its events under this same number.
-        new_events = self._folder.replace_partition(
-            "loads", usable_events(lines, self.rules), "load_no", len(finished)
+        bucketed = (
+            usable_events(lines, self.rules)
+            .withColumn("handle", F.xxhash64(F.coalesce("account", "client_mac")))
+            .withColumn("bucket", F.pmod("handle", F.lit(_BUCKETS)))
+            .sortWithinPartitions("bucket")
         )
+        # A load that broke off has left its events under this same number.
+        new_events = self._folder.replace_partition("loads", bucketed, "load_no", len(finished))
         before = self._states.current()
         with scratch_scope(), self._states.publish(loads=[*finished, name]) as after:
             if before is None:
                 owners = after.replace("owners", latest_logins(logins(lines, self.rules)))
-                after.replace("flows", self._build_flows(resolve_users(new_events, owners)))
+                flows = self._build_flows(resolve_users(new_events, owners))
+                after.notes["layers"] = self._flows.replace_keys([], flows, flows)
             else:
                 self._rework(before, after, logins(lines, self.rules), new_events)
 
@@ -84,11 +95,11 @@ class IncrementalFlows:
         )
         all_events = self._folder.read("loads", new_events.schema).drop("load_no")
         reworked = self._build_flows(_events_of(affected, all_events, owners))
-        unchanged = before.read("flows", schemas.FLOWS).join(affected, "user_id", "left_anti")
-        after.replace("flows", reworked.unionByName(unchanged))
+        after.notes["layers"] = self._flows.replace_keys(before.notes["layers"], affected, reworked)
 
     def _build_flows(self, events: DataFrame) -> DataFrame:
-        flagged = flagged_events(materialize(events, "events"), self.model, self.rules)
+        stored = materialize(events.drop("handle", "bucket"), "events")
+        flagged = flagged_events(stored, self.model, self.rules)
         return summarize_located(flagged.where(is_located()))
 
 
@@ -96,8 +107,9 @@ def _events_of(users: DataFrame, events: DataFrame, owners: DataFrame) -> DataFr
     """The events of these users. Only those with one of their accounts or devices are resolved."""
     devices = owners.join(users, "user_id", "left_semi").select("client_mac")
     handles = users.select(F.xxhash64("user_id")).union(devices.select(F.xxhash64("client_mac")))
-    marked = events.withColumn("handle", F.xxhash64(F.coalesce("account", "client_mac")))
-    candidates = lookup(marked, handles.toDF("handle"), ["handle"], "left_semi").drop("handle")
+    handles = materialize(handles.toDF("handle"), "handles")
+    buckets = handles.agg(F.collect_set(F.pmod("handle", F.lit(_BUCKETS)))).first()[0]
+    candidates = events.where(F.col("bucket").isin(buckets)).join(handles, "handle", "left_semi")
     return resolve_users(candidates, owners).join(users, "user_id", "left_semi")
 
 

@@ -29,8 +29,8 @@ _SALTS = 16
 def _on_time_events(stream: DataFrame, registry: DataFrame, rules: SiteRules) -> DataFrame:
     """Spark does not split skewed joins in a stateful query, so a large registry is salted."""
     if registry.count() <= _MAX_BROADCAST_DEVICES:
-        return live_events(stream, F.broadcast(registry), rules).where("on_time")
-    return live_events(stream, registry, rules, _SALTS).where("on_time")
+        return live_events(stream, F.broadcast(registry), rules).where(F.col("on_time"))
+    return live_events(stream, registry, rules, _SALTS).where(F.col("on_time"))
 
 
 def start_zone_congestion(

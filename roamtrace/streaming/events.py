@@ -16,7 +16,7 @@ from roamtrace.plans.zones import ZoneModel, locate
 from roamtrace.sources.tables import access_point_lines
 from roamtrace.storage.outputs import OutputFolder
 from roamtrace.storage.scratch import materialize
-from roamtrace.storage.snapshots import Snapshot
+from roamtrace.storage.snapshots import LayeredTable, Snapshot
 from roamtrace.streaming.sinks import BATCH_NO, fold_batches, for_each_batch, job_state
 
 EVENTS = (
@@ -67,7 +67,12 @@ def start_last_positions(
     output: str,
     rules: SiteRules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Keep one row per person with their newest located event, which late lines cannot set back."""
+    """Keep one row per person with their newest located event, which late lines cannot set back.
+
+    A batch writes only the people that it has seen.
+    """
+    folder = OutputFolder(stream.sparkSession, output)
+    positions = LayeredTable(folder / "positions", "user_id", _POSITIONS)
 
     def upsert(batch: DataFrame, before: Snapshot | None, after: Snapshot) -> None:
         located = locate(live_events(batch, registry, rules), model, rules)
@@ -76,14 +81,12 @@ def start_last_positions(
             .withColumnRenamed("local_time", "last_seen")
             .withColumn("connected", ~F.col("event_type").eqNullSafe(DISASSOCIATION))
         )
-        if before is None:
-            after.replace("positions", seen)
-            return
-        seen, stored = materialize(seen, "seen"), before.read("positions", _POSITIONS)
-        updated = _newest_per_user(stored.join(seen, "user_id", "left_semi").unionByName(seen))
-        after.replace("positions", stored.join(seen, "user_id", "left_anti").unionByName(updated))
+        seen, layers = materialize(seen, "seen"), before.notes["layers"] if before else []
+        earlier = positions.read(layers).join(seen, "user_id", "left_semi")
+        updated = _newest_per_user(earlier.unionByName(seen))
+        after.notes["layers"] = positions.replace_keys(layers, seen, updated)
 
-    return fold_batches(stream, OutputFolder(stream.sparkSession, output), "positions", upsert)
+    return fold_batches(stream, folder, "positions", upsert)
 
 
 def _newest_per_user(sightings: DataFrame) -> DataFrame:
@@ -92,6 +95,7 @@ def _newest_per_user(sightings: DataFrame) -> DataFrame:
 
 
 def read_last_positions(spark: SparkSession, output: str) -> DataFrame:
-    state = job_state(OutputFolder(spark, output), "positions").current()
-    rows = state.read("positions", _POSITIONS) if state else spark.createDataFrame([], _POSITIONS)
-    return rows.drop("seq")
+    folder = OutputFolder(spark, output)
+    state = job_state(folder, "positions").current()
+    positions = LayeredTable(folder / "positions", "user_id", _POSITIONS)
+    return positions.read(state.notes["layers"] if state else []).drop("seq")

@@ -61,7 +61,7 @@ def _advance_flows(advance: Advance, model: ZoneModel, rules: SiteRules) -> Data
     known = events.where(advance.is_known())
     hot = HotKeys.find(known, ["user_id"])
     anchors = materialize(_anchors(known, advance, rules, hot), "anchors")
-    open_flows = anchors.where("open").select(
+    open_flows = anchors.where(F.col("open")).select(
         *FLOW_KEY, "open", "keep_from", F.col("local_time").alias("settled_before")
     )
 
@@ -106,5 +106,5 @@ def _after_carried_segments(segments: DataFrame, advance: Advance) -> DataFrame:
     if advance.before is None:
         return segments
     layout = segments.drop(BLOCK).withColumn("open", F.lit(True)).schema
-    earlier = advance.before.read("summaries", layout).where("open").drop("open")
+    earlier = advance.before.read("summaries", layout).where(F.col("open")).drop("open")
     return segments.unionByName(earlier.withColumns({"flow_no": F.lit(1), BLOCK: F.lit(-1)}))

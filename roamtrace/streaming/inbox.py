@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace import schemas
 from roamtrace.operators.skew import shuffle_partitions
-from roamtrace.sources.tables import stored_between
 from roamtrace.storage.files import Location
-from roamtrace.storage.scratch import FINELY_SPLITTABLE
+from roamtrace.storage.scratch import row_group_bytes
 
 # The `job` of the control row which says that no more lines will come.
 _END_OF_INPUT = "roamtrace:end-of-input"
 
 _BATCH_LINES_PER_TASK = 500_000
+_BATCH_BYTES_PER_TASK = 32 * 2**20
 
 
 def is_end_of_input() -> Column:
@@ -31,26 +31,52 @@ def is_end_of_input() -> Column:
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder with one subfolder of `schemas.LOG_LINES` per delivery."""
+    """A folder with one subfolder of `schemas.LOG_LINES` per delivery.
+
+    A job takes at most `max_batch_bytes` of files at a time, or one file, so it works off a backlog
+    in bounded batches; by default that is 32 MB per shuffle partition. Spark takes files in the
+    order of their modification times. A delivery's files each hold a range of store times and are
+    dated in that order, so wherever a batch ends, the lines arrive in store order.
+    """
 
     spark: SparkSession
     path: str
+    max_batch_bytes: int | None = None
 
     def stream(self) -> DataFrame:
         folder = Location(self.spark, self.path).make_folder()
-        reader = self.spark.readStream.schema(schemas.LOG_LINES)
+        limit = self.max_batch_bytes or _BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
+        reader = self.spark.readStream.schema(schemas.LOG_LINES).option("maxBytesPerTrigger", limit)
         return reader.parquet(folder.path, recursiveFileLookup=True)
 
     def deliver(self, name: str, lines: DataFrame, last: bool = False) -> None:
         """Make `lines` appear all at once, unless a delivery of this name is already there."""
-        delivery = Location(self.spark, self.path) / name
-        if delivery.exists():
-            return
-        if last:
-            marker = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_INPUT).alias("job"))
+        if not (Location(self.spark, self.path) / name).exists():
+            with self._staged(lines.withColumn("delivery", F.lit(0)), 0 if last else None) as staged:
+                self._release(staged / "delivery=0", name)
+
+    @contextmanager
+    def _staged(self, lines: DataFrame, last: int | None) -> Iterator[Location]:
+        """Write lines to a hidden folder by their `delivery`; that numbered `last` ends the input."""
+        if last is not None:
+            marker = self.spark.range(1, numPartitions=1).select(
+                F.lit(_END_OF_INPUT).alias("job"), F.lit(last).alias("delivery")
+            )
             lines = lines.unionByName(marker, allowMissingColumns=True)
-        with delivery.drafted() as draft:
-            lines.write.options(**FINELY_SPLITTABLE).parquet(draft.path)
+        staged = Location(self.spark, self.path).unique_child("_staged")
+        try:
+            writer = lines.repartitionByRange(F.asc_nulls_last("ingest_ns")).write
+            writer.option("parquet.block.size", row_group_bytes(self.spark))
+            writer.parquet(staged.path, partitionBy="delivery")
+            yield staged
+        finally:
+            staged.discard()
+
+    def _release(self, staged: Location, name: str) -> None:
+        """Date the files in the order of the tasks that wrote them, and move them into view."""
+        for file in sorted(staged.make_folder().child_names(), key=lambda file: (len(file), file)):
+            (staged / file).touch()
+        (Location(self.spark, self.path) / name).replace_with(staged)
 
 
 def replay(
@@ -70,14 +96,20 @@ def replay(
         schedule.write_text(json.dumps(_delivery_cuts(log, min_deliveries)))
     cuts = json.loads(schedule.read_text())
 
+    names = [f"replay-{number:06d}" for number in range(len(cuts) + 1)]
+    delivered = len(set(names) & set(schedule.parent.child_names()))
+    number = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col("ingest_ns")))
+    waiting = log.withColumn("delivery", number).where(F.col("delivery") >= delivered)
+
     started = start(inbox.stream())
     queries = [started] if isinstance(started, StreamingQuery) else started
     try:
-        for number, (start_ns, end_ns) in enumerate(pairwise([None, *cuts, None])):
-            lines = log.where(stored_between(start_ns, end_ns))
-            inbox.deliver(f"replay-{number:06d}", lines, last=ends_input and end_ns is None)
-            for query in queries:
-                query.processAllAvailable()
+        with inbox._staged(waiting, len(cuts) if ends_input else None) as staged:
+            for delivery, name in enumerate(names):
+                if delivery >= delivered:
+                    inbox._release(staged / f"delivery={delivery}", name)
+                for query in queries:
+                    query.processAllAvailable()
     finally:
         for query in queries:
             query.stop()

@@ -80,7 +80,7 @@ def in_time_order(
         ).first()
         after.notes["frontier"] = new = _ETERNITY if ended else max(old, frontier_at(newest))
 
-        events = live_events(batch, registry, rules).where("on_time").drop("on_time")
+        events = live_events(batch, registry, rules).where(F.col("on_time")).drop("on_time")
         if frontier_at(oldest) < old:
             behind = to_micros("local_time") < old
             table = f"overtaken/{name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -135,3 +137,25 @@ def test_events_delivered_out_of_store_order_are_set_aside(spark, live_job):
     job.feed(log[1:], last=True)
     assert rows_of(job.result(), "from_zone", "to_zone", "moves") == [("I", "C", 1)]
     assert rows_of(spark.read.parquet(f"{job.output}/overtaken/zone_moves"), "seq") == [(2,)]
+
+
+def test_a_batch_writes_only_the_positions_of_its_own_people(spark, live_job, tmp_path):
+    job, log = live_job("stream_last_position"), log_rows([prompt(0, mac="bb:01"), prompt(0), prompt(9, 5)])
+    job.feed(log[:2])
+    earlier = set(tmp_path.glob("positions/*/rows/*.parquet"))
+    job.feed(log[2:])
+    files = set(tmp_path.glob("positions/*/rows/*.parquet"))
+    assert earlier < files
+    assert rows_of(spark.read.parquet(*map(str, files - earlier)), "user_id") == [("aa:01",)]
+    assert rows_of(job.result(), "user_id", "zone") == [("aa:01", "I"), ("bb:01", "C")]
+
+
+@pytest.mark.parametrize("name", ["stream_zone_moves", "stream_zone_congestion"])
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, live_job, awkward_dir, configure, name):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    job, log = live_job(name), sorted(awkward_log(), key=lambda row: row[1])
+    job.inbox = Inbox(spark, job.inbox.path, max_batch_bytes=1)
+    job.inbox.deliver("waiting", frame(spark, log[:1_200][::-1], schemas.LOG_LINES))
+    job.feed(log[1_200:][::-1], last=True)
+    assert len(list(Path(job.output).glob("checkpoints/*/commits/[0-9]*"))) >= 4
+    assert_same_rows(job.result(), duckdb_result(name, awkward_dir))

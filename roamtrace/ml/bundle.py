@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamtrace.concurrency import run_together
@@ -75,9 +75,12 @@ class ZoneBundle:
         }
         notes = {"vocabulary": self.encoder.vocabulary, "forests": described}
         with Snapshots(spark, path).publish(**notes) as snapshot:
-            for area, forest in self.forests.items():
-                if forest:
-                    forest.model.save((snapshot / area).path)
+            steps = [
+                partial(grove.save, (snapshot / area / f"grove-{number:04d}").path)
+                for area, forest in self.forests.items()
+                for number, grove in enumerate(forest.groves if forest else ())
+            ]
+            run_together(spark, *steps, at_once=8)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ZoneBundle:
@@ -97,5 +100,48 @@ def _load_forest(snapshot: Snapshot, area: str) -> ZoneForest | None:
         return None
     if not (snapshot / area).exists():
         raise FileNotFoundError(f"The zone bundle at {snapshot.root} lacks its {area} forest")
-    model = RandomForestClassificationModel.load((snapshot / area).path)
-    return ZoneForest(model, tuple(described[area]["zones"]), described[area]["balanced_rows"])
+    paths = [(snapshot / area / name).path for name in (snapshot / area).child_names()]
+    steps = [partial(RandomForestClassificationModel.load, path) for path in paths]
+    groves = tuple(run_together(snapshot.spark, *steps, at_once=8))
+    return ZoneForest(groves, tuple(described[area]["zones"]), described[area]["balanced_rows"])
+
+
+def feature_importances(spark: SparkSession, path: str) -> DataFrame:
+    """For each forest of the bundle at `path` and each feature: its `splits` and its `importance`.
+
+    The first counts the nodes that test the feature, and the second is its share of the forest's
+    decrease in impurity. Both are aggregates of the table of nodes that Spark saves for a forest.
+    """
+    bundle, snapshot = ZoneBundle.load(spark, path), Snapshots(spark, path).current()
+    names = [*(f"ap_name={name}" for name in bundle.encoder.vocabulary), "band", "rssi"]
+    areas = [area for area, forest in bundle.forests.items() if forest]
+    features = spark.createDataFrame(
+        [(area, number, name) for area in areas for number, name in enumerate(names, 1)],
+        "area string, feature_no int, feature string",
+    )
+    node = F.col("nodeData")
+    weight = F.aggregate(node["impurityStats"], F.lit(0.0), lambda total, count: total + count)
+    splits = [
+        spark.read.parquet((snapshot / area / "grove-*" / "data").path)
+        .where(node["leftChild"] >= 0)
+        .select(
+            F.lit(area).alias("area"),
+            (node["split"]["featureIndex"] + 1).alias("feature_no"),
+            (node["gain"] * weight).alias("decrease"),
+        )
+        for area in areas
+    ]
+    unused = features.drop("feature").withColumn("decrease", F.lit(None).cast("double"))
+    share = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy("area")))
+    return (
+        reduce(DataFrame.unionByName, splits, unused)
+        .groupBy("area", "feature_no")
+        # Decimals add up to the same in any order.
+        .agg(
+            F.count("decrease").alias("splits"),
+            F.sum(F.col("decrease").cast("decimal(28,9)")).cast("double").alias("decrease"),
+        )
+        .withColumn("importance", F.coalesce(F.round(share, 12), F.lit(0.0)))
+        .join(features, ["area", "feature_no"])
+        .select(*features.columns, "splits", "importance")
+    )

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from roamtrace.config import DEFAULT_RULES, INSIDE, OUTSIDE, SiteRules
 from roamtrace.functions import fields
+from roamtrace.functions.times import monday_of
 from roamtrace.ml.samples import OUTSIDE_AREA
-from roamtrace.operators.timeline import Timeline, running_sum
+from roamtrace.operators.timeline import Timeline, running_sum, total
 from roamtrace.plans.zones import ZoneModel
+from roamtrace.storage.scratch import materialize
 
 
 def _true_side() -> Column:
@@ -86,3 +88,57 @@ def calibrate_thresholds(samples: DataFrame, rules: SiteRules = DEFAULT_RULES) -
         (F.sum("outside") + F.coalesce(best["added_errors"], F.lit(0))).alias("best_errors"),
         F.sum("rule_errors").alias("rule_errors"),
     )
+
+
+def signal_drift(
+    events: DataFrame, samples: DataFrame, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per week, access point and band: how the logged signals differ from the valid samples.
+
+    `uncovered_events` lie outside the samples' range, `median_shift` is the logged median less the
+    labelled one, and `distance` is the Kolmogorov-Smirnov statistic. Where they are large, the zone
+    models need new samples. Samples below the log's own signal floor are left out.
+    """
+    radio = ["ap_name", "band"]
+    group = ["week_start", *radio]
+    logged = materialize(
+        events.groupBy(monday_of(F.to_date("local_time")).alias("week_start"), *radio, "rssi").agg(
+            F.count("*").alias("logged"), F.lit(0).alias("labelled")
+        ),
+        "signals",
+    )
+    labelled = (
+        samples.where(F.col("rssi") >= rules.min_rssi)
+        .groupBy(*radio, "rssi")
+        .agg(F.lit(0).alias("logged"), F.count("*").alias("labelled"))
+        .join(logged.select(*group).distinct(), radio)
+    )
+    by_signal = materialize(
+        logged.unionByName(labelled)
+        .groupBy(*group, "rssi")
+        .agg(F.sum("logged").alias("logged"), F.sum("labelled").alias("labelled")),
+        "signals",
+    )
+    swept = Timeline.of(by_signal, group, ["rssi"]).annotate(
+        logged_up_to=running_sum("logged"),
+        all_logged=total("logged"),
+        labelled_up_to=running_sum("labelled"),
+        all_labelled=total("labelled"),
+    )
+
+    def share_up_to(kind: str) -> Column:
+        return F.try_divide(f"{kind}_up_to", f"all_{kind}")
+
+    def median(kind: str) -> Column:
+        n, up_to, half = F.col(kind), F.col(f"{kind}_up_to"), F.col(f"all_{kind}") / 2
+        return F.avg(F.when((n > 0) & (up_to >= half) & (up_to - n <= half), F.col("rssi")))
+
+    weaker_samples = F.col("labelled_up_to") - F.col("labelled")
+    uncovered = (F.col("labelled_up_to") == 0) | (weaker_samples == F.col("all_labelled"))
+    return swept.rows.groupBy(*group).agg(
+        F.sum("logged").alias("event_count"),
+        F.sum("labelled").alias("samples"),
+        F.sum(F.when(uncovered, F.col("logged")).otherwise(0)).alias("uncovered_events"),
+        (median("logged") - median("labelled")).alias("median_shift"),
+        F.max(F.abs(share_up_to("logged") - share_up_to("labelled"))).alias("distance"),
+    )

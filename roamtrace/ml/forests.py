@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamtrace.concurrency import run_together
 from roamtrace.ml.balancing import oversample, smote
 from roamtrace.ml.encoding import ReadingEncoder
 from roamtrace.ml.samples import DEFAULT_SEED, INSIDE_AREA, OUTSIDE_AREA
 from roamtrace.storage.scratch import materialize
 
-# Equal training rows are merged into at most this many, which share their weight. That still
-# tells a leaf of one row from a leaf of two, and makes the cost of growing the trees follow the
-# number of different readings instead of the number of samples.
-_MAX_COPIES = 2
+# Spark ends a branch when all features that it drew for a node are constant there. With one
+# indicator per access point most of them are, so each node has to draw a large share.
+_FEATURE_SHARE = "0.8"
+
+# Enough thresholds to tell all whole signal strengths from 0 to 100 apart.
+_BINS = 128
 
 _TRAINING_ROWS_PER_TASK = 100_000
-_MIN_TRAINING_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -29,20 +32,20 @@ class ForestRecipe:
     """How one area's forest is grown.
 
     Attributes:
-        min_gain: Splits that lower the impurity by less are not made. Among many zones these only
-            chase wrong labels, and would make up most of the nodes.
         interpolate: Whether to balance the zones by SMOTE instead of by copies.
+        groves: In how many parts the trees are grown side by side. Every task sends statistics for
+            every node, so for deep trees this is much cheaper than cutting the rows more finely.
     """
 
     trees: int
     max_depth: int
     min_leaf_rows: int = 1
-    min_gain: float = 0
     interpolate: bool = False
+    groves: int = 1
 
 
 RECIPES = {
-    INSIDE_AREA: ForestRecipe(300, max_depth=15, min_leaf_rows=2, min_gain=0.01, interpolate=True),
+    INSIDE_AREA: ForestRecipe(300, max_depth=15, min_leaf_rows=2, interpolate=True, groves=6),
     # 30 is the greatest depth that Spark supports.
     OUTSIDE_AREA: ForestRecipe(100, max_depth=30),
 }
@@ -52,30 +55,23 @@ RECIPES = {
 class ZoneForest:
     """A trained forest, the zones that its classes stand for, and the rows it learnt from."""
 
-    model: RandomForestClassificationModel
+    groves: tuple[RandomForestClassificationModel, ...]
     zones: tuple[str, ...]
     balanced_rows: int
 
     def predict(self, readings: DataFrame, encoder: ReadingEncoder) -> DataFrame:
-        """Add the `zone` that the forest votes for."""
-        inputs = array_to_vector(_tree_inputs(F.col("features")))
-        encoded = readings.withColumn("features", encoder.features()).withColumn("features", inputs)
-        scored = self.model.transform(encoded)
-        zone = F.get(F.lit(list(self.zones)), F.col("prediction").cast("int"))
-        return scored.select(*readings.columns, zone.alias("zone"))
-
-
-def _tree_inputs(features: Column) -> Column:
-    """Encoded features as the trees see them: access point number, band and whole-number signal.
-
-    Spark ends a branch when the few features that it drew for a node are all constant, which is
-    the usual case with one indicator per access point. Its trees would never get as far as the
-    signal, so the indicators are folded into the position of the largest; 0 if all are zero.
-    """
-    indicators = F.concat(F.array(F.lit(0.0)), F.slice(features, 1, F.size(features) - 2))
-    access_point = F.array_position(indicators, F.array_max(indicators)).cast("double")
-    band, rssi = (F.rint(F.element_at(features, index)) for index in (-2, -1))
-    return F.array(access_point, band, rssi)
+        """Add the `zone` that the trees of all groves vote for."""
+        scored = readings.withColumns(
+            {
+                "features": array_to_vector(encoder.features()),
+                "votes": F.array_repeat(F.lit(0.0), len(self.zones)),
+            }
+        )
+        votes = F.zip_with("votes", vector_to_array(F.col("grove_votes")), lambda some, more: some + more)
+        for grove in self.groves:
+            scored = grove.transform(scored).withColumn("votes", votes).drop("grove_votes")
+        winner = F.array_position("votes", F.array_max("votes")).cast("int")
+        return scored.select(*readings.columns, F.element_at(F.lit(list(self.zones)), winner).alias("zone"))
 
 
 def train_forest(
@@ -89,48 +85,46 @@ def train_forest(
         balanced = smote(samples, encoder, seed)
     else:
         balanced = oversample(samples, seed).withColumn("features", encoder.features())
-    distinct = materialize(
-        balanced.groupBy("zone", _tree_inputs(F.col("features")).alias("inputs"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("copies", F.least("n", F.lit(max(_MAX_COPIES, recipe.min_leaf_rows)))),
-        "training",
-    )
-    sizes = sorted(distinct.groupBy("zone").agg(F.sum("n"), F.sum("copies")).collect())
+    balanced = materialize(balanced.select("zone", "features"), "training")
+    sizes = sorted(balanced.groupBy("zone").count().collect())
     if not sizes:
         return None
-    zones, balanced_rows, merged_rows = zip(*sizes, strict=True)
+    zones, zone_rows = zip(*sizes, strict=True)
 
-    # Bootstrap samples are drawn by position, so the rows are given a fixed layout.
-    tasks = max(math.ceil(sum(merged_rows) / _TRAINING_ROWS_PER_TASK), _MIN_TRAINING_TASKS)
+    # Bootstrap samples are drawn by position, so the rows are given a fixed layout. Copies of one
+    # reading are dealt out over the tasks, since there may be very many.
+    tasks = math.ceil(sum(zone_rows) / _TRAINING_ROWS_PER_TASK)
     label = (F.array_position(F.lit(list(zones)), F.col("zone")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(zones)}}
     training = (
-        distinct.repartition(tasks, "inputs")
-        .sortWithinPartitions("zone", "inputs")
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
+        balanced.groupBy("zone", "features")
+        .agg(F.count("*").alias("n"))
+        .withColumn("share", F.explode(F.sequence(F.lit(1), F.least("n", F.lit(tasks)))))
+        .repartition(tasks, "features", "share")
+        .sortWithinPartitions("zone", "features", "share")
+        .withColumn("copy_no", F.explode(F.sequence("share", "n", F.lit(tasks))))
         .select(
-            array_to_vector("inputs").alias("features"),
-            label.alias("label", metadata=classes),
-            (F.col("n") / F.col("copies")).alias("weight"),
+            array_to_vector("features").alias("features"), label.alias("label", metadata=classes)
         )
     )
-    model = _classifier(recipe, len(encoder.vocabulary), seed).fit(training)
-    return ZoneForest(model, zones, sum(balanced_rows))
-
-
-def _classifier(recipe: ForestRecipe, access_points: int, seed: int) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        numTrees=recipe.trees,
-        maxDepth=recipe.max_depth,
-        minInstancesPerNode=recipe.min_leaf_rows,
-        # With many access points, telling a single one apart gains little but is still needed.
-        minInfoGain=min(recipe.min_gain, 0.2 / access_points),
-        maxBins=max(64, access_points + 1),
-        seed=seed,
-        weightCol="weight",
-        rawPredictionCol="",
-        probabilityCol="",
-        maxMemoryInMB=512,
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-    )
+
+    def grow(number: int) -> RandomForestClassificationModel:
+        classifier = RandomForestClassifier(
+            numTrees=len(range(number, recipe.trees, recipe.groves)),
+            maxDepth=recipe.max_depth,
+            minInstancesPerNode=recipe.min_leaf_rows,
+            featureSubsetStrategy=_FEATURE_SHARE,
+            maxBins=_BINS,
+            seed=seed + number * (tasks + 1),
+            predictionCol="",
+            probabilityCol="",
+            rawPredictionCol="grove_votes",
+            maxMemoryInMB=128,
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+        )
+        return classifier.fit(training)
+
+    steps = [partial(grow, number) for number in range(min(recipe.groves, recipe.trees))]
+    groves = run_together(samples.sparkSession, *steps, at_once=len(steps))
+    return ZoneForest(tuple(groves), zones, sum(zone_rows))

@@ -36,12 +36,16 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zone_samples")
 
 
-def zone_bundle(spark: SparkSession, data_dir: str, path: str | None) -> ZoneBundle:
-    """The bundle saved at `path`; without one, it is first trained from the folder's samples."""
+def bundle_path(spark: SparkSession, data_dir: str, path: str | None) -> str:
+    """`path`, or without one that of a bundle which is now trained from the folder's samples."""
     if path is None:
         path = scratch_folder(spark, "bundle")
         train_bundle(samples(spark, data_dir), zones(spark, data_dir), path)
-    return ZoneBundle.load(spark, path)
+    return path
+
+
+def zone_bundle(spark: SparkSession, data_dir: str, path: str | None) -> ZoneBundle:
+    return ZoneBundle.load(spark, bundle_path(spark, data_dir, path))
 
 
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from roamtrace.jobs import training
 from roamtrace.jobs.flow_tables import write_flows
 from roamtrace.jobs.reports import weekly_report
 from roamtrace.ml import balancing, evaluation, next_zone, segments, tracks
-from roamtrace.ml.bundle import ZoneBundle
+from roamtrace.ml.bundle import ZoneBundle, feature_importances
 from roamtrace.ml.encoding import ReadingEncoder
 from roamtrace.ml.forests import RECIPES
 from roamtrace.ml.samples import (
@@ -28,6 +27,7 @@ from roamtrace.plans.sessions import flow_events
 from roamtrace.queries.inputs import (
     REPORT_TIME,
     archive,
+    bundle_path,
     output_or_scratch,
     samples,
     site_lines,
@@ -37,10 +37,9 @@ from roamtrace.queries.inputs import (
 )
 from roamtrace.queries.visits import classify_inout
 from roamtrace.sources.tables import read_table
+from roamtrace.storage.outputs import OutputFolder
 from roamtrace.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_samples(samples(spark, data_dir), zones(spark, data_dir))
@@ -79,23 +78,29 @@ def oversample_outside(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return balancing.oversample(outside, seed).select("zone", "added", "sample_id", *READING)
 
 
-def _forest_predictions(spark: SparkSession, data_dir: str, area: str, seed: int) -> DataFrame:
+def _forest_predictions(
+    spark: SparkSession, data_dir: str, area: str, output: str | None, seed: int
+) -> DataFrame:
     split = materialize(with_holdout(_valid(spark, data_dir), seed), "samples")
     bundle = ZoneBundle.train(split, seed, {area: RECIPES[area]})
     predicted = evaluation.predict_samples(split.where(F.col("area") == area), bundle)
-    for result in evaluation.accuracy_by_area(predicted).collect():
-        logger.info("Validation of the %s forest: %s", area, result.asDict())
+    folder = OutputFolder(spark, output_or_scratch(spark, output))
+    folder.replace(f"{area}_validation", evaluation.accuracy_by_area(predicted))
     return predicted.select("sample_id", "zone", "held_out", "zone_pred")
 
 
-def inside_zone_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train the forest of the inside zones, log its accuracy, and predict all inside readings."""
-    return _forest_predictions(spark, data_dir, INSIDE_AREA, seed)
+def inside_zone_forest(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train the inside forest and predict its readings; its accuracy is in `inside_validation`."""
+    return _forest_predictions(spark, data_dir, INSIDE_AREA, output, seed)
 
 
-def outside_zone_forest(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train the forest of the entrances, log its accuracy, and predict all outside readings."""
-    return _forest_predictions(spark, data_dir, OUTSIDE_AREA, seed)
+def outside_zone_forest(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train the entrance forest and predict its readings; its accuracy is in `outside_validation`."""
+    return _forest_predictions(spark, data_dir, OUTSIDE_AREA, output, seed)
 
 
 def train_zone_bundle(
@@ -119,6 +124,19 @@ def calibrate_outside_thresholds(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.calibrate_thresholds(_valid(spark, data_dir))
 
 
+def zone_forest_importance(
+    spark: SparkSession, data_dir: str, bundle: str | None = None
+) -> DataFrame:
+    """How much each saved forest relies on each access point, the band and the signal."""
+    return feature_importances(spark, bundle_path(spark, data_dir, bundle))
+
+
+def signal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's logged signals are from the labelled ones, per access point and band."""
+    events = person_events(site_lines(spark, data_dir))
+    return evaluation.signal_drift(events, _valid(spark, data_dir))
+
+
 def predict_event_zones(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Every log line's zone according to the saved bundle."""
     readings = materialize(classify_inout(spark, data_dir), "readings")

@@ -21,7 +21,7 @@ from roamtrace.ml.samples import valid_samples, with_holdout
 from roamtrace.queries import inputs, learning, live
 from roamtrace.storage.snapshots import Snapshots
 from tests.comparing import duckdb_result, rows_of
-from tests.made_up import frame
+from tests.made_up import frame, write_tables
 
 SMALL_RECIPES = {area: replace(recipe, trees=5) for area, recipe in RECIPES.items()}
 
@@ -114,7 +114,68 @@ def test_the_forests_beat_the_commonest_zone_of_each_access_point(trained):
         assert area.accuracy >= (held_out.ap_name.map(commonest) == held_out.zone).mean()
         assert area.validation_rows == len(held_out)
         assert area.balanced_rows == learnt.zone.value_counts().max() * learnt.zone.nunique()
-    assert [forest.model.getNumTrees for forest in bundle.forests.values()] == [300, 100]
+    for forest, trees in zip(bundle.forests.values(), [300, 100], strict=True):
+        assert sum(grove.getNumTrees for grove in forest.groves) == trees
+        assert {grove.numFeatures for grove in forest.groves} == {len(bundle.encoder.vocabulary) + 2}
+
+
+def test_the_forests_see_fractions_of_a_signal(spark, tmp_path):
+    signals = [("1", 19.6), ("6", 20.4), ("A", 19.6), ("C", 20.4)] * 30
+    samples = [(n, zone, "ap1", 5, rssi) for n, (zone, rssi) in enumerate(signals)]
+    folder, bundle = write_tables(tmp_path, zone_samples=samples), str(tmp_path / "bundle")
+    report = learning.train_zone_bundle(spark, folder, bundle)
+    assert rows_of(report, "area", "samples", "zone_count", "accuracy") == [
+        ("inside", 60, 2, 1.0),
+        ("outside", 60, 2, 1.0),
+    ]
+    assert rows_of(learning.zone_forest_importance(spark, folder, bundle)) == [
+        (area, *feature)
+        for area, trees in (("inside", 300), ("outside", 100))
+        for feature in ((1, "ap_name=ap1", 0, 0.0), (2, "band", 0, 0.0), (3, "rssi", trees, 1.0))
+    ]
+    # At this access point and band, both signals count as inside.
+    routed = learning.routed_zone_accuracy(spark, folder).collect()
+    assert {row.zone: (row.misrouted, row.lookup_correct, row.confused_with) for row in routed} == {
+        "1": (30, 0, "A"),
+        "6": (30, 0, "C"),
+        "A": (0, 30, None),
+        "C": (0, 0, None),
+    }
+
+
+@pytest.mark.parametrize("area", ["inside", "outside"])
+def test_a_single_forest_beats_the_lookup_and_reports_its_accuracy(spark, data_dir, tmp_path, area):
+    predicted = getattr(learning, f"{area}_zone_forest")(spark, data_dir, str(tmp_path))
+    table = predicted.join(inputs.samples(spark, data_dir).drop("zone"), "sample_id").toPandas()
+    learnt, held_out = (part for _, part in table.groupby("held_out"))
+    commonest = learnt.groupby("ap_name").zone.agg(lambda zones: zones.mode()[0])
+    accuracy = (held_out.zone_pred == held_out.zone).mean()
+    assert accuracy >= (held_out.ap_name.map(commonest) == held_out.zone).mean() - 0.05
+    assert set(table.zone_pred) <= set(learnt.zone)
+    reported = spark.read.parquet(f"{tmp_path}/{area}_validation").first()
+    assert reported.accuracy == pytest.approx(accuracy)
+
+
+def test_importances_account_for_every_split(spark, data_dir, trained):
+    path, bundle, _ = trained
+    table = learning.zone_forest_importance(spark, data_dir, path).toPandas()
+    for area, rows in table.groupby("area"):
+        groves = bundle.forests[area].groves
+        assert 2 * rows.splits.sum() == sum(g.totalNumNodes - g.getNumTrees for g in groves)
+        sparks_own = np.mean([grove.featureImportances.toArray() for grove in groves], axis=0)
+        shares = rows.sort_values("feature_no").importance.to_numpy()
+        assert shares == pytest.approx(sparks_own, abs=0.005)
+
+
+@pytest.mark.parametrize(
+    ("query", "area"), [(learning.smote_inside, "inside"), (learning.oversample_outside, "outside")]
+)
+def test_balancing_fills_each_zone_up_to_the_largest(spark, data_dir, query, area):
+    judged = rows_of(duckdb_result("validate_zone_samples", data_dir), "zone", "sample_id", "area")
+    valid = [row[:2] for row in judged if row[2] == area]
+    sizes, balanced = Counter(zone for zone, _ in valid), rows_of(query(spark, data_dir))
+    assert [(row[0], row[2]) for row in balanced if not row[1]] == valid
+    assert Counter(row[0] for row in balanced) == dict.fromkeys(sizes, max(sizes.values()))
 
 
 def test_the_reloaded_bundle_predicts_the_same(spark, trained):
@@ -184,6 +245,10 @@ def test_the_learned_weekly_report_adds_up(spark, data_dir, trained):
     assert len(totals) == 15
     for section in ("duration_distribution", "zone_first_visits", "zone_last_visits"):
         assert totals[section] == totals["flow_count"] > 0
+    exact = duckdb_result("weekly_report_without_zones", data_dir)
+    sections = exact["section"].unique().to_pylist()
+    assert len(sections) == 5
+    assert rows_of(report.where(F.col("section").isin(sections))) == rows_of(exact)
 
 
 def test_routed_accuracy_counts_by_hand(spark, zones, lookup):

@@ -5,30 +5,44 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields, replace
+from collections.abc import Sequence
+from dataclasses import fields, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace import schemas
 from roamtrace.config import DEFAULT_RULES, SiteRules
-from roamtrace.jobs import archive, flow_tables, ingest, registry, reports, training
-from roamtrace.jobs.incremental import IncrementalFlows
-from roamtrace.ml.bundle import ZoneBundle
-from roamtrace.ml.samples import DEFAULT_SEED
-from roamtrace.plans.zones import ZoneLookup, ZoneModel
+from roamtrace.ml.forests import ZoneBundle
+from roamtrace.ml.samples import DEFAULT_SEED, read_samples
+from roamtrace.plans.events import ZoneLookup, ZoneModel
+from roamtrace.queries.archive import audit_archive, load_week
 from roamtrace.queries.catalog import QUERIES
-from roamtrace.session import build_session
-from roamtrace.sources.csv_exports import read_export_folder
-from roamtrace.sources.log_store import HttpLogStore
-from roamtrace.sources.samples import read_samples
-from roamtrace.sources.tables import StoreRange, access_point_lines, default_zones
+from roamtrace.queries.learning import train_bundle, training_report
+from roamtrace.queries.loading import (
+    IncrementalFlows,
+    insert_saved_entries,
+    read_registry,
+    upsert_registry,
+    write_event_table,
+)
+from roamtrace.queries.reports import (
+    backfill_weeks,
+    export_report,
+    publish_report,
+    report_last_week,
+)
+from roamtrace.queries.visits import flows_from_saved_pages, flows_from_text, write_flows
+from roamtrace.session import SETTINGS
+from roamtrace.sources.log_store import HttpLogStore, StoreRange, default_zones
+from roamtrace.sources.saved_logs import read_export_folder
 from roamtrace.storage.outputs import OutputFolder
-from roamtrace.streaming import counts, events, flows, moves
+from roamtrace.streaming.counts import start_active_users, start_log_ingest, start_zone_congestion
+from roamtrace.streaming.events import start_events, start_last_positions
 from roamtrace.streaming.inbox import Inbox, replay
-from roamtrace.streaming.ingest import start_log_ingest
+from roamtrace.streaming.visits import LIVE_RULES, start_flows, start_zone_moves
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "log": {"help": "Parquet table of log lines; weekly-report also takes a log server's URL"},
@@ -63,269 +77,176 @@ _RULE_OPTIONS: dict[str, dict[str, Any]] = {
     "ignored-accounts": {"nargs": "+"},
     "max-delay-seconds": {"type": float},
 }
-_MODEL = ("access-points", "bundle")
-
-
-@dataclass(frozen=True)
-class Run:
-    """One invocation, which turns its options into the inputs of a job."""
-
-    spark: SparkSession
-    options: argparse.Namespace
-
-    def table(self, name: str, path: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
-
-    def rules_over(self, defaults: SiteRules) -> SiteRules:
-        given = {field.name: getattr(self.options, field.name, None) for field in fields(SiteRules)}
-        return replace(defaults, **{name: v for name, v in given.items() if v is not None})
-
-    @property
-    def rules(self) -> SiteRules:
-        return self.rules_over(DEFAULT_RULES)
-
-    @property
-    def output(self) -> str:
-        return self.options.output
-
-    @property
-    def log(self) -> DataFrame:
-        return self.table("syslog_lines", self.options.log)
-
-    @property
-    def lines(self) -> DataFrame:
-        return access_point_lines(self.log, self.rules)
-
-    @property
-    def pages(self) -> DataFrame:
-        return self.table("log_pages", self.options.pages)
-
-    @property
-    def zones(self) -> DataFrame:
-        path = self.options.zones
-        return self.table("zones", path) if path else default_zones(self.spark)
-
-    @property
-    def registry(self) -> DataFrame:
-        path = self.options.registry
-        maintained = registry.read_registry(self.spark, path)
-        return self.table("device_registry", path) if maintained is None else maintained
-
-    @property
-    def model(self) -> ZoneModel:
-        bundle, lookup = getattr(self.options, "bundle", None), self.options.access_points
-        if (bundle is None) == (lookup is None):
-            raise SystemExit("Give either --access-points or --bundle")
-        if bundle:
-            return ZoneBundle.load(self.spark, bundle)
-        return ZoneLookup(self.table("access_points", lookup))
-
-    def go_live(
-        self,
-        start: Callable[..., StreamingQuery | list[StreamingQuery]],
-        *inputs: object,
-        defaults: SiteRules = DEFAULT_RULES,
-    ) -> None:
-        """Follow the inbox until stopped; with `--log`, replay that table through it and end."""
-        inbox, rules = Inbox(self.spark, self.options.inbox), self.rules_over(defaults)
-        if self.options.log:
-            replay(self.log, inbox, lambda stream: start(stream, *inputs, self.output, rules))
-        else:
-            start(inbox.stream(), *inputs, self.output, rules)
-            self.spark.streams.awaitAnyTermination()
-
-
-@dataclass(frozen=True)
-class _Command:
-    action: Callable[[Run], DataFrame | None]
-    required: Sequence[str]
-    optional: Sequence[str]
-    takes_rules: bool
-
-
-_COMMANDS: dict[str, _Command] = {}
-
-
-def _command(
-    name: str, *required: str, optional: Sequence[str] = (), takes_rules: bool = True
-) -> Callable:
-    """Register a command. If it returns a summary, that is printed."""
-
-    def register(action: Callable[[Run], DataFrame | None]) -> Callable:
-        _COMMANDS[name] = _Command(action, (*required, "output"), optional, takes_rules)
-        return action
-
-    return register
-
-
-@_command("flows", "log", optional=_MODEL)
-def _flows(run: Run) -> None:
-    """Turn a log into one row per visit."""
-    flow_tables.write_flows(run.lines, run.model, run.output, run.rules)
-
-
-@_command("page-flows", "pages", optional=_MODEL)
-def _page_flows(run: Run) -> None:
-    """Turn saved log store responses into one row per visit."""
-    flow_tables.flows_from_saved_pages(run.pages, run.model, run.output, run.rules)
-
-
-@_command("text-flows", "text", optional=_MODEL)
-def _text_flows(run: Run) -> None:
-    """Turn plain syslog files into one row per visit."""
-    text = run.spark.read.text(run.options.text)
-    flow_tables.flows_from_text(text, run.model, run.output, run.rules)
-
-
-@_command("report", "flows", optional=["zones", "format"], takes_rules=False)
-def _report(run: Run) -> None:
-    """Write the space-usage report of a table of visits."""
-    stored = run.spark.read.load(run.options.flows, run.options.format, header=True, escape='"')
-    reports.publish_report(stored, run.zones, run.output)
-
-
-@_command("weekly-report", "log", optional=["zones", "as-of", *_MODEL])
-def _weekly_report(run: Run) -> None:
-    """Write the visits and the report of the last seven whole days."""
-    source = run.options.log
-    log = HttpLogStore(source) if source.startswith(("http://", "https://")) else run.log
-    as_of = run.options.as_of or dt.datetime.now(dt.timezone.utc)
-    reports.weekly_report(log, run.model, run.zones, as_of, run.output, run.rules)
-
-
-@_command("export-report", "exports", optional=["zones", *_MODEL])
-def _export_report(run: Run) -> None:
-    """Write the visits and the report of exported CSV files."""
-    files = read_export_folder(run.spark, run.options.exports)
-    reports.export_report(files, run.model, run.zones, run.output, run.rules)
-
-
-@_command("backfill", "log", optional=["zones", *_MODEL])
-def _backfill(run: Run) -> DataFrame:
-    """Write the visits and the report of every week that is not finished yet."""
-    return reports.backfill_weeks(run.log, run.model, run.zones, run.output, run.rules)
-
-
-@_command("ingest", "log", optional=["date"])
-def _ingest(run: Run) -> DataFrame:
-    """Validate raw lines into an event table and a quarantine."""
-    log, date = run.log, run.options.date
-    if date:
-        log = log.where(StoreRange.of_days(date, 1, run.rules).condition)
-    return ingest.ingest_events(log, run.output, run.rules)
-
-
-@_command("merge-pages", "log", "pages")
-def _merge_pages(run: Run) -> DataFrame:
-    """Add the entries of saved responses to a copy of the log."""
-    return ingest.merge_saved_pages(run.log, run.pages, run.output, run.rules)
-
-
-@_command("upsert-registry", "log", "registry")
-def _upsert_registry(run: Run) -> DataFrame:
-    """Apply a log's newest logins to the device registry."""
-    merged = registry.upsert_registry(run.lines, run.registry, run.output, run.rules)
-    return merged.groupBy("action").count()
-
-
-@_command("load-week", "log", "flows", "week-start", optional=_MODEL)
-def _load_week(run: Run) -> None:
-    """Load one week's visits into the archive, which starts as a copy of --flows."""
-    initial = run.table("flow_archive", run.options.flows)
-    archive.load_week(run.log, run.model, run.options.week_start, initial, run.output, run.rules)
-
-
-@_command("load-lines", "log", "name", optional=_MODEL)
-def _load_lines(run: Run) -> None:
-    """Bring a table of visits up to date with new lines."""
-    IncrementalFlows(run.spark, run.output, run.model, run.rules).load(run.options.name, run.lines)
-
-
-@_command("audit", "flows", optional=["zones"], takes_rules=False)
-def _audit(run: Run) -> DataFrame:
-    """Count and quarantine the defective rows of the archive."""
-    stored = run.table("flow_archive", run.options.flows)
-    return archive.audit_archive(stored, run.zones, run.output)
-
-
-@_command("train", "samples", optional=["zones", "format", "seed"], takes_rules=False)
-def _train(run: Run) -> DataFrame:
-    """Train the zone forests, and save them as a bundle in --output."""
-    samples = read_samples(run.spark, run.options.samples, run.options.format)
-    bundle, split = training.train_bundle(samples, run.zones, run.output, run.options.seed)
-    return training.training_report(bundle, split)
-
-
-@_command("live-ingest", "inbox", optional=["log"])
-def _live_ingest(run: Run) -> None:
-    """Take lines in continuously, without resent copies."""
-    run.go_live(start_log_ingest)
-
-
-@_command("live-events", "inbox", "registry", optional=["log", *_MODEL])
-def _live_events(run: Run) -> None:
-    """Append every event with its person and zone."""
-    run.go_live(events.start_events, run.registry, run.model)
-
-
-@_command("live-positions", "inbox", "registry", optional=["log", *_MODEL])
-def _live_positions(run: Run) -> None:
-    """Keep a table of where each person was last seen."""
-    run.go_live(events.start_last_positions, run.registry, run.model)
-
-
-@_command("live-congestion", "inbox", "registry", "access-points", optional=["log"])
-def _live_congestion(run: Run) -> None:
-    """Count events and people per zone in ten-minute windows."""
-    run.go_live(counts.start_zone_congestion, run.registry, run.model)
-
-
-@_command("live-users", "inbox", "registry", optional=["log"])
-def _live_users(run: Run) -> None:
-    """Count the people seen inside in the last 15 minutes."""
-    run.go_live(counts.start_active_users, run.registry)
-
-
-@_command("live-moves", "inbox", "registry", optional=["log", *_MODEL])
-def _live_moves(run: Run) -> None:
-    """Count the moves between zones per hour."""
-    run.go_live(moves.start_zone_moves, run.registry, run.model)
-
-
-@_command("live-flows", "inbox", "registry", optional=["log", *_MODEL])
-def _live_flows(run: Run) -> None:
-    """Append each visit as soon as it is finished."""
-    run.go_live(flows.start_flows, run.registry, run.model, defaults=flows.LIVE_RULES)
 
+# Each command's summary and options. Those in brackets may be left out.
+_MODEL = "[access-points] [bundle]"
+_COMMANDS = {
+    "flows": ("Turn a log into one row per visit.", f"log {_MODEL}"),
+    "page-flows": ("Turn saved log store responses into one row per visit.", f"pages {_MODEL}"),
+    "text-flows": ("Turn plain syslog files into one row per visit.", f"text {_MODEL}"),
+    "report": ("Write the space-usage report of a table of visits.", "flows [zones] [format]"),
+    "weekly-report": ("Report on the last seven whole days.", f"log [zones] [as-of] {_MODEL}"),
+    "export-report": ("Report on exported CSV files.", f"exports [zones] {_MODEL}"),
+    "backfill": ("Report on every week that is not finished yet.", f"log [zones] {_MODEL}"),
+    "ingest": ("Validate raw lines into an event table and a quarantine.", "log [date]"),
+    "merge-pages": ("Add the entries of saved responses to a copy of the log.", "log pages"),
+    "upsert-registry": ("Apply a log's newest logins to the device registry.", "log registry"),
+    "load-week": (
+        "Load one week's visits into the archive, which starts as a copy of --flows.",
+        f"log flows week-start {_MODEL}",
+    ),
+    "load-lines": ("Bring a table of visits up to date with new lines.", f"log name {_MODEL}"),
+    "audit": ("Count and quarantine the defective rows of the archive.", "flows [zones]"),
+    "train": ("Train the zone forests and save their bundle.", "samples [zones] [format] [seed]"),
+    "query": ("Run a ready-made query, and store its result under its name.", "query tables"),
+    "live-ingest": ("Take lines in continuously, without resent copies.", "inbox [log]"),
+    "live-events": ("Append events with their person and zone.", f"inbox registry [log] {_MODEL}"),
+    "live-positions": ("Keep where each person was last seen.", f"inbox registry [log] {_MODEL}"),
+    "live-congestion": ("Count events and people per zone.", "inbox registry access-points [log]"),
+    "live-users": ("Count the people seen inside in the last 15 minutes.", "inbox registry [log]"),
+    "live-moves": ("Count the moves between zones per hour.", f"inbox registry [log] {_MODEL}"),
+    "live-flows": ("Append each visit once it is finished.", f"inbox registry [log] {_MODEL}"),
+}
+_WITHOUT_RULES = ("report", "audit", "train", "query")
 
-@_command("query", "query", "tables", takes_rules=False)
-def _query(run: Run) -> None:
-    """Run a ready-made query with the default rules, and store its result under its name."""
-    name = run.options.query
-    OutputFolder(run.spark, run.output).replace(name, QUERIES[name](run.spark, run.options.tables))
+_PRINTED_ROWS = 50
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roamtrace")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, command in _COMMANDS.items():
-        summary = command.action.__doc__
+    parser.set_defaults(**{name.replace("-", "_"): None for name in (*_OPTIONS, *_RULE_OPTIONS)})
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (summary, usage) in _COMMANDS.items():
         options = commands.add_parser(name, help=summary, description=summary)
-        options.set_defaults(action=command.action)
-        for option in (*command.required, *command.optional):
-            required = option in command.required
-            options.add_argument(f"--{option}", required=required, **_OPTIONS[option])
-        if command.takes_rules:
+        for word in (*usage.split(), "output"):
+            option = word.strip("[]")
+            options.add_argument(f"--{option}", required=option == word, **_OPTIONS[option])
+        if name not in _WITHOUT_RULES:
             rules = options.add_argument_group("site rules", "see roamtrace.config.SiteRules")
             for option, settings in _RULE_OPTIONS.items():
                 rules.add_argument(f"--{option}", **settings)
     return parser
 
 
+def _zone_model(spark: SparkSession, options: argparse.Namespace) -> ZoneModel | None:
+    """The zone model that the options name, if the command needs one."""
+    if "access-points" not in _COMMANDS[options.command][1]:
+        return None
+    if (options.bundle is None) == (options.access_points is None):
+        raise SystemExit("Give either --access-points or --bundle")
+    if options.bundle:
+        return ZoneBundle.load(spark, options.bundle)
+    return ZoneLookup(spark.read.schema(schemas.ACCESS_POINTS).parquet(options.access_points))
+
+
+def _run_batch(
+    spark: SparkSession, options: argparse.Namespace, rules: SiteRules
+) -> DataFrame | None:
+    """Run a batch command, and return its summary if it has one."""
+    output, model = options.output, _zone_model(spark, options)
+    zones = default_zones(spark)
+    if options.zones:
+        zones = spark.read.schema(schemas.ZONES).parquet(options.zones)
+    if options.pages:
+        pages = spark.read.schema(schemas.LOG_PAGES).parquet(options.pages)
+    if options.command == "weekly-report" and options.log.startswith(("http://", "https://")):
+        log = HttpLogStore(options.log)
+    elif options.log:
+        log = spark.read.schema(schemas.LOG_LINES).parquet(options.log)
+        lines = log.where(F.col("job") == rules.job)
+
+    match options.command:
+        case "flows":
+            write_flows(lines, model, output, rules)
+        case "page-flows":
+            flows_from_saved_pages(pages, model, output, rules)
+        case "text-flows":
+            flows_from_text(spark.read.text(options.text), model, output, rules)
+        case "report":
+            flows = spark.read.load(options.flows, options.format, header=True, escape='"')
+            publish_report(flows, zones, output)
+        case "weekly-report":
+            as_of = options.as_of or dt.datetime.now(dt.timezone.utc)
+            report_last_week(log, model, zones, as_of, output, rules)
+        case "export-report":
+            export_report(read_export_folder(spark, options.exports), model, zones, output, rules)
+        case "backfill":
+            return backfill_weeks(log, model, zones, output, rules)
+        case "ingest":
+            if options.date:
+                log = log.where(StoreRange.of_days(options.date, 1, rules).condition)
+            return write_event_table(log, output, rules)
+        case "merge-pages":
+            return insert_saved_entries(log, pages, output, rules)
+        case "upsert-registry":
+            registry = read_registry(spark, options.registry)
+            if registry is None:
+                registry = spark.read.schema(schemas.DEVICE_REGISTRY).parquet(options.registry)
+            return upsert_registry(lines, registry, output, rules).groupBy("action").count()
+        case "load-week":
+            initial = spark.read.schema(schemas.FLOW_ARCHIVE).parquet(options.flows)
+            load_week(log, model, options.week_start, initial, output, rules)
+        case "load-lines":
+            IncrementalFlows(spark, output, model, rules).load(options.name, lines)
+        case "audit":
+            archive = spark.read.schema(schemas.FLOW_ARCHIVE).parquet(options.flows)
+            return audit_archive(archive, zones, output)
+        case "train":
+            samples = read_samples(spark, options.samples, options.format)
+            return training_report(*train_bundle(samples, zones, output, options.seed))
+        case "query":
+            result = QUERIES[options.query](spark, options.tables)
+            OutputFolder(spark, output).replace(options.query, result)
+    return None
+
+
+def _run_live(spark: SparkSession, options: argparse.Namespace, rules: SiteRules) -> None:
+    """Follow the inbox until stopped; with `--log`, replay that table through it and end."""
+    start_job = {
+        "live-ingest": start_log_ingest,
+        "live-events": start_events,
+        "live-positions": start_last_positions,
+        "live-congestion": start_zone_congestion,
+        "live-users": start_active_users,
+        "live-moves": start_zone_moves,
+        "live-flows": start_flows,
+    }[options.command]
+    inputs = []
+    if options.registry:
+        registry = read_registry(spark, options.registry)
+        if registry is None:
+            registry = spark.read.schema(schemas.DEVICE_REGISTRY).parquet(options.registry)
+        inputs.append(registry)
+    if model := _zone_model(spark, options):
+        inputs.append(model)
+
+    def start(stream: DataFrame) -> StreamingQuery | list[StreamingQuery]:
+        return start_job(stream, *inputs, options.output, rules)
+
+    inbox = Inbox(spark, options.inbox)
+    if options.log:
+        replay(spark.read.schema(schemas.LOG_LINES).parquet(options.log), inbox, start)
+    else:
+        start(inbox.stream())
+        spark.streams.awaitAnyTermination()
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("roamtrace").setLevel(logging.INFO)
-    summary = options.action(Run(build_session(), options))
-    if summary is not None:
-        summary.orderBy(*summary.columns).show(200, truncate=False)
+    given = {field.name: getattr(options, field.name, None) for field in fields(SiteRules)}
+    rules = replace(
+        LIVE_RULES if options.command == "live-flows" else DEFAULT_RULES,
+        **{name: value for name, value in given.items() if value is not None},
+    )
+
+    # Master, sizing and `spark.checkpoint.dir` come from Spark's own configuration.
+    spark = SparkSession.builder.appName("roamtrace").config(map=SETTINGS).getOrCreate()
+    if options.command.startswith("live-"):
+        _run_live(spark, options, rules)
+    elif (summary := _run_batch(spark, options, rules)) is not None:
+        table = f"summaries/{options.command}"
+        stored = OutputFolder(spark, options.output).replace(table, summary)
+        stored.orderBy(*stored.columns).show(_PRINTED_ROWS, truncate=False)
+        print(f"The whole summary is in {options.output}/{table}")

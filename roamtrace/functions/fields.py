@@ -8,15 +8,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roamtrace.config import (
-    ANONYMOUS,
-    GUEST_NETWORK,
-    INSIDE,
-    MEMBER,
-    OUTSIDE,
-    VISITOR,
-    SiteRules,
-)
+from roamtrace.config import ANONYMOUS, GUEST_NETWORK, INSIDE, MEMBER, OUTSIDE, VISITOR, SiteRules
 
 # Letters and digits of any script, since host names may be Korean.
 _WORD = r"\p{L}\p{N}_"

@@ -1,22 +1,33 @@
-"""The random forests that tell the zones of one area apart."""
+"""The random forests that tell zones apart, and the bundle in which they are deployed."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roamtrace.concurrency import run_together
-from roamtrace.ml.balancing import oversample, smote
-from roamtrace.ml.encoding import ReadingEncoder
-from roamtrace.ml.samples import DEFAULT_SEED, INSIDE_AREA, OUTSIDE_AREA
+from roamtrace.config import INSIDE, OUTSIDE
+from roamtrace.functions.fields import READING
+from roamtrace.ml.samples import (
+    DEFAULT_SEED,
+    INSIDE_AREA,
+    OUTSIDE_AREA,
+    ReadingEncoder,
+    oversample,
+    smote,
+)
+from roamtrace.session import run_together
+from roamtrace.storage.outputs import Snapshot, Snapshots
 from roamtrace.storage.scratch import materialize
 
+# The random forests that tell the zones of one area apart.
+
 # Spark ends a branch when all features that it drew for a node are constant there. With one
 # indicator per access point most of them are, so each node has to draw a large share.
 _FEATURE_SHARE = "0.8"
@@ -67,11 +78,13 @@ class ZoneForest:
                 "votes": F.array_repeat(F.lit(0.0), len(self.zones)),
             }
         )
-        votes = F.zip_with("votes", vector_to_array(F.col("grove_votes")), lambda some, more: some + more)
+        grove_votes = vector_to_array(F.col("grove_votes"))
+        votes = F.zip_with("votes", grove_votes, lambda some, more: some + more)
         for grove in self.groves:
             scored = grove.transform(scored).withColumn("votes", votes).drop("grove_votes")
         winner = F.array_position("votes", F.array_max("votes")).cast("int")
-        return scored.select(*readings.columns, F.element_at(F.lit(list(self.zones)), winner).alias("zone"))
+        zone = F.element_at(F.lit(list(self.zones)), winner)
+        return scored.select(*readings.columns, zone.alias("zone"))
 
 
 def train_forest(
@@ -128,3 +141,132 @@ def train_forest(
     steps = [partial(grow, number) for number in range(min(recipe.groves, recipe.trees))]
     groves = run_together(samples.sparkSession, *steps, at_once=len(steps))
     return ZoneForest(tuple(groves), zones, sum(zone_rows))
+
+
+# The deployed zone model: an encoder and one forest per area, saved and loaded together.
+
+SIDE_OF_AREA = {INSIDE_AREA: INSIDE, OUTSIDE_AREA: OUTSIDE}
+
+
+@dataclass(frozen=True)
+class ZoneBundle:
+    """A `ZoneModel` that sends inside and outside readings to their own forest.
+
+    An area that had no training rows has None for a forest, and its readings get no zone.
+    """
+
+    encoder: ReadingEncoder
+    forests: Mapping[str, ZoneForest | None]
+
+    @classmethod
+    def train(
+        cls,
+        samples: DataFrame,
+        seed: int = DEFAULT_SEED,
+        recipes: Mapping[str, ForestRecipe] = RECIPES,
+    ) -> ZoneBundle:
+        """Learn from the valid samples that are not `held_out`; they should be a stored table."""
+        encoder = ReadingEncoder.fit(samples)
+        training = samples.where(~F.col("held_out"))
+        steps = [
+            partial(train_forest, training.where(F.col("area") == area), encoder, recipe, seed)
+            for area, recipe in recipes.items()
+        ]
+        forests = run_together(samples.sparkSession, *steps)
+        return cls(encoder, dict(zip(recipes, forests, strict=True)))
+
+    def add_zones(self, readings: DataFrame) -> DataFrame:
+        """Score each distinct reading once and join the zones back.
+
+        A site has only some thousands of different readings, however long its log is.
+        """
+        key = [*READING, "inout"]
+        distinct = materialize(readings.select(*key).distinct(), "readings")
+        scored = [
+            forest.predict(distinct.where(F.col("inout") == side), self.encoder)
+            for area, side in SIDE_OF_AREA.items()
+            if (forest := self.forests.get(area))
+        ]
+        if not scored:
+            return readings.withColumn("zone", F.lit(None).cast("string"))
+        zones = materialize(reduce(DataFrame.unionByName, scored), "zones")
+        return readings.join(zones, key, "left").select(*readings.columns, "zone")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the bundle at `path`. The earlier one stays in use until all is written."""
+        described = {
+            area: forest and {"zones": forest.zones, "balanced_rows": forest.balanced_rows}
+            for area, forest in self.forests.items()
+        }
+        notes = {"vocabulary": self.encoder.vocabulary, "forests": described}
+        with Snapshots(spark, path).publish(**notes) as snapshot:
+            steps = [
+                partial(grove.save, (snapshot / area / f"grove-{number:04d}").path)
+                for area, forest in self.forests.items()
+                for number, grove in enumerate(forest.groves if forest else ())
+            ]
+            run_together(spark, *steps, at_once=8)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ZoneBundle:
+        snapshot = Snapshots(spark, path).current()
+        if snapshot is None:
+            raise FileNotFoundError(f"There is no zone bundle at {path}; train one first")
+        if "vocabulary" not in snapshot.notes:
+            raise FileNotFoundError(f"The zone bundle at {path} lacks its encoder")
+        encoder = ReadingEncoder(tuple(snapshot.notes["vocabulary"]))
+        steps = [partial(_load_forest, snapshot, area) for area in SIDE_OF_AREA]
+        return cls(encoder, dict(zip(SIDE_OF_AREA, run_together(spark, *steps), strict=True)))
+
+
+def _load_forest(snapshot: Snapshot, area: str) -> ZoneForest | None:
+    described = snapshot.notes["forests"]
+    if area in described and described[area] is None:
+        return None
+    if not (snapshot / area).exists():
+        raise FileNotFoundError(f"The zone bundle at {snapshot.root} lacks its {area} forest")
+    paths = [(snapshot / area / name).path for name in (snapshot / area).child_names()]
+    steps = [partial(RandomForestClassificationModel.load, path) for path in paths]
+    groves = tuple(run_together(snapshot.spark, *steps, at_once=8))
+    return ZoneForest(groves, tuple(described[area]["zones"]), described[area]["balanced_rows"])
+
+
+def feature_importances(spark: SparkSession, path: str) -> DataFrame:
+    """For each forest of the bundle at `path` and each feature: its `splits` and its `importance`.
+
+    The first counts the nodes that test the feature, and the second is its share of the forest's
+    decrease in impurity. Both are aggregates of the table of nodes that Spark saves for a forest.
+    """
+    bundle, snapshot = ZoneBundle.load(spark, path), Snapshots(spark, path).current()
+    names = [*(f"ap_name={name}" for name in bundle.encoder.vocabulary), "band", "rssi"]
+    areas = [area for area, forest in bundle.forests.items() if forest]
+    features = spark.createDataFrame(
+        [(area, number, name) for area in areas for number, name in enumerate(names, 1)],
+        "area string, feature_no int, feature string",
+    )
+    node = F.col("nodeData")
+    weight = F.aggregate(node["impurityStats"], F.lit(0.0), lambda total, count: total + count)
+    splits = [
+        spark.read.parquet((snapshot / area / "grove-*" / "data").path)
+        .where(node["leftChild"] >= 0)
+        .select(
+            F.lit(area).alias("area"),
+            (node["split"]["featureIndex"] + 1).alias("feature_no"),
+            (node["gain"] * weight).alias("decrease"),
+        )
+        for area in areas
+    ]
+    unused = features.drop("feature").withColumn("decrease", F.lit(None).cast("double"))
+    share = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy("area")))
+    return (
+        reduce(DataFrame.unionByName, splits, unused)
+        .groupBy("area", "feature_no")
+        # Decimals add up to the same in any order.
+        .agg(
+            F.count("decrease").alias("splits"),
+            F.sum(F.col("decrease").cast("decimal(28,9)")).cast("double").alias("decrease"),
+        )
+        .withColumn("importance", F.coalesce(F.round(share, 12), F.lit(0.0)))
+        .join(features, ["area", "feature_no"])
+        .select(*features.columns, "splits", "importance")
+    )

@@ -1,12 +1,68 @@
-"""Labelled readings: which are fit to learn from, and which are kept for validation."""
+"""Labelled readings, from their files to the balanced feature rows that a forest learns from."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from roamtrace import schemas
 from roamtrace.config import MAX_RSSI, OUTSIDE_ZONES
-from roamtrace.functions.draws import random_fraction
+from roamtrace.functions.fields import READING
+from roamtrace.operators.reshape import repeat_rows, sorted_values
+from roamtrace.operators.timeline import HotKeys, Timeline, row_number, running_sum
+from roamtrace.storage.scratch import materialize
+
+# Random draws that depend only on a seed and the row's own key.
+#
+# Unlike `rand`, they are the same under any partitioning, and when a lost task is run again.
+
+_RESOLUTION = 2**53
+
+
+def random_below(bound: Column, seed: int, purpose: str, *key: Column | str) -> Column:
+    """An integer from 0 up to, not including, `bound`. Each `purpose` has its own draws."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), *key), bound)
+
+
+def random_fraction(seed: int, purpose: str, *key: Column | str) -> Column:
+    """A number from 0 up to, not including, 1."""
+    return random_below(F.lit(_RESOLUTION), seed, purpose, *key) / _RESOLUTION
+
+
+# Signal readings that were labelled with their zone on site.
+
+_READING = ("zone", "ap_name", "band", "rssi")
+
+
+def read_samples(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Rows of `schemas.ZONE_SAMPLES`, from a Parquet table or from CSV files."""
+    if file_format == "parquet":
+        return spark.read.schema(schemas.ZONE_SAMPLES).parquet(path)
+    if file_format == "csv":
+        return _read_sample_csv(spark, path)
+    raise ValueError(f"Samples cannot be read from {file_format!r}; use parquet or csv")
+
+
+def _read_sample_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Columns are found by the header, which all files must share; bad numbers become null.
+
+    Files without `sample_id` get ids derived from the readings, which are the same on every run.
+    """
+    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
+    schemas.require_columns(text, _READING, "The sample CSV")
+    present = [f for f in StructType.fromDDL(schemas.ZONE_SAMPLES) if f.name in text.columns]
+    typed = text.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in present))
+    if "sample_id" in typed.columns:
+        return typed
+    copies = repeat_rows(typed.groupBy(*_READING).count(), "count", "copy_no")
+    reading = F.to_json(F.struct(*_READING))
+    return copies.select(F.xxhash64(reading, "copy_no").alias("sample_id"), *_READING)
+
+
+# Labelled readings: which are fit to learn from, and which are kept for validation.
 
 DEFAULT_SEED = 42
 
@@ -38,3 +94,193 @@ def valid_samples(samples: DataFrame, zones: DataFrame) -> DataFrame:
 def with_holdout(samples: DataFrame, seed: int = DEFAULT_SEED, share: float = 0.2) -> DataFrame:
     """Add `held_out`, true for a random `share` of the rows. A row never changes sides."""
     return samples.withColumn("held_out", random_fraction(seed, "holdout", "sample_id") < share)
+
+
+# Turning a signal reading into the features of the zone models.
+
+
+@dataclass(frozen=True)
+class ReadingEncoder:
+    """One indicator per known access point, then the band and the signal, both unscaled."""
+
+    vocabulary: tuple[str, ...]
+
+    @classmethod
+    def fit(cls, samples: DataFrame) -> ReadingEncoder:
+        """Learn the names of the access points; see `sorted_values` for how many there may be."""
+        return cls(sorted_values(samples, "ap_name"))
+
+    def features(self, reading: Column | None = None) -> Column:
+        """The features of a row's own reading, or of a struct with the same fields.
+
+        At an unknown access point all indicators are zero.
+        """
+        if reading is None:
+            reading = F.struct(*READING)
+        known = F.lit(list(self.vocabulary)).cast("array<string>")
+        position = F.array_position(known, reading["ap_name"]).cast("int")
+        return F.concat(
+            F.array_repeat(F.lit(0.0), position - 1),
+            F.array_repeat(F.lit(1.0), (position > 0).cast("int")),
+            F.array_repeat(F.lit(0.0), len(self.vocabulary) - position),
+            F.array(reading["band"].cast("double"), reading["rssi"]),
+        )
+
+
+# Exact nearest neighbours among a zone's readings, without comparing all pairs.
+#
+# In feature space the squared distance between two readings is the sum of their squared differences
+# in band and signal, plus 2 if their access points differ. So on any one band, a reading's nearest
+# neighbours lie next to it in signal order: either among those of its own access point, or among
+# those of all access points. Only these few candidates are compared.
+
+POINT = ("zone", *READING)
+_CELL = ("zone", "ap_name", "band", "whole_rssi")
+_LIST = ("zone", "scope", "list_band")
+
+
+def nearest_samples(samples: DataFrame, count: int, hot: HotKeys | None = None) -> DataFrame:
+    """For each distinct `POINT` of valid samples, the `count` `nearest` samples of its zone.
+
+    They are structs of `sample_id` and the reading, nearest first, beginning with the point's own.
+    `hot` names the zones that are too large for one task, if the caller knows them.
+    """
+    # More copies of one reading than that can never be needed.
+    copy_no = F.row_number().over(Window.partitionBy(*POINT).orderBy("sample_id"))
+    copies = samples.select("sample_id", *POINT, copy_no.alias("copy_no"))
+    copies = materialize(copies.where(F.col("copy_no") <= count), "copies")
+
+    listed = materialize(_sorted_lists(copies, count, hot), "lists")
+    members = listed.where(F.col("member")).select(
+        *_LIST, "rank", F.struct("sample_id", *READING).alias("other")
+    )
+    around = F.sequence(F.col("rank") - (count - 1), F.col("rank") + count)
+    squared_distance = (
+        F.when(F.col("ap_name") == F.col("other.ap_name"), 0).otherwise(2)
+        + F.pow(F.col("band").cast("double") - F.col("other.band"), 2)
+        + F.pow(F.col("rssi") - F.col("other.rssi"), 2)
+    )
+    by_distance = F.sort_array(F.collect_list(F.struct(squared_distance, "other")))
+    # A sample is found at most twice, in the list of its access point and in that of all.
+    closest = F.slice(by_distance, 1, 2 * count)
+    return (
+        listed.where(~F.col("member"))
+        .withColumn("rank", F.explode(around))
+        .join(members, [*_LIST, "rank"])
+        .groupBy(*POINT)
+        .agg(F.slice(F.array_distinct(closest["other"]), 1, count).alias("nearest"))
+    )
+
+
+def _own_scope() -> Column:
+    return F.concat(F.lit("="), "ap_name")
+
+
+def _in_both_scopes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("scope", F.explode(F.array(_own_scope(), F.lit("any"))))
+
+
+def _sorted_lists(copies: DataFrame, count: int, hot: HotKeys | None) -> DataFrame:
+    """Samples as `member`s of lists in signal order, with each point slotted into those to search.
+
+    `rank` is the number of the list's members up to and including the row.
+    """
+    copies = copies.withColumn("whole_rssi", F.floor("rssi"))
+    members = copies.withColumns({"list_band": F.col("band"), "member": F.lit(True)})
+    points = copies.where(F.col("copy_no") == 1).withColumn("member", F.lit(False))
+    probes = points.join(materialize(_lists_to_search(copies, count), "searches"), list(_CELL))
+    rows = _in_both_scopes(members).unionByName(probes)
+    in_order = Timeline.of(rows, _LIST, ["rssi", "member", "sample_id"], hot)
+    return in_order.annotate(rank=running_sum(F.col("member").cast("int"))).rows
+
+
+def _lists_to_search(copies: DataFrame, count: int) -> DataFrame:
+    """The lists for the points of each `_CELL`.
+
+    Any other band or access point is at least 1 away, and all samples of a cell are closer than
+    that. So a cell that has enough samples, as most do in a large set, needs only its own list.
+    """
+    cells = copies.groupBy(*_CELL).agg((F.count("*") < count).alias("sparse"))
+    is_own = (F.col("scope") == _own_scope()) & (F.col("list_band") == F.col("band"))
+    lists = _in_both_scopes(cells.join(_bands_in_reach(copies, count), ["zone", "band"]))
+    return lists.where(F.col("sparse") | is_own).drop("sparse")
+
+
+def _bands_in_reach(samples: DataFrame, count: int) -> DataFrame:
+    """For each `zone` and `band`, every `list_band` that can hold one of its nearest samples.
+
+    The `count` closest bands supply enough samples. Bands are integers and signals differ by at
+    most `MAX_RSSI`, so a band more than that many places beyond those is too far away.
+    """
+    reach = count + MAX_RSSI + 1
+    place = F.row_number().over(Window.partitionBy("zone").orderBy("band"))
+    bands = samples.select("zone", "band").distinct().withColumn("place", place)
+    nearby = F.sequence(F.col("place") - reach, F.col("place") + reach)
+    return (
+        bands.withColumn("place", F.explode(nearby))
+        .join(bands.withColumnRenamed("band", "list_band"), ["zone", "place"])
+        .drop("place")
+    )
+
+
+# Giving every zone as many training rows as the largest, so that no zone is drowned out.
+
+
+def _drawn_samples(samples: DataFrame, seed: int, hot: HotKeys | None = None) -> DataFrame:
+    """Draw each zone's shortfall from its rows, with replacement; `draws` counts a row's hits."""
+    sizes = samples.groupBy("zone").agg(F.count("*").alias("size"))
+    shortfall = sizes.agg(F.max("size")).scalar() - F.col("size")
+    position = random_below(F.col("size"), seed, "base", "zone", "draw_no") + 1
+    hits = (
+        repeat_rows(sizes.withColumn("shortfall", shortfall), "shortfall", "draw_no")
+        .groupBy("zone", position.alias("position"))
+        .agg(F.count("*").alias("draws"))
+    )
+    numbered = Timeline.of(samples, ["zone"], ["sample_id"], hot).annotate(position=row_number())
+    return numbered.rows.join(hits, ["zone", "position"]).select(*samples.columns, "draws")
+
+
+def oversample(samples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The samples, and random copies of them, marked `added`, that make the zones equally large."""
+    copies = repeat_rows(_drawn_samples(samples, seed), "draws", "draw_no").select(*samples.columns)
+    return samples.withColumn("added", F.lit(False)).union(copies.withColumn("added", F.lit(True)))
+
+
+def smote(
+    samples: DataFrame, encoder: ReadingEncoder, seed: int = DEFAULT_SEED, k: int = 5
+) -> DataFrame:
+    """The samples' `features`, and `synthetic` ones that make the zones equally large.
+
+    This is SMOTE (Chawla et al., 2002): a synthetic row lies at a random point between a random
+    sample, `base_id`, and one of the `k` nearest others of its zone, `neighbour_id`. A zone's only
+    sample is its own neighbour.
+    """
+    samples = samples.select("sample_id", *POINT)
+    originals = samples.select(
+        "zone",
+        F.lit(False).alias("synthetic"),
+        F.col("sample_id").alias("base_id"),
+        F.lit(None).cast("bigint").alias("neighbour_id"),
+        encoder.features().alias("features"),
+    )
+
+    others = F.filter("nearest", lambda other: other["sample_id"] != F.col("sample_id"))
+    choices = F.when(F.size("nearest") > 1, F.slice(others, 1, k)).otherwise(F.col("nearest"))
+    hot = HotKeys.find(samples, ["zone"])
+    nearest = materialize(nearest_samples(samples, k + 1, hot), "nearest")
+    bases = _drawn_samples(samples, seed, hot).join(nearest, list(POINT))
+
+    draw = ("sample_id", "draw_no")
+    choice = random_below(F.size("nearest"), seed, "neighbour", *draw).cast("int")
+    between = F.zip_with(
+        encoder.features(),
+        encoder.features(F.col("neighbour")),
+        lambda base, neighbour: base + F.col("fraction") * (neighbour - base),
+    )
+    synthetic = (
+        repeat_rows(bases.withColumn("nearest", choices), "draws", "draw_no")
+        .withColumn("neighbour", F.get("nearest", choice))
+        .withColumn("fraction", random_fraction(seed, "fraction", *draw))
+        .select("zone", F.lit(True), "sample_id", "neighbour.sample_id", between)
+    )
+    return originals.union(synthetic)

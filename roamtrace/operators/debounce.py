@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamtrace.functions.times import floor_to, from_micros, micros, to_micros
-from roamtrace.operators.skew import HotKeys, hot_key_rows
+from roamtrace.operators.timeline import HotKeys, hot_key_rows
 from roamtrace.storage.scratch import materialize
 
 # A span is at least this many gaps long, or this many spans of the level below. Even when rows are

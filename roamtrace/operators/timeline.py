@@ -14,12 +14,83 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roamtrace.operators.skew import HotKeys, hot_key_rows
+from roamtrace.functions.paths import chain_pieces, path_piece
 from roamtrace.storage.scratch import materialize
 
+# Finding the keys that hold too many rows for one task, and joining in spite of them.
+
+HOT_KEY_ROWS_SETTING = "spark.roamtrace.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 200_000
+
+# A key of this many times the setting is split however large the tasks are.
+_ALWAYS_HOT_FACTOR = 5
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth spreading over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a key that have more than `limit` rows; false if there are none.
+
+    Which rows count as hot changes only how work is laid out, never a result, so keys are known by
+    their hashes alone.
+
+    Attributes:
+        sizes: A stored table of `key_hash` and `n` for every key with more than `hot_key_rows`.
+        largest: The rows of the largest key.
+        large_rows: The rows of all keys in `sizes`.
+    """
+
+    key: tuple[str, ...]
+    limit: int
+    sizes: DataFrame | None
+    largest: int
+    large_rows: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
+        """The keys that hold over two tasks' share of the rows.
+
+        This reads the key once, and a second time if any value is large.
+        """
+        at_least = hot_key_rows(rows.sparkSession)
+        counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).agg(F.count("*").alias("n"))
+        is_large = F.col("n") > at_least
+        summary = counts.agg(F.sum("n"), F.max("n"), F.sum(F.when(is_large, F.col("n")))).first()
+        all_rows, largest, large_rows = (value or 0 for value in summary)
+        share = all_rows // shuffle_partitions(rows.sparkSession)
+        limit = min(max(2 * share, at_least), _ALWAYS_HOT_FACTOR * at_least)
+        sizes = materialize(counts.where(is_large), "large-keys") if large_rows else None
+        return cls(tuple(key), limit, sizes, largest, large_rows)
+
+    def among(self, rows: DataFrame) -> HotKeys:
+        """Those of these keys that are still hot in a reduced set of rows."""
+        if not self:
+            return self
+        return replace(HotKeys.find(self.split(rows)[1], self.key), limit=self.limit)
+
+    def __bool__(self) -> bool:
+        return self.largest > self.limit
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        if not self:
+            return rows, rows.limit(0)
+        hot = self.sizes.where(F.col("n") > self.limit).select("key_hash")
+        listed = F.xxhash64(*self.key) == F.col("key_hash")
+        return rows.join(hot, listed, "left_anti"), rows.join(hot, listed, "left_semi")
+
+
 BLOCK = "_block"
 
 # Beyond this many blocks they are made larger, so that their summaries stay a small table.
@@ -192,3 +263,95 @@ def _cut_into_blocks(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> Dat
     number = F.call_function("div", F.monotonically_increasing_id(), F.lit(size)) + 1
     # Every job samples the bounds of a sort anew, so the numbers must be stored to stay the same.
     return materialize(rows.orderBy(*order).withColumn(BLOCK, number), "blocks")
+
+
+# The backward as-of join, as one sort instead of a range join.
+
+
+def asof_join(
+    rows: DataFrame,
+    marks: DataFrame,
+    key: Sequence[str],
+    time: str,
+    tie_break: str,
+    hot: HotKeys | None = None,
+) -> Timeline:
+    """Give each row the other columns of its key's latest mark at or before its time.
+
+    Rows before their key's first mark are dropped. A key has at most one mark per instant, and
+    `tie_break` is a column of `rows` that is never null. The result is in the order of `time` and
+    `tie_break`, ready for further steps without another shuffle.
+    """
+    payload = [name for name in marks.columns if name not in (*key, time)]
+    markers = marks.select(*key, time, F.struct(*payload).alias("_mark"))
+    # A marker's tie break is null, which sorts it before the rows of the same instant.
+    merged = rows.unionByName(markers, allowMissingColumns=True)
+    return (
+        Timeline.of(merged, key, (time, tie_break), hot)
+        .annotate(_match=latest(F.col("_mark")))
+        .where(F.isnull("_mark") & F.isnotnull("_match"))
+        .transform(lambda matched: matched.select("*", "_match.*").drop("_mark", "_match"))
+    )
+
+
+# Exact medians for groups of any size.
+
+
+def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per key with the median of `value`: the mean of the middle two for an even count.
+
+    Spark's `median` holds a group's distinct values in the memory of one task. Here equal values
+    are counted first, and the middle is found from running totals of these counts.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(*key, value).agg(F.count("*").alias("n"))
+    in_order = Timeline.of(counts, key, [value], HotKeys.find(rows, key).among(counts))
+    ranked = in_order.annotate(up_to=running_sum("n"), size=total("n"))
+    half = F.col("size") / 2
+    in_the_middle = (F.col("up_to") >= half) & (F.col("up_to") - F.col("n") <= half)
+    return ranked.rows.where(in_the_middle).groupBy(*key).agg(F.avg(value).alias(name))
+
+
+# Spelling a timeline's values out as a path in which consecutive repeats appear once.
+#
+# This takes two steps so that no task ever gathers the rows of a hot key: each block is reduced to
+# a piece of text, and only the pieces of a key are brought together.
+
+
+def block_paths(timeline: Timeline, paths: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per key and block: the `aggregates`, and a `path_piece` of each column in `paths`.
+
+    Null values are skipped, and a block that has only nulls gets a null piece.
+    """
+    window = timeline.block_window
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def change(name: str) -> Column:
+        differs = ~F.col(name).eqNullSafe(F.last(name, ignorenulls=True).over(earlier))
+        step = F.struct(F.row_number().over(window).alias("position"), F.col(name).alias("code"))
+        return F.when(F.isnotnull(name) & differs, step)
+
+    return (
+        timeline.rows.withColumns({name: change(name) for name in paths})
+        .groupBy(*timeline.key, BLOCK)
+        .agg(
+            *aggregates,
+            *(F.sort_array(F.collect_list(name))["code"].alias(name) for name in paths),
+        )
+        .withColumns({name: F.when(F.size(name) > 0, path_piece(F.col(name))) for name in paths})
+    )
+
+
+def merge_paths(
+    blocks: DataFrame, key: Sequence[str], paths: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """Per key: the `aggregates` over its `block_paths`, and their pieces joined in block order."""
+
+    def pieces(name: str) -> Column:
+        numbered = F.when(F.isnotnull(name), F.struct(BLOCK, name))
+        return F.sort_array(F.collect_list(numbered))[name].alias(name)
+
+    return (
+        blocks.groupBy(*key)
+        .agg(*aggregates, *(pieces(name) for name in paths))
+        .withColumns({name: F.when(F.size(name) > 0, chain_pieces(F.col(name))) for name in paths})
+    )

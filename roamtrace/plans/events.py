@@ -7,14 +7,16 @@ order of lines that state the same time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamtrace.config import ASSOCIATION, DEFAULT_RULES, SiteRules
+from roamtrace.config import ASSOCIATION, DEFAULT_RULES, INSIDE, OUTSIDE, SiteRules
 from roamtrace.functions import fields
 from roamtrace.functions.times import to_micros
-from roamtrace.operators.once import computed_once
+from roamtrace.operators.reshape import computed_once
 from roamtrace.operators.timeline import BLOCK, Timeline, row_number
 from roamtrace.storage.scratch import materialize
 
@@ -134,3 +136,32 @@ def number_events(events: DataFrame) -> DataFrame:
 
 def is_association() -> Column:
     return F.col("event_type").eqNullSafe(ASSOCIATION)
+
+
+# Placing events in zones.
+
+
+class ZoneModel(Protocol):
+    """Anything that tells zones from signal readings: a `ZoneLookup` or a trained `ZoneBundle`."""
+
+    def add_zones(self, readings: DataFrame) -> DataFrame:
+        """Add `zone` to rows with `ap_name`, `band`, `rssi` and `inout`; null where unknown."""
+
+
+@dataclass(frozen=True)
+class ZoneLookup:
+    """The simplest zone model: one inside and one outside zone for each access point."""
+
+    access_points: DataFrame
+
+    def add_zones(self, readings: DataFrame) -> DataFrame:
+        zones = self.access_points.select("ap_name", "inside_zone", "outside_zone")
+        zone = F.when(F.col("inout") == OUTSIDE, F.col("outside_zone")).when(
+            F.col("inout") == INSIDE, F.col("inside_zone")
+        )
+        return readings.join(zones, "ap_name", "left").select(*readings.columns, zone.alias("zone"))
+
+
+def locate(readings: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Add `inout` by the site's signal thresholds, and then `zone` by the model."""
+    return model.add_zones(readings.withColumn("inout", fields.inout(rules)))

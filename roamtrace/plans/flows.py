@@ -6,19 +6,139 @@ go before spikes are looked for, and events without a zone go last.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace.config import DEFAULT_RULES, MEMBER, VISITOR, SiteRules
 from roamtrace.functions.paths import piece_text
-from roamtrace.functions.times import clock_duration
-from roamtrace.operators.runs import block_paths, merge_paths
-from roamtrace.operators.timeline import Timeline
-from roamtrace.plans.events import person_events
-from roamtrace.plans.sessions import FLOW_KEY, flag_spikes, flow_events, flow_name
-from roamtrace.plans.zones import ZoneModel, locate
+from roamtrace.functions.times import clock_duration, micros, micros_between
+from roamtrace.operators.debounce import debounce
+from roamtrace.operators.timeline import (
+    BLOCK,
+    HotKeys,
+    Timeline,
+    asof_join,
+    block_paths,
+    merge_paths,
+    next_row,
+    previous_row,
+    running_sum,
+)
+from roamtrace.plans.events import ZoneModel, is_association, locate, person_events
 from roamtrace.storage.scratch import materialize
 
+# Grouping each person's events into visits, called flows, and finding the noise in them.
+
+FLOW_KEY = ("user_id", "flow_no")
+
+
+def flow_name() -> Column:
+    """`<user_id>_flowNN`, with at least two digits."""
+    number = F.col("flow_no").cast("string")
+    padding = F.when(F.col("flow_no") < 10, "0").otherwise("")
+    return F.concat("user_id", F.lit("_flow"), padding, number).alias("flow")
+
+
+def _debounced(events: DataFrame, rules: SiteRules, hot: HotKeys | None = None) -> DataFrame:
+    associations = events.where(is_association())
+    return debounce(associations, "user_id", "local_time", "seq", rules.debounce_seconds, hot)
+
+
+def mark_kept_associations(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """All associations among stored `events`, with `kept` false for the connection retries."""
+    kept = _debounced(events, rules).select("seq", F.lit(True).alias("kept"))
+    return events.where(is_association()).join(kept, "seq", "left").fillna({"kept": False})
+
+
+def kept_associations(
+    events: DataFrame, rules: SiteRules = DEFAULT_RULES, hot: HotKeys | None = None
+) -> Timeline:
+    """`local_time` and `seq` of each person's associations that are not connection retries."""
+    if hot is None:
+        hot = HotKeys.find(events, ["user_id"])
+    kept = _debounced(events, rules, hot)
+    # Debouncing leaves a person at most 11,520 rows a day, so few hot keys need splitting again.
+    return Timeline.of(kept, ["user_id"], ["local_time"], hot.among(kept))
+
+
+def sessionize(kept: Timeline, rules: SiteRules = DEFAULT_RULES) -> Timeline:
+    """Add `flow_no`, which starts at 1 and rises after each pause longer than the session gap."""
+    pause = micros_between("before.local_time", "local_time")
+    opens_flow = F.isnull("before") | (pause > micros(rules.session_gap_seconds))
+    return (
+        kept.annotate(before=previous_row("local_time"))
+        .annotate(flow_no=running_sum(opens_flow.cast("int")))
+        .drop("before")
+    )
+
+
+def attach_to_flows(
+    events: DataFrame,
+    sessions: DataFrame,
+    rules: SiteRules = DEFAULT_RULES,
+    hot: HotKeys | None = None,
+) -> Timeline:
+    """Each flow's events: the kept associations, and the other events that follow them.
+
+    An event joins the flow of the person's latest kept association at or before its own time,
+    which becomes its `anchor_time`. Further columns of `sessions` are passed on to it.
+    """
+    anchors = (
+        sessions.drop(BLOCK)
+        .withColumnRenamed("seq", "anchor_seq")
+        .withColumn("anchor_time", F.col("local_time"))
+    )
+    attached = asof_join(events, anchors, ["user_id"], "local_time", "seq", hot).where(
+        ~is_association() | (F.col("seq") == F.col("anchor_seq"))
+    )
+    if rules.attach_limit_seconds is not None:
+        delay = micros_between("anchor_time", "local_time")
+        attached = attached.where(delay <= micros(rules.attach_limit_seconds))
+    return attached.drop("anchor_seq").within("flow_no")
+
+
+def mark_spikes(attached: Timeline) -> Timeline:
+    """Add `ap_spike`, `band_spike`, `device_switch` and `removed`.
+
+    A spike is one event that differs from two equal neighbours in its flow. It is noise, unless
+    it came from another of the person's devices. All events are judged by their original
+    neighbours, in one pass.
+    """
+    compared = ("ap_name", "band", "client_mac")
+
+    def stands_out(name: str) -> Column:
+        before, after = F.col("before")[name], F.col("after")[name]
+        enclosed = F.isnotnull("before") & F.isnotnull("after")
+        return enclosed & before.eqNullSafe(after) & ~before.eqNullSafe(F.col(name))
+
+    return (
+        attached.annotate(before=previous_row(*compared), after=next_row(*compared))
+        .with_columns(
+            ap_spike=stands_out("ap_name"),
+            band_spike=stands_out("band"),
+            device_switch=stands_out("client_mac"),
+        )
+        .with_columns(removed=(F.col("ap_spike") | F.col("band_spike")) & ~F.col("device_switch"))
+        .drop("before", "after")
+    )
+
+
+def flow_events(
+    events: DataFrame,
+    rules: SiteRules = DEFAULT_RULES,
+    enrich: Callable[[DataFrame], DataFrame] = lambda events: events,
+) -> Timeline:
+    """Debounce, sessionize and attach. `events` is read three times, so it should be stored.
+
+    `enrich` may add columns that are wanted in the result but play no part in forming flows.
+    """
+    hot = HotKeys.find(events, ["user_id"])
+    sessions = sessionize(kept_associations(events, rules, hot), rules)
+    return attach_to_flows(enrich(events), sessions.rows, rules, hot)
+
+
 _PATHS = ("zone", "inout")
 
 
@@ -31,10 +151,10 @@ def flagged_events(
     events: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES
 ) -> Timeline:
     """Each flow's share of the stored `person_events`, with zones and spike flags."""
-    return flag_spikes(flow_events(events, rules, lambda rows: locate(rows, model, rules)))
+    return mark_spikes(flow_events(events, rules, lambda rows: locate(rows, model, rules)))
 
 
-def located_events(
+def clean_events(
     lines: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES
 ) -> Timeline:
     """The clean events of each flow: those that are no noise and have a zone."""
@@ -87,6 +207,8 @@ def summarize_located(located: Timeline) -> DataFrame:
     return finish_flows(merge_segments(flow_segments(located)))
 
 
-def flow_summary(lines: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+def summarize_flows(
+    lines: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
     """One row per visit: its person, times, commonest user type, zone path and in/out path."""
-    return summarize_located(located_events(lines, model, rules))
+    return summarize_located(clean_events(lines, model, rules))

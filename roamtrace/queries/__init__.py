@@ -1,6 +1,7 @@
-"""Ready-made queries, each a function of a session and a folder with the `schemas.TABLES`.
+"""The jobs, one module per subject.
 
-They show how the library's parts fit together, with the site's usual parameters. Those that write
-tables take an `output` folder, and use a scratch folder without one. Most have an independent
-statement of their result in `sql/`, against which they are tested.
+A module first has its transformations, as functions of DataFrames. Below them stand its ready-made
+queries, each a function of a session and a folder with the `schemas.TABLES`, with the site's usual
+parameters. Those that write tables take an `output` folder, and use a scratch folder without one.
+Most have an independent statement of their result in `sql/`, against which they are tested.
 """

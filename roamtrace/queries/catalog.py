@@ -7,11 +7,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamtrace.queries import diagnostics, learning, live, loading, movement, reports, usage, visits
+from roamtrace.queries import (
+    archive,
+    diagnostics,
+    habits,
+    learning,
+    live,
+    loading,
+    movement,
+    occupancy,
+    reports,
+    tracks,
+    usage,
+    visits,
+)
+
+_FROM_THE_LOG = (visits, loading, reports, occupancy, diagnostics, learning, tracks, live)
+_FROM_THE_ARCHIVE = (archive, usage, movement, habits)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (visits, loading, reports, usage, movement, diagnostics, learning, live)
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
+    for module in (*_FROM_THE_LOG, *_FROM_THE_ARCHIVE)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if name[0] != "_" and "data_dir" in inspect.signature(query).parameters
 }

@@ -1,68 +1,466 @@
-"""The health of the log, the equipment and the stored visits."""
+"""The health of the log, of the accounts and devices in it, and of the access points."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
 
-from roamtrace.analytics import cleaning, devices, equipment
-from roamtrace.jobs.archive import audit_archive
-from roamtrace.plans.events import is_association, logins, person_events
-from roamtrace.plans.sessions import kept_associations
-from roamtrace.queries.inputs import archive, output_or_scratch, site_lines, zone_lookup, zones
-from roamtrace.sources.tables import read_table
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from roamtrace.config import ANONYMOUS, DEFAULT_RULES, SiteRules
+from roamtrace.functions import fields
+from roamtrace.functions.times import (
+    SECONDS_PER_DAY,
+    as_seconds,
+    floor_to,
+    from_micros,
+    micros,
+    micros_between,
+    start_of_hour,
+    store_delay_micros,
+    store_time,
+    sum_micros,
+    to_micros,
+)
+from roamtrace.operators.graphs import connected_components
+from roamtrace.operators.timeline import (
+    Timeline,
+    exact_median,
+    latest,
+    next_row,
+    previous_row,
+    running_sum,
+)
+from roamtrace.plans.events import (
+    BY_ADDRESS,
+    BY_DEVICE,
+    BY_IDENTITY,
+    EVENT_ORDER,
+    ZoneLookup,
+    ZoneModel,
+    is_association,
+    logins,
+    parse_lines,
+    person_events,
+    usable_events,
+)
+from roamtrace.plans.flows import (
+    FLOW_KEY,
+    flagged_events,
+    flow_events,
+    is_located,
+    kept_associations,
+    mark_spikes,
+)
+from roamtrace.schemas import ACCESS_POINTS, DEVICE_REGISTRY, LOG_LINES
 from roamtrace.storage.scratch import materialize
 
+# What the cleaning rules do to a log, and how much their parameters matter.
+
+
+def count_survivors(
+    lines: DataFrame, model: ZoneModel, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """How many rows survive each stage on the way from raw lines to visits."""
+    events = materialize(person_events(lines, rules), "events")
+    of_lines = parse_lines(lines, rules, only=("local_time", "ap_name", "band", "rssi")).agg(
+        F.count("*").alias("parsed"), F.count_if(fields.is_complete()).alias("complete")
+    )
+    of_events = events.agg(
+        F.count("*").alias("identified"), F.count_if(~is_association()).alias("debounced")
+    )
+    flagged = flagged_events(events, model, rules).rows
+    located_time = F.when(is_located(), F.col("local_time"))
+    # Every kept association is attached, so these complete the count of debounced events.
+    of_flows = flagged.groupBy(*FLOW_KEY).agg(
+        F.count_if(is_association()).alias("debounced"),
+        F.count("*").alias("attached"),
+        F.count_if(~F.col("removed")).alias("despiked"),
+        F.count(located_time).alias("located"),
+        F.bool_or(is_located()).cast("bigint").alias("flows"),
+        (F.max(located_time) > F.min(located_time)).cast("bigint").alias("positive_flows"),
+    )
+    counts = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (of_lines, of_events, of_flows.drop(*FLOW_KEY)),
+    )
+    stages = [
+        F.struct(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage).alias("stage"),
+            F.coalesce(F.sum(stage), F.lit(0)).alias("n"),
+        )
+        for number, stage in enumerate(counts.columns, start=1)
+    ]
+    return counts.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
+
+
+def sweep_session_gaps(
+    kept: Timeline, gaps: Sequence[int] = (120, 300, 600, 1_200, 1_800)
+) -> DataFrame:
+    """The number and span of sessions that `kept_associations` would form with each gap.
+
+    All gaps are tried in a single pass over each person's associations.
+    """
+    times = kept.with_columns(time=to_micros("local_time"))
+    times = times.annotate(before=previous_row("time"), after=next_row("time"))
+
+    def time_if_far_from(neighbour: str, gap: int) -> Column:
+        pause = F.abs(F.col(neighbour)["time"] - F.col("time"))
+        return F.when(F.isnull(neighbour) | (pause > micros(gap)), F.col("time"))
+
+    def statistics(gap: int) -> Column:
+        span = time_if_far_from("after", gap) - F.col(f"start_{gap}")
+        return F.struct(
+            F.lit(gap).alias("gap_seconds"),
+            F.count(span).alias("sessions"),
+            F.count_if(span == 0).alias("single_sessions"),
+            F.try_divide(as_seconds(sum_micros(span)), F.count(span)).alias("avg_span_seconds"),
+            as_seconds(F.max(span)).alias("max_span_seconds"),
+        )
+
+    starts = {f"start_{gap}": latest(time_if_far_from("before", gap)) for gap in gaps}
+    return (
+        times.annotate(**starts)
+        .rows.agg(F.array(*map(statistics, gaps)).alias("by_gap"))
+        .select(F.inline("by_gap"))
+    )
+
+
+# How accounts and devices relate, and which of them distort the statistics.
+
+
+def count_devices(events: DataFrame) -> DataFrame:
+    """Each person's device addresses, and by which rule their `person_events` got their name.
+
+    Addresses that are seen on one date only are typically randomized ones.
+    """
+    rules = {f"by_{rule}": rule for rule in (BY_IDENTITY, BY_DEVICE, BY_ADDRESS)}
+    date = F.to_date("local_time").alias("date")
+    device_days = events.groupBy("user_id", "client_mac", date).agg(
+        *(F.count_if(F.col("named_by") == rule).alias(name) for name, rule in rules.items())
+    )
+    # `pairs` is the number of a date's addresses, or the number of an address's dates.
+    margins = device_days.groupingSets(
+        [["user_id", "date"], ["user_id", "client_mac"]], "user_id", "date", "client_mac"
+    ).agg(F.count("client_mac").alias("pairs"), *(F.sum(name).alias(name) for name in rules))
+    of_date, of_address = F.isnotnull("date"), F.isnotnull("client_mac")
+    return margins.groupBy("user_id").agg(
+        F.count_if(of_address).alias("addresses"),
+        F.max(F.when(of_date, F.col("pairs"))).alias("max_daily_addresses"),
+        F.count_if(of_address & (F.col("pairs") == 1)).alias("one_day_addresses"),
+        *(F.sum(F.when(of_date, F.col(name))).alias(name) for name in rules),
+    )
+
+
+def busy_users(events: DataFrame, min_percent: float = 1) -> DataFrame:
+    """The accounts with at least `min_percent` of a day's `person_events`.
+
+    These are shared accounts and faulty devices. Each task adds up its own rows before the
+    shuffle, which makes exact counts about as cheap as a sketch's estimate.
+    """
+    counts = materialize(
+        events.groupBy(F.to_date("local_time").alias("event_date"), "user_id").agg(
+            F.count("*").alias("approx_events")
+        ),
+        "counts",
+    )
+    days = counts.groupBy("event_date").agg(F.sum("approx_events").alias("day_events"))
+    return (
+        counts.join(materialize(days, "days"), "event_date")
+        .where(F.col("approx_events") * 100 >= F.col("day_events") * min_percent)
+        .select("event_date", "user_id", "day_events", "approx_events")
+    )
+
+
+def cluster_identities(
+    links: DataFrame, shared_accounts: tuple[str, ...] = (ANONYMOUS, "")
+) -> DataFrame:
+    """Group the accounts and devices that chains of `user_id`, `client_mac` links connect.
+
+    A cluster of several accounts points to aliases or lent devices. It is named after its smallest
+    account. `shared_accounts` are left out, since they would tie everyone together.
+    """
+    links = materialize(
+        links.select("user_id", "client_mac")
+        .dropna()
+        .where(~F.col("user_id").isin(*shared_accounts))
+        .distinct(),
+        "links",
+    )
+    # Each device is folded into its smallest account, so only shared devices leave any edges.
+    smallest_account = F.min("user_id").alias("account")
+    devices = materialize(links.groupBy("client_mac").agg(smallest_account), "devices")
+    edges = links.join(devices, "client_mac").select("user_id", "account").toDF("a", "b")
+    roots = connected_components(edges).withColumnRenamed("node", "account")
+
+    accounts = links.select("user_id").distinct().select(F.lit("account"), "user_id", "user_id")
+    members = materialize(
+        accounts.toDF("kind", "node", "account")
+        .union(devices.select(F.lit("device"), "client_mac", "account"))
+        .join(roots, "account", "left")
+        .select("kind", "node", F.coalesce("root", "account").alias("cluster_id")),
+        "members",
+    )
+    sizes = members.groupBy("cluster_id").agg(
+        F.count_if(F.col("kind") == "account").alias("accounts"),
+        F.count_if(F.col("kind") == "device").alias("devices"),
+    )
+    sized = members.join(materialize(sizes, "sizes"), "cluster_id")
+    return sized.select(*members.columns, "accounts", "devices")
+
+
+# The health of the access points: noise, outages, wrong clocks and restless roaming.
+
+
+def judge_radios(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Retries, spikes and signal strength per access point and band, from `person_events`."""
+    events = materialize(events, "events")
+    radio = ["ap_name", "band"]
+    heard = events.groupBy(*radio).agg(
+        F.count("*").alias("event_count"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(is_association()).alias("associations"),
+    )
+    flagged = mark_spikes(flow_events(events, rules)).rows
+    in_flows = flagged.groupBy(*radio).agg(
+        F.count_if(is_association()).alias("kept"), F.count_if("removed").alias("spikes")
+    )
+    debounced = F.col("associations") - F.col("kept")
+    return (
+        heard.join(exact_median(events, radio, "rssi", "median_rssi"), radio)
+        .join(in_flows, radio, "left")
+        .fillna({"kept": 0, "spikes": 0})
+        .select(
+            *heard.columns,
+            debounced.alias("debounced"),
+            "spikes",
+            "median_rssi",
+            ((debounced + F.col("spikes")) / F.col("event_count")).alias("noise_share"),
+        )
+    )
+
+
+def find_silences(
+    lines: DataFrame, min_seconds: float = 3_600, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """The gaps of over `min_seconds` in each access point's log.
+
+    `other_lines` counts what the other access points logged meanwhile, which tells an outage from
+    an empty building.
+    """
+    parsed = parse_lines(lines, rules, only=("local_time", "ap_name"))
+    heard = materialize(
+        parsed.select("ap_name", to_micros("local_time").alias("time")).dropna(), "heard"
+    )
+    # A gap that long cannot lie within one period of that length, so only their edges matter.
+    periods = heard.groupBy("ap_name", floor_to("time", micros(min_seconds))).agg(
+        F.min("time").alias("until"), F.max("time").alias("last")
+    )
+    gaps = materialize(
+        periods.select(
+            "ap_name",
+            F.lag("last").over(Window.partitionBy("ap_name").orderBy("last")).alias("since"),
+            "until",
+        ).where(F.col("until") - F.col("since") > micros(min_seconds)),
+        "gaps",
+    )
+    ends = gaps.withColumn("time", F.explode(F.array("since", "until")))
+    opening = F.col("time") == F.col("since")
+    lines_between = F.sum(F.when(opening, -F.col("up_to")).otherwise(F.col("up_to") - F.col("n")))
+    return (
+        ends.join(_lines_up_to(heard, ends), "time")
+        .groupBy("ap_name", "since", "until")
+        .agg(lines_between.alias("other_lines"))
+        .select(
+            "ap_name",
+            from_micros("since").alias("silent_from"),
+            from_micros("until").alias("silent_until"),
+            as_seconds(F.col("until") - F.col("since")).alias("seconds"),
+            "other_lines",
+        )
+    )
+
+
+def _lines_up_to(heard: DataFrame, probes: DataFrame) -> DataFrame:
+    """The number of lines at (`n`) and `up_to` each `time`, exact for the times of `probes`.
+
+    Lines are counted by the minute, and instant by instant only in the minutes that hold a probe.
+    """
+    minute = floor_to("time", micros(60)).alias("minute")
+    probed = probes.select(minute, F.lit(True).alias("probed")).distinct()
+    cell = F.when(F.col("probed"), F.col("time")).otherwise(F.col("minute"))
+    cells = (
+        heard.select("time", minute)
+        .join(materialize(probed, "probed"), "minute", "left")
+        .groupBy(cell.alias("time"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("site", F.lit(0))
+    )
+    timeline = Timeline.of(materialize(cells, "cells"), ["site"], ["time"])
+    return timeline.annotate(up_to=running_sum("n")).rows
+
+
+def clock_faults(
+    lines: DataFrame,
+    tolerance_seconds: float = 60,
+    jitter_seconds: int = 5,
+    min_lines: int = 3,
+    rules: SiteRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The hours of store time in which an access point's clock was off by over the tolerance.
+
+    Such a clock puts events in the wrong order, and so makes up moves. Shipping can only delay a
+    line, so the promptest line of the hour tells the clock's `offset_seconds`, positive if it is
+    ahead. A wrong clock shifts all lines alike, whereas late lines differ in their delay or were
+    sent together. So `lines_off`, those within the jitter of that offset, must be most of the
+    hour's, at least `min_lines`, and be stored over a longer time than the tolerance. And no
+    lines with that offset may have arrived amid prompter ones within a day, as in a steady backlog.
+    """
+    hour = ["ap_name", "hour_start"]
+    by_offset = materialize(
+        parse_lines(lines, rules, only=("local_time", "ap_name"))
+        .dropna(subset=["local_time", "ap_name"])
+        .withColumn("stored", store_time("ingest_ns", rules))
+        .groupBy(
+            "ap_name",
+            start_of_hour("stored").alias("hour_start"),
+            F.round(as_seconds(-store_delay_micros(rules))).alias("offset"),
+        )
+        .agg(
+            F.count("*").alias("n"), F.min("stored").alias("first"), F.max("stored").alias("last")
+        ),
+        "offsets",
+    )
+    promptest = F.max("offset").over(Window.partitionBy(*hour))
+    agrees = F.col("agrees")
+    hours = (
+        by_offset.withColumn("agrees", F.col("offset") >= promptest - jitter_seconds)
+        .groupBy(*hour)
+        .agg(
+            F.sum("n").alias("line_count"),
+            F.sum(F.when(agrees, F.col("n"))).alias("lines_off"),
+            F.max("offset").alias("offset_seconds"),
+            F.min(F.when(agrees, F.col("first"))).alias("since"),
+            F.max(F.when(agrees, F.col("last"))).alias("until"),
+        )
+    )
+    proven_delays = (
+        by_offset.join(hours, hour)
+        .where(F.col("offset") < F.col("offset_seconds") - tolerance_seconds)
+        .where((F.col("first") < F.col("until")) & (F.col("last") > F.col("since")))
+        .select(*hour, "offset")
+        .toDF("delayed_ap", "delayed_hour", "delay")
+    )
+    is_backlog = [
+        F.col("ap_name") == F.col("delayed_ap"),
+        F.col("offset_seconds") == F.col("delay"),
+        F.abs(micros_between("hour_start", "delayed_hour")) <= micros(SECONDS_PER_DAY),
+    ]
+    return (
+        hours.where(F.abs("offset_seconds") > tolerance_seconds)
+        .where((F.col("lines_off") >= min_lines) & (2 * F.col("lines_off") > F.col("line_count")))
+        .where(micros_between("since", "until") > micros(tolerance_seconds))
+        .join(proven_delays, is_backlog, "left_anti")
+        .drop("since", "until")
+    )
+
+
+def count_handovers(
+    lines: DataFrame, return_seconds: float = 30, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """How often devices roam from one access point to another, and how often straight back.
+
+    Many `returns` mean that the two cover the same spot, so that people who sit there seem to walk
+    to and fro. Retries are not removed first, since they are part of that behaviour.
+    """
+    associations = usable_events(lines, rules).where(is_association() & F.isnotnull("client_mac"))
+    stored = materialize(associations.select("client_mac", *EVENT_ORDER, "ap_name"), "roaming")
+    steps = Timeline.of(stored, ["client_mac"], EVENT_ORDER).annotate(
+        before=previous_row("ap_name", "local_time"), after=next_row("ap_name", "local_time")
+    )
+    pause = micros_between("before.local_time", "local_time")
+    brief = micros_between("local_time", "after.local_time") <= micros(return_seconds)
+    returns = brief & (F.col("after.ap_name") == F.col("before.ap_name"))
+    return (
+        steps.rows.where(F.col("ap_name") != F.col("before.ap_name"))
+        .where(pause <= micros(rules.session_gap_seconds))
+        .groupBy(F.col("before.ap_name").alias("from_ap"), F.col("ap_name").alias("to_ap"))
+        .agg(
+            F.count("*").alias("handovers"),
+            F.count_distinct("client_mac").alias("devices"),
+            F.count_if(returns).alias("returns"),
+        )
+    )
+
+
+# The jobs, each on a folder of tables.
+
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows survive each cleaning stage."""
-    return cleaning.cleaning_funnel(site_lines(spark, data_dir), zone_lookup(spark, data_dir))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return count_survivors(lines, ZoneLookup(access_points))
 
 
 def ap_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retries, spikes and signal strength per access point and band."""
-    return equipment.ap_quality(person_events(site_lines(spark, data_dir)))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return judge_radios(person_events(lines))
 
 
 def ap_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps of over an hour in each access point's log."""
-    return equipment.ap_silences(site_lines(spark, data_dir))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return find_silences(lines)
 
 
 def ap_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which an access point's clock was more than a minute off."""
-    return equipment.clock_faults(site_lines(spark, data_dir))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return clock_faults(lines)
 
 
 def ap_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of access points that devices roam between, and bounce between."""
-    return equipment.ap_handovers(site_lines(spark, data_dir))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return count_handovers(lines)
 
 
 def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number and length of visits depend on the gap that ends one."""
-    associations = person_events(site_lines(spark, data_dir)).where(is_association())
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    associations = person_events(lines).where(is_association())
     needed = associations.select("seq", "user_id", "local_time", "event_type")
-    return cleaning.session_gap_sweep(kept_associations(materialize(needed, "events")))
+    return sweep_session_gaps(kept_associations(materialize(needed, "events")))
 
 
 def devices_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses per person, and how each person's events were named."""
-    return devices.devices_per_user(person_events(site_lines(spark, data_dir)))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return count_devices(person_events(lines))
 
 
 def approx_busy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that hold at least 1% of a day's events."""
-    return devices.busy_users(person_events(site_lines(spark, data_dir)))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return busy_users(person_events(lines))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and devices that logins and the device registry link together."""
-    registry = read_table(spark, data_dir, "device_registry")
-    logged = logins(site_lines(spark, data_dir)).drop("seq")
-    return devices.identity_clusters(registry.unionByName(logged))
-
-
-def flow_archive_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The defects of the stored visits, counted per week."""
-    output = output_or_scratch(spark, output)
-    return audit_archive(archive(spark, data_dir), zones(spark, data_dir), output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    logged = logins(lines).drop("seq")
+    return cluster_identities(registry.unionByName(logged))

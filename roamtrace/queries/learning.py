@@ -1,105 +1,282 @@
-"""Training the zone models, using them, and models of people's movement."""
+"""Training the zone models, judging them and using them."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamtrace.config import DEFAULT_RULES, INSIDE, OUTSIDE, REPORT_TIME, SiteRules
+from roamtrace.functions import fields
 from roamtrace.functions.fields import READING
-from roamtrace.jobs import training
-from roamtrace.jobs.flow_tables import write_flows
-from roamtrace.jobs.reports import weekly_report
-from roamtrace.ml import balancing, evaluation, next_zone, segments, tracks
-from roamtrace.ml.bundle import ZoneBundle, feature_importances
-from roamtrace.ml.encoding import ReadingEncoder
-from roamtrace.ml.forests import RECIPES
+from roamtrace.functions.times import monday_of
+from roamtrace.ml.forests import RECIPES, ForestRecipe, ZoneBundle, feature_importances
 from roamtrace.ml.samples import (
     DEFAULT_SEED,
     INSIDE_AREA,
     OUTSIDE_AREA,
+    VALID,
+    ReadingEncoder,
+    oversample,
+    smote,
     valid_samples,
+    validate_samples,
     with_holdout,
 )
-from roamtrace.plans.events import person_events
-from roamtrace.plans.sessions import flow_events
-from roamtrace.queries.inputs import (
-    REPORT_TIME,
-    archive,
-    bundle_path,
-    output_or_scratch,
-    samples,
-    site_lines,
-    zone_bundle,
-    zone_lookup,
-    zones,
-)
-from roamtrace.queries.visits import classify_inout
-from roamtrace.sources.tables import read_table
+from roamtrace.operators.timeline import Timeline, running_sum, total
+from roamtrace.plans.events import ZoneLookup, ZoneModel, person_events
+from roamtrace.queries.reports import report_last_week
+from roamtrace.queries.visits import classify_inout, write_flows
+from roamtrace.schemas import ACCESS_POINTS, LOG_LINES, ZONE_SAMPLES, ZONES
 from roamtrace.storage.outputs import OutputFolder
-from roamtrace.storage.scratch import materialize
+from roamtrace.storage.scratch import materialize, scratch_folder
+
+# Judging the signal thresholds and the zone models against labelled readings.
+
+
+def _true_side() -> Column:
+    return F.when(F.col("area") == OUTSIDE_AREA, OUTSIDE).otherwise(INSIDE)
+
+
+def _with_prediction(samples: DataFrame, model: ZoneModel, name: str) -> DataFrame:
+    located = model.add_zones(samples.withColumnRenamed("zone", "true_zone"))
+    return located.withColumnRenamed("zone", name).withColumnRenamed("true_zone", "zone")
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_samples(samples(spark, data_dir), zones(spark, data_dir))
+def predict_samples(samples: DataFrame, model: ZoneModel) -> DataFrame:
+    """Add `zone_pred` to valid samples, asking the part of the model for their true area."""
+    return _with_prediction(samples.withColumn("inout", _true_side()), model, "zone_pred")
+
+
+def accuracy_by_area(predicted: DataFrame) -> DataFrame:
+    """Per area of `predict_samples`: its size, and the share of held-out rows predicted rightly."""
+    right = (F.col("zone") == F.col("zone_pred")).cast("double")
+    return predicted.groupBy("area").agg(
+        F.count("*").alias("samples"),
+        F.count_distinct("zone").alias("zone_count"),
+        F.count_if("held_out").alias("validation_rows"),
+        F.avg(F.when(F.col("held_out"), F.coalesce(right, F.lit(0.0)))).alias("accuracy"),
+    )
+
+
+def routed_accuracy(
+    samples: DataFrame, model: ZoneModel, baseline: ZoneModel, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per zone, how the model does when the thresholds choose its side, as they do for log events.
+
+    `baseline` is judged on all samples, and `model` on the held-out ones.
+    """
+    routed = samples.withColumn("inout", fields.inout(rules))
+    judged = _with_prediction(_with_prediction(routed, model, "zone_pred"), baseline, "looked_up")
+    cells = judged.groupBy("zone", "zone_pred").agg(
+        F.count("*").alias("samples"),
+        F.count_if(F.col("inout") != _true_side()).alias("misrouted"),
+        F.count_if(F.col("looked_up") == F.col("zone")).alias("lookup_correct"),
+        F.count_if("held_out").alias("validation_rows"),
+    )
+    held_out = F.col("validation_rows")
+    right = F.col("zone_pred") == F.col("zone")
+    mistake = F.when(~right & (held_out > 0), F.struct(-held_out, "zone_pred"))
+    return cells.groupBy("zone").agg(
+        *(F.sum(name).alias(name) for name in cells.columns[2:]),
+        F.sum(F.when(right, held_out).otherwise(0)).alias("model_correct"),
+        F.min(mistake)["zone_pred"].alias("confused_with"),
+    )
+
+
+def calibrate_thresholds(samples: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Per access point and band, the outside threshold that errs least on the valid samples.
+
+    `best_threshold` is null where calling everything inside does as well; other ties go to the
+    lowest value. `rule_errors` is how often the site's present thresholds err.
+    """
+    radio = ["ap_name", "band"]
+    by_signal = samples.groupBy(*radio, "rssi").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("area") == OUTSIDE_AREA).alias("outside"),
+        F.count_if(fields.inout(rules) != _true_side()).alias("rule_errors"),
+    )
+    # Raising the threshold to a value rights its outside readings, and wrongs its inside ones.
+    swept = Timeline.of(by_signal, radio, ["rssi"]).annotate(
+        added_errors=running_sum(F.col("n") - 2 * F.col("outside"))
+    )
+    best = F.min(F.when(F.col("added_errors") < 0, F.struct("added_errors", "rssi")))
+    return swept.rows.groupBy(*radio).agg(
+        F.sum("n").alias("samples"),
+        F.sum("outside").alias("outside_samples"),
+        best["rssi"].alias("best_threshold"),
+        (F.sum("outside") + F.coalesce(best["added_errors"], F.lit(0))).alias("best_errors"),
+        F.sum("rule_errors").alias("rule_errors"),
+    )
+
+
+def compare_signals(
+    events: DataFrame, samples: DataFrame, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per week, access point and band: how the logged signals differ from the valid samples.
+
+    `uncovered_events` lie outside the samples' range, `median_shift` is the logged median less the
+    labelled one, and `distance` is the Kolmogorov-Smirnov statistic. Where they are large, the zone
+    models need new samples. Samples below the log's own signal floor are left out.
+    """
+    radio = ["ap_name", "band"]
+    group = ["week_start", *radio]
+    logged = materialize(
+        events.groupBy(monday_of(F.to_date("local_time")).alias("week_start"), *radio, "rssi").agg(
+            F.count("*").alias("logged"), F.lit(0).alias("labelled")
+        ),
+        "signals",
+    )
+    labelled = (
+        samples.where(F.col("rssi") >= rules.min_rssi)
+        .groupBy(*radio, "rssi")
+        .agg(F.lit(0).alias("logged"), F.count("*").alias("labelled"))
+        .join(logged.select(*group).distinct(), radio)
+    )
+    by_signal = materialize(
+        logged.unionByName(labelled)
+        .groupBy(*group, "rssi")
+        .agg(F.sum("logged").alias("logged"), F.sum("labelled").alias("labelled")),
+        "signals",
+    )
+    swept = Timeline.of(by_signal, group, ["rssi"]).annotate(
+        logged_up_to=running_sum("logged"),
+        all_logged=total("logged"),
+        labelled_up_to=running_sum("labelled"),
+        all_labelled=total("labelled"),
+    )
+
+    def share_up_to(kind: str) -> Column:
+        return F.try_divide(f"{kind}_up_to", f"all_{kind}")
+
+    def median(kind: str) -> Column:
+        n, up_to, half = F.col(kind), F.col(f"{kind}_up_to"), F.col(f"all_{kind}") / 2
+        return F.avg(F.when((n > 0) & (up_to >= half) & (up_to - n <= half), F.col("rssi")))
+
+    weaker_samples = F.col("labelled_up_to") - F.col("labelled")
+    uncovered = (F.col("labelled_up_to") == 0) | (weaker_samples == F.col("all_labelled"))
+    return swept.rows.groupBy(*group).agg(
+        F.sum("logged").alias("event_count"),
+        F.sum("labelled").alias("samples"),
+        F.sum(F.when(uncovered, F.col("logged")).otherwise(0)).alias("uncovered_events"),
+        (median("logged") - median("labelled")).alias("median_shift"),
+        F.max(F.abs(share_up_to("logged") - share_up_to("labelled"))).alias("distance"),
+    )
+
+
+# The training job: from labelled readings to a saved zone bundle.
+
+
+def screen_samples(samples: DataFrame, zones: DataFrame, output: str) -> DataFrame:
+    """`validate_samples`, with the invalid ones also written to `<output>/invalid_samples`."""
+    validated = validate_samples(samples, zones)
+    folder = OutputFolder(samples.sparkSession, output)
+    folder.replace("invalid_samples", validated.where(F.col("status") != VALID).drop("area"))
+    return validated
+
+
+def train_bundle(
+    samples: DataFrame,
+    zones: DataFrame,
+    bundle_path: str,
+    seed: int = DEFAULT_SEED,
+    recipes: Mapping[str, ForestRecipe] = RECIPES,
+) -> tuple[ZoneBundle, DataFrame]:
+    """Train a bundle and save it. Returns it with the valid samples, marked `held_out` or not."""
+    valid = screen_samples(samples, zones, bundle_path).where(F.col("status") == VALID)
+    split = materialize(with_holdout(valid.drop("status"), seed), "samples")
+    bundle = ZoneBundle.train(split, seed, recipes)
+    bundle.save(samples.sparkSession, bundle_path)
+    return bundle, split
+
+
+def training_report(bundle: ZoneBundle, samples: DataFrame) -> DataFrame:
+    """Per area: what its forest was trained on, and its accuracy on the held-out samples."""
+    sizes = [
+        F.when(F.col("area") == area, forest.balanced_rows)
+        for area, forest in bundle.forests.items()
+        if forest
+    ]
+    return (
+        accuracy_by_area(predict_samples(samples, bundle))
+        .withColumn("balanced_rows", F.coalesce(*sizes, F.lit(0)).cast("bigint"))
+        .select("area", "samples", "zone_count", "validation_rows", "balanced_rows", "accuracy")
+    )
+
+
+# The jobs, each on a folder of tables.
 
 
 def validate_zone_samples(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each labelled reading's status, and for valid ones whether they lie inside or outside."""
-    output = output_or_scratch(spark, output)
-    validated = training.screen_samples(samples(spark, data_dir), zones(spark, data_dir), output)
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    validated = screen_samples(samples, zones, output)
     return validated.select("sample_id", "zone", "status", "area")
 
 
 def encode_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings as the zone models see them."""
-    valid = _valid(spark, data_dir)
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    valid = valid_samples(samples, zones)
     return valid.select("sample_id", ReadingEncoder.fit(valid).features().alias("features"))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The valid readings, split 8:2 into training and validation rows."""
-    return with_holdout(_valid(spark, data_dir), seed).drop(*READING)
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return with_holdout(valid_samples(samples, zones), seed).drop(*READING)
 
 
 def smote_inside(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The inside readings, balanced with synthetic ones between near neighbours."""
-    valid = materialize(_valid(spark, data_dir), "samples")
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    valid = materialize(valid_samples(samples, zones), "samples")
     inside = valid.where(F.col("area") == INSIDE_AREA)
-    return balancing.smote(inside, ReadingEncoder.fit(valid), seed)
+    return smote(inside, ReadingEncoder.fit(valid), seed)
 
 
 def oversample_outside(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The entrance readings, balanced by repeating those of the smaller zone."""
-    outside = _valid(spark, data_dir).where(F.col("area") == OUTSIDE_AREA)
-    return balancing.oversample(outside, seed).select("zone", "added", "sample_id", *READING)
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    outside = valid_samples(samples, zones).where(F.col("area") == OUTSIDE_AREA)
+    return oversample(outside, seed).select("zone", "added", "sample_id", *READING)
 
 
 def _forest_predictions(
     spark: SparkSession, data_dir: str, area: str, output: str | None, seed: int
 ) -> DataFrame:
-    split = materialize(with_holdout(_valid(spark, data_dir), seed), "samples")
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    split = materialize(with_holdout(valid_samples(samples, zones), seed), "samples")
     bundle = ZoneBundle.train(split, seed, {area: RECIPES[area]})
-    predicted = evaluation.predict_samples(split.where(F.col("area") == area), bundle)
-    folder = OutputFolder(spark, output_or_scratch(spark, output))
-    folder.replace(f"{area}_validation", evaluation.accuracy_by_area(predicted))
+    predicted = predict_samples(split.where(F.col("area") == area), bundle)
+    folder = OutputFolder(spark, output)
+    folder.replace(f"{area}_validation", accuracy_by_area(predicted))
     return predicted.select("sample_id", "zone", "held_out", "zone_pred")
 
 
 def inside_zone_forest(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train the inside forest and predict its readings; its accuracy is in `inside_validation`."""
+    """Train the inside forest, predict its readings, and write `inside_validation`."""
     return _forest_predictions(spark, data_dir, INSIDE_AREA, output, seed)
 
 
 def outside_zone_forest(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train the entrance forest and predict its readings; its accuracy is in `outside_validation`."""
+    """Train the entrance forest, predict its readings, and write `outside_validation`."""
     return _forest_predictions(spark, data_dir, OUTSIDE_AREA, output, seed)
 
 
@@ -107,49 +284,70 @@ def train_zone_bundle(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train both forests and save them as a bundle in `output`; their validation accuracy."""
-    readings, output = samples(spark, data_dir), output_or_scratch(spark, output)
-    bundle, split = training.train_bundle(readings, zones(spark, data_dir), output, seed)
-    return training.training_report(bundle, split)
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    bundle, split = train_bundle(samples, zones, output, seed)
+    return training_report(bundle, split)
 
 
 def routed_zone_accuracy(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The chain of thresholds and forests, judged zone by zone against the plain lookup."""
-    split = materialize(with_holdout(_valid(spark, data_dir), seed), "samples")
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    split = materialize(with_holdout(valid_samples(samples, zones), seed), "samples")
     bundle = ZoneBundle.train(split, seed)
-    return evaluation.routed_accuracy(split, bundle, zone_lookup(spark, data_dir))
+    return routed_accuracy(split, bundle, ZoneLookup(access_points))
 
 
 def calibrate_outside_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside threshold that fits each access point and band best, beside the built-in one."""
-    return evaluation.calibrate_thresholds(_valid(spark, data_dir))
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return calibrate_thresholds(valid_samples(samples, zones))
 
 
 def zone_forest_importance(
     spark: SparkSession, data_dir: str, bundle: str | None = None
 ) -> DataFrame:
     """How much each saved forest relies on each access point, the band and the signal."""
-    return feature_importances(spark, bundle_path(spark, data_dir, bundle))
+    if bundle is None:
+        bundle = scratch_folder(spark, "bundle")
+        train_zone_bundle(spark, data_dir, bundle)
+    return feature_importances(spark, bundle)
 
 
 def signal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's logged signals are from the labelled ones, per access point and band."""
-    events = person_events(site_lines(spark, data_dir))
-    return evaluation.signal_drift(events, _valid(spark, data_dir))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    events = person_events(lines)
+    return compare_signals(events, valid_samples(samples, zones))
 
 
 def predict_event_zones(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
     """Every log line's zone according to the saved bundle."""
+    if bundle is None:
+        bundle = scratch_folder(spark, "bundle")
+        train_zone_bundle(spark, data_dir, bundle)
     readings = materialize(classify_inout(spark, data_dir), "readings")
-    located = zone_bundle(spark, data_dir, bundle).add_zones(readings)
-    return located.withColumnRenamed("zone", "zone_pred")
+    return ZoneBundle.load(spark, bundle).add_zones(readings).withColumnRenamed("zone", "zone_pred")
 
 
 def flow_summary_learned(
     spark: SparkSession, data_dir: str, output: str | None = None, bundle: str | None = None
 ) -> DataFrame:
     """One row per visit, with the zone path that the saved bundle predicts."""
-    model = zone_bundle(spark, data_dir, bundle)
-    return write_flows(site_lines(spark, data_dir), model, output_or_scratch(spark, output))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    output = output or scratch_folder(spark, "output")
+    if bundle is None:
+        bundle = scratch_folder(spark, "bundle")
+        train_zone_bundle(spark, data_dir, bundle)
+    return write_flows(lines, ZoneBundle.load(spark, bundle), output)
 
 
 def weekly_report_learned(
@@ -160,28 +358,10 @@ def weekly_report_learned(
     as_of: dt.datetime = REPORT_TIME,
 ) -> DataFrame:
     """The report on last week's log lines, with zones from the saved bundle."""
-    log, model = read_table(spark, data_dir, "syslog_lines"), zone_bundle(spark, data_dir, bundle)
-    output = output_or_scratch(spark, output)
-    return weekly_report(log, model, zones(spark, data_dir), as_of, output)
-
-
-def smooth_zone_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visit's likeliest true way through the building."""
-    events = flow_events(materialize(person_events(site_lines(spark, data_dir)), "events")).rows
-    links = read_table(spark, data_dir, "zone_links")
-    return tracks.smooth_tracks(events, _valid(spark, data_dir), zones(spark, data_dir), links)
-
-
-def visitor_segments(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """People in four segments, by the zones that they use."""
-    flows, output = archive(spark, data_dir), output_or_scratch(spark, output)
-    return segments.visitor_segments(flows, zones(spark, data_dir), output, seed=seed)
-
-
-def next_zone_model(
-    spark: SparkSession, data_dir: str, test_from: dt.date = dt.date(2024, 2, 26)
-) -> DataFrame:
-    """The likeliest next zone after each two, and how often that is right in later visits."""
-    return next_zone.next_zone_model(archive(spark, data_dir), test_from)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    if bundle is None:
+        bundle = scratch_folder(spark, "bundle")
+        train_zone_bundle(spark, data_dir, bundle)
+    return report_last_week(log, ZoneBundle.load(spark, bundle), zones, as_of, output)

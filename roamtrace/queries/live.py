@@ -2,55 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from roamtrace.queries.inputs import output_or_scratch, zone_bundle, zone_lookup
-from roamtrace.sources.tables import read_table
-from roamtrace.streaming import counts, events, flows, ingest, moves
+from roamtrace.ml.forests import ZoneBundle
+from roamtrace.plans.events import ZoneLookup
+from roamtrace.queries.learning import train_zone_bundle
+from roamtrace.schemas import ACCESS_POINTS, DEVICE_REGISTRY, LOG_LINES
+from roamtrace.storage.scratch import scratch_folder
+from roamtrace.streaming.counts import (
+    ingest_outcomes,
+    read_active_users,
+    read_zone_congestion,
+    start_active_users,
+    start_log_ingest,
+    start_zone_congestion,
+)
+from roamtrace.streaming.events import (
+    read_events,
+    read_last_positions,
+    start_events,
+    start_last_positions,
+)
 from roamtrace.streaming.inbox import Inbox, replay
-
-
-def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "device_registry")
-
-
-def _replay(
-    spark: SparkSession, data_dir: str, output: str | None, start: Callable, *arguments: object
-) -> str:
-    """Replay the log through `start(stream, *arguments, output)`, and return the output folder."""
-    output = output_or_scratch(spark, output)
-    log, inbox = read_table(spark, data_dir, "syslog_lines"), Inbox(spark, f"{output}/inbox")
-    replay(log, inbox, lambda stream: start(stream, *arguments, output))
-    return output
-
-
-def _replay_with_lookup(
-    spark: SparkSession, data_dir: str, output: str | None, start: Callable
-) -> str:
-    inputs = _registry(spark, data_dir), zone_lookup(spark, data_dir)
-    return _replay(spark, data_dir, output, start, *inputs)
+from roamtrace.streaming.visits import read_flows, read_zone_moves, start_flows, start_zone_moves
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lines per date that were accepted, resent, late, early or without a time."""
-    return ingest.ingest_outcomes(spark, _replay(spark, data_dir, output, ingest.start_log_ingest))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    output = output or scratch_folder(spark, "output")
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_log_ingest(stream, output))
+    return ingest_outcomes(spark, output)
 
 
 def stream_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every event with its person and zone."""
-    output = _replay_with_lookup(spark, data_dir, output, events.start_events)
-    return events.read_events(spark, output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_events(stream, registry, model, output))
+    return read_events(spark, output)
 
 
 def stream_events_learned(
     spark: SparkSession, data_dir: str, output: str | None = None, bundle: str | None = None
 ) -> DataFrame:
     """Every event with the zone that the saved bundle predicts."""
-    inputs = _registry(spark, data_dir), zone_bundle(spark, data_dir, bundle)
-    output = _replay(spark, data_dir, output, events.start_events, *inputs)
-    located = events.read_events(spark, output).withColumnRenamed("zone", "zone_pred")
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    output = output or scratch_folder(spark, "output")
+    if bundle is None:
+        bundle = scratch_folder(spark, "bundle")
+        train_zone_bundle(spark, data_dir, bundle)
+    model = ZoneBundle.load(spark, bundle)
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_events(stream, registry, model, output))
+    located = read_events(spark, output).withColumnRenamed("zone", "zone_pred")
     return located.select("seq", "local_time", "user_id", "inout", "zone_pred")
 
 
@@ -58,30 +69,59 @@ def stream_last_position(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Where each person was last seen."""
-    output = _replay_with_lookup(spark, data_dir, output, events.start_last_positions)
-    return events.read_last_positions(spark, output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_last_positions(stream, registry, model, output))
+    return read_last_positions(spark, output)
 
 
 def stream_zone_congestion(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Events and people per zone in ten-minute windows."""
-    output = _replay_with_lookup(spark, data_dir, output, counts.start_zone_congestion)
-    return counts.read_zone_congestion(spark, output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_zone_congestion(stream, registry, model, output))
+    return read_zone_congestion(spark, output)
 
 
 def stream_active_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Members and visitors seen inside in the last 15 minutes, every five minutes."""
-    output = _replay(spark, data_dir, output, counts.start_active_users, _registry(spark, data_dir))
-    return counts.read_active_users(spark, output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    output = output or scratch_folder(spark, "output")
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_active_users(stream, registry, output))
+    return read_active_users(spark, output)
 
 
 def stream_zone_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hourly counts of people moving from one zone to another."""
-    output = _replay_with_lookup(spark, data_dir, output, moves.start_zone_moves)
-    return moves.read_zone_moves(spark, output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_zone_moves(stream, registry, model, output))
+    return read_zone_moves(spark, output)
 
 
 def stream_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each visit with its path, emitted once it was finished."""
-    return flows.read_flows(spark, _replay_with_lookup(spark, data_dir, output, flows.start_flows))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_flows(stream, registry, model, output))
+    return read_flows(spark, output)

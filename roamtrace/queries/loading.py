@@ -3,26 +3,307 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
-
-from roamtrace.config import DEFAULT_RULES
-from roamtrace.functions.times import store_ns
-from roamtrace.jobs import flow_tables, ingest
-from roamtrace.jobs.archive import load_week
-from roamtrace.jobs.incremental import IncrementalFlows
-from roamtrace.jobs.registry import upsert_registry
-from roamtrace.queries.inputs import (
-    REPORT_TIME,
-    archive,
-    output_or_scratch,
-    site_lines,
-    zone_lookup,
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roamtrace import schemas
+from roamtrace.config import DEFAULT_RULES, REPORT_TIME, SiteRules
+from roamtrace.functions.times import store_date, store_ns
+from roamtrace.operators.timeline import Timeline, row_number
+from roamtrace.plans.events import (
+    ZoneLookup,
+    ZoneModel,
+    device_owners,
+    latest_logins,
+    logins,
+    parse_lines,
+    resolve_users,
+    usable_events,
 )
-from roamtrace.sources.log_store import HttpLogStore, scan_log_range
-from roamtrace.sources.tables import StoreRange, read_table, stored_between
+from roamtrace.plans.flows import flagged_events, is_located, summarize_located
+from roamtrace.queries.visits import flows_from_saved_pages, read_exports, read_saved_pages
+from roamtrace.schemas import ACCESS_POINTS, DEVICE_REGISTRY, LOG_EXPORTS, LOG_LINES, LOG_PAGES
+from roamtrace.sources.log_store import HttpLogStore, StoreRange, scan_log_range, stored_between
+from roamtrace.storage.outputs import LayeredTable, OutputFolder, Snapshot, Snapshots
+from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
+
+# Taking raw lines in: validating them into an event table, and merging saved pages into a log.
+
+ACCEPTED = "accepted"
+
+MERGED_LOG = f"{schemas.LOG_LINES}, from_saved_page boolean, store_date date"
+_ENTRY = ("ingest_ns", "job", "host", "line")
+
+
+def line_outcome(rules: SiteRules) -> Column:
+    """`ACCEPTED`, or the first reason for which a parsed line is no usable event."""
+    return (
+        F.when(F.isnull("line") | (F.col("line") == ""), "empty_line")
+        .when(F.isnull("local_time"), "bad_time")
+        .when(F.isnull("ap_name"), "no_ap")
+        .when(F.isnull("band"), "no_band")
+        .when(F.isnull("rssi"), "no_rssi")
+        .when(F.col("rssi") < rules.min_rssi, "weak_signal")
+        .otherwise(ACCEPTED)
+    )
+
+
+def write_event_table(log: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
+    """Write a log's usable lines to `events` and the rest to `quarantine`; count the outcomes.
+
+    Both tables have the typed fields and are partitioned by `store_date`; only the quarantine keeps
+    the raw `line`. Pass whole days: those in `log` are replaced, and all others stay as they are.
+    """
+    folder = OutputFolder(log.sparkSession, output)
+    accepted = F.col("outcome") == ACCEPTED
+    judged = (
+        parse_lines(log.where(F.col("job") == rules.job).select("seq", "ingest_ns", "line"), rules)
+        .withColumns({"outcome": line_outcome(rules), "store_date": store_date("ingest_ns", rules)})
+        .withColumn("line", F.when(~accepted, F.col("line")))
+    )
+    tables = ("events", "quarantine")
+    routed = judged.withColumn("table", F.when(accepted, "events").otherwise("quarantine"))
+    days = folder.replace_partitions(tables, routed, "store_date")
+
+    events, quarantine = (folder.read(table, judged.schema) for table in tables)
+    return (
+        events.union(quarantine)
+        .where(F.col("store_date").cast("string").isin(days))
+        .groupBy("store_date", "outcome")
+        .agg(F.count("*").alias("n"), F.count("identity").alias("with_identity"))
+    )
+
+
+def insert_saved_entries(
+    log: DataFrame, pages: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Add the entries of saved `pages` that `<output>/log` lacks; count its rows by day and job.
+
+    That table starts as a copy of `log`, and is only ever appended to. Each run compares with what
+    it holds by then, so a repeated or restarted merge adds nothing twice.
+    """
+    folder = OutputFolder(log.sparkSession, output)
+
+    def as_stored(rows: DataFrame, from_saved_page: bool) -> DataFrame:
+        origin = F.lit(from_saved_page).alias("from_saved_page")
+        date = store_date("ingest_ns", rules).alias("store_date")
+        return rows.select("seq", *_ENTRY, origin, date)
+
+    folder.create_if_missing("log", as_stored(log, False), "store_date")
+    target = folder.read("log", MERGED_LOG)
+
+    entries = materialize(read_saved_pages(pages, output), "entries")
+    whole = F.isnotnull("ingest_ns") & F.isnotnull("job") & F.isnotnull("line")
+    folder.replace("rejected_entries", entries.where(~whole))
+    missing = materialize(_missing_entries(entries.where(whole), target), "missing")
+    folder.append("log", as_stored(_with_unused_seq(missing, target), True), "store_date")
+
+    merged = folder.read("log", MERGED_LOG)
+    return merged.groupBy("store_date", "job").agg(
+        F.count_if(~F.col("from_saved_page")).alias("existing"),
+        F.count_if("from_saved_page").alias("inserted"),
+    )
+
+
+def _missing_entries(entries: DataFrame, target: DataFrame) -> DataFrame:
+    """The distinct entries that `target` lacks.
+
+    The large table is first narrowed by hash to the rows that may match. As long as the hashes
+    are few enough to broadcast, that takes no shuffle of the table.
+    """
+    entry_hash = F.xxhash64(*_ENTRY).alias("entry_hash")
+    offered = entries.select(entry_hash).distinct()
+    candidates = target.select(*_ENTRY, entry_hash).join(
+        materialize(offered, "offered"), "entry_hash", "left_semi"
+    )
+    # As structs, a null host equals a null host.
+    entry = F.struct(*_ENTRY).alias("entry")
+    present = candidates.select(entry).distinct()
+    return entries.select(entry).distinct().join(present, "entry", "left_anti").select("entry.*")
+
+
+def _with_unused_seq(entries: DataFrame, target: DataFrame) -> DataFrame:
+    """Number the entries, in store order, with consecutive values that `target` does not use."""
+    before_first = _start_of_free_run(target, entries.count()) - 1
+    timeline = Timeline.of(entries.withColumn("log", F.lit(0)), ["log"], _ENTRY)
+    numbered = timeline.annotate(position=row_number()).rows
+    return numbered.withColumn("seq", F.col("position") + before_first)
+
+
+def _start_of_free_run(target: DataFrame, length: int) -> int:
+    """Where `length` unused `seq` values begin: after the highest, if 64 bits leave room there."""
+    # The top 12 bits divide all values into at most 4,096 ranges.
+    used = target.groupBy(F.shiftright("seq", 52)).agg(F.min("seq"), F.max("seq")).collect()
+    ceiling = 2**63
+    for _, lowest, highest in sorted(used, reverse=True):
+        if ceiling - highest > length:
+            return highest + 1
+        ceiling = lowest
+    if used and ceiling - length <= -(2**63):
+        raise ValueError(f"The log has no run of {length} unused seq values")
+    return ceiling - length if used else 1
+
+
+# Keeping the device-to-person registry, which the live jobs use, up to date.
+
+
+def merge_owners(registry: DataFrame, owners: DataFrame) -> DataFrame:
+    """The registry with newer `device_owners` applied, and the `action` taken for each device.
+
+    No device is deleted, and `seen_at` never goes back.
+    """
+    stored = registry.select("client_mac", F.struct("user_id", "seen_at").alias("stored"))
+    found = owners.where(F.isnotnull("client_mac")).select(
+        "client_mac", F.struct("user_id", "seen_at").alias("found")
+    )
+    newer = F.isnotnull("found.seen_at") & (
+        F.isnull("stored.seen_at") | (F.col("stored.seen_at") < F.col("found.seen_at"))
+    )
+    action = F.when(F.isnull("stored"), "inserted").when(newer, "updated").otherwise("kept")
+    return (
+        stored.join(found, "client_mac", "full")
+        .withColumn("action", action)
+        .withColumn("winner", F.when(action == "kept", F.col("stored")).otherwise(F.col("found")))
+        .withColumn("previous_user_id", F.col("stored.user_id"))
+        .select("client_mac", "winner.*", "previous_user_id", "action")
+    )
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame | None:
+    """The registry that `upsert_registry` keeps at `path`; None before its first run."""
+    current = Snapshots(spark, path).current()
+    return current.read("registry", schemas.DEVICE_REGISTRY) if current else None
+
+
+def upsert_registry(
+    lines: DataFrame, initial: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Apply the logins in `lines` to the registry at `output`, which starts out as `initial`.
+
+    The merged registry is a new snapshot, so a stopped run leaves the earlier one in force.
+    """
+    spark = lines.sparkSession
+    stored = read_registry(spark, output)
+    merged = merge_owners(initial if stored is None else stored, device_owners(lines, rules))
+    with Snapshots(spark, output).publish() as snapshot:
+        return snapshot.replace("registry", merged)
+
+
+# A flow table that is kept current as lines arrive, without rebuilding it from the whole log.
+
+logger = logging.getLogger(__name__)
+
+# Stored events are sorted into so many buckets by account or device, so that a load which affects
+# few people can skip most of them.
+_BUCKETS = 4_096
+
+
+@dataclass(frozen=True)
+class IncrementalFlows:
+    """After every load, `flows()` equals the flow summary of all lines loaded so far.
+
+    Under `root`, `loads` holds each load's parsed events, which are not yet tied to people since
+    a later login can give a device to someone else. `flows` holds the flows in layers, to which a
+    load adds only those of the people whom it affects. `state` holds snapshots of the device
+    owners, the list of layers and the names of the finished loads, which all change together.
+    """
+
+    spark: SparkSession
+    root: str
+    model: ZoneModel
+    rules: SiteRules = DEFAULT_RULES
+
+    @property
+    def _folder(self) -> OutputFolder:
+        return OutputFolder(self.spark, self.root)
+
+    @property
+    def _states(self) -> Snapshots:
+        return Snapshots(self.spark, (self._folder / "state").path)
+
+    @property
+    def _flows(self) -> LayeredTable:
+        return LayeredTable(self._folder / "flows", "user_id", schemas.FLOWS)
+
+    def flows(self) -> DataFrame:
+        state = self._states.current()
+        return self._flows.read(state.notes["layers"] if state else [])
+
+    def finished_loads(self) -> list[str]:
+        state = self._states.current()
+        return state.notes["loads"] if state else []
+
+    def load(self, name: str, lines: DataFrame) -> None:
+        """Take in new `lines`, unless a load of this name is already finished."""
+        finished = self.finished_loads()
+        if name in finished:
+            logger.info("The load %s is already finished", name)
+            return
+        lines = lines.select("seq", "line")
+        bucketed = (
+            usable_events(lines, self.rules)
+            .withColumn("handle", F.xxhash64(F.coalesce("account", "client_mac")))
+            .withColumn("bucket", F.pmod("handle", F.lit(_BUCKETS)))
+            .sortWithinPartitions("bucket")
+        )
+        # A load that broke off has left its events under this same number.
+        new_events = self._folder.replace_partition("loads", bucketed, "load_no", len(finished))
+        before = self._states.current()
+        with scratch_scope(), self._states.publish(loads=[*finished, name]) as after:
+            if before is None:
+                owners = after.replace("owners", latest_logins(logins(lines, self.rules)))
+                flows = self._build_flows(resolve_users(new_events, owners))
+                after.notes["layers"] = self._flows.replace_keys([], flows, flows)
+            else:
+                self._rework(before, after, logins(lines, self.rules), new_events)
+
+    def _rework(
+        self, before: Snapshot, after: Snapshot, new_logins: DataFrame, new_events: DataFrame
+    ) -> None:
+        """Replace all flows of the people who gain or lose an event; keep everyone else's."""
+        old_owners = before.read("owners", new_logins.schema)
+        owners = after.replace("owners", latest_logins(old_owners.unionByName(new_logins)))
+        with_new_events = resolve_users(new_events, owners).select("user_id")
+        affected = after.replace(
+            "reworked_users", with_new_events.union(_handovers(old_owners, owners)).distinct()
+        )
+        all_events = self._folder.read("loads", new_events.schema).drop("load_no")
+        reworked = self._build_flows(_events_of(affected, all_events, owners))
+        after.notes["layers"] = self._flows.replace_keys(before.notes["layers"], affected, reworked)
+
+    def _build_flows(self, events: DataFrame) -> DataFrame:
+        stored = materialize(events.drop("handle", "bucket"), "events")
+        flagged = flagged_events(stored, self.model, self.rules)
+        return summarize_located(flagged.where(is_located()))
+
+
+def _events_of(users: DataFrame, events: DataFrame, owners: DataFrame) -> DataFrame:
+    """The events of these users. Only those with one of their accounts or devices are resolved."""
+    devices = owners.join(users, "user_id", "left_semi").select("client_mac")
+    handles = users.select(F.xxhash64("user_id")).union(devices.select(F.xxhash64("client_mac")))
+    handles = materialize(handles.toDF("handle"), "handles")
+    buckets = handles.agg(F.collect_set(F.pmod("handle", F.lit(_BUCKETS)))).first()[0]
+    candidates = events.where(F.col("bucket").isin(buckets)).join(handles, "handle", "left_semi")
+    return resolve_users(candidates, owners).join(users, "user_id", "left_semi")
+
+
+def _handovers(old_owners: DataFrame, owners: DataFrame) -> DataFrame:
+    """Both parties to each device that changed hands; one without an owner was its own user."""
+    former = old_owners.select("client_mac", "user_id").toDF("device", "former")
+    parties = F.array_compact(F.array("user_id", F.coalesce("former", "client_mac")))
+    return (
+        owners.join(former, F.col("client_mac").eqNullSafe(F.col("device")), "left")
+        .where(~F.col("user_id").eqNullSafe(F.col("former")))
+        .select(F.explode(parties).alias("user_id"))
+    )
+
+
+# The jobs, each on a folder of tables.
 
 # The local store times at which `incremental_flows` ends one load and begins the next.
 LOAD_CUTS = (dt.datetime(2024, 3, 11, 12), dt.datetime(2024, 3, 14, 15))
@@ -38,59 +319,57 @@ def log_range_scan(
     server: HttpLogStore | None = None,
 ) -> DataFrame:
     """One job's entries of the reporting week, from the log table or page by page from `server`."""
-    store = server or read_table(spark, data_dir, "syslog_lines")
+    store = server or spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
     return scan_log_range(spark, store, job, StoreRange.before(as_of, days), page_size)
 
 
 def log_page_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per entry of the saved log store responses."""
-    pages = read_table(spark, data_dir, "log_pages")
-    return flow_tables.read_saved_pages(pages, output_or_scratch(spark, output))
+    pages = spark.read.schema(LOG_PAGES).parquet(f"{data_dir}/log_pages.parquet")
+    output = output or scratch_folder(spark, "output")
+    return read_saved_pages(pages, output)
 
 
 def csv_log_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The `Line` column of the exported CSV files."""
-    files = read_table(spark, data_dir, "log_exports")
-    return flow_tables.read_exports(files, output_or_scratch(spark, output))
+    files = spark.read.schema(LOG_EXPORTS).parquet(f"{data_dir}/log_exports.parquet")
+    output = output or scratch_folder(spark, "output")
+    return read_exports(files, output)
 
 
 def saved_pages_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Visits built straight from the saved log store responses."""
-    pages, model = read_table(spark, data_dir, "log_pages"), zone_lookup(spark, data_dir)
-    return flow_tables.flows_from_saved_pages(pages, model, output_or_scratch(spark, output))
+    pages = spark.read.schema(LOG_PAGES).parquet(f"{data_dir}/log_pages.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    return flows_from_saved_pages(pages, model, output)
 
 
 def ingest_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the log into an event table and a quarantine; the outcomes per day."""
-    log = read_table(spark, data_dir, "syslog_lines")
-    return ingest.ingest_events(log, output_or_scratch(spark, output))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    output = output or scratch_folder(spark, "output")
+    return write_event_table(log, output)
 
 
 def merge_saved_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add what the saved responses hold to a copy of the log; its old and new rows per day."""
-    log = read_table(spark, data_dir, "syslog_lines")
-    pages = read_table(spark, data_dir, "log_pages")
-    return ingest.merge_saved_pages(log, pages, output_or_scratch(spark, output))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    pages = spark.read.schema(LOG_PAGES).parquet(f"{data_dir}/log_pages.parquet")
+    output = output or scratch_folder(spark, "output")
+    return insert_saved_entries(log, pages, output)
 
 
 def device_registry_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The device registry after the log's newest logins are applied to it."""
-    registry = read_table(spark, data_dir, "device_registry")
-    return upsert_registry(site_lines(spark, data_dir), registry, output_or_scratch(spark, output))
-
-
-def flow_archive_load(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    week_start: dt.date = dt.date(2024, 3, 4),
-) -> DataFrame:
-    """The archive of visits after one week is loaded into it from the log."""
-    log, model = read_table(spark, data_dir, "syslog_lines"), zone_lookup(spark, data_dir)
-    output = output_or_scratch(spark, output)
-    return load_week(log, model, week_start, archive(spark, data_dir), output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    registry = spark.read.schema(DEVICE_REGISTRY).parquet(f"{data_dir}/device_registry.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    output = output or scratch_folder(spark, "output")
+    return upsert_registry(lines, registry, output)
 
 
 def incremental_flows(
@@ -100,8 +379,11 @@ def incremental_flows(
     cuts: Sequence[dt.datetime] = LOAD_CUTS,
 ) -> DataFrame:
     """The flow table after the log is fed to it in several loads."""
-    lines = site_lines(spark, data_dir)
-    table = IncrementalFlows(spark, output_or_scratch(spark, output), zone_lookup(spark, data_dir))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    output = output or scratch_folder(spark, "output")
+    table = IncrementalFlows(spark, output, ZoneLookup(access_points))
     bounds = [None, *(store_ns(cut, DEFAULT_RULES) for cut in cuts), None]
     for start_ns, end_ns in pairwise(bounds):
         table.load(f"{start_ns}..{end_ns}", lines.where(stored_between(start_ns, end_ns)))

@@ -1,81 +1,444 @@
-"""How people move through the building, from the archive of visits."""
+"""How people move through the building: routes, rankings, patterns and the floor plan."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import reduce
 
-from roamtrace.analytics import floor_plan, patterns, rankings, routes
-from roamtrace.queries.inputs import archive, zones
-from roamtrace.sources.tables import read_table
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from roamtrace.functions.paths import ARROW, join_path, run_starts, split_path
+from roamtrace.functions.times import as_seconds, micros_between, round_hundredths, sum_micros
+from roamtrace.operators.graphs import pagerank, shortest_walks
+from roamtrace.operators.reshape import translate
+from roamtrace.schemas import FLOW_ARCHIVE, ZONE_LINKS, ZONES
+from roamtrace.storage.scratch import materialize
 
-def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.route_table(archive(spark, data_dir))
+# Where visits go: the entrances that they use, and their moves between zones.
+#
+# Many visits take the same route, so most statistics start from `route_table`, and split each
+# distinct path only once.
+
+# The report's name for the group of all zones that are no entrance.
+OTHER_ENTRANCE = "기타"
+
+
+def route_table(flows: DataFrame, *by: Column | str) -> DataFrame:
+    """One row per distinct path text and `by`; visits without a path are left out.
+
+    It has the path's `codes`, the number of its `flows`, and the sum of their lengths as
+    `total_micros`.
+    """
+    return (
+        flows.where(F.isnotnull("zone_flow"))
+        .groupBy("zone_flow", *by)
+        .agg(
+            F.count("*").alias("flows"),
+            sum_micros(micros_between("start_time", "end_time")).alias("total_micros"),
+        )
+        .withColumn("codes", split_path("zone_flow"))
+    )
+
+
+def zone_passes(flows: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per code of every path, revisits too, as `zone` beside the given `columns`."""
+    return flows.select(*columns, F.explode(split_path("zone_flow")).alias("zone"))
+
+
+def with_labels(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the `label` of each row's `zone`; an unknown code is its own label."""
+    labelled = rows.join(zones.select("zone", "label"), "zone", "left")
+    return labelled.withColumn("label", F.coalesce("label", "zone"))
+
+
+def _with_entrance(routes: DataFrame, zones: DataFrame, position: int, name: str) -> DataFrame:
+    groups = zones.select("zone", F.col("entrance_group").alias(name))
+    at_position = routes.withColumn("zone", F.element_at("codes", position))
+    return at_position.join(groups, "zone", "left").fillna({name: OTHER_ENTRANCE}).drop("zone")
+
+
+def _mean_seconds() -> Column:
+    return as_seconds(F.sum("total_micros")) / F.sum("flows")
+
+
+def mean_length_by_last_zone(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean length of whole visits by the zone they end in. It is not the time spent there."""
+    by_last_zone = routes.groupBy(F.element_at("codes", -1).alias("zone")).agg(
+        round_hundredths(_mean_seconds()).alias("avg_seconds")
+    )
+    return with_labels(by_last_zone, zones).select("zone", "label", "avg_seconds")
+
+
+def first_visits(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The number of visits that begin at each entrance group."""
+    groups = _with_entrance(routes, zones, 1, "entrance").groupBy(F.col("entrance").alias("zone"))
+    return groups.agg(F.sum("flows").alias("first_visit_count"))
+
+
+def last_visits(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The number of visits that end at each entrance group."""
+    groups = _with_entrance(routes, zones, -1, "entrance").groupBy(F.col("entrance").alias("zone"))
+    return groups.agg(F.sum("flows").alias("last_visit_count"))
+
+
+def pair_entries_with_exits(routes: DataFrame, zones: DataFrame) -> DataFrame:
+    """Visits by where they begin and end, which tells through traffic from round trips."""
+    ends = _with_entrance(_with_entrance(routes, zones, 1, "entry_group"), zones, -1, "exit_group")
+    pairs = ends.groupBy("entry_group", "exit_group").agg(
+        F.sum("flows").alias("flows"), _mean_seconds().alias("avg_seconds")
+    )
+    share = F.col("flows") / F.sum("flows").over(Window.partitionBy("entry_group"))
+    return pairs.select("entry_group", "exit_group", "flows", share.alias("share"), "avg_seconds")
+
+
+def runs(routes: DataFrame, length: int) -> DataFrame:
+    """One row per run of `length` consecutive `codes` of each route, with its `start`."""
+    starts = routes.withColumn("start", F.explode(run_starts("codes", length)))
+    return starts.withColumn("codes", F.slice("codes", "start", length))
+
+
+def moves(paths: DataFrame) -> DataFrame:
+    """One row per pair of adjacent `codes`, as `from_zone` and `to_zone`, with its `start`."""
+    return paths.withColumn("start", F.explode(run_starts("codes", 2))).withColumns(
+        {
+            "from_zone": F.element_at("codes", F.col("start")),
+            "to_zone": F.element_at("codes", F.col("start") + 1),
+        }
+    )
+
+
+def count_transitions(flows: DataFrame) -> DataFrame:
+    """The movement graph: each direct move with its count, people and chance of being chosen."""
+    counted = (
+        moves(flows.select("user_id", split_path("zone_flow").alias("codes")))
+        .groupBy("from_zone", "to_zone")
+        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
+    )
+    departures = F.sum("moves").over(Window.partitionBy("from_zone"))
+    return counted.withColumn("probability", F.col("moves") / departures)
+
+
+def rank_zones(flows: DataFrame, damping: float = 0.85) -> DataFrame:
+    """How central each zone is to all movement: its PageRank in the movement graph."""
+    edges = count_transitions(flows).withColumnsRenamed(
+        {"from_zone": "source", "to_zone": "target"}
+    )
+    return pagerank(edges, damping).withColumnRenamed("node", "zone")
+
+
+# The commonest zones, runs of zones and whole routes in a stored table of visits.
+
+# The unit that the report writes after a count of visits.
+TIMES = "회"
+
+
+@dataclass(frozen=True)
+class TopList:
+    """The `k` commonest runs of `length` codes, or of whole routes if that is None.
+
+    Runs in one path may overlap, and leave out `margin` codes at both of its ends.
+    """
+
+    k: int
+    length: int | None = None
+    margin: int = 0
+
+
+def top_lists(
+    flows: DataFrame, routes: DataFrame, zones: DataFrame, lists: Mapping[str, TopList]
+) -> DataFrame:
+    """Each list's `name` with the `rank`, `codes`, labelled `path` and count `n` of its entries.
+
+    All lists are counted in one pass over `routes`, a `route_table` of `flows`. Ties go to the
+    entry that occurs first, by flow name and then by position in the path; only to settle one are
+    the flows themselves read. A whole route has at least two codes.
+    """
+    wanted = F.array(
+        *(
+            F.struct(*map(F.lit, (name, spec.k, spec.length, spec.margin)))
+            for name, spec in lists.items()
+        )
+    ).cast("array<struct<name: string, k: int, length: int, margin: int>>")
+    length = F.coalesce("length", F.greatest(F.size("codes"), F.lit(2)))
+    first, last = F.col("margin") + 1, F.size("codes") - length + 1 - F.col("margin")
+    # A digest stands in for the path, which would otherwise be copied for each of its runs.
+    route = F.sha2("zone_flow", 256).alias("route")
+    occurrences = (
+        routes.select(route, "codes", "flows")
+        .select("*", F.inline(wanted))
+        .withColumn("start", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("codes", F.slice("codes", "start", length))
+    )
+    entry = ["name", "k", "codes"]
+    counted = occurrences.groupBy(*entry).agg(F.sum("flows").alias("n"))
+
+    # With a constant bound on the rank, each task passes on only its own leaders.
+    longest = max(spec.k for spec in lists.values())
+    by_count = Window.partitionBy("name").orderBy(F.desc("n"))
+    leaders = materialize(
+        counted.withColumn("rank", F.row_number().over(by_count))
+        .where(F.col("rank") <= longest + 1)
+        .withColumn("tied", F.count("*").over(Window.partitionBy("name", "n")) > 1)
+        .where(F.col("rank") <= F.col("k")),
+        "leaders",
+    )
+    ties = leaders.where(F.col("tied"))
+    if not ties.isEmpty():
+        contested = materialize(
+            occurrences.join(counted.join(ties, ["name", "n"], "left_semi"), entry)
+            .groupBy(*entry, "n", "route")
+            .agg(F.min("start").alias("start")),
+            "contested",
+        )
+        first_flows = (
+            flows.select(route, "flow")
+            .join(contested, "route", "left_semi")
+            .groupBy("route")
+            .agg(F.min("flow").alias("flow"))
+        )
+        in_order = Window.partitionBy("name").orderBy(F.desc("n"), "first_seen", "codes")
+        leaders = (
+            contested.join(first_flows, "route")
+            .groupBy(*entry, "n")
+            .agg(F.min(F.struct("flow", "start")).alias("first_seen"))
+            .unionByName(leaders.where(~F.col("tied")), allowMissingColumns=True)
+            .withColumn("rank", F.row_number().over(in_order))
+            .where(F.col("rank") <= longest)
+            .where(F.col("rank") <= F.col("k"))
+        )
+
+    steps = leaders.select("name", "rank", "n", F.posexplode("codes").alias("step", "zone"))
+    spelt = F.sort_array(F.collect_list(F.struct("step", "zone", "label")))
+    return (
+        with_labels(steps, zones)
+        .groupBy("name", "rank", "n")
+        .agg(spelt["zone"].alias("codes"), join_path(spelt["label"]).alias("path"))
+    )
+
+
+def times_label(count: Column) -> Column:
+    return F.concat(count.cast("string"), F.lit(TIMES))
+
+
+def top_routes(flows: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
+    """The commonest whole routes."""
+    top = top_lists(flows, route_table(flows), zones, {"routes": TopList(k)})
+    return top.select("rank", "path", "n", times_label(F.col("n")).alias("n_label"))
+
+
+def top_runs(flows: DataFrame, zones: DataFrame, length: int, k: int = 5) -> DataFrame:
+    """The commonest runs of `length` consecutive zones."""
+    top = top_lists(flows, route_table(flows), zones, {"runs": TopList(k, length)})
+    return top.select("rank", "path", "n")
+
+
+def top_zones(flows: DataFrame, zones: DataFrame, k: int = 5, margin: int = 0) -> DataFrame:
+    """The zones that appear most often in paths; revisits count again."""
+    top = top_lists(flows, route_table(flows), zones, {"zones": TopList(k, 1, margin)})
+    return top.select("rank", F.get("codes", 0).alias("zone"), F.col("path").alias("label"), "n")
+
+
+def top_hubs(flows: DataFrame, zones: DataFrame, k: int = 3) -> DataFrame:
+    """The zones most often passed through: neither the first nor the last of a path."""
+    return top_zones(flows, zones, k, margin=1)
+
+
+# Sequences of zones that many visits follow in order, with or without detours in between.
+
+
+def mine_route_patterns(
+    routes: DataFrame, min_share: float = 0.05, max_length: int = 5
+) -> DataFrame:
+    """Patterns of two to `max_length` codes in at least `min_share` of a `route_table`'s visits.
+
+    This is PrefixSpan (Pei et al., 2001), one pattern length at a time: each frequent pattern keeps
+    what is left of every route after its earliest match, and is extended by the codes in these
+    remainders. Unlike Spark ML's version it takes weights, so equal remainders are handled once.
+    """
+    remainders = materialize(
+        routes.select(F.lit(None).cast("string").alias("pattern"), "codes", "flows"), "remainders"
+    )
+    all_flows = remainders.agg(F.sum("flows")).first()[0] or 0
+    needed = math.ceil(Fraction(str(min_share)) * all_flows)
+
+    levels = []
+    for length in range(1, max_length + 1):
+        extended = remainders.withColumn("code", F.explode(F.array_distinct("codes"))).withColumn(
+            "pattern", F.concat_ws(ARROW, "pattern", "code")
+        )
+        supports = extended.groupBy("pattern").agg(F.sum("flows").alias("support"))
+        frequent = materialize(supports.where(F.col("support") >= needed), "frequent")
+        levels.append(frequent.select("pattern", F.lit(length).alias("length"), "support"))
+        if length < max_length:
+            remainders = materialize(_remainders(extended, frequent), "remainders")
+
+    patterns = reduce(DataFrame.unionByName, levels).where(F.col("length") >= 2)
+    return patterns.withColumn("share", F.try_divide("support", F.lit(all_flows)))
+
+
+def _remainders(extended: DataFrame, frequent: DataFrame) -> DataFrame:
+    after_match = F.array_position("codes", F.col("code")).cast("int") + 1
+    return (
+        extended.join(frequent, "pattern", "left_semi")
+        .where(after_match <= F.size("codes"))
+        .groupBy("pattern", F.slice("codes", after_match, F.size("codes")).alias("codes"))
+        .agg(F.sum("flows").alias("flows"))
+    )
+
+
+# Holding predicted paths against the floor plan, whose rows link a `from_zone` to a `to_zone`.
+
+
+def find_impossible_moves(routes: DataFrame, links: DataFrame) -> DataFrame:
+    """The jumps in a `route_table` that nobody could have walked.
+
+    A bounce is a jump that is directly followed by a return, the mark of a stray connection.
+    """
+    returns = F.try_element_at("codes", F.col("start") + 2) == F.col("from_zone")
+    # A digest stands in for the path, which would otherwise be copied for each of its moves.
+    per_route = (
+        moves(routes.withColumn("route", F.sha2("zone_flow", 256)))
+        .where(F.col("from_zone") != F.col("to_zone"))
+        .join(links, ["from_zone", "to_zone"], "left_anti")
+        .groupBy("route", "flows", "from_zone", "to_zone")
+        .agg(F.count("*").alias("jumps"), F.count_if(returns).alias("bounces"))
+    )
+    return per_route.groupBy("from_zone", "to_zone").agg(
+        F.sum(F.col("jumps") * F.col("flows")).alias("jumps"),
+        F.sum("flows").alias("flows"),
+        F.sum(F.col("bounces") * F.col("flows")).alias("bounces"),
+    )
+
+
+def repair_paths(flows: DataFrame, links: DataFrame) -> DataFrame:
+    """Fill each jump in a path with the shortest way through the floor plan.
+
+    Adds `repaired_flow`, the number of zones `inserted`, and the number of jumps that stay because
+    their destination is `unreachable`. Visits without a path are left out. `flows` is read three
+    times and should be stored.
+    """
+
+    def move(origin: Column, destination: Column) -> Column:
+        return F.when(origin != destination, F.concat(origin, F.lit("→"), destination))
+
+    arrivals = F.transform("codes", lambda code, index: move(F.get("codes", index - 1), code))
+    paths = (
+        flows.where(F.isnotnull("zone_flow"))
+        .withColumn("codes", split_path("zone_flow"))
+        .withColumn("arrivals", arrivals)
+    )
+    as_edges = [F.col("from_zone").alias("source"), F.col("to_zone").alias("target")]
+    made_moves = moves(paths.select("codes").distinct()).select(*as_edges)
+    ways = shortest_walks(links.select(*as_edges), made_moves).select(
+        move(F.col("source"), F.col("target")).alias("key"), F.col("via").alias("value")
+    )
+    stretches = F.zip_with(
+        "ways", "codes", lambda way, code: F.concat(F.coalesce(way, F.array()), F.array(code))
+    )
+    unreachable = F.size(F.array_compact("arrivals")) - F.size(F.array_compact("ways"))
+    return (
+        translate(paths, "arrivals", ways, "ways")
+        .withColumn("repaired", F.flatten(stretches))
+        .select(
+            *flows.columns,
+            join_path("repaired").alias("repaired_flow"),
+            (F.size("repaired") - F.size("codes")).cast("bigint").alias("inserted"),
+            unreachable.cast("bigint").alias("unreachable"),
+        )
+    )
+
+
+# The jobs, each on a folder of tables.
 
 
 def zone_first_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits by the entrance at which they begin."""
-    return routes.first_visits(_routes(spark, data_dir), zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return first_visits(route_table(archive), zones)
 
 
 def zone_last_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits by the entrance at which they end."""
-    return routes.last_visits(_routes(spark, data_dir), zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return last_visits(route_table(archive), zones)
 
 
 def entry_exit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits by where they begin and where they end."""
-    return routes.entry_exit_matrix(_routes(spark, data_dir), zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return pair_entries_with_exits(route_table(archive), zones)
 
 
 def top_multi_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest whole routes."""
-    return rankings.top_routes(archive(spark, data_dir), zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return top_routes(archive, zones)
 
 
 def zone_appearance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five zones that appear most often in paths."""
-    return rankings.top_zones(archive(spark, data_dir), zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return top_zones(archive, zones)
 
 
 def hub_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three zones that are most often passed through."""
-    return rankings.hub_zones(archive(spark, data_dir), zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return top_hubs(archive, zones)
 
 
 def commonest_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest direct moves from one zone to the next."""
-    return rankings.top_runs(archive(spark, data_dir), zones(spark, data_dir), length=2)
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return top_runs(archive, zones, length=2)
 
 
 def commonest_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest runs of three consecutive zones."""
-    return rankings.top_runs(archive(spark, data_dir), zones(spark, data_dir), length=3)
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return top_runs(archive, zones, length=3)
 
 
 def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every direct move between zones, with its count, people and probability."""
-    return routes.zone_transitions(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return count_transitions(archive)
 
 
 def zone_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each zone is to all movement."""
-    return routes.zone_rank(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return rank_zones(archive)
 
 
 def frequent_route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone sequences that at least 5% of visits follow, detours allowed."""
-    return patterns.frequent_route_patterns(_routes(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return mine_route_patterns(route_table(archive))
 
 
 def impossible_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jumps in paths that the floor plan rules out."""
-    links = read_table(spark, data_dir, "zone_links")
-    return floor_plan.impossible_moves(_routes(spark, data_dir), links)
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    links = spark.read.schema(ZONE_LINKS).parquet(f"{data_dir}/zone_links.parquet")
+    return find_impossible_moves(route_table(archive), links)
 
 
 def repair_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths with each jump filled by the shortest way through the floor plan."""
-    links = read_table(spark, data_dir, "zone_links")
-    repaired = floor_plan.repair_paths(archive(spark, data_dir), links)
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    links = spark.read.schema(ZONE_LINKS).parquet(f"{data_dir}/zone_links.parquet")
+    repaired = repair_paths(archive, links)
     return repaired.select("flow", "week_start", "repaired_flow", "inserted", "unreachable")

@@ -1,37 +1,341 @@
-"""The space-usage report from each kind of input."""
+"""The space-usage report: its numbers, its document, and the jobs that deliver it."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import logging
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roamtrace.analytics import rankings, report
-from roamtrace.jobs import reports
-from roamtrace.plans.flows import flow_summary
-from roamtrace.queries.inputs import (
-    REPORT_TIME,
-    archive,
-    output_or_scratch,
-    site_lines,
-    zone_lookup,
-    zones,
+from roamtrace import schemas
+from roamtrace.config import DEFAULT_RULES, REPORT_TIME, SiteRules
+from roamtrace.functions.times import monday_of, store_date
+from roamtrace.plans.events import ZoneLookup, ZoneModel, with_order_key
+from roamtrace.plans.flows import summarize_flows
+from roamtrace.queries.movement import (
+    TIMES,
+    TopList,
+    first_visits,
+    last_visits,
+    mean_length_by_last_zone,
+    route_table,
+    top_lists,
+    top_routes,
 )
-from roamtrace.sources.tables import read_table
-from roamtrace.storage.scratch import materialize
+from roamtrace.queries.usage import (
+    bucket_aggregate,
+    count_daily_users,
+    total_aggregates,
+    zone_hour_matrix,
+    zone_peaks,
+)
+from roamtrace.queries.visits import flows_from_exports, write_flows
+from roamtrace.schemas import ACCESS_POINTS, FLOW_ARCHIVE, LOG_EXPORTS, LOG_LINES, ZONES
+from roamtrace.session import run_together
+from roamtrace.sources.log_store import HttpLogStore, StoreRange, scan_log_range
+from roamtrace.storage.files import Location
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
+
+# The space-usage report: fifteen statistics over a table of visits.
+
+# The report's names for a zone's largest hourly count, and for the hour in which it occurs.
+PEAK_COUNT = "최대 혼잡도"
+PEAK_HOUR = "혼잡 발생 시간대"
+
+# The keys of the report's document, in order.
+SECTIONS = (
+    "duration_distribution",
+    "zone_avg_duration",
+    "zone_hour_flow",
+    "zone_peak_info",
+    "zone_first_visits",
+    "zone_last_visits",
+    "top_multi_flows",
+    "zone_appearance",
+    "hub_zones",
+    "subflows_2",
+    "subflows_3",
+    "unique_users_by_date",
+    "avg_duration",
+    "max_duration",
+    "flow_count",
+)
+
+# Most sections are objects of items and values. These are single numbers, objects of such objects
+# by `detail`, and lists of records with the name of their count.
+_TOTALS = ("avg_duration", "max_duration", "flow_count")
+_NESTED = ("zone_hour_flow", "zone_peak_info")
+_RECORDS = {"zone_first_visits": "first_visit_count", "zone_last_visits": "last_visit_count"}
+
+TOP_LISTS = {
+    "top_multi_flows": TopList(k=5),
+    "zone_appearance": TopList(k=5, length=1),
+    "hub_zones": TopList(k=3, length=1, margin=1),
+    "subflows_2": TopList(k=5, length=2),
+    "subflows_3": TopList(k=5, length=3),
+}
+
+
+def checked_flows(flows: DataFrame) -> DataFrame:
+    """A stored flow table made ready for reporting. Its times may be timestamps or text."""
+    times = ("start_time", "end_time")
+    schemas.require_columns(flows, ("flow", "user_id", *times, "zone_flow"), "The flow table")
+    return flows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
+
+
+def report_rows(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per number in the report: `section`, `item`, `detail` and `value`.
+
+    `position` orders the rows of a section, and `code` tells zones with the same label apart.
+    `flows` is read three times, and once more if a top list has a tie, so it should be stored.
+    """
+    flows = checked_flows(flows)
+    start_hour = F.hour("start_time").alias("start_hour")
+
+    def count_routes() -> tuple[DataFrame, DataFrame, DataFrame]:
+        paths = materialize(route_table(flows, start_hour), "routes")
+        passes = (
+            paths.withColumn("zone", F.explode("codes"))
+            .groupBy("zone", "start_hour")
+            .agg(F.sum("flows").alias("n"))
+        )
+        return paths, *run_together(
+            flows.sparkSession,
+            lambda: materialize(passes, "hourly"),
+            lambda: top_lists(flows, paths, zones, TOP_LISTS),
+        )
+
+    lengths = flows.agg(bucket_aggregate(), *total_aggregates())
+    (paths, hourly, leaders), lengths, users = run_together(
+        flows.sparkSession,
+        count_routes,
+        lambda: materialize(lengths, "lengths"),
+        lambda: materialize(count_daily_users(flows), "users"),
+    )
+
+    def section(
+        name: str | Column, item: str | Column, value: str, **others: str | Column
+    ) -> list[Column]:
+        """The columns of a statistic in the common shape."""
+        given = {"section": F.lit(name), "item": item, "detail": F.lit(""), "value": value}
+        given |= {"position": F.lit(0), "code": F.lit(""), **others}
+        types = {"value": "double", "position": "bigint"}
+        columns = {key: F.col(c) if isinstance(c, str) else c for key, c in given.items()}
+        return [column.cast(types.get(key, "string")).alias(key) for key, column in columns.items()]
+
+    measures = F.create_map(F.lit(PEAK_COUNT), "peak_count", F.lit(PEAK_HOUR), "peak_hour")
+    peaks = zone_peaks(hourly, zones).select("*", F.explode(measures))
+    by_peak = {"detail": "key", "position": -F.col("peak_count"), "code": "zone"}
+    by_hour = {"detail": "start_hour", "code": "zone"}
+    sections = (
+        lengths.select(F.inline("buckets")).select(
+            section("duration_distribution", "bucket", "n", position="bucket_no")
+        ),
+        mean_length_by_last_zone(paths, zones).select(
+            section("zone_avg_duration", "label", "avg_seconds", code="zone")
+        ),
+        zone_hour_matrix(hourly, zones).select(
+            section("zone_hour_flow", "label", "n", **by_hour)
+        ),
+        peaks.select(section("zone_peak_info", "label", "value", **by_peak)),
+        first_visits(paths, zones).select(
+            section("zone_first_visits", "zone", "first_visit_count")
+        ),
+        last_visits(paths, zones).select(
+            section("zone_last_visits", "zone", "last_visit_count")
+        ),
+        leaders.select(section(F.col("name"), "path", "n", position="rank", code="codes")),
+        users.select(section("unique_users_by_date", "start_date", "users")),
+        lengths.unpivot([], list(_TOTALS), "name", "total").select(
+            section(F.col("name"), F.lit(""), "total")
+        ),
+    )
+    return reduce(DataFrame.union, sections)
+
+
+def report_text(rows: DataFrame) -> Iterator[str]:
+    """Stored `report_rows` as the pieces of one JSON document; null and empty sections stay.
+
+    Spark sorts the rows and they are spelt out as they arrive, so the document may have any size.
+    An unknown code can equal another zone's label. An object has room for only one such key, so the
+    second is written as `<label> (2)`.
+    """
+    namesake = F.row_number().over(Window.partitionBy("section", "detail", "item").orderBy("code"))
+    numbered = F.format_string("%s (%d)", "item", namesake)
+    key = F.when(namesake > 1, numbered).otherwise(F.col("item"))
+    in_order = rows.withColumn("key", key).orderBy(
+        F.array_position(F.lit(list(SECTIONS)), F.col("section")),
+        F.col("detail").try_cast("int"),
+        F.col("detail") == PEAK_HOUR,
+        "position",
+        "key",
+    )
+    filled = groupby(in_order.toLocalIterator(), lambda row: row.section)
+    upcoming, entries = next(filled, (None, ()))
+    for number, name in enumerate(SECTIONS):
+        yield f'{"," if number else "{"}"{name}":'
+        yield from _section_text(name, entries if name == upcoming else iter(()))
+        if name == upcoming:
+            upcoming, entries = next(filled, (None, ()))
+    yield "}"
+
+
+def _section_text(name: str, entries: Iterator[Row]) -> Iterator[str]:
+    def spelt(value: object) -> str:
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+    def value_of(entry: Row) -> object:
+        if name.endswith("_duration"):
+            return entry.value
+        return f"{entry.value:.0f}{TIMES}" if name == "top_multi_flows" else int(entry.value)
+
+    def members(rows: Iterator[Row]) -> Iterator[str]:
+        yield "[" if name in _RECORDS else "{"
+        for number, row in enumerate(rows):
+            if name in _RECORDS:
+                member = spelt({"zone": row.item, _RECORDS[name]: value_of(row)})
+            else:
+                member = f"{spelt(str(row.key))}:{spelt(value_of(row))}"
+            yield f",{member}" if number else member
+        yield "]" if name in _RECORDS else "}"
+
+    if name in _TOTALS:
+        yield spelt(value_of(next(entries)))
+    elif name in _NESTED:
+        yield "{"
+        for number, (detail, rows) in enumerate(groupby(entries, lambda row: row.detail)):
+            yield f"{',' if number else ''}{spelt(detail)}:"
+            yield from members(rows)
+        yield "}"
+    else:
+        yield from members(entries)
+
+
+# Delivering the space-usage report: for a flow table, for last week, or for every week.
+
+logger = logging.getLogger(__name__)
+
+REPORT_FILE = "report.json"
+
+
+def publish_report(flows: DataFrame, zones: DataFrame, output: str) -> DataFrame:
+    """Report on stored `flows`, as the document `report.json` and as the table `report_rows`.
+
+    Neither takes the place of an earlier one until both are complete. Returns the table.
+    """
+    spark = flows.sparkSession
+    table, document = (Location(spark, output) / name for name in ("report_rows", REPORT_FILE))
+    with scratch_scope(), table.drafted() as table_draft, document.drafted() as document_draft:
+        rows = report_rows(flows, zones)
+        rows.write.parquet(table_draft.path)
+        stored = spark.read.schema(rows.schema).parquet(table_draft.path)
+        document_draft.write_pieces(report_text(stored))
+    return spark.read.schema(rows.schema).parquet(table.path).drop("position", "code")
+
+
+def report_last_week(
+    log: DataFrame | HttpLogStore,
+    model: ZoneModel,
+    zones: DataFrame,
+    as_of: dt.datetime,
+    output: str,
+    rules: SiteRules = DEFAULT_RULES,
+    days: int = 7,
+) -> DataFrame:
+    """Write the flows and the report of the lines stored in the whole days before `as_of`.
+
+    `log` is a table of `schemas.LOG_LINES`, of which only those days are read, or a log server.
+    """
+    week = StoreRange.before(as_of, days, rules)
+    with scratch_scope():
+        lines = scan_log_range(zones.sparkSession, log, rules.job, week)
+        if isinstance(log, HttpLogStore):
+            lines = with_order_key(lines, "ingest_ns", F.xxhash64("line"))
+        flows = write_flows(lines, model, output, rules)
+    return publish_report(flows, zones, output)
+
+
+def export_report(
+    files: DataFrame,
+    model: ZoneModel,
+    zones: DataFrame,
+    output: str,
+    rules: SiteRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Write the flows and the report of exported CSV files."""
+    return publish_report(flows_from_exports(files, model, output, rules), zones, output)
+
+
+def backfill_weeks(
+    log: DataFrame,
+    model: ZoneModel,
+    zones: DataFrame,
+    output: str,
+    rules: SiteRules = DEFAULT_RULES,
+    weeks_at_once: int = 4,
+) -> DataFrame:
+    """Run the weekly job for every week of the log, and return one summary row per week.
+
+    Each week gets a partition of `weekly_flows`, a folder in `reports` and, last, a record in
+    `finished`. A rerun skips the weeks whose record shows as many lines as the log now has.
+    """
+    spark = log.sparkSession
+    folder = OutputFolder(spark, output)
+    lines = log.where(F.col("job") == rules.job)
+    week_start = monday_of(store_date("ingest_ns", rules)).alias("week_start")
+    weeks = folder.replace("weeks", lines.groupBy(week_start).agg(F.count("*").alias("line_count")))
+
+    def run_week(monday: dt.date, line_count: int) -> None:
+        record = folder / "finished" / f"{monday}.json"
+        done = json.dumps({"week_start": str(monday), "line_count": line_count})
+        if record.exists() and record.read_text() == done:
+            logger.info("The week of %s is already finished", monday)
+            return
+        with scratch_scope():
+            of_week = lines.where(StoreRange.of_days(monday, 7, rules).condition)
+            flows = summarize_flows(of_week, model, rules)
+            stored = folder.replace_partition("weekly_flows", flows, "week_start", monday)
+            publish_report(stored, zones, (folder / "reports" / str(monday)).path)
+        record.write_text(done)
+
+    steps = [partial(run_week, *week) for week in sorted(weeks.collect())]
+    run_together(spark, *steps, at_once=weeks_at_once)
+
+    (folder / "weekly_flows").make_folder()
+    all_flows = folder.read("weekly_flows", schemas.FLOW_ARCHIVE)
+    totals = all_flows.groupBy("week_start").agg(
+        F.count_distinct("user_id").alias("users"), *total_aggregates()
+    )
+    return (
+        weeks.join(totals, "week_start", "left")
+        .fillna({"flow_count": 0, "users": 0})
+        .select(*weeks.columns, "flow_count", "users", "avg_duration", "max_duration")
+    )
+
+
+# The jobs, each on a folder of tables.
 
 
 def usage_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The report on the whole archive of visits, one row per number."""
-    output = output_or_scratch(spark, output)
-    return reports.publish_report(archive(spark, data_dir), zones(spark, data_dir), output)
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    return publish_report(archive, zones, output)
 
 
 def usage_report_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on the whole archive as one row with the nested JSON, for passing it on."""
-    rows = report.report_rows(archive(spark, data_dir), zones(spark, data_dir))
-    document = "".join(report.report_text(materialize(rows, "report")))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    rows = report_rows(archive, zones)
+    document = "".join(report_text(materialize(rows, "report")))
     return spark.range(1, numPartitions=1).select(F.lit(document).alias("document"))
 
 
@@ -39,26 +343,39 @@ def weekly_report(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: dt.datetime = REPORT_TIME
 ) -> DataFrame:
     """The report on last week's log lines, one row per number."""
-    log, model = read_table(spark, data_dir, "syslog_lines"), zone_lookup(spark, data_dir)
-    output = output_or_scratch(spark, output)
-    return reports.weekly_report(log, model, zones(spark, data_dir), as_of, output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    return report_last_week(log, model, zones, as_of, output)
 
 
 def csv_export_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The report on the exported CSV files, one row per number."""
-    files, model = read_table(spark, data_dir, "log_exports"), zone_lookup(spark, data_dir)
-    output = output_or_scratch(spark, output)
-    return reports.export_report(files, model, zones(spark, data_dir), output)
+    files = spark.read.schema(LOG_EXPORTS).parquet(f"{data_dir}/log_exports.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    return export_report(files, model, zones, output)
 
 
 def weekly_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the flows and report of every week in the log; one summary row per week."""
-    log, model = read_table(spark, data_dir, "syslog_lines"), zone_lookup(spark, data_dir)
-    output = output_or_scratch(spark, output)
-    return reports.backfill_weeks(log, model, zones(spark, data_dir), output)
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    return backfill_weeks(log, model, zones, output)
 
 
 def top_routes_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest routes through the building, straight from the raw log."""
-    flows = flow_summary(site_lines(spark, data_dir), zone_lookup(spark, data_dir))
-    return rankings.top_routes(materialize(flows, "flows"), zones(spark, data_dir))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    flows = summarize_flows(lines, ZoneLookup(access_points))
+    return top_routes(materialize(flows, "flows"), zones)

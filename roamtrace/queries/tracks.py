@@ -19,17 +19,26 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamtrace.analytics.floor_plan import repair_paths
+from roamtrace.config import DEFAULT_RULES
 from roamtrace.functions.paths import path_piece, piece_text, without_repeats
 from roamtrace.functions.times import seconds_between
-from roamtrace.operators.domains import sorted_values
-from roamtrace.operators.runs import merge_paths
-from roamtrace.operators.timeline import BLOCK, Timeline, previous_row, row_number, total
-from roamtrace.plans.events import EVENT_ORDER
-from roamtrace.plans.sessions import FLOW_KEY, flow_name
+from roamtrace.ml.samples import valid_samples
+from roamtrace.operators.reshape import sorted_values
+from roamtrace.operators.timeline import (
+    BLOCK,
+    Timeline,
+    merge_paths,
+    previous_row,
+    row_number,
+    total,
+)
+from roamtrace.plans.events import EVENT_ORDER, person_events
+from roamtrace.plans.flows import FLOW_KEY, flow_events, flow_name
+from roamtrace.queries.movement import repair_paths
+from roamtrace.schemas import LOG_LINES, ZONE_LINKS, ZONE_SAMPLES, ZONES
 from roamtrace.storage.scratch import materialize
 
 _BLOCK_KEY = [*FLOW_KEY, BLOCK]
@@ -64,7 +73,7 @@ class WalkModel:
         return -np.expm1(-np.maximum(pauses, 1) / self.crossing_seconds)
 
     def log_chances(self, pauses: np.ndarray, zone_count: int) -> np.ndarray:
-        """For each pause, those of staying, of going next door, and of turning up in any one zone."""
+        """For each pause, those of staying, of going next door, and of turning up in any zone."""
         had_time = self.had_time(pauses)
         moves = self.move_share * had_time
         return _exact_log([1 - moves, moves, moves * had_time * self.unseen_crossing / zone_count])
@@ -126,7 +135,8 @@ def smooth_tracks(
         names = F.transform(without_repeats(states), lambda state: F.get(listed, state))
         return F.when(F.size(states) > 0, path_piece(names))
 
-    overruled = F.filter(F.zip_with("raw", "likeliest", lambda a, b: a != b), lambda differs: differs)
+    steps = F.arrays_zip("raw", "likeliest")
+    overruled = F.filter(steps, lambda step: step["raw"] != step["likeliest"])
     pieces = _decode_blocks(blocks, plan, model).withColumns(
         {
             "steps": F.size("raw"),
@@ -231,12 +241,14 @@ def _fit_move_share(blocks: DataFrame, plan: FloorPlan, model: WalkModel) -> flo
             here, there = fit[first], fit[first + 1]
             stayed = (here * there).sum(axis=1)
             moved = (here[:, plan.sources] * there[:, plan.targets]) @ plan.shares
-            had_time = model.had_time(pauses[first + 1])
-            fits = [np.log(stayed + share * had_time * (moved - stayed)).sum() for share in candidates]
+            gain = model.had_time(pauses[first + 1]) * (moved - stayed)
+            fits = [np.log(stayed + share * gain).sum() for share in candidates]
             yield pa.record_batch({"share": candidates, "fit": fits})
 
     parts = blocks.where(F.col("is_part"))
-    ends = parts.select(*FLOW_KEY, (F.col(BLOCK) + 1).alias(BLOCK), F.slice("track", -1, 1).alias("end"))
+    ends = parts.select(
+        *FLOW_KEY, (F.col(BLOCK) + 1).alias(BLOCK), F.slice("track", -1, 1).alias("end")
+    )
     seams = parts.join(ends, _BLOCK_KEY).select(F.concat("end", F.slice("track", 1, 1)))
     best = (
         blocks.select("track")
@@ -266,10 +278,10 @@ def _decode_blocks(blocks: DataFrame, plan: FloorPlan, model: WalkModel) -> Data
         "last_zone": F.lit(None).cast("int"),
     }
     first_round = materialize(decoded(blocks.withColumns(unknown)), "decoded")
-    parts = first_round.where(F.col("is_part"))
+    parts, block = first_round.where(F.col("is_part")), F.col(BLOCK)
     while True:
-        earlier = parts.select(*FLOW_KEY, F.col(BLOCK) + 1, "end_scores").toDF(*_BLOCK_KEY, "scores")
-        later = parts.select(*FLOW_KEY, F.col(BLOCK) - 1, "came_from").toDF(*_BLOCK_KEY, "zone")
+        earlier = parts.select(*FLOW_KEY, block + 1, "end_scores").toDF(*_BLOCK_KEY, "scores")
+        later = parts.select(*FLOW_KEY, block - 1, "came_from").toDF(*_BLOCK_KEY, "zone")
         same_start = F.col("start_scores").eqNullSafe(F.col("scores"))
         outdated = materialize(
             parts.join(earlier, _BLOCK_KEY, "left")
@@ -305,7 +317,9 @@ def _viterbi(
     stay, next_door, anywhere = model.log_chances(pauses, plan.zone_count)[:, :, None]
     lengths = tracks.value_lengths().to_numpy()
     offsets = np.append(0, np.cumsum(lengths))
-    entered, first_doors, door_counts = np.unique(plan.targets, return_index=True, return_counts=True)
+    entered, first_doors, door_counts = np.unique(
+        plan.targets, return_index=True, return_counts=True
+    )
 
     continues = start_scores.is_valid().to_numpy(zero_copy_only=False)
     scores = np.zeros((len(tracks), plan.zone_count))
@@ -317,13 +331,16 @@ def _viterbi(
         stayed = before + stay[events]
         turned_up = before.max(axis=1, keepdims=True) + anywhere[events]
         best = np.maximum(stayed, turned_up)
-        origin = np.where(best == stayed, np.arange(plan.zone_count), before.argmax(axis=1)[:, None])
+        origin = np.where(
+            best == stayed, np.arange(plan.zone_count), before.argmax(axis=1)[:, None]
+        )
         if len(entered):
             by_door = before[:, plan.sources] + door_chances + next_door[events]
             walked = np.maximum.reduceat(by_door, first_doors, axis=1)
             best_doors = np.where(by_door == walked.repeat(door_counts, axis=1), plan.sources, -1)
             walked_from = np.maximum.reduceat(best_doors, first_doors, axis=1)
-            origin[:, entered] = np.where(walked > best[:, entered], walked_from, origin[:, entered])
+            is_better = walked > best[:, entered]
+            origin[:, entered] = np.where(is_better, walked_from, origin[:, entered])
             best[:, entered] = np.maximum(best[:, entered], walked)
         if step == 0:
             best[~continues[running]] = 0
@@ -347,3 +364,17 @@ def _viterbi(
         "came_from": pa.array(zone),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+# The jobs, each on a folder of tables.
+
+
+def smooth_zone_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit's likeliest true way through the building."""
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    samples = spark.read.schema(ZONE_SAMPLES).parquet(f"{data_dir}/zone_samples.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    links = spark.read.schema(ZONE_LINKS).parquet(f"{data_dir}/zone_links.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    events = flow_events(materialize(person_events(lines), "events")).rows
+    return smooth_tracks(events, valid_samples(samples, zones), zones, links)

@@ -1,108 +1,448 @@
-"""How the building is used, from the archive of visits."""
+"""How the building is used: length of stay, congestion and people."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from roamtrace.config import INSIDE, OUTSIDE
+from roamtrace.functions.paths import split_path
+from roamtrace.functions.times import (
+    as_seconds,
+    micros,
+    micros_between,
+    monday_of,
+    round_hundredths,
+    start_of_hour,
+    sum_micros,
+)
+from roamtrace.operators.timeline import exact_median
+from roamtrace.queries.movement import (
+    mean_length_by_last_zone,
+    route_table,
+    with_labels,
+    zone_passes,
+)
+from roamtrace.schemas import FLOW_ARCHIVE, ZONES
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize, scratch_folder
 
-from pyspark.sql import DataFrame, SparkSession
+# How long visits last.
 
-from roamtrace.analytics import archive as stored_flows
-from roamtrace.analytics import congestion, durations, occupancy, people, routes
-from roamtrace.queries.inputs import archive, output_or_scratch, zones
-from roamtrace.storage.outputs import OutputFolder
-from roamtrace.storage.scratch import materialize
+# The report's buckets of length of stay, each with the number of seconds at which it begins.
+DURATION_BUCKETS = (("0~5분", 0), ("5~15분", 300), ("15~30분", 900), ("30분 이상", 1800))
+
+
+def flow_micros() -> Column:
+    """A visit's exact length. The stored `duration` text loses whole days, so it is never used."""
+    return micros_between("start_time", "end_time")
+
+
+def bucket_aggregate() -> Column:
+    """`buckets`: the `bucket_no`, `bucket` and count `n` of a group's visits, empty ones too."""
+    reaching = [F.count_if(flow_micros() >= micros(start)) for _, start in DURATION_BUCKETS]
+    beyond = [*reaching[1:], F.lit(0)]
+    buckets = [
+        F.struct(
+            F.lit(index + 1).alias("bucket_no"),
+            F.lit(name).alias("bucket"),
+            (reaching[index] - beyond[index]).alias("n"),
+        )
+        for index, (name, _) in enumerate(DURATION_BUCKETS)
+    ]
+    return F.array(*buckets).alias("buckets")
+
+
+def total_aggregates() -> list[Column]:
+    """`avg_duration`, `max_duration` and `flow_count` of a group of visits."""
+    mean = F.try_divide(as_seconds(sum_micros(flow_micros())), F.count(flow_micros()))
+    return [
+        round_hundredths(mean).alias("avg_duration"),
+        round_hundredths(as_seconds(F.max(flow_micros()))).alias("max_duration"),
+        F.count("*").alias("flow_count"),
+    ]
 
 
-def flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visit's exact length, start hour and date, and its path as codes and labels."""
-    return stored_flows.flow_features(archive(spark, data_dir), zones(spark, data_dir)).select(
-        "flow", "week_start", "duration_seconds", "start_hour", "start_date", "codes", "labels"
+def duration_quantiles(
+    flows: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2_000
+) -> DataFrame:
+    """Estimated percentiles of visit length by last zone, within 1/`accuracy` of the true rank.
+
+    A disconnect that comes a day late stretches a visit, which moves these far less than a mean.
+    """
+    fractions = [percentile / 100 for percentile in percentiles]
+    return (
+        flows.where(F.isnotnull("zone_flow"))
+        .groupBy(F.element_at(split_path("zone_flow"), -1).alias("zone"))
+        .agg(
+            F.count("*").alias("flows"),
+            F.percentile_approx(as_seconds(flow_micros()), fractions, accuracy).alias("seconds"),
+        )
+        .withColumn("percentile", F.lit(list(percentiles)))
+        .select("zone", "flows", F.inline(F.arrays_zip("percentile", "seconds")))
+        .select("zone", "percentile", "flows", "seconds")
     )
 
 
+# How busy the zones are over time.
+#
+# Congestion here counts *passes*: every code of a path, under the time at which its visit starts.
+# For the number of people really present, see `occupancy`.
+
+_HOURS_PER_WEEK = 168
+
+
+def passes_by_hour_of_day(flows: DataFrame) -> DataFrame:
+    """`zone`, `start_hour` and the number of passes `n`, with all dates pooled."""
+    passes = zone_passes(flows, F.hour("start_time").alias("start_hour"))
+    return passes.groupBy("zone", "start_hour").agg(F.count("*").alias("n"))
+
+
+def zone_hour_matrix(hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """`passes_by_hour_of_day` with a zero for every other pair of a zone and an hour in it."""
+    hours = hourly.agg(F.collect_set("start_hour")).scalar()
+    by_zone = hourly.groupBy("zone").agg(
+        F.map_from_entries(F.collect_list(F.struct("start_hour", "n"))).alias("counts")
+    )
+    count = F.coalesce(F.try_element_at("counts", "start_hour"), F.lit(0))
+    return (
+        with_labels(by_zone, zones)
+        .withColumn("hours", hours)
+        .withColumn("start_hour", F.explode("hours"))
+        .select("zone", "label", "start_hour", count.alias("n"))
+    )
+
+
+def zone_peaks(hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's busiest hour in `passes_by_hour_of_day`; a tie gives the earliest."""
+    peaks = hourly.groupBy("zone").agg(
+        F.max("n").alias("peak_count"),
+        F.max_by("start_hour", F.struct("n", -F.col("start_hour"))).alias("peak_hour"),
+    )
+    return with_labels(peaks, zones).select("zone", "label", "peak_count", "peak_hour")
+
+
+def compare_weeks(archive: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every listed zone's passes and people in every stored week, beside the week before."""
+    weeks = archive.select("week_start").distinct().agg(F.collect_list("week_start")).scalar()
+    grid = zones.select("zone", weeks.alias("weeks")).select(
+        "zone", F.explode("weeks").alias("week_start")
+    )
+    used = (
+        zone_passes(archive, "week_start", "user_id")
+        .groupBy("zone", "week_start")
+        .agg(F.count("*").alias("passes"), F.count_distinct("user_id").alias("users"))
+    )
+    week_before = Window.partitionBy("zone").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    growth = F.try_divide(F.col("passes") - F.col("previous_passes"), "previous_passes")
+    return (
+        grid.join(used, ["zone", "week_start"], "left")
+        .fillna({"passes": 0, "users": 0})
+        .withColumn("previous_passes", F.sum("passes").over(week_before))
+        .withColumn("growth", growth)
+    )
+
+
+def _passes_with_history(flows: DataFrame, weeks: int) -> DataFrame:
+    """Per `zone` and `hour_start`: its `passes`, and that hour's `earlier_passes` in `weeks`."""
+    hourly = (
+        zone_passes(flows, start_of_hour("start_time").alias("hour_start"))
+        .groupBy("zone", "hour_start")
+        .agg(F.count("*").alias("n"))
+    )
+    later = F.timestamp_add("WEEK", F.col("weeks_later"), "hour_start")
+
+    def passes_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (
+        hourly.withColumn("weeks_later", F.explode(F.lit(list(range(weeks + 1)))))
+        .groupBy("zone", later.alias("hour_start"))
+        .agg(
+            passes_if(F.col("weeks_later") == 0).alias("passes"),
+            passes_if(F.col("weeks_later") > 0).alias("earlier_passes"),
+        )
+    )
+
+
+def find_anomalies(flows: DataFrame, weeks: int = 4, min_score: float = 3) -> DataFrame:
+    """The hours in which a zone was far busier than at that hour of the preceding weeks.
+
+    The score is the excess in standard deviations of a Poisson count, damped for quiet hours. Only
+    dates with a full history are judged.
+    """
+    first_date = flows.agg(F.to_date(F.min("start_time"))).scalar()
+    score = (F.col("passes") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1)
+    return (
+        _passes_with_history(flows, weeks)
+        .where(F.datediff(F.to_date("hour_start"), first_date) >= 7 * weeks)
+        .withColumn("baseline", F.col("earlier_passes") / weeks)
+        .select("zone", "hour_start", "passes", "baseline", score.alias("score"))
+        .where(F.col("score") >= min_score)
+    )
+
+
+def forecast_load(
+    flows: DataFrame, zones: DataFrame, first_day: dt.date, weeks: int = 4
+) -> DataFrame:
+    """Each zone's `forecast` and `actual` passes for every hour of the week from `first_day`.
+
+    Use of a building repeats weekly, so the forecast is the mean of the same hour over the last
+    `weeks` weeks, which `flows` should cover. It never sees the week that it is for.
+    """
+    midnight = F.lit(first_day).cast("timestamp_ntz")
+    since, until = (F.timestamp_add("WEEK", F.lit(count), midnight) for count in (-weeks, 1))
+    recent = flows.where((F.col("start_time") >= since) & (F.col("start_time") < until))
+
+    hours = F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))
+    grid = zones.select("zone", F.explode(hours).alias("hour")).select(
+        "zone", F.timestamp_add("HOUR", F.col("hour"), midnight).alias("hour_start")
+    )
+    return (
+        grid.join(_passes_with_history(recent, weeks), ["zone", "hour_start"], "left")
+        .fillna({"passes": 0, "earlier_passes": 0})
+        .select(
+            "zone",
+            "hour_start",
+            F.col("passes").alias("actual"),
+            (F.col("earlier_passes") / weeks).alias("forecast"),
+        )
+    )
+
+
+# Who visits: head counts, habits and loyalty.
+
+# A sketch of 2**14 registers takes at most 16 KB, and has a standard error of 0.8%.
+_SKETCH_PRECISION = 14
+
+
+def _start_date() -> Column:
+    return F.to_date("start_time").alias("start_date")
+
+
+def count_daily_users(flows: DataFrame) -> DataFrame:
+    """The exact number of people who begin a visit on each date."""
+    return flows.groupBy(_start_date()).agg(F.count_distinct("user_id").alias("users"))
+
+
+def build_usage_cube(flows: DataFrame) -> DataFrame:
+    """Visits, people and mean stay by user type, weekday (1 is Monday) and hour, with subtotals.
+
+    `rolled_up` adds 4 if the user type is left out, 2 for the weekday and 1 for the hour.
+    """
+    flags = {"user_type": 4, "weekday": 2, "start_hour": 1}
+    sums = [F.sum(name).alias(name) for name in ("flows", "total_micros")]
+    per_user = flows.groupBy(
+        "user_id",
+        "user_type",
+        (F.weekday(F.to_date("start_time")) + 1).alias("weekday"),
+        F.hour("start_time").alias("start_hour"),
+    ).agg(F.count("*").alias("flows"), sum_micros(flow_micros()).alias("total_micros"))
+    kept_dimensions = {
+        name: F.when(F.col("rolled_up").bitwiseAND(flag) == 0, F.col(name))
+        for name, flag in flags.items()
+    }
+    # A cube with a distinct count would shuffle every row eight times. Each person's few cells are
+    # rolled up where they lie instead, after which people can simply be counted.
+    return (
+        per_user.repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns(kept_dimensions)
+        .groupBy("user_id", "rolled_up", *flags)
+        .agg(*sums)
+        .groupBy("rolled_up", *flags)
+        .agg(*sums, F.count("*").alias("users"))
+        .withColumn("avg_seconds", as_seconds("total_micros") / F.col("flows"))
+        .drop("total_micros")
+    )
+
+
+def count_passers_by(flows: DataFrame) -> DataFrame:
+    """Per date and user type, how many of the visits that came near an entrance went in."""
+    inside, outside = (
+        F.coalesce(F.col("inout_flow").contains(side), F.lit(False)) for side in (INSIDE, OUTSIDE)
+    )
+    counts = flows.groupBy(_start_date(), "user_type").agg(
+        F.count_if(outside & ~inside).alias("outside_only"),
+        F.count_if(inside & ~outside).alias("inside_only"),
+        F.count_if(inside & outside).alias("both_sides"),
+        F.count_if(~inside & ~outside).alias("undetermined"),
+    )
+    came_near = F.col("both_sides") + F.col("outside_only")
+    return counts.withColumn("entering_share", F.try_divide("both_sides", came_near))
+
+
+def retention_by_cohort(flows: DataFrame) -> DataFrame:
+    """For the people first seen in each week, how many come back in each later week."""
+    active_weeks = (
+        flows.select("user_id", monday_of(F.to_date("start_time")).alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    )
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    return (
+        active_weeks.groupBy("cohort_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("users"))
+        .withColumn("cohort_size", F.max("users").over(Window.partitionBy("cohort_week")))
+        .withColumn("retention", F.col("users") / F.col("cohort_size"))
+    )
+
+
+def profile_users(flows: DataFrame) -> DataFrame:
+    """Each person's habits: how often, how regularly, how long and where they visit."""
+    days = flows.groupBy("user_id", _start_date()).agg(F.count("*").alias("flows"))
+    # Consecutive dates are all equally far from their position among the person's dates.
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy("start_date"))
+    regularity = (
+        days.withColumn("streak", F.unix_date("start_date") - position)
+        .groupBy("user_id", "streak")
+        .agg(F.sum("flows").alias("flows"), F.count("*").alias("days"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("flows").alias("flows"),
+            F.sum("days").alias("active_days"),
+            F.max("days").alias("longest_streak"),
+        )
+    )
+    lengths = flows.select("user_id", as_seconds(flow_micros()).alias("seconds"))
+    favourites = (
+        zone_passes(flows, "user_id")
+        .groupBy("user_id", "zone")
+        .agg(F.count("*").alias("n"))
+        .groupBy("user_id")
+        .agg(F.min_by("zone", F.struct(-F.col("n"), "zone")).alias("favourite_zone"))
+    )
+    medians = exact_median(lengths, ["user_id"], "seconds", "median_seconds")
+    return regularity.join(medians, "user_id", "left").join(favourites, "user_id", "left")
+
+
+def daily_user_sketches(flows: DataFrame, zones: DataFrame) -> DataFrame:
+    """One HyperLogLog `sketch` of the people per listed `zone` and `start_date`."""
+    # Hashing first makes the empty user id count, which the sketch would otherwise ignore.
+    passes = zone_passes(flows, _start_date(), F.xxhash64("user_id").alias("user"))
+    return (
+        passes.join(zones, "zone", "left_semi")
+        .groupBy("zone", "start_date")
+        .agg(F.hll_sketch_agg("user", _SKETCH_PRECISION).alias("sketch"))
+    )
+
+
+def users_per_period(sketches: DataFrame) -> DataFrame:
+    """Estimated people per zone and day, week and month, from `daily_user_sketches` alone."""
+    starts = F.array("start_date", monday_of("start_date"), F.trunc("start_date", "month"))
+    period_starts = F.map_from_arrays(F.lit(["day", "week", "month"]), starts)
+    return (
+        sketches.select("zone", "sketch", F.explode(period_starts).alias("period", "period_start"))
+        .groupBy("zone", "period", "period_start")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"))
+    )
+
+
+# The jobs, each on a folder of tables.
+
+
 def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits in four buckets of length of stay."""
-    return durations.duration_distribution(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return archive.agg(bucket_aggregate()).select(F.inline("buckets"))
 
 
 def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of visits, with their mean and longest length."""
-    return durations.flow_totals(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return archive.agg(*total_aggregates())
 
 
 def zone_avg_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean length of whole visits by the zone in which they end."""
-    paths = routes.route_table(archive(spark, data_dir))
-    return routes.zone_avg_duration(paths, zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    paths = route_table(archive)
+    return mean_length_by_last_zone(paths, zones)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and long visit lengths by last zone."""
-    return durations.duration_quantiles(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return duration_quantiles(archive)
 
 
 def zone_hour_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The congestion matrix: passes per zone and hour of the day."""
-    hourly = congestion.passes_by_hour_of_day(archive(spark, data_dir))
-    return congestion.zone_hour_matrix(materialize(hourly, "hourly"), zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    hourly = passes_by_hour_of_day(archive)
+    return zone_hour_matrix(materialize(hourly, "hourly"), zones)
 
 
 def zone_peak_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's busiest hour of the day."""
-    hourly = congestion.passes_by_hour_of_day(archive(spark, data_dir))
-    return congestion.zone_peaks(hourly, zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    hourly = passes_by_hour_of_day(archive)
+    return zone_peaks(hourly, zones)
 
 
 def weekly_zone_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's use compared with the week before."""
-    return congestion.weekly_zone_trend(archive(spark, data_dir), zones(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return compare_weeks(archive, zones)
 
 
 def congestion_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a zone was far busier than usual."""
-    return congestion.congestion_anomalies(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return find_anomalies(archive)
 
 
 def zone_load_forecast(
     spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 2, 26)
 ) -> DataFrame:
     """A week's hourly congestion as forecast from earlier weeks, beside what happened."""
-    flows = archive(spark, data_dir)
-    return congestion.zone_load_forecast(flows, zones(spark, data_dir), first_day)
-
-
-def daily_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most people present at one moment of each day."""
-    return occupancy.daily_peak_occupancy(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    return forecast_load(archive, zones, first_day)
 
 
 def unique_users_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different people visit on each day."""
-    return people.unique_users_by_date(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return count_daily_users(archive)
 
 
 def approx_unique_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated people per zone and day, week and month, from stored daily sketches."""
-    sketches = people.daily_user_sketches(archive(spark, data_dir), zones(spark, data_dir))
-    folder = OutputFolder(spark, output_or_scratch(spark, output))
-    return people.users_per_period(folder.replace("daily_user_sketches", sketches))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
+    output = output or scratch_folder(spark, "output")
+    sketches = daily_user_sketches(archive, zones)
+    folder = OutputFolder(spark, output)
+    return users_per_period(folder.replace("daily_user_sketches", sketches))
 
 
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, people and mean stay by user type, weekday and hour, with all subtotals."""
-    return people.usage_cube(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return build_usage_cube(archive)
 
 
 def passer_by_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the people who come near the entrances go in."""
-    return people.passer_by_share(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return count_passers_by(archive)
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of people, and how many of them come back."""
-    return people.user_retention(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return retention_by_cohort(archive)
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's visiting habits."""
-    return people.user_profiles(archive(spark, data_dir))
+    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
+    return profile_users(archive)

@@ -1,43 +1,125 @@
-"""Each stage from raw log lines to visits, and the stays within them."""
+"""From raw log lines to visits: each stage on its own, and the whole way from each source."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roamtrace.analytics import occupancy
 from roamtrace.config import ANONYMOUS, DEFAULT_RULES, SiteRules
 from roamtrace.functions import fields
-from roamtrace.jobs.flow_tables import write_flows
-from roamtrace.operators.timeline import Timeline
-from roamtrace.plans import events, flows, sessions, stays
-from roamtrace.plans.sessions import flow_name
-from roamtrace.queries.inputs import output_or_scratch, site_lines, zone_lookup, zones
-from roamtrace.storage.scratch import materialize
+from roamtrace.plans.events import (
+    ZoneLookup,
+    ZoneModel,
+    device_owners,
+    number_events,
+    parse_lines,
+    person_events,
+    with_order_key,
+)
+from roamtrace.plans.flows import (
+    clean_events,
+    flow_events,
+    flow_name,
+    kept_associations,
+    mark_kept_associations,
+    mark_spikes,
+    sessionize,
+    summarize_flows,
+)
+from roamtrace.schemas import ACCESS_POINTS, LOG_LINES
+from roamtrace.sources.saved_logs import (
+    export_lines,
+    files_without_lines,
+    page_entries,
+    unreadable_pages,
+)
+from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
+
+# Building a table of visits from each kind of log source.
+
+
+def write_flows(
+    lines: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """Write the visits in `lines` to `<output>/flows`, and return them."""
+    with scratch_scope():
+        flows = summarize_flows(lines, model, rules)
+        return OutputFolder(lines.sparkSession, output).replace("flows", flows)
+
+
+def flows_from_text(
+    text: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """`write_flows` for a single column of raw lines, such as plain syslog files."""
+    with scratch_scope():
+        lines = with_order_key(text.toDF("line"), F.xxhash64("line"))
+        return write_flows(lines, model, output, rules)
+
+
+def read_saved_pages(pages: DataFrame, output: str) -> DataFrame:
+    """The entries of saved responses; pages that cannot be read go to `unreadable_pages`."""
+    folder = OutputFolder(pages.sparkSession, output)
+    folder.replace("unreadable_pages", unreadable_pages(pages))
+    return page_entries(pages)
+
+
+def flows_from_saved_pages(
+    pages: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """`write_flows` for saved responses. An entry that several pages hold counts once."""
+    entries = (
+        read_saved_pages(pages, output).where(F.col("job") == rules.job)
+        .where(F.isnotnull("ingest_ns") & F.isnotnull("line"))
+        .select("ingest_ns", "host", "line")
+        .distinct()
+    )
+    with scratch_scope():
+        return write_flows(with_order_key(entries, "ingest_ns", "line"), model, output, rules)
+
 
+def read_exports(files: DataFrame, output: str) -> DataFrame:
+    """The lines of exported CSV files; files that have none are listed in `skipped_files`."""
+    folder = OutputFolder(files.sparkSession, output)
+    folder.replace("skipped_files", files_without_lines(files))
+    return export_lines(files)
 
-def _stored_events(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """The columns of `person_events` that flows are formed from, and `extra` ones."""
-    found = events.person_events(site_lines(spark, data_dir))
-    return materialize(found.select("seq", "user_id", "local_time", "event_type", *extra), "events")
 
+def flows_from_exports(
+    files: DataFrame, model: ZoneModel, output: str, rules: SiteRules = DEFAULT_RULES
+) -> DataFrame:
+    """`write_flows` for exported CSV files, all taken together as one log."""
+    # A file is read by a single task, but its lines need not be parsed there.
+    lines = read_exports(files, output).hint("rebalance")
+    with scratch_scope():
+        return write_flows(with_order_key(lines, "line"), model, output, rules)
+
+
+# The jobs, each on a folder of tables.
 
-def _located(spark: SparkSession, data_dir: str) -> Timeline:
-    return flows.located_events(site_lines(spark, data_dir), zone_lookup(spark, data_dir))
+# The columns of `person_events` that flows are formed from.
+_FORMING = ("seq", "user_id", "local_time", "event_type")
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight typed fields of each raw access point line."""
-    return events.parse_lines(site_lines(spark, data_dir).select("seq", "line")).drop("line")
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return parse_lines(lines.select("seq", "line")).drop("line")
 
 
 def device_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person who last logged in on each device."""
-    return events.device_owners(site_lines(spark, data_dir))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return device_owners(lines)
 
 
 def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete events with enough signal, resolved to people and numbered per person."""
-    numbered = events.number_events(events.person_events(site_lines(spark, data_dir)))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    numbered = number_events(person_events(lines))
     return numbered.select(
         "seq",
         "user_id",
@@ -52,47 +134,65 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_inout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each line was heard from inside or outside the building."""
-    lines = site_lines(spark, data_dir).select("seq", "line")
-    readings = events.parse_lines(lines, only=fields.READING).drop("line")
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    readings = parse_lines(lines.select("seq", "line"), only=fields.READING).drop("line")
     return readings.withColumn("inout", fields.inout(DEFAULT_RULES))
 
 
 def debounce_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every association, and whether it is kept or is a retry of the one before."""
-    marked = sessions.mark_kept_associations(_stored_events(spark, data_dir))
-    return marked.select("seq", "user_id", "local_time", "kept")
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    events = materialize(person_events(lines).select(*_FORMING), "events")
+    return mark_kept_associations(events).select("seq", "user_id", "local_time", "kept")
 
 
 def sessionize_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept associations, grouped into each person's numbered visits."""
-    numbered = sessions.sessionize(sessions.kept_associations(_stored_events(spark, data_dir)))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    events = materialize(person_events(lines).select(*_FORMING), "events")
+    numbered = sessionize(kept_associations(events))
     return numbered.rows.select("seq", "user_id", "local_time", "flow_no", flow_name())
 
 
 def attach_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with the visit that they belong to, and the association that ties them to it."""
-    attached = sessions.flow_events(_stored_events(spark, data_dir)).rows
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    events = materialize(person_events(lines).select(*_FORMING), "events")
+    attached = flow_events(events).rows
     return attached.select("seq", "user_id", "local_time", "event_type", flow_name(), "anchor_time")
 
 
 def flag_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-event jumps to another access point, band or device within a visit."""
-    stored = _stored_events(spark, data_dir, "ap_name", "band", "client_mac")
-    flagged = sessions.flag_spikes(sessions.flow_events(stored)).rows
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    events = person_events(lines).select(*_FORMING, "ap_name", "band", "client_mac")
+    flagged = mark_spikes(flow_events(materialize(events, "events"))).rows
     return flagged.select("seq", flow_name(), "ap_spike", "band_spike", "device_switch", "removed")
 
 
 def located_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean event table: every event that is no noise, with its person, visit and zone."""
-    return _located(spark, data_dir).rows.select(
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    return clean_events(lines, ZoneLookup(access_points)).rows.select(
         "seq", "user_id", flow_name(), "user_type", "local_time", "ap_name", "inout", "zone"
     )
 
 
 def flow_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per visit, with its person, times, zone path and inside/outside path."""
-    lines, model = site_lines(spark, data_dir), zone_lookup(spark, data_dir)
-    return write_flows(lines, model, output_or_scratch(spark, output))
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
+    output = output or scratch_folder(spark, "output")
+    model = ZoneLookup(access_points)
+    return write_flows(lines, model, output)
 
 
 def guarded_flow_summary(
@@ -102,25 +202,8 @@ def guarded_flow_summary(
     attach_limit_seconds: float | None = 3_600,
 ) -> DataFrame:
     """Visits that neither merge the users of a shared account nor stretch to stale disconnects."""
+    log = spark.read.schema(LOG_LINES).parquet(f"{data_dir}/syslog_lines.parquet")
+    access_points = spark.read.schema(ACCESS_POINTS).parquet(f"{data_dir}/access_points.parquet")
+    lines = log.where(F.col("job") == DEFAULT_RULES.job)
     rules = SiteRules(ignored_accounts=ignored_accounts, attach_limit_seconds=attach_limit_seconds)
-    return flows.flow_summary(site_lines(spark, data_dir), zone_lookup(spark, data_dir), rules)
-
-
-def zone_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visit cut into stays in single zones."""
-    return stays.zone_stays(_located(spark, data_dir))
-
-
-def short_stay_free_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visit paths without the zones that were only brushed."""
-    return stays.paths_without_short_stays(_located(spark, data_dir))
-
-
-def zone_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People present in each zone per quarter hour."""
-    return occupancy.zone_occupancy(zone_stays(spark, data_dir))
-
-
-def underused_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each zone is really used, and which are used little."""
-    return occupancy.zone_usage(zone_stays(spark, data_dir), zones(spark, data_dir))
+    return summarize_flows(lines, ZoneLookup(access_points), rules)

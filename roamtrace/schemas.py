@@ -19,16 +19,27 @@ ZONE_SAMPLES = "sample_id bigint, zone string, ap_name string, band int, rssi do
 
 DEVICE_REGISTRY = "client_mac string, user_id string, seen_at timestamp_ntz"
 
+LOG_PAGES = "page_id bigint, body string"
+
+LOG_EXPORTS = "file_id bigint, file_name string, content string"
+
+ACCESS_POINTS = "ap_name string, inside_zone string, outside_zone string"
+
+ZONES = "zone string, label string, entrance_group string"
+
+ZONE_LINKS = "from_zone string, to_zone string"
+
+# A folder of tables holds each of these as `<name>.parquet`.
 TABLES = {
     "syslog_lines": LOG_LINES,
-    "log_pages": "page_id bigint, body string",
-    "log_exports": "file_id bigint, file_name string, content string",
+    "log_pages": LOG_PAGES,
+    "log_exports": LOG_EXPORTS,
     "flow_archive": FLOW_ARCHIVE,
     "zone_samples": ZONE_SAMPLES,
     "device_registry": DEVICE_REGISTRY,
-    "access_points": "ap_name string, inside_zone string, outside_zone string",
-    "zones": "zone string, label string, entrance_group string",
-    "zone_links": "from_zone string, to_zone string",
+    "access_points": ACCESS_POINTS,
+    "zones": ZONES,
+    "zone_links": ZONE_LINKS,
 }
 
 

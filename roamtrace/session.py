@@ -1,9 +1,14 @@
-"""The Spark session that the jobs run in, and its shared folder."""
+"""The session's recommended settings, its shared folder, and running jobs side by side."""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from roamtrace.storage.files import Location
@@ -23,11 +28,6 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "roamtrace") -> SparkSession:
-    """Get a session. Master, sizing and `spark.checkpoint.dir` come from Spark's configuration."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
-
-
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
@@ -43,3 +43,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
     own.discard_at_exit()
     context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
+
+
+T = TypeVar("T")
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T], at_once: int = 4) -> list[T]:
+    """The results of all `steps`. Each keeps the caller's job group and scratch scope."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+        return [step.result() for step in running]

@@ -7,6 +7,7 @@ Spark then repeats from the start, so a scan is either whole or an error.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import urllib.parse
 import urllib.request
@@ -16,10 +17,55 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamtrace.sources.tables import StoreRange
+from roamtrace.config import DEFAULT_RULES, DEFAULT_ZONES, SiteRules
+from roamtrace.functions.times import store_ns
+
+# Parquet tables, read with their declared schemas.
+
+
+def default_zones(spark: SparkSession) -> DataFrame:
+    """The `zones` table of the default building."""
+    # Made from Arrow, the table has a known size, so Spark broadcasts it.
+    columns = [pa.array(values) for values in zip(*DEFAULT_ZONES, strict=True)]
+    return spark.createDataFrame(pa.table(columns, ["zone", "label", "entrance_group"]))
+
+
+def stored_between(start_ns: int | None, end_ns: int | None) -> Column:
+    """A half-open filter on `ingest_ns` that Spark pushes down to the scan; None is no bound."""
+    after_start = F.lit(True) if start_ns is None else F.col("ingest_ns") >= start_ns
+    before_end = F.lit(True) if end_ns is None else F.col("ingest_ns") < end_ns
+    return after_start & before_end
+
+
+@dataclass(frozen=True)
+class StoreRange:
+    """Store times from `start_ns` up to, not including, `end_ns`."""
+
+    start_ns: int
+    end_ns: int
+
+    @classmethod
+    def of_days(cls, first: dt.date, days: int, rules: SiteRules = DEFAULT_RULES) -> StoreRange:
+        """Whole local days, beginning with `first`."""
+        midnight = dt.datetime.combine(first, dt.time())
+        return cls(store_ns(midnight, rules), store_ns(midnight + dt.timedelta(days), rules))
+
+    @classmethod
+    def before(
+        cls, as_of: dt.datetime, days: int = 7, rules: SiteRules = DEFAULT_RULES
+    ) -> StoreRange:
+        """The whole local days before the day of `as_of`, a zoned time or else a local one."""
+        if as_of.tzinfo is not None:
+            as_of = as_of.astimezone(dt.timezone(dt.timedelta(hours=rules.utc_offset_hours)))
+        return cls.of_days(as_of.date() - dt.timedelta(days), days, rules)
+
+    @property
+    def condition(self) -> Column:
+        return stored_between(self.start_ns, self.end_ns)
+
 
 ENTRIES = "seq bigint, ingest_ns bigint, host string, line string"
 _ARROW_ENTRIES = pa.schema(

@@ -1,19 +1,26 @@
-"""A job's output folder: plain Parquet tables that a rerun replaces.
-
-Spark's `overwrite` mode deletes the old data before the new exists. Here the new data is written in
-full first, and what it replaces is kept; see `Location.replace_with`.
-"""
+"""A job's output: tables that a rerun replaces, and state that grows from run to run."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamtrace.storage.files import Location
+from roamtrace.storage.scratch import materialize
+
+# A job's output folder: plain Parquet tables that a rerun replaces.
+#
+# Spark's `overwrite` mode deletes the old data before the new exists. Here the new data is written
+# in full first, and what it replaces is kept; see `Location.replace_with`.
 
 
 @dataclass(frozen=True)
@@ -73,3 +80,118 @@ class OutputFolder:
         finally:
             draft.discard()
         return [name.removeprefix(f"{column}=") for name in partitions]
+
+
+# Data that is rebuilt from its own previous state, and must stay readable if a run stops.
+#
+# Each state is written to a numbered folder of its own, and counts only once a small commit file
+# has been put there. Readers take the newest committed folder. One job writes at a time.
+
+_PREFIX = "snapshot-"
+_COMMIT_FILE = "_COMMITTED.json"
+
+
+@dataclass(frozen=True)
+class Snapshot(OutputFolder):
+    """One state: a folder of tables, and the notes that are committed together with them."""
+
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """The succession of states under one root folder."""
+
+    spark: SparkSession
+    root: str
+
+    def _names(self) -> list[str]:
+        names = Location(self.spark, self.root).child_names()
+        return [name for name in names if name.startswith(_PREFIX)]
+
+    def current(self) -> Snapshot | None:
+        """The newest committed state, if there is one."""
+        for name in reversed(self._names()):
+            folder = Location(self.spark, self.root) / name
+            if (folder / _COMMIT_FILE).exists():
+                notes = json.loads((folder / _COMMIT_FILE).read_text())
+                return Snapshot(self.spark, folder.path, notes)
+        return None
+
+    @contextmanager
+    def publish(self, **notes: Any) -> Iterator[Snapshot]:
+        """Yield an empty snapshot to fill, which becomes current if the block succeeds.
+
+        The state that it supersedes stays for those still reading it. Older states are discarded
+        if this run wrote them; what earlier runs left is up to the site's retention policy.
+        """
+        root = Location(self.spark, self.root)
+        earlier = self._names()
+        number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
+        folder = root.unique_child(f"{_PREFIX}{number:010d}")
+        draft = Snapshot(self.spark, folder.path, notes)
+        try:
+            yield draft
+        except BaseException:
+            folder.discard()
+            raise
+        (folder / _COMMIT_FILE).write_text(json.dumps(draft.notes, ensure_ascii=False))
+        for name in earlier[:-1]:
+            (root / name).discard()
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table in which the rows of some keys are replaced without rewriting those of the others.
+
+    Each change is a *layer*: a folder with the changed keys and their new rows. A version of the
+    table is the list of its layers' names, which a snapshot keeps in its notes. When there are
+    `max_layers`, the next change merges them into one.
+    """
+
+    root: Location
+    key: str
+    schema: str
+    max_layers: int = 16
+
+    def read(self, layers: Sequence[str]) -> DataFrame:
+        """For each key, the rows of the last layer that changed it."""
+        spark = self.root.spark
+        if not layers:
+            return spark.createDataFrame([], self.schema)
+        folders = [(self.root / name).path for name in layers]
+        parts = [spark.read.schema(self.schema).parquet(f"{folder}/rows") for folder in folders]
+        if len(layers) == 1:
+            return parts[0]
+        key_reader = spark.read.schema(parts[0].select(self.key).schema)
+        changes = [
+            key_reader.parquet(f"{folder}/keys").withColumn("_changed", F.lit(number))
+            for number, folder in enumerate(folders[1:], start=1)
+        ]
+        last_changes = reduce(DataFrame.union, changes).groupBy(self.key).agg(
+            F.max("_changed").alias("_changed")
+        )
+        numbered = [part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts)]
+        return (
+            reduce(DataFrame.union, numbered)
+            .join(materialize(last_changes, "changes"), self.key, "left")
+            .where(F.col("_layer") == F.coalesce("_changed", F.lit(0)))
+            .select(*parts[0].columns)
+        )
+
+    def replace_keys(self, layers: Sequence[str], keys: DataFrame, rows: DataFrame) -> list[str]:
+        """Write the version in which `rows` are all that `keys` have, and return its layers."""
+        layer = self.root.unique_child("layer")
+        if not layers:
+            rows.write.parquet(f"{layer.path}/rows")
+        elif len(layers) < self.max_layers:
+            rows.write.parquet(f"{layer.path}/rows")
+            keys.select(self.key).write.parquet(f"{layer.path}/keys")
+        else:
+            unchanged = self.read(layers).join(keys, self.key, "left_anti")
+            rows.unionByName(unchanged).write.parquet(f"{layer.path}/rows")
+            # The merged layers stay for those still reading them; this run's older ones go.
+            for name in set(self.root.child_names()) - {*layers, layer.name}:
+                (self.root / name).discard()
+            layers = []
+        return [*layers, layer.name]

@@ -2,7 +2,8 @@
 
 A result that several later steps read is written there once as Parquet. Unlike a cache, it
 survives the loss of any executor, later steps read only the columns they need, and Spark knows its
-true size when it decides whether to broadcast it.
+true size when it decides whether to broadcast it. Spark can also split a skewed join with a stored
+table, which it cannot do with the direct result of an aggregate.
 """
 
 from __future__ import annotations

@@ -1,23 +1,109 @@
-"""Live head counts in windows of time.
-
-Each is two chained aggregates: one row per window and person, and then the number of these. That
-makes the count of people exact, and merges a busy account's events before they are shuffled. A
-window is published, and its state dropped, once no on-time event can change it.
-"""
+"""The live jobs that keep their state in Spark's own store: the ingest and the windowed counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace.config import DEFAULT_RULES, INSIDE, SiteRules
 from roamtrace.functions import fields
-from roamtrace.plans.zones import ZoneLookup, locate
+from roamtrace.functions.times import from_micros, micros, store_delay_micros, to_micros
+from roamtrace.plans.events import ZoneLookup, locate, parse_lines
 from roamtrace.storage.outputs import OutputFolder
 from roamtrace.streaming.events import live_events
-from roamtrace.streaming.sinks import append_to_table
-from roamtrace.streaming.watermarks import wall_time, with_event_time
+from roamtrace.streaming.inbox import append_to_table, is_end_of_input
+
+# Event time for the jobs that keep their state in Spark's own windows and aggregates.
+
+# Later than any store time, which is limited to 64 bits of nanoseconds.
+_END_OF_TIME = "TIMESTAMP '9000-01-01 00:00:00Z'"
+
+
+def with_event_time(on_time: DataFrame, stream: DataFrame, rules: SiteRules) -> DataFrame:
+    """Add a watermarked `event_time` to the on-time rows that were derived from `stream`.
+
+    Watermarks need a zoned timestamp, so this is the local wall time read as UTC. One line's clock
+    may be ahead by the allowed delay and the next one's behind by as much, so the watermark trails
+    by twice that and drops no row. At the end of input it jumps ahead, which closes all windows.
+    """
+    end = stream.where(is_end_of_input()).select(F.expr(_END_OF_TIME).alias("event_time"))
+    return (
+        on_time.withColumn("event_time", F.timestamp_micros(to_micros("local_time")))
+        .unionByName(end, allowMissingColumns=True)
+        .withWatermark("event_time", f"{math.ceil(2 * rules.max_delay_seconds) + 1} seconds")
+        .where(F.col("event_time") < F.expr(_END_OF_TIME))
+    )
+
+
+def wall_time(event_time: Column | str) -> Column:
+    """An `event_time`, or the edge of a window over it, as local wall time again."""
+    return from_micros(F.unix_micros(event_time))
+
+
+# Taking log lines in continuously, without resent copies and with ill-timed lines set aside.
+
+
+def start_log_ingest(
+    stream: DataFrame, output: str, rules: SiteRules = DEFAULT_RULES
+) -> list[StreamingQuery]:
+    """Append on-time lines to `<output>/accepted`, and the others to `<output>/set_aside`.
+
+    A line is written once no further copy of it can be on time, with the number of its `repeats`.
+    Until then it is held in the state store, so the state covers only that stretch of the log.
+    Copies are merged before the shuffle, so a flood of one line does not fall on one task.
+    """
+    folder = OutputFolder(stream.sparkSession, output)
+    allowed = micros(rules.max_delay_seconds)
+    outcome = (
+        F.when(F.isnull("local_time"), "no_time")
+        .when(store_delay_micros(rules) > allowed, "late")
+        .when(store_delay_micros(rules) < -allowed, "early")
+    )
+    of_site = stream.where(F.col("job") == rules.job)
+    lines = parse_lines(of_site, rules, only=["local_time"]).withColumns(
+        {"outcome": outcome, "event_date": F.to_date("local_time")}
+    )
+    accepted = (
+        with_event_time(lines.where(F.isnull("outcome")), stream, rules)
+        .groupBy("event_time", "event_date", "line")
+        .agg(
+            F.min_by("seq", "ingest_ns").alias("seq"),
+            F.min("ingest_ns").alias("ingest_ns"),
+            (F.count("*") - 1).alias("repeats"),
+        )
+        .withColumn("local_time", wall_time("event_time"))
+        .drop("event_time")
+    )
+    return [
+        append_to_table(accepted, folder, "accepted", "event_date"),
+        append_to_table(lines.where(F.isnotnull("outcome")), folder, "set_aside"),
+    ]
+
+
+def ingest_outcomes(spark: SparkSession, output: str) -> DataFrame:
+    """The number of lines per `event_date` and `outcome` in what `start_log_ingest` has written."""
+    folder = OutputFolder(spark, output)
+    copies = F.create_map(F.lit("accepted"), F.lit(1), F.lit("repeat"), F.col("repeats"))
+    accepted = folder.read("accepted", "repeats bigint, event_date date").select(
+        "event_date", F.explode(copies).alias("outcome", "n")
+    )
+    set_aside = folder.read("set_aside", "event_date date, outcome string")
+    return (
+        accepted.where(F.col("n") > 0)
+        .unionByName(set_aside.withColumn("n", F.lit(1)))
+        .groupBy("event_date", "outcome")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
+# Live head counts in windows of time.
+#
+# Each is two chained aggregates: one row per window and person, and then the number of these. That
+# makes the count of people exact, and merges a busy account's events before they are shuffled. A
+# window is published, and its state dropped, once no on-time event can change it.
 
 _CONGESTION = "window_start timestamp_ntz, zone string, event_count bigint, users bigint"
 _ACTIVE_USERS = "window_start timestamp_ntz, user_type string, users bigint"

@@ -11,13 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace.config import DEFAULT_RULES, DISASSOCIATION, SiteRules
 from roamtrace.functions.times import micros, store_delay_micros
-from roamtrace.plans.events import resolve_users, usable_events
-from roamtrace.plans.zones import ZoneModel, locate
-from roamtrace.sources.tables import access_point_lines
-from roamtrace.storage.outputs import OutputFolder
+from roamtrace.plans.events import ZoneModel, locate, resolve_users, usable_events
+from roamtrace.storage.outputs import LayeredTable, OutputFolder, Snapshot
 from roamtrace.storage.scratch import materialize
-from roamtrace.storage.snapshots import LayeredTable, Snapshot
-from roamtrace.streaming.sinks import BATCH_NO, fold_batches, for_each_batch, job_state
+from roamtrace.streaming.inbox import BATCH_NO, fold_batches, for_each_batch, job_state
 
 EVENTS = (
     "seq bigint, local_time timestamp_ntz, user_id string, user_type string, event_type string, "
@@ -33,7 +30,7 @@ def live_events(
     log: DataFrame, registry: DataFrame, rules: SiteRules = DEFAULT_RULES, salts: int = 1
 ) -> DataFrame:
     """The usable events of a stream or one of its batches, with their person and `on_time`."""
-    lines = access_point_lines(log, rules).select("seq", "ingest_ns", "line")
+    lines = log.where(F.col("job") == rules.job).select("seq", "ingest_ns", "line")
     on_time = F.abs(store_delay_micros(rules)) <= micros(rules.max_delay_seconds)
     events = usable_events(lines, rules).withColumn("on_time", on_time).drop("ingest_ns")
     return resolve_users(events, registry, salts).drop("named_by")

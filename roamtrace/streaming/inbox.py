@@ -1,4 +1,4 @@
-"""The source of the live jobs: a folder into which log lines are delivered in store order."""
+"""Both ends of the live jobs: the folder that they follow, and writing each batch once."""
 
 from __future__ import annotations
 
@@ -10,12 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roamtrace import schemas
-from roamtrace.operators.skew import shuffle_partitions
+from roamtrace.operators.timeline import shuffle_partitions
 from roamtrace.storage.files import Location
-from roamtrace.storage.scratch import row_group_bytes
+from roamtrace.storage.outputs import OutputFolder, Snapshot, Snapshots
+from roamtrace.storage.scratch import row_group_bytes, scratch_scope
+
+# The source of the live jobs: a folder into which log lines are delivered in store order.
 
 # The `job` of the control row which says that no more lines will come.
 _END_OF_INPUT = "roamtrace:end-of-input"
@@ -52,12 +55,13 @@ class Inbox:
     def deliver(self, name: str, lines: DataFrame, last: bool = False) -> None:
         """Make `lines` appear all at once, unless a delivery of this name is already there."""
         if not (Location(self.spark, self.path) / name).exists():
-            with self._staged(lines.withColumn("delivery", F.lit(0)), 0 if last else None) as staged:
+            numbered = lines.withColumn("delivery", F.lit(0))
+            with self._staged(numbered, 0 if last else None) as staged:
                 self._release(staged / "delivery=0", name)
 
     @contextmanager
     def _staged(self, lines: DataFrame, last: int | None) -> Iterator[Location]:
-        """Write lines to a hidden folder by their `delivery`; that numbered `last` ends the input."""
+        """Write lines to a hidden folder by `delivery`; that numbered `last` ends the input."""
         if last is not None:
             marker = self.spark.range(1, numPartitions=1).select(
                 F.lit(_END_OF_INPUT).alias("job"), F.lit(last).alias("delivery")
@@ -98,7 +102,8 @@ def replay(
 
     names = [f"replay-{number:06d}" for number in range(len(cuts) + 1)]
     delivered = len(set(names) & set(schedule.parent.child_names()))
-    number = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= F.col("ingest_ns")))
+    bounds = F.lit(cuts).cast("array<bigint>")
+    number = F.size(F.filter(bounds, lambda cut: cut <= F.col("ingest_ns")))
     waiting = log.withColumn("delivery", number).where(F.col("delivery") >= delivered)
 
     started = start(inbox.stream())
@@ -123,3 +128,59 @@ def _delivery_cuts(log: DataFrame, min_deliveries: int) -> list[int]:
         return []
     fractions = [part / parts for part in range(1, parts)]
     return sorted({int(cut) for cut in log.approxQuantile("ingest_ns", fractions, 0.01 / parts)})
+
+
+# Writing a stream exactly once, with the checkpoint kept beside the output.
+
+BATCH_NO = "batch_no"
+
+
+def _writer(rows: DataFrame, folder: OutputFolder, name: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", (folder / "checkpoints" / name).path)
+
+
+def append_to_table(
+    rows: DataFrame, folder: OutputFolder, table: str, *partition_by: str
+) -> StreamingQuery:
+    """Append to a Parquet table, whose own log makes repeated batches invisible."""
+    writer = _writer(rows, folder, table).format("parquet").partitionBy(*partition_by)
+    return writer.start((folder / table).path)
+
+
+def for_each_batch(
+    stream: DataFrame, folder: OutputFolder, name: str, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Pass each batch and its number to `handle`, which must cope with getting it twice."""
+
+    def handle_in_scope(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_no)
+
+    return _writer(stream, folder, name).foreachBatch(handle_in_scope).start()
+
+
+def job_state(folder: OutputFolder, name: str) -> Snapshots:
+    """The tables that `fold_batches` keeps for the job of this name."""
+    return Snapshots(folder.spark, (folder / "state" / name).path)
+
+
+def fold_batches(
+    stream: DataFrame,
+    folder: OutputFolder,
+    name: str,
+    step: Callable[[DataFrame, Snapshot | None, Snapshot], None],
+) -> StreamingQuery:
+    """Have `step` turn each batch and the state before it into the state after it.
+
+    The state is kept in tables, not per key in Spark's state store, so that a step can use the
+    batch operators, which spread a hot key over many tasks. A batch is applied only once.
+    """
+    states = job_state(folder, name)
+
+    def advance(batch: DataFrame, batch_no: int) -> None:
+        before = states.current()
+        if before is None or before.notes[BATCH_NO] < batch_no:
+            with states.publish(**{BATCH_NO: batch_no}) as after:
+                step(batch, before, after)
+
+    return for_each_batch(stream, folder, name, advance)

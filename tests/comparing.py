@@ -7,18 +7,21 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roamtrace import schemas
 from roamtrace.queries.sql import duckdb_sql
-from roamtrace.sources.tables import table_path
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def duckdb_result(name: str, data_dir: str) -> pa.Table:
     """The relation of this name over the tables in `data_dir`."""
     with duckdb.connect() as connection:
         for table in schemas.TABLES:
-            path = Path(table_path(data_dir, table))
+            path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(table)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from roamtrace import schemas
-from roamtrace.operators.skew import HOT_KEY_ROWS_SETTING
-from roamtrace.plans.zones import ZoneLookup
+from roamtrace.operators.timeline import HOT_KEY_ROWS_SETTING
+from roamtrace.plans.events import ZoneLookup
 from roamtrace.session import SETTINGS
 from tests import made_up
 

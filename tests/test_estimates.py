@@ -12,19 +12,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
-from roamtrace.analytics.congestion import zone_load_forecast
-from roamtrace.ml import tracks
-from roamtrace.ml.segments import visitor_segments
-from roamtrace.queries import inputs, learning, usage
+from roamtrace.queries import habits, tracks, usage
+from roamtrace.queries.habits import segment_visitors
+from roamtrace.queries.usage import forecast_load
 from tests import made_up
-from tests.comparing import duckdb_result, rows_of
+from tests.comparing import duckdb_result, read_table, rows_of
 from tests.made_up import frame, local
 
 
 @pytest.fixture(scope="module")
 def listed_passes(spark, data_dir) -> list[tuple]:
     """`zone`, `start_time` and `user_id` of every pass through a listed zone."""
-    listed = {zone for (zone,) in rows_of(inputs.zones(spark, data_dir), "zone")}
+    listed = {zone for (zone,) in rows_of(read_table(spark, data_dir, "zones"), "zone")}
     passes = rows_of(duckdb_result("passes", data_dir), "zone", "start_time", "user_id")
     return [row for row in passes if row[0] in listed]
 
@@ -59,21 +58,21 @@ def test_duration_quantiles_are_within_half_a_percent_of_their_rank(spark, data_
 def test_the_forecast_beats_last_week_and_ignores_the_future(spark, data_dir, listed_passes):
     hourly = Counter((z, t.replace(minute=0, second=0, microsecond=0)) for z, t, _ in listed_passes)
     rows = rows_of(usage.zone_load_forecast(spark, data_dir))
-    zones = inputs.zones(spark, data_dir)
+    zones = read_table(spark, data_dir, "zones")
     assert len(rows) == zones.count() * 168
     assert all(actual == hourly[zone, hour] for zone, hour, actual, _ in rows)
     error = sum((actual - forecast) ** 2 for *_, actual, forecast in rows)
     assert error < sum((n - hourly[zone, hour - dt.timedelta(7)]) ** 2 for zone, hour, n, _ in rows)
 
     first_day = dt.date(2024, 2, 26)
-    past = inputs.archive(spark, data_dir).where(F.to_date("start_time") < first_day)
-    blind = rows_of(zone_load_forecast(past, zones, first_day))
+    past = read_table(spark, data_dir, "flow_archive").where(F.to_date("start_time") < first_day)
+    blind = rows_of(forecast_load(past, zones, first_day))
     assert [row[3] for row in blind] == [row[3] for row in rows]
 
 
 def test_people_are_nearest_to_their_own_segment(spark, data_dir, listed_passes, tmp_path):
-    rows = rows_of(learning.visitor_segments(spark, data_dir, str(tmp_path)))
-    flows, zones = inputs.archive(spark, data_dir), inputs.zones(spark, data_dir)
+    rows = rows_of(habits.visitor_segments(spark, data_dir, str(tmp_path)))
+    flows, zones = read_table(spark, data_dir, "flow_archive"), read_table(spark, data_dir, "zones")
     passes = Counter((user, zone) for zone, _, user in listed_passes)
     codes = [zone for (zone,) in rows_of(zones, "zone")]
     counts = np.array([[passes[user, zone] for zone in codes] for user, _, _ in rows])
@@ -86,13 +85,13 @@ def test_people_are_nearest_to_their_own_segment(spark, data_dir, listed_passes,
     assert (nearest == segments).mean() >= 0.99
     centres = [centre for _, centre in rows_of(spark.read.parquet(f"{tmp_path}/centres"))]
     assert np.array(centres) == pytest.approx(means, abs=0.01)
-    assert rows_of(visitor_segments(flows.repartition(5), zones, str(tmp_path))) == rows
+    assert rows_of(segment_visitors(flows.repartition(5), zones, str(tmp_path))) == rows
 
 
 @pytest.mark.parametrize("people", [[], ["a", "b"]])
 def test_people_who_are_all_alike_form_one_segment(spark, zones, tmp_path, people):
     flows = frame(spark, [(name, "A → C") for name in people], "user_id string, zone_flow string")
-    segmented = visitor_segments(flows, zones, str(tmp_path))
+    segmented = segment_visitors(flows, zones, str(tmp_path))
     assert rows_of(segmented, "user_id", "segment") == [(name, 0) for name in people]
 
 
@@ -119,8 +118,11 @@ def test_a_visit_across_midnight_gets_the_best_of_all_sequences(spark, block_cel
     def likelihood(steps: list[tuple], zones: tuple) -> float:
         times, aps = zip(*steps)
         seen = [counts.get(ap, np.ones(3)) for ap in aps]
-        fit = sum(np.log(0.95 * n[codes.index(z)] / n.sum() + 0.05 / 3) for n, z in zip(seen, zones))
-        for (a, b), (stay, move, jump) in zip(pairwise(zones), model.log_chances(np.diff(times), 3).T):
+        fit = sum(
+            np.log(0.95 * n[codes.index(z)] / n.sum() + 0.05 / 3) for n, z in zip(seen, zones)
+        )
+        chances = model.log_chances(np.diff(times), 3).T
+        for (a, b), (stay, move, jump) in zip(pairwise(zones), chances):
             exits = sum(door[0] == a for door in doors)
             fit += stay if a == b else move - np.log(exits) if a + b in doors else jump
         return fit
@@ -163,7 +165,7 @@ def test_smoothed_visits_have_all_their_events(spark, data_dir):
     visits = defaultdict(list)
     for flow, time in rows_of(duckdb_result("attach_events", data_dir), "flow", "local_time"):
         visits[flow].append(time)
-    smoothed = learning.smooth_zone_tracks(spark, data_dir)
+    smoothed = tracks.smooth_zone_tracks(spark, data_dir)
     assert rows_of(smoothed, "flow", "start_time", "end_time", "steps", "unreachable") == [
         (flow, times[0], times[-1], len(times), 0) for flow, times in visits.items()
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roamtrace.config import DEFAULT_RULES, INSIDE, MEMBER, OUTSIDE, VISITOR, SiteRules
 from roamtrace.functions import fields, times
 from roamtrace.functions.paths import split_path
-from roamtrace.sources.tables import StoreRange
+from roamtrace.sources.log_store import StoreRange
 from tests.made_up import frame
 
 

@@ -8,12 +8,13 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from roamtrace.operators.components import connected_components
-from roamtrace.operators.domains import MAX_DIMENSIONS_SETTING, sorted_values
-from roamtrace.operators.pagerank import pagerank
-from roamtrace.operators.repeat import repeat_rows
-from roamtrace.operators.translate import translate
-from roamtrace.operators.walks import shortest_walks
+from roamtrace.operators.graphs import connected_components, pagerank, shortest_walks
+from roamtrace.operators.reshape import (
+    MAX_DIMENSIONS_SETTING,
+    repeat_rows,
+    sorted_values,
+    translate,
+)
 from roamtrace.queries import movement
 from tests.comparing import duckdb_result, rows_of
 from tests.made_up import frame

@@ -13,13 +13,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roamtrace.functions.paths import piece_text
-from roamtrace.operators import debounce as debouncing
 from roamtrace.operators import timeline
-from roamtrace.operators.asof import asof_join
-from roamtrace.operators.median import exact_median
-from roamtrace.operators.runs import block_paths, merge_paths
-from roamtrace.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
-from roamtrace.operators.timeline import BLOCK, Timeline
+from roamtrace.operators import debounce as debouncing
+from roamtrace.operators.timeline import (
+    BLOCK,
+    HOT_KEY_ROWS_SETTING,
+    HotKeys,
+    Timeline,
+    asof_join,
+    block_paths,
+    exact_median,
+    merge_paths,
+)
 from tests.comparing import rows_of
 from tests.made_up import frame, local
 

@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamtrace.analytics import report, routes
-from roamtrace.operators.skew import lookup as skew_safe_lookup
-from roamtrace.plans.events import resolve_users, usable_events
-from roamtrace.plans.flows import flow_summary
-from roamtrace.queries import inputs, loading, movement, usage, visits
+from roamtrace.config import REPORT_TIME
+from roamtrace.plans.events import ZoneLookup, resolve_users, usable_events
+from roamtrace.plans.flows import summarize_flows
+from roamtrace.queries import loading, movement, reports, usage, visits
+from roamtrace.queries.movement import route_table
+from roamtrace.queries.reports import TOP_LISTS, report_rows
 from roamtrace.session import checkpoint_folder
-from roamtrace.sources.tables import StoreRange
+from roamtrace.sources.log_store import StoreRange
 from roamtrace.storage.files import Location
 from roamtrace.storage.scratch import materialize
+from tests.comparing import read_table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -44,7 +46,7 @@ def one_busy_device(spark, configure) -> DataFrame:
 
 def test_the_week_and_the_job_are_pushed_to_the_scan(spark, data_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1_000)
-    week = StoreRange.before(inputs.REPORT_TIME)
+    week = StoreRange.before(REPORT_TIME)
     plan = plan_of(usable_events(loading.log_range_scan(spark, data_dir)))
     assert "EqualTo(job,syslog_raw)" in plan
     assert f"GreaterThanOrEqual(ingest_ns,{week.start_ns})" in plan
@@ -57,7 +59,7 @@ def test_the_forecast_reads_only_its_weeks(spark, data_dir, configure):
 
 
 def test_routes_are_counted_without_sorting(spark, data_dir):
-    assert "Sort" not in plan_of(routes.route_table(inputs.archive(spark, data_dir)))
+    assert "Sort" not in plan_of(route_table(read_table(spark, data_dir, "flow_archive")))
 
 
 def test_the_report_reads_the_visits_three_times(spark, data_dir, monkeypatch):
@@ -67,9 +69,10 @@ def test_the_report_reads_the_visits_three_times(spark, data_dir, monkeypatch):
         plans.append(plan_of(rows))
         return materialize(rows, name)
 
-    monkeypatch.setattr(report, "materialize", recorded)
-    monkeypatch.setattr(report, "TOP_LISTS", {"hub_zones": report.TOP_LISTS["hub_zones"]})
-    rows = report.report_rows(inputs.archive(spark, data_dir), inputs.zones(spark, data_dir))
+    monkeypatch.setattr(reports, "materialize", recorded)
+    monkeypatch.setattr(reports, "TOP_LISTS", {"hub_zones": TOP_LISTS["hub_zones"]})
+    archive = read_table(spark, data_dir, "flow_archive")
+    rows = report_rows(archive, read_table(spark, data_dir, "zones"))
     assert "".join([*plans, plan_of(rows)]).count("flow_archive") == 3
 
 
@@ -81,13 +84,15 @@ def test_a_job_leaves_no_scratch_behind(spark, data_dir, tmp_path):
 
 
 def test_each_needed_pattern_runs_once_per_line(spark, data_dir):
-    assert plan_of(usable_events(inputs.site_lines(spark, data_dir))).count("regexp_extract") == 8
+    log = read_table(spark, data_dir, "syslog_lines")
+    assert plan_of(usable_events(log)).count("regexp_extract") == 8
     assert plan_of(visits.classify_inout(spark, data_dir)).count("regexp_extract") == 3
 
 
 def test_visits_take_two_shuffles_and_no_python(spark, data_dir):
-    lines, model = inputs.site_lines(spark, data_dir), inputs.zone_lookup(spark, data_dir)
-    plan = plan_of(flow_summary(lines, model))
+    lines = read_table(spark, data_dir, "syslog_lines")
+    model = ZoneLookup(read_table(spark, data_dir, "access_points"))
+    plan = plan_of(summarize_flows(lines, model))
     assert re.findall(r"\bExchange (\w+)", plan) == ["hashpartitioning"] * 2
     assert not re.search("Python|Arrow|Pandas", plan)
 
@@ -103,5 +108,5 @@ def test_a_busy_device_is_split_when_owners_are_too_many_to_broadcast(one_busy_d
 
 
 def test_a_lookup_in_an_aggregate_is_split_too(one_busy_device):
-    sizes = one_busy_device.groupBy("client_mac").count()
-    assert "skew=true" in final_plan_of(skew_safe_lookup(one_busy_device, sizes, ["client_mac"]))
+    sizes = materialize(one_busy_device.groupBy("client_mac").count(), "sizes")
+    assert "skew=true" in final_plan_of(one_busy_device.join(sizes, "client_mac", "left"))

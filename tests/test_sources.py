@@ -10,10 +10,15 @@ import pytest
 from pyspark.errors import PythonException
 
 from roamtrace import schemas
-from roamtrace.sources import csv_exports, log_pages
-from roamtrace.sources.log_store import HttpLogStore, scan_log_range
-from roamtrace.sources.samples import read_samples
-from roamtrace.sources.tables import StoreRange
+from roamtrace.ml.samples import read_samples
+from roamtrace.sources.log_store import HttpLogStore, StoreRange, scan_log_range
+from roamtrace.sources.saved_logs import (
+    export_lines,
+    files_without_lines,
+    page_entries,
+    read_export_folder,
+    unreadable_pages,
+)
 from tests.comparing import rows_of
 from tests.made_up import frame
 
@@ -102,14 +107,14 @@ def test_saved_pages(spark):
     bodies = [good, "{}", page(), *unreadable]
     pages = frame(spark, enumerate(bodies), schemas.TABLES["log_pages"])
 
-    assert rows_of(log_pages.page_entries(pages)) == [
+    assert rows_of(page_entries(pages)) == [
         (0, None, None, 8, ""),
         (0, "j", None, None, None),
         *[(0, "j", None, None, "x")] * 3,
         (0, "j", None, 7, None),
         (0, "j", None, 7, 'a "b"\n\u2028한'),
     ]
-    assert [body for _, body in rows_of(log_pages.unreadable_pages(pages))] == unreadable
+    assert [body for _, body in rows_of(unreadable_pages(pages))] == unreadable
 
 
 def test_csv_files_round_trip(spark):
@@ -130,7 +135,7 @@ def test_csv_files_round_trip(spark):
         files.append((file_id, "export.csv", rng.choice(["", "\ufeff"]) + content))
         column = header.index("Line")
         expected += [(file_id, r[column]) for r in records if len(r) > column and r[column]]
-    found = csv_exports.export_lines(frame(spark, files, schemas.TABLES["log_exports"]))
+    found = export_lines(frame(spark, files, schemas.TABLES["log_exports"]))
     assert rows_of(found) == sorted(expected)
 
 
@@ -138,9 +143,9 @@ def test_a_csv_folder_reports_files_without_lines(spark, tmp_path):
     contents = {"a.csv": '\ufeffn,Line\r\n1,"x\ny"\r\n', "b.csv": "Text\nz\n", "c.txt": "Line\nq\n"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
-    files = csv_exports.read_export_folder(spark, str(tmp_path))
-    assert rows_of(csv_exports.export_lines(files), "line") == [("x\ny",)]
-    skipped = csv_exports.files_without_lines(files)
+    files = read_export_folder(spark, str(tmp_path))
+    assert rows_of(export_lines(files), "line") == [("x\ny",)]
+    skipped = files_without_lines(files)
     assert rows_of(skipped, "file_name", "reason") == [("b.csv", "no_line_column")]
 
 

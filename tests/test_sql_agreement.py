@@ -7,17 +7,29 @@ from importlib.resources import files
 
 import pytest
 
-from roamtrace.queries import diagnostics, learning, live, loading, movement, reports, usage, visits
+from roamtrace.queries import (
+    archive,
+    diagnostics,
+    habits,
+    live,
+    loading,
+    movement,
+    occupancy,
+    reports,
+    usage,
+    visits,
+)
+from roamtrace.queries.catalog import QUERIES
 from tests.comparing import assert_same_rows, duckdb_result
 from tests.made_up import extreme_tables, write_tables
 
 
 def stated_in_sql(*modules) -> list:
+    """The queries of these modules, or of all, that have SQL."""
     return [
         query
-        for module in modules
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__
+        for name, query in QUERIES.items()
+        if (not modules or inspect.getmodule(query) in modules)
         and (files("roamtrace.queries.sql") / f"{name}.sql").is_file()
     ]
 
@@ -34,21 +46,24 @@ def check(spark, query, folder: str) -> None:
         assert slow_operator not in plan
 
 
-@each(*stated_in_sql(visits, loading, reports, usage, movement, diagnostics, learning, live))
+@each(*stated_in_sql())
 def test_on_the_sample_tables(spark, data_dir, query):
     check(spark, query, data_dir)
 
 
 @each(
     *stated_in_sql(usage, movement, diagnostics),
-    learning.next_zone_model,
+    archive.flow_archive_audit,
+    archive.flow_features,
+    habits.next_zone_model,
+    occupancy.daily_peak_occupancy,
     loading.device_registry_upsert,
     visits.user_events,
     visits.flag_spikes,
     visits.flow_summary,
     visits.guarded_flow_summary,
-    visits.zone_stays,
-    visits.short_stay_free_paths,
+    occupancy.zone_stays,
+    occupancy.short_stay_free_paths,
 )
 def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, split_hot_keys, query):
     check(spark, query, awkward_dir)
@@ -63,7 +78,7 @@ def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, split_hot_key
     loading.merge_saved_pages,
     reports.weekly_backfill,
     reports.weekly_report,
-    visits.underused_zones,
+    occupancy.underused_zones,
 )
 def test_on_empty_tables(spark, empty_dir, query):
     check(spark, query, empty_dir)
@@ -74,7 +89,7 @@ def test_on_empty_tables(spark, empty_dir, query):
     diagnostics.identity_clusters,
     loading.ingest_events,
     reports.usage_report,
-    usage.daily_peak_occupancy,
+    occupancy.daily_peak_occupancy,
     visits.flow_summary,
 )
 def test_on_extreme_values(spark, tmp_path, split_hot_keys, query):

@@ -3,11 +3,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from roamtrace.concurrency import run_together
+from roamtrace.session import run_together
 from roamtrace.storage.files import Location
-from roamtrace.storage.outputs import OutputFolder
+from roamtrace.storage.outputs import LayeredTable, OutputFolder, Snapshots
 from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
-from roamtrace.storage.snapshots import LayeredTable, Snapshots
 from tests.comparing import rows_of
 from tests.made_up import frame
 
@@ -85,11 +84,15 @@ def test_an_interrupted_swap_is_finished_by_the_next_run(spark, tmp_path, monkey
 def test_layers_replace_and_delete_keys_and_are_merged(spark, tmp_path):
     table = LayeredTable(Location(spark, str(tmp_path)), "key", "key string, n int", max_layers=3)
     layers, expected = [], {}
-    changes = [{"a": [1, 2], "b": [3]}, {"a": [4]}, {"b": [], "a": [5]}, {"c": [6]}, {}, {"b": [7]}, {}]
+    changes = [
+        {"a": [1, 2], "b": [3]}, {"a": [4]}, {"b": [], "a": [5]}, {"c": [6]}, {}, {"b": [7]}, {}
+    ]
     for change in changes:
         rows = [(key, n) for key, values in change.items() for n in values]
         keys = frame(spark, change, "key string")
         layers = table.replace_keys(layers, keys, frame(spark, rows, table.schema))
         expected |= change
-        assert rows_of(table.read(layers)) == [(k, n) for k in sorted(expected) for n in expected[k]]
+        assert rows_of(table.read(layers)) == [
+            (k, n) for k in sorted(expected) for n in expected[k]
+        ]
     assert (len(layers), len(list(tmp_path.iterdir()))) == (1, 4)

@@ -8,24 +8,36 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roamtrace import schemas
-from roamtrace.sources.tables import read_table
 from roamtrace.storage.files import Location
 from roamtrace.storage.outputs import OutputFolder
-from roamtrace.streaming import counts, events, flows, ingest, moves
-from roamtrace.streaming.inbox import Inbox, replay
-from roamtrace.streaming.sinks import job_state
-from tests.comparing import assert_same_rows, duckdb_result, rows_of
+from roamtrace.streaming.counts import (
+    ingest_outcomes,
+    read_active_users,
+    read_zone_congestion,
+    start_active_users,
+    start_log_ingest,
+    start_zone_congestion,
+)
+from roamtrace.streaming.events import (
+    read_events,
+    read_last_positions,
+    start_events,
+    start_last_positions,
+)
+from roamtrace.streaming.inbox import Inbox, job_state, replay
+from roamtrace.streaming.visits import read_flows, read_zone_moves, start_flows, start_zone_moves
+from tests.comparing import assert_same_rows, duckdb_result, read_table, rows_of
 from tests.made_up import awkward_log, frame, local, log_rows, prompt
 
 # How to start each job, how many of registry and zone model it takes, and how to read its result.
 JOBS = {
-    "stream_log_ingest": (ingest.start_log_ingest, 0, ingest.ingest_outcomes),
-    "stream_active_users": (counts.start_active_users, 1, counts.read_active_users),
-    "stream_zone_congestion": (counts.start_zone_congestion, 2, counts.read_zone_congestion),
-    "stream_events": (events.start_events, 2, events.read_events),
-    "stream_last_position": (events.start_last_positions, 2, events.read_last_positions),
-    "stream_zone_moves": (moves.start_zone_moves, 2, moves.read_zone_moves),
-    "stream_flows": (flows.start_flows, 2, flows.read_flows),
+    "stream_log_ingest": (start_log_ingest, 0, ingest_outcomes),
+    "stream_active_users": (start_active_users, 1, read_active_users),
+    "stream_zone_congestion": (start_zone_congestion, 2, read_zone_congestion),
+    "stream_events": (start_events, 2, read_events),
+    "stream_last_position": (start_last_positions, 2, read_last_positions),
+    "stream_zone_moves": (start_zone_moves, 2, read_zone_moves),
+    "stream_flows": (start_flows, 2, read_flows),
 }
 
 
@@ -92,7 +104,7 @@ def test_a_hot_account_may_be_split(live_job, awkward_dir, split_hot_keys, name)
 
 
 def test_a_large_registry_is_salted(spark, live_job, awkward_dir, monkeypatch):
-    monkeypatch.setattr(counts, "_MAX_BROADCAST_DEVICES", 0)
+    monkeypatch.setattr("roamtrace.streaming.counts._MAX_BROADCAST_DEVICES", 0)
     job, log = live_job("stream_active_users"), read_table(spark, awkward_dir, "syslog_lines")
     for _ in range(2):
         replay(log, job.inbox, job.start, min_deliveries=1)
@@ -140,7 +152,8 @@ def test_events_delivered_out_of_store_order_are_set_aside(spark, live_job):
 
 
 def test_a_batch_writes_only_the_positions_of_its_own_people(spark, live_job, tmp_path):
-    job, log = live_job("stream_last_position"), log_rows([prompt(0, mac="bb:01"), prompt(0), prompt(9, 5)])
+    job = live_job("stream_last_position")
+    log = log_rows([prompt(0, mac="bb:01"), prompt(0), prompt(9, 5)])
     job.feed(log[:2])
     earlier = set(tmp_path.glob("positions/*/rows/*.parquet"))
     job.feed(log[2:])

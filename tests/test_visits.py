@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from roamtrace import schemas
 from roamtrace.config import MEMBER, VISITOR, SiteRules
-from roamtrace.jobs.reports import publish_report
-from roamtrace.plans import events, sessions
-from roamtrace.plans.flows import flow_summary
-from roamtrace.queries.reports import usage_report_document
+from roamtrace.plans.events import person_events
+from roamtrace.plans.flows import flow_name, summarize_flows
+from roamtrace.queries.reports import publish_report, usage_report_document
 from tests.comparing import rows_of
 from tests.made_up import frame, line, local, log_frame, prompt, write_tables
 
@@ -95,12 +94,14 @@ def written_report(flows, zones, folder) -> dict:
 
 
 def test_visits(spark, lookup):
-    assert rows_of(flow_summary(log_frame(spark, LOG), lookup)) == FLOWS
+    assert rows_of(summarize_flows(log_frame(spark, LOG), lookup)) == FLOWS
 
 
 def test_floor_debounce_and_gap_are_parameters(spark, lookup):
     rules = SiteRules(min_rssi=9, debounce_seconds=2, session_gap_seconds=150)
-    paths = dict(rows_of(flow_summary(log_frame(spark, LOG), lookup, rules), "flow", "zone_flow"))
+    paths = dict(
+        rows_of(summarize_flows(log_frame(spark, LOG), lookup, rules), "flow", "zone_flow")
+    )
     assert paths["bb:01_flow01"] == "1 → K"
     assert paths["kim_flow02"] == "E → K"
 
@@ -109,13 +110,13 @@ def test_a_device_belongs_to_its_latest_login(spark):
     identities = ["a@x", None, "anonymous", "b@x"]
     log = [prompt(10 * n, identity=identity) for n, identity in enumerate(identities)]
     log += [prompt(30, identity="loses the tie"), (0, line(None, identity="has no time"))]
-    found = rows_of(events.person_events(log_frame(spark, log)), "seq", "user_id")
+    found = rows_of(person_events(log_frame(spark, log)), "seq", "user_id")
     assert [user for _, user in found] == ["a", "b", "b", "b", "loses the tie"]
 
 
 def test_flow_numbers_are_padded_but_never_cut(spark):
     numbered = frame(spark, [("u", 9), ("u", 10), ("u", 100)], "user_id string, flow_no bigint")
-    names = [name for (name,) in rows_of(numbered.select(sessions.flow_name()))]
+    names = [name for (name,) in rows_of(numbered.select(flow_name()))]
     assert names == ["u_flow09", "u_flow10", "u_flow100"]
 
 
@@ -149,7 +150,7 @@ def test_the_report_as_one_row(spark, tmp_path):
 
 def test_a_failed_document_leaves_the_earlier_rows(spark, zones, tmp_path, monkeypatch):
     publish_report(frame(spark, [], schemas.FLOWS), zones, str(tmp_path))
-    monkeypatch.setattr("roamtrace.jobs.reports.report_text", lambda rows: 1 / 0)
+    monkeypatch.setattr("roamtrace.queries.reports.report_text", lambda rows: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         publish_report(frame(spark, FLOWS, schemas.FLOWS), zones, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/report_rows").count() == 7

@@ -7,7 +7,16 @@ import datetime as dt
 import pytest
 
 from roamtrace.config import INSIDE, MEMBER, OUTSIDE, VISITOR
-from roamtrace.queries import diagnostics, learning, live, movement, usage, visits
+from roamtrace.queries import (
+    diagnostics,
+    habits,
+    learning,
+    live,
+    movement,
+    occupancy,
+    usage,
+    visits,
+)
 from tests.comparing import rows_of
 from tests.made_up import DAY, line, local, log_rows, prompt, write_tables
 from tests.test_visits import LOG
@@ -20,8 +29,9 @@ def date(days: int) -> dt.date:
 
 
 def visit(user="u", path="A", start=0.0, seconds=60.0, kind=MEMBER, sides=INSIDE) -> tuple:
-    monday = local(start).date() - dt.timedelta(local(start).weekday())
-    return f"{user}_flow01", user, local(start), local(start + seconds), kind, path, sides, "", monday
+    since, until = local(start), local(start + seconds)
+    monday = since.date() - dt.timedelta(since.weekday())
+    return f"{user}_flow01", user, since, until, kind, path, sides, "", monday
 
 
 @pytest.fixture
@@ -36,7 +46,9 @@ def run(spark, tmp_path):
 
 
 def test_cleaning_funnel(run):
-    assert [n for *_, n in run(diagnostics.cleaning_funnel, LOG)] == [21, 19, 18, 16, 15, 13, 13, 5, 4]
+    assert [n for *_, n in run(diagnostics.cleaning_funnel, LOG)] == [
+        21, 19, 18, 16, 15, 13, 13, 5, 4
+    ]
 
 
 def test_ap_quality(run):
@@ -108,7 +120,8 @@ def test_devices_per_user(run):
 
 
 def test_busy_users(run):
-    log = [prompt(0, mac=mac) for mac in ["aa"] * 197 + ["bb"] * 2 + ["cc"]] + [prompt(DAY, mac="cc")]
+    log = [prompt(0, mac=mac) for mac in ["aa"] * 197 + ["bb"] * 2 + ["cc"]]
+    log += [prompt(DAY, mac="cc")]
     assert run(diagnostics.approx_busy_users, log) == [
         (date(0), "aa", 200, 197),
         (date(0), "bb", 200, 2),
@@ -117,7 +130,9 @@ def test_busy_users(run):
 
 
 def test_identity_clusters(run):
-    logins = [("lee@x", "d1"), ("lee", "d2"), ("anonymous@x", "d2"), ("anonymous", "lee"), ("z", "lee")]
+    logins = [
+        ("lee@x", "d1"), ("lee", "d2"), ("anonymous@x", "d2"), ("anonymous", "lee"), ("z", "lee")
+    ]
     log = [prompt(0, mac=mac, identity=identity, rssi=None) for identity, mac in logins]
     assert run(diagnostics.identity_clusters, log, device_registry=[("d2", "kim", None)]) == [
         ("account", "kim", "kim", 2, 2),
@@ -142,7 +157,7 @@ WALK = [prompt(*at) for at in [(0, 2), (600, 3), (610, 3), (629.5, 2), (970, 5),
 
 
 def test_zone_stays(run):
-    assert [(row[1], *row[3:]) for row in run(visits.zone_stays, WALK)] == [
+    assert [(row[1], *row[3:]) for row in run(occupancy.zone_stays, WALK)] == [
         (1, "C", local(0), local(600), 600.0, 1),
         (2, "E", local(600), local(629.5), 29.5, 2),
         (3, "C", local(629.5), local(970), 340.5, 1),
@@ -152,13 +167,13 @@ def test_zone_stays(run):
 
 
 def test_paths_without_short_stays(run):
-    assert run(visits.short_stay_free_paths, WALK) == [
+    assert run(occupancy.short_stay_free_paths, WALK) == [
         ("aa:01_flow01", "C → E → C → I → K", "C → I → K", 1)
     ]
 
 
 def test_zone_occupancy(run):
-    assert run(visits.zone_occupancy, WALK) == [
+    assert run(occupancy.zone_occupancy, WALK) == [
         ("C", local(0), 1, 870.5, 870.5 / 900),
         ("C", local(900), 1, 70.0, 70 / 900),
         ("E", local(0), 1, 29.5, 29.5 / 900),
@@ -168,7 +183,7 @@ def test_zone_occupancy(run):
 
 def test_underused_zones(run):
     # Half the mean over the thirteen zones is 38.5 seconds.
-    found = {row[0]: row[2:] for row in run(visits.underused_zones, WALK)}
+    found = {row[0]: row[2:] for row in run(occupancy.underused_zones, WALK)}
     assert len(found) == 13
     assert found["C"] == (2, 1, 940.5, 470.25, 0.9405, False)
     assert found["I"] == (1, 1, 30.0, 30.0, 0.03, True)
@@ -185,7 +200,7 @@ def test_daily_peak_occupancy(run):
         visit("d", start=300, seconds=10),
         visit("e", start=305, seconds=-1),
     ]
-    assert run(usage.daily_peak_occupancy, archive=archive) == [
+    assert run(occupancy.daily_peak_occupancy, archive=archive) == [
         (date(0), 2, local(200.5)),
         (date(1), 1, local(midnight)),
     ]
@@ -293,7 +308,7 @@ def test_next_zone_model(run):
     archive = [visit(path=path, start=last_training_second) for path in ("A → C → L", "A → C → E")]
     tested = ["A → C → L"] * 2 + ["1 → A → C → E"]
     archive += [visit(path=path, start=last_training_second + 1) for path in tested]
-    assert run(learning.next_zone_model, archive=archive) == [("A", "C", "E", 0.5, 2, 3, 1)]
+    assert run(habits.next_zone_model, archive=archive) == [("A", "C", "E", 0.5, 2, 3, 1)]
 
 
 def test_calibrated_thresholds(run):
@@ -329,9 +344,13 @@ def test_live_ingest(run):
 def test_live_head_count(run):
     log = [prompt(0), prompt(1), prompt(300, 21, mac="bb:01"), prompt(0, 1, mac="cc:01", rssi=15)]
     found = run(live.stream_active_users, [*log, (601, line(0, mac="dd:01"))])
-    assert found == [(local(start), MEMBER, n) for start, n in [(-600, 1), (-300, 2), (0, 2), (300, 1)]]
+    assert found == [
+        (local(start), MEMBER, n) for start, n in [(-600, 1), (-300, 2), (0, 2), (300, 1)]
+    ]
 
 
 def test_live_congestion(run):
-    log = [prompt(0), prompt(0), prompt(599.5, mac="bb:01"), prompt(600), prompt(0, 21), (601, line(0))]
+    log = [
+        prompt(0), prompt(0), prompt(599.5, mac="bb:01"), prompt(600), prompt(0, 21), (601, line(0))
+    ]
     assert run(live.stream_zone_congestion, log) == [(local(0), "C", 3, 2), (local(600), "C", 1, 1)]

@@ -11,16 +11,24 @@ from pyspark.sql import functions as F
 
 from roamtrace import schemas
 from roamtrace.config import INSIDE, OUTSIDE, OUTSIDE_ZONES
-from roamtrace.jobs import training
-from roamtrace.ml import balancing, evaluation
-from roamtrace.ml.bundle import ZoneBundle
-from roamtrace.ml.encoding import ReadingEncoder
-from roamtrace.ml.forests import RECIPES
-from roamtrace.ml.neighbours import nearest_samples
-from roamtrace.ml.samples import valid_samples, with_holdout
-from roamtrace.queries import inputs, learning, live
-from roamtrace.storage.snapshots import Snapshots
-from tests.comparing import duckdb_result, rows_of
+from roamtrace.ml.forests import RECIPES, ZoneBundle
+from roamtrace.ml.samples import (
+    ReadingEncoder,
+    nearest_samples,
+    oversample,
+    smote,
+    valid_samples,
+    with_holdout,
+)
+from roamtrace.queries import learning, live
+from roamtrace.queries.learning import (
+    predict_samples,
+    routed_accuracy,
+    train_bundle,
+    training_report,
+)
+from roamtrace.storage.outputs import Snapshots
+from tests.comparing import duckdb_result, read_table, rows_of
 from tests.made_up import frame, write_tables
 
 SMALL_RECIPES = {area: replace(recipe, trees=5) for area, recipe in RECIPES.items()}
@@ -44,8 +52,9 @@ def readings() -> list[tuple]:
 def trained(spark, data_dir, tmp_path_factory):
     """The path of a bundle that is trained with the full recipes, the bundle, and its samples."""
     path = str(tmp_path_factory.mktemp("bundle"))
-    samples, zones = inputs.samples(spark, data_dir), inputs.zones(spark, data_dir)
-    return path, *training.train_bundle(samples, zones, path)
+    samples = read_table(spark, data_dir, "zone_samples")
+    zones = read_table(spark, data_dir, "zones")
+    return path, *train_bundle(samples, zones, path)
 
 
 def squared_distance(a: tuple, b: tuple) -> float:
@@ -77,7 +86,7 @@ def test_nearest_samples_match_all_pairs(spark, readings, split_hot_keys):
 def test_smote_interpolates_between_near_neighbours(spark, readings):
     samples = frame(spark, readings, schemas.ZONE_SAMPLES)
     encoder = ReadingEncoder.fit(samples)
-    balanced = rows_of(balancing.smote(samples, encoder))
+    balanced = rows_of(smote(samples, encoder))
     assert Counter(row[0] for row in balanced) == dict.fromkeys("ACEHW", 400)
 
     by_id = {reading[0]: reading for reading in readings}
@@ -92,23 +101,23 @@ def test_smote_interpolates_between_near_neighbours(spark, readings):
         fraction = gone @ way / (way @ way or 1)
         assert 0 <= fraction <= 1
         assert values == pytest.approx(features[base] + fraction * way, rel=1e-12, abs=1e-6)
-    assert rows_of(balancing.smote(samples.repartition(3), encoder)) == balanced
+    assert rows_of(smote(samples.repartition(3), encoder)) == balanced
 
 
 def test_oversampling_draws_evenly_whatever_the_layout(spark, readings, split_hot_keys):
     samples = frame(spark, readings, schemas.ZONE_SAMPLES)
-    balanced = rows_of(balancing.oversample(samples))
+    balanced = rows_of(oversample(samples))
     assert Counter(row[1] for row in balanced) == dict.fromkeys("ACEHW", 400)
     assert [row[:-1] for row in balanced if not row[-1]] == readings
     assert {row[:-1] for row in balanced} == set(readings)
     assert all(100 < n < 170 for n in Counter(r[0] for r in balanced if r[1] == "H").values())
-    assert rows_of(balancing.oversample(samples.repartition(3))) == balanced
+    assert rows_of(oversample(samples.repartition(3))) == balanced
 
 
 def test_the_forests_beat_the_commonest_zone_of_each_access_point(trained):
     _, bundle, samples = trained
     table = samples.toPandas()
-    for area in training.training_report(bundle, samples).collect():
+    for area in training_report(bundle, samples).collect():
         learnt, held_out = (part for _, part in table[table.area == area.area].groupby("held_out"))
         commonest = learnt.groupby("ap_name").zone.agg(lambda zones: zones.mode()[0])
         assert area.accuracy >= (held_out.ap_name.map(commonest) == held_out.zone).mean()
@@ -116,7 +125,9 @@ def test_the_forests_beat_the_commonest_zone_of_each_access_point(trained):
         assert area.balanced_rows == learnt.zone.value_counts().max() * learnt.zone.nunique()
     for forest, trees in zip(bundle.forests.values(), [300, 100], strict=True):
         assert sum(grove.getNumTrees for grove in forest.groves) == trees
-        assert {grove.numFeatures for grove in forest.groves} == {len(bundle.encoder.vocabulary) + 2}
+        assert {grove.numFeatures for grove in forest.groves} == {
+            len(bundle.encoder.vocabulary) + 2
+        }
 
 
 def test_the_forests_see_fractions_of_a_signal(spark, tmp_path):
@@ -146,7 +157,8 @@ def test_the_forests_see_fractions_of_a_signal(spark, tmp_path):
 @pytest.mark.parametrize("area", ["inside", "outside"])
 def test_a_single_forest_beats_the_lookup_and_reports_its_accuracy(spark, data_dir, tmp_path, area):
     predicted = getattr(learning, f"{area}_zone_forest")(spark, data_dir, str(tmp_path))
-    table = predicted.join(inputs.samples(spark, data_dir).drop("zone"), "sample_id").toPandas()
+    readings = read_table(spark, data_dir, "zone_samples").drop("zone")
+    table = predicted.join(readings, "sample_id").toPandas()
     learnt, held_out = (part for _, part in table.groupby("held_out"))
     commonest = learnt.groupby("ap_name").zone.agg(lambda zones: zones.mode()[0])
     accuracy = (held_out.zone_pred == held_out.zone).mean()
@@ -180,8 +192,8 @@ def test_balancing_fills_each_zone_up_to_the_largest(spark, data_dir, query, are
 
 def test_the_reloaded_bundle_predicts_the_same(spark, trained):
     path, bundle, samples = trained
-    reloaded = evaluation.predict_samples(samples, ZoneBundle.load(spark, path))
-    assert rows_of(reloaded) == rows_of(evaluation.predict_samples(samples, bundle))
+    reloaded = predict_samples(samples, ZoneBundle.load(spark, path))
+    assert rows_of(reloaded) == rows_of(predict_samples(samples, bundle))
     statuses = set(rows_of(spark.read.parquet(f"{path}/invalid_samples"), "status"))
     assert statuses == {("missing_field",), ("unknown_zone",), ("bad_rssi",)}
 
@@ -194,8 +206,8 @@ def test_training_ignores_layout_and_held_out_rows(spark, zones):
     first = ZoneBundle.train(samples, 1, SMALL_RECIPES)
     second = ZoneBundle.train(relabelled.repartition(3), 1, SMALL_RECIPES)
     assert first.forests["inside"] is None
-    assert rows_of(evaluation.predict_samples(samples, first)) == rows_of(
-        evaluation.predict_samples(samples, second)
+    assert rows_of(predict_samples(samples, first)) == rows_of(
+        predict_samples(samples, second)
     )
 
 
@@ -262,7 +274,7 @@ def test_routed_accuracy_counts_by_hand(spark, zones, lookup):
     numbered = [(n, zone, ap_name, 5, rssi) for n, (zone, ap_name, rssi) in enumerate(rows)]
     samples = valid_samples(frame(spark, numbered, schemas.ZONE_SAMPLES), zones)
     split = samples.withColumn("held_out", F.col("sample_id").between(1, 5))
-    assert rows_of(evaluation.routed_accuracy(split, lookup, lookup)) == [
+    assert rows_of(routed_accuracy(split, lookup, lookup)) == [
         ("A", 5, 1, 3, 4, 2, "1"),
         ("C", 1, 0, 1, 1, 1, None),
         ("E", 1, 0, 0, 0, 0, None),

@@ -161,8 +161,8 @@ def train_language_model(
     by_size = [("total_max", "descending"), ("lang", "ascending")]
     languages = word_totals.aggregate([("total", "max")]).sort_by(by_size)["lang"].combine_chunks()
     entries = entries.filter(pc.field("lang").isin(languages))
-    levels = {}
-    for level in sorted(entries["level"].unique().to_pylist(), key=lambda n: (n != _WORD_LEVEL, -n)):
+    levels, present = {}, entries["level"].unique().to_pylist()
+    for level in sorted(present, key=lambda level: (level != _WORD_LEVEL, -level)):
         of_level = entries.filter(pc.field("level") == level)
         data, bounds = utf8_buffer(of_level["feature"].combine_chunks())
         shares = of_level["n"].to_numpy() / of_level["total"].to_numpy()
@@ -192,7 +192,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         numbered = words.strings().dictionary_encode()
         numbers, owners = numbered.indices.to_numpy(), words.text_numbers
         by_language = model.word_scores(numbered.dictionary).T
-        sums = np.array([np.bincount(owners, scores[numbers], len(texts)) for scores in by_language])
+        sums = np.array(
+            [np.bincount(owners, scores[numbers], len(texts)) for scores in by_language]
+        )
         odds = np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
         has_letter = pc.match_substring_regex(texts.fill_null(""), r"\pL").to_numpy(False)
         best = np.where(has_letter, sums.argmax(axis=0), len(model.languages))

@@ -189,7 +189,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
 ), shingles AS (
     SELECT DISTINCT is_item, id,
-        unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, len(words) - 3)]) AS shingle
+        unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, len(words) - 3)])
+            AS shingle
     FROM split
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles

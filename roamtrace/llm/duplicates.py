@@ -31,7 +31,7 @@ from roamtrace.llm.words import (
     replace_spans,
     run_offsets,
 )
-from roamtrace.operators.components import connected_components
+from roamtrace.operators.graphs import connected_components
 from roamtrace.storage.scratch import materialize
 
 # Near-duplicate documents
@@ -318,7 +318,9 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     # Both sides of all candidates are cut out in a single join, so the texts are shuffled once.
     ours = F.struct("doc_id", "start", "end")
     theirs = F.struct(*(F.col(f"first_{name}").alias(name) for name in ("doc_id", "start", "end")))
-    sides = materialize(candidates, "candidates").withColumn("side", F.explode(F.array(ours, theirs)))
+    sides = materialize(candidates, "candidates").withColumn(
+        "side", F.explode(F.array(ours, theirs))
+    )
     side = F.col("side")
     excerpt = F.substring("text", side["start"] + 1, side["end"] - side["start"])
     is_ours = side["doc_id"] == F.col("doc_id")
@@ -447,7 +449,9 @@ def _pair_with_earliest(windows: DataFrame) -> DataFrame:
     )
     earliest = materialize(
         keyed.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.max("doc_id").alias("last"))
+        .agg(
+            F.min(F.struct("doc_id", "start", "end")).alias("first"), F.max("doc_id").alias("last")
+        )
         .where(F.col("first.doc_id") < F.col("last"))
         .select("key", "first.*")
         .toDF("key", "first_doc_id", "first_start", "first_end"),
@@ -513,7 +517,9 @@ def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
 
     side = [("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
     first_side = [(f"first_{name}", kind) for name, kind in side]
-    row_type = pa.struct([*side, ("n_words", pa.int32()), *first_side, ("similarity", pa.float64())])
+    row_type = pa.struct(
+        [*side, ("n_words", pa.int32()), *first_side, ("similarity", pa.float64())]
+    )
     for batch in batches:
         for rows in byte_slices(batch["ours"]):
             some, found = batch[rows], []

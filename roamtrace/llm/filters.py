@@ -193,7 +193,9 @@ def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
     first, so Spark broadcasts them only if they are small, and else splits the join of a hot group.
     """
     limits = materialize(thresholds, "thresholds").alias("group")
-    same_group = [F.col(f"doc.{key}").eqNullSafe(F.col(f"group.{key}")) for key in ("lang", "source")]
+    same_group = [
+        F.col(f"doc.{key}").eqNullSafe(F.col(f"group.{key}")) for key in ("lang", "source")
+    ]
     findings = []
     for name, (part, whole, _) in METRICS.items():
         limit = F.col("group.limits")[name]
@@ -305,11 +307,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def evaluate_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """Judge each capture's `url` by the entries that were in force at its `fetched_at`.
 
-    Adds `verdict` (block, allow, unlisted or invalid), `kept`, and the deciding entry's `list_name`,
-    `pattern` and `valid_from`. The entry with the longest domain decides, then that with the
-    longest path, then a block. A capture without a time is judged by the entries still in force.
-    A null or malformed URL is invalid and not kept. Every row comes back, repeated or not, with
-    its other columns; those of the same names as the new ones are replaced.
+    Adds `verdict` (block, allow, unlisted or invalid), `kept`, and the deciding entry's
+    `list_name`, `pattern` and `valid_from`. The entry with the longest domain decides, then that
+    with the longest path, then a block. A capture without a time is judged by the entries still in
+    force. A null or malformed URL is invalid and not kept. Every row comes back, repeated or not,
+    with its other columns; those of the same names as the new ones are replaced.
     """
     intervals = materialize(intervals, "intervals")
     deepest = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
@@ -336,12 +338,13 @@ def evaluate_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     labels = F.split("host", r"\.")
     domain = F.array_join(F.slice(labels, -F.col("n_labels"), F.col("n_labels")), ".")
+    depths = F.sequence(F.lit(0), F.least(F.size("path"), F.lit(deepest)))
     covering_patterns = (
         captures.select("url", "fetched_at")
         .withColumns(_url_parts("url"))
         .where(F.col("host").isNotNull())
         .withColumn("n_labels", F.explode(F.sequence(F.lit(1), F.size(labels))))
-        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.least(F.size("path"), F.lit(deepest)))))
+        .withColumn("depth", F.explode(depths))
         .withColumn("pattern", F.concat_ws("/", domain, F.slice("path", 1, F.col("depth"))))
     )
     fetched_at = F.col("fetched_at")

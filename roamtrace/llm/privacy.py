@@ -164,7 +164,9 @@ def bootstrap(
         given = seeds.dropna(subset="value").withColumn("instance", F.xxhash64(F.lower("value")))
         certain = certain.unionByName(given.select("instance", "kind"))
     certain = materialize(
-        certain.dropna().groupBy("instance").agg(F.lit(1.0).alias("score"), F.min("kind").alias("kind")),
+        certain.dropna().groupBy("instance").agg(
+            F.lit(1.0).alias("score"), F.min("kind").alias("kind")
+        ),
         "seeds",
     )
 

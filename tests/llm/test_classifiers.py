@@ -78,7 +78,8 @@ def test_quality_of_the_sample_documents(spark, data_dir):
     truth = dict(rows_of(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id", "quality"))
     found = rows_of(classifiers.quality_scores(spark, data_dir))
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, score, predicted in found)
-    assert held_out_accuracy([(n, held_out, guess) for n, held_out, _, guess in found], truth) > 0.95
+    guesses = [(n, held_out, guess) for n, held_out, _, guess in found]
+    assert held_out_accuracy(guesses, truth) > 0.95
 
 
 def test_held_out_labels_are_not_learned_from(spark, data_dir, tmp_path):

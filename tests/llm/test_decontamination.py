@@ -32,7 +32,9 @@ def test_the_sample_documents_agree_with_sql(spark, data_dir):
 def test_items_of_all_sizes_agree_with_all_pairs(spark, block_bytes):
     rng = random.Random(1)
     template = prose(rng, 8)
-    items = [prose(rng, size) for size in (5, 6, 9, 14, 20, 35, 36, 70, 300, 2_000) for _ in range(3)]
+    items = [
+        prose(rng, size) for size in (5, 6, 9, 14, 20, 35, 36, 70, 300, 2_000) for _ in range(3)
+    ]
     items += [template + prose(rng, 12) for _ in range(30)]
     texts = [prose(rng, 20_000) + items[0], template]
     for item in items:
@@ -55,7 +57,9 @@ def test_items_of_all_sizes_agree_with_all_pairs(spark, block_bytes):
 
 def test_odd_rows_and_items(spark):
     question = "Which river flows through the city of Orléans?"
-    items = [(1, question), (1, question), (2, None), (3, ""), (4, "the same line"), (None, question)]
+    items = [
+        (1, question), (1, question), (2, None), (3, ""), (4, "the same line"), (None, question)
+    ]
     benchmark = with_clashes(frame(spark, items, ITEMS), "doc_id")
     docs = documents(spark, [f"Quiz:\n{question.upper()[:-1].replace(' ', ',  ')}!", *ODD_TEXTS])
     docs = with_clashes(docs.union(docs), "item_id", "containment")

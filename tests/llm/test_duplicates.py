@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from roamtrace.llm import duplicates
-from roamtrace.operators.components import connected_components
+from roamtrace.operators.graphs import connected_components
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.made_up import frame
@@ -66,7 +66,9 @@ def test_small_tiles_miss_no_link_in_chains_and_crowds(spark):
         values.append(flipped(rng.choice(values), rng.choice([3, 4, 4, 5])))
     values = list(dict.fromkeys(values))
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    pairs = duplicates._tile_pairs(frame(spark, enumerate(signed), "node bigint, fingerprint bigint"), 4, 16)
+    pairs = duplicates._tile_pairs(
+        frame(spark, enumerate(signed), "node bigint, fingerprint bigint"), 4, 16
+    )
     assert pairs.agg(F.max(F.size("left"))).first()[0] < 48
     links = pairs.mapInArrow(partial(duplicates._compare_tiles, radius=4), "a long, b long")
     roots = components_of_all_pairs(values)
@@ -85,7 +87,9 @@ def test_any_four_differing_bits_spare_a_mask(cells):
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(4)
     long, other = prose(rng, 3_000), prose(rng, 80)
-    docs = with_clashes(documents(spark, [long, other, long, [*long, "more"], None, ""]), "n", "leads")
+    docs = with_clashes(
+        documents(spark, [long, other, long, [*long, "more"], None, ""]), "n", "leads"
+    )
     kept = duplicates.drop_near_duplicates(docs.union(docs.where(F.col("doc_id").isin(1, 2))))
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(0,), (1,), (4,)]
@@ -99,7 +103,9 @@ def test_cartesian_nodes_give_every_long_subsequence_its_min_hash_once():
     for text, (first, stop) in enumerate(zip(offsets, offsets[1:])):
         for a in range(first, stop):
             for b in range(a + 5, stop + 1):
-                (pivot,) = [p for t, left, p, end in nodes if t == text and left <= a <= p < b <= end]
+                (pivot,) = [
+                    p for t, left, p, end in nodes if t == text and left <= a <= p < b <= end
+                ]
                 assert hashes[pivot] == hashes[a:b].min()
 
 
@@ -142,7 +148,9 @@ def test_stock_phrases_loops_and_shuffles_hide_no_repeat(spark):
     passages = [prose(rng, rng.randint(50, 56)) for _ in range(40)]
     decoys = [part for passage in passages for part in (passage[:38], passage[-38:])]
     loops = [prose(rng, period) * (300 // period) for period in (1, 2, 7, 30, 44, 60)]
-    texts = [prose(rng, 70) + part + prose(rng, 70) for part in decoys + passages + decoys + passages]
+    texts = [
+        prose(rng, 70) + part + prose(rng, 70) for part in decoys + passages + decoys + passages
+    ]
     texts += [*loops, *loops, *(loop[3:120] for loop in loops)]
     texts += [sum(rng.sample(passages, 40), []) for _ in range(3)]
     found = rows_of(duplicates.find_passages(documents(spark, texts)))
@@ -166,7 +174,9 @@ def test_near_copies_are_found_and_distant_ones_are_not(spark):
 def test_a_crowd_of_copies_is_linked_to_its_first_alone(spark):
     text = prose(random.Random(8), 120)
     found = duplicates.find_passages(documents(spark, [text] * 2_000))
-    assert rows_of(found, "doc_id", "first_doc_id", "n_words") == [(n, 0, 120) for n in range(1, 2_000)]
+    assert rows_of(found, "doc_id", "first_doc_id", "n_words") == [
+        (n, 0, 120) for n in range(1, 2_000)
+    ]
 
 
 def test_passages_are_cut_out_of_odd_rows(spark):

@@ -131,7 +131,9 @@ def test_captures_are_judged_as_of_their_time(spark):
         ("spam", "http://bad.example/docs/", "allow", 12),
         (None, "cdn.bad.example", "allow", 0),
         ("other", "cdn.bad.example", "block", 40),
-        *[("x", None, "block", 0), ("x", "ok.example", None, 0), ("x", "ok.example", "block", None)],
+        ("x", None, "block", 0),
+        ("x", "ok.example", None, 0),
+        ("x", "ok.example", "block", None),
     ]
     cases = [
         ("http://bad.example/", 9.999, "unlisted"),

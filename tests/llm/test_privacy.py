@@ -59,7 +59,9 @@ def test_the_report_on_the_sample_documents(spark, data_dir):
 
 def test_the_rules_on_jumbled_identifiers(spark, tmp_path):
     rng = random.Random(1)
-    parts = [*"..  --@@+(_%é😀\n٣", "a", "b.c", "1", "255", "256", "007", "1.2", "4111 1111", "+1 555"]
+    parts = [
+        *"..  --@@+(_%é😀\n٣", "a", "b.c", "1", "255", "256", "007", "1.2", "4111 1111", "+1 555"
+    ]
     parts += ["4111111111111111", "x@y.z", "10.0.0.1", "+4111111111119"]
     texts = [None, "", *("".join(rng.choices(parts, k=14)) for _ in range(3_000))]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")

@@ -74,7 +74,8 @@ def test_tables_without_tokens(spark, texts):
 def test_the_jobs_on_the_sample_documents(spark, data_dir):
     tokenizer = Tokenizer.from_file(path_of(tokens.DEFAULT_TOKENIZER))
     digests, counts = [], []
-    for doc_id, text in rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for doc_id, text in rows_of(docs, "doc_id", "text"):
         ids = tokenizer.encode(text).ids
         spelt = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
         digests.append((doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in spelt)))

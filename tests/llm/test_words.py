@@ -47,6 +47,8 @@ def test_postings_list_all_entries_of_a_key():
 
 
 def test_overlapping_spans_are_replaced_as_one():
-    spans = [dict(start=a, end=b, replacement=r) for a, b, r in [(1, 4, "X"), (2, 3, "Y"), (4, 5, "Z")]]
+    spans = [
+        dict(start=a, end=b, replacement=r) for a, b, r in [(1, 4, "X"), (2, 3, "Y"), (4, 5, "Z")]
+    ]
     edited = replace_spans(pa.array(["é한cdef", None, "same"]), pa.array([spans, spans, None]))
     assert edited.to_pylist() == ["éXZf", None, "same"]

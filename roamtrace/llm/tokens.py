@@ -44,6 +44,10 @@ _SPECIAL = b"\xff"
 
 _NO_MERGE = np.iinfo(np.int32).max
 
+_ENCODE_BYTES = 8 * 2**20
+_MERGE_BYTES = 2**16
+_DECODE_ROWS = 256
+
 
 def _tokenizer_file(tokenizer_path: str | None) -> Path:
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
@@ -173,7 +177,13 @@ class _BytePairModel:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int32)
 
-    def encode_pieces(self, pieces: pa.Array, merge_bytes: int) -> pa.ListArray:
+    def encode(self, texts: pa.Array, merge_bytes: int) -> pa.ListArray:
+        """The token ids of each text."""
+        pieces, numbers, first_pieces = _cut_into_pieces(texts)
+        ids = self._encode_pieces(pieces, merge_bytes).take(numbers)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
+
+    def _encode_pieces(self, pieces: pa.Array, merge_bytes: int) -> pa.ListArray:
         """The token ids of each piece. A word that several pieces share is merged once."""
         split = [
             pa.array(self.split(pieces[some].to_numpy(False).tolist()), pa.list_(pa.binary()))
@@ -182,8 +192,11 @@ class _BytePairModel:
         words = pa.chunked_array(split, pa.list_(pa.binary())).combine_chunks()
         numbered = words.flatten().dictionary_encode()
         distinct = numbered.dictionary
-        encoded = [self._encode_words(distinct[some]) for some in byte_slices(distinct, merge_bytes)]
-        ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(numbered.indices)
+        encoded = [
+            self._encode_words(distinct[some]) for some in byte_slices(distinct, merge_bytes)
+        ]
+        by_word = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        ids = by_word.take(numbered.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -233,11 +246,42 @@ class _BytePairModel:
         return survives
 
 
+class _Decoder:
+    """How a tokenizer spells each id."""
+
+    def __init__(self, path: Path):
+        description = json.loads(path.read_bytes())
+        kind = (description.get("decoder") or {}).get("type")
+        vocabulary = description["model"]["vocab"]
+        if kind == "ByteLevel":
+            to_bytes = {ord(character): byte for byte, character in enumerate(_byte_alphabet())}
+            by_id = {
+                n: text.translate(to_bytes).encode("latin-1") for text, n in vocabulary.items()
+            }
+        elif kind is None:
+            by_id = {n: text.encode() for text, n in vocabulary.items()}
+        else:
+            raise ValueError(f"The decoder {kind} is not supported")
+        by_id |= {token["id"]: token["content"].encode() for token in description["added_tokens"]}
+        # The last entry is null, and stands for all ids beyond the vocabulary.
+        self.spellings = pa.array([by_id.get(n) for n in range(max(by_id) + 2)], pa.binary())
+        self.is_known = self.spellings.is_valid().to_numpy(zero_copy_only=False)
+        self.separator = b"" if kind else b" "
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(self.spellings) - 1)
+        known = self.is_known[ids]
+        offsets = run_offsets(known)[run_offsets(lists.value_lengths().fill_null(0))]
+        tokens = pa.ListArray.from_arrays(offsets, self.spellings.take(ids[known]))
+        joined = pc.binary_join(tokens, self.separator).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
 def encode(
     docs: DataFrame,
     tokenizer_path: str | None = None,
-    batch_bytes: int = 8 * 2**20,
-    merge_bytes: int = 2**16,
+    batch_bytes: int = _ENCODE_BYTES,
+    merge_bytes: int = _MERGE_BYTES,
 ) -> DataFrame:
     """Add `token_ids`: each whole `text` in byte-pair encoding, as `tokenizers` would give it.
 
@@ -255,9 +299,7 @@ def encode(
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in byte_slices(texts, batch_bytes):
-                pieces, numbers, first_pieces = _cut_into_pieces(texts[rows])
-                ids = model.encode_pieces(pieces, merge_bytes).take(numbers)
-                yield pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
+                yield model.encode(texts[rows], merge_bytes)
 
     return docs.withColumn("token_ids", token_ids("text"))
 
@@ -270,36 +312,37 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     and unknown ids are skipped, and a null list gives the empty text. Every row is kept with its
     other columns; an existing `decoded` is replaced.
     """
-    description = json.loads(_tokenizer_file(tokenizer_path).read_bytes())
-    decoder = (description.get("decoder") or {}).get("type")
-    vocabulary = description["model"]["vocab"]
-    if decoder == "ByteLevel":
-        to_bytes = {ord(character): byte for byte, character in enumerate(_byte_alphabet())}
-        by_id = {n: token.translate(to_bytes).encode("latin-1") for token, n in vocabulary.items()}
-    elif decoder is None:
-        by_id = {n: token.encode() for token, n in vocabulary.items()}
-    else:
-        raise ValueError(f"The decoder {decoder} is not supported")
-    by_id |= {token["id"]: token["content"].encode() for token in description["added_tokens"]}
-    spellings = pa.array([by_id.get(n) for n in range(max(by_id) + 2)], pa.binary())
-    is_known = spellings.is_valid().to_numpy(zero_copy_only=False)
-    separator = b"" if decoder else b" "
+    decoder = _Decoder(_tokenizer_file(tokenizer_path))
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                lists = batch[first : first + 256]
-                ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(spellings) - 1)
-                known = is_known[ids]
-                offsets = run_offsets(known)[run_offsets(lists.value_lengths().fill_null(0))]
-                tokens = pa.ListArray.from_arrays(offsets, spellings.take(ids[known]))
-                joined = pc.binary_join(tokens, separator).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in joined], pa.string())
+        for lists in batches:
+            for first in range(0, len(lists), _DECODE_ROWS):
+                yield decoder.decode(lists[first : first + _DECODE_ROWS])
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The result of `encode` and then `decode`, from one Python worker per task instead of two."""
+    path = _tokenizer_file(tokenizer_path)
+    model, decoder = _BytePairModel(path), _Decoder(path)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in byte_slices(texts, _ENCODE_BYTES):
+                lists = model.encode(texts[rows], _MERGE_BYTES)
+                for first in range(0, len(lists), _DECODE_ROWS):
+                    ids = lists[first : first + _DECODE_ROWS]
+                    yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "text"])
+
+    both = F.col("token_ids")
+    return docs.withColumn("token_ids", round_trip("text")).withColumns(
+        {"token_ids": both["ids"], "decoded": both["text"]}
+    )
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -362,7 +405,7 @@ def encoding_digests(
 ) -> DataFrame:
     """Encode and decode every document, and give checksums by which two runs can be compared."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    round_trip = decode(encode(docs, tokenizer_path), tokenizer_path)
+    round_trip = encode_and_decode(docs, tokenizer_path)
     id_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return round_trip.select(
         "doc_id",

@@ -41,8 +41,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `token_ids` and their number; a null text has none."""
-    encoded = tokens.encode(docs).drop("text")
+    """Replace each text by `token_ids`, their `decoded` form and their number; null has none."""
+    encoded = tokens.encode_and_decode(docs).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -143,9 +143,18 @@ def adaptive_thresholds(
     """
     sketches = materialize(sketches, "sketches")
     group = ["metric", "lang", "source", "level"]
-    reached = F.sum("n").over(Window.partitionBy(*group).orderBy("bucket"))
-    total = F.sum("n").over(Window.partitionBy(*group))
-    middle = 2 * F.pow(F.lit(_BUCKET_GROWTH), "bucket") / (_BUCKET_GROWTH + 1)
+
+    def quartile(number: int) -> Column:
+        """The middle of the bucket at which the running count reaches that many quarters."""
+
+        def step(found: Column, entry: Column) -> Column:
+            further = entry.withField("n", found["n"] + entry["n"])
+            return F.when(4 * found["n"] < number * F.col("n"), further).otherwise(found)
+
+        none = F.struct(F.lit(0), F.lit(0)).cast("struct<bucket: bigint, n: bigint>")
+        bucket = F.aggregate("sketch", none, step)["bucket"]
+        return 2 * F.pow(F.lit(_BUCKET_GROWTH), bucket) / (_BUCKET_GROWTH + 1)
+
     quartiles = (
         sketches.groupingSets(
             [["metric", "bucket", *keys] for keys in (["lang", "source"], ["lang"], [])],
@@ -155,12 +164,12 @@ def adaptive_thresholds(
             "source",
         )
         .agg(F.sum("n").alias("n"), (F.grouping("lang") + F.grouping("source")).alias("level"))
-        .withColumn("share", reached / total)
         .groupBy(*group)
         .agg(
             F.sum("n").alias("n"),
-            *(F.min(F.when(F.col("share") >= q / 4, middle)).alias(f"q{q}") for q in (1, 2, 3)),
+            F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("sketch"),
         )
+        .withColumns({f"q{number}": quartile(number) for number in (1, 2, 3)})
     )
 
     median = F.col("q2")

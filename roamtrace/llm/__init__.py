@@ -10,4 +10,7 @@
 The operators take a DataFrame of documents with an integer `doc_id` and a string `text`. Beside
 each stands a job that applies it to a folder of tables. Nothing else in the library depends on this
 subpackage.
+
+Texts of any length are processed whole, and an empty table gives an empty result. Each operator
+says what it does with nulls, repeated rows and other columns.
 """

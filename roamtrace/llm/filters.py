@@ -221,7 +221,8 @@ def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of `docs` that pass the quality rules, with all their columns unchanged.
 
-    The texts are measured twice, which costs less than shuffling them to meet their verdicts.
+    Null and empty texts go, and repeated rows stay or go together. The texts are measured twice,
+    which costs less than shuffling them to meet their verdicts.
     """
     rows = docs.select("text", "lang", "source", F.struct("*").alias("row"))
     measured = measure(rows)
@@ -389,3 +390,10 @@ def evaluate_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .join(decisions.alias("decision"), same_capture, "left")
         .select("capture.*", *(column.alias(name) for name, column in added.items()))
     )
+
+
+def capture_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge a crawl's `captures` by the dated entries of its `url_lists`."""
+    captures = spark.read.parquet(f"{data_dir}/captures.parquet")
+    entries = spark.read.parquet(f"{data_dir}/url_lists.parquet")
+    return evaluate_captures(captures, validity_intervals(entries))

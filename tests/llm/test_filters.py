@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamtrace.llm import filters
+from roamtrace.llm.__main__ import main
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
 from tests.made_up import frame
@@ -174,3 +175,12 @@ def test_an_often_changed_entry_agrees_with_a_replay_of_the_list(spark):
 def test_empty_lists_and_captures(spark):
     assert verdicts(spark, [], [("http://a.example", 0)]) == ["unlisted"]
     assert verdicts(spark, [("list", "a.example", "block", 0)], []) == []
+
+
+def test_the_command_line_writes_the_verdicts(spark, tmp_path):
+    entries = frame(spark, [("list", "a.example", "block", day(1))], ENTRIES)
+    entries.write.parquet(f"{tmp_path}/url_lists.parquet")
+    captures = frame(spark, [(n, "http://a.example", day(n)) for n in range(2)], CAPTURES)
+    captures.write.parquet(f"{tmp_path}/captures.parquet")
+    main(["url-lists", str(tmp_path), f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "id", "kept") == [(0, True), (1, False)]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from roamtrace.functions.paths import chain_pieces, path_piece
 from roamtrace.storage.scratch import materialize
 
-# Finding the keys that hold too many rows for one task, and joining in spite of them.
+# Finding the keys that hold too many rows for one task.
 
 HOT_KEY_ROWS_SETTING = "spark.roamtrace.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000

@@ -90,7 +90,7 @@ def duration_quantiles(
 # How busy the zones are over time.
 #
 # Congestion here counts *passes*: every code of a path, under the time at which its visit starts.
-# For the number of people really present, see `occupancy`.
+# For the number of people really present, see `queries.occupancy`.
 
 _HOURS_PER_WEEK = 168
 

@@ -45,9 +45,13 @@ _IDENTIFIER = re.compile(
 )
 _MIN_IDENTIFIER_LENGTH = 6
 
+# A text without one of these has neither a match nor any other identifier.
+_TELLTALE_CHARACTERS = "[0-9@]"
+
 _CONTEXT_CHARACTERS = 48
 _CONTEXT_TOKEN = re.compile(r"[^\W\d]+|\d+|\S")
 
+_MASK = pa.struct({"start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
 _MENTION = pa.struct(
     {
         "doc_id": pa.int64(),
@@ -130,7 +134,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_struct_array(pa.array(found, _MENTION))
 
     return (
-        docs.where(F.col("text").rlike("[0-9@]"))
+        docs.where(F.col("text").rlike(_TELLTALE_CHARACTERS))
         .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
         .mapInArrow(mentions, _MENTION_SCHEMA)
         .withColumn("instance", F.xxhash64(F.lower("value")))
@@ -237,17 +241,42 @@ def mask_personal_data(docs: DataFrame, seeds: DataFrame | None = None) -> DataF
     """Replace the personal data in `text` by its kind, as in `[EMAIL]`.
 
     Every row is kept and all other columns are unchanged. A null text stays null.
+
+    Texts are costly to shuffle. So the rules are applied again in place, only what the bootstrap
+    adds to them is joined, and only to the texts that can hold an identifier at all.
     """
-    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    masks = F.transform(
-        "spans",
-        lambda span: span.withField("replacement", F.format_string("[%s]", F.upper(span["kind"]))),
+    mentions = materialize(find_mentions(docs), "mentions")
+    instances, _ = bootstrap(mentions, seeds)
+    learned = materialize(
+        mentions.where(F.col("seed_kind").isNull())
+        .join(instances, "instance")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.struct("start", "end", "kind")).alias("spans")),
+        "learned-spans",
     )
-    masked = F.arrow_udf(replace_spans, "string")("text", masks)
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, learned_spans: pa.Array) -> pa.Array:
+        masks = []
+        for text, added in zip(texts.to_pylist(), learned_spans.to_pylist()):
+            spans = [span for span in _spans(text) if span[2]]
+            spans += [tuple(span.values()) for span in added or []]
+            masks.append([(start, end, f"[{kind.upper()}]") for start, end, kind in sorted(spans)])
+        return replace_spans(texts, pa.array(masks, pa.list_(_MASK)))
+
+    suspect = F.col("text").rlike(_TELLTALE_CHARACTERS)
+    row = F.col("row")
+    same_text = [
+        row["doc_id"].eqNullSafe(F.col("doc_id")),
+        F.xxhash64(row["text"]) == F.col("text_hash"),
+    ]
     return (
-        find_personal_data(rows, seeds)
-        .select(F.col("row").withField("text", masked).alias("row"))
+        docs.where(suspect)
+        .select(F.struct("*").alias("row"))
+        .join(learned, same_text, "left")
+        .select(row.withField("text", masked(row["text"], "spans")).alias("row"))
         .select("row.*")
+        .union(docs.where(~suspect | F.col("text").isNull()))
     )
 
 

@@ -105,6 +105,13 @@ def test_given_seeds_start_a_new_kind(spark):
     assert found == {text.split()[-1]: "patient" for text in texts}
 
 
+def test_discovered_identifiers_are_masked_wherever_they_stand(spark):
+    texts = [f"write to user{n}@mail.example" for n in range(20)]
+    docs = documents(spark, ["write to kim_1984", "KIM_1984 at 10.0.0.1, lee_1990", *texts])
+    masked = rows_of(privacy.mask_personal_data(docs), "doc_id", "text")
+    assert masked[:2] == [(0, "write to [EMAIL]"), (1, "[EMAIL] at [IP], lee_1990")]
+
+
 def test_masking_odd_rows(spark):
     long_runs = ["1" * 300_000, "a." * 150_000 + "@", "+1 " * 100_000, "1 " * 150_000 + "x"]
     texts = ["é a@b.example, 10.0.0.1 or +4111111111119 key=" + "ab12" * 10, *ODD_TEXTS, *long_runs]

@@ -275,14 +275,14 @@ def _url_parts(url: str) -> dict[str, Column]:
     decoded = F.try_url_decode(F.replace(raw_path, F.lit("+"), F.lit("%2B")))
 
     def step(path: Column, segment: Column) -> Column:
-        return (
-            F.when(segment.isin("", "."), path)
-            .when(segment == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0))))
-            .otherwise(F.array_append(path, segment))
-        )
-
-    segments = F.split(F.lower(F.coalesce(decoded, raw_path)), r"[/\\]")
-    return {"host": host, "path": F.aggregate(segments, F.array().cast("array<string>"), step)}
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+
+    pieces = F.split(F.lower(F.coalesce(decoded, raw_path)), r"[/\\]")
+    segments = F.array_remove(F.array_remove(pieces, ""), ".")
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), step)
+    path = F.when(F.array_contains(segments, ".."), resolved).otherwise(segments)
+    return {"host": host, "path": path}
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def test_captures_are_judged_as_of_their_time(spark):
         ("http://bad.example//%64ocs/a#x", 13, "allow"),
         ("http://bad.example/docs/../%zz", 13, "block"),
         ("http://bad.example/docsx", 13, "block"),
-        ("bad.example/docs" + "/a" * 3_000, 13, "allow"),
+        ("bad.example/docs" + "/a" * 200_000, 13, "allow"),
         ("http://cdn.bad.example/", 35, "allow"),
         ("http://cdn.bad.example/docs", 45, "block"),
         ("http://[::1]:80/", 11, "unlisted"),

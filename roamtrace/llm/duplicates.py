@@ -291,6 +291,8 @@ _PASSAGE_SCHEMA = (
     "first_doc_id long, first_start int, first_end int, similarity double"
 )
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # With so many windows in a group, the earliest is not the only possible partner.
 _CROWD = 3
 
@@ -313,14 +315,21 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     windows = texts.mapInArrow(lambda batches: _compact_windows(batches, rules), _WINDOW_SCHEMA)
-    candidates = _agreeing_stretches(_pair_with_earliest(windows), rules)
+
+    # Each step ends in a stored table, so its shuffle files can go before the next one makes more.
+    settings = docs.sparkSession.conf
+    usual_cleanup = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        stretches = _agreeing_stretches(_pair_with_earliest(windows), rules)
+        candidates = materialize(stretches, "candidates")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, usual_cleanup)
 
     # Both sides of all candidates are cut out in a single join, so the texts are shuffled once.
     ours = F.struct("doc_id", "start", "end")
     theirs = F.struct(*(F.col(f"first_{name}").alias(name) for name in ("doc_id", "start", "end")))
-    sides = materialize(candidates, "candidates").withColumn(
-        "side", F.explode(F.array(ours, theirs))
-    )
+    sides = candidates.withColumn("side", F.explode(F.array(ours, theirs)))
     side = F.col("side")
     excerpt = F.substring("text", side["start"] + 1, side["end"] - side["start"])
     is_ours = side["doc_id"] == F.col("doc_id")

@@ -553,8 +553,9 @@ def _similar_runs(
     length of new text, it is divided at its widest gap. A run shorter than a passage is judged as
     if both sides went on with tokens of their own.
     """
-    known = set(theirs)
-    pending = [[place for place, token in enumerate(ours) if token in known]]
+    latest = dict(zip(theirs, range(len(theirs))))
+    earliest = dict(zip(reversed(theirs), reversed(range(len(theirs)))))
+    pending = [[place for place, token in enumerate(ours) if token in latest]]
     while pending:
         shared = pending.pop()
         if len(shared) < rules.core:
@@ -566,15 +567,16 @@ def _similar_runs(
         if widest <= rules.width:
             tokens = set(ours[first : last + 1])
             padding = 2 * max(rules.width - (last - first + 1), 0)
-            places = [place for place, token in enumerate(theirs) if token in tokens]
+            in_both = latest.keys() & tokens
+            all_of_them = min(map(earliest.get, in_both)), max(map(latest.get, in_both))
             equally_long = [
                 (place, end)
-                for place in places
+                for place in range(earliest[ours[first]], latest[ours[first]] + 1)
                 if theirs[place] == ours[first]
                 and (end := place + last - first) < len(theirs)
                 and theirs[end] == ours[last]
             ]
-            for their_first, their_last in [*equally_long[:1], (places[0], places[-1])]:
+            for their_first, their_last in [*equally_long[:1], all_of_them]:
                 other = set(theirs[their_first : their_last + 1])
                 common = len(tokens & other)
                 similarity = common / (len(tokens) + len(other) - common + padding)

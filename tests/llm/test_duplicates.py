@@ -171,6 +171,13 @@ def test_near_copies_are_found_and_distant_ones_are_not(spark):
     assert np.median([row[3] for row in found]) == 90
 
 
+def test_a_very_long_text_with_many_insertions_is_verified_part_by_part():
+    theirs = list(range(300_000))
+    ours = [token for n in theirs[::60] for token in [*range(n, n + 60), *[-1] * 50]]
+    runs = list(duplicates._similar_runs(ours, theirs, duplicates.PassageRules()))
+    assert sorted(run[2:] for run in runs) == [(n, n + 59, 1.0) for n in range(0, len(theirs), 60)]
+
+
 def test_a_crowd_of_copies_is_linked_to_its_first_alone(spark):
     text = prose(random.Random(8), 120)
     found = duplicates.find_passages(documents(spark, [text] * 2_000))

@@ -56,7 +56,7 @@ class ForestRecipe:
 
 
 RECIPES = {
-    INSIDE_AREA: ForestRecipe(300, max_depth=15, min_leaf_rows=2, interpolate=True, groves=6),
+    INSIDE_AREA: ForestRecipe(300, max_depth=15, min_leaf_rows=2, interpolate=True, groves=7),
     # 30 is the greatest depth that Spark supports.
     OUTSIDE_AREA: ForestRecipe(100, max_depth=30),
 }

@@ -125,6 +125,10 @@ def person_events(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFra
     """
     lines = lines.select("seq", "line")
     owners = materialize(device_owners(lines, rules).drop("seen_at"), "owners")
+    # Parsing costs far more than a shuffle, so a log of few splits is first dealt to all cores.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() <= cores:
+        lines = lines.repartition(cores, "seq")
     return resolve_users(usable_events(lines, rules), owners)
 
 

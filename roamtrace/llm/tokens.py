@@ -25,7 +25,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.normalizers import Replace
 from tokenizers.pre_tokenizers import ByteLevel, Split
 
-from roamtrace.llm.words import SPACE, byte_slices, run_offsets, utf8_buffer
+from roamtrace.llm.words import SPACE, byte_slices, expand_ranges, run_offsets, utf8_buffer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -46,6 +46,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 _ENCODE_BYTES = 8 * 2**20
 _MERGE_BYTES = 2**16
+_PART_BYTES = 64
 _DECODE_ROWS = 256
 
 
@@ -203,12 +204,49 @@ class _BytePairModel:
         data, bounds = utf8_buffer(words)
         symbols = self.inner_ids[data]
         symbols[bounds[1:] - 1] = self.final_ids[data[bounds[1:] - 1]]
-        survives = self._merge(symbols, np.diff(bounds))
+        survives = self._merge_in_parts(symbols, bounds)
         for word in np.flatnonzero(data[bounds[:-1]] == _SPECIAL[0]):
             symbols[bounds[word]] = self.special_ids[words[word].as_py()]
             survives[bounds[word] + 1 : bounds[word + 1]] = False
         return pa.ListArray.from_arrays(run_offsets(survives)[bounds], symbols[survives])
 
+    def _merge_in_parts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The result of `_merge`, without thousands of rounds over all of a very long word.
+
+        Such a word is cut into parts that are merged side by side. Their tokens are those of the
+        whole word if the two at each cut also stay apart when they are encoded as a pair. Any other
+        cut is given up, and the parts around it are merged again as one. In a run like "baaaa" that
+        only spoils the next cut, so each further attempt gives up cuts in a wider `reach`.
+        """
+        n_cuts = (np.diff(bounds) - 1) // _PART_BYTES
+        cut_numbers = expand_ranges(np.ones_like(n_cuts), n_cuts)
+        cuts = np.repeat(bounds[:-1], n_cuts) + _PART_BYTES * cut_numbers
+        unmerged, reach = symbols.copy(), 0
+        survives = self._merge(symbols, np.diff(np.sort(np.append(bounds, cuts))))
+        while len(cuts) and len(crossed := self._crossed_cuts(unmerged, survives, cuts)):
+            before, after = np.searchsorted(crossed, [cuts - reach, cuts + reach + 1])
+            given_up, cuts = cuts[before < after], cuts[before == after]
+            edges = np.sort(np.append(bounds, cuts))
+            parts = np.unique(np.searchsorted(edges, given_up)) - 1
+            lengths = np.diff(edges)[parts]
+            places = expand_ranges(edges[parts], lengths)
+            again = unmerged[places]
+            survives[places] = self._merge(again, lengths)
+            symbols[places] = again
+            reach = 4 * reach + _PART_BYTES
+        return survives
+
+    def _crossed_cuts(
+        self, unmerged: np.ndarray, survives: np.ndarray, cuts: np.ndarray
+    ) -> np.ndarray:
+        """The cuts across which the bytes of the two adjoining tokens would merge."""
+        token_starts = np.flatnonzero(np.append(survives, True))
+        following = np.searchsorted(token_starts, cuts)
+        starts = token_starts[following - 1]
+        lengths = token_starts[following + 1] - starts
+        as_pairs = self._merge(unmerged[expand_ranges(starts, lengths)], lengths)
+        return cuts[~as_pairs[run_offsets(lengths)[:-1] + cuts - starts]]
+
     def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols, by binary search over the sorted pair keys."""
         keys = lefts.astype(np.int64) << 32 | rights

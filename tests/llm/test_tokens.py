@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from hashlib import sha256
+from string import ascii_lowercase
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -42,6 +43,23 @@ def test_encoding_and_decoding(spark, texts, name, merge_bytes):
         assert name.startswith("word") or decoded == (text or "")
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_very_long_words_are_encoded_as_a_whole(spark, name):
+    rng = random.Random(2)
+    alphabets = ["ab", "aaah", "=-", "!?.", "日本語の한", ascii_lowercase, ["the", "ing", "nation"]]
+    words = [
+        "".join(rng.choices(alphabet, k=length))
+        for alphabet in alphabets
+        for length in (*range(20, 200, 3), 5_000)
+    ]
+    words += [lead + unit * 20_000 for lead in ("", "b", "qzb") for unit in ("a", "ha", "abc")]
+    words.append("".join(rng.choices(ascii_lowercase, k=500_000)))
+    tokenizer = Tokenizer.from_file(path_of(name))
+    found = rows_of(tokens.encode(documents(spark, words), path_of(name)), "doc_id", "token_ids")
+    for word, (_, ids) in zip(words, found, strict=True):
+        assert ids == tokenizer.encode(word, add_special_tokens=False).ids, word[:200]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_counting(spark, texts, name):
     if name.endswith(".model"):

@@ -164,12 +164,14 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` that contain no benchmark item, with all their columns.
 
-    Rows with the same `doc_id` stay or go together, and so do those without one.
+    Each row is judged by its own text, also if its `doc_id` is null or shared with another text.
+    Rows are named by a hash of both, so neither copies of a text nor null ids make a hot key.
     """
-    found = find_contained_items(docs, benchmark, rules).select("doc_id").distinct()
-    same_document = F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id"))
+    named = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    found = find_contained_items(named, benchmark, rules).select("doc_id").distinct()
+    same_row = F.xxhash64("doc.doc_id", "doc.text") == F.col("found.doc_id")
     return docs.alias("doc").join(
-        materialize(found, "contaminated").alias("found"), same_document, "left_anti"
+        materialize(found, "contaminated").alias("found"), same_row, "left_anti"
     )
 
 

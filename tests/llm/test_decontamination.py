@@ -67,6 +67,14 @@ def test_odd_rows_and_items(spark):
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(docs.where(F.col("doc_id") > 0))
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_clean_text_stays_though_a_contaminated_one_has_its_id(spark, doc_id):
+    docs = documents(spark, ["so a b c d e", "f g h i j k", None])
+    docs = docs.withColumn("doc_id", F.lit(doc_id).cast("long"))
+    kept = drop_contaminated(docs, frame(spark, [(1, "a b c d e")], ITEMS))
+    assert rows_of(kept, "text") == [(None,), ("f g h i j k",)]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["a b c d e"]), frame(spark, [(1, "a b c d e")], ITEMS)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1

@@ -32,9 +32,12 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A tokenizer travels to every task, so its file may not be larger than this.
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-# The first bytes of all white space beyond ASCII, and of SentencePiece's mark for a space.
-_SPACE_LEADS_OF_TWO = [0xC2]
-_SPACE_LEADS_OF_THREE = [0xE1, 0xE2, 0xE3]
+# The code points of white space beyond ASCII, of marks without width, and of SentencePiece's mark
+# for a space.
+_INVISIBLE = [
+    0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581,
+    0x3000, 0xFEFF,
+]
 
 # The word pattern of byte-level tokenizers that do not name one.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -57,28 +60,52 @@ def _tokenizer_file(tokenizer_path: str | None) -> Path:
     return path
 
 
-def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Cut texts before every space that stands alone between two visible characters.
+def _word_breaks(tokenizer: Tokenizer) -> bytes:
+    """Those of tab, line feed and carriage return before which the tokenizer ends a word.
 
-    Normalisation does not reach across such a space, and a new word begins at it, so the tokens of
+    Some tokenizers keep a line feed with the punctuation before it, so each kind of word is tried.
+    """
+    if tokenizer.pre_tokenizer is None:
+        return b""
+
+    def words(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    return "".join(
+        blank
+        for blank in "\t\n\r"
+        if all(words(f"{last}{blank}a") == words(last) + words(f"{blank}a") for last in "a1.")
+    ).encode()
+
+
+def _visible_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 belong to a visible character; none of those added at the end does."""
+    padded = np.concatenate([data, np.zeros(2, np.uint8)])
+    leads = np.flatnonzero(padded >= 0xC0)
+    first, second, third = (padded[leads + n].astype(np.int32) for n in range(3))
+    is_pair = first < 0xE0
+    as_pair = (first & 0x1F) << 6 | second & 0x3F
+    invisible = np.isin(np.where(is_pair, as_pair, as_pair << 6 | third & 0x3F), _INVISIBLE)
+    visible = padded > SPACE
+    visible[expand_ranges(leads[invisible], 3 - is_pair[invisible])] = False
+    return visible
+
+
+def _cut_into_pieces(texts: pa.Array, breaks: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts after a visible character, where one of `breaks` or a lone space follows it.
+
+    Normalisation does not reach across such a place, and a new word begins at it, so the tokens of
     a text are those of its pieces. A text without one stays whole. Returns the distinct pieces,
     the number of each piece among them, and the offset of each text's first piece.
     """
     data, bounds = utf8_buffer(texts)
-    padded = np.concatenate([data, np.zeros(3, np.uint8)])
-    spaces = np.flatnonzero(data == SPACE)
-    after = padded[spaces + 1]
+    visible = _visible_bytes(data)
     begins = np.zeros(len(data) + 1, bool)
     begins[bounds] = True
-    alone = (
-        (padded[spaces - 1] > SPACE)
-        & ~np.isin(padded[spaces - 2], _SPACE_LEADS_OF_TWO)
-        & ~np.isin(padded[spaces - 3], _SPACE_LEADS_OF_THREE)
-        & (after > SPACE)
-        & ~np.isin(after, _SPACE_LEADS_OF_TWO + _SPACE_LEADS_OF_THREE)
-        & ~begins[spaces + 1]
-    )
-    begins[spaces[alone]] = True
+    blanks = np.flatnonzero(data <= SPACE)
+    lone_space = (data[blanks] == SPACE) & visible[blanks + 1] & ~begins[blanks + 1]
+    begins[blanks[visible[blanks - 1] & (lone_space | np.isin(data[blanks], list(breaks)))]] = True
     cuts = np.flatnonzero(begins)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     numbered = pieces.dictionary_encode()
@@ -157,6 +184,7 @@ class _BytePairModel:
         if model["type"] != "BPE" or any(model.get(option) for option in unsupported):
             raise ValueError(f"{path} is not a plain BPE tokenizer")
         self.split = _WordSplitter(tokenizer, description)
+        self.breaks = _word_breaks(tokenizer)
         self.special_ids = {
             _SPECIAL + token["content"].encode(): token["id"]
             for token in description["added_tokens"]
@@ -180,7 +208,7 @@ class _BytePairModel:
 
     def encode(self, texts: pa.Array, merge_bytes: int) -> pa.ListArray:
         """The token ids of each text."""
-        pieces, numbers, first_pieces = _cut_into_pieces(texts)
+        pieces, numbers, first_pieces = _cut_into_pieces(texts, self.breaks)
         ids = self._encode_pieces(pieces, merge_bytes).take(numbers)
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
@@ -405,12 +433,14 @@ def count_tokens(
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if is_sentencepiece:
             processor = SentencePieceProcessor(model_proto=content.value)
+            breaks = b""
         else:
             # Spark gives a task one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_buffer(content.value)
             tokenizer.no_truncation()
             tokenizer.no_padding()
+            breaks = _word_breaks(tokenizer)
 
         def lengths_of(pieces: pa.Array) -> np.ndarray:
             lengths = np.zeros(len(pieces), np.int64)
@@ -425,7 +455,7 @@ def count_tokens(
 
         for texts in batches:
             for rows in byte_slices(texts, batch_bytes):
-                pieces, numbers, first_pieces = _cut_into_pieces(texts[rows])
+                pieces, numbers, first_pieces = _cut_into_pieces(texts[rows], breaks)
                 if is_sentencepiece:
                     # It puts a space before its input, which stands in for the one at a cut.
                     lengths = lengths_of(pc.utf8_slice_codeunits(pieces, 1))[numbers]

@@ -7,9 +7,11 @@ import random
 from hashlib import sha256
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from roamtrace.llm import tokens
 from tests.comparing import rows_of
@@ -24,7 +26,8 @@ def path_of(name: str) -> str:
 def texts() -> list[str | None]:
     """The odd texts, and jumbles of their characters, of white space and of all of Unicode."""
     rng = random.Random(1)
-    parts = [*"".join(ODD_TEXTS[2:-2]), *[" "] * 90, "<|endoftext|>", "the", "ing", "'s"]
+    blanks = " " * 90 + "\n\r\t" * 10 + "\u180e\u2028\ufeff"
+    parts = [*"".join(ODD_TEXTS[2:-2]), *blanks, "<|endoftext|>", "the", "ing", "'s"]
     jumbles = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(1_500)]
     points = [*range(1, 0xD800), *range(0xE000, 0x20000)]
     scattered = ["a ".join(map(chr, rng.choices(points, k=40))) for _ in range(300)]
@@ -71,6 +74,20 @@ def test_counting(spark, texts, name):
     assert rows_of(counted, "doc_id", "n_tokens") == expected
 
 
+def test_texts_without_spaces_are_cut_at_the_breaks_that_are_safe():
+    tokenizer = Tokenizer.from_file(path_of("byte_bpe_50k.json"))
+
+    def pieces_of(text: str) -> list[str]:
+        breaks = tokens._word_breaks(tokenizer)
+        distinct, numbers, _ = tokens._cut_into_pieces(pa.array([text]), breaks)
+        return distinct.take(numbers).to_pylist()
+
+    text = "句読点。\n日本語\u3000\none\ttwo"
+    assert pieces_of(text) == ["句読点。", "\n日本語\u3000\none", "\ttwo"]
+    tokenizer.pre_tokenizer = Split(Regex(r"\w+|[^\w\s]+[\r\n]*|\s+"), "isolated")
+    assert pieces_of(text) == ["句読点。\n日本語\u3000\none", "\ttwo"]
+
+
 def test_decoding_skips_what_is_no_token(spark):
     lists = spark.createDataFrame([([64, None, -1, 10**9, 65],), (None,)], "token_ids array<int>")
     assert rows_of(tokens.decode(lists), "decoded") == [("",), ("a b",)]

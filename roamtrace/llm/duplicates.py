@@ -300,6 +300,9 @@ _CROWD = 3
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
 
+_BASE = 0xD1342543DE82EF95
+_INVERSE_BASE = pow(_BASE, -1, 2**64)
+
 
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """The passages that repeat, exactly or nearly, a passage of a document with a smaller id.
@@ -519,6 +522,7 @@ def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
         """For each excerpt: its tokens, and where in the document each begins and ends."""
         words = Words.folded(excerpts)
         tokens, offsets = words.shingles(rules.shingle_words)
+        tokens = tokens.view(np.int64)
         origin = np.repeat(origins.to_numpy(), words.counts)
         starts, ends = (places + origin for places in words.code_point_spans())
         for first, stop, word in zip(offsets, offsets[1:], words.offsets):
@@ -544,49 +548,132 @@ def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
             yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
 
 
+def _run_hashes(tokens: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each run of tokens, which does not depend on where the run stands."""
+    powers, inverses = (
+        np.cumprod(np.full(len(tokens), base, np.uint64)) for base in (_BASE, _INVERSE_BASE)
+    )
+    sums = np.append(np.uint64(0), np.cumsum(tokens.view(np.uint64) * powers))
+    return ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
+
+
+def _similar_windows(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Slide a shortest passage over our tokens, and match it with the similar ones of theirs.
+
+    Two windows match if they share `rules.core` of our tokens and have the least similarity. Gives
+    the matches in order: the first and last shared place on our side and on theirs, and the
+    similarity as numerator and denominator. Those that would add nothing to others are left out.
+    """
+    width = rules.width
+    found = [np.empty((0, 6), np.int64)]
+    by_token = np.argsort(theirs)
+    lows, highs = (np.searchsorted(theirs[by_token], ours, side) for side in ("left", "right"))
+    shared = np.flatnonzero(highs > lows)
+    if len(shared) < rules.core or min(len(ours), len(theirs)) < width:
+        return found[0]
+
+    # Exact repeats are looked up by their hash.
+    starts, their_starts = (np.arange(len(tokens) - width + 1) for tokens in (ours, theirs))
+    contents = _run_hashes(ours, starts, starts + width)
+    known, earliest = np.unique(
+        _run_hashes(theirs, their_starts, their_starts + width), return_index=True
+    )
+    slots = np.searchsorted(known, contents) % len(known)
+    exact = known[slots] == contents
+    i, j = starts[exact], earliest[slots[exact]]
+    found.append(np.column_stack([i, i + width - 1, j, j + width - 1, np.ones((len(i), 2), int)]))
+
+    # The others need enough shared tokens, not all of which lie in one stretch of exact repeats.
+    places = np.arange(len(ours))
+    settled = run_offsets(np.searchsorted(i, places + 1) > np.searchsorted(i, places - width + 1))
+    before, through = np.searchsorted(shared, starts), np.searchsorted(shared, starts + width)
+    waiting = np.flatnonzero(through - before >= rules.core)
+    first, stop = shared[before[waiting]], shared[through[waiting] - 1] + 1
+    waiting = waiting[settled[stop] - settled[first] < stop - first]
+
+    # Neighbours are compared together, with every distinct window that has one of their tokens.
+    is_distinct = np.bincount(earliest, minlength=len(theirs)) > 0
+    while len(waiting):
+        i, waiting = np.split(waiting, [np.searchsorted(waiting, waiting[0] + 2 * width)])
+        vocabulary, at, numbers = np.unique(
+            ours[i[0] : i[-1] + width], return_index=True, return_inverse=True
+        )
+        at += i[0]
+        hits = np.sort(by_token[expand_ranges(lows[at], highs[at] - lows[at])])
+        lengths = np.minimum(np.diff(hits, prepend=-1), width)
+        j = expand_ranges(hits - lengths + 1, lengths)
+        j = j[is_distinct[j]]
+
+        our_numbers = numbers[i[:, None] - i[0] + np.arange(width)]
+        our_counts = np.zeros((len(i), len(vocabulary)))
+        np.add.at(our_counts, (np.arange(len(i))[:, None], our_numbers), 1.0)
+        their_tokens = theirs[j[:, None] + np.arange(width)]
+        their_numbers = np.searchsorted(vocabulary, their_tokens) % len(vocabulary)
+        in_vocabulary = vocabulary[their_numbers] == their_tokens
+        they_have = np.zeros((len(j), len(vocabulary)))
+        they_have[np.nonzero(in_vocabulary)[0], their_numbers[in_vocabulary]] = 1
+
+        we_have = np.sign(our_counts)
+        common = we_have @ they_have.T
+        their_sizes = 1 + np.count_nonzero(np.diff(np.sort(their_tokens)), axis=1)
+        union = we_have.sum(axis=1)[:, None] + their_sizes - common
+        similarity = np.where(our_counts @ they_have.T >= rules.core, common / union, 0)
+        similar = similarity >= rules.similarity
+
+        # Of several partners, keep those that share the most of the window's two ends.
+        lead, trail = (
+            (they_have > 0)[:, edge[:, : width - rules.core + 1]].argmax(axis=2).T
+            for edge in (our_numbers, our_numbers[:, ::-1])
+        )
+        kept = np.zeros_like(similar)
+        for unshared in (lead, trail):
+            merit = np.where(similar, similarity - unshared, -np.inf)
+            kept[np.arange(len(i)), merit.argmax(axis=1)] = True
+        rows, best = np.nonzero(kept & similar)
+        on_their_side = we_have[rows[:, None], their_numbers[best]] * in_vocabulary[best]
+        columns = [
+            i[rows] + lead[rows, best],
+            i[rows] + width - 1 - trail[rows, best],
+            j[best] + on_their_side.argmax(axis=1),
+            j[best] + width - 1 - on_their_side[:, ::-1].argmax(axis=1),
+            common[rows, best],
+            union[rows, best],
+        ]
+        found.append(np.column_stack(columns).astype(np.int64))
+    windows = np.vstack(found)
+    return windows[np.argsort(windows[:, 0], kind="stable")]
+
+
 def _similar_runs(
     ours: list[int], theirs: list[int], rules: PassageRules
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """Runs of our tokens that are similar to a run of theirs, as first and last places in each.
 
-    A run goes from one shared token to another. If it is not similar enough, or holds a passage's
-    length of new text, it is divided at its widest gap. A run shorter than a passage is judged as
-    if both sides went on with tokens of their own.
+    Similar windows that touch are merged. If the merged run is not similar as a whole, its windows
+    are dealt into two runs, which may overlap, so no window is lost. A run shorter than a passage
+    is judged as if both sides went on with tokens of their own.
     """
-    latest = dict(zip(theirs, range(len(theirs))))
-    earliest = dict(zip(reversed(theirs), reversed(range(len(theirs)))))
-    pending = [[place for place, token in enumerate(ours) if token in latest]]
+    windows = _similar_windows(np.array(ours, np.int64), np.array(theirs, np.int64), rules)
+    if not len(windows):
+        return
+    reached = np.maximum.accumulate(windows[:, 1])
+    pending = np.split(windows, np.flatnonzero(windows[1:, 0] > reached[:-1] + 1) + 1)
     while pending:
-        shared = pending.pop()
-        if len(shared) < rules.core:
-            continue
-        first, last = shared[0], shared[-1]
-        gaps = np.diff(shared, prepend=first - 1)
-        widest = gaps.max()
-        similarity = 0.0
-        if widest <= rules.width:
-            tokens = set(ours[first : last + 1])
+        run = pending.pop()
+        first, their_first = run[:, [0, 2]].min(axis=0).tolist()
+        last, their_last = run[:, [1, 3]].max(axis=0).tolist()
+        common, union = run[0, 4:].tolist()
+        if len(run) > 1:
+            tokens, other = set(ours[first : last + 1]), set(theirs[their_first : their_last + 1])
             padding = 2 * max(rules.width - (last - first + 1), 0)
-            in_both = latest.keys() & tokens
-            all_of_them = min(map(earliest.get, in_both)), max(map(latest.get, in_both))
-            equally_long = [
-                (place, end)
-                for place in range(earliest[ours[first]], latest[ours[first]] + 1)
-                if theirs[place] == ours[first]
-                and (end := place + last - first) < len(theirs)
-                and theirs[end] == ours[last]
-            ]
-            for their_first, their_last in [*equally_long[:1], all_of_them]:
-                other = set(theirs[their_first : their_last + 1])
-                common = len(tokens & other)
-                similarity = common / (len(tokens) + len(other) - common + padding)
-                if similarity >= rules.similarity:
-                    yield first, last, their_first, their_last, similarity
-                    break
-        if similarity < rules.similarity and widest > 1:
-            cuts = np.flatnonzero(gaps == widest)
-            cut = cuts[len(cuts) // 2]
-            pending += [shared[:cut], shared[cut:]]
+            common = len(tokens & other)
+            union = len(tokens) + len(other) - common + padding
+        if common / union >= rules.similarity:
+            yield first, last, their_first, their_last, common / union
+        else:
+            jumps = np.abs(np.diff(run[:, 0] - run[:, 2]))
+            cuts = np.flatnonzero(jumps == jumps.max()) + 1
+            pending += np.split(run, [cuts[len(cuts) // 2]])
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

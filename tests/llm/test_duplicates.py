@@ -178,6 +178,48 @@ def test_a_very_long_text_with_many_insertions_is_verified_part_by_part():
     assert sorted(run[2:] for run in runs) == [(n, n + 59, 1.0) for n in range(0, len(theirs), 60)]
 
 
+def places_in_similar_windows(ours: list, theirs: list) -> set[int]:
+    """The places of our tokens that a window shares with a similar one, by trying all pairs."""
+    others = [set(theirs[n : n + 46]) for n in range(len(theirs) - 45)]
+    places = set()
+    for start in range(len(ours) - 45):
+        window = set(ours[start : start + 46])
+        for other in others:
+            if 5 * len(window & other) >= 4 * len(window | other):
+                shared = [n for n in range(start, start + 46) if ours[n] in other]
+                places.update(shared if len(shared) >= 41 else [])
+    return places
+
+
+def tokens_of(words: list[str]) -> list[int]:
+    shingles = (" ".join(words[n : n + 5]) for n in range(len(words) - 4))
+    return [xxh64_intdigest(shingle.encode()) >> 1 for shingle in shingles]
+
+
+def test_a_similar_passage_within_a_more_edited_copy_is_verified():
+    source = prose(random.Random(10), 84)
+    copy = ["changed" if n in (14, 39, 69) else word for n, word in enumerate(source)]
+    runs = duplicates._similar_runs(tokens_of(copy), tokens_of(source), duplicates.PassageRules())
+    assert list(runs) == [(15, 64, 15, 64, 45 / 55)]
+
+
+def test_verification_agrees_with_all_pairs_of_windows():
+    rng = random.Random(11)
+    for _ in range(300):
+        source = (prose(rng, rng.choice([3, 20, 70, 150, 150, 150])) * 50)[:150]
+        copy = list(source)
+        for _ in range(rng.randint(1, 8)):
+            place = rng.randrange(len(copy))
+            copy[place : place + rng.randint(0, 1)] = prose(rng, rng.randint(0, 1))
+        ours, theirs, covered = tokens_of(copy), tokens_of(source), set()
+        for a, b, c, d, score in duplicates._similar_runs(ours, theirs, duplicates.PassageRules()):
+            run, other = set(ours[a : b + 1]), set(theirs[c : d + 1])
+            assert 0.8 <= score <= len(run & other) / len(run | other)
+            covered.update(range(a, b + 1))
+        expected = places_in_similar_windows(ours, theirs)
+        assert expected <= covered and bool(expected) == bool(covered)
+
+
 def test_a_crowd_of_copies_is_linked_to_its_first_alone(spark):
     text = prose(random.Random(8), 120)
     found = duplicates.find_passages(documents(spark, [text] * 2_000))

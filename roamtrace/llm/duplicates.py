@@ -284,8 +284,12 @@ class PassageRules:
 
 
 _WINDOW_SCHEMA = (
-    "signature long, doc_id long, start int, last_start int, end int, cores array<int>, salt int"
+    "signature long, doc_id long, start int, last_start int, end int, content long, salt int"
 )
+_TOKEN_SCHEMA = (
+    "doc_id long, place int, token long, token_start int, token_end int, start int, end int"
+)
+_PROBE_SCHEMA = "doc_id long, token long, occurrences long, start int, last_start int, end int"
 _PASSAGE_SCHEMA = (
     "doc_id long, start int, end int, n_words int, "
     "first_doc_id long, first_start int, first_end int, similarity double"
@@ -296,6 +300,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # With so many windows in a group, the earliest is not the only possible partner.
 _CROWD = 3
 
+# Each round of the search in crowds tries so many times more partners than the one before.
+_WIDENING = 32
+
 # Multiplying by this odd number shuffles 32-bit positions, and its inverse restores them.
 _SHUFFLE = 0x9E3779B1
 _UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
@@ -324,11 +331,24 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     usual_cleanup = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        stretches = _agreeing_stretches(_pair_with_earliest(windows), rules)
-        candidates = materialize(stretches, "candidates")
+        pairs, representatives = _pair_with_earliest(windows)
+        passages = materialize(_verified_passages(texts, pairs, rules), "passages")
+        passages = _search_crowds(texts, representatives, passages, rules)
     finally:
         settings.set(_SHUFFLE_CLEANUP, usual_cleanup)
 
+    source = F.struct("first_doc_id", "first_start", "first_end", "similarity")
+    return (
+        passages.groupBy("doc_id", "start", "end", "n_words")
+        .agg(F.min(source).alias("source"))
+        .select("doc_id", "start", "end", "n_words", "source.*")
+    )
+
+
+def _verified_passages(texts: DataFrame, pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    """Join paired windows into candidates, and compare the candidates' texts."""
+    candidates = materialize(_agreeing_stretches(pairs, rules), "candidates")
+
     # Both sides of all candidates are cut out in a single join, so the texts are shuffled once.
     ours = F.struct("doc_id", "start", "end")
     theirs = F.struct(*(F.col(f"first_{name}").alias(name) for name in ("doc_id", "start", "end")))
@@ -345,7 +365,6 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
             F.max(F.when(~F.col("is_ours"), F.col("excerpt"))).alias("theirs"),
         )
         .mapInArrow(lambda batches: _verify(batches, rules), _PASSAGE_SCHEMA)
-        .distinct()
     )
 
 
@@ -382,42 +401,30 @@ def _compact_windows(
 
     A longer passage is a chain of shortest ones, so a window is described by those: they begin
     from `start` to `last_start`, reach up to `end`, and all have the min-hash `signature`.
-
-    The first function's windows also have `cores`: checksums of runs of `rules.core` tokens, at
-    such steps from the pivot that each shortest passage holds one whole.
+    Windows of the same tokens have the same `content`.
 
     The first windows of a signature in a batch have the `salt` 0. The others are known to be in a
     crowd, so they need not meet the rest of it, and get a random salt.
     """
-    step = rules.width - rules.core + 1
     for batch in batches:
         parts = []
         for rows in byte_slices(batch["text"]):
             words = Words.folded(batch["text"][rows])
             starts, ends = (places.astype(np.int32) for places in words.code_point_spans())
             tokens, offsets = words.shingles(rules.shingle_words)
-            checksums = run_offsets(tokens.astype(np.int32)).astype(np.int32)
             for function in range(rules.hashes):
                 hashes = mix(tokens + np.uint64(function))
                 text, left, pivot, stop = _cartesian_nodes(hashes, offsets, rules.width)
                 first = np.maximum(left, pivot - rules.width + 1)
                 last = np.minimum(pivot, stop - rules.width)
                 to_word = (words.offsets - offsets)[text]
-
-                cores = pa.nulls(len(pivot), pa.list_(pa.int32()))
-                if function == 0:
-                    nearest, farthest = (pivot - last) // step, (pivot - first) // step
-                    counts = farthest - nearest + 1
-                    at = np.repeat(pivot, counts) - step * expand_ranges(nearest, counts)
-                    sums = checksums[at + rules.core] - checksums[at]
-                    cores = pa.ListArray.from_arrays(run_offsets(counts), sums)
                 columns = {
                     "signature": hashes[pivot].view(np.int64),
                     "doc_id": batch["doc_id"][rows].take(text),
                     "start": starts[first + to_word],
                     "last_start": starts[last + to_word + 1] - 1,
                     "end": ends[last + to_word + rules.min_words - 1],
-                    "cores": cores,
+                    "content": _run_hashes(tokens, first, last + rules.width),
                 }
                 parts.append(pa.table(columns))
         if parts:
@@ -430,12 +437,12 @@ def _compact_windows(
             yield from windows.append_column("salt", pa.array(salts)).to_batches()
 
 
-def _pair_with_earliest(windows: DataFrame) -> DataFrame:
-    """Pair each window with the earliest that has its signature, if that is in another document.
+def _pair_with_earliest(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pair each window with its likeliest source, and list those for which there may be others.
 
-    In a crowd, the earliest may share just a stock phrase and hide the true source. So a window
-    there is also paired with the earliest that has one of its cores, which is similar for
-    `certain`. That way an exact repeat finds a partner without trying all members of the crowd.
+    Each window is paired with the earliest that has its signature, which outside a crowd is the
+    only choice. A window in a crowd is also paired with the earliest of the same content, which is
+    similar for `certain`. Those that have no such twin represent the crowd in `_search_crowds`.
     """
     salted = F.col("salt") != 0
     members = F.when(salted, _CROWD).otherwise(
@@ -444,32 +451,193 @@ def _pair_with_earliest(windows: DataFrame) -> DataFrame:
     shared = materialize(
         windows.withColumn("members", members)
         .where(F.col("members") > 1)
-        .withColumn("cores", F.when(F.col("members") >= _CROWD, F.col("cores")))
+        .withColumn("content", F.when(F.col("members") >= _CROWD, F.col("content")))
         .drop("members", "salt"),
         "shared-windows",
     )
-    no_core = F.array(F.lit(None).cast("int"))
-    keyed = shared.withColumn(
-        "core", F.explode_outer(F.array_union(no_core, F.col("cores")))
-    ).select(
-        F.xxhash64("signature", "core").alias("key"),
-        F.col("core").isNotNull().alias("certain"),
+    contents = F.array_distinct(F.array(F.lit(None).cast("long"), "content"))
+    keyed = shared.withColumn("content", F.explode(contents)).select(
+        F.xxhash64("signature", "content").alias("key"),
+        F.col("content").isNotNull().alias("certain"),
         "doc_id",
         "start",
         "last_start",
         "end",
     )
+    window = F.struct("doc_id", "start", "end")
     earliest = materialize(
         keyed.groupBy("key")
-        .agg(
-            F.min(F.struct("doc_id", "start", "end")).alias("first"), F.max("doc_id").alias("last")
-        )
+        .agg(F.min(window).alias("first"), F.max("doc_id").alias("last"))
         .where(F.col("first.doc_id") < F.col("last"))
         .select("key", "first.*")
         .toDF("key", "first_doc_id", "first_start", "first_end"),
         "earliest-windows",
     )
-    return keyed.join(earliest, "key").where(F.col("first_doc_id") < F.col("doc_id")).drop("key")
+    has_source = F.col("first_doc_id") < F.col("doc_id")
+    paired = materialize(
+        keyed.join(earliest, "key", "left")
+        .withColumn("has_source", F.coalesce(has_source, F.lit(False)))
+        .where(F.col("has_source") | F.col("certain"))
+        .drop("key"),
+        "paired-windows",
+    )
+    pairs = paired.where(F.col("has_source")).drop("has_source")
+    return pairs, paired.where(~F.col("has_source")).select("doc_id", "start", "end")
+
+
+def _search_crowds(
+    texts: DataFrame, representatives: DataFrame, passages: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Add to `passages` the repeats whose source is not the earliest window of its crowd.
+
+    The earliest may share just a stock phrase, and to pair all members of a crowd would take
+    quadratic work. But a repeat consists almost wholly of tokens that occurred before, and its
+    source holds one of the rarest of them. So these are probes, whose earlier occurrences are tried
+    in widening rounds until the passage is found or no occurrence is left.
+    """
+    spans = representatives.groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")
+    )
+    crowded = materialize(
+        texts.join(materialize(spans, "crowded-spans"), "doc_id").dropDuplicates(["doc_id"]),
+        "crowded-texts",
+    )
+    tokens = crowded.mapInArrow(lambda batches: _tokens_in_spans(batches, rules), _TOKEN_SCHEMA)
+
+    # One number for both keeps the aggregate below in a hash table, where a struct would be sorted.
+    position = F.col("doc_id").cast("decimal(20,0)") * 2**31 + F.col("place")
+    counts = materialize(
+        tokens.groupBy("token")
+        .agg(F.count("*").alias("occurrences"), F.min(position).alias("earliest"))
+        .where(F.col("occurrences") > 1),
+        "token-counts",
+    )
+
+    # A token's first occurrence has turn 0. The others draw theirs, so no common token is sorted.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
+    turn = F.when(position == F.col("earliest"), 0).otherwise(
+        1 + F.floor(lot * (F.col("occurrences") - 1))
+    )
+    recurring = materialize(
+        tokens.join(counts, "token").withColumn("turn", turn).drop("earliest"), "recurring-tokens"
+    )
+    sources = recurring.select(
+        "token", "turn", *(F.col(c).alias(f"first_{c}") for c in ("doc_id", "start", "end"))
+    )
+    token = F.struct("place", "token", "occurrences", "token_start", "token_end", "start", "end")
+    unsettled = materialize(
+        recurring.where(F.col("turn") > 0)
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
+        .where(F.size("tokens") >= rules.core),
+        "unsettled-texts",
+    )
+
+    turns = 2
+    while True:
+        found = passages.groupBy("doc_id").agg(
+            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")
+        )
+        probes = materialize(
+            unsettled.join(found, "doc_id", "left").mapInArrow(
+                lambda batches: _choose_probes(batches, rules), _PROBE_SCHEMA
+            ),
+            "probes",
+        )
+        most_occurrences = probes.agg(F.max("occurrences")).first()[0]
+        if most_occurrences is None:
+            return passages
+        pairs = (
+            probes.join(sources.where(F.col("turn") < turns), "token")
+            .where(F.col("first_doc_id") < F.col("doc_id"))
+            .withColumn("certain", F.lit(True))
+        )
+        verified = _verified_passages(crowded.select("doc_id", "text"), pairs, rules)
+        passages = passages.unionByName(materialize(verified, "passages"))
+        if most_occurrences <= turns:
+            return passages
+        untried = probes.where(F.col("occurrences") > turns)
+        unsettled = unsettled.join(untried.select("doc_id"), "doc_id", "left_semi")
+        turns *= _WIDENING
+
+
+def _tokens_in_spans(
+    batches: Iterator[pa.RecordBatch], rules: PassageRules
+) -> Iterator[pa.RecordBatch]:
+    """The tokens within each text's `spans`, numbered by their `place` in the whole text.
+
+    The shortest passages that hold a token reach from `start` to `end`.
+    """
+    for batch in batches:
+        for rows in byte_slices(batch["text"]):
+            some = batch[rows]
+            words = Words.folded(some["text"])
+            tokens, offsets = words.shingles(rules.shingle_words)
+            text = np.repeat(np.arange(len(some)), np.diff(offsets))
+            first_words = expand_ranges(words.offsets[:-1], np.diff(offsets))
+            starts, ends = (places.astype(np.int32) for places in words.code_point_spans())
+            starts, ends = starts[first_words], ends[first_words + rules.shingle_words - 1]
+
+            owners = np.repeat(np.arange(len(some)), some["spans"].value_lengths().to_numpy())
+            span_starts, span_ends = map(np.asarray, some["spans"].flatten().flatten())
+            firsts = np.searchsorted(text << 32 | starts, owners << 32 | span_starts)
+            stops = np.searchsorted(text << 32 | ends, owners << 32 | span_ends, "right")
+            opened, closed = (np.bincount(at, minlength=len(tokens) + 1) for at in (firsts, stops))
+            kept = np.flatnonzero(np.cumsum(opened - closed) > 0)
+            text = text[kept]
+            yield pa.record_batch(
+                {
+                    "doc_id": some["doc_id"].take(text),
+                    "place": (kept - offsets[text]).astype(np.int32),
+                    "token": tokens[kept].view(np.int64),
+                    "token_start": starts[kept],
+                    "token_end": ends[kept],
+                    "start": starts[np.maximum(kept - rules.width + 1, offsets[text])],
+                    "end": ends[np.minimum(kept + rules.width, offsets[text + 1]) - 1],
+                }
+            )
+
+
+def _choose_probes(
+    batches: Iterator[pa.RecordBatch], rules: PassageRules
+) -> Iterator[pa.RecordBatch]:
+    """Of each text's `tokens` that occurred before, those that lead to all sources still missing.
+
+    If a shortest passage has `n` such tokens, its source holds one of any `n - rules.core + 1` of
+    them. To add to what is `found`, it must also hold one that lies outside of that. Either set of
+    probes misses nothing, so the one with fewer occurrences is taken.
+    """
+    for batch in batches:
+        columns = [np.asarray(column) for column in batch["tokens"].flatten().flatten()]
+        places, tokens, occurrences, token_starts, token_ends, starts, ends = columns
+        offsets = run_offsets(batch["tokens"].value_lengths().to_numpy())
+        chosen = np.zeros(len(tokens), bool)
+        for first, stop, found in zip(offsets, offsets[1:], batch["found"]):
+            own = slice(first, stop)
+            is_open = np.ones(stop - first, bool)
+            if found.is_valid:
+                found_starts, found_ends = map(np.asarray, found.values.flatten())
+                reached = np.append(0, np.maximum.accumulate(found_ends))
+                begun = np.searchsorted(found_starts, token_starts[own], "right")
+                is_open = reached[begun] < token_ends[own]
+            stops = np.searchsorted(places[own], places[own] + rules.width)
+            spare = stops - np.arange(len(stops)) - rules.core
+            n_open, costs = run_offsets(is_open), occurrences[own]
+            for at in np.flatnonzero((spare >= 0) & (n_open[stops] > n_open[:-1])):
+                rarest = at + np.argsort(costs[at : stops[at]], kind="stable")[: spare[at] + 1]
+                outside = at + np.flatnonzero(is_open[at : stops[at]])
+                chosen[first + min(rarest, outside, key=lambda probes: costs[probes].sum())] = True
+        owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners[chosen]),
+                "token": tokens[chosen],
+                "occurrences": occurrences[chosen],
+                "start": starts[chosen],
+                "last_start": token_starts[chosen],
+                "end": ends[chosen],
+            }
+        )
 
 
 def _agreeing_stretches(pairs: DataFrame, rules: PassageRules) -> DataFrame:

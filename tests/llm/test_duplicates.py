@@ -220,6 +220,18 @@ def test_verification_agrees_with_all_pairs_of_windows():
         assert expected <= covered and bool(expected) == bool(covered)
 
 
+def test_stock_phrases_hide_no_near_repeat(spark):
+    rng = random.Random(12)
+    passages = [prose(rng, 60) for _ in range(40)]
+    edited = [[*passage[:30], "changed", *passage[31:]] for passage in passages]
+    decoys = [part for passage in passages for part in (passage[:38], passage[-38:])] * 3
+    texts = [prose(rng, 60) + part + prose(rng, 60) for part in decoys + passages + edited]
+    found = duplicates.find_passages(documents(spark, texts))
+    assert rows_of(found, "doc_id", "first_doc_id", "n_words", "similarity") == [
+        (n, n - 40, 60, 51 / 61) for n in range(280, 320)
+    ]
+
+
 def test_a_crowd_of_copies_is_linked_to_its_first_alone(spark):
     text = prose(random.Random(8), 120)
     found = duplicates.find_passages(documents(spark, [text] * 2_000))

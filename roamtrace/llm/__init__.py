@@ -1,7 +1,7 @@
 """Jobs that prepare a text corpus for training a language model.
 
     filters          quality rules with adaptive thresholds; dated URL lists
-    duplicates       near-duplicate documents; passages that repeat across documents
+    duplicates       near-duplicate documents; passages that repeat across or within documents
     decontamination  benchmark items inside documents
     privacy          finding and masking personal data
     classifiers      language identification; a learned quality score

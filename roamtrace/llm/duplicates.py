@@ -287,9 +287,10 @@ _WINDOW_SCHEMA = (
     "signature long, doc_id long, start int, last_start int, end int, content long, salt int"
 )
 _TOKEN_SCHEMA = (
-    "doc_id long, place int, token long, token_start int, token_end int, start int, end int"
+    "doc_id long, place int, token long, token_start int, token_end int, start int, end int, "
+    "last_end int"
 )
-_PROBE_SCHEMA = "doc_id long, token long, occurrences long, start int, last_start int, end int"
+_PROBE_SCHEMA = "doc_id long, token long, n_texts long, start int, last_start int, end int"
 _PASSAGE_SCHEMA = (
     "doc_id long, start int, end int, n_words int, "
     "first_doc_id long, first_start int, first_end int, similarity double"
@@ -312,7 +313,7 @@ _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
 def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """The passages that repeat, exactly or nearly, a passage of a document with a smaller id.
+    """The passages that repeat, exactly or nearly, an earlier one in the order of id and position.
 
     Gives a row for each: `doc_id`, `start`, `end` and `n_words`; the earlier occurrence as
     `first_doc_id`, `first_start` and `first_end`; and their verified `similarity`. Positions count
@@ -320,8 +321,9 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     passage's ends that the other lacks lower the similarity but are not reported, so by default a
     row has at least 45 words. One document's rows may overlap.
 
-    Repeats within a single document do not count. Null, empty and short texts, and rows without a
-    `doc_id`, have no passages. A repeated row counts once, and other columns are ignored.
+    Within one document, each shortest passage must begin after its source has ended, so a text
+    that loops keeps its beginning. Null, empty and short texts, and rows without a `doc_id`, have
+    no passages. A repeated row counts once, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     windows = texts.mapInArrow(lambda batches: _compact_windows(batches, rules), _WINDOW_SCHEMA)
@@ -352,10 +354,10 @@ def _verified_passages(texts: DataFrame, pairs: DataFrame, rules: PassageRules)
     # Both sides of all candidates are cut out in a single join, so the texts are shuffled once.
     ours = F.struct("doc_id", "start", "end")
     theirs = F.struct(*(F.col(f"first_{name}").alias(name) for name in ("doc_id", "start", "end")))
-    sides = candidates.withColumn("side", F.explode(F.array(ours, theirs)))
+    sides = candidates.select("*", F.posexplode(F.array(ours, theirs)).alias("number", "side"))
     side = F.col("side")
     excerpt = F.substring("text", side["start"] + 1, side["end"] - side["start"])
-    is_ours = side["doc_id"] == F.col("doc_id")
+    is_ours = F.col("number") == 0
     return (
         sides.join(texts.withColumnRenamed("doc_id", "text_id"), side["doc_id"] == F.col("text_id"))
         .select(*candidates.columns, is_ours.alias("is_ours"), excerpt.alias("excerpt"))
@@ -467,13 +469,16 @@ def _pair_with_earliest(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     window = F.struct("doc_id", "start", "end")
     earliest = materialize(
         keyed.groupBy("key")
-        .agg(F.min(window).alias("first"), F.max("doc_id").alias("last"))
-        .where(F.col("first.doc_id") < F.col("last"))
+        .agg(F.min(window).alias("first"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
         .select("key", "first.*")
         .toDF("key", "first_doc_id", "first_start", "first_end"),
         "earliest-windows",
     )
-    has_source = F.col("first_doc_id") < F.col("doc_id")
+
+    # A twin that overlaps its window does not settle it.
+    behind = F.when(F.col("certain"), F.col("first_end")).otherwise(F.col("first_start"))
+    has_source = (F.col("first_doc_id") < F.col("doc_id")) | (behind < F.col("start"))
     paired = materialize(
         keyed.join(earliest, "key", "left")
         .withColumn("has_source", F.coalesce(has_source, F.lit(False)))
@@ -492,8 +497,8 @@ def _search_crowds(
 
     The earliest may share just a stock phrase, and to pair all members of a crowd would take
     quadratic work. But a repeat consists almost wholly of tokens that occurred before, and its
-    source holds one of the rarest of them. So these are probes, whose earlier occurrences are tried
-    in widening rounds until the passage is found or no occurrence is left.
+    source holds one of the rarest of them. So these are probes, and the texts that hold them are
+    tried in widening rounds until the passage is found or no text is left.
     """
     spans = representatives.groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")
@@ -504,29 +509,42 @@ def _search_crowds(
     )
     tokens = crowded.mapInArrow(lambda batches: _tokens_in_spans(batches, rules), _TOKEN_SCHEMA)
 
-    # One number for both keeps the aggregate below in a hash table, where a struct would be sorted.
-    position = F.col("doc_id").cast("decimal(20,0)") * 2**31 + F.col("place")
     counts = materialize(
         tokens.groupBy("token")
-        .agg(F.count("*").alias("occurrences"), F.min(position).alias("earliest"))
-        .where(F.col("occurrences") > 1),
+        .agg(
+            F.count("*").alias("n"),
+            F.count("last_end").alias("n_texts"),
+            F.min("doc_id").alias("earliest"),
+        )
+        .where(F.col("n") > 1)
+        .drop("n"),
         "token-counts",
     )
 
-    # A token's first occurrence has turn 0. The others draw theirs, so no common token is sorted.
+    # The first text with a token has turn 0. The others draw theirs, so no common token is sorted.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    turn = F.when(position == F.col("earliest"), 0).otherwise(
-        1 + F.floor(lot * (F.col("occurrences") - 1))
+    turn = F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(
+        1 + F.floor(lot * (F.col("n_texts") - 1))
     )
     recurring = materialize(
         tokens.join(counts, "token").withColumn("turn", turn).drop("earliest"), "recurring-tokens"
     )
-    sources = recurring.select(
-        "token", "turn", *(F.col(c).alias(f"first_{c}") for c in ("doc_id", "start", "end"))
+    first_in_text = F.col("last_end").isNotNull()
+    sources = recurring.where(first_in_text).select(
+        "token",
+        "turn",
+        F.col("doc_id").alias("first_doc_id"),
+        F.col("token_start").alias("first_token_start"),
+        F.col("start").alias("first_start"),
+        F.col("last_end").alias("first_end"),
+    )
+    is_earlier = (F.col("first_doc_id") < F.col("doc_id")) | (
+        (F.col("first_doc_id") == F.col("doc_id"))
+        & (F.col("first_token_start") < F.col("last_start"))
     )
-    token = F.struct("place", "token", "occurrences", "token_start", "token_end", "start", "end")
+    token = F.struct("place", "token", "n_texts", "token_start", "token_end", "start", "end")
     unsettled = materialize(
-        recurring.where(F.col("turn") > 0)
+        recurring.where((F.col("turn") > 0) | ~first_in_text)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
         .where(F.size("tokens") >= rules.core),
@@ -544,19 +562,19 @@ def _search_crowds(
             ),
             "probes",
         )
-        most_occurrences = probes.agg(F.max("occurrences")).first()[0]
-        if most_occurrences is None:
+        most_texts = probes.agg(F.max("n_texts")).first()[0]
+        if most_texts is None:
             return passages
         pairs = (
             probes.join(sources.where(F.col("turn") < turns), "token")
-            .where(F.col("first_doc_id") < F.col("doc_id"))
+            .where(is_earlier)
             .withColumn("certain", F.lit(True))
         )
         verified = _verified_passages(crowded.select("doc_id", "text"), pairs, rules)
         passages = passages.unionByName(materialize(verified, "passages"))
-        if most_occurrences <= turns:
+        if most_texts <= turns:
             return passages
-        untried = probes.where(F.col("occurrences") > turns)
+        untried = probes.where(F.col("n_texts") > turns)
         unsettled = unsettled.join(untried.select("doc_id"), "doc_id", "left_semi")
         turns *= _WIDENING
 
@@ -566,7 +584,8 @@ def _tokens_in_spans(
 ) -> Iterator[pa.RecordBatch]:
     """The tokens within each text's `spans`, numbered by their `place` in the whole text.
 
-    The shortest passages that hold a token reach from `start` to `end`.
+    The shortest passages that hold a token reach from `start` to `end`. A token's first occurrence
+    in a text stands for the others there: it alone has `last_end`, the `end` of the last of them.
     """
     for batch in batches:
         for rows in byte_slices(batch["text"]):
@@ -585,6 +604,13 @@ def _tokens_in_spans(
             opened, closed = (np.bincount(at, minlength=len(tokens) + 1) for at in (firsts, stops))
             kept = np.flatnonzero(np.cumsum(opened - closed) > 0)
             text = text[kept]
+            reach = ends[np.minimum(kept + rules.width, offsets[text + 1]) - 1]
+
+            order = np.argsort(tokens[kept], kind="stable")
+            is_first = np.ones(len(kept), bool)
+            is_first[1:] = (np.diff(tokens[kept][order]) != 0) | (np.diff(text[order]) != 0)
+            last_ends = np.zeros(len(kept), np.int32)
+            last_ends[order[is_first]] = reach[order[np.roll(is_first, -1)]]
             yield pa.record_batch(
                 {
                     "doc_id": some["doc_id"].take(text),
@@ -593,7 +619,8 @@ def _tokens_in_spans(
                     "token_start": starts[kept],
                     "token_end": ends[kept],
                     "start": starts[np.maximum(kept - rules.width + 1, offsets[text])],
-                    "end": ends[np.minimum(kept + rules.width, offsets[text + 1]) - 1],
+                    "end": reach,
+                    "last_end": pa.array(last_ends, mask=last_ends == 0),
                 }
             )
 
@@ -605,11 +632,11 @@ def _choose_probes(
 
     If a shortest passage has `n` such tokens, its source holds one of any `n - rules.core + 1` of
     them. To add to what is `found`, it must also hold one that lies outside of that. Either set of
-    probes misses nothing, so the one with fewer occurrences is taken.
+    probes misses nothing, so the one that leads to fewer texts is taken.
     """
     for batch in batches:
         columns = [np.asarray(column) for column in batch["tokens"].flatten().flatten()]
-        places, tokens, occurrences, token_starts, token_ends, starts, ends = columns
+        places, tokens, n_texts, token_starts, token_ends, starts, ends = columns
         offsets = run_offsets(batch["tokens"].value_lengths().to_numpy())
         chosen = np.zeros(len(tokens), bool)
         for first, stop, found in zip(offsets, offsets[1:], batch["found"]):
@@ -622,7 +649,7 @@ def _choose_probes(
                 is_open = reached[begun] < token_ends[own]
             stops = np.searchsorted(places[own], places[own] + rules.width)
             spare = stops - np.arange(len(stops)) - rules.core
-            n_open, costs = run_offsets(is_open), occurrences[own]
+            n_open, costs = run_offsets(is_open), n_texts[own]
             for at in np.flatnonzero((spare >= 0) & (n_open[stops] > n_open[:-1])):
                 rarest = at + np.argsort(costs[at : stops[at]], kind="stable")[: spare[at] + 1]
                 outside = at + np.flatnonzero(is_open[at : stops[at]])
@@ -632,7 +659,7 @@ def _choose_probes(
             {
                 "doc_id": batch["doc_id"].take(owners[chosen]),
                 "token": tokens[chosen],
-                "occurrences": occurrences[chosen],
+                "n_texts": n_texts[chosen],
                 "start": starts[chosen],
                 "last_start": token_starts[chosen],
                 "end": ends[chosen],
@@ -710,7 +737,10 @@ def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[
                 tokenised(some["ours"], some["start"]),
                 tokenised(some["theirs"], some["first_start"]),
             ):
-                for a, b, c, d, similarity in _similar_runs(ours, theirs, rules):
+                ended = None
+                if doc_id == first_id:
+                    ended = np.searchsorted(first_ends[: len(theirs)], starts[: len(ours)])
+                for a, b, c, d, similarity in _similar_runs(ours, theirs, rules, ended):
                     passage = (doc_id, starts[a], ends[b], b - a + rules.shingle_words)
                     found.append((*passage, first_id, first_starts[c], first_ends[d], similarity))
             yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
@@ -725,7 +755,9 @@ def _run_hashes(tokens: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np
     return ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
 
 
-def _similar_windows(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
+def _similar_windows(
+    ours: np.ndarray, theirs: np.ndarray, rules: PassageRules, ended: np.ndarray
+) -> np.ndarray:
     """Slide a shortest passage over our tokens, and match it with the similar ones of theirs.
 
     Two windows match if they share `rules.core` of our tokens and have the least similarity. Gives
@@ -747,7 +779,7 @@ def _similar_windows(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules)
         _run_hashes(theirs, their_starts, their_starts + width), return_index=True
     )
     slots = np.searchsorted(known, contents) % len(known)
-    exact = known[slots] == contents
+    exact = (known[slots] == contents) & (earliest[slots] + width <= ended[starts])
     i, j = starts[exact], earliest[slots[exact]]
     found.append(np.column_stack([i, i + width - 1, j, j + width - 1, np.ones((len(i), 2), int)]))
 
@@ -755,7 +787,7 @@ def _similar_windows(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules)
     places = np.arange(len(ours))
     settled = run_offsets(np.searchsorted(i, places + 1) > np.searchsorted(i, places - width + 1))
     before, through = np.searchsorted(shared, starts), np.searchsorted(shared, starts + width)
-    waiting = np.flatnonzero(through - before >= rules.core)
+    waiting = np.flatnonzero((through - before >= rules.core) & (ended[starts] >= width))
     first, stop = shared[before[waiting]], shared[through[waiting] - 1] + 1
     waiting = waiting[settled[stop] - settled[first] < stop - first]
 
@@ -786,7 +818,7 @@ def _similar_windows(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules)
         their_sizes = 1 + np.count_nonzero(np.diff(np.sort(their_tokens)), axis=1)
         union = we_have.sum(axis=1)[:, None] + their_sizes - common
         similarity = np.where(our_counts @ they_have.T >= rules.core, common / union, 0)
-        similar = similarity >= rules.similarity
+        similar = (similarity >= rules.similarity) & (j + width <= ended[i, None])
 
         # Of several partners, keep those that share the most of the window's two ends.
         lead, trail = (
@@ -813,15 +845,19 @@ def _similar_windows(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules)
 
 
 def _similar_runs(
-    ours: list[int], theirs: list[int], rules: PassageRules
+    ours: list[int], theirs: list[int], rules: PassageRules, ended: np.ndarray | None = None
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """Runs of our tokens that are similar to a run of theirs, as first and last places in each.
 
     Similar windows that touch are merged. If the merged run is not similar as a whole, its windows
     are dealt into two runs, which may overlap, so no window is lost. A run shorter than a passage
     is judged as if both sides went on with tokens of their own.
+
+    If both come from one text, `ended` tells how many of their tokens lie before each of ours.
     """
-    windows = _similar_windows(np.array(ours, np.int64), np.array(theirs, np.int64), rules)
+    if ended is None:
+        ended = np.full(len(ours), len(theirs))
+    windows = _similar_windows(np.array(ours, np.int64), np.array(theirs, np.int64), rules, ended)
     if not len(windows):
         return
     reached = np.maximum.accumulate(windows[:, 1])
@@ -857,7 +893,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of fifty words that nearly or exactly repeats one of an earlier document."""
+    """Every passage of fifty words that nearly or exactly repeats an earlier one."""
     return find_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 

@@ -126,7 +126,7 @@ def check_against_all_windows(texts: dict[int, str], passages: list[tuple]) -> N
     covered = {doc_id: np.zeros(len(text), bool) for doc_id, text in texts.items()}
     for doc_id, start, end, n_words, first_id, first_start, first_end, similarity in passages:
         ours, theirs = texts[doc_id][start:end], texts[first_id][first_start:first_end]
-        assert first_id < doc_id and n_words == len(words_of(ours)) >= 45
+        assert (first_id, first_start) < (doc_id, start) and n_words == len(words_of(ours)) >= 45
         assert 0.8 <= similarity <= jaccard(ours, theirs)
         covered[doc_id][start:end] = True
     earliest = {}
@@ -134,7 +134,8 @@ def check_against_all_windows(texts: dict[int, str], passages: list[tuple]) -> N
         matches = words_of(text)
         words, starts = [word[0] for word in matches], [word.start() for word in matches]
         for n in range(len(words) - 49):
-            if earliest.setdefault(hash(tuple(words[n : n + 50])), doc_id) < doc_id:
+            source_end = earliest.setdefault(hash(tuple(words[n : n + 50])), (doc_id, n + 50))
+            if source_end <= (doc_id, n):
                 assert covered[doc_id][starts[n : n + 50]].sum() >= 45, (doc_id, n)
 
 
@@ -232,6 +233,21 @@ def test_stock_phrases_hide_no_near_repeat(spark):
     ]
 
 
+def test_repeats_within_one_document_are_found_unless_they_overlap(spark):
+    rng = random.Random(13)
+    exact, near, adjacent = prose(rng, 60), prose(rng, 90), prose(rng, 50)
+    texts = [
+        exact + prose(rng, 100) + exact,
+        near + prose(rng, 100) + [*near[:45], "changed", *near[46:]],
+        adjacent * 2,
+        prose(rng, 10) * 9,
+    ]
+    found = duplicates.find_passages(documents(spark, texts))
+    assert rows_of(found, "doc_id", "end", "n_words", "first_doc_id", "first_start") == [
+        (n, len(" ".join(texts[n])), n_words, n, 0) for n, n_words in enumerate([60, 90, 50])
+    ]
+
+
 def test_a_crowd_of_copies_is_linked_to_its_first_alone(spark):
     text = prose(random.Random(8), 120)
     found = duplicates.find_passages(documents(spark, [text] * 2_000))
@@ -247,10 +263,13 @@ def test_passages_are_cut_out_of_odd_rows(spark):
     nameless = docs.where(F.col("doc_id") == 0).withColumn("doc_id", F.lit(None))
     docs = docs.union(docs).union(nameless)
     passages = duplicates.find_passages(docs)
-    assert rows_of(passages) == [(1, 3, 3 + len(shared), 50, 0, 6, 6 + len(shared), 1.0)]
+    loop_id, fifty_words = len(texts) - 1, "the same line\n" * 16 + "the same "
+    across, within = rows_of(passages)
+    assert across == (1, 3, 3 + len(shared), 50, 0, 6, 6 + len(shared), 1.0)
+    assert within[:6] == (loop_id, len(fifty_words), len(texts[-1]) - 1, 59_950, loop_id, 0)
     shortened = duplicates.remove_passages(docs, passages)
     assert shortened.columns == docs.columns
-    expected = list(enumerate([texts[0], "😀 «» end", *ODD_TEXTS]))
+    expected = list(enumerate([texts[0], "😀 «» end", *ODD_TEXTS[:-1], fifty_words + "\n"]))
     assert rows_of(shortened, "doc_id", "text") == [(None, texts[0]), *sorted(expected * 2)]
 
 

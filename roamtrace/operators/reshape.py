@@ -21,6 +21,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(named)))
 
 
+def unused_names(rows: DataFrame, *names: str) -> list[str]:
+    """Names for working columns, which begin with more underscores than any column of `rows`."""
+    most = max((len(column) - len(column.lstrip("_")) for column in rows.columns), default=0)
+    return ["_" * (most + 1) + name for name in names]
+
+
 # Multiplying rows, even when a single row is wanted billions of times.
 
 _CHUNK = 10_000

@@ -7,12 +7,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from roamtrace.llm import classifiers, decontamination, duplicates, filters, privacy, tokens
+from roamtrace.llm import (
+    classifiers,
+    decontamination,
+    duplicates,
+    extraction,
+    filter_audit,
+    filters,
+    privacy,
+    resampling,
+    tokens,
+)
 from roamtrace.session import SETTINGS
 
 JOBS = {
+    "page-texts": extraction.page_texts,
     "quality-rules": filters.quality_verdicts,
     "url-lists": filters.capture_verdicts,
+    "filter-audit": filter_audit.filter_interactions,
     "near-duplicates": duplicates.near_duplicate_groups,
     "passages": duplicates.repeated_passages,
     "remove-passages": duplicates.documents_without_repeats,
@@ -20,6 +32,8 @@ JOBS = {
     "personal-data": privacy.personal_data_report,
     "languages": classifiers.document_languages,
     "quality-scores": classifiers.quality_scores,
+    "resampling-ranks": resampling.resampling_ranks,
+    "resample": resampling.resampled_documents,
     "encoding-digests": tokens.encoding_digests,
     "token-counts": tokens.token_counts,
 }

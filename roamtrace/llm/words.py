@@ -23,6 +23,9 @@ LETTERS_AND_DIGITS = bytes(
     byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)
 )
 
+# The scripts that put no spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -58,6 +61,11 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def space_out(texts: pa.Array) -> pa.Array:
+    """Make every character of an `UNSPACED` script a word of its own."""
+    return pc.replace_substring_regex(texts, UNSPACED, r" \0 ")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one-to-one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +51,19 @@ def documents(spark: SparkSession, texts: Iterable[str | list[str] | None]) -> D
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns with the given names, and one with an awkward name."""
     return docs.withColumns({name: F.lit("theirs") for name in (*names, "a.b c")})
+
+
+def write_corpus(folder: Path, **tables: DataFrame) -> str:
+    """Store the tables as a folder that the jobs can read."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def sql_result(sql: str, data_dir: str) -> pa.Table:
+    """What DuckDB gives for `sql` over the tables in `data_dir`."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
+        return connection.sql(sql).to_arrow_table()

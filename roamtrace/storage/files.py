@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -39,6 +41,10 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._hadoop_path.getParent().toString() or ".")
 
+    @property
+    def scheme(self) -> str:
+        return self._file_system.getUri().getScheme()
+
     @cached_property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -57,6 +63,11 @@ class Location:
         listing = self._file_system.listStatus(self._hadoop_path)
         return sorted(status.getPath().getName() for status in listing)
 
+    def child_sizes(self) -> dict[str, int]:
+        """The bytes of each file in this folder, by its name."""
+        listing = self._file_system.listStatus(self._hadoop_path)
+        return {status.getPath().getName(): status.getLen() for status in listing}
+
     def make_folder(self) -> Location:
         self._file_system.mkdirs(self._hadoop_path)
         return self
@@ -100,10 +111,16 @@ class Location:
         finally:
             stream.close()
 
-    def touch(self) -> None:
-        """Give this file a modification time that is later than any given before."""
-        time.sleep(0.001)
-        self._file_system.setTimes(self._hadoop_path, time.time_ns() // 1_000_000, -1)
+    def merge_into(self, target: Location) -> None:
+        """Move this file or folder to `target`, or whatever an interrupted move left of it here."""
+        if not self.exists():
+            return
+        if not target.exists():
+            target.parent.make_folder()
+            self._move_to(target)
+        elif self._file_system.getFileStatus(self._hadoop_path).isDirectory():
+            for name in self.child_names():
+                (self / name).merge_into(target / name)
 
     @contextmanager
     def drafted(self) -> Iterator[Location]:
@@ -147,3 +164,33 @@ class Location:
     def _move_to(self, target: Location) -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Small JSON entries, numbered from 0, which one writer at a time appends and none changes.
+
+    An entry is found by its number, so nothing is listed however long the journal grows.
+    """
+
+    folder: Location
+
+    def _file(self, number: int) -> Location:
+        return self.folder / f"{number // 1000:09d}" / f"{number % 1000:03d}.json"
+
+    def count(self) -> int:
+        """The number of entries, by doubling a guess and then halving the range."""
+        low, high = 0, 0
+        while self._file(high).exists():
+            low, high = high + 1, 2 * high + 1
+        return bisect_left(range(high), True, low, key=lambda n: not self._file(n).exists())
+
+    def get(self, number: int) -> dict | None:
+        file = self._file(number)
+        return json.loads(file.read_text()) if file.exists() else None
+
+    def last(self) -> dict | None:
+        return self.get(count - 1) if (count := self.count()) else None
+
+    def append(self, entry: dict) -> None:
+        self._file(self.count()).write_text(json.dumps(entry))

@@ -13,8 +13,9 @@ from roamtrace.functions import fields
 from roamtrace.functions.times import from_micros, micros, store_delay_micros, to_micros
 from roamtrace.plans.events import ZoneLookup, locate, parse_lines
 from roamtrace.storage.outputs import OutputFolder
+from roamtrace.streaming.batches import append_to_table
 from roamtrace.streaming.events import live_events
-from roamtrace.streaming.inbox import append_to_table, is_end_of_input
+from roamtrace.streaming.inbox import is_end_of_input
 
 # Event time for the jobs that keep their state in Spark's own windows and aggregates.
 

@@ -14,7 +14,7 @@ from roamtrace.functions.times import micros, store_delay_micros
 from roamtrace.plans.events import ZoneModel, locate, resolve_users, usable_events
 from roamtrace.storage.outputs import LayeredTable, OutputFolder, Snapshot
 from roamtrace.storage.scratch import materialize
-from roamtrace.streaming.inbox import BATCH_NO, fold_batches, for_each_batch, job_state
+from roamtrace.streaming.batches import BATCH_NO, fold_batches, for_each_batch, job_state
 
 EVENTS = (
     "seq bigint, local_time timestamp_ntz, user_id string, user_type string, event_type string, "

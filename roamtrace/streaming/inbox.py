@@ -1,31 +1,61 @@
-"""Both ends of the live jobs: the folder that they follow, and writing each batch once."""
+"""The source of the live jobs: a folder into which log lines are delivered in store order.
+
+Spark's file source orders files by their modification times, which object stores do not let anyone
+set, and lists its whole folder on every trigger. So the jobs see only a small folder, into which
+files are admitted one batch at a time, in the order that a committed manifest gives.
+
+    manifest/   one entry per delivery, naming its files in store order
+    receipts/   the names of the deliveries, so that none is taken twice
+    waiting/    the files that no job has seen yet
+    batches/    one entry per batch, written before any of its files is moved
+    current/    the admitted batches; this is all that Spark lists
+    archive/    the batches that every job has committed
+    followers/  the jobs that follow the inbox, by the ids of their queries
+
+An inbox has one producer and one following process at a time, which may run any number of jobs.
+Either may stop at any point and be started again.
+"""
 
 from __future__ import annotations
 
-import json
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count, islice
+from time import sleep
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace import schemas
 from roamtrace.operators.timeline import shuffle_partitions
-from roamtrace.storage.files import Location
-from roamtrace.storage.outputs import OutputFolder, Snapshot, Snapshots
-from roamtrace.storage.scratch import row_group_bytes, scratch_scope
+from roamtrace.storage.files import Journal, Location
+from roamtrace.storage.scratch import row_group_bytes
 
-# The source of the live jobs: a folder into which log lines are delivered in store order.
+# Starts one or several jobs on the stream of lines.
+StartJobs = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
 # The `job` of the control row which says that no more lines will come.
 _END_OF_INPUT = "roamtrace:end-of-input"
 
-_BATCH_LINES_PER_TASK = 500_000
+_MIN_FILE_LINES = 10_000
+_MAX_FILE_LINES = 500_000
 _BATCH_BYTES_PER_TASK = 32 * 2**20
 
+# Spark names a file after the task that wrote it, and its place among that task's files.
+_PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\b.*\.parquet")
+
+# Spark ignores files that are this much older than the newest it has seen.
+_ANY_AGE = "365000d"
+
+# The file systems on which a folder that is moved appears with all its files at once.
+_ATOMIC_SCHEMES = ("file", "hdfs")
+_BATCHES_PER_RUN = 16
+
 
 def is_end_of_input() -> Column:
     """True for the row on which the live jobs emit whatever they still hold back."""
@@ -34,153 +64,181 @@ def is_end_of_input() -> Column:
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder with one subfolder of `schemas.LOG_LINES` per delivery.
-
-    A job takes at most `max_batch_bytes` of files at a time, or one file, so it works off a backlog
-    in bounded batches; by default that is 32 MB per shuffle partition. Spark takes files in the
-    order of their modification times. A delivery's files each hold a range of store times and are
-    dated in that order, so wherever a batch ends, the lines arrive in store order.
+    """A folder of deliveries of `schemas.LOG_LINES`.
+
+    Attributes:
+        max_batch_bytes: A batch has at most so many bytes, or one file, so a backlog is worked off
+            in bounded steps. The default is 32 MB per shuffle partition.
+        max_batch_files: A batch has at most so many files.
+        batches_per_run: After so many batches the jobs are stopped, the batches are archived and
+            the jobs are started again. With 1, files move only while no job is listing them, as
+            they must where moving a folder is not atomic. The default suits the file system.
     """
 
     spark: SparkSession
     path: str
     max_batch_bytes: int | None = None
-
-    def stream(self) -> DataFrame:
-        folder = Location(self.spark, self.path).make_folder()
-        limit = self.max_batch_bytes or _BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
-        reader = self.spark.readStream.schema(schemas.LOG_LINES).option("maxBytesPerTrigger", limit)
-        return reader.parquet(folder.path, recursiveFileLookup=True)
-
-    def deliver(self, name: str, lines: DataFrame, last: bool = False) -> None:
-        """Make `lines` appear all at once, unless a delivery of this name is already there."""
-        if not (Location(self.spark, self.path) / name).exists():
-            numbered = lines.withColumn("delivery", F.lit(0))
-            with self._staged(numbered, 0 if last else None) as staged:
-                self._release(staged / "delivery=0", name)
-
-    @contextmanager
-    def _staged(self, lines: DataFrame, last: int | None) -> Iterator[Location]:
-        """Write lines to a hidden folder by `delivery`; that numbered `last` ends the input."""
-        if last is not None:
-            marker = self.spark.range(1, numPartitions=1).select(
-                F.lit(_END_OF_INPUT).alias("job"), F.lit(last).alias("delivery")
-            )
+    max_batch_files: int = 10_000
+    batches_per_run: int | None = None
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, self.path) / name
+
+    # The producer's side.
+
+    def has(self, name: str) -> bool:
+        """Whether a delivery of this name was ever committed."""
+        newest = Journal(self / "manifest").last()
+        return newest is not None and (newest["name"] == name or self._receipt(name).exists())
+
+    def deliver(
+        self, name: str, lines: DataFrame, last: bool = False, parts: int | None = None
+    ) -> None:
+        """Commit `lines` as the next delivery, unless there was one of this name before.
+
+        Each file holds a range of store times, so wherever a batch ends, the lines arrive in store
+        order. `parts` is the number of ranges, if Spark is not to choose it. The `last` delivery
+        ends the input.
+        """
+        if self.has(name):
+            return
+        if last:
+            marker = self.spark.range(1, numPartitions=1).select(F.lit(_END_OF_INPUT).alias("job"))
             lines = lines.unionByName(marker, allowMissingColumns=True)
-        staged = Location(self.spark, self.path).unique_child("_staged")
+        order = [F.asc_nulls_last("ingest_ns"), F.col("seq")]
+        ranges = lines.repartitionByRange(*([parts] if parts else []), *order)
+        folder = (self / "waiting").unique_child("delivery")
         try:
-            writer = lines.repartitionByRange(F.asc_nulls_last("ingest_ns")).write
+            writer = ranges.sortWithinPartitions(*order).write
             writer.option("parquet.block.size", row_group_bytes(self.spark))
-            writer.parquet(staged.path, partitionBy="delivery")
-            yield staged
+            writer.option("maxRecordsPerFile", _MAX_FILE_LINES).parquet(folder.path)
+        except BaseException:
+            folder.discard()
+            raise
+        written = sorted(
+            (int(part[1]), int(part[2]), f"{folder.name}/{file}", size)
+            for file, size in folder.child_sizes().items()
+            if (part := _PART_FILE.fullmatch(file))
+        )
+
+        # The newest entry is its own receipt, so a stop between the two writes does no harm.
+        manifest = Journal(self / "manifest")
+        if (newest := manifest.last()) and not self._receipt(newest["name"]).exists():
+            self._receipt(newest["name"]).write_pieces([])
+        manifest.append({"name": name, "files": [file[2:] for file in written]})
+
+    def _receipt(self, name: str) -> Location:
+        return self / "receipts" / f"{quote(name, safe='')}.receipt"
+
+    # The jobs' side.
+
+    def follow(self, start: StartJobs, poll_seconds: float | None = None) -> list[StreamingQuery]:
+        """Run the jobs until they have taken all deliveries, and return their stopped queries.
+
+        With `poll_seconds`, wait for further deliveries for ever. A batch is admitted only when all
+        jobs have committed the one before. A job that followed this inbox before must be among
+        them; a new one begins with the lines that are not archived yet.
+        """
+        atomic = (self / "current").scheme in _ATOMIC_SCHEMES
+        per_run = self.batches_per_run or (_BATCHES_PER_RUN if atomic else 1)
+        if interrupted := Journal(self / "batches").last():
+            self._bring_into_view(interrupted)
+        admissions = self._admissions(poll_seconds)
+        if not (self / "current").child_names():
+            next(admissions, None)
+        while True:
+            with self._running(start) as queries:
+                _catch_up(queries)
+                for _ in islice(admissions, per_run - 1):
+                    _catch_up(queries)
+            for name in (self / "current").child_names():
+                (self / "current" / name).merge_into(self / "archive" / name)
+            if next(admissions, None) is None:
+                return queries
+
+    def archived_lines(self) -> DataFrame:
+        """The lines that all jobs are done with, from which a new job's past can be replayed."""
+        reader = self.spark.read.schema(schemas.LOG_LINES)
+        lines = reader.parquet((self / "archive").make_folder().path, recursiveFileLookup=True)
+        return lines.where(~F.col("job").eqNullSafe(_END_OF_INPUT))
+
+    @contextmanager
+    def _running(self, start: StartJobs) -> Iterator[list[StreamingQuery]]:
+        reader = self.spark.readStream.schema(schemas.LOG_LINES).option("maxFileAge", _ANY_AGE)
+        current = (self / "current").make_folder()
+        started = start(reader.parquet(current.path, recursiveFileLookup=True))
+        queries = [started] if isinstance(started, StreamingQuery) else list(started)
+        try:
+            present, known = {query.id for query in queries}, (self / "followers").child_names()
+            if absent := sorted(set(known) - present):
+                raise ValueError(
+                    f"The queries {absent} also follow {self.path} and would miss lines. Start "
+                    "them too, or retire them by removing their files from its folder followers"
+                )
+            for new in present.difference(known):
+                (self / "followers" / new).write_pieces([])
+            yield queries
         finally:
-            staged.discard()
+            for query in queries:
+                query.stop()
 
-    def _release(self, staged: Location, name: str) -> None:
-        """Date the files in the order of the tasks that wrote them, and move them into view."""
-        for file in sorted(staged.make_folder().child_names(), key=lambda file: (len(file), file)):
-            (staged / file).touch()
-        (Location(self.spark, self.path) / name).replace_with(staged)
+    def _admissions(self, poll_seconds: float | None) -> Iterator[dict]:
+        """Admit one more batch each time that one is asked for."""
+        limit = self.max_batch_bytes or _BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
+        batches = Journal(self / "batches")
+        batch = batches.last() or {"number": -1, "next": (0, 0)}
+        while True:
+            files, total = [], 0
+            for file, size, after in islice(self._files_from(*batch["next"]), self.max_batch_files):
+                if files and total + size > limit:
+                    break
+                files.append(file)
+                total, position = total + size, after
+            if files:
+                batch = {"number": batch["number"] + 1, "files": files, "next": position}
+                batches.append(batch)
+                self._bring_into_view(batch)
+                yield batch
+            elif poll_seconds is None:
+                return
+            else:
+                sleep(poll_seconds)
+
+    def _files_from(self, delivery_no: int, file_no: int) -> Iterator[tuple[str, int, tuple]]:
+        """The manifest's files from this position on, each with its size and the next position."""
+        for number in count(delivery_no):
+            if (delivery := Journal(self / "manifest").get(number)) is None:
+                return
+            for place, (file, size) in enumerate(delivery["files"][file_no:], file_no + 1):
+                yield file, size, (number, place)
+            file_no = 0
+
+    def _bring_into_view(self, batch: dict) -> None:
+        """Gather a batch's files and move them together. Steps that are done are skipped."""
+        name = f"batch-{batch['number']:012d}"
+        gathered = self / "gathering" / name
+        for file in batch["files"]:
+            waiting = self / "waiting" / file
+            waiting.merge_into(gathered / waiting.name)
+        gathered.merge_into(self / "current" / name)
+
+
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
 
 
 def replay(
-    log: DataFrame,
-    inbox: Inbox,
-    start: Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]],
-    min_deliveries: int = 3,
-    ends_input: bool = True,
+    log: DataFrame, inbox: Inbox, start: StartJobs, min_batches: int = 3, ends_input: bool = True
 ) -> None:
-    """Run a live job over a stored log, which is delivered in store order, part by part.
+    """Run live jobs over a stored log, in store order and in bounded batches.
 
-    This fills the job's tables for the past. Called again after a stop, it goes on from there.
-    Turn `ends_input` off if the job is to carry on with live lines afterwards.
+    This fills the jobs' tables for the past. Called again after a stop, it goes on from there.
+    Turn `ends_input` off if the jobs are to carry on with live lines afterwards.
     """
-    schedule = Location(inbox.spark, inbox.path) / "_replay_cuts.json"
-    if not schedule.exists():
-        schedule.write_text(json.dumps(_delivery_cuts(log, min_deliveries)))
-    cuts = json.loads(schedule.read_text())
-
-    names = [f"replay-{number:06d}" for number in range(len(cuts) + 1)]
-    delivered = len(set(names) & set(schedule.parent.child_names()))
-    bounds = F.lit(cuts).cast("array<bigint>")
-    number = F.size(F.filter(bounds, lambda cut: cut <= F.col("ingest_ns")))
-    waiting = log.withColumn("delivery", number).where(F.col("delivery") >= delivered)
-
-    started = start(inbox.stream())
-    queries = [started] if isinstance(started, StreamingQuery) else started
-    try:
-        with inbox._staged(waiting, len(cuts) if ends_input else None) as staged:
-            for delivery, name in enumerate(names):
-                if delivery >= delivered:
-                    inbox._release(staged / f"delivery={delivery}", name)
-                for query in queries:
-                    query.processAllAvailable()
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _delivery_cuts(log: DataFrame, min_deliveries: int) -> list[int]:
-    """Store times that cut the log into equal parts, each small enough for one batch's state."""
-    batch_lines = _BATCH_LINES_PER_TASK * shuffle_partitions(log.sparkSession)
-    parts = max(math.ceil(log.count() / batch_lines), min_deliveries)
-    if parts <= 1:
-        return []
-    fractions = [part / parts for part in range(1, parts)]
-    return sorted({int(cut) for cut in log.approxQuantile("ingest_ns", fractions, 0.01 / parts)})
-
-
-# Writing a stream exactly once, with the checkpoint kept beside the output.
-
-BATCH_NO = "batch_no"
-
-
-def _writer(rows: DataFrame, folder: OutputFolder, name: str) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", (folder / "checkpoints" / name).path)
-
-
-def append_to_table(
-    rows: DataFrame, folder: OutputFolder, table: str, *partition_by: str
-) -> StreamingQuery:
-    """Append to a Parquet table, whose own log makes repeated batches invisible."""
-    writer = _writer(rows, folder, table).format("parquet").partitionBy(*partition_by)
-    return writer.start((folder / table).path)
-
-
-def for_each_batch(
-    stream: DataFrame, folder: OutputFolder, name: str, handle: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
-    """Pass each batch and its number to `handle`, which must cope with getting it twice."""
-
-    def handle_in_scope(batch: DataFrame, batch_no: int) -> None:
-        with scratch_scope():
-            handle(batch, batch_no)
-
-    return _writer(stream, folder, name).foreachBatch(handle_in_scope).start()
-
-
-def job_state(folder: OutputFolder, name: str) -> Snapshots:
-    """The tables that `fold_batches` keeps for the job of this name."""
-    return Snapshots(folder.spark, (folder / "state" / name).path)
-
-
-def fold_batches(
-    stream: DataFrame,
-    folder: OutputFolder,
-    name: str,
-    step: Callable[[DataFrame, Snapshot | None, Snapshot], None],
-) -> StreamingQuery:
-    """Have `step` turn each batch and the state before it into the state after it.
-
-    The state is kept in tables, not per key in Spark's state store, so that a step can use the
-    batch operators, which spread a hot key over many tasks. A batch is applied only once.
-    """
-    states = job_state(folder, name)
-
-    def advance(batch: DataFrame, batch_no: int) -> None:
-        before = states.current()
-        if before is None or before.notes[BATCH_NO] < batch_no:
-            with states.publish(**{BATCH_NO: batch_no}) as after:
-                step(batch, before, after)
-
-    return for_each_batch(stream, folder, name, advance)
+    batch_lines = max(log.count(), 1) / min_batches
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(cores, math.ceil(batch_lines / _MIN_FILE_LINES))
+    batch_files = max(for_all_cores, math.ceil(batch_lines / _MAX_FILE_LINES))
+    inbox.deliver("replay", log, ends_input, parts=min_batches * batch_files)
+    replace(inbox, max_batch_files=min(batch_files, inbox.max_batch_files)).follow(start)

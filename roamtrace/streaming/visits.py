@@ -27,8 +27,9 @@ from roamtrace.plans.flows import (
 )
 from roamtrace.storage.outputs import OutputFolder, Snapshot
 from roamtrace.storage.scratch import materialize
+from roamtrace.streaming.batches import BATCH_NO, fold_batches
 from roamtrace.streaming.events import live_events
-from roamtrace.streaming.inbox import BATCH_NO, fold_batches, is_end_of_input
+from roamtrace.streaming.inbox import is_end_of_input
 
 # Putting live events into time order, for the jobs whose rules depend on what came before.
 #

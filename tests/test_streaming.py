@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from roamtrace import schemas
 from roamtrace.storage.files import Location
 from roamtrace.storage.outputs import OutputFolder
+from roamtrace.streaming.batches import job_state
 from roamtrace.streaming.counts import (
     ingest_outcomes,
     read_active_users,
@@ -24,10 +26,10 @@ from roamtrace.streaming.events import (
     start_events,
     start_last_positions,
 )
-from roamtrace.streaming.inbox import Inbox, job_state, replay
+from roamtrace.streaming.inbox import Inbox, replay
 from roamtrace.streaming.visits import read_flows, read_zone_moves, start_flows, start_zone_moves
 from tests.comparing import assert_same_rows, duckdb_result, read_table, rows_of
-from tests.made_up import awkward_log, frame, local, log_rows, prompt
+from tests.made_up import DAY, awkward_log, frame, local, log_rows, prompt
 
 # How to start each job, how many of registry and zone model it takes, and how to read its result.
 JOBS = {
@@ -58,16 +60,9 @@ class LiveJob:
         self.resume()
 
     def resume(self):
-        self.start(self.inbox.stream())
-        running = self.spark.streams.active
-        try:
-            for query in running:
-                query.processAllAvailable()
-            operators = [op for query in running for op in query.lastProgress.stateOperators]
-            self.state_rows = sum(operator.numRowsTotal for operator in operators)
-        finally:
-            for query in running:
-                query.stop()
+        progress = [query.lastProgress for query in self.inbox.follow(self.start)]
+        operators = [operator for batch in progress for operator in batch.stateOperators]
+        self.state_rows = sum(operator.numRowsTotal for operator in operators)
 
     def result(self):
         return self.read(self.spark, self.output)
@@ -107,7 +102,7 @@ def test_a_large_registry_is_salted(spark, live_job, awkward_dir, monkeypatch):
     monkeypatch.setattr("roamtrace.streaming.counts._MAX_BROADCAST_DEVICES", 0)
     job, log = live_job("stream_active_users"), read_table(spark, awkward_dir, "syslog_lines")
     for _ in range(2):
-        replay(log, job.inbox, job.start, min_deliveries=1)
+        replay(log, job.inbox, job.start, min_batches=1)
     assert_same_rows(job.result(), duckdb_result("stream_active_users", awkward_dir))
 
 
@@ -130,9 +125,11 @@ def test_a_batch_that_broke_off_counts_once(live_job, monkeypatch, committed):
     write_text = Location.write_text
 
     def stop(location: Location, text: str) -> None:
-        if committed:
+        is_commit = "/state/" in location.path
+        if committed or not is_commit:
             write_text(location, text)
-        raise RuntimeError("stopped")
+        if is_commit:
+            raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Location, "write_text", stop)
@@ -172,3 +169,19 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, live_job, awkward_dir
     job.feed(log[1_200:][::-1], last=True)
     assert len(list(Path(job.output).glob("checkpoints/*/commits/[0-9]*"))) >= 4
     assert_same_rows(job.result(), duckdb_result(name, awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["stream_flows", "stream_zone_congestion"])
+def test_file_times_do_not_matter_when_a_batch_ends_within_a_delivery(
+    spark, live_job, awkward_dir, name
+):
+    job = live_job(name)
+    job.inbox = Inbox(spark, job.inbox.path, max_batch_bytes=1, batches_per_run=3)
+    job.inbox.deliver("all", read_table(spark, awkward_dir, "syslog_lines"), last=True, parts=4)
+    files = sorted(Path(job.inbox.path).glob("waiting/*/part-*"))
+    for file, days in zip(files, [9_000, 20_000, 10, 500], strict=True):
+        os.utime(file, (days * DAY, days * DAY))
+    job.resume()
+    assert len(list(Path(job.inbox.path).glob("archive/batch-*"))) == 4
+    assert not Path(job.output, "overtaken").exists()
+    assert_same_rows(job.result(), duckdb_result(name, awkward_dir))

@@ -28,6 +28,7 @@ from roamtrace.queries.loading import (
     upsert_registry,
     write_event_table,
 )
+from roamtrace.queries.reconciling import reconcile_flows
 from roamtrace.queries.reports import (
     backfill_weeks,
     export_report,
@@ -44,6 +45,18 @@ from roamtrace.streaming.events import start_events, start_last_positions
 from roamtrace.streaming.inbox import Inbox, replay
 from roamtrace.streaming.visits import LIVE_RULES, start_flows, start_zone_moves
 
+# How each live job is started, and what it takes beside the stream.
+_LIVE_JOBS = {
+    "ingest": (start_log_ingest, ()),
+    "events": (start_events, ("registry", "model")),
+    "positions": (start_last_positions, ("registry", "model")),
+    "congestion": (start_zone_congestion, ("registry", "model")),
+    "users": (start_active_users, ("registry",)),
+    "moves": (start_zone_moves, ("registry", "model")),
+    "flows": (start_flows, ("registry", "model")),
+}
+_POLL_SECONDS = 1.0
+
 _OPTIONS: dict[str, dict[str, Any]] = {
     "log": {"help": "Parquet table of log lines; weekly-report also takes a log server's URL"},
     "pages": {"help": "Parquet table of saved log store responses"},
@@ -52,6 +65,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "tables": {"help": "folder with the input tables, each as <name>.parquet"},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "flows": {"help": "Parquet table of visits"},
+    "live-flows": {"help": "Parquet table of the visits that live-flows has written"},
+    "jobs": {"choices": _LIVE_JOBS, "nargs": "+"},
     "samples": {"help": "labelled readings"},
     "registry": {"help": "device registry: a Parquet table, or the output of upsert-registry"},
     "zones": {"help": "Parquet table of zones, labels and entrances; else the default building's"},
@@ -59,7 +74,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "bundle": {"help": "folder of a trained bundle, as the zone model"},
     "inbox": {"help": "folder into which log lines are delivered"},
     "output": {"help": "folder that the job keeps its tables in"},
-    "name": {"help": "name of this load; a finished one is not applied again"},
+    "name": {"help": "name of this load or delivery; a finished one is not applied again"},
     "as-of": {"type": dt.datetime.fromisoformat, "help": "time of the run; now by default"},
     "date": {"type": dt.date.fromisoformat, "help": "the local store date to take in"},
     "week-start": {"type": dt.date.fromisoformat, "help": "first date of the week to load"},
@@ -99,6 +114,8 @@ _COMMANDS = {
     "audit": ("Count and quarantine the defective rows of the archive.", "flows [zones]"),
     "train": ("Train the zone forests and save their bundle.", "samples [zones] [format] [seed]"),
     "query": ("Run a ready-made query, and store its result under its name.", "query tables"),
+    "deliver": ("Commit a table of new log lines to the live jobs' inbox.", "log inbox name"),
+    "live": ("Run several live jobs on one inbox.", f"jobs inbox registry [log] {_MODEL}"),
     "live-ingest": ("Take lines in continuously, without resent copies.", "inbox [log]"),
     "live-events": ("Append events with their person and zone.", f"inbox registry [log] {_MODEL}"),
     "live-positions": ("Keep where each person was last seen.", f"inbox registry [log] {_MODEL}"),
@@ -106,8 +123,9 @@ _COMMANDS = {
     "live-users": ("Count the people seen inside in the last 15 minutes.", "inbox registry [log]"),
     "live-moves": ("Count the moves between zones per hour.", f"inbox registry [log] {_MODEL}"),
     "live-flows": ("Append each visit once it is finished.", f"inbox registry [log] {_MODEL}"),
+    "reconcile": ("Show where live and batch visits disagree.", "live-flows flows"),
 }
-_WITHOUT_RULES = ("report", "audit", "train", "query")
+_WITHOUT_RULES = ("report", "audit", "train", "query", "deliver", "reconcile")
 
 _PRINTED_ROWS = 50
 
@@ -118,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (summary, usage) in _COMMANDS.items():
         options = commands.add_parser(name, help=summary, description=summary)
-        for word in (*usage.split(), "output"):
+        for word in usage.split() if name == "deliver" else (*usage.split(), "output"):
             option = word.strip("[]")
             options.add_argument(f"--{option}", required=option == word, **_OPTIONS[option])
         if name not in _WITHOUT_RULES:
@@ -194,6 +212,12 @@ def _run_batch(
         case "train":
             samples = read_samples(spark, options.samples, options.format)
             return training_report(*train_bundle(samples, zones, output, options.seed))
+        case "deliver":
+            Inbox(spark, options.inbox).deliver(options.name, log)
+        case "reconcile":
+            reader = spark.read.schema(schemas.FLOWS)
+            sides = reader.parquet(options.live_flows), reader.parquet(options.flows)
+            return reconcile_flows(*sides, output).groupBy("status").count()
         case "query":
             result = QUERIES[options.query](spark, options.tables)
             OutputFolder(spark, output).replace(options.query, result)
@@ -202,33 +226,28 @@ def _run_batch(
 
 def _run_live(spark: SparkSession, options: argparse.Namespace, rules: SiteRules) -> None:
     """Follow the inbox until stopped; with `--log`, replay that table through it and end."""
-    start_job = {
-        "live-ingest": start_log_ingest,
-        "live-events": start_events,
-        "live-positions": start_last_positions,
-        "live-congestion": start_zone_congestion,
-        "live-users": start_active_users,
-        "live-moves": start_zone_moves,
-        "live-flows": start_flows,
-    }[options.command]
-    inputs = []
-    if options.registry:
-        registry = read_registry(spark, options.registry)
-        if registry is None:
-            registry = spark.read.schema(schemas.DEVICE_REGISTRY).parquet(options.registry)
-        inputs.append(registry)
-    if model := _zone_model(spark, options):
-        inputs.append(model)
-
-    def start(stream: DataFrame) -> StreamingQuery | list[StreamingQuery]:
-        return start_job(stream, *inputs, options.output, rules)
+    jobs = dict.fromkeys(options.jobs or [options.command.removeprefix("live-")])
+    if "congestion" in jobs and options.bundle:
+        raise SystemExit("The congestion job needs --access-points")
+    inputs = {"model": _zone_model(spark, options)}
+
+    def start(stream: DataFrame) -> list[StreamingQuery]:
+        if options.registry:
+            registry = read_registry(spark, options.registry)
+            if registry is None:
+                registry = spark.read.schema(schemas.DEVICE_REGISTRY).parquet(options.registry)
+            inputs["registry"] = registry
+        queries = []
+        for start_job, needs in map(_LIVE_JOBS.get, jobs):
+            started = start_job(stream, *map(inputs.get, needs), options.output, rules)
+            queries += started if isinstance(started, list) else [started]
+        return queries
 
     inbox = Inbox(spark, options.inbox)
     if options.log:
         replay(spark.read.schema(schemas.LOG_LINES).parquet(options.log), inbox, start)
     else:
-        start(inbox.stream())
-        spark.streams.awaitAnyTermination()
+        inbox.follow(start, _POLL_SECONDS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -237,13 +256,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("roamtrace").setLevel(logging.INFO)
     given = {field.name: getattr(options, field.name, None) for field in fields(SiteRules)}
     rules = replace(
-        LIVE_RULES if options.command == "live-flows" else DEFAULT_RULES,
+        LIVE_RULES if options.command in ("live", "live-flows") else DEFAULT_RULES,
         **{name: value for name, value in given.items() if value is not None},
     )
 
     # Master, sizing and `spark.checkpoint.dir` come from Spark's own configuration.
     spark = SparkSession.builder.appName("roamtrace").config(map=SETTINGS).getOrCreate()
-    if options.command.startswith("live-"):
+    if options.command.startswith("live"):
         _run_live(spark, options, rules)
     elif (summary := _run_batch(spark, options, rules)) is not None:
         table = f"summaries/{options.command}"

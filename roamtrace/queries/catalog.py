@@ -16,18 +16,20 @@ from roamtrace.queries import (
     loading,
     movement,
     occupancy,
+    reconciling,
     reports,
     tracks,
     usage,
     visits,
 )
 
-_FROM_THE_LOG = (visits, loading, reports, occupancy, diagnostics, learning, tracks, live)
+_FROM_THE_LOG = (visits, loading, reports, occupancy, diagnostics, learning, tracks)
+_FROM_THE_STREAM = (live, reconciling)
 _FROM_THE_ARCHIVE = (archive, usage, movement, habits)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (*_FROM_THE_LOG, *_FROM_THE_ARCHIVE)
+    for module in (*_FROM_THE_LOG, *_FROM_THE_STREAM, *_FROM_THE_ARCHIVE)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if name[0] != "_" and "data_dir" in inspect.signature(query).parameters
 }

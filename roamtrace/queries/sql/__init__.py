@@ -1,7 +1,8 @@
 """What each query returns, stated a second time in plain DuckDB SQL to test it against.
 
 Each file defines one relation, and may read the tables and the relations of other files. A line
-`-- using a = b` makes the file's whole statement read relation `b` wherever it names `a`.
+`-- using a = b` makes the file's whole statement read relation `b` wherever it names `a`. That
+does not affect the files that read this one.
 """
 
 from __future__ import annotations
@@ -26,10 +27,15 @@ def duckdb_sql(name: str) -> str:
     definitions: dict[str, str] = {}
 
     def define(relation: str) -> None:
-        if relation in sources and relation not in definitions:
-            for needed in _READS.findall(sources[relation]):
+        if relation not in sources or relation in definitions:
+            return
+        statement = sources[relation]
+        if relation != name and _SUBSTITUTION.search(statement):
+            statement = duckdb_sql(relation)
+        else:
+            for needed in _READS.findall(statement):
                 define(needed)
-            definitions[relation] = f"{relation} AS MATERIALIZED (\n{sources[relation]})"
+        definitions[relation] = f"{relation} AS MATERIALIZED (\n{statement})"
 
     define(name)
     return "WITH " + ",\n".join(definitions.values()) + f"\nSELECT * FROM {name}"

@@ -6,8 +6,9 @@ import json
 import pytest
 
 from roamtrace.cli import main
-from roamtrace.streaming.events import read_last_positions
-from tests.comparing import rows_of
+from roamtrace.streaming.events import read_events, read_last_positions
+from roamtrace.streaming.inbox import Inbox
+from tests.comparing import duckdb_result, rows_of
 from tests.made_up import log_rows, write_tables
 from tests.test_visits import LOG, REPORT
 
@@ -47,6 +48,22 @@ def test_a_live_job_uses_the_maintained_registry(spark, run, tmp_path, capsys):
     ]
 
 
+def test_several_live_jobs_share_an_inbox_and_are_reconciled(spark, run, tmp_path):
+    model = "--access-points {access_points} --output {tmp}/out"
+    run("deliver --log {syslog_lines} --inbox {tmp}/other --name monday")
+    assert Inbox(spark, f"{tmp_path}/other").has("monday")
+    run(
+        "live --jobs flows events --log {syslog_lines} --inbox {tmp}/inbox"
+        " --registry {device_registry} " + model
+    )
+    assert not read_events(spark, f"{tmp_path}/out").isEmpty()
+    run("flows --log {syslog_lines} " + model)
+    run("reconcile --live-flows {tmp}/out/live_flows --flows {tmp}/out/flows --output {tmp}/out")
+    expected = rows_of(duckdb_result("reconcile_live_flows", str(tmp_path)), "user_id", "status")
+    written = spark.read.parquet(f"{tmp_path}/out/disagreeing_flows")
+    assert rows_of(written, "user_id", "status") == [row for row in expected if row[1] != "same"]
+
+
 def test_plain_text_to_a_report_on_the_default_building(run, tmp_path):
     (tmp_path / "syslog").write_text("\n".join(text for _, text in LOG))
     run("text-flows --text {tmp}/syslog --access-points {access_points} --output {tmp}/out")

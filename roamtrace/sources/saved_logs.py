@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamtrace.operators.reshape import computed_once
+from roamtrace.operators.timeline import Timeline, latest, next_row, row_number
+from roamtrace.storage.scratch import materialize
 
 # Saved JSON responses of a log store, as rows of `page_id` and `body`.
 
@@ -59,23 +61,96 @@ def page_entries(pages: DataFrame) -> DataFrame:
 # Log lines from CSV files that people exported by hand.
 #
 # Spark's CSV reader applies one header to all files, but these exports each choose their own
-# columns and order. So a file is one row with its `content`, which is cut into records and fields
-# in the JVM.
+# columns and order. It also gives a file with quoted line breaks to a single task. So exports are
+# handled as *pieces*: rows whose `content` is a run of whole records, cut into fields in the JVM.
+# A file on disk becomes one piece per record. A file that a table holds as one value is one piece.
 
 LINE_HEADER = "Line"
 
 # RFC 4180, with LF or CRLF. The quantifiers are possessive, so long fields need no backtracking.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_WITHIN_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_HEADER = rf"\A\uFEFF?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+# The first line of a record, if it ends within a quoted field.
+_OPENS = rf'\A(?:(?:"{_WITHIN_QUOTES}"|(?!"))[^,]*+,)*+"{_WITHIN_QUOTES}\z'
 
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under a folder as `file_id`, which is their path, `file_name` and `content`."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("content"),
+    """The CSV files under a folder as one piece per record, so that no task holds a whole file.
+
+    The columns are `file_id`, which is the path, `file_name`, `piece_no`, `content` and the file's
+    `line_column`. Files are split between tasks like any text. Only the lines of records with a
+    quoted line break are shuffled, to be put together again.
+    """
+    lines = _numbered_lines(spark, path)
+    place = ["file_id", "line_no"]
+    continued = materialize(_lines_of_long_records(lines), "long-records")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "content")))["content"]
+    long_records = (
+        lines.join(continued, place)
+        .groupBy("file_id", "file_name", "piece_no")
+        .agg(F.array_join(in_order, "\n").alias("content"))
+    )
+    pieces = (
+        lines.join(continued, place, "left_anti")
+        .withColumnRenamed("line_no", "piece_no")
+        .unionByName(materialize(long_records, "joined-records"))
+        .withColumn("content", F.concat("content", F.lit("\n")))
+    )
+    headers = pieces.where(F.col("piece_no") == 0).select("file_id", _line_column())
+    return pieces.join(materialize(headers, "headers"), "file_id")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `content` between line feeds, with its `line_no` from 0 in the file.
+
+    A task numbers the lines of its own split, and only the splits' sizes are added up per file.
+    """
+    text = spark.read.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    stored = materialize(
+        text.select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("value").alias("content"),
+        ),
+        "export-lines",
+    )
+    through_split = F.sum("n").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = (
+        stored.groupBy("file_id", "split")
+        .agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
+        .select("file_id", "split", (through_split - 1 - F.col("last_id")).alias("shift"))
+    )
+    return stored.join(materialize(shifts, "splits"), ["file_id", "split"]).select(
+        "file_id", "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "content"
+    )
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each `line_no` of the records that take several lines, with the first of them as `piece_no`.
+
+    Such a record begins and ends with a line that has an odd number of quotes, so only those few
+    are looked at. One that cannot open a field leaves none open. From there on, they open and close
+    in turn. A stray quote thus affects no other line, and a field that is never closed joins none.
+    """
+    quotes = F.length("content") - F.length(F.replace("content", F.lit('"')))
+    uneven = lines.where(quotes % 2 == 1).select(
+        "file_id", "line_no", F.col("content").rlike(_OPENS).alias("can_open")
+    )
+    in_order = (
+        Timeline.of(materialize(uneven, "uneven-lines"), ["file_id"], ["line_no"])
+        .annotate(number=row_number(), closing=next_row("line_no"))
+        .annotate(closed_at=latest(F.when(~F.col("can_open"), F.col("number"))))
+    )
+    opens = (F.col("number") - F.coalesce("closed_at", F.lit(0))) % 2 == 1
+    return in_order.rows.where(opens).select(
+        "file_id",
+        F.col("line_no").alias("piece_no"),
+        F.explode(F.sequence("line_no", "closing.line_no")).alias("line_no"),
     )
 
 
@@ -89,26 +164,38 @@ def _unquoted(field: Column) -> Column:
 
 
 def _line_column() -> Column:
-    """The 1-based position of a file's `Line` column; 0 if it has none."""
-    header = F.transform(_raw_fields(F.regexp_extract("content", _RECORD, 1)), _unquoted)
-    return F.coalesce(F.array_position(header, LINE_HEADER), F.lit(0)).cast("int")
+    """The 1-based position of `Line` in the header with which `content` begins; 0 without one."""
+    header = F.transform(_raw_fields(F.regexp_extract("content", _HEADER, 1)), _unquoted)
+    position = F.coalesce(F.array_position(header, LINE_HEADER), F.lit(0))
+    return position.cast("int").alias("line_column")
+
+
+def _as_pieces(files: DataFrame) -> DataFrame:
+    """The pieces of `read_export_folder` as they are, or a table's whole files as one each."""
+    if "piece_no" in files.columns:
+        return files
+    return files.withColumns({"piece_no": F.lit(0), "line_column": _line_column()})
 
 
 def files_without_lines(files: DataFrame) -> DataFrame:
     """`file_id`, `file_name` and `reason` of the files that have no `Line` column."""
     reason = F.when(F.col("content") != "", "no_line_column").otherwise("empty_file")
-    return files.where(_line_column() == 0).select("file_id", "file_name", reason.alias("reason"))
+    return (
+        _as_pieces(files)
+        .where((F.col("piece_no") == 0) & (F.col("line_column") == 0))
+        .select("file_id", "file_name", reason.alias("reason"))
+    )
 
 
 def export_lines(files: DataFrame) -> DataFrame:
     """`file_id` and `line` of every record that has something in its `Line` column."""
-    records = F.regexp_extract_all("content", F.lit(_RECORD), 1)
+    headless = F.when(F.col("piece_no") == 0, F.regexp_replace("content", _HEADER, ""))
+    records = F.regexp_extract_all(headless.otherwise(F.col("content")), F.lit(_RECORD), 1)
     field = F.slice(_raw_fields(F.col("record")), "line_column", 1)
     return (
-        files.withColumn("line_column", _line_column())
+        _as_pieces(files)
         .where(F.col("line_column") > 0)
-        .select("file_id", "line_column", F.posexplode(records).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
+        .select("file_id", "line_column", F.explode(records).alias("record"))
         .select("file_id", F.explode(field).alias("field"))
         .where(~F.col("field").isin("", '""'))
         .select("file_id", _unquoted(F.col("field")).alias("line"))

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+from pathlib import Path
 from urllib.parse import parse_qs, urlparse
 
 import pytest
@@ -19,7 +20,7 @@ from roamtrace.sources.saved_logs import (
     read_export_folder,
     unreadable_pages,
 )
-from tests.comparing import rows_of
+from tests.comparing import duckdb_result, read_table, rows_of
 from tests.made_up import frame
 
 SECOND = 10**9
@@ -117,7 +118,8 @@ def test_saved_pages(spark):
     assert [body for _, body in rows_of(unreadable_pages(pages))] == unreadable
 
 
-def test_csv_files_round_trip(spark):
+def random_exports() -> tuple[list[tuple], list[tuple]]:
+    """Made-up files full of quotes and line breaks, and the lines that they hold."""
     rng = random.Random(2)
     pieces = ["a", " ", ",", '"', '""', "\\", "\n", "\r\n", "한", "\u2028", "\ufeff", "x" * 9_000]
     files, expected = [], []
@@ -135,8 +137,57 @@ def test_csv_files_round_trip(spark):
         files.append((file_id, "export.csv", rng.choice(["", "\ufeff"]) + content))
         column = header.index("Line")
         expected += [(file_id, r[column]) for r in records if len(r) > column and r[column]]
-    found = export_lines(frame(spark, files, schemas.TABLES["log_exports"]))
-    assert rows_of(found) == sorted(expected)
+    return files, sorted(expected)
+
+
+def write_exports(folder, files) -> str:
+    for file_id, _, content in files:
+        (folder / f"{file_id}.csv").write_bytes((content or "").encode())
+    return str(folder)
+
+
+def numbered(lines) -> list[tuple]:
+    return sorted((int(Path(path).stem), line) for path, line in rows_of(lines))
+
+
+def test_csv_files_round_trip(spark):
+    files, expected = random_exports()
+    assert rows_of(export_lines(frame(spark, files, schemas.TABLES["log_exports"]))) == expected
+
+
+def test_csv_files_on_disk_round_trip(spark, tmp_path):
+    files, expected = random_exports()
+    pieces = read_export_folder(spark, write_exports(tmp_path, files))
+    assert numbered(export_lines(pieces)) == expected
+
+
+def test_the_sample_exports_read_the_same_from_a_folder(spark, data_dir, tmp_path):
+    folder = write_exports(tmp_path, rows_of(read_table(spark, data_dir, "log_exports")))
+    found = export_lines(read_export_folder(spark, folder))
+    assert numbered(found) == rows_of(duckdb_result("csv_log_scan", data_dir))
+
+
+def test_a_large_csv_file_is_split_even_within_records(spark, tmp_path, configure, split_hot_keys):
+    rng = random.Random(3)
+    parts = ["text", ",", '"', "\n", "\r\n", "\n\n", "한"]
+    lines = [f"{n}" + "".join(rng.choices(parts, k=rng.randrange(12))) for n in range(1_500)]
+    lines.insert(700, "one record over several splits\n" * 500)
+    text = io.StringIO()
+    records = [(rng.choice(lines[:9]), line) for line in lines]
+    csv.writer(text).writerows([("two\nlines", "Line"), *records])
+    configure("spark.sql.files.maxPartitionBytes", 4_000)
+    folder = write_exports(tmp_path, [(1, "", "\ufeff" + text.getvalue())])
+    pieces = read_export_folder(spark, folder)
+    assert spark.read.text(folder).rdd.getNumPartitions() > 10
+    assert pieces.count() == len(lines) + 1
+    assert numbered(export_lines(pieces)) == sorted((1, line) for line in lines)
+
+
+def test_broken_quoting_spoils_no_other_record(spark, tmp_path):
+    content = 'Line,n\na 5" disk,1\n"two\nlines",2\nanother 5",3\n"cut off,4\nlast,5\n'
+    pieces = read_export_folder(spark, write_exports(tmp_path, [(1, "", content)]))
+    lines = ['a 5" disk', "two\nlines", 'another 5"', "last"]
+    assert set(numbered(export_lines(pieces))) >= {(1, line) for line in lines}
 
 
 def test_a_csv_folder_reports_files_without_lines(spark, tmp_path):

@@ -52,16 +52,17 @@ def logins(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     Logins carry no signal strength, so they are taken before incomplete lines are dropped.
     """
     with_token = lines.where(F.col("line").contains(fields.IDENTITY_TOKEN))
-    return (
-        parse_lines(with_token, rules, only=("local_time", "client_mac", "identity"))
-        .select(
-            "client_mac",
-            fields.login_account(rules).alias("user_id"),
-            F.col("local_time").alias("seen_at"),
-            "seq",
-        )
-        .where(F.isnotnull("user_id"))
-    )
+    parsed = parse_lines(with_token, rules, only=("local_time", "client_mac", "identity"))
+    return _logins_among(parsed, rules)
+
+
+def _logins_among(parsed: DataFrame, rules: SiteRules) -> DataFrame:
+    return parsed.select(
+        "client_mac",
+        fields.login_account(rules).alias("user_id"),
+        F.col("local_time").alias("seen_at"),
+        "seq",
+    ).where(F.isnotnull("user_id"))
 
 
 def latest_logins(login_rows: DataFrame) -> DataFrame:
@@ -82,9 +83,12 @@ def device_owners(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFra
 
 def usable_events(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """The parsed lines that are complete and strong enough, not yet tied to a person."""
+    return _usable_among(parse_lines(lines, rules), rules)
+
+
+def _usable_among(parsed: DataFrame, rules: SiteRules) -> DataFrame:
     return (
-        parse_lines(lines, rules)
-        .where(fields.is_usable(rules))
+        parsed.where(fields.is_usable(rules))
         .withColumns({"account": fields.own_account(rules), "user_type": fields.user_type()})
         .drop("line", "identity", "vap")
     )
@@ -121,15 +125,12 @@ def resolve_users(events: DataFrame, owners: DataFrame, salts: int = 1) -> DataF
 def person_events(lines: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFrame:
     """The usable events with their person, judged by all logins in `lines`, even later ones.
 
-    `lines` is read twice, so store it first if it is costly to produce.
+    The raw text is read once. Its fields are stored, and give both the logins and the events.
     """
-    lines = lines.select("seq", "line")
-    owners = materialize(device_owners(lines, rules).drop("seen_at"), "owners")
-    # Parsing costs far more than a shuffle, so a log of few splits is first dealt to all cores.
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() <= cores:
-        lines = lines.repartition(cores, "seq")
-    return resolve_users(usable_events(lines, rules), owners)
+    parsed = parse_lines(lines.select("seq", "line"), rules).drop("line")
+    parsed = materialize(parsed.where(fields.is_usable(rules) | F.isnotnull("identity")), "parsed")
+    owners = latest_logins(_logins_among(parsed, rules)).select("client_mac", "user_id")
+    return resolve_users(_usable_among(parsed, rules), materialize(owners, "owners"))
 
 
 def number_events(events: DataFrame) -> DataFrame:

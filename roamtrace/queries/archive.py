@@ -24,11 +24,23 @@ from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
 
 _ROW_DEFECTS = ("not_positive", "wrong_duration", "missing_path", "unknown_zone", "repeated_zone")
 
+# Spark searches a map from its first entry on, so beyond this size a join is faster.
+_MAX_MAPPED_ZONES = 1_000
+
 
 def _with_codes(flows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add each path's `codes`, and their `labels`, which are null for unknown codes."""
+    """Add each path's `codes`, and their `labels`, which are null for unknown codes.
+
+    The zones of a building go to every task as one map, so the visits are not shuffled. Only a
+    table that is too large for that is joined.
+    """
     labels = zones.select(F.col("zone").alias("key"), F.col("label").alias("value"))
-    return translate(flows.withColumn("codes", split_path("zone_flow")), "codes", labels, "labels")
+    split = flows.withColumn("codes", split_path("zone_flow"))
+    if len(labels.take(_MAX_MAPPED_ZONES + 1)) > _MAX_MAPPED_ZONES:
+        return translate(split, "codes", labels, "labels")
+    by_code = labels.agg(F.map_from_entries(F.collect_list(F.struct("key", "value")))).scalar()
+    looked_up = F.transform("codes", lambda code: F.try_element_at("labels", code))
+    return split.withColumn("labels", by_code).withColumn("labels", looked_up)
 
 
 def add_flow_features(flows: DataFrame, zones: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from roamtrace.config import REPORT_TIME
 from roamtrace.plans.events import ZoneLookup, resolve_users, usable_events
 from roamtrace.plans.flows import summarize_flows
-from roamtrace.queries import loading, movement, reports, usage, visits
+from roamtrace.queries import archive, loading, movement, reports, usage, visits
 from roamtrace.queries.movement import route_table
 from roamtrace.queries.reports import TOP_LISTS, report_rows
 from roamtrace.session import checkpoint_folder
@@ -71,11 +71,28 @@ def test_the_report_reads_the_visits_three_times(spark, data_dir, monkeypatch):
 
     monkeypatch.setattr(reports, "materialize", recorded)
     monkeypatch.setattr(reports, "TOP_LISTS", {"hub_zones": TOP_LISTS["hub_zones"]})
-    archive = read_table(spark, data_dir, "flow_archive")
-    rows = report_rows(archive, read_table(spark, data_dir, "zones"))
+    stored = read_table(spark, data_dir, "flow_archive")
+    rows = report_rows(stored, read_table(spark, data_dir, "zones"))
     assert "".join([*plans, plan_of(rows)]).count("flow_archive") == 3
 
 
+def test_visits_take_one_scan_of_the_raw_text(spark, data_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    plans.append(plan_of(visits.flow_summary(spark, data_dir)))
+    assert "".join(plans).count("line:string") == 1
+
+
+def test_labels_are_looked_up_without_shuffling_the_visits(spark, data_dir):
+    plan = plan_of(archive.flow_features(spark, data_dir))
+    assert "Join" not in plan and "hashpartitioning" not in plan
+
+
 def test_a_job_leaves_no_scratch_behind(spark, data_dir, tmp_path):
     scratch = Location(spark, checkpoint_folder(spark))
     before = scratch.child_names()

@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
+from roamtrace import schemas
 from roamtrace.config import INSIDE, MEMBER, OUTSIDE, VISITOR
 from roamtrace.queries import (
+    archive,
     diagnostics,
     habits,
     learning,
     live,
+    loading,
     movement,
     occupancy,
+    reports,
     usage,
     visits,
 )
 from tests.comparing import rows_of
-from tests.made_up import DAY, line, local, log_rows, prompt, write_tables
-from tests.test_visits import LOG
+from tests.made_up import DAY, frame, line, local, log_rows, prompt, store_ns, write_tables
+from tests.test_visits import FLOWS, LOG
 
 HOUR, WEEK = 3_600, 7 * DAY
+TEXT_FLOWS = schemas.FLOWS.replace("timestamp_ntz", "string")
 
 
 def date(days: int) -> dt.date:
@@ -354,3 +360,59 @@ def test_live_congestion(run):
         prompt(0), prompt(0), prompt(599.5, mac="bb:01"), prompt(600), prompt(0, 21), (601, line(0))
     ]
     assert run(live.stream_zone_congestion, log) == [(local(0), "C", 3, 2), (local(600), "C", 1, 1)]
+
+
+@pytest.mark.parametrize("mapped_zones", [1_000, 2], ids=["labels from a map", "labels by a join"])
+def test_flow_features(run, monkeypatch, mapped_zones):
+    monkeypatch.setattr(archive, "_MAX_MAPPED_ZONES", mapped_zones)
+    stored = [
+        visit("a", " 1->A → x ", start=15 * HOUR - 0.25, seconds=3 * DAY + 0.000001),
+        visit("b", None, start=15 * HOUR, seconds=-1.5),
+        visit("c", "", start=68 * DAY + 17.5 * HOUR, seconds=HOUR),  # in an hour that zones skip
+    ]
+    assert run(archive.flow_features, archive=stored) == [
+        ("a_flow01", date(0), 259_200.000001, 23, date(0), ["1", "A", "x"], ["구역 1", "구역 A", "x"]),
+        ("b_flow01", date(0), -1.5, 0, date(1), [], []),
+        ("c_flow01", date(63), 3_600.0, 2, date(69), [""], [""]),
+    ]
+
+
+def test_flow_features_from_times_given_as_text(spark, zones):
+    times = ("2024-02-28 23:59:59.5", "2024-03-02T00:00:00.75")
+    flows = frame(spark, [("f", "u", *times, MEMBER, "A", INSIDE, "")], TEXT_FLOWS)
+    features = archive.add_flow_features(flows, zones)
+    assert rows_of(features, "duration_seconds", "start_hour", "start_date") == [
+        (2 * DAY + 1.25, 23, dt.date(2024, 2, 28))
+    ]
+
+
+def test_repair_zone_paths(run):
+    paths = {"a": "1->C", "b": "6 → E → 6", "c": "A → A → W → ?", "d": "A → I", "e": None}
+    found = run(movement.repair_zone_paths, archive=[visit(*entry) for entry in paths.items()])
+    assert [row[2:] for row in found] == [
+        ("1 → A → C", 1, 0),
+        ("6 → L → C → E → 6", 2, 0),  # the exit from E is one-way, and C comes before M
+        ("A → A → W → ?", 0, 2),
+        ("A → 1 → I", 1, 0),
+    ]
+
+
+def test_saved_pages_flows(run):
+    def page(entries: list, job: str = "syslog_raw") -> str:
+        values = [[str(store_ns(seconds)), text] for seconds, text in entries]
+        return json.dumps({"data": {"result": [{"stream": {"job": job}, "values": values}]}})
+
+    # Counted twice, this event would have itself for a neighbour and no longer be a spike.
+    spike = [prompt(3_800, 2, "disassociation", "bb:01", vap="0"), prompt(3_850, 9, "x", "bb:01")]
+    bodies = [page(LOG[8:] + spike), page(LOG[:12] + spike), page([prompt(30, 9)], "other"), "{"]
+    assert run(loading.saved_pages_flows, log_pages=enumerate(bodies)) == FLOWS
+
+
+def test_top_routes_from_log(run):
+    again = [prompt(9_000, 8, mac="zz:01"), prompt(9_060, 4, mac="zz:01", rssi=35)]
+    assert run(reports.top_routes_from_log, LOG + again) == [
+        (1, "구역 L → 구역 6", 2, "2회"),
+        (2, "구역 1 → 구역 C", 1, "1회"),
+        (3, "구역 1 → 구역 C → 구역 E", 1, "1회"),
+        (4, "구역 C → 구역 E → 구역 C → 구역 I", 1, "1회"),
+    ]

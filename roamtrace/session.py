@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roamtrace.storage.files import Location
 
-SETTINGS = {
+SHUFFLE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each step ends in a stored table, so its shuffle files can go before the next one makes more.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+SETTINGS = {
+    **SHUFFLE_SETTINGS,
     # Keep the live jobs' state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,6 +52,25 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for these settings, which so affect no other job."""
+    private = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if private.conf.get(name, None) != value:
+            private.conf.set(name, value)
+    return private
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed by another session of the application."""
+    view = f"roamtrace_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 T = TypeVar("T")
 
 

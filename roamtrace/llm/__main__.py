@@ -14,6 +14,7 @@ from roamtrace.llm import (
     extraction,
     filter_audit,
     filters,
+    languages,
     privacy,
     resampling,
     tokens,
@@ -30,7 +31,7 @@ JOBS = {
     "remove-passages": duplicates.documents_without_repeats,
     "contamination": decontamination.contaminated_documents,
     "personal-data": privacy.personal_data_report,
-    "languages": classifiers.document_languages,
+    "languages": languages.document_languages,
     "quality-scores": classifiers.quality_scores,
     "resampling-ranks": resampling.resampling_ranks,
     "resample": resampling.resampled_documents,

@@ -1,7 +1,7 @@
-"""Classifiers that are learned from the corpus itself: its languages, and the quality of its texts.
+"""A quality classifier on the random indexing of Kanerva, Kristoferson and Holst (2000).
 
-Both gather statistics over all their texts with Spark, boil them down to a model of bounded size,
-and then score row by row without a shuffle.
+It gathers word vectors from all texts with Spark, fits a small network to labelled ones, and then
+scores row by row without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,18 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamtrace.llm.words import (
-    LETTERS,
-    SPACE,
-    Postings,
-    Words,
-    byte_slices,
-    expand_ranges,
-    hash_ranges,
-    run_offsets,
-    utf8_buffer,
-)
-from roamtrace.storage.scratch import materialize
+from roamtrace.llm.words import SPACE, Words, byte_slices, expand_ranges, hash_ranges
 
 
 def is_held_out() -> Column:
@@ -34,194 +23,6 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-# Language identification, by the HeLI method of Jauhiainen, Lindén and Jauhiainen (2016)
-
-UNDETERMINED = "und"
-
-# The level of whole words. The other levels are the lengths of character n-grams.
-_WORD_LEVEL = 0
-_WORD_BATCH_BYTES = 4 * 2**20
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """How frequent words and character n-grams are in each language.
-
-    Attributes:
-        languages: Their names, from the most to the least training text.
-        levels: In the order of backoff, an index of the level's features, and for each entry its
-            language and gain. The gain is the log frequency above that of an unseen feature.
-    """
-
-    languages: list[str]
-    levels: dict[int, tuple[Postings, np.ndarray, np.ndarray]]
-
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """For each word and language, the mean gain at the first level that knows the word."""
-        scores = np.zeros((len(words), len(self.languages)))
-        waiting = np.arange(len(words))
-        for level, (postings, languages, gains) in self.levels.items():
-            data, starts, ends, owners = _features(words.take(waiting), level)
-            found, slots = postings.find(hash_ranges(data, starts, ends))
-            entries, counts = postings.entries(slots)
-            n_found = np.bincount(owners[found], minlength=len(waiting))
-            owners = np.repeat(owners[found], counts)
-            cells = waiting[owners] * len(self.languages) + languages[entries]
-            np.add.at(scores.ravel(), cells, gains[entries] / n_found[owners])
-            waiting = waiting[n_found == 0]
-        return scores
-
-
-def _features(words: pa.Array, level: int) -> tuple[np.ndarray, ...]:
-    """The words themselves, or their n-grams with a space at either end of a word.
-
-    Returns a buffer of bytes, and the start, the end and the word of each feature.
-    """
-    if level == _WORD_LEVEL:
-        data, bounds = utf8_buffer(words)
-        return data, bounds[:-1], bounds[1:], np.arange(len(words))
-    data, bounds = utf8_buffer(pc.binary_join_element_wise("", words.cast(pa.string()), "", " "))
-    characters = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-    firsts = np.searchsorted(characters, bounds)
-    counts = np.maximum(np.diff(firsts) - level + 1, 0)
-    places = expand_ranges(firsts[:-1], counts)
-    owners = np.repeat(np.arange(len(words)), counts)
-    return data, characters[places], characters[places + level], owners
-
-
-def count_language_features(labelled: DataFrame, longest_gram: int = 4) -> DataFrame:
-    """How often each word and n-gram occurs per language: `lang`, `level`, `feature` and `n`.
-
-    Words are runs of letters in lower case. Rows with a null `lang` or `text` are left out. The
-    n-grams are taken from the distinct words, after those have been counted.
-    """
-
-    def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                yield lang, batch.filter(pc.equal(batch["lang"], lang))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, batch in by_language(batches):
-            for rows in byte_slices(batch["text"], _WORD_BATCH_BYTES):
-                words = Words.folded(batch["text"][rows], LETTERS).strings()
-                distinct, counts = words.cast(pa.string()).value_counts().flatten()
-                langs = pa.repeat(lang, len(distinct))
-                yield pa.record_batch([langs, distinct, counts], ["lang", "feature", "n"])
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, batch in by_language(batches):
-            for level in range(1, longest_gram + 1):
-                data, starts, ends, owners = _features(batch["feature"], level)
-                buffers = run_offsets(ends - starts), data[expand_ranges(starts, ends - starts)]
-                grams = pa.LargeStringArray.from_buffers(len(owners), *map(pa.py_buffer, buffers))
-                numbered = grams.cast(pa.string()).dictionary_encode()
-                counts = np.bincount(numbered.indices.to_numpy(), batch["n"].to_numpy()[owners])
-                columns = [pa.repeat(lang, len(counts)), numbered.dictionary, counts.astype("i8")]
-                yield pa.record_batch(columns, ["lang", "feature", "n"])
-
-    schema = "lang string, feature string, n long"
-    words = materialize(
-        labelled.select("lang", "text")
-        .dropna()
-        .mapInArrow(count_words, schema)
-        .groupBy("lang", "feature")
-        .agg(F.sum("n").alias("n")),
-        "word-counts",
-    )
-    grams = materialize(
-        words.mapInArrow(count_grams, schema).groupBy("lang", "feature").agg(F.sum("n").alias("n")),
-        "gram-counts",
-    )
-    return words.withColumn("level", F.lit(_WORD_LEVEL)).unionByName(
-        grams.withColumn("level", F.length("feature"))
-    )
-
-
-def train_language_model(
-    labelled: DataFrame, min_share: float = 2e-6, max_entries: int = 5_000_000
-) -> LanguageModel:
-    """Learn the languages `lang` from all of their `text`.
-
-    A feature is known to a language if it makes up `min_share` of its level there; rarer words are
-    scored by their n-grams. That bounds the model per language whatever the size of the corpus.
-    It is sent to every task, so more than `max_entries` in all are refused.
-    """
-    counts = count_language_features(labelled)
-    totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")), "totals")
-    share = F.col("n") / F.col("total")
-    known = materialize(
-        counts.join(totals, ["lang", "level"]).where(share >= min_share), "known-features"
-    )
-    if known.count() > max_entries:
-        raise ValueError(f"The model has over {max_entries} entries; raise min_share")
-    entries = known.toArrow()
-
-    word_totals = entries.filter(pc.field("level") == _WORD_LEVEL).group_by("lang")
-    by_size = [("total_max", "descending"), ("lang", "ascending")]
-    languages = word_totals.aggregate([("total", "max")]).sort_by(by_size)["lang"].combine_chunks()
-    entries = entries.filter(pc.field("lang").isin(languages))
-    levels, present = {}, entries["level"].unique().to_pylist()
-    for level in sorted(present, key=lambda level: (level != _WORD_LEVEL, -level)):
-        of_level = entries.filter(pc.field("level") == level)
-        data, bounds = utf8_buffer(of_level["feature"].combine_chunks())
-        shares = of_level["n"].to_numpy() / of_level["total"].to_numpy()
-        levels[level] = (
-            Postings(hash_ranges(data, bounds[:-1], bounds[1:])),
-            pc.index_in(of_level["lang"], languages).to_numpy(),
-            np.log(shares / (min_share / 10)),
-        )
-    return LanguageModel(languages.to_pylist(), levels)
-
-
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, the language in which the words of `text` score highest, and its `score`.
-
-    The score, from 0 to 1, is a softmax over the languages. Their sums are divided by the root of
-    the number of words, since the words of a text are not independent. A tie goes to the language
-    with more training text. A null text, one without a letter, or any text under a model without
-    languages is `und` with score 0. Every row is kept, repeated or not, with its other columns;
-    those of the same names as the new ones are replaced.
-    """
-    names = pa.array([*model.languages, UNDETERMINED], pa.string())
-
-    def identify(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not model.languages:
-            return np.zeros(len(texts), int), np.zeros(len(texts))
-        words = Words.folded(texts, LETTERS)
-        numbered = words.strings().dictionary_encode()
-        numbers, owners = numbered.indices.to_numpy(), words.text_numbers
-        by_language = model.word_scores(numbered.dictionary).T
-        sums = np.array(
-            [np.bincount(owners, scores[numbers], len(texts)) for scores in by_language]
-        )
-        odds = np.exp((sums - sums.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
-        has_letter = pc.match_substring_regex(texts.fill_null(""), r"\pL").to_numpy(False)
-        best = np.where(has_letter, sums.argmax(axis=0), len(model.languages))
-        return best, has_letter / odds.sum(axis=0)
-
-    @F.arrow_udf("lang string, score double")
-    def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in byte_slices(texts, _WORD_BATCH_BYTES):
-                best, scores = identify(texts[rows])
-                yield pa.StructArray.from_arrays([names.take(best), scores], ["lang", "score"])
-
-    found = F.col("lang_pred")
-    return docs.withColumn("lang_pred", language("text")).withColumns(
-        {"lang_pred": found["lang"], "score": found["score"]}
-    )
-
-
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the languages from two thirds of the documents, and predict that of every one."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("held_out", is_held_out())
-    model = train_language_model(docs.where(~F.col("held_out")))
-    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
-
-
-# Quality classifier, on the random indexing of Kanerva, Kristoferson and Holst (2000)
-
 # Bytes are space, part of a word, or punctuation. A token is a run of one of the last two.
 _BYTE_KINDS = bytes(
     0 if byte == SPACE else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256)
@@ -391,15 +192,16 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 20_000, n_slots: int = 2**15
 ) -> QualityModel:
     """Learn word vectors from all `docs`, and a network from `labels` (`doc_id`, `quality`).
 
     The network is fitted in memory on at most `max_labelled_rows` documents, chosen by a hash of
     their id. Every fifth of either label is set aside to calibrate it. Labels other than 0 and 1,
-    and texts without tokens, are left out. Of repeated labels the lowest counts.
+    and texts without tokens, are left out. Of repeated labels the lowest counts. Tokens share
+    `n_slots` vectors, which take 256 bytes each in every task.
     """
-    word_vectors = learn_word_vectors(docs)
+    word_vectors = learn_word_vectors(docs, n_slots=n_slots)
 
     @F.arrow_udf("array<double>")
     def pooled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 from zlib import crc32
 
@@ -9,12 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from roamtrace.llm import classifiers
+from roamtrace.llm import classifiers, languages
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.made_up import frame
 
-LABELLED = "lang string, text string"
 LABELS = "doc_id bigint, quality int"
 
 
@@ -24,56 +24,6 @@ def held_out_accuracy(found: list[tuple], truth: dict) -> float:
     return np.mean([guess == truth[n] for n, held_out, guess in found if held_out and n in truth])
 
 
-def test_languages_of_the_sample_documents(spark, data_dir):
-    truth = dict(rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "lang"))
-    found = rows_of(classifiers.document_languages(spark, data_dir))
-    assert len(found) == len(truth)
-    assert held_out_accuracy([row[:3] for row in found], truth) > 0.97
-
-
-def test_a_word_is_scored_at_the_first_level_that_knows_it(spark):
-    rows = [("x", "abc abc ABC, de"), ("y", "abd"), (None, "qq"), ("z", None), ("z", "12")]
-    model = classifiers.train_language_model(frame(spark, rows, LABELLED), min_share=0.01)
-    assert model.languages == ["x", "y"]
-
-    def gain(share: float) -> float:
-        return np.log(share / 0.001)
-
-    expected = {
-        "abc": [gain(3 / 4), 0],
-        "abdq": [0, gain(1 / 2)],
-        "abq": [gain(3 / 11), gain(1 / 3)],
-        "qe": [gain(1 / 15), 0],
-        "q": [gain(8 / 19), gain(2 / 5)],
-    }
-    scores = model.word_scores(pa.array(list(expected)))
-    assert scores == pytest.approx(np.array(list(expected.values())))
-
-
-def test_languages_of_odd_rows(spark):
-    rows = [("en", "one two words the same line"), ("ko", "한국어 문장"), ("el", "οδος")]
-    model = classifiers.train_language_model(frame(spark, rows, LABELLED))
-    docs = with_clashes(documents(spark, ["한국말", "́ ½", *ODD_TEXTS]), "score", "lang_pred")
-    found = classifiers.identify_language(docs.union(docs), model)
-    assert found.columns == docs.columns
-    rows = rows_of(found, "doc_id", "text", "lang_pred", "score")
-    assert rows[::2] == rows[1::2] and rows[0][2] == "ko" and rows[-1][2] == "en"
-    for _, text, lang, score in rows:
-        assert (lang != "und") == any(map(str.isalpha, text or "")) == (0 < score <= 1)
-
-
-def test_a_language_model_without_training_text(spark):
-    model = classifiers.train_language_model(documents(spark, []))
-    found = classifiers.identify_language(documents(spark, ["word"]), model)
-    assert rows_of(found, "lang_pred", "score") == [("und", 0)]
-    assert classifiers.identify_language(documents(spark, []), model).isEmpty()
-
-
-def test_an_oversized_language_model_is_refused(spark):
-    with pytest.raises(ValueError, match="raise min_share"):
-        classifiers.train_language_model(documents(spark, ["some words"]), max_entries=5)
-
-
 def test_quality_of_the_sample_documents(spark, data_dir):
     truth = dict(rows_of(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id", "quality"))
     found = rows_of(classifiers.quality_scores(spark, data_dir))
@@ -87,7 +37,7 @@ def test_held_out_labels_are_not_learned_from(spark, data_dir, tmp_path):
         rows = spark.read.parquet(f"{data_dir}/{table}.parquet").repartition(3)
         spoilt = F.when(classifiers.is_held_out(), wrong).otherwise(F.col(column))
         rows.withColumn(column, spoilt).write.parquet(f"{tmp_path}/{table}.parquet")
-    for job in (classifiers.document_languages, classifiers.quality_scores):
+    for job in (languages.document_languages, classifiers.quality_scores):
         assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, data_dir))
 
 
@@ -101,6 +51,34 @@ def test_words_in_like_contexts_get_like_vectors(spark):
     assert cat @ dog > 0.9 > 0.4 > cat @ saw
 
 
+def test_vectors_pooling_and_scores_agree_with_plain_loops(spark):
+    rng, n_slots = random.Random(5), 101
+    texts = [" ".join(prose(rng, 30, "abé1!,"[: 4 + 2 * (n % 2)])) for n in range(30)] + [None, ""]
+    labels = frame(spark, [(n, n % 2) for n in range(30)], LABELS)
+    model = classifiers.train_quality_model(documents(spark, texts), labels, n_slots=n_slots)
+
+    tokens = [re.findall(r"[^ !,]+|[!,]+", text or "") for text in texts]
+    slots = [classifiers._token_slots(pa.array(some, pa.string()), n_slots)[0] for some in tokens]
+    columns = np.random.default_rng(0).integers(64, size=(4, n_slots), dtype=np.int16)
+    vectors = np.zeros((n_slots, 64))
+    for of_text in slots:
+        for place, slot in enumerate(of_text):
+            for neighbour in [*of_text[max(place - 2, 0) : place], *of_text[place + 1 : place + 3]]:
+                for column, sign in zip(columns[:, neighbour], (1, -1, 1, -1)):
+                    vectors[slot, column] += sign
+    vectors = np.array([vector / (np.linalg.norm(vector) or 1) for vector in vectors])
+    assert model.word_vectors == pytest.approx(vectors, abs=1e-6)
+
+    def score(of_text: np.ndarray, network: classifiers.Network = model.network) -> float:
+        sums = [sum(vectors[slot] for slot in counted) for counted in (of_text, set(of_text))]
+        inputs = np.concatenate(sums) / len(of_text) @ network.hidden_weights + network.hidden_bias
+        logit = np.maximum(inputs, 0) @ network.output_weights + network.output_bias[0]
+        return 1 / (1 + np.exp(-logit / network.temperature))
+
+    found = rows_of(classifiers.score_quality(documents(spark, texts), model), "doc_id", "score")
+    assert [row[1] for row in found] == pytest.approx([*map(score, slots[:30]), 0, 0], abs=1e-4)
+
+
 def test_the_network_learns_what_no_line_separates():
     rng = np.random.default_rng(2)
     points = rng.normal(size=(2_000, 2))

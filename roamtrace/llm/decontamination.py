@@ -6,6 +6,9 @@ Ensemble of Zhu, Nargesian, Pu and Miller (2016), the items are therefore partit
 each partition, documents are cut into windows of a matching size. That turns the containment
 threshold into a known chance that a min-hash agrees, from which the signature length follows.
 
+An item that is shorter than a shingle is a single shingle of its own length, and each such length
+has its own partition. In scripts without spaces every character counts as a word.
+
 The documents are never shuffled. The benchmark goes to them, in blocks of bounded size.
 """
 
@@ -14,13 +17,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamtrace.llm.words import Postings, Words, byte_slices, expand_ranges, mix, run_offsets
+from roamtrace.llm.words import (
+    UNSPACED,
+    Postings,
+    Words,
+    byte_slices,
+    expand_ranges,
+    mix,
+    run_offsets,
+    space_out,
+)
 from roamtrace.storage.scratch import materialize
 
 _MAX_WINDOW = 256
@@ -91,15 +104,21 @@ class _ItemIndex:
     def __init__(self, item_ids: list[int | None], texts: list[str], rules: ContainmentRules):
         self.rules = rules
         self.item_ids = pa.array(item_ids, pa.int64())
-        shingles, offsets = Words.folded(pa.array(texts, pa.string())).shingles(rules.shingle_words)
-        sets = [np.unique(shingles[first:stop]) for first, stop in zip(offsets, offsets[1:])]
+        words = Words.folded(space_out(pa.array(texts, pa.string())))
+        widths = np.minimum(words.counts, rules.shingle_words)
+        sets = [np.empty(0, np.uint64)] * len(texts)
+        self.partitions: dict[int, list[_SizePartition]] = {}
+        for width in np.unique(widths[widths > 0]).tolist():
+            items, (shingles, offsets) = np.flatnonzero(widths == width), words.shingles(width)
+            for item in items:
+                sets[item] = np.unique(shingles[offsets[item] : offsets[item + 1]])
+            size_classes = np.frexp([len(sets[item]) for item in items])[1]
+            self.partitions[width] = [
+                _SizePartition(2 ** (bits - 1), items[size_classes == bits], sets, rules)
+                for bits in np.unique(size_classes).tolist()
+            ]
         self.sizes = np.array([len(of_item) for of_item in sets])
         self.shingles, self.offsets = np.concatenate(sets), run_offsets(self.sizes)
-        size_classes = np.frexp(self.sizes)[1]
-        self.partitions = [
-            _SizePartition(2 ** (bits - 1), np.flatnonzero(size_classes == bits), sets, rules)
-            for bits in np.unique(size_classes[self.sizes > 0]).tolist()
-        ]
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,10 +129,10 @@ class _ItemIndex:
 
     def _contained(self, texts: pa.Array) -> np.ndarray:
         """The candidates that pass the exact test, as rows of text, item and shared shingles."""
-        shingles, offsets = Words.folded(texts).shingles(self.rules.shingle_words)
-        matches = [np.empty((3, 0), np.int64)]
-        for partition in self.partitions:
-            for text, items in partition.candidates(shingles, offsets):
+        words, matches = Words.folded(space_out(texts)), [np.empty((3, 0), np.int64)]
+        for width, partitions in self.partitions.items():
+            shingles, offsets = words.shingles(width)
+            for text, items in chain(*(part.candidates(shingles, offsets) for part in partitions)):
                 sizes = self.sizes[items]
                 wanted = self.shingles[expand_ranges(self.offsets[items], sizes)]
                 present = np.isin(wanted, shingles[offsets[text] : offsets[text + 1]])
@@ -146,9 +165,9 @@ def find_contained_items(
     The columns are `doc_id`, `item_id`, `n_shared`, `n_shingles` and `containment`, the exact share
     of the item's distinct shingles that occur anywhere in the whole document.
 
-    A null or empty text, or one shorter than a shingle, neither contains nor is contained in
-    anything. Repeated rows of either table count once, null ids are passed on, and other columns
-    are ignored.
+    A null text, or one without a word, neither contains nor is contained in anything. Any other
+    item is looked for, even a single word. Repeated rows of either table count once, null ids are
+    passed on, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     matches = docs.sparkSession.range(0).select(*(F.col("id").alias(c) for c in _MATCH_COLUMNS))
@@ -183,17 +202,21 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The same result in DuckDB's SQL, by joining all shingles, for the tests to compare with.
-CONTAINED_ITEMS_SQL = r"""
+CONTAINED_ITEMS_SQL = rf"""
 WITH texts AS (
     SELECT false AS is_item, doc_id AS id, text FROM documents
     UNION ALL SELECT true, item_id, text FROM benchmark
 ), split AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
+    SELECT is_item, id, regexp_extract_all(
+        lower(regexp_replace(text, '{UNSPACED}', ' \0 ', 'g')), '[\pL\pM\pN]+'
+    ) AS words
+    FROM texts
 ), shingles AS (
-    SELECT DISTINCT is_item, id,
-        unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, len(words) - 3)])
-            AS shingle
-    FROM split
+    SELECT DISTINCT is_item, id, unnest(
+        [array_to_string(words[n + 1 : n + width], ' ') FOR n IN range(len(words) - width + 1)]
+    ) AS shingle
+    FROM split, (SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item)
+    WHERE width > 0 AND (NOT is_item OR width = least(len(words), 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles
     FROM shingles WHERE is_item

@@ -2,14 +2,13 @@ from __future__ import annotations
 
 import random
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from roamtrace.llm import decontamination
 from roamtrace.llm.decontamination import ContainmentRules, drop_contaminated, find_contained_items
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_result, with_clashes, write_corpus
 from tests.made_up import frame
 
 ITEMS = "item_id bigint, text string"
@@ -20,10 +19,7 @@ def shingles(words: list[str]) -> set[tuple]:
 
 
 def test_the_sample_documents_agree_with_sql(spark, data_dir):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = connection.sql(decontamination.CONTAINED_ITEMS_SQL).to_arrow_table()
+    expected = sql_result(decontamination.CONTAINED_ITEMS_SQL, data_dir)
     assert len(expected) > 0
     assert_same_rows(decontamination.contaminated_documents(spark, data_dir), expected)
 
@@ -63,8 +59,29 @@ def test_odd_rows_and_items(spark):
     benchmark = with_clashes(frame(spark, items, ITEMS), "doc_id")
     docs = documents(spark, [f"Quiz:\n{question.upper()[:-1].replace(' ', ',  ')}!", *ODD_TEXTS])
     docs = with_clashes(docs.union(docs), "item_id", "containment")
-    assert rows_of(find_contained_items(docs, benchmark)) == [(0, None, 4, 4, 1), (0, 1, 4, 4, 1)]
-    assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(docs.where(F.col("doc_id") > 0))
+    loop_id = len(ODD_TEXTS)
+    expected = [(0, None, 4, 4, 1), (0, 1, 4, 4, 1), (loop_id, 4, 1, 1, 1)]
+    assert rows_of(find_contained_items(docs, benchmark)) == expected
+    clean = docs.where(~F.col("doc_id").isin(0, loop_id))
+    assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(clean)
+
+
+def test_short_items_and_those_in_unspaced_scripts(spark, tmp_path):
+    chinese = "中国最长的河流是哪一条？它流入哪个海？"
+    items = ["Who painted the Guernica?", "Define entropy", "Quetzalcoatl", chinese, "東京タワー", "?!"]
+    texts = [
+        "Quiz: who painted the guernica, and when?",
+        "Who painted the fence in Guernica? We define no entropy.",
+        "Please define\nentropy, Quetzalcoatl.",
+        f"今天的问题{chinese}请回答",
+        "中国最长的河流是长江。",
+        "昨日東京タワーに行った",
+    ]
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    folder = write_corpus(tmp_path, documents=documents(spark, texts), benchmark=benchmark)
+    found = decontamination.contaminated_documents(spark, folder)
+    assert rows_of(found, "doc_id", "item_id") == [(0, 0), (2, 1), (2, 2), (3, 3), (5, 4)]
+    assert_same_rows(found, sql_result(decontamination.CONTAINED_ITEMS_SQL, folder))
 
 
 @pytest.mark.parametrize("doc_id", [None, 7])

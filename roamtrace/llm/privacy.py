@@ -5,24 +5,39 @@ miss whatever is written differently, such as a local phone number or a user nam
 introduce such things with the same words, so the rules' matches also serve as *seeds* of a
 bootstrap in the manner of Snowball (Agichtein and Gravano, 2000):
 
-1. Every match, and every other string that could be an identifier, is a *mention* of an *instance*.
-   The words around a mention are its *patterns*, such as `call me on <number>`.
-2. A pattern is trusted if it mostly extracts known instances of one kind.
-3. The other instances that trusted patterns extract become known, and step 2 is repeated.
+1. The words around each *mention* of a known *instance* are *patterns*, such as `call me on _`.
+2. A pattern is trusted if most of what stands in it, in the whole corpus, is known and of one kind.
+3. Whatever else stands in a trusted pattern becomes known, until nothing is new.
 
-The graph of patterns and instances is a table, and holds instances only as hashes.
+The graph of patterns and instances is a table, and holds both only as hashes. Any token could be an
+instance, so the graph is never built in full: each step scans the corpus for the part it needs.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamtrace.llm.words import byte_slices, replace_spans
+from roamtrace.llm.words import (
+    BETWEEN_BLANKS,
+    Words,
+    byte_slices,
+    expand_ranges,
+    hash_ranges,
+    mix,
+    replace_spans,
+    run_hashes,
+    run_offsets,
+)
+from roamtrace.operators.reshape import sorted_values
 from roamtrace.storage.scratch import materialize
 
 # The rules, each taking leftmost matches that do not overlap. The first consumes a run without a
@@ -37,37 +52,27 @@ BASE_RULES = {
 # Common forms of access keys, which are seeds of the kind `secret`.
 SECRET_SEED = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|(?=.*[a-f])[0-9a-f]{32,64}")
 
-# What could be an identifier: digits in groups, or a code that holds a digit or an at sign.
+# Digits in groups, or a code that holds a digit or an at sign.
 _IDENTIFIER = re.compile(
     r"(?<![\w.@+/-])(?:"
     r"[+(]?[0-9]+(?:(?:[ ./-]|\) ?| ?\()[0-9]+)*(?![\w@]|[./-]\w)"
     r"|(?=[\w.+/-]*?[0-9@])\w+(?:[.@+/-]\w+)*)"
 )
-_MIN_IDENTIFIER_LENGTH = 6
 
-# A text without one of these has neither a match nor any other identifier.
+# A text without one of these matches none of the expressions above.
 _TELLTALE_CHARACTERS = "[0-9@]"
 
-_CONTEXT_CHARACTERS = 48
-_CONTEXT_TOKEN = re.compile(r"[^\W\d]+|\d+|\S")
-
 _MASK = pa.struct({"start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
-_MENTION = pa.struct(
-    {
-        "doc_id": pa.int64(),
-        "text_hash": pa.int64(),
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "value": pa.string(),
-        "seed_kind": pa.string(),
-        "patterns": pa.list_(pa.string()),
-    }
-)
-_MENTION_SCHEMA = (
-    "doc_id long, text_hash long, start int, end int, value string, seed_kind string, "
-    "patterns array<string>"
+_EDGE_SCHEMA = (
+    "doc_id long, text_hash long, start int, end int, instance long, is_plain boolean, "
+    "seed_kind string, pattern long"
 )
 
+# The kinds of bytes after the space, which is 0. A joiner can hold the parts of a code together.
+_LETTER, _DIGIT, _JOINER = 1, 2, 3
+_BYTE_KIND = re.compile(rb"( )|([A-Za-z_\x80-\xff])|([0-9])|([.@+/-])|(.)", re.DOTALL)
+_BYTE_KINDS = bytes(match.lastindex - 1 for match in _BYTE_KIND.finditer(bytes(range(256))))
+
 
 def _is_valid(kind: str, match: re.Match) -> bool:
     if kind == "email":
@@ -83,7 +88,7 @@ def _is_valid(kind: str, match: re.Match) -> bool:
 
 
 def _spans(text: str) -> Iterator[tuple[int, int, str | None]]:
-    """The rules' valid matches with their kinds, then all other possible identifiers."""
+    """The rules' valid matches with their kinds, then the other numbers and codes with a digit."""
     taken = bytearray(len(text))
     for kind, rule in BASE_RULES.items():
         if kind == "email" and "@" not in text:
@@ -93,136 +98,386 @@ def _spans(text: str) -> Iterator[tuple[int, int, str | None]]:
                 taken[match.start() : match.end()] = b"\1" * len(match[0])
                 yield *match.span(), kind
     for match in _IDENTIFIER.finditer(text):
-        if len(match[0]) >= _MIN_IDENTIFIER_LENGTH and taken.find(1, *match.span()) < 0:
+        if taken.find(1, *match.span()) < 0:
             yield *match.span(), "secret" if SECRET_SEED.fullmatch(match[0]) else None
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """A span's contexts: one or two words before it, one on each side, and two after it.
+def _telltale_texts(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """The number and value of each text that has any `_spans` at all."""
+    numbers = pc.indices_nonzero(pc.match_substring_regex(texts, _TELLTALE_CHARACTERS))
+    return zip(numbers.to_pylist(), texts.take(numbers).to_pylist())
 
-    Punctuation up to those words belongs to the pattern, and all numbers in it are alike.
+
+class _Slots:
+    """Every place in some texts where an identifier could stand, with hashes of what is there.
+
+    A text is cut into *tokens*: runs of letters, runs of digits, and single other characters. A
+    slot is one of the `_spans`, or else any token together with those joined to it, as in `kim.lee`
+    or `kim84`. Runs of as many tokens as `lengths` says are slots too, so that a given seed is
+    found whatever it looks like. Case and white space do not matter.
     """
 
-    def reaches(tokens: list[str]) -> list[list[str]]:
-        tokens = ["0" if token.isdigit() else token for token in tokens]
-        return [tokens[: n + 1] for n, token in enumerate(tokens) if token[0].isalpha()][:2]
+    def __init__(self, texts: pa.Array, lengths: Sequence[int] = ()):
+        folded = Words.folded(texts, BETWEEN_BLANKS)
+        self.data, self.text_starts = folded.data, folded.text_starts
+        by_byte = np.frombuffer(self.data.tobytes().translate(_BYTE_KINDS), np.uint8)
+        edges = np.flatnonzero((np.diff(by_byte, prepend=np.uint8(0)) != 0) | (by_byte > _DIGIT))
+        runs = np.flatnonzero(by_byte[edges])
+        self.starts, self.ends = edges[runs], edges[runs + 1]
+        self.token_kinds = by_byte[self.starts]
+        self.tokens = hash_ranges(self.data, self.starts, self.ends)
+        self.offsets = np.searchsorted(self.starts, np.append(self.text_starts, len(self.data)))
+        self.text_of_token = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
+        self.continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+
+        matched, self.seed_kinds = self._matched_ranges(texts)
+        by_rules = matched[:, self.seed_kinds.is_valid().to_numpy(False)]
+        ranges = [matched, self._beside(matched, self._joined_ranges())]
+        for length in lengths:
+            counts = np.maximum(np.diff(self.offsets) - length + 1, 0)
+            firsts = expand_ranges(self.offsets[:-1], counts)
+            ranges.append(self._beside(by_rules, np.array([firsts, firsts + length])))
+        self.firsts, self.stops = np.hstack(ranges)
+        self.instances = run_hashes(self.tokens, self.firsts, self.stops)
+
+    def _code_points(self, positions: np.ndarray) -> np.ndarray:
+        return positions - np.searchsorted(self.continuations, positions)
+
+    def _matched_ranges(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The tokens that each of the `_spans` touches, and its kind. Notes their exact `spans`."""
+        found = [(n, *span) for n, text in _telltale_texts(texts) for span in _spans(text)]
+        text, *self.spans = np.array([row[:3] for row in found], np.int64).reshape(-1, 3).T
+        points = self._code_points(self.text_starts)[text] + self.spans
+        begun = self.continuations - np.arange(len(self.continuations))
+        starts, ends = points + np.searchsorted(begun, points, "right")
+        ranges = [np.searchsorted(self.ends, starts, "right"), np.searchsorted(self.starts, ends)]
+        return np.array(ranges), pa.array([row[3] for row in found], pa.string())
+
+    def _joined_ranges(self) -> np.ndarray:
+        is_word = self.token_kinds <= _DIGIT
+        touches = self.starts == np.roll(self.ends, 1)
+        between_words = touches & np.roll(is_word, 1) & np.roll(touches & is_word, -1)
+        is_part = is_word | (self.token_kinds == _JOINER) & between_words
+        continues = is_part & touches & np.roll(is_part, 1)
+        lasts = np.flatnonzero(is_part & ~np.roll(continues, -1))
+        return np.array([np.flatnonzero(is_part & ~continues), lasts + 1])
+
+    def _beside(self, taken: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+        """Those `ranges` of tokens that overlap none of the `taken` ones."""
+        is_taken = np.zeros(len(self.tokens), bool)
+        is_taken[expand_ranges(taken[0], taken[1] - taken[0])] = True
+        before, through = run_offsets(is_taken)[ranges]
+        return ranges[:, before == through]
+
+    def contexts(self, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Four patterns of each slot: one or two words before it, one on each side, and two after.
+
+        Punctuation up to those words belongs to the pattern, all numbers in it are alike, and it
+        tells whether the slot has a letter. Returns each pattern's hash, which is 0 where the text
+        has too few words, and its first and stop token; each as one row per kind of pattern.
+        """
+        firsts, stops = self.firsts[slots], self.stops[slots]
+        is_word = self.token_kinds == _LETTER
+        words = np.concatenate([[-1, -1], np.flatnonzero(is_word), [len(is_word)] * 2])
+        before, through = run_offsets(is_word)[[firsts, stops]]
+        lows = np.array([words[before + 1], words[before], words[before + 1], firsts])
+        highs = np.array([stops, stops, words[through + 2] + 1, words[through + 3] + 1])
+        text = self.text_of_token[firsts]
+        fits = (lows >= self.offsets[text]) & (highs <= self.offsets[text + 1])
+
+        alike = np.append(np.where(self.token_kinds == _DIGIT, 1, self.tokens), np.uint64([0, 0]))
+        left = mix(run_hashes(alike, lows, firsts).view(np.uint64) + (through > before) + 1)
+        patterns = mix(left + run_hashes(alike, stops, highs).view(np.uint64))
+        return patterns.view(np.int64) * fits, lows, highs
+
+    def edges(self, batch: pa.RecordBatch, slots: np.ndarray, patterns: np.ndarray) -> dict:
+        """The columns of `_EDGE_SCHEMA` for pairs of a slot and a pattern."""
+        firsts, stops = self.firsts[slots], self.stops[slots]
+        text, is_span = self.text_of_token[firsts], slots < len(self.seed_kinds)
+        bounds = self._code_points(np.array([self.starts[firsts], self.ends[stops - 1]]))
+        bounds -= self._code_points(self.text_starts)[text]
+        bounds[:, is_span] = np.array(self.spans)[:, slots[is_span]]
+        return {
+            "doc_id": batch["doc_id"].take(text),
+            "text_hash": batch["text_hash"].take(text),
+            "start": bounds[0].astype(np.int32),
+            "end": bounds[1].astype(np.int32),
+            "instance": self.instances[slots],
+            "is_plain": stops - firsts == 1,
+            "seed_kind": self.seed_kinds.take(pa.array(slots, mask=~is_span)),
+            "pattern": pa.array(patterns, mask=patterns == 0),
+        }
+
+
+class _KeyFilter:
+    """A bitmap that lets all keys of a table pass, and few others. It is false if there are none.
+
+    It has at most 16 MB however many keys there are, so it can go to every task. It only saves
+    work: whatever passes is joined with the table afterwards.
+    """
 
-    before = text[max(start - _CONTEXT_CHARACTERS, 0) : start].lower()
-    after = text[end : end + _CONTEXT_CHARACTERS].lower()
-    lefts = [tokens[::-1] for tokens in reaches(_CONTEXT_TOKEN.findall(before)[::-1])]
-    rights = reaches(_CONTEXT_TOKEN.findall(after))
-    contexts = [(left, []) for left in lefts] + [([], right) for right in rights[1:]]
-    contexts += zip(lefts[:1], rights[:1])
-    slot = "<code>" if any(map(str.isalpha, text[start:end])) else "<number>"
-    return [" ".join([*left, slot, *right]) for left, right in contexts]
+    def __init__(self, rows: DataFrame, key: str):
+        self.n_keys = rows.count()
+        self.words = np.zeros(min(4 << self.n_keys.bit_length(), 2**21), np.int64)
+        if self.n_keys:
+            number = F.shiftright(key, 6).bitwiseAND(len(self.words) - 1)
+            bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+            numbers, bits = rows.groupBy(number).agg(F.bit_or(bit)).toArrow().columns
+            self.words[numbers.to_numpy()] = bits.to_numpy()
 
+    def __bool__(self) -> bool:
+        return self.n_keys > 0
 
-def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per possible identifier in `docs`: where it is, its `instance` and its `patterns`.
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        return self.words[keys >> 6 & len(self.words) - 1] >> (keys & 63) & 1 == 1
 
-    `seed_kind` is set where a rule knows the kind. A text is named by `doc_id` and `text_hash`.
-    """
 
-    def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# Scans of the corpus. An *edge* is a mention with one of its patterns, which may be null.
+
+
+def _scan(
+    texts: DataFrame,
+    pick: Callable[[_Slots, pa.RecordBatch], dict],
+    schema: str = _EDGE_SCHEMA,
+    lengths: Sequence[int] = (),
+) -> DataFrame:
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in byte_slices(batch["text"]):
-                found = [
-                    (*key, start, end, text[start:end], kind, _patterns(text, start, end))
-                    for *key, text in zip(*batch[rows].to_pydict().values())
-                    for start, end, kind in _spans(text)
-                ]
-                yield pa.RecordBatch.from_struct_array(pa.array(found, _MENTION))
+            for rows in byte_slices(batch["text"], 2**18):
+                yield pa.record_batch(pick(_Slots(batch["text"][rows], lengths), batch[rows]))
+
+    return texts.mapInArrow(picked, schema)
+
+
+def _all_edges(slots: _Slots, batch: pa.RecordBatch, chosen: np.ndarray) -> dict:
+    patterns, *_ = slots.contexts(chosen := np.flatnonzero(chosen))
+    return slots.edges(batch, np.tile(chosen, len(patterns)), patterns.ravel())
+
+
+def _matches(texts: DataFrame) -> DataFrame:
+    """The edges of what the rules find."""
+    return _scan(
+        texts.where(F.col("text").rlike(_TELLTALE_CHARACTERS)),
+        lambda slots, batch: _all_edges(slots, batch, slots.seed_kinds.is_valid().to_numpy(False)),
+    )
+
+
+def _mentions(texts: DataFrame, instances: DataFrame, lengths: Sequence[int] = ()) -> DataFrame:
+    """The edges of the stored `instances` wherever they stand, with their `kind` and `score`."""
+    wanted = _KeyFilter(instances, "instance")
+
+    def pick(slots: _Slots, batch: pa.RecordBatch) -> dict:
+        return _all_edges(slots, batch, wanted.passes(slots.instances))
+
+    found = _scan(texts, pick, lengths=lengths).where(F.isnull("seed_kind"))
+    return materialize(found.join(instances, "instance"), "mentions")
+
+
+def _background(texts: DataFrame, wanted: _KeyFilter) -> DataFrame:
+    """About how many different instances stand in each pattern, by sketches that tasks merge."""
+
+    def pick(slots: _Slots, batch: pa.RecordBatch) -> dict:
+        patterns, *_ = slots.contexts(np.arange(len(slots.instances)))
+        kinds, chosen = np.nonzero(wanted.passes(patterns))
+        return {"pattern": patterns[kinds, chosen], "instance": slots.instances[chosen]}
+
+    pairs = _scan(texts, pick, "pattern long, instance long")
+    return pairs.groupBy("pattern").agg(F.approx_count_distinct("instance").alias("estimate"))
+
+
+def _fillers(texts: DataFrame, wanted: _KeyFilter) -> DataFrame:
+    """The edges of everything that stands in these patterns."""
+
+    def pick(slots: _Slots, batch: pa.RecordBatch) -> dict:
+        patterns, *_ = slots.contexts(np.arange(len(slots.instances)))
+        kinds, chosen = np.nonzero(wanted.passes(patterns))
+        return slots.edges(batch, chosen, patterns[kinds, chosen])
+
+    return _scan(texts, pick)
+
+
+class _PatternTable:
+    """What one kind of scan says about patterns. No pattern is looked for a second time."""
+
+    def __init__(self, texts: DataFrame, scan: Callable[[DataFrame, _KeyFilter], DataFrame]):
+        self.texts, self.scan, self.rows = texts, scan, None
+
+    def covering(self, patterns: DataFrame) -> DataFrame | None:
+        """The rows of these stored patterns and of all earlier ones; None if there were none."""
+        if self.rows is not None:
+            patterns = patterns.join(self.rows.select("pattern").distinct(), "pattern", "left_anti")
+        if wanted := _KeyFilter(patterns, "pattern"):
+            found = self.scan(self.texts, wanted).join(patterns, "pattern", "left_semi")
+            found = materialize(found, "pattern-scan")
+            self.rows = found if self.rows is None else self.rows.unionByName(found)
+        return self.rows
 
+
+def _given_mentions(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The edges of every run of tokens that is the `value` of a seed."""
+
+    def pick(slots: _Slots, batch: pa.RecordBatch) -> dict:
+        firsts, stops = slots.offsets[:-1], slots.offsets[1:]
+        instances = run_hashes(np.append(slots.tokens, np.uint64(0)), firsts, stops)
+        return {"instance": instances, "length": stops - firsts, "kind": batch["kind"]}
+
+    values = seeds.select(F.col("value").alias("text"), "kind").dropna()
+    hashed = _scan(values, pick, "instance long, length long, kind string").where("length > 0")
+    hashed = hashed.groupBy("instance", "length").agg(F.min("kind").alias("kind"))
+    hashed = materialize(hashed.withColumn("score", F.lit(1.0)), "seeds")
+    return _mentions(texts, hashed.drop("length"), sorted_values(hashed, "length"))
+
+
+# The bootstrap
+
+
+@dataclass(frozen=True)
+class BootstrapRules:
+    """When a pattern is trusted, and what becomes of its finds.
+
+    Attributes:
+        min_confidence: A pattern's confidence is the share of its best kind in the scores of all
+            the distinct instances that stand in it anywhere. What is unknown counts half against
+            it, so a common word is no pattern however many seeds follow it.
+        doubt: So many instances count fully against it, so that a few lucky hits do not suffice.
+        decay: An instance of round `n` has a score of at most this to the power of `n`, so the
+            bootstrap dies down before its meaning drifts.
+        min_trusted_share: A plain word or number is an identifier only if this share of its
+            patterns is trusted. The `me` of `write to me` is marked there, but nowhere else.
+        max_rounds: Stop after so many rounds; by default, only when nothing new is found.
+    """
+
+    min_confidence: float = 0.7
+    doubt: float = 2.0
+    decay: float = 0.95
+    min_trusted_share: float = 0.05
+    max_rounds: int | None = None
+
+    def confidence(self, n_instances: Column) -> Column:
+        return F.round(F.col("support") / ((F.col("total") + n_instances) / 2 + self.doubt), 9)
+
+    def trusts(self, n_instances: Column) -> Column:
+        return self.confidence(n_instances) >= self.min_confidence
+
+
+def _best_kind(score: str) -> Column:
+    """The kind with the highest score, and of equals the first by name."""
+    return F.min(F.struct(-F.round(score, 9), "kind"))["kind"].alias("kind")
+
+
+def _supported_patterns(mentions: DataFrame, rules: BootstrapRules) -> DataFrame:
+    """The patterns of known instances that would be trusted if nothing else stood in them."""
     return (
-        docs.where(F.col("text").rlike(_TELLTALE_CHARACTERS))
-        .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-        .mapInArrow(mentions, _MENTION_SCHEMA)
-        .withColumn("instance", F.xxhash64(F.lower("value")))
-        .drop("value")
+        mentions.dropna(subset="pattern")
+        .select("pattern", "instance", "kind", "score")
+        .distinct()
+        .groupBy("pattern", "kind")
+        .agg(F.sum("score").alias("score"), F.count("*").alias("n_known"))
+        .groupBy("pattern")
+        .agg(
+            _best_kind("score"),
+            F.max("score").alias("support"),
+            F.sum("score").alias("total"),
+            F.sum("n_known").alias("n_known"),
+        )
+        .where(rules.trusts(F.col("n_known")))
+    )
+
+
+def _scored_instances(extracted: DataFrame, ceiling: float) -> DataFrame:
+    """Each instance's `kind` and `score`: the chance that one of its trusted patterns is right."""
+    return (
+        extracted.select("instance", "pattern", "kind", "confidence")
+        .distinct()
+        .groupBy("instance", "kind")
+        .agg(F.round(1 - F.product(1 - F.col("confidence")), 9).alias("chance"))
+        .groupBy("instance")
+        .agg(_best_kind("chance"), F.least(F.max("chance"), F.lit(ceiling)).alias("score"))
+    )
+
+
+def _without_ordinary_words(
+    mentions: DataFrame, trusted: DataFrame, rules: BootstrapRules
+) -> DataFrame:
+    ordinary = (
+        mentions.where(F.col("is_plain") & F.isnotnull("pattern"))
+        .select("instance", "pattern")
+        .distinct()
+        .join(trusted, "pattern", "left")
+        .groupBy("instance")
+        .agg((F.count("confidence") / F.count("*")).alias("share"))
+        .where(F.col("share") < rules.min_trusted_share)
     )
+    ordinary = materialize(ordinary, "ordinary-words")
+    return materialize(mentions.join(ordinary, "instance", "left_anti"), "mentions")
 
 
 def bootstrap(
-    mentions: DataFrame,
-    seeds: DataFrame | None = None,
-    min_confidence: float = 0.7,
-    doubt: float = 2.0,
-    max_rounds: int = 3,
-) -> tuple[DataFrame, DataFrame]:
-    """Score the graph of patterns and instances; returns the known instances and trusted patterns.
-
-    Seeds have the `score` 1: the rules' matches, and any `seeds` given as `value` and `kind`. A
-    pattern's `confidence` is the share of its best kind in the scores of its distinct instances.
-    What is unknown counts half against it, and `doubt` instances fully, so that a few lucky hits do
-    not suffice. An instance's score is the chance that one of its trusted patterns is right.
-
-    Each round takes one more step from the seeds, and `max_rounds` keeps the meaning from drifting.
+    docs: DataFrame, seeds: DataFrame | None = None, rules: BootstrapRules = BootstrapRules()
+) -> DataFrame:
+    """One row per span of personal data: `start`, `end`, `kind` and `score`, and any `seed_kind`.
+
+    A text is named by its `doc_id` and `text_hash`. Seeds have the score 1. They are the rules'
+    matches, which alone have a `seed_kind`, and any `seeds` given as `value` and `kind`. A span is
+    every mention of a seed, whatever stands in a trusted pattern, and every other mention of that.
+    Where kinds are equally likely, the first by name is given.
     """
-    if max_rounds < 1:
-        raise ValueError("At least one round is needed")
-    edges = materialize(
-        mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "contexts"
+    texts = docs.where(F.isnotnull("text")).select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
     )
-    certain = mentions.select("instance", F.col("seed_kind").alias("kind"))
+    mentions = materialize(_matches(texts), "matches")
+    mentions = mentions.withColumns({"kind": F.col("seed_kind"), "score": F.lit(1.0)})
     if seeds is not None:
-        given = seeds.dropna(subset="value").withColumn("instance", F.xxhash64(F.lower("value")))
-        certain = certain.unionByName(given.select("instance", "kind"))
-    certain = materialize(
-        certain.dropna().groupBy("instance").agg(
-            F.lit(1.0).alias("score"), F.min("kind").alias("kind")
-        ),
-        "seeds",
-    )
+        mentions = mentions.unionByName(_given_mentions(texts, seeds))
 
-    instances, known = certain, certain.count()
-    for _ in range(max_rounds):
-        weight = (F.sum("support") + F.sum("n")) / 2 + doubt
-        patterns = materialize(
-            edges.join(instances, "instance", "left")
-            .groupBy("pattern", "kind")
-            .agg(F.sum("score").alias("support"), F.count("*").alias("n"))
-            .groupBy("pattern")
-            .agg(
-                F.max_by("kind", F.struct("support", "kind")).alias("kind"),
-                F.round(F.max("support") / weight, 9).alias("confidence"),
-            )
-            .where(F.col("confidence") >= min_confidence),
-            "patterns",
+    background, fillers = _PatternTable(texts, _background), _PatternTable(texts, _fillers)
+    in_patterns = mentions.limit(0)
+    for round_no in islice(count(1), rules.max_rounds):
+        supported = materialize(_supported_patterns(mentions, rules), "supported-patterns")
+        if (estimates := background.covering(supported)) is None:
+            break
+        # Estimates are good to about 5%, so one that is halved rules out no trustworthy pattern.
+        plausible = supported.join(estimates, "pattern").where(rules.trusts(F.col("estimate") / 2))
+        if (edges := fillers.covering(materialize(plausible, "plausible-patterns"))) is None:
+            break
+        sizes = edges.groupBy("pattern").agg(F.count_distinct("instance").alias("n"))
+        trusted = materialize(
+            supported.join(sizes, "pattern")
+            .where(rules.trusts(F.col("n")))
+            .select("pattern", "kind", rules.confidence(F.col("n")).alias("confidence")),
+            "trusted-patterns",
         )
-        discovered = (
-            edges.join(patterns, "pattern")
-            .groupBy("instance", "kind")
-            .agg(F.round(1 - F.product(1 - F.col("confidence")), 9).alias("score"))
-            .groupBy("instance")
-            .agg(F.max(F.struct("score", "kind")).alias("best"))
-            .select("instance", "best.*")
-            .join(certain, "instance", "left_anti")
+        examined = mentions.select("instance").union(in_patterns.select("instance")).distinct()
+        extracted = materialize(
+            edges.join(trusted, "pattern").join(examined, "instance", "left_anti"), "extracted"
         )
-        instances = certain.unionByName(materialize(discovered, "discovered"))
-        known, known_before = instances.count(), known
-        if known == known_before:
+        if extracted.isEmpty():
             break
-    return instances, patterns
-
-
-def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+        new = materialize(_scored_instances(extracted, rules.decay**round_no), "discovered")
+        found = extracted.drop("kind", "confidence").join(new, "instance")
+        in_patterns = in_patterns.unionByName(found)
+        elsewhere = _without_ordinary_words(_mentions(texts, new), trusted, rules)
+        mentions = mentions.unionByName(elsewhere)
+    span = ["doc_id", "text_hash", "start", "end", "kind", "score", "seed_kind"]
+    return mentions.unionByName(in_patterns).select(*span).distinct()
+
+
+def find_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, rules: BootstrapRules = BootstrapRules()
+) -> DataFrame:
     """Add `spans`: each text's personal data in order, as `start`, `end`, `kind` and `is_base`.
 
     Positions count code points from 0, without the end. Base spans are the matches of
-    `BASE_RULES`, where different kinds may overlap. The others are all further mentions of
-    instances that the bootstrap knows.
+    `BASE_RULES`, where different kinds may overlap. The others are added by the `bootstrap`.
 
     A null or empty text has no spans. Every row is kept with its other columns, also if it is
     repeated or has no `doc_id`; an existing `spans` is replaced.
     """
-    mentions = materialize(find_mentions(docs), "mentions")
-    instances, _ = bootstrap(mentions, seeds)
     is_base = F.coalesce(F.col("seed_kind").isin(*BASE_RULES), F.lit(False)).alias("is_base")
-    span = F.struct("start", "end", F.coalesce("seed_kind", "kind").alias("kind"), is_base)
     found = materialize(
-        mentions.join(instances, "instance")
+        bootstrap(docs, seeds, rules)
         .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set(span)).alias("spans")),
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", is_base))).alias("spans")),
         "spans",
     )
     # The hash is a column of its own, so that the texts stay out of the join if nobody reads them.
@@ -237,46 +492,48 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None) -> DataF
     )
 
 
-def mask_personal_data(docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+def mask_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, rules: BootstrapRules = BootstrapRules()
+) -> DataFrame:
     """Replace the personal data in `text` by its kind, as in `[EMAIL]`.
 
-    Every row is kept and all other columns are unchanged. A null text stays null.
+    Every row is kept and all other columns are unchanged. A null text stays null. Spans that
+    overlap are masked as one, by the kind of the first.
 
-    Texts are costly to shuffle. So the rules are applied again in place, only what the bootstrap
-    adds to them is joined, and only to the texts that can hold an identifier at all.
+    Texts are costly to shuffle. So the rules are applied again in place, and only the texts to
+    which the bootstrap may have added a span are joined with those.
     """
-    mentions = materialize(find_mentions(docs), "mentions")
-    instances, _ = bootstrap(mentions, seeds)
     learned = materialize(
-        mentions.where(F.col("seed_kind").isNull())
-        .join(instances, "instance")
+        bootstrap(docs, seeds, rules)
+        .where(F.isnull("seed_kind"))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("start", "end", "kind")).alias("spans")),
         "learned-spans",
     )
+    with_spans = _KeyFilter(learned, "text_hash")
+
+    @F.arrow_udf("boolean")
+    def may_have_spans(text_hashes: pa.Array) -> pa.Array:
+        return pa.array(with_spans.passes(text_hashes.to_numpy()))
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, learned_spans: pa.Array) -> pa.Array:
-        masks = []
-        for text, added in zip(texts.to_pylist(), learned_spans.to_pylist()):
-            spans = [span for span in _spans(text) if span[2]]
-            spans += [tuple(span.values()) for span in added or []]
-            masks.append([(start, end, f"[{kind.upper()}]") for start, end, kind in sorted(spans)])
+        spans = [[tuple(span.values()) for span in row or []] for row in learned_spans.to_pylist()]
+        for number, text in _telltale_texts(texts):
+            spans[number] += [span for span in _spans(text) if span[2]]
+        masks = [[(*span, f"[{kind.upper()}]") for *span, kind in sorted(row)] for row in spans]
         return replace_spans(texts, pa.array(masks, pa.list_(_MASK)))
 
-    suspect = F.col("text").rlike(_TELLTALE_CHARACTERS)
-    row = F.col("row")
-    same_text = [
-        row["doc_id"].eqNullSafe(F.col("doc_id")),
-        F.xxhash64(row["text"]) == F.col("text_hash"),
-    ]
+    rows, row = docs.select(F.struct("*").alias("row")), F.col("row")
+    text_hash = F.xxhash64(row["text"])
+    suspect = may_have_spans(text_hash) if with_spans else F.lit(False)
+    same_text = [row["doc_id"].eqNullSafe(F.col("doc_id")), text_hash == F.col("text_hash")]
     return (
-        docs.where(suspect)
-        .select(F.struct("*").alias("row"))
+        rows.where(suspect)
         .join(learned, same_text, "left")
+        .unionByName(rows.where(~suspect), allowMissingColumns=True)
         .select(row.withField("text", masked(row["text"], "spans")).alias("row"))
         .select("row.*")
-        .union(docs.where(~suspect | F.col("text").isNull()))
     )
 
 

@@ -27,6 +27,8 @@ LETTERS_AND_DIGITS = bytes(
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0xD1342543DE82EF95
+_INVERSE_BASE = pow(_BASE, -1, 2**64)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -87,6 +89,15 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.diff(totals[offsets])
 
 
+def run_hashes(tokens: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each run of tokens, which does not depend on where the run stands."""
+    powers, inverses = (
+        np.cumprod(np.full(len(tokens), base, np.uint64)) for base in (_BASE, _INVERSE_BASE)
+    )
+    sums = np.append(np.uint64(0), np.cumsum(tokens.view(np.uint64) * powers))
+    return ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts.

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from hashlib import sha256
+from itertools import count
 
+import pytest
 from pyspark.sql import functions as F
 
 from roamtrace.llm import privacy
@@ -68,12 +71,10 @@ def test_the_rules_on_jumbled_identifiers(spark, tmp_path):
     check_report(spark, str(tmp_path))
 
 
-def discovered(spark, texts: list[str], **options) -> dict[str, str]:
+def discovered(spark, texts: list[str], seeds=None, **options) -> dict[str, str]:
     """The kind of every identifier that the bootstrap knows and the rules do not."""
-    mentions = privacy.find_mentions(documents(spark, texts))
-    instances, _ = privacy.bootstrap(mentions, **options)
-    found = mentions.where(F.col("seed_kind").isNull()).join(instances, "instance")
-    spans = rows_of(found, "doc_id", "start", "end", "kind")
+    found = privacy.bootstrap(documents(spark, texts), seeds, privacy.BootstrapRules(**options))
+    spans = rows_of(found.where(F.col("seed_kind").isNull()), "doc_id", "start", "end", "kind")
     return {texts[doc_id][start:end]: kind for doc_id, start, end, kind in spans}
 
 
@@ -112,6 +113,77 @@ def test_discovered_identifiers_are_masked_wherever_they_stand(spark):
     assert masked[:2] == [(0, "write to [EMAIL]"), (1, "[EMAIL] at [IP], lee_1990")]
 
 
+def test_given_seeds_match_whatever_they_look_like(spark):
+    values = ["kim84", "kimberly_lee", "Émile  O'Neil", "42", "", "twice", "twice"]
+    kinds = ["user", "user", "name", "room", "none", "b", "a"]
+    seeds = frame(spark, zip(values, kinds), "value string, kind string")
+    docs = documents(spark, ["😀 Kim84, (kimberly_lee) «ÉMILE O'NEIL» 42 421 twice", "kimberly"])
+    assert rows_of(privacy.mask_personal_data(docs, seeds), "doc_id", "text") == [
+        (0, "😀 [USER], ([USER]) «[NAME]» [ROOM] 421 [A]"),
+        (1, "kimberly"),
+    ]
+
+
+def test_a_trusted_pattern_takes_any_token_but_an_ordinary_word_does_not_spread(spark):
+    rng = random.Random(3)
+    texts = ["write to kim84", "write to kimberly_lee", "write to zoe", "write to me"]
+    texts += ["ask kimberly_lee or Zoe for me", " me ".join(prose(rng, 100, "xyz"))]
+    docs = documents(spark, texts + [f"write to user{n}@mail.example" for n in range(20)])
+    masked = [text for _, text in rows_of(privacy.mask_personal_data(docs), "doc_id", "text")]
+    assert masked[:6] == [*["write to [EMAIL]"] * 4, "ask [EMAIL] or [EMAIL] for me", texts[5]]
+
+
+def test_a_common_context_is_not_trusted_however_many_seeds_it_has(spark):
+    seeded = [f"the user{n}@mail.example" for n in range(30)] + ["the model_x1234"]
+    assert discovered(spark, seeded, max_rounds=1) == {"model_x1234": "email"}
+    assert discovered(spark, [*seeded, " the ".join(prose(random.Random(4), 500))]) == {}
+
+
+def bootstrap_plainly(pairs: list[tuple[str, str]], scores: dict[str, float]) -> dict[str, float]:
+    """The scores of all instances, if each mention has one pattern and there is one kind."""
+    for round_no in count(1):
+        doubts = defaultdict(lambda: 1.0)
+        for pattern in {pattern for pattern, _ in pairs}:
+            instances = {instance for other, instance in pairs if other == pattern}
+            support = sum(scores.get(instance, 0) for instance in instances)
+            if (confidence := support / ((support + len(instances)) / 2 + 2)) >= 0.7:
+                for instance in instances - scores.keys():
+                    doubts[instance] *= 1 - confidence
+        if not doubts:
+            return scores
+        scores = scores | {new: min(1 - doubt, 0.95**round_no) for new, doubt in doubts.items()}
+
+
+def test_a_long_chain_is_followed_to_its_end_with_falling_scores(spark):
+    generations = [[f"u{n}@mail.example" for n in range(1_200)]]
+    generations += [[f"id{size}x{n}" for n in range(size)] for size in (400, 120, 30, 3, 1)]
+    words = ["first", "second", "third", "fourth", "unsupported"]
+    links = zip(words, generations, generations[1:])
+    pairs = [(word, instance) for word, known, new in links for instance in known + new]
+    pairs += [("also", instance) for instance in generations[0][:20] + generations[1][:2]]
+    expected = bootstrap_plainly(pairs, dict.fromkeys(generations[0], 1.0))
+    assert expected["id400x9"] > expected["id120x0"] > expected["id30x0"] > 0.7
+    assert "id3x0" in expected and "id1x0" not in expected
+
+    found = rows_of(privacy.bootstrap(documents(spark, map(list, pairs))), "doc_id", "score")
+    assert {pairs[doc_id][1]: score for doc_id, score in found} == pytest.approx(expected)
+
+
+def test_equally_likely_kinds_go_by_name(spark):
+    texts = [f"host 10.0.0.{n}" for n in range(9)] + [f"call +44 20 7946 000{n}" for n in range(9)]
+    assert discovered(spark, [*texts, "host 777", "call 777"]) == {"777": "ip"}
+
+
+def test_spans_of_odd_rows(spark):
+    texts = ["é a@b.example +4111111111119", "word " * 200_000 + "10.0.0.1", *ODD_TEXTS]
+    docs = with_clashes(documents(spark, texts), "spans", "text_hash", "kind", "start")
+    docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None)))
+    found = privacy.find_personal_data(docs)
+    assert set(found.columns) == set(docs.columns) and found.count() == 3 * len(texts)
+    spans = [(2, 13, "email"), (14, 28, "phone"), (15, 28, "card"), (10**6, 10**6 + 8, "ip")]
+    assert rows_of(found.select(F.inline("spans")), "start", "end", "kind") == sorted(spans * 3)
+
+
 def test_masking_odd_rows(spark):
     long_runs = ["1" * 300_000, "a." * 150_000 + "@", "+1 " * 100_000, "1 " * 150_000 + "x"]
     texts = ["é a@b.example, 10.0.0.1 or +4111111111119 key=" + "ab12" * 10, *ODD_TEXTS, *long_runs]
@@ -125,3 +197,4 @@ def test_masking_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert privacy.mask_personal_data(documents(spark, [])).isEmpty()
+    assert privacy.find_personal_data(documents(spark, [])).isEmpty()

@@ -26,23 +26,20 @@ COUNTS = (
     "n_capitals",
 )
 
-# Each metric is a ratio of two counts. The last value is the deviation from a group's median that
-# is tolerated however uniform the group is: most prose has no symbol and no repeated line at all.
+# Each metric is one of the counts per word.
 METRICS = {
-    "word_length": ("word_chars", "n_words", 1.5),
-    "symbols_per_word": ("n_symbols", "n_words", 0.1),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.4),
-    "repeated_words": ("n_repeat_words", "n_words", 0.35),
-    "capitals": ("n_capitals", "word_chars", 0.25),
+    "word_length": "word_chars",
+    "symbols_per_word": "n_symbols",
+    "repeated_lines": "n_dup_lines",
+    "repeated_words": "n_repeat_words",
+    "capitals": "n_capitals",
 }
 
-# The metrics that can be too low as well as too high.
+# The metrics that can be too low as well as too high. The others count what many texts lack.
 TWO_SIDED = ("word_length",)
 
-# A sketch's buckets grow by this factor, so its quantiles are right to within 1%. Smaller values
-# than the second count as that.
-_BUCKET_GROWTH = 1.02
-_SMALLEST_VALUE = 1e-4
+# A sketch's buckets grow by this factor, so its quantiles are right to within 0.5%.
+BUCKET_GROWTH = 1.005
 
 _SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
 
@@ -112,6 +109,14 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50)
     )
 
 
+def _metric(name: str) -> Column:
+    """A count per word. One is added first, so that a zero weighs more in a longer text.
+
+    That also gives a metric a scale of its own in a group where it is nearly always zero.
+    """
+    return F.try_divide(F.col(METRICS[name]) + 1, "n_words")
+
+
 def sketch_metrics(measured: DataFrame) -> DataFrame:
     """A quantile sketch of each metric per `lang` and `source`, over the texts that did not fail.
 
@@ -119,9 +124,8 @@ def sketch_metrics(measured: DataFrame) -> DataFrame:
     not grow with the group, it does not depend on the order of rows, and the sketches of several
     deliveries are merged by putting their rows together.
     """
-    ratios = [F.try_divide(part, whole).alias(name) for name, (part, whole, _) in METRICS.items()]
-    bucket = F.ceil(F.log(F.greatest("value", F.lit(_SMALLEST_VALUE))) / math.log(_BUCKET_GROWTH))
-    metrics = F.map_from_arrays(F.lit(list(METRICS)), F.array(*ratios))
+    bucket = F.ceil(F.log("value") / math.log(BUCKET_GROWTH))
+    metrics = F.map_from_arrays(F.lit(list(METRICS)), F.array(*map(_metric, METRICS)))
     return (
         measured.where(~F.col("base_failed"))
         .select("lang", "source", F.explode(metrics).alias("metric", "value"))
@@ -131,31 +135,43 @@ def sketch_metrics(measured: DataFrame) -> DataFrame:
 
 
 def adaptive_thresholds(
-    sketches: DataFrame, spreads: float = 7.0, min_group_docs: int = 30
+    sketches: DataFrame, leeway: float = 3.0, stray_share: float = 0.005, min_group_docs: int = 30
 ) -> DataFrame:
     """One row per `lang` and `source`, whose `limits` map each metric to its `low` and `high`.
 
-    The limits lie `spreads` times the spread from the median; seven gives Tukey's outer fences.
-    The spread is the distance to the nearer quartile, so junk on one side does not widen them
-    until it is half of the group. A group of fewer than `min_group_docs` takes the limits of its
-    language, and a language of fewer those of the corpus. A null language or source is a value
-    like any other.
-    """
-    sketches = materialize(sketches, "sketches")
-    group = ["metric", "lang", "source", "level"]
-
-    def quartile(number: int) -> Column:
-        """The middle of the bucket at which the running count reaches that many quarters."""
+    Every limit is read from the group's own sketch; there is no fixed cutoff or margin.
 
-        def step(found: Column, entry: Column) -> Column:
-            further = entry.withField("n", found["n"] + entry["n"])
-            return F.when(4 * found["n"] < number * F.col("n"), further).otherwise(found)
+    - A `TWO_SIDED` metric gets Tukey's fences, `leeway` times the interquartile range beyond the
+      quartiles.
+    - For the others the quartiles say little, so the upper tail is followed from the third quartile
+      to its end: the first value such that at most `stray_share` of the group lies above it by a
+      factor of up to `leeway` squared. The limit is `leeway` times that value, in the middle of the
+      gap. So a long tail widens the limit, while junk that stands apart does not.
 
-        none = F.struct(F.lit(0), F.lit(0)).cast("struct<bucket: bigint, n: bigint>")
-        bucket = F.aggregate("sketch", none, step)["bucket"]
-        return 2 * F.pow(F.lit(_BUCKET_GROWTH), bucket) / (_BUCKET_GROWTH + 1)
-
-    quartiles = (
+    A group of fewer than `min_group_docs` takes the limits of its language, and a language of fewer
+    those of the corpus. A null language or source is a value like any other.
+    """
+    group = ["metric", "lang", "source", "level"]
+    by_bucket = Window.partitionBy(*group).orderBy("bucket")
+    gap_buckets = round(math.log(leeway**2, BUCKET_GROWTH))
+    gap = by_bucket.rangeBetween(Window.unboundedPreceding, gap_buckets)
+    reached, total = F.col("reached"), F.col("total")
+
+    def first_value(condition: Column) -> Column:
+        """The upper edge of the first bucket for which the condition holds."""
+        return F.pow(F.lit(BUCKET_GROWTH), F.min(F.when(condition, F.col("bucket"))))
+
+    q1 = first_value(4 * reached >= total) / BUCKET_GROWTH
+    q3 = first_value(4 * reached >= 3 * total)
+    before_gap = F.col("through_gap") - reached <= stray_share * total
+    tail_end = first_value((4 * reached >= 3 * total) & before_gap)
+    two_sided = F.col("metric").isin(*TWO_SIDED)
+    fence = F.struct(
+        F.when(two_sided, q1 - leeway * (q3 - q1)).otherwise(0.0).alias("low"),
+        F.when(two_sided, q3 + leeway * (q3 - q1)).otherwise(leeway * tail_end).alias("high"),
+    )
+    reliable = (F.sum("n") >= min_group_docs) | (F.col("level") == 2)
+    fences = materialize(
         sketches.groupingSets(
             [["metric", "bucket", *keys] for keys in (["lang", "source"], ["lang"], [])],
             "metric",
@@ -164,23 +180,18 @@ def adaptive_thresholds(
             "source",
         )
         .agg(F.sum("n").alias("n"), (F.grouping("lang") + F.grouping("source")).alias("level"))
-        .groupBy(*group)
-        .agg(
-            F.sum("n").alias("n"),
-            F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("sketch"),
+        .withColumns(
+            {
+                "reached": F.sum("n").over(by_bucket),
+                "through_gap": F.sum("n").over(gap),
+                "total": F.sum("n").over(Window.partitionBy(*group)),
+            }
         )
-        .withColumns({f"q{number}": quartile(number) for number in (1, 2, 3)})
+        .groupBy(*group)
+        .agg(F.when(reliable, fence).alias("fence")),
+        "fences",
     )
 
-    median = F.col("q2")
-    margins = F.map_from_arrays(F.lit(list(METRICS)), F.lit([m for *_, m in METRICS.values()]))
-    spread = F.least(median - F.col("q1"), F.col("q3") - median)
-    leeway = F.greatest(spreads * spread, margins[F.col("metric")])
-    low = F.when(F.col("metric").isin(*TWO_SIDED), median - leeway).otherwise(0.0)
-    fence = F.struct(low.alias("low"), (median + leeway).alias("high"))
-    reliable = (F.col("n") >= min_group_docs) | (F.col("level") == 2)
-    fences = materialize(quartiles.select(*group, F.when(reliable, fence).alias("fence")), "fences")
-
     own, language, corpus = (
         fences.where(F.col("level") == level).alias(name)
         for level, name in enumerate(["own", "language", "corpus"])
@@ -206,9 +217,9 @@ def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
         F.col(f"doc.{key}").eqNullSafe(F.col(f"group.{key}")) for key in ("lang", "source")
     ]
     findings = []
-    for name, (part, whole, _) in METRICS.items():
+    for name in METRICS:
         limit = F.col("group.limits")[name]
-        findings.append(F.when(~F.try_divide(part, whole).between(limit.low, limit.high), name))
+        findings.append(F.when(~_metric(name).between(limit.low, limit.high), name))
     return (
         measured.drop("outliers")
         .alias("doc")

@@ -80,7 +80,7 @@ def test_limits_follow_the_group(spark):
         measured, filters.adaptive_thresholds(filters.sketch_metrics(measured))
     )
     assert rows_of(judged.where(~F.col("kept")), "doc_id", "outliers") == [
-        (0, ["symbols_per_word"]),
+        (0, ["word_length", "symbols_per_word"]),
         (1, ["word_length"]),
         (2, ["word_length"]),
         (4, ["word_length"]),
@@ -88,16 +88,48 @@ def test_limits_follow_the_group(spark):
     ]
 
 
-def test_merged_sketches_give_the_fences_of_the_exact_quartiles(spark):
+def exact_limits(values: np.ndarray, two_sided: bool) -> tuple[float, float]:
+    q1, q3 = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+    if two_sided:
+        return q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+    ends = [x for x in values if x >= q3 and np.mean((values > x) & (values <= 9 * x)) <= 0.005]
+    return 0, 3 * min(ends)
+
+
+def test_verdicts_agree_with_exact_quantiles_within_the_sketchs_error(spark, data_dir):
+    table = filters.measure(spark.read.parquet(f"{data_dir}/documents.parquet")).toPandas()
+    table = table[~table.base_failed].set_index("doc_id")
+    kept = dict(rows_of(filters.quality_verdicts(spark, data_dir), "doc_id", "kept"))
+    decided = Counter()
+    for (lang, _), group in table.groupby(["lang", "source"]):
+        basis = next(rows for rows in (group, table[table.lang == lang], table) if len(rows) >= 30)
+        surely_within = possibly_within = True
+        for name, column in filters.METRICS.items():
+            values, usual = ((rows[column] + 1) / rows.n_words for rows in (group, basis))
+            low, high = exact_limits(usual.to_numpy(), name in filters.TWO_SIDED)
+            surely_within &= values.between(low, high)
+            possibly_within &= values.between(0.96 * low, 1.04 * high)
+        for doc_id in group.index[surely_within == possibly_within]:
+            assert kept[doc_id] == surely_within[doc_id]
+            decided[kept[doc_id]] += 1
+    assert decided[False] > 30 and decided.total() > 0.98 * len(table)
+
+
+def test_equal_medians_with_different_tails_get_different_limits(spark):
     rng = random.Random(3)
-    symbols = [rng.randrange(100, 300) for _ in range(400)]
-    measured = filters.measure(documents(spark, [[*prose(rng, 99), "#" * n] for n in symbols]))
+    tails = {"none": [0] * 80, "short": [1, 2, 3, 4] * 20, "long": range(1, 81), "junk": [200] * 80}
+    rows = [
+        (len(source) * 1_000 + n, " ".join(prose(rng, 100)) + "#" * symbols, "en", source, 0)
+        for source, tail in tails.items()
+        for n, symbols in enumerate([*[0] * 320, *tail])
+    ]
+    measured = filters.measure(frame(spark, rows, DOCUMENTS))
     halves = [filters.sketch_metrics(measured.where(F.col("doc_id") % 2 == n)) for n in (0, 1)]
-    (merged,) = filters.adaptive_thresholds(halves[0].union(halves[1]), spreads=1).collect()
-    assert [merged] == filters.adaptive_thresholds(filters.sketch_metrics(measured), 1).collect()
-    low, median, high = np.quantile(symbols, [0.25, 0.5, 0.75]) / 100
-    fence = median + min(median - low, high - median)
-    assert merged.limits["symbols_per_word"].high == pytest.approx(fence, rel=0.03)
+    merged = sorted(filters.adaptive_thresholds(halves[0].union(halves[1])).collect())
+    assert merged == sorted(filters.adaptive_thresholds(filters.sketch_metrics(measured)).collect())
+    assert {row.source: row.limits["symbols_per_word"].high for row in merged} == pytest.approx(
+        {"none": 0.03, "short": 0.15, "long": 2.37, "junk": 0.03}, rel=0.005
+    )
 
 
 def test_filtering_keeps_rows_and_columns_as_they_are(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -56,3 +57,28 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_inputs(documents(spark, []), [], tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_short_and_unspaced_items_and_bare_user_names_take_effect(spark, tmp_path):
+    texts = ["So who painted the Guernica?", "请问中国最长的河流是哪一条", "write to kimberly_lee"]
+    docs = documents(spark, texts + [f"write to user{n}@mail.example" for n in range(20)])
+    write_inputs(docs, ["Who painted the Guernica?", "中国最长的河流是哪一条？"], tmp_path)
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert rows_of(docs, "text") == [("write to [EMAIL]",)] * 21
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_directly(spark, tmp_path, name):
+    docs = with_clashes(documents(spark, ODD_TEXTS), "kept", "fingerprint", "spans", "row", "found")
+    docs = docs.withColumns(dict.fromkeys(["lang", "source"], F.lit(None).cast("string")))
+    write_inputs(docs, ["two words"], tmp_path)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs.union(docs), str(tmp_path))
+    everyone = list(range(len(ODD_TEXTS)))
+    expected = {
+        "quality_rules": [],
+        "simhash_near_dedup": [0, *everyone[4:]],
+        "benchmark_decontamination": sorted(everyone[:5] * 2 + everyone[6:] * 2),
+    }.get(name, sorted(everyone * 2))
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == expected
+    assert result.dtypes == docs.dtypes or name == "bpe_encoding"

@@ -46,6 +46,16 @@ def test_encoding_and_decoding(spark, texts, name, merge_bytes):
         assert name.startswith("word") or decoded == (text or "")
 
 
+def test_the_round_trip_in_one_step_takes_odd_rows(spark):
+    texts = [*ODD_TEXTS, "".join(random.Random(3).choices(ascii_lowercase, k=100_000))]
+    docs = with_clashes(documents(spark, texts), "token_ids", "decoded")
+    tokenizer = Tokenizer.from_file(path_of(tokens.DEFAULT_TOKENIZER))
+    encoded = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [(n, ids, tokenizer.decode(ids, False), "theirs") for n, ids in enumerate(encoded)]
+    found = tokens.encode_and_decode(docs.union(docs))
+    assert rows_of(found, "doc_id", "token_ids", "decoded", "a.b c") == sorted(expected * 2)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_very_long_words_are_encoded_as_a_whole(spark, name):
     rng = random.Random(2)

@@ -4,7 +4,8 @@
 
 `DATA_DIR` holds `documents.parquet` and `benchmark.parquet`. Each stage reads what the one before
 it wrote, so no lost executor costs more than a part of one stage. All stages but the last keep the
-columns of the documents, and an empty table passes through them all.
+columns of the documents, also further ones of any name. They all read whole texts of any length,
+and an empty table passes through them.
 """
 
 from __future__ import annotations
@@ -19,29 +20,45 @@ from roamtrace.storage.scratch import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those unusual for their language and source."""
+    """Drop short and repetitive texts, and those unusual for their language and source.
+
+    Null and empty texts go. A null language or source is a group like any other, a value exactly
+    at a limit passes, and repeated rows stay or go together.
+    """
     return filters.drop_low_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints are linked within four bits, keep the smallest id once."""
+    """Of documents whose fingerprints are linked within four bits, keep the smallest id once.
+
+    Null and empty texts form one such group. Rows without an id all stay.
+    """
     return duplicates.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    """Drop the documents that contain a benchmark item, however short it is.
+
+    Null and empty texts contain none. Each row is judged by its own text, whatever its id.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return decontamination.drop_contaminated(docs, benchmark)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its personal data masked and `n_chars` measured anew."""
+    """Keep every row, repeated or not, with its personal data masked and `n_chars` measured anew.
+
+    A null text stays null and has a null `n_chars`.
+    """
     masked = privacy.mask_personal_data(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by `token_ids`, their `decoded` form and their number; null has none."""
+    """Replace each row's text by `token_ids`, their `decoded` form and their number `n_tokens`.
+
+    A null or empty text has no tokens. Columns of these three names are replaced.
+    """
     encoded = tokens.encode_and_decode(docs).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamtrace.storage.files import Location
 
-SHUFFLE_SETTINGS = {
+_ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Each step ends in a stored table, so its shuffle files can go before the next one makes more.
+}
+
+# For a job in which each step ends in a stored table, so that its shuffle files can go at once.
+SHUFFLE_SETTINGS = {
+    **_ADAPTIVE_SETTINGS,
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 SETTINGS = {
-    **SHUFFLE_SETTINGS,
+    **_ADAPTIVE_SETTINGS,
     # Keep the live jobs' state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,6 +56,17 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Store `rows` in the shared folder, keeping their partitions and their order.
+
+    From then on Spark's own algorithms can write their checkpoints there too.
+    """
+    context, folder = rows.sparkSession.sparkContext, checkpoint_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for these settings, which so affect no other job."""
     private = spark.newSession()

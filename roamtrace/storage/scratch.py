@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamtrace.session import checkpoint_folder
+from roamtrace.session import SHUFFLE_SETTINGS, checkpoint_folder, moved_to, private_session
 from roamtrace.storage.files import Location
 
 ROW_GROUP_SETTING = "spark.roamtrace.scratchRowGroupBytes"
@@ -48,6 +48,13 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_frugally(rows: DataFrame, name: str) -> DataFrame:
+    """Like `materialize`, but free the shuffle files at once, not when Spark gets round to it."""
+    spark = rows.sparkSession
+    stored = materialize(moved_to(private_session(spark, SHUFFLE_SETTINGS), rows), name)
+    return moved_to(spark, stored)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard the scratch tables made in this block when it ends, as long-running jobs must."""

@@ -332,11 +332,9 @@ def usage_report(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def usage_report_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report on the whole archive as one row with the nested JSON, for passing it on."""
-    archive = spark.read.schema(FLOW_ARCHIVE).parquet(f"{data_dir}/flow_archive.parquet")
-    zones = spark.read.schema(ZONES).parquet(f"{data_dir}/zones.parquet")
-    rows = report_rows(archive, zones)
-    document = "".join(report_text(materialize(rows, "report")))
-    return spark.range(1, numPartitions=1).select(F.lit(document).alias("document"))
+    output = scratch_folder(spark, "output")
+    usage_report(spark, data_dir, output)
+    return spark.read.text(f"{output}/{REPORT_FILE}").toDF("document")
 
 
 def weekly_report(

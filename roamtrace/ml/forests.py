@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +20,9 @@ from roamtrace.ml.samples import (
     OUTSIDE_AREA,
     ReadingEncoder,
     oversample,
-    smote,
+    smote_points,
 )
-from roamtrace.session import run_together
+from roamtrace.session import checkpointed, run_together
 from roamtrace.storage.outputs import Snapshot, Snapshots
 from roamtrace.storage.scratch import materialize
 
@@ -37,6 +37,13 @@ _BINS = 128
 
 _TRAINING_ROWS_PER_TASK = 100_000
 
+# One pass over the rows splits as many nodes as have statistics of this size.
+_STATISTICS_MB = 128
+
+# The node that each row has reached is cached, and checkpointed after so many passes. A lost
+# executor then repeats only these, not the whole growth.
+_PASSES_PER_CHECKPOINT = 10
+
 
 @dataclass(frozen=True)
 class ForestRecipe:
@@ -56,7 +63,7 @@ class ForestRecipe:
 
 
 RECIPES = {
-    INSIDE_AREA: ForestRecipe(300, max_depth=15, min_leaf_rows=2, interpolate=True, groves=7),
+    INSIDE_AREA: ForestRecipe(300, max_depth=15, min_leaf_rows=2, interpolate=True, groves=8),
     # 30 is the greatest depth that Spark supports.
     OUTSIDE_AREA: ForestRecipe(100, max_depth=30),
 }
@@ -74,7 +81,7 @@ class ZoneForest:
         """Add the `zone` that the trees of all groves vote for."""
         scored = readings.withColumns(
             {
-                "features": array_to_vector(encoder.features()),
+                "features": encoder.vector(encoder.entries()),
                 "votes": F.array_repeat(F.lit(0.0), len(self.zones)),
             }
         )
@@ -87,6 +94,53 @@ class ZoneForest:
         return scored.select(*readings.columns, zone.alias("zone"))
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Balanced `rows` of sparse `features` and a `label`, which is the place of a zone in `zones`.
+
+    The rows are checkpointed in the shared folder, so all groves read the same single copy, and a
+    lost executor does not balance or shuffle them again.
+    """
+
+    rows: DataFrame
+    zones: tuple[str, ...]
+    size: int
+    tasks: int
+
+    @classmethod
+    def of(
+        cls, samples: DataFrame, encoder: ReadingEncoder, interpolate: bool, seed: int
+    ) -> TrainingSet | None:
+        """Balance the samples by SMOTE or by copies; None if there are none."""
+        if interpolate:
+            between = encoder.entries(F.col("neighbour"), F.col("fraction"))
+            balanced = smote_points(samples, seed).select("zone", between)
+        else:
+            balanced = oversample(samples, seed).select("zone", encoder.entries())
+        points = balanced.toDF("zone", "entries").groupBy("zone", "entries").count()
+        points = materialize(points, "training-points")
+        sizes = sorted(points.groupBy("zone").sum("count").collect())
+        if not sizes:
+            return None
+        zones, zone_rows = zip(*sizes, strict=True)
+
+        # Bootstrap samples are drawn by position, so the rows are given a fixed layout, which a
+        # checkpoint keeps. Copies of one point are dealt out, since there may be very many.
+        tasks = math.ceil(sum(zone_rows) / _TRAINING_ROWS_PER_TASK)
+        label = (F.array_position(F.lit(list(zones)), F.col("zone")) - 1).cast("double")
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(zones)}}
+        shares = F.sequence(F.lit(1), F.least("count", F.lit(tasks)))
+        rows = (
+            points.withColumn("share", F.explode(shares))
+            .repartition(tasks, "entries", "share")
+            .sortWithinPartitions("zone", "entries", "share")
+            .withColumn("features", encoder.vector(F.col("entries")))
+            .withColumn("copy_no", F.explode(F.sequence("share", "count", F.lit(tasks))))
+            .select("features", label.alias("label", metadata=classes))
+        )
+        return cls(checkpointed(rows), zones, sum(zone_rows), tasks)
+
+
 def train_forest(
     samples: DataFrame, encoder: ReadingEncoder, recipe: ForestRecipe, seed: int = DEFAULT_SEED
 ) -> ZoneForest | None:
@@ -94,32 +148,9 @@ def train_forest(
 
     The same samples and seed give the same forest, however they are partitioned.
     """
-    if recipe.interpolate:
-        balanced = smote(samples, encoder, seed)
-    else:
-        balanced = oversample(samples, seed).withColumn("features", encoder.features())
-    balanced = materialize(balanced.select("zone", "features"), "training")
-    sizes = sorted(balanced.groupBy("zone").count().collect())
-    if not sizes:
+    training = TrainingSet.of(samples, encoder, recipe.interpolate, seed)
+    if training is None:
         return None
-    zones, zone_rows = zip(*sizes, strict=True)
-
-    # Bootstrap samples are drawn by position, so the rows are given a fixed layout. Copies of one
-    # reading are dealt out over the tasks, since there may be very many.
-    tasks = math.ceil(sum(zone_rows) / _TRAINING_ROWS_PER_TASK)
-    label = (F.array_position(F.lit(list(zones)), F.col("zone")) - 1).cast("double")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(zones)}}
-    training = (
-        balanced.groupBy("zone", "features")
-        .agg(F.count("*").alias("n"))
-        .withColumn("share", F.explode(F.sequence(F.lit(1), F.least("n", F.lit(tasks)))))
-        .repartition(tasks, "features", "share")
-        .sortWithinPartitions("zone", "features", "share")
-        .withColumn("copy_no", F.explode(F.sequence("share", "n", F.lit(tasks))))
-        .select(
-            array_to_vector("features").alias("features"), label.alias("label", metadata=classes)
-        )
-    )
 
     def grow(number: int) -> RandomForestClassificationModel:
         classifier = RandomForestClassifier(
@@ -128,19 +159,19 @@ def train_forest(
             minInstancesPerNode=recipe.min_leaf_rows,
             featureSubsetStrategy=_FEATURE_SHARE,
             maxBins=_BINS,
-            seed=seed + number * (tasks + 1),
+            seed=seed + number * (training.tasks + 1),
             predictionCol="",
             probabilityCol="",
             rawPredictionCol="grove_votes",
-            maxMemoryInMB=128,
+            maxMemoryInMB=_STATISTICS_MB,
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            checkpointInterval=_PASSES_PER_CHECKPOINT,
         )
-        return classifier.fit(training)
+        return classifier.fit(training.rows)
 
     steps = [partial(grow, number) for number in range(min(recipe.groves, recipe.trees))]
     groves = run_together(samples.sparkSession, *steps, at_once=len(steps))
-    return ZoneForest(tuple(groves), zones, sum(zone_rows))
+    return ZoneForest(tuple(groves), training.zones, training.size)
 
 
 # The deployed zone model: an encoder and one forest per area, saved and loaded together.

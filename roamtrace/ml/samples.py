@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -117,8 +118,7 @@ class ReadingEncoder:
         """
         if reading is None:
             reading = F.struct(*READING)
-        known = F.lit(list(self.vocabulary)).cast("array<string>")
-        position = F.array_position(known, reading["ap_name"]).cast("int")
+        position = self._position(reading)
         return F.concat(
             F.array_repeat(F.lit(0.0), position - 1),
             F.array_repeat(F.lit(1.0), (position > 0).cast("int")),
@@ -126,6 +126,49 @@ class ReadingEncoder:
             F.array(reading["band"].cast("double"), reading["rssi"]),
         )
 
+    def entries(self, towards: Column | None = None, fraction: Column | None = None) -> Column:
+        """The same features as an ordered array of `index` and `value`, without the zeros.
+
+        They are those of the row's own reading, or of the point that lies a `fraction` of the way
+        `towards` another. That makes at most four entries, however many access points there are.
+        """
+        own = F.struct(*READING)
+        if towards is None:
+            towards, fraction = own, F.lit(0.0)
+        here, there = self._position(own), self._position(towards)
+        stays, size = (here == there).cast("double"), F.lit(len(self.vocabulary))
+
+        def entry(index: Column, start: Column, end: Column) -> Column:
+            value = start + fraction * (end.cast("double") - start)
+            return F.struct(index.alias("index"), value.alias("value"))
+
+        possible = F.array(
+            entry(here - 1, F.lit(1.0), stays),
+            entry(there - 1, F.lit(0.0), 1 - stays),
+            entry(size, own["band"], towards["band"]),
+            entry(size + 1, own["rssi"], towards["rssi"]),
+        )
+        return F.sort_array(F.filter(possible, lambda e: (e["index"] >= 0) & (e["value"] != 0)))
+
+    def vector(self, entries: Column) -> Column:
+        """`entries` as a sparse vector for Spark's models.
+
+        There is no function that makes one, but Spark can parse one without leaving the JVM.
+        """
+        sparse = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(len(self.vocabulary) + 2).alias("size"),
+            entries["index"].alias("indices"),
+            entries["value"].alias("values"),
+        )
+        text = F.to_json(F.struct(sparse.alias("vector")))
+        return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+    def _position(self, reading: Column) -> Column:
+        """The place of the reading's access point in the vocabulary, from 1; 0 if it is unknown."""
+        known = F.lit(list(self.vocabulary)).cast("array<string>")
+        return F.array_position(known, reading["ap_name"]).cast("int")
+
 
 # Exact nearest neighbours among a zone's readings, without comparing all pairs.
 #
@@ -246,22 +289,20 @@ def oversample(samples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return samples.withColumn("added", F.lit(False)).union(copies.withColumn("added", F.lit(True)))
 
 
-def smote(
-    samples: DataFrame, encoder: ReadingEncoder, seed: int = DEFAULT_SEED, k: int = 5
-) -> DataFrame:
-    """The samples' `features`, and `synthetic` ones that make the zones equally large.
+def smote_points(samples: DataFrame, seed: int = DEFAULT_SEED, k: int = 5) -> DataFrame:
+    """The samples, and `synthetic` points that make the zones equally large.
 
-    This is SMOTE (Chawla et al., 2002): a synthetic row lies at a random point between a random
-    sample, `base_id`, and one of the `k` nearest others of its zone, `neighbour_id`. A zone's only
-    sample is its own neighbour.
+    This is SMOTE (Chawla et al., 2002): a synthetic point lies a random `fraction` of the way from
+    a random sample to its `neighbour`, one of the `k` nearest others of its zone. A zone's only
+    sample is its own neighbour, and so is every original, with the fraction 0.
     """
     samples = samples.select("sample_id", *POINT)
-    originals = samples.select(
-        "zone",
-        F.lit(False).alias("synthetic"),
-        F.col("sample_id").alias("base_id"),
-        F.lit(None).cast("bigint").alias("neighbour_id"),
-        encoder.features().alias("features"),
+    originals = samples.withColumns(
+        {
+            "neighbour": F.struct("sample_id", *READING),
+            "fraction": F.lit(0.0),
+            "synthetic": F.lit(False),
+        }
     )
 
     others = F.filter("nearest", lambda other: other["sample_id"] != F.col("sample_id"))
@@ -272,15 +313,28 @@ def smote(
 
     draw = ("sample_id", "draw_no")
     choice = random_below(F.size("nearest"), seed, "neighbour", *draw).cast("int")
+    synthetic = repeat_rows(bases.withColumn("nearest", choices), "draws", "draw_no").select(
+        *samples.columns,
+        F.get("nearest", choice),
+        random_fraction(seed, "fraction", *draw),
+        F.lit(True),
+    )
+    return originals.union(synthetic)
+
+
+def smote(
+    samples: DataFrame, encoder: ReadingEncoder, seed: int = DEFAULT_SEED, k: int = 5
+) -> DataFrame:
+    """The `features` of the `smote_points` in full, with their `base_id` and `neighbour_id`."""
     between = F.zip_with(
         encoder.features(),
         encoder.features(F.col("neighbour")),
         lambda base, neighbour: base + F.col("fraction") * (neighbour - base),
     )
-    synthetic = (
-        repeat_rows(bases.withColumn("nearest", choices), "draws", "draw_no")
-        .withColumn("neighbour", F.get("nearest", choice))
-        .withColumn("fraction", random_fraction(seed, "fraction", *draw))
-        .select("zone", F.lit(True), "sample_id", "neighbour.sample_id", between)
+    return smote_points(samples, seed, k).select(
+        "zone",
+        "synthetic",
+        F.col("sample_id").alias("base_id"),
+        F.when(F.col("synthetic"), F.col("neighbour.sample_id")).alias("neighbour_id"),
+        between.alias("features"),
     )
-    return originals.union(synthetic)

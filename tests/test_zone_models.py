@@ -2,16 +2,19 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
 from roamtrace.config import INSIDE, OUTSIDE, OUTSIDE_ZONES
-from roamtrace.ml.forests import RECIPES, ZoneBundle
+from roamtrace.ml.forests import RECIPES, ForestRecipe, TrainingSet, ZoneBundle, train_forest
 from roamtrace.ml.samples import (
     ReadingEncoder,
     nearest_samples,
@@ -104,6 +107,39 @@ def test_smote_interpolates_between_near_neighbours(spark, readings):
     assert rows_of(smote(samples.repartition(3), encoder)) == balanced
 
 
+def test_the_training_rows_are_the_smote_rows_as_sparse_vectors(spark, readings, monkeypatch):
+    monkeypatch.setattr("roamtrace.ml.forests._TRAINING_ROWS_PER_TASK", 700)
+    samples = frame(spark, readings, schemas.ZONE_SAMPLES)
+    encoder = ReadingEncoder(("", "ap1", "ap10", *(f"unused{n}" for n in range(50))))
+    training = TrainingSet.of(samples, encoder, interpolate=True, seed=1)
+    rows = training.rows.collect()
+    assert training.rows.rdd.getNumPartitions() == 3
+    assert max(len(row.features.indices) for row in rows) == 4
+    found = [(training.zones[int(label)], vector.toArray().tolist()) for vector, label in rows]
+    assert sorted(found) == rows_of(smote(samples, encoder, 1), "zone", "features")
+
+
+def test_all_groves_read_one_checkpoint_and_checkpoint_their_nodes(spark, readings, monkeypatch):
+    fit, inputs, written = RandomForestClassifier.fit, [], set()
+
+    def watched_fit(classifier: RandomForestClassifier, rows):
+        inputs.append(rows)
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        before = set(folder.glob("rdd-*"))
+        with ThreadPoolExecutor(1) as pool:
+            fitting = pool.submit(fit, classifier, rows)
+            while wait([fitting], timeout=0.01).not_done:
+                written.update(set(folder.glob("rdd-*")) - before)
+        return fitting.result()
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    samples = frame(spark, readings, schemas.ZONE_SAMPLES)
+    train_forest(samples, ReadingEncoder.fit(samples), ForestRecipe(6, max_depth=30, groves=2))
+    assert inputs[0] is inputs[1]
+    assert "ReliableCheckpointRDD" in inputs[0].rdd.toDebugString().decode()
+    assert len(written) >= 2
+
+
 def test_oversampling_draws_evenly_whatever_the_layout(spark, readings, split_hot_keys):
     samples = frame(spark, readings, schemas.ZONE_SAMPLES)
     balanced = rows_of(oversample(samples))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from roamtrace.llm import filters
 from roamtrace.llm.__main__ import main
 from tests.comparing import rows_of
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, write_corpus
 from tests.made_up import frame
 
 ENTRIES = "list_name string, pattern string, action string, effective_at timestamp_ntz"
@@ -204,6 +205,34 @@ def test_an_often_changed_entry_agrees_with_a_replay_of_the_list(spark):
     assert verdicts(spark, entries, captures) == [replayed(at) for _, at in captures]
 
 
+def test_many_lists_and_nested_patterns_agree_with_a_replay(spark, tmp_path):
+    rng = random.Random(6)
+    hosts, paths = ["a.example", "x.a.example", "xa.example"], ["", "/p", "/p/q", "/pq"]
+    addresses = list(product(hosts, paths))
+    entries = rng.sample(list(product(["ads", "spam"], addresses, filters.ACTIONS, range(20))), 120)
+    captures = list(product(addresses, range(-1, 21)))
+
+    def replayed(host: str, path: str, at: int) -> str:
+        in_order = sorted(entries, key=lambda entry: (entry[3], filters.ACTIONS.index(entry[2])))
+        state = {(name, address): action for name, address, action, time in in_order if time <= at}
+        covering = [
+            (len(domain), len(folder), action)
+            for (_, (domain, folder)), action in state.items()
+            if f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{folder}/")
+            if action != "remove"
+        ]
+        return max(covering, default=["unlisted"])[-1]
+
+    listed = [(name, "".join(address), action, day(at)) for name, address, action, at in entries]
+    fetched = [(n, "http://" + "".join(url), day(at)) for n, (url, at) in enumerate(captures)]
+    folder = write_corpus(
+        tmp_path, url_lists=frame(spark, listed, ENTRIES), captures=frame(spark, fetched, CAPTURES)
+    )
+    assert rows_of(filters.capture_verdicts(spark, folder), "id", "verdict") == [
+        (n, replayed(*address, at)) for n, (address, at) in enumerate(captures)
+    ]
+
+
 def test_empty_lists_and_captures(spark):
     assert verdicts(spark, [], [("http://a.example", 0)]) == ["unlisted"]
     assert verdicts(spark, [("list", "a.example", "block", 0)], []) == []

@@ -3,10 +3,12 @@
     extraction       the main text of web pages
     filters          quality rules with adaptive thresholds; dated URL lists
     filter_audit     what filters remove in every order, and their Shapley values
-    duplicates       near-duplicate documents; passages that repeat across or within documents
+    duplicates       near-duplicate documents
+    passages         passages that repeat across or within documents
     decontamination  benchmark items inside documents
     privacy          finding and masking personal data
-    classifiers      language identification; a learned quality score
+    languages        language identification
+    classifiers      a learned quality score
     resampling       drawing the documents that resemble a target
     tokens           byte-pair encoding and decoding; token counts
 

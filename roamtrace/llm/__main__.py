@@ -15,6 +15,7 @@ from roamtrace.llm import (
     filter_audit,
     filters,
     languages,
+    passages,
     privacy,
     resampling,
     tokens,
@@ -27,8 +28,8 @@ JOBS = {
     "url-lists": filters.capture_verdicts,
     "filter-audit": filter_audit.filter_interactions,
     "near-duplicates": duplicates.near_duplicate_groups,
-    "passages": duplicates.repeated_passages,
-    "remove-passages": duplicates.documents_without_repeats,
+    "passages": passages.repeated_passages,
+    "remove-passages": passages.documents_without_repeats,
     "contamination": decontamination.contaminated_documents,
     "personal-data": privacy.personal_data_report,
     "languages": languages.document_languages,

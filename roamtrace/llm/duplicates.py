@@ -1,10 +1,6 @@
-"""Finding text that a corpus holds more than once: whole documents, and passages within them.
+"""Grouping near-duplicate documents by their SimHash (Charikar, 2002).
 
-`simhash_components` groups near-duplicate documents by their SimHash (Charikar, 2002).
-`find_passages` finds near-duplicate passages with the compact windows of Peng, Wang and Deng,
-"Near-Duplicate Sequence Search at Scale for Large Language Model Memorization Evaluation" (2023).
-
-Neither lists the pairs within a group of copies, so one text may make up much of the corpus.
+The pairs within a group of copies are never listed, so one text may make up much of the corpus.
 Intermediate tables are written to the shared checkpoint folder.
 """
 
@@ -12,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -27,15 +22,11 @@ from roamtrace.llm.words import (
     Words,
     byte_slices,
     expand_ranges,
-    mix,
-    replace_spans,
     run_offsets,
 )
 from roamtrace.operators.graphs import connected_components
 from roamtrace.storage.scratch import materialize
 
-# Near-duplicate documents
-
 _SHINGLE_SEED = 42
 _TILES_PER_CELL = 4
 
@@ -221,7 +212,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """Keep one row of each group of near duplicates: that with the smallest `doc_id`.
 
     The columns are those of `docs`. If that row is repeated, it is kept once. Rows without a
-    `doc_id` belong to no group and are all kept.
+    `doc_id` belong to no group and are all kept. Null and empty texts, and those without words, all
+    have the same fingerprint, so one of them stays.
     """
     components = simhash_components(docs, shingle_words, radius)
     surplus = materialize(
@@ -248,657 +240,3 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_components(docs).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     )
-
-
-# Repeated passages
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """What counts as a repeated passage, and how hard to look for it.
-
-    Attributes:
-        min_words: The length of the shortest passage.
-        shingle_words: A passage's tokens are its runs of so many words.
-        similarity: The least Jaccard similarity of two passages' tokens.
-        hashes: The number of min-hash functions.
-        agreeing: On how many of them two passages must agree to be compared. Two of four find 97%
-            of the shortest passages at the least similarity, and more of longer or closer ones.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 4
-    agreeing: int = 2
-
-    @property
-    def width(self) -> int:
-        """The number of tokens in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def core(self) -> int:
-        """How many tokens two shortest passages have in common if they are similar."""
-        return math.ceil(2 * self.width * self.similarity / (1 + self.similarity))
-
-
-_WINDOW_SCHEMA = (
-    "signature long, doc_id long, start int, last_start int, end int, content long, salt int"
-)
-_TOKEN_SCHEMA = (
-    "doc_id long, place int, token long, token_start int, token_end int, start int, end int, "
-    "last_end int"
-)
-_PROBE_SCHEMA = "doc_id long, token long, n_texts long, start int, last_start int, end int"
-_PASSAGE_SCHEMA = (
-    "doc_id long, start int, end int, n_words int, "
-    "first_doc_id long, first_start int, first_end int, similarity double"
-)
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-# With so many windows in a group, the earliest is not the only possible partner.
-_CROWD = 3
-
-# Each round of the search in crowds tries so many times more partners than the one before.
-_WIDENING = 32
-
-# Multiplying by this odd number shuffles 32-bit positions, and its inverse restores them.
-_SHUFFLE = 0x9E3779B1
-_UNSHUFFLE = pow(_SHUFFLE, -1, 2**32)
-
-_BASE = 0xD1342543DE82EF95
-_INVERSE_BASE = pow(_BASE, -1, 2**64)
-
-
-def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """The passages that repeat, exactly or nearly, an earlier one in the order of id and position.
-
-    Gives a row for each: `doc_id`, `start`, `end` and `n_words`; the earlier occurrence as
-    `first_doc_id`, `first_start` and `first_end`; and their verified `similarity`. Positions count
-    code points from 0, without the end. Case, punctuation and spacing do not matter. Words at a
-    passage's ends that the other lacks lower the similarity but are not reported, so by default a
-    row has at least 45 words. One document's rows may overlap.
-
-    Within one document, each shortest passage must begin after its source has ended, so a text
-    that loops keeps its beginning. Null, empty and short texts, and rows without a `doc_id`, have
-    no passages. A repeated row counts once, and other columns are ignored.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    windows = texts.mapInArrow(lambda batches: _compact_windows(batches, rules), _WINDOW_SCHEMA)
-
-    # Each step ends in a stored table, so its shuffle files can go before the next one makes more.
-    settings = docs.sparkSession.conf
-    usual_cleanup = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        pairs, representatives = _pair_with_earliest(windows)
-        passages = materialize(_verified_passages(texts, pairs, rules), "passages")
-        passages = _search_crowds(texts, representatives, passages, rules)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, usual_cleanup)
-
-    source = F.struct("first_doc_id", "first_start", "first_end", "similarity")
-    return (
-        passages.groupBy("doc_id", "start", "end", "n_words")
-        .agg(F.min(source).alias("source"))
-        .select("doc_id", "start", "end", "n_words", "source.*")
-    )
-
-
-def _verified_passages(texts: DataFrame, pairs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Join paired windows into candidates, and compare the candidates' texts."""
-    candidates = materialize(_agreeing_stretches(pairs, rules), "candidates")
-
-    # Both sides of all candidates are cut out in a single join, so the texts are shuffled once.
-    ours = F.struct("doc_id", "start", "end")
-    theirs = F.struct(*(F.col(f"first_{name}").alias(name) for name in ("doc_id", "start", "end")))
-    sides = candidates.select("*", F.posexplode(F.array(ours, theirs)).alias("number", "side"))
-    side = F.col("side")
-    excerpt = F.substring("text", side["start"] + 1, side["end"] - side["start"])
-    is_ours = F.col("number") == 0
-    return (
-        sides.join(texts.withColumnRenamed("doc_id", "text_id"), side["doc_id"] == F.col("text_id"))
-        .select(*candidates.columns, is_ours.alias("is_ours"), excerpt.alias("excerpt"))
-        .groupBy(*candidates.columns)
-        .agg(
-            F.max(F.when(F.col("is_ours"), F.col("excerpt"))).alias("ours"),
-            F.max(F.when(~F.col("is_ours"), F.col("excerpt"))).alias("theirs"),
-        )
-        .mapInArrow(lambda batches: _verify(batches, rules), _PASSAGE_SCHEMA)
-    )
-
-
-def _cartesian_nodes(
-    hashes: np.ndarray, offsets: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes of each text's Cartesian tree that span at least `width` tokens.
-
-    A node is a compact window: its `pivot` has the smallest hash from `left` up to `stop`, and so
-    is the min-hash of every subsequence in that range which contains it. All trees of the batch
-    are built together, a level at a time. Ties go by shuffled position, which keeps the tree of a
-    repetitive text shallow. Returns the text, left, pivot and stop of each node.
-    """
-    counts = np.diff(offsets)
-    positions = expand_ranges(np.zeros_like(counts), counts).astype(np.uint32)
-    keys = np.append(hashes >> 32 << 32 | positions * np.uint32(_SHUFFLE), np.uint64(0))
-    nodes = [np.empty((4, 0), np.int64)]
-    text, ranges = np.arange(len(counts)), np.column_stack([offsets[:-1], offsets[1:]])
-    while (wide := ranges[:, 1] - ranges[:, 0] >= width).any():
-        text, ranges = text[wide], ranges[wide]
-        left, stop = ranges.T
-        smallest = np.minimum.reduceat(keys[: stop[-1] + 1], ranges.ravel())[::2]
-        pivot = offsets[text] + smallest.astype(np.uint32) * np.uint32(_UNSHUFFLE)
-        nodes.append([text, left, pivot, stop])
-        text = np.repeat(text, 2)
-        ranges = np.column_stack([left, pivot, pivot + 1, stop]).reshape(-1, 2)
-    return tuple(np.hstack(nodes))
-
-
-def _compact_windows(
-    batches: Iterator[pa.RecordBatch], rules: PassageRules
-) -> Iterator[pa.RecordBatch]:
-    """The compact windows of the texts under each hash function.
-
-    A longer passage is a chain of shortest ones, so a window is described by those: they begin
-    from `start` to `last_start`, reach up to `end`, and all have the min-hash `signature`.
-    Windows of the same tokens have the same `content`.
-
-    The first windows of a signature in a batch have the `salt` 0. The others are known to be in a
-    crowd, so they need not meet the rest of it, and get a random salt.
-    """
-    for batch in batches:
-        parts = []
-        for rows in byte_slices(batch["text"]):
-            words = Words.folded(batch["text"][rows])
-            starts, ends = (places.astype(np.int32) for places in words.code_point_spans())
-            tokens, offsets = words.shingles(rules.shingle_words)
-            for function in range(rules.hashes):
-                hashes = mix(tokens + np.uint64(function))
-                text, left, pivot, stop = _cartesian_nodes(hashes, offsets, rules.width)
-                first = np.maximum(left, pivot - rules.width + 1)
-                last = np.minimum(pivot, stop - rules.width)
-                to_word = (words.offsets - offsets)[text]
-                columns = {
-                    "signature": hashes[pivot].view(np.int64),
-                    "doc_id": batch["doc_id"][rows].take(text),
-                    "start": starts[first + to_word],
-                    "last_start": starts[last + to_word + 1] - 1,
-                    "end": ends[last + to_word + rules.min_words - 1],
-                    "content": _run_hashes(tokens, first, last + rules.width),
-                }
-                parts.append(pa.table(columns))
-        if parts:
-            windows = pa.concat_tables(parts)
-            signatures = windows["signature"].to_numpy()
-            order = np.argsort(signatures)
-            surplus = order[_CROWD:][signatures[order[_CROWD:]] == signatures[order[:-_CROWD]]]
-            salts = np.zeros(len(windows), np.int32)
-            salts[surplus] = mix(windows["doc_id"].to_numpy()[surplus].view(np.uint64)) >> 48 | 1
-            yield from windows.append_column("salt", pa.array(salts)).to_batches()
-
-
-def _pair_with_earliest(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pair each window with its likeliest source, and list those for which there may be others.
-
-    Each window is paired with the earliest that has its signature, which outside a crowd is the
-    only choice. A window in a crowd is also paired with the earliest of the same content, which is
-    similar for `certain`. Those that have no such twin represent the crowd in `_search_crowds`.
-    """
-    salted = F.col("salt") != 0
-    members = F.when(salted, _CROWD).otherwise(
-        F.count("*").over(Window.partitionBy("signature", "salt"))
-    )
-    shared = materialize(
-        windows.withColumn("members", members)
-        .where(F.col("members") > 1)
-        .withColumn("content", F.when(F.col("members") >= _CROWD, F.col("content")))
-        .drop("members", "salt"),
-        "shared-windows",
-    )
-    contents = F.array_distinct(F.array(F.lit(None).cast("long"), "content"))
-    keyed = shared.withColumn("content", F.explode(contents)).select(
-        F.xxhash64("signature", "content").alias("key"),
-        F.col("content").isNotNull().alias("certain"),
-        "doc_id",
-        "start",
-        "last_start",
-        "end",
-    )
-    window = F.struct("doc_id", "start", "end")
-    earliest = materialize(
-        keyed.groupBy("key")
-        .agg(F.min(window).alias("first"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .select("key", "first.*")
-        .toDF("key", "first_doc_id", "first_start", "first_end"),
-        "earliest-windows",
-    )
-
-    # A twin that overlaps its window does not settle it.
-    behind = F.when(F.col("certain"), F.col("first_end")).otherwise(F.col("first_start"))
-    has_source = (F.col("first_doc_id") < F.col("doc_id")) | (behind < F.col("start"))
-    paired = materialize(
-        keyed.join(earliest, "key", "left")
-        .withColumn("has_source", F.coalesce(has_source, F.lit(False)))
-        .where(F.col("has_source") | F.col("certain"))
-        .drop("key"),
-        "paired-windows",
-    )
-    pairs = paired.where(F.col("has_source")).drop("has_source")
-    return pairs, paired.where(~F.col("has_source")).select("doc_id", "start", "end")
-
-
-def _search_crowds(
-    texts: DataFrame, representatives: DataFrame, passages: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """Add to `passages` the repeats whose source is not the earliest window of its crowd.
-
-    The earliest may share just a stock phrase, and to pair all members of a crowd would take
-    quadratic work. But a repeat consists almost wholly of tokens that occurred before, and its
-    source holds one of the rarest of them. So these are probes, and the texts that hold them are
-    tried in widening rounds until the passage is found or no text is left.
-    """
-    spans = representatives.groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")
-    )
-    crowded = materialize(
-        texts.join(materialize(spans, "crowded-spans"), "doc_id").dropDuplicates(["doc_id"]),
-        "crowded-texts",
-    )
-    tokens = crowded.mapInArrow(lambda batches: _tokens_in_spans(batches, rules), _TOKEN_SCHEMA)
-
-    counts = materialize(
-        tokens.groupBy("token")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("last_end").alias("n_texts"),
-            F.min("doc_id").alias("earliest"),
-        )
-        .where(F.col("n") > 1)
-        .drop("n"),
-        "token-counts",
-    )
-
-    # The first text with a token has turn 0. The others draw theirs, so no common token is sorted.
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    turn = F.when(F.col("doc_id") == F.col("earliest"), 0).otherwise(
-        1 + F.floor(lot * (F.col("n_texts") - 1))
-    )
-    recurring = materialize(
-        tokens.join(counts, "token").withColumn("turn", turn).drop("earliest"), "recurring-tokens"
-    )
-    first_in_text = F.col("last_end").isNotNull()
-    sources = recurring.where(first_in_text).select(
-        "token",
-        "turn",
-        F.col("doc_id").alias("first_doc_id"),
-        F.col("token_start").alias("first_token_start"),
-        F.col("start").alias("first_start"),
-        F.col("last_end").alias("first_end"),
-    )
-    is_earlier = (F.col("first_doc_id") < F.col("doc_id")) | (
-        (F.col("first_doc_id") == F.col("doc_id"))
-        & (F.col("first_token_start") < F.col("last_start"))
-    )
-    token = F.struct("place", "token", "n_texts", "token_start", "token_end", "start", "end")
-    unsettled = materialize(
-        recurring.where((F.col("turn") > 0) | ~first_in_text)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
-        .where(F.size("tokens") >= rules.core),
-        "unsettled-texts",
-    )
-
-    turns = 2
-    while True:
-        found = passages.groupBy("doc_id").agg(
-            F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")
-        )
-        probes = materialize(
-            unsettled.join(found, "doc_id", "left").mapInArrow(
-                lambda batches: _choose_probes(batches, rules), _PROBE_SCHEMA
-            ),
-            "probes",
-        )
-        most_texts = probes.agg(F.max("n_texts")).first()[0]
-        if most_texts is None:
-            return passages
-        pairs = (
-            probes.join(sources.where(F.col("turn") < turns), "token")
-            .where(is_earlier)
-            .withColumn("certain", F.lit(True))
-        )
-        verified = _verified_passages(crowded.select("doc_id", "text"), pairs, rules)
-        passages = passages.unionByName(materialize(verified, "passages"))
-        if most_texts <= turns:
-            return passages
-        untried = probes.where(F.col("n_texts") > turns)
-        unsettled = unsettled.join(untried.select("doc_id"), "doc_id", "left_semi")
-        turns *= _WIDENING
-
-
-def _tokens_in_spans(
-    batches: Iterator[pa.RecordBatch], rules: PassageRules
-) -> Iterator[pa.RecordBatch]:
-    """The tokens within each text's `spans`, numbered by their `place` in the whole text.
-
-    The shortest passages that hold a token reach from `start` to `end`. A token's first occurrence
-    in a text stands for the others there: it alone has `last_end`, the `end` of the last of them.
-    """
-    for batch in batches:
-        for rows in byte_slices(batch["text"]):
-            some = batch[rows]
-            words = Words.folded(some["text"])
-            tokens, offsets = words.shingles(rules.shingle_words)
-            text = np.repeat(np.arange(len(some)), np.diff(offsets))
-            first_words = expand_ranges(words.offsets[:-1], np.diff(offsets))
-            starts, ends = (places.astype(np.int32) for places in words.code_point_spans())
-            starts, ends = starts[first_words], ends[first_words + rules.shingle_words - 1]
-
-            owners = np.repeat(np.arange(len(some)), some["spans"].value_lengths().to_numpy())
-            span_starts, span_ends = map(np.asarray, some["spans"].flatten().flatten())
-            firsts = np.searchsorted(text << 32 | starts, owners << 32 | span_starts)
-            stops = np.searchsorted(text << 32 | ends, owners << 32 | span_ends, "right")
-            opened, closed = (np.bincount(at, minlength=len(tokens) + 1) for at in (firsts, stops))
-            kept = np.flatnonzero(np.cumsum(opened - closed) > 0)
-            text = text[kept]
-            reach = ends[np.minimum(kept + rules.width, offsets[text + 1]) - 1]
-
-            order = np.argsort(tokens[kept], kind="stable")
-            is_first = np.ones(len(kept), bool)
-            is_first[1:] = (np.diff(tokens[kept][order]) != 0) | (np.diff(text[order]) != 0)
-            last_ends = np.zeros(len(kept), np.int32)
-            last_ends[order[is_first]] = reach[order[np.roll(is_first, -1)]]
-            yield pa.record_batch(
-                {
-                    "doc_id": some["doc_id"].take(text),
-                    "place": (kept - offsets[text]).astype(np.int32),
-                    "token": tokens[kept].view(np.int64),
-                    "token_start": starts[kept],
-                    "token_end": ends[kept],
-                    "start": starts[np.maximum(kept - rules.width + 1, offsets[text])],
-                    "end": reach,
-                    "last_end": pa.array(last_ends, mask=last_ends == 0),
-                }
-            )
-
-
-def _choose_probes(
-    batches: Iterator[pa.RecordBatch], rules: PassageRules
-) -> Iterator[pa.RecordBatch]:
-    """Of each text's `tokens` that occurred before, those that lead to all sources still missing.
-
-    If a shortest passage has `n` such tokens, its source holds one of any `n - rules.core + 1` of
-    them. To add to what is `found`, it must also hold one that lies outside of that. Either set of
-    probes misses nothing, so the one that leads to fewer texts is taken.
-    """
-    for batch in batches:
-        columns = [np.asarray(column) for column in batch["tokens"].flatten().flatten()]
-        places, tokens, n_texts, token_starts, token_ends, starts, ends = columns
-        offsets = run_offsets(batch["tokens"].value_lengths().to_numpy())
-        chosen = np.zeros(len(tokens), bool)
-        for first, stop, found in zip(offsets, offsets[1:], batch["found"]):
-            own = slice(first, stop)
-            is_open = np.ones(stop - first, bool)
-            if found.is_valid:
-                found_starts, found_ends = map(np.asarray, found.values.flatten())
-                reached = np.append(0, np.maximum.accumulate(found_ends))
-                begun = np.searchsorted(found_starts, token_starts[own], "right")
-                is_open = reached[begun] < token_ends[own]
-            stops = np.searchsorted(places[own], places[own] + rules.width)
-            spare = stops - np.arange(len(stops)) - rules.core
-            n_open, costs = run_offsets(is_open), n_texts[own]
-            for at in np.flatnonzero((spare >= 0) & (n_open[stops] > n_open[:-1])):
-                rarest = at + np.argsort(costs[at : stops[at]], kind="stable")[: spare[at] + 1]
-                outside = at + np.flatnonzero(is_open[at : stops[at]])
-                chosen[first + min(rarest, outside, key=lambda probes: costs[probes].sum())] = True
-        owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners[chosen]),
-                "token": tokens[chosen],
-                "n_texts": n_texts[chosen],
-                "start": starts[chosen],
-                "last_start": token_starts[chosen],
-                "end": ends[chosen],
-            }
-        )
-
-
-def _agreeing_stretches(pairs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Join the intervals of paired windows across the hash functions, by a sweep over positions.
-
-    The pairs of two documents are sorted into lanes by how far the windows are shifted against
-    each other. In a lane, the number of intervals that cover a position is the number of functions
-    on which the passage that begins there agrees with the other document. A stretch of touching
-    intervals is a candidate if enough agree somewhere in it.
-    """
-    documents = ["doc_id", "first_doc_id"]
-    shift = F.col("start") - F.col("first_start")
-    by_shift = Window.partitionBy(*documents).orderBy(shift, "start", "end")
-    jumps = shift - F.lag(shift).over(by_shift) > F.col("end") - F.col("start")
-    lanes = pairs.withColumn("jumps", jumps).withColumn("lane", F.count_if("jumps").over(by_shift))
-
-    votes = F.when(F.col("certain"), rules.agreeing).otherwise(1)
-    opening = F.struct(F.col("start").alias("position"), votes.alias("change"))
-    closing = F.struct((F.col("last_start") + 1).alias("position"), (-votes).alias("change"))
-    sweep = (
-        Window.partitionBy(*documents, "lane")
-        .orderBy("position", F.desc("change"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        lanes.select("*", F.inline(F.array(opening, closing)))
-        .withColumn("open", F.sum("change").over(sweep))
-        .withColumn(
-            "agreeing",
-            F.sum("change").over(Window.partitionBy(*documents, "lane").orderBy("position")),
-        )
-        .withColumn("stretch", F.count_if(F.col("open") == F.col("change")).over(sweep))
-        .groupBy(*documents, "lane", "stretch")
-        .agg(
-            F.max("agreeing").alias("agreeing"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("first_start").alias("first_start"),
-            F.max("first_end").alias("first_end"),
-        )
-        .where(F.col("agreeing") >= rules.agreeing)
-        .drop("lane", "stretch", "agreeing")
-    )
-
-
-def _verify(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
-    """Compare the excerpts `ours` and `theirs` of each candidate, and give its true passages."""
-
-    def tokenised(excerpts: pa.Array, origins: pa.Array) -> Iterator[tuple]:
-        """For each excerpt: its tokens, and where in the document each begins and ends."""
-        words = Words.folded(excerpts)
-        tokens, offsets = words.shingles(rules.shingle_words)
-        tokens = tokens.view(np.int64)
-        origin = np.repeat(origins.to_numpy(), words.counts)
-        starts, ends = (places + origin for places in words.code_point_spans())
-        for first, stop, word in zip(offsets, offsets[1:], words.offsets):
-            yield tokens[first:stop].tolist(), starts[word:], ends[word + rules.shingle_words - 1 :]
-
-    side = [("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
-    first_side = [(f"first_{name}", kind) for name, kind in side]
-    row_type = pa.struct(
-        [*side, ("n_words", pa.int32()), *first_side, ("similarity", pa.float64())]
-    )
-    for batch in batches:
-        for rows in byte_slices(batch["ours"]):
-            some, found = batch[rows], []
-            for doc_id, first_id, (ours, starts, ends), (theirs, first_starts, first_ends) in zip(
-                some["doc_id"].to_pylist(),
-                some["first_doc_id"].to_pylist(),
-                tokenised(some["ours"], some["start"]),
-                tokenised(some["theirs"], some["first_start"]),
-            ):
-                ended = None
-                if doc_id == first_id:
-                    ended = np.searchsorted(first_ends[: len(theirs)], starts[: len(ours)])
-                for a, b, c, d, similarity in _similar_runs(ours, theirs, rules, ended):
-                    passage = (doc_id, starts[a], ends[b], b - a + rules.shingle_words)
-                    found.append((*passage, first_id, first_starts[c], first_ends[d], similarity))
-            yield pa.RecordBatch.from_struct_array(pa.array(found, row_type))
-
-
-def _run_hashes(tokens: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each run of tokens, which does not depend on where the run stands."""
-    powers, inverses = (
-        np.cumprod(np.full(len(tokens), base, np.uint64)) for base in (_BASE, _INVERSE_BASE)
-    )
-    sums = np.append(np.uint64(0), np.cumsum(tokens.view(np.uint64) * powers))
-    return ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
-
-
-def _similar_windows(
-    ours: np.ndarray, theirs: np.ndarray, rules: PassageRules, ended: np.ndarray
-) -> np.ndarray:
-    """Slide a shortest passage over our tokens, and match it with the similar ones of theirs.
-
-    Two windows match if they share `rules.core` of our tokens and have the least similarity. Gives
-    the matches in order: the first and last shared place on our side and on theirs, and the
-    similarity as numerator and denominator. Those that would add nothing to others are left out.
-    """
-    width = rules.width
-    found = [np.empty((0, 6), np.int64)]
-    by_token = np.argsort(theirs)
-    lows, highs = (np.searchsorted(theirs[by_token], ours, side) for side in ("left", "right"))
-    shared = np.flatnonzero(highs > lows)
-    if len(shared) < rules.core or min(len(ours), len(theirs)) < width:
-        return found[0]
-
-    # Exact repeats are looked up by their hash.
-    starts, their_starts = (np.arange(len(tokens) - width + 1) for tokens in (ours, theirs))
-    contents = _run_hashes(ours, starts, starts + width)
-    known, earliest = np.unique(
-        _run_hashes(theirs, their_starts, their_starts + width), return_index=True
-    )
-    slots = np.searchsorted(known, contents) % len(known)
-    exact = (known[slots] == contents) & (earliest[slots] + width <= ended[starts])
-    i, j = starts[exact], earliest[slots[exact]]
-    found.append(np.column_stack([i, i + width - 1, j, j + width - 1, np.ones((len(i), 2), int)]))
-
-    # The others need enough shared tokens, not all of which lie in one stretch of exact repeats.
-    places = np.arange(len(ours))
-    settled = run_offsets(np.searchsorted(i, places + 1) > np.searchsorted(i, places - width + 1))
-    before, through = np.searchsorted(shared, starts), np.searchsorted(shared, starts + width)
-    waiting = np.flatnonzero((through - before >= rules.core) & (ended[starts] >= width))
-    first, stop = shared[before[waiting]], shared[through[waiting] - 1] + 1
-    waiting = waiting[settled[stop] - settled[first] < stop - first]
-
-    # Neighbours are compared together, with every distinct window that has one of their tokens.
-    is_distinct = np.bincount(earliest, minlength=len(theirs)) > 0
-    while len(waiting):
-        i, waiting = np.split(waiting, [np.searchsorted(waiting, waiting[0] + 2 * width)])
-        vocabulary, at, numbers = np.unique(
-            ours[i[0] : i[-1] + width], return_index=True, return_inverse=True
-        )
-        at += i[0]
-        hits = np.sort(by_token[expand_ranges(lows[at], highs[at] - lows[at])])
-        lengths = np.minimum(np.diff(hits, prepend=-1), width)
-        j = expand_ranges(hits - lengths + 1, lengths)
-        j = j[is_distinct[j]]
-
-        our_numbers = numbers[i[:, None] - i[0] + np.arange(width)]
-        our_counts = np.zeros((len(i), len(vocabulary)))
-        np.add.at(our_counts, (np.arange(len(i))[:, None], our_numbers), 1.0)
-        their_tokens = theirs[j[:, None] + np.arange(width)]
-        their_numbers = np.searchsorted(vocabulary, their_tokens) % len(vocabulary)
-        in_vocabulary = vocabulary[their_numbers] == their_tokens
-        they_have = np.zeros((len(j), len(vocabulary)))
-        they_have[np.nonzero(in_vocabulary)[0], their_numbers[in_vocabulary]] = 1
-
-        we_have = np.sign(our_counts)
-        common = we_have @ they_have.T
-        their_sizes = 1 + np.count_nonzero(np.diff(np.sort(their_tokens)), axis=1)
-        union = we_have.sum(axis=1)[:, None] + their_sizes - common
-        similarity = np.where(our_counts @ they_have.T >= rules.core, common / union, 0)
-        similar = (similarity >= rules.similarity) & (j + width <= ended[i, None])
-
-        # Of several partners, keep those that share the most of the window's two ends.
-        lead, trail = (
-            (they_have > 0)[:, edge[:, : width - rules.core + 1]].argmax(axis=2).T
-            for edge in (our_numbers, our_numbers[:, ::-1])
-        )
-        kept = np.zeros_like(similar)
-        for unshared in (lead, trail):
-            merit = np.where(similar, similarity - unshared, -np.inf)
-            kept[np.arange(len(i)), merit.argmax(axis=1)] = True
-        rows, best = np.nonzero(kept & similar)
-        on_their_side = we_have[rows[:, None], their_numbers[best]] * in_vocabulary[best]
-        columns = [
-            i[rows] + lead[rows, best],
-            i[rows] + width - 1 - trail[rows, best],
-            j[best] + on_their_side.argmax(axis=1),
-            j[best] + width - 1 - on_their_side[:, ::-1].argmax(axis=1),
-            common[rows, best],
-            union[rows, best],
-        ]
-        found.append(np.column_stack(columns).astype(np.int64))
-    windows = np.vstack(found)
-    return windows[np.argsort(windows[:, 0], kind="stable")]
-
-
-def _similar_runs(
-    ours: list[int], theirs: list[int], rules: PassageRules, ended: np.ndarray | None = None
-) -> Iterator[tuple[int, int, int, int, float]]:
-    """Runs of our tokens that are similar to a run of theirs, as first and last places in each.
-
-    Similar windows that touch are merged. If the merged run is not similar as a whole, its windows
-    are dealt into two runs, which may overlap, so no window is lost. A run shorter than a passage
-    is judged as if both sides went on with tokens of their own.
-
-    If both come from one text, `ended` tells how many of their tokens lie before each of ours.
-    """
-    if ended is None:
-        ended = np.full(len(ours), len(theirs))
-    windows = _similar_windows(np.array(ours, np.int64), np.array(theirs, np.int64), rules, ended)
-    if not len(windows):
-        return
-    reached = np.maximum.accumulate(windows[:, 1])
-    pending = np.split(windows, np.flatnonzero(windows[1:, 0] > reached[:-1] + 1) + 1)
-    while pending:
-        run = pending.pop()
-        first, their_first = run[:, [0, 2]].min(axis=0).tolist()
-        last, their_last = run[:, [1, 3]].max(axis=0).tolist()
-        common, union = run[0, 4:].tolist()
-        if len(run) > 1:
-            tokens, other = set(ours[first : last + 1]), set(theirs[their_first : their_last + 1])
-            padding = 2 * max(rules.width - (last - first + 1), 0)
-            common = len(tokens & other)
-            union = len(tokens) + len(other) - common + padding
-        if common / union >= rules.similarity:
-            yield first, last, their_first, their_last, common / union
-        else:
-            jumps = np.abs(np.diff(run[:, 0] - run[:, 2]))
-            cuts = np.flatnonzero(jumps == jumps.max()) + 1
-            pending += np.split(run, [cuts[len(cuts) // 2]])
-
-
-def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Cut the passages of `find_passages` out of `text`, so that only first occurrences stay.
-
-    Every row is kept with its other columns, and a null text stays null.
-    """
-    cut = F.struct("start", "end", F.lit("").alias("replacement"))
-    cuts = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
-    joined = docs.alias("doc").join(materialize(cuts, "cuts").alias("cut"), "doc_id", "left")
-    text = F.arrow_udf(replace_spans, "string")("doc.text", "cut.cuts").alias("text")
-    return joined.select(*(text if name == "text" else f"doc.`{name}`" for name in docs.columns))
-
-
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of fifty words that nearly or exactly repeats an earlier one."""
-    return find_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
-
-
-def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, with each repeated passage left only where it first occurs."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    shortened = remove_passages(docs, find_passages(docs))
-    return shortened.withColumn("n_chars", F.length("text").cast("long"))

@@ -46,7 +46,9 @@ def byte_slices(texts: pa.Array, budget: int = 2**20) -> Iterator[slice]:
 
 def run_offsets(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by their total length."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.asarray(lengths).cumsum(dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -148,13 +150,11 @@ class Words:
 
     def code_point_spans(self) -> tuple[np.ndarray, np.ndarray]:
         """Where each word begins and ends in its own text, counted in code points."""
-        continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
-        origins, starts, ends = (
-            positions - np.searchsorted(continuations, positions)
-            for positions in (self.text_starts, self.starts, self.ends)
-        )
-        origins = np.repeat(origins, self.counts)
-        return starts - origins, ends - origins
+        continuations = np.flatnonzero(self.data.view(np.int8) < -64)
+        holders = np.searchsorted(self.starts, continuations) - 1
+        before = run_offsets(np.bincount(holders, minlength=len(self.starts)))
+        origins = np.repeat(self.text_starts - before[self.offsets[:-1]], self.counts)
+        return self.starts - before[:-1] - origins, self.ends - before[1:] - origins
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each run of `width` words within a text, and each text's offset among them."""

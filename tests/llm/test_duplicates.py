@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import random
-import re
 from functools import partial
 
 import numpy as np
@@ -95,184 +94,5 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id") == [(0,), (1,), (4,)]
 
 
-def test_cartesian_nodes_give_every_long_subsequence_its_min_hash_once():
-    rng = np.random.default_rng(5)
-    hashes = rng.integers(12, size=140).astype(np.uint64) << 32
-    offsets = np.array([0, 60, 60, 64, 69, 140])
-    nodes = list(zip(*duplicates._cartesian_nodes(hashes, offsets, 5)))
-    for text, (first, stop) in enumerate(zip(offsets, offsets[1:])):
-        for a in range(first, stop):
-            for b in range(a + 5, stop + 1):
-                (pivot,) = [
-                    p for t, left, p, end in nodes if t == text and left <= a <= p < b <= end
-                ]
-                assert hashes[pivot] == hashes[a:b].min()
-
-
-def words_of(text: str) -> list[re.Match]:
-    return list(re.finditer(r"[^\W_]+", text.lower()))
-
-
-def jaccard(first: str, second: str) -> float:
-    a, b = (
-        set(zip(*([word[0] for word in words_of(text)][n:] for n in range(5))))
-        for text in (first, second)
-    )
-    return len(a & b) / len(a | b)
-
-
-def check_against_all_windows(texts: dict[int, str], passages: list[tuple]) -> None:
-    """What is reported is similar, and all but the ends of every exact repeat is reported."""
-    covered = {doc_id: np.zeros(len(text), bool) for doc_id, text in texts.items()}
-    for doc_id, start, end, n_words, first_id, first_start, first_end, similarity in passages:
-        ours, theirs = texts[doc_id][start:end], texts[first_id][first_start:first_end]
-        assert (first_id, first_start) < (doc_id, start) and n_words == len(words_of(ours)) >= 45
-        assert 0.8 <= similarity <= jaccard(ours, theirs)
-        covered[doc_id][start:end] = True
-    earliest = {}
-    for doc_id, text in sorted(texts.items()):
-        matches = words_of(text)
-        words, starts = [word[0] for word in matches], [word.start() for word in matches]
-        for n in range(len(words) - 49):
-            source_end = earliest.setdefault(hash(tuple(words[n : n + 50])), (doc_id, n + 50))
-            if source_end <= (doc_id, n):
-                assert covered[doc_id][starts[n : n + 50]].sum() >= 45, (doc_id, n)
-
-
-def test_passages_of_the_sample_documents(spark, data_dir):
-    texts = dict(rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"))
-    check_against_all_windows(texts, rows_of(duplicates.repeated_passages(spark, data_dir)))
-
-
-def test_stock_phrases_loops_and_shuffles_hide_no_repeat(spark):
-    rng = random.Random(6)
-    passages = [prose(rng, rng.randint(50, 56)) for _ in range(40)]
-    decoys = [part for passage in passages for part in (passage[:38], passage[-38:])]
-    loops = [prose(rng, period) * (300 // period) for period in (1, 2, 7, 30, 44, 60)]
-    texts = [
-        prose(rng, 70) + part + prose(rng, 70) for part in decoys + passages + decoys + passages
-    ]
-    texts += [*loops, *loops, *(loop[3:120] for loop in loops)]
-    texts += [sum(rng.sample(passages, 40), []) for _ in range(3)]
-    found = rows_of(duplicates.find_passages(documents(spark, texts)))
-    check_against_all_windows({n: " ".join(words) for n, words in enumerate(texts)}, found)
-    assert min(row[0] for row in found) == 200
-    assert rows_of(duplicates.find_passages(documents(spark, texts).coalesce(1))) == found
-
-
-def test_near_copies_are_found_and_distant_ones_are_not(spark):
-    rng = random.Random(7)
-    passages = [prose(rng, 90) for _ in range(60)]
-    edited = [[*passage[:45], "changed", *passage[46:]] for passage in passages]
-    mangled = [[word * (1 + (n % 12 == 0)) for n, word in enumerate(p)] for p in passages]
-    texts = [prose(rng, 60) + part + prose(rng, 60) for part in passages + edited + mangled]
-    found = rows_of(duplicates.find_passages(documents(spark, texts)))
-    assert {row[0] for row in found} == set(range(60, 120))
-    assert all(row[4] == row[0] - 60 for row in found)
-    assert np.median([row[3] for row in found]) == 90
-
-
-def test_a_very_long_text_with_many_insertions_is_verified_part_by_part():
-    theirs = list(range(300_000))
-    ours = [token for n in theirs[::60] for token in [*range(n, n + 60), *[-1] * 50]]
-    runs = list(duplicates._similar_runs(ours, theirs, duplicates.PassageRules()))
-    assert sorted(run[2:] for run in runs) == [(n, n + 59, 1.0) for n in range(0, len(theirs), 60)]
-
-
-def places_in_similar_windows(ours: list, theirs: list) -> set[int]:
-    """The places of our tokens that a window shares with a similar one, by trying all pairs."""
-    others = [set(theirs[n : n + 46]) for n in range(len(theirs) - 45)]
-    places = set()
-    for start in range(len(ours) - 45):
-        window = set(ours[start : start + 46])
-        for other in others:
-            if 5 * len(window & other) >= 4 * len(window | other):
-                shared = [n for n in range(start, start + 46) if ours[n] in other]
-                places.update(shared if len(shared) >= 41 else [])
-    return places
-
-
-def tokens_of(words: list[str]) -> list[int]:
-    shingles = (" ".join(words[n : n + 5]) for n in range(len(words) - 4))
-    return [xxh64_intdigest(shingle.encode()) >> 1 for shingle in shingles]
-
-
-def test_a_similar_passage_within_a_more_edited_copy_is_verified():
-    source = prose(random.Random(10), 84)
-    copy = ["changed" if n in (14, 39, 69) else word for n, word in enumerate(source)]
-    runs = duplicates._similar_runs(tokens_of(copy), tokens_of(source), duplicates.PassageRules())
-    assert list(runs) == [(15, 64, 15, 64, 45 / 55)]
-
-
-def test_verification_agrees_with_all_pairs_of_windows():
-    rng = random.Random(11)
-    for _ in range(300):
-        source = (prose(rng, rng.choice([3, 20, 70, 150, 150, 150])) * 50)[:150]
-        copy = list(source)
-        for _ in range(rng.randint(1, 8)):
-            place = rng.randrange(len(copy))
-            copy[place : place + rng.randint(0, 1)] = prose(rng, rng.randint(0, 1))
-        ours, theirs, covered = tokens_of(copy), tokens_of(source), set()
-        for a, b, c, d, score in duplicates._similar_runs(ours, theirs, duplicates.PassageRules()):
-            run, other = set(ours[a : b + 1]), set(theirs[c : d + 1])
-            assert 0.8 <= score <= len(run & other) / len(run | other)
-            covered.update(range(a, b + 1))
-        expected = places_in_similar_windows(ours, theirs)
-        assert expected <= covered and bool(expected) == bool(covered)
-
-
-def test_stock_phrases_hide_no_near_repeat(spark):
-    rng = random.Random(12)
-    passages = [prose(rng, 60) for _ in range(40)]
-    edited = [[*passage[:30], "changed", *passage[31:]] for passage in passages]
-    decoys = [part for passage in passages for part in (passage[:38], passage[-38:])] * 3
-    texts = [prose(rng, 60) + part + prose(rng, 60) for part in decoys + passages + edited]
-    found = duplicates.find_passages(documents(spark, texts))
-    assert rows_of(found, "doc_id", "first_doc_id", "n_words", "similarity") == [
-        (n, n - 40, 60, 51 / 61) for n in range(280, 320)
-    ]
-
-
-def test_repeats_within_one_document_are_found_unless_they_overlap(spark):
-    rng = random.Random(13)
-    exact, near, adjacent = prose(rng, 60), prose(rng, 90), prose(rng, 50)
-    texts = [
-        exact + prose(rng, 100) + exact,
-        near + prose(rng, 100) + [*near[:45], "changed", *near[46:]],
-        adjacent * 2,
-        prose(rng, 10) * 9,
-    ]
-    found = duplicates.find_passages(documents(spark, texts))
-    assert rows_of(found, "doc_id", "end", "n_words", "first_doc_id", "first_start") == [
-        (n, len(" ".join(texts[n])), n_words, n, 0) for n, n_words in enumerate([60, 90, 50])
-    ]
-
-
-def test_a_crowd_of_copies_is_linked_to_its_first_alone(spark):
-    text = prose(random.Random(8), 120)
-    found = duplicates.find_passages(documents(spark, [text] * 2_000))
-    assert rows_of(found, "doc_id", "first_doc_id", "n_words") == [
-        (n, 0, 120) for n in range(1, 2_000)
-    ]
-
-
-def test_passages_are_cut_out_of_odd_rows(spark):
-    shared = " ".join(prose(random.Random(9), 50, "aéßoü한"))
-    texts = [f"Érst: {shared}", f"😀 «{shared.replace('é', 'É')}» end", *ODD_TEXTS]
-    docs = with_clashes(documents(spark, texts), "start", "end", "cuts", "signature")
-    nameless = docs.where(F.col("doc_id") == 0).withColumn("doc_id", F.lit(None))
-    docs = docs.union(docs).union(nameless)
-    passages = duplicates.find_passages(docs)
-    loop_id, fifty_words = len(texts) - 1, "the same line\n" * 16 + "the same "
-    across, within = rows_of(passages)
-    assert across == (1, 3, 3 + len(shared), 50, 0, 6, 6 + len(shared), 1.0)
-    assert within[:6] == (loop_id, len(fifty_words), len(texts[-1]) - 1, 59_950, loop_id, 0)
-    shortened = duplicates.remove_passages(docs, passages)
-    assert shortened.columns == docs.columns
-    expected = list(enumerate([texts[0], "😀 «» end", *ODD_TEXTS[:-1], fifty_words + "\n"]))
-    assert rows_of(shortened, "doc_id", "text") == [(None, texts[0]), *sorted(expected * 2)]
-
-
 def test_an_empty_table_has_no_duplicates(spark):
     assert duplicates.simhash_components(documents(spark, [])).isEmpty()
-    assert duplicates.find_passages(documents(spark, [])).isEmpty()

@@ -210,26 +210,33 @@ class _Slots:
 
 
 class _KeyFilter:
-    """A bitmap that lets all keys of a table pass, and few others. It is false if there are none.
+    """A Bloom filter that lets all keys of a table pass, and few others; false if there are none.
 
     It has at most 16 MB however many keys there are, so it can go to every task. It only saves
     work: whatever passes is joined with the table afterwards.
     """
 
+    # A key's high bits choose a word, and each six of its low bits choose a bit in that word.
+    _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12, 18, 24), 30
+
     def __init__(self, rows: DataFrame, key: str):
         self.n_keys = rows.count()
-        self.words = np.zeros(min(4 << self.n_keys.bit_length(), 2**21), np.int64)
+        self.words = np.zeros(min(16 << self.n_keys.bit_length(), 2**21), np.int64)
         if self.n_keys:
-            number = F.shiftright(key, 6).bitwiseAND(len(self.words) - 1)
-            bit = F.expr(f"shiftleft(1L, int({key} & 63))")
-            numbers, bits = rows.groupBy(number).agg(F.bit_or(bit)).toArrow().columns
-            self.words[numbers.to_numpy()] = bits.to_numpy()
+            number = F.shiftright(key, self._WORD_SHIFT).bitwiseAND(len(self.words) - 1)
+            bits = " | ".join(f"shiftleft(1L, int({key} >> {n} & 63))" for n in self._BIT_SHIFTS)
+            numbers, words = rows.groupBy(number).agg(F.bit_or(F.expr(bits))).toArrow().columns
+            self.words[numbers.to_numpy()] = words.to_numpy()
 
     def __bool__(self) -> bool:
         return self.n_keys > 0
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        return self.words[keys >> 6 & len(self.words) - 1] >> (keys & 63) & 1 == 1
+        words = self.words[keys >> self._WORD_SHIFT & len(self.words) - 1]
+        passing = words != 0
+        words, keys = words[passing], keys[passing]
+        passing[passing] = np.all([words >> (keys >> n & 63) & 1 for n in self._BIT_SHIFTS], axis=0)
+        return passing
 
 
 # Scans of the corpus. An *edge* is a mention with one of its patterns, which may be null.
@@ -243,7 +250,7 @@ def _scan(
 ) -> DataFrame:
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in byte_slices(batch["text"], 2**18):
+            for rows in byte_slices(batch["text"]):
                 yield pa.record_batch(pick(_Slots(batch["text"][rows], lengths), batch[rows]))
 
     return texts.mapInArrow(picked, schema)
@@ -278,7 +285,7 @@ def _background(texts: DataFrame, wanted: _KeyFilter) -> DataFrame:
 
     def pick(slots: _Slots, batch: pa.RecordBatch) -> dict:
         patterns, *_ = slots.contexts(np.arange(len(slots.instances)))
-        kinds, chosen = np.nonzero(wanted.passes(patterns))
+        kinds, chosen = np.nonzero(wanted.passes(patterns) & (patterns != 0))
         return {"pattern": patterns[kinds, chosen], "instance": slots.instances[chosen]}
 
     pairs = _scan(texts, pick, "pattern long, instance long")
@@ -290,7 +297,7 @@ def _fillers(texts: DataFrame, wanted: _KeyFilter) -> DataFrame:
 
     def pick(slots: _Slots, batch: pa.RecordBatch) -> dict:
         patterns, *_ = slots.contexts(np.arange(len(slots.instances)))
-        kinds, chosen = np.nonzero(wanted.passes(patterns))
+        kinds, chosen = np.nonzero(wanted.passes(patterns) & (patterns != 0))
         return slots.edges(batch, chosen, patterns[kinds, chosen])
 
     return _scan(texts, pick)

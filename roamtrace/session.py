@@ -6,10 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from roamtrace.storage.files import Location
@@ -28,6 +30,8 @@ SHUFFLE_SETTINGS = {
 
 SETTINGS = {
     **_ADAPTIVE_SETTINGS,
+    # Remove the forests' checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep the live jobs' state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,22 +60,26 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Store `rows` in the shared folder, keeping their partitions and their order.
+def _share_checkpoint_folder(spark: SparkSession) -> None:
+    """Make the session's folder known to the whole application, Spark's own algorithms included."""
+    folder = checkpoint_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
 
-    From then on Spark's own algorithms can write their checkpoints there too.
-    """
-    context, folder = rows.sparkSession.sparkContext, checkpoint_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Store `rows` in the shared folder, keeping their partitions and their order."""
+    _share_checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like `spark` but for these settings, which so affect no other job."""
+    _share_checkpoint_folder(spark)
     private = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if private.conf.get(name, None) != value:
+    for name, value in {**spark.conf.getAll, **settings}.items() - private.conf.getAll.items():
+        # Spark refuses the settings of the whole application, which no session can change anyway.
+        with suppress(AnalysisException):
             private.conf.set(name, value)
     return private
 

@@ -1,12 +1,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from roamtrace.session import run_together
+from roamtrace.session import moved_to, private_session, run_together
 from roamtrace.storage.files import Location
 from roamtrace.storage.outputs import LayeredTable, OutputFolder, Snapshots
-from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
+from roamtrace.storage.scratch import (
+    materialize,
+    materialize_frugally,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.comparing import rows_of
 from tests.made_up import frame
 
@@ -48,6 +54,18 @@ def test_a_scope_discards_its_own_scratch_also_from_other_threads(spark):
     assert Location(spark, outside).exists()
 
 
+def test_a_private_session_inherits_settings_and_keeps_its_own(spark, configure):
+    configure("spark.sql.shuffle.partitions", 3)
+    SparkSession.builder.config("spark.task.maxFailures", "4").getOrCreate()
+    private = private_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    assert moved_to(private, spark.range(9)).repartition("id").rdd.getNumPartitions() == 3
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+    stored = materialize_frugally(spark.range(9).repartition(2), "rows")
+    assert stored.sparkSession is spark and stored.count() == 9
+    assert not spark.catalog.listTables("global_temp")
+
+
 def test_only_committed_snapshots_count(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path))
     assert snapshots.current() is None

@@ -110,9 +110,10 @@ _MARGIN = 16
 # The lowest bits of a signature are the number of its band.
 _BAND_BITS = 5
 
-# The quick tries within a crowd: so many holders of each key are looked at, and the best so many
-# texts are verified. What they leave unexplained is then tried against all holders.
-_QUICK_TRIES = ((8, 2), (128, 8))
+# A first try within a crowd looks at so many holders of each key, and verifies the best so many
+# texts. Whatever that leaves unexplained is then tried against all holders.
+_FIRST_HOLDERS, _FIRST_CHOICES = 32, 10
+
 _HOLDERS_PER_TASK = 1_000
 _CANDIDATES_PER_TASK = 1_000
 _SLICE_BYTES = 2**21
@@ -144,7 +145,7 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     with scratch_scope():
         pairs, crowded = _pair_windows(materialize(_shared_windows(texts, rules), "windows"))
         candidates = materialize(_candidates(pairs.repartition("doc_id")), "candidates")
-        passages = _verified_passages(texts, candidates, rules)
+        passages = materialize(_verified_passages(texts, candidates, rules), "passages")
         passages = _search_crowds(texts, crowded, passages, rules)
         reached = _reached_before(["doc_id"], F.desc("end"), *_SOURCE, "similarity")
         marked = passages.withColumn("outermost", F.col("end") > reached)
@@ -346,13 +347,14 @@ def _pair_windows(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(is_loop, earliest.withField("end", reach)).otherwise(earliest).alias("earliest"),
         ((F.count("*") >= _CROWD) & ~is_loop).alias("is_crowd"),
     )
-    variants = materialize(variants.join(materialize(groups, "groups"), "signature"), "variants")
 
     # A twin that overlaps its window does not settle it.
     settled = (F.col("twin.doc_id") < F.col("doc_id")) | (F.col("twin.end") < F.col("start"))
     band = F.col("signature").bitwiseAND(2**_BAND_BITS - 1).cast("int")
     paired = materialize(
-        many.join(variants, ["signature", "content"]).select(
+        many.join(materialize(groups, "groups"), "signature")
+        .join(variants, ["signature", "content"])
+        .select(
             *_WINDOW,
             F.when(settled, F.col("twin")).otherwise(F.col("earliest")).alias("source"),
             F.when(F.col("is_crowd") & ~settled, band).alias("band"),
@@ -433,7 +435,7 @@ def _search_crowds(
 
     holders = materialize(
         listed(excerpts, _CrowdedTexts.held_keys)
-        .join(materialize(asked.select("key").distinct(), "keys"), "key", "left_semi")
+        .join(asked, "key", "left_semi")
         .groupBy("key", "content")
         .agg(F.min(F.struct("doc_id", "place", "start", "end")).alias("holder"))
         .select("key", "holder.*")
@@ -448,22 +450,19 @@ def _search_crowds(
     def open_probes() -> DataFrame:
         return materialize(listed(with_found(waiting), _CrowdedTexts.cheapest_probes), "probes")
 
-    def with_verified(pairs: DataFrame) -> DataFrame:
-        candidates = _candidates(pairs.withColumn("bands", F.lit(-1)))
-        for earlier in compared:
-            candidates = candidates.join(earlier, earlier.columns, "left_anti")
-        compared.append(materialize(candidates, "candidates"))
-        return passages.unionByName(_verified_passages(texts, compared[-1], rules))
+    ranks = F.min("choice").alias("choice"), F.max("turn").alias("turn")
+    ranked = materialize(_candidates(_ranked_pairs(open_probes(), holders), *ranks), "candidates")
+    tried = ranked.where(F.col("choice") <= _FIRST_CHOICES).drop("choice", "turn")
+    verified = materialize(_verified_passages(texts, tried, rules), "passages")
+    passages = passages.unionByName(verified)
 
-    compared: list[DataFrame] = []
-    for looked_at, tried in _QUICK_TRIES:
-        pairs = materialize(_ranked_pairs(open_probes(), holders, looked_at + 1), "ranked-pairs")
-        passages = with_verified(pairs.where(F.col("choice") <= tried))
-        untried = pairs.where((F.col("turn") > looked_at) | (F.col("choice") > tried))
-        if untried.isEmpty():
-            return passages
-        waiting = waiting.join(untried.select("doc_id").distinct(), "doc_id", "left_semi")
-    return with_verified(_remaining_pairs(open_probes(), holders, counts))
+    untried = ranked.where((F.col("turn") > _FIRST_HOLDERS) | (F.col("choice") > _FIRST_CHOICES))
+    if untried.isEmpty():
+        return passages
+    waiting = waiting.join(untried, "doc_id", "left_semi")
+    rest = _candidates(_remaining_pairs(open_probes(), holders, counts))
+    rest = materialize(rest.join(tried, tried.columns, "left_anti"), "candidates")
+    return passages.unionByName(_verified_passages(texts, rest, rules))
 
 
 def _is_earlier() -> Column:
@@ -472,29 +471,29 @@ def _is_earlier() -> Column:
     )
 
 
-def _ranked_pairs(probes: DataFrame, holders: DataFrame, turns: int) -> DataFrame:
+def _ranked_pairs(probes: DataFrame, holders: DataFrame) -> DataFrame:
     """Pair each probe with its key's earliest holders, whose place among these is their `turn`.
 
     For each stretch of probes, `choice` ranks the texts by how many of the keys they hold.
     """
     turn = F.row_number().over(Window.partitionBy("key").orderBy("first_doc_id", "first_place"))
-    probed = holders.join(probes.select("key").distinct(), "key", "left_semi")
-    earliest = probed.withColumn("turn", turn).where(F.col("turn") <= turns)
+    probed = holders.join(probes, "key", "left_semi")
+    earliest = probed.withColumn("turn", turn).where(F.col("turn") <= _FIRST_HOLDERS + 1)
     votes = F.count("*").over(Window.partitionBy("doc_id", "stretch", "first_doc_id"))
     by_votes = Window.partitionBy("doc_id", "stretch").orderBy(
-        F.desc("votes"), F.xxhash64("first_doc_id", F.lit(turns))
+        F.desc("votes"), F.xxhash64("first_doc_id")
     )
     return (
         _with_stretches(probes.join(earliest, "key").where(_is_earlier()), ["doc_id"])
         .withColumn("votes", votes)
-        .select(*_WINDOW, *_SOURCE, "turn", F.dense_rank().over(by_votes).alias("choice"))
+        .withColumns({"choice": F.dense_rank().over(by_votes), "bands": F.lit(-1)})
     )
 
 
 def _remaining_pairs(probes: DataFrame, holders: DataFrame, counts: DataFrame) -> DataFrame:
     """Pair each probe with all earlier holders of its key, which are dealt out in blocks."""
     blocks = counts.select("key", F.ceil(F.col("count") / _HOLDERS_PER_TASK).alias("blocks"))
-    blocks = materialize(blocks.join(probes, "key", "left_semi"), "holder-blocks")
+    blocks = blocks.join(probes, "key", "left_semi")
     own_block = F.pmod(F.xxhash64("first_doc_id", "first_place"), "blocks")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = holders.join(blocks, "key").withColumn("block", own_block)
@@ -503,6 +502,7 @@ def _remaining_pairs(probes: DataFrame, holders: DataFrame, counts: DataFrame) -
         .withColumn("block", every_block)
         .join(dealt, ["key", "block"])
         .where(_is_earlier())
+        .withColumn("bands", F.lit(-1))
     )
 
 
@@ -662,7 +662,7 @@ class _CrowdedTexts:
 # Verification
 
 
-def _candidates(pairs: DataFrame) -> DataFrame:
+def _candidates(pairs: DataFrame, *aggregates: Column) -> DataFrame:
     """Merge the paired windows of two documents into stretches on which two `bands` agree.
 
     The pairs are sorted into lanes by how far the windows are shifted against each other, so that
@@ -674,6 +674,7 @@ def _candidates(pairs: DataFrame) -> DataFrame:
         *(F.min(name).alias(name) for name in ("start", "first_start")),
         *(F.max(name).alias(name) for name in ("end", "first_end")),
         F.bit_or("bands").alias("bands"),
+        *aggregates,
     ]
     by_shift = Window.partitionBy(*documents).orderBy(shift, "start", "end")
     jumps = shift - F.lag(shift).over(by_shift) > F.col("end") - F.col("start")
@@ -688,7 +689,7 @@ def _candidates(pairs: DataFrame) -> DataFrame:
         .groupBy(*documents, "lane", "stretch")
         .agg(*merged)
         .where(F.bit_count("bands") > 1)
-        .select(*_WINDOW, *_SOURCE)
+        .drop("lane", "stretch", "bands")
     )
 
 
@@ -711,7 +712,7 @@ def _verified_passages(texts: DataFrame, candidates: DataFrame, rules: PassageRu
     theirs = F.struct(*(F.col(f"first_{name}").alias(name) for name in _WINDOW))
     sides = candidates.select("*", F.posexplode(F.array(ours, theirs)).alias("number", "side"))
     side, is_ours = F.col("side"), F.col("number") == 0
-    return materialize(
+    return (
         sides.join(texts.withColumnRenamed("doc_id", "text_id"), side["doc_id"] == F.col("text_id"))
         .select(*candidates.columns, is_ours.alias("is_ours"), _excerpt(side).alias("excerpt"))
         .repartition(tasks, *candidates.columns)
@@ -720,8 +721,7 @@ def _verified_passages(texts: DataFrame, candidates: DataFrame, rules: PassageRu
             F.max(F.when(F.col("is_ours"), F.col("excerpt"))).alias("ours"),
             F.max(F.when(~F.col("is_ours"), F.col("excerpt"))).alias("theirs"),
         )
-        .mapInArrow(lambda batches: _verify(batches, rules), _PASSAGE_SCHEMA),
-        "passages",
+        .mapInArrow(lambda batches: _verify(batches, rules), _PASSAGE_SCHEMA)
     )
 
 

@@ -62,6 +62,9 @@ _IDENTIFIER = re.compile(
 # A text without one of these matches none of the expressions above.
 _TELLTALE_CHARACTERS = "[0-9@]"
 
+# The slots and patterns of a text take about eighty times its size.
+_SLICE_BYTES = 2**18
+
 _MASK = pa.struct({"start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
 _EDGE_SCHEMA = (
     "doc_id long, text_hash long, start int, end int, instance long, is_plain boolean, "
@@ -250,7 +253,7 @@ def _scan(
 ) -> DataFrame:
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in byte_slices(batch["text"]):
+            for rows in byte_slices(batch["text"], _SLICE_BYTES):
                 yield pa.record_batch(pick(_Slots(batch["text"][rows], lengths), batch[rows]))
 
     return texts.mapInArrow(picked, schema)
@@ -519,29 +522,30 @@ def mask_personal_data(
     )
     with_spans = _KeyFilter(learned, "text_hash")
 
-    @F.arrow_udf("boolean")
-    def may_have_spans(text_hashes: pa.Array) -> pa.Array:
-        return pa.array(with_spans.passes(text_hashes.to_numpy()))
-
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, learned_spans: pa.Array) -> pa.Array:
+    @F.arrow_udf("text string, is_suspect boolean")
+    def mask(texts: pa.Array, text_hashes: pa.Array, learned_spans: pa.Array) -> pa.Array:
         spans = [[tuple(span.values()) for span in row or []] for row in learned_spans.to_pylist()]
         for number, text in _telltale_texts(texts):
             spans[number] += [span for span in _spans(text) if span[2]]
         masks = [[(*span, f"[{kind.upper()}]") for *span, kind in sorted(row)] for row in spans]
-        return replace_spans(texts, pa.array(masks, pa.list_(_MASK)))
-
-    rows, row = docs.select(F.struct("*").alias("row")), F.col("row")
-    text_hash = F.xxhash64(row["text"])
-    suspect = may_have_spans(text_hash) if with_spans else F.lit(False)
-    same_text = [row["doc_id"].eqNullSafe(F.col("doc_id")), text_hash == F.col("text_hash")]
-    return (
-        rows.where(suspect)
-        .join(learned, same_text, "left")
-        .unionByName(rows.where(~suspect), allowMissingColumns=True)
-        .select(row.withField("text", masked(row["text"], "spans")).alias("row"))
-        .select("row.*")
-    )
+        edited = replace_spans(texts, pa.array(masks, pa.list_(_MASK)))
+        is_suspect = with_spans.passes(text_hashes.to_numpy())
+        return pa.StructArray.from_arrays([edited, is_suspect], ["text", "is_suspect"])
+
+    # Declared so, the function runs once for both its results, in one Python worker per task.
+    row, mask = F.col("row"), mask.asNondeterministic()
+    no_spans = F.lit(None).cast(learned.schema["spans"].dataType)
+    rows, text_hash = docs.select(F.struct("*").alias("row")), F.xxhash64(row["text"])
+    rows = rows.withColumn("masked", mask(row["text"], text_hash, no_spans))
+    if with_spans:
+        same_text = [row["doc_id"].eqNullSafe(F.col("doc_id")), text_hash == F.col("text_hash")]
+        rows = (
+            materialize(rows.where("masked.is_suspect").select("row"), "suspects")
+            .join(learned, same_text, "left")
+            .select("row", mask(row["text"], text_hash, "spans").alias("masked"))
+            .union(rows.where(~F.col("masked.is_suspect")))
+        )
+    return rows.select(row.withField("text", F.col("masked.text")).alias("row")).select("row.*")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from roamtrace.llm.words import (
     utf8_buffer,
 )
 from roamtrace.operators.reshape import unused_names
-from roamtrace.storage.scratch import materialize
+from roamtrace.storage.scratch import materialize_frugally
 
 UNDETERMINED = "und"
 
@@ -128,8 +128,8 @@ def train_language_model(
     At most `max_broadcast_entries` pairs of a word and a language are sent to the tasks. That
     decides how much is shuffled, and nothing else.
     """
-    counts = materialize(count_language_features(labelled, longest_gram), "feature-counts")
-    totals = materialize(
+    counts = materialize_frugally(count_language_features(labelled, longest_gram), "feature-counts")
+    totals = materialize_frugally(
         counts.groupBy("lang", "level")
         .agg(F.sum("n").alias("total"))
         .withColumn("largest", F.max("total").over(Window.partitionBy("level"))),
@@ -142,7 +142,7 @@ def train_language_model(
     above_unseen = F.col("n") / F.col("total") * F.col("largest") / _UNSEEN_COUNT
     gain = F.rint(GAIN_UNITS * F.log(above_unseen))
     entry = F.struct(lang_no.cast("int").alias("lang_no"), gain.cast("int").alias("gain"))
-    features = materialize(
+    features = materialize_frugally(
         counts.join(totals, ["lang", "level"])
         .groupBy("level", "key")
         .agg(F.floor(F.log2(F.sum("n"))).alias("magnitude"), F.collect_list(entry).alias("gains")),
@@ -156,7 +156,11 @@ def train_language_model(
 
 
 def _commonest(words: DataFrame, max_entries: int) -> pa.Table:
-    """The entries of the words in as many of the highest orders of `magnitude` as fit."""
+    """The entries of the words in as many of the highest orders of `magnitude` as fit.
+
+    A word that was seen only once is never among them: it costs less to join than to send around.
+    """
+    words = words.where(F.col("magnitude") > 0)
     sizes = sorted(words.groupBy("magnitude").agg(F.sum(F.size("gains"))).collect(), reverse=True)
     totals = np.cumsum([size for _, size in sizes])
     fitting = [magnitude for (magnitude, _), total in zip(sizes, totals) if total <= max_entries]
@@ -189,7 +193,7 @@ def score_words(words: DataFrame, model: LanguageModel) -> DataFrame:
                 .groupBy("word_id")
                 .agg(F.collect_list(F.struct("lang_no", mean.alias("gain"))).alias("gains"))
             )
-        judged = materialize(waiting.join(found, "word_id", "left"), "word-scores")
+        judged = materialize_frugally(waiting.join(found, "word_id", "left"), "word-scores")
         known = judged.where(F.isnotnull("gains")).select("word_id", "gains")
         scored = known if scored is None else scored.unionByName(known)
         waiting = judged.where(F.isnull("gains")).select("word_id", "word")
@@ -257,9 +261,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     text = ["doc_id", "text_hash"]
-    texts = materialize(_score_common_words(docs, model), "common-scores")
+    texts = materialize_frugally(_score_common_words(docs, model), "common-scores")
     rare = texts.select(*text, F.inline("rare")).withColumn("word_id", F.xxhash64("word"))
-    rare_words = materialize(rare.select("word_id", "word").distinct(), "rare-words")
+    rare_words = materialize_frugally(rare.select("word_id", "word").distinct(), "rare-words")
     from_table = (
         rare.join(score_words(rare_words, model), "word_id")
         .select(*text, "times", F.inline("gains"))
@@ -270,7 +274,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     odds = F.aggregate(sums, F.lit(0.0), lambda odds, n: odds + F.exp((n - F.col("best")) / scale))
     winner = F.element_at(F.lit(model.languages), F.array_position(sums, F.col("best")).cast("int"))
     doc_id, text_hash, lang, score, own_hash = unused_names(docs, *text, "lang", "score", "hash")
-    verdicts = materialize(
+    verdicts = materialize_frugally(
         texts.select(*text, "n_words", F.posexplode("sums").alias("lang_no", "gain"))
         .unionByName(from_table, allowMissingColumns=True)
         .groupBy(*text, "lang_no")

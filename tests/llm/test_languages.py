@@ -82,7 +82,7 @@ def test_predictions_agree_with_plain_python_however_much_is_broadcast(spark):
     texts += ["xyz", "Ax, ax!"]
 
     results = []
-    for limit, fewest in ((0, 0), (60, 10), (10_000, 150)):
+    for limit, fewest in ((0, 0), (60, 10), (10_000, 61)):
         model = languages.train_language_model(frame(spark, training, LABELLED), 4, limit)
         assert fewest <= len(model.common_words) <= limit
         found = languages.identify_language(documents(spark, texts), model)

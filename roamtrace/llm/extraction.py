@@ -13,9 +13,10 @@ blocks of a page stay in one row as an array, so the pages are never shuffled.
 from __future__ import annotations
 
 import html
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ _MARKUP = regex.compile(
     regex.ASCII | regex.DOTALL | regex.IGNORECASE | regex.VERBOSE,
 )
 _ATTRIBUTE = regex.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?|"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_PLAIN_LINK = regex.compile(r' href="[^"]*+"')
 _NAME_PART = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = regex.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", regex.IGNORECASE)
 _OVERLONG_REFERENCE = regex.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
@@ -84,91 +86,92 @@ _MEASURED_BLOCKS = (
 )
 
 
-def _marks(tag: str, attribute_text: str) -> set[str]:
+def _marks(tag: str, attribute_text: str) -> tuple[str, ...]:
     """What an element's tag and attributes say about the text in it."""
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
-    marks = set()
-    if tag == "a" and "href" in attributes:
-        marks.add(_LINK)
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-    if tag in _UNREAD_TAGS or (hidden and tag not in ("html", "body")):
-        marks.add(_HIDDEN)
-    if tag in ("h1", "main"):
-        marks.add(_LANDMARK)
-    if tag in _HEADINGS:
-        marks.add(_HEADING)
-    elif tag in _BLOCK_TAGS and tag != "body":
+    words = set()
+    if tag in _BLOCK_TAGS and tag not in _HEADINGS and tag != "body":
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         words = {tag, *(word.lower() for word in _NAME_PART.findall(names))}
-        if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-            marks.add(FURNITURE)
-        if words & _ARTICLE_WORDS:
-            marks.add(ARTICLE)
-        if words & _MAIN_WORDS:
-            marks.add(_MAIN)
-        if _HEADER in words and ARTICLE not in marks:
-            marks = marks - {_MAIN} | {_HEADER}
-    return marks
+    marks = {
+        _LINK: tag == "a" and "href" in attributes,
+        _HIDDEN: tag in _UNREAD_TAGS or (hidden and tag not in ("html", "body")),
+        _LANDMARK: tag in ("h1", "main"),
+        _HEADING: tag in _HEADINGS,
+        FURNITURE: tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS,
+        ARTICLE: words & _ARTICLE_WORDS,
+        _MAIN: words & _MAIN_WORDS and _HEADER not in words,
+        _HEADER: _HEADER in words,
+    }
+    return tuple(mark for mark, holds in marks.items() if holds)
 
 
 class _PageCutter:
-    """Follows a page's tags, and gathers its blocks and the ranges of them that marks cover."""
+    """Follows a page's tags, and gathers its blocks and the ranges of them that each mark covers.
 
-    def __init__(self, page: str):
+    `known_marks` remembers the `_marks` of start tags, most of which recur from page to page.
+    """
+
+    def __init__(self, page: str, known_marks: dict[tuple[str, str], tuple[str, ...]]):
         self.blocks: list[tuple[str, int]] = []
-        self.ranges: list[tuple[str, int, int]] = []
-        self._open: list[tuple[str, set[str], int]] = []
-        self._tags, self._marks = Counter(), Counter()
+        self.ranges: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        self._known_marks = known_marks
+        self._open: list[tuple[str, tuple[str, ...], int]] = []
+        self._tags, self._marks = defaultdict(int), defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = 0
 
-        page, reached = _OVERLONG_REFERENCE.sub(r"&#0\1", page.removeprefix("\ufeff")), 0
-        for match in _MARKUP.finditer(page):
-            self._add_text(page[reached : match.start()])
-            reached = match.end()
-            if tag := match["tag"]:
-                self._follow_tag(tag.lower(), match["attributes"], is_end=bool(match["end"]))
-        self._add_text(page[reached:])
+        parts = _MARKUP.split(page.removeprefix("\ufeff"))
+        self._add_text(parts[0])
+        for slash, tag, attributes, text in zip(*(parts[first::5] for first in (2, 3, 4, 5))):
+            if tag:
+                self._follow_tag(tag.lower(), attributes, is_end=bool(slash))
+            if text and not self._marks[_HIDDEN]:
+                self._add_text(text)
         self._end_block()
         while self._open:
             self._close(self._open[-1][0])
 
     def _add_text(self, raw: str) -> None:
-        if raw and not self._marks[_HIDDEN]:
-            text = html.unescape(raw)
-            self._pieces.append(text.replace("\n", " "))
-            if self._marks[_LINK]:
-                self._link_chars += len(" ".join(text.split()))
+        text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", raw) if "&#" in raw else raw)
+        self._pieces.append(text.replace("\n", " "))
+        if self._marks[_LINK]:
+            self._link_chars += len(" ".join(text.split()))
 
     def _follow_tag(self, tag: str, attributes: str, is_end: bool) -> None:
-        if tag == "br":
+        if tag in _BLOCK_TAGS:
+            if self._pieces:
+                self._end_block()
+            if self._tags["p"]:
+                self._close("p")
+        elif tag == "br":
             # One line break is white space, and two in a row end a block.
             if "".join(self._pieces[-2:]).rstrip(" \t\r").endswith("\n"):
                 self._end_block()
             self._pieces.append("\n")
-        elif tag in _BLOCK_TAGS:
-            self._end_block()
-            self._close("p")
-        if is_end or (tag in _CLOSED_BY_A_TWIN and self._open and self._open[-1][0] == tag):
+        if self._tags[tag] and (is_end or (tag in _CLOSED_BY_A_TWIN and self._open[-1][0] == tag)):
             self._close(tag)
-        is_empty = tag in _VOID_TAGS or (tag in _UNREAD_TAGS and attributes.endswith("/"))
-        if not is_end and not is_empty:
-            marks = _marks(tag, attributes)
-            self._open.append((tag, marks, len(self.blocks)))
-            self._tags[tag] += 1
-            for mark in marks:
-                self._marks[mark] += 1
+        if is_end or tag in _VOID_TAGS or (tag in _UNREAD_TAGS and attributes.endswith("/")):
+            return
+        if tag == "a" and _PLAIN_LINK.fullmatch(attributes):
+            attributes = " href"
+        if (marks := self._known_marks.get((tag, attributes))) is None:
+            marks = self._known_marks[tag, attributes] = _marks(tag, attributes)
+        self._open.append((tag, marks, len(self.blocks)))
+        self._tags[tag] += 1
+        for mark in marks:
+            self._marks[mark] += 1
 
     def _close(self, tag: str) -> None:
-        """Close the innermost element of this name, if any, and all that are open within it."""
+        """Close the innermost open element of this name, and all that are open within it."""
         closed = None
-        while self._tags[tag] and closed != tag:
+        while closed != tag:
             closed, marks, first = self._open.pop()
             self._tags[closed] -= 1
             for mark in marks:
                 self._marks[mark] -= 1
-                if mark != _LINK:
-                    self.ranges.append((mark, first, len(self.blocks)))
+                self.ranges[mark].append((first, len(self.blocks)))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -176,49 +179,56 @@ class _PageCutter:
         self._pieces, self._link_chars = [], 0
 
 
-def cut_blocks(page: str) -> list[tuple[str, int, bool, str]]:
+def _covered(ranges: Iterable[tuple[int, int]]) -> set[int]:
+    """The numbers in these ranges. Nested ones are not gone through a second time."""
+    numbers, reached = set(), 0
+    for first, stop in sorted(ranges):
+        numbers.update(range(max(first, reached), stop))
+        reached = max(reached, stop)
+    return numbers
+
+
+def cut_blocks(page: str, known_marks: dict | None = None) -> list[tuple[str, int, bool, str]]:
     """A page's blocks in order: text, characters within links, whether it is a heading, and place.
 
     Marks are not always right. Furniture that holds most of the text and the headline or the main
     element is really a frame around the page. An article that holds neither the headline nor a
     third of the remaining text is a teaser. Beside a true article, all else is furniture.
     """
-    cutter = _PageCutter(page)
-    if not cutter.blocks:
-        return []
-    texts, link_chars = zip(*cutter.blocks)
-    sizes = np.array([len(text) for text in texts]) - link_chars
-
-    def covered(mark: str, ranges: list = cutter.ranges) -> np.ndarray:
-        changes = np.zeros(len(texts) + 1, np.int64)
-        for kind, first, stop in ranges:
-            if kind == mark:
-                changes[first] += 1
-                changes[stop] -= 1
-        return changes[:-1].cumsum() > 0
-
-    heading, landmark, article, main = map(covered, (_HEADING, _LANDMARK, ARTICLE, _MAIN))
-    size, landmarks = run_offsets(sizes), run_offsets(landmark)
-    not_frames = [
-        (kind, first, stop)
-        for kind, first, stop in cutter.ranges
-        if landmarks[stop] == landmarks[first] or 2 * (size[stop] - size[first]) <= size[-1]
-    ]
-    furniture = covered(FURNITURE, not_frames) | covered(_HEADER, not_frames) & ~article & ~main
-
-    headline = heading & landmark & ~furniture
-    places = np.where(furniture, FURNITURE, UNMARKED)
-    for marked in (article & ~furniture, main & ~furniture):
-        body = sizes[marked & ~heading].sum()
-        if 3 * body > sizes[~furniture].sum() or (headline & marked).any():
-            places[~headline] = FURNITURE
-            places[marked] = ARTICLE
+    cutter = _PageCutter(page, {} if known_marks is None else known_marks)
+    sizes = [len(text) - link_chars for text, link_chars in cutter.blocks]
+    heading, landmark, article, main = (
+        _covered(cutter.ranges[mark]) for mark in (_HEADING, _LANDMARK, ARTICLE, _MAIN)
+    )
+    size = list(accumulate(sizes, initial=0))
+    landmarks = list(accumulate((number in landmark for number in range(len(sizes))), initial=0))
+
+    def without_frames(mark: str) -> set[int]:
+        return _covered(
+            (first, stop)
+            for first, stop in cutter.ranges[mark]
+            if landmarks[stop] == landmarks[first] or 2 * (size[stop] - size[first]) <= size[-1]
+        )
+
+    furniture = without_frames(FURNITURE) | without_frames(_HEADER) - article - main
+    headline = (heading & landmark) - furniture
+    remaining = size[-1] - sum(sizes[n] for n in furniture)
+    places, elsewhere = dict.fromkeys(furniture, FURNITURE), UNMARKED
+    for marked in (article - furniture, main - furniture):
+        if headline & marked or 3 * sum(sizes[n] for n in marked - heading) > remaining:
+            places = dict.fromkeys(headline, UNMARKED) | dict.fromkeys(marked, ARTICLE)
+            elsewhere = FURNITURE
             break
-    return list(zip(texts, link_chars, heading.tolist(), places.tolist()))
+    return [
+        (*block, number in heading, places.get(number, elsewhere))
+        for number, block in enumerate(cutter.blocks)
+    ]
 
 
 def _block_lists(pages: pa.Array) -> pa.ListArray:
-    return pa.array([cut_blocks(page or "") for page in pages.to_pylist()], pa.list_(_BLOCK))
+    known_marks = {}
+    blocks = [cut_blocks(page or "", known_marks) for page in pages.to_pylist()]
+    return pa.array(blocks, pa.list_(_BLOCK))
 
 
 # Labelling the blocks

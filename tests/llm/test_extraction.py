@@ -58,7 +58,7 @@ CASES = {
         ["Mills", LONG],
     ),
     "a frame is not furniture": (
-        f"<form><div class=with-sidebar><h1>Mills</h1><p>{LONG}</p><nav>{MEDIUM}</nav></div></form>",
+        f"<form><div class=with-sidebar><h1>Mills</h1><p>{LONG}<nav>{MEDIUM}</nav></div></form>",
         ["Mills", LONG],
     ),
     "a teaser is not the article": (f"<p>{LONG}</p>{MENU}<article>Read on</article>", [LONG]),

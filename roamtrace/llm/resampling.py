@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roamtrace.llm.words import LETTERS_AND_DIGITS, Words, byte_slices, expand_ranges, run_offsets
+from roamtrace.operators.timeline import shuffle_partitions
 from roamtrace.storage.scratch import materialize
 
 _UNITS_PER_NAT = 1000
@@ -152,7 +153,8 @@ def radix_rank(
 
     This is a radix sort from the least significant digit on. Each pass is a stable counting sort
     that gives every row a new position and is stored, so a lost executor costs a part of one pass.
-    No task gets more than `block_rows` rows of one group, however many keys are equal.
+    Rows are grouped in blocks of at most `block_rows`, or of a quarter of a task's share, so equal
+    keys do not gather in one task.
 
     Equal keys keep the order of their rows. A row with a null key has no rank. Every row is kept
     with its other columns, and an existing `rank` is replaced.
@@ -168,7 +170,9 @@ def radix_rank(
     incomplete = F.exists("key", F.isnull)
     ordered = stored.where(~incomplete)
     elements = [F.col("key")[number] for number in range(len(keys))]
-    bounds = ordered.agg(*(F.array(F.min(key), F.max(key)) for key in elements)).first()
+    ranges = (F.array(F.min(key), F.max(key)) for key in elements)
+    n_rows, *bounds = ordered.agg(F.count("*"), *ranges).first()
+    block_rows = min(block_rows, n_rows // (4 * shuffle_partitions(rows.sparkSession)) + 1)
     digits = _digits([(low or 0, high or 0) for low, high in bounds], digit_bits)
 
     # How many rows have a smaller digit does not depend on their order, so one scan serves all.

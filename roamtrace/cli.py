@@ -18,11 +18,11 @@ from roamtrace.config import DEFAULT_RULES, SiteRules
 from roamtrace.ml.forests import ZoneBundle
 from roamtrace.ml.samples import DEFAULT_SEED, read_samples
 from roamtrace.plans.events import ZoneLookup, ZoneModel
+from roamtrace.plans.incremental import IncrementalFlows
 from roamtrace.queries.archive import audit_archive, load_week
 from roamtrace.queries.catalog import QUERIES
 from roamtrace.queries.learning import train_bundle, training_report
 from roamtrace.queries.loading import (
-    IncrementalFlows,
     insert_saved_entries,
     read_registry,
     upsert_registry,

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,22 +13,13 @@ from roamtrace import schemas
 from roamtrace.config import DEFAULT_RULES, REPORT_TIME, SiteRules
 from roamtrace.functions.times import store_date, store_ns
 from roamtrace.operators.timeline import Timeline, row_number
-from roamtrace.plans.events import (
-    ZoneLookup,
-    ZoneModel,
-    device_owners,
-    latest_logins,
-    logins,
-    parse_lines,
-    resolve_users,
-    usable_events,
-)
-from roamtrace.plans.flows import flagged_events, is_located, summarize_located
+from roamtrace.plans.events import ZoneLookup, device_owners, parse_lines
+from roamtrace.plans.incremental import IncrementalFlows
 from roamtrace.queries.visits import flows_from_saved_pages, read_exports, read_saved_pages
 from roamtrace.schemas import ACCESS_POINTS, DEVICE_REGISTRY, LOG_EXPORTS, LOG_LINES, LOG_PAGES
 from roamtrace.sources.log_store import HttpLogStore, StoreRange, scan_log_range, stored_between
-from roamtrace.storage.outputs import LayeredTable, OutputFolder, Snapshot, Snapshots
-from roamtrace.storage.scratch import materialize, scratch_folder, scratch_scope
+from roamtrace.storage.outputs import OutputFolder, Snapshots
+from roamtrace.storage.scratch import materialize, scratch_folder
 
 # Taking raw lines in: validating them into an event table, and merging saved pages into a log.
 
@@ -194,115 +183,6 @@ def upsert_registry(
         return snapshot.replace("registry", merged)
 
 
-# A flow table that is kept current as lines arrive, without rebuilding it from the whole log.
-
-logger = logging.getLogger(__name__)
-
-# Stored events are sorted into so many buckets by account or device, so that a load which affects
-# few people can skip most of them.
-_BUCKETS = 4_096
-
-
-@dataclass(frozen=True)
-class IncrementalFlows:
-    """After every load, `flows()` equals the flow summary of all lines loaded so far.
-
-    Under `root`, `loads` holds each load's parsed events, which are not yet tied to people since
-    a later login can give a device to someone else. `flows` holds the flows in layers, to which a
-    load adds only those of the people whom it affects. `state` holds snapshots of the device
-    owners, the list of layers and the names of the finished loads, which all change together.
-    """
-
-    spark: SparkSession
-    root: str
-    model: ZoneModel
-    rules: SiteRules = DEFAULT_RULES
-
-    @property
-    def _folder(self) -> OutputFolder:
-        return OutputFolder(self.spark, self.root)
-
-    @property
-    def _states(self) -> Snapshots:
-        return Snapshots(self.spark, (self._folder / "state").path)
-
-    @property
-    def _flows(self) -> LayeredTable:
-        return LayeredTable(self._folder / "flows", "user_id", schemas.FLOWS)
-
-    def flows(self) -> DataFrame:
-        state = self._states.current()
-        return self._flows.read(state.notes["layers"] if state else [])
-
-    def finished_loads(self) -> list[str]:
-        state = self._states.current()
-        return state.notes["loads"] if state else []
-
-    def load(self, name: str, lines: DataFrame) -> None:
-        """Take in new `lines`, unless a load of this name is already finished."""
-        finished = self.finished_loads()
-        if name in finished:
-            logger.info("The load %s is already finished", name)
-            return
-        lines = lines.select("seq", "line")
-        bucketed = (
-            usable_events(lines, self.rules)
-            .withColumn("handle", F.xxhash64(F.coalesce("account", "client_mac")))
-            .withColumn("bucket", F.pmod("handle", F.lit(_BUCKETS)))
-            .sortWithinPartitions("bucket")
-        )
-        # A load that broke off has left its events under this same number.
-        new_events = self._folder.replace_partition("loads", bucketed, "load_no", len(finished))
-        before = self._states.current()
-        with scratch_scope(), self._states.publish(loads=[*finished, name]) as after:
-            if before is None:
-                owners = after.replace("owners", latest_logins(logins(lines, self.rules)))
-                flows = self._build_flows(resolve_users(new_events, owners))
-                after.notes["layers"] = self._flows.replace_keys([], flows, flows)
-            else:
-                self._rework(before, after, logins(lines, self.rules), new_events)
-
-    def _rework(
-        self, before: Snapshot, after: Snapshot, new_logins: DataFrame, new_events: DataFrame
-    ) -> None:
-        """Replace all flows of the people who gain or lose an event; keep everyone else's."""
-        old_owners = before.read("owners", new_logins.schema)
-        owners = after.replace("owners", latest_logins(old_owners.unionByName(new_logins)))
-        with_new_events = resolve_users(new_events, owners).select("user_id")
-        affected = after.replace(
-            "reworked_users", with_new_events.union(_handovers(old_owners, owners)).distinct()
-        )
-        all_events = self._folder.read("loads", new_events.schema).drop("load_no")
-        reworked = self._build_flows(_events_of(affected, all_events, owners))
-        after.notes["layers"] = self._flows.replace_keys(before.notes["layers"], affected, reworked)
-
-    def _build_flows(self, events: DataFrame) -> DataFrame:
-        stored = materialize(events.drop("handle", "bucket"), "events")
-        flagged = flagged_events(stored, self.model, self.rules)
-        return summarize_located(flagged.where(is_located()))
-
-
-def _events_of(users: DataFrame, events: DataFrame, owners: DataFrame) -> DataFrame:
-    """The events of these users. Only those with one of their accounts or devices are resolved."""
-    devices = owners.join(users, "user_id", "left_semi").select("client_mac")
-    handles = users.select(F.xxhash64("user_id")).union(devices.select(F.xxhash64("client_mac")))
-    handles = materialize(handles.toDF("handle"), "handles")
-    buckets = handles.agg(F.collect_set(F.pmod("handle", F.lit(_BUCKETS)))).first()[0]
-    candidates = events.where(F.col("bucket").isin(buckets)).join(handles, "handle", "left_semi")
-    return resolve_users(candidates, owners).join(users, "user_id", "left_semi")
-
-
-def _handovers(old_owners: DataFrame, owners: DataFrame) -> DataFrame:
-    """Both parties to each device that changed hands; one without an owner was its own user."""
-    former = old_owners.select("client_mac", "user_id").toDF("device", "former")
-    parties = F.array_compact(F.array("user_id", F.coalesce("former", "client_mac")))
-    return (
-        owners.join(former, F.col("client_mac").eqNullSafe(F.col("device")), "left")
-        .where(~F.col("user_id").eqNullSafe(F.col("former")))
-        .select(F.explode(parties).alias("user_id"))
-    )
-
-
 # The jobs, each on a folder of tables.
 
 # The local store times at which `incremental_flows` ends one load and begins the next.

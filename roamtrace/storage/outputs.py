@@ -146,52 +146,74 @@ class LayeredTable:
 
     Each change is a *layer*: a folder with the changed keys and their new rows. A version of the
     table is the list of its layers' names, which a snapshot keeps in its notes. When there are
-    `max_layers`, the next change merges them into one.
+    `max_layers`, the next change merges them into one. Null is a key like any other.
+
+    If a `position` column orders each key's rows, a change names for each key the position from
+    which its rows are replaced, and the earlier ones stay where they are.
     """
 
     root: Location
     key: str
-    schema: str
+    schema: StructType | str
     max_layers: int = 16
+    position: str | None = None
+
+    @property
+    def _change_columns(self) -> list[str]:
+        return [self.key, self.position] if self.position else [self.key]
 
     def read(self, layers: Sequence[str]) -> DataFrame:
-        """For each key, the rows of the last layer that changed it."""
+        """The rows of each layer that no later one has replaced."""
         spark = self.root.spark
         if not layers:
-            return spark.createDataFrame([], self.schema)
+            return spark.createDataFrame([], self.schema).limit(0)
         folders = [(self.root / name).path for name in layers]
         parts = [spark.read.schema(self.schema).parquet(f"{folder}/rows") for folder in folders]
         if len(layers) == 1:
             return parts[0]
-        key_reader = spark.read.schema(parts[0].select(self.key).schema)
+        key_reader = spark.read.schema(parts[0].select(*self._change_columns).schema)
         changes = [
             key_reader.parquet(f"{folder}/keys").withColumn("_changed", F.lit(number))
             for number, folder in enumerate(folders[1:], start=1)
         ]
-        last_changes = reduce(DataFrame.union, changes).groupBy(self.key).agg(
-            F.max("_changed").alias("_changed")
+        position = F.col(self.position) if self.position else F.lit(0)
+        # For each layer, the first of a key's positions that a later layer replaces.
+        ends = [F.min(F.when(F.col("_changed") > number, position)) for number in range(len(parts))]
+        ends_by_key = (
+            reduce(DataFrame.union, changes)
+            .groupBy(F.col(self.key).alias("_key"))
+            .agg(F.array(*ends).alias("_ends"))
         )
+        end = F.col("_ends")[F.col("_layer")]
+        same_key = F.col(self.key).eqNullSafe(F.col("_key"))
         numbered = [part.withColumn("_layer", F.lit(number)) for number, part in enumerate(parts)]
         return (
             reduce(DataFrame.union, numbered)
-            .join(materialize(last_changes, "changes"), self.key, "left")
-            .where(F.col("_layer") == F.coalesce("_changed", F.lit(0)))
+            .join(materialize(ends_by_key, "changes"), same_key, "left")
+            .where(F.isnull(end) | (position < end))
             .select(*parts[0].columns)
         )
 
     def replace_keys(self, layers: Sequence[str], keys: DataFrame, rows: DataFrame) -> list[str]:
-        """Write the version in which `rows` are all that `keys` have, and return its layers."""
+        """Write the version in which `rows` replace those of `keys`, and return its layers."""
         layer = self.root.unique_child("layer")
         if not layers:
             rows.write.parquet(f"{layer.path}/rows")
         elif len(layers) < self.max_layers:
             rows.write.parquet(f"{layer.path}/rows")
-            keys.select(self.key).write.parquet(f"{layer.path}/keys")
+            keys.select(*self._change_columns).write.parquet(f"{layer.path}/keys")
         else:
-            unchanged = self.read(layers).join(keys, self.key, "left_anti")
-            rows.unionByName(unchanged).write.parquet(f"{layer.path}/rows")
+            rows.unionByName(self._unchanged(layers, keys)).write.parquet(f"{layer.path}/rows")
             # The merged layers stay for those still reading them; this run's older ones go.
             for name in set(self.root.child_names()) - {*layers, layer.name}:
                 (self.root / name).discard()
             layers = []
         return [*layers, layer.name]
+
+    def _unchanged(self, layers: Sequence[str], keys: DataFrame) -> DataFrame:
+        change = F.col("_change")
+        replaced = F.col(self.key).eqNullSafe(change[self.key])
+        if self.position:
+            replaced &= F.col(self.position) >= change[self.position]
+        changes = keys.select(F.struct(*self._change_columns).alias("_change"))
+        return self.read(layers).join(changes, replaced, "left_anti")

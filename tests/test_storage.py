@@ -114,3 +114,20 @@ def test_layers_replace_and_delete_keys_and_are_merged(spark, tmp_path):
             (k, n) for k in sorted(expected) for n in expected[k]
         ]
     assert (len(layers), len(list(tmp_path.iterdir()))) == (1, 4)
+
+
+def test_layers_replace_rows_from_a_position_on(spark, tmp_path):
+    schema = "key string, n int, version int"
+    table = LayeredTable(Location(spark, str(tmp_path)), "key", schema, max_layers=3, position="n")
+    layers, expected = [], set()
+    # For each key, the range of positions that its rows now end with.
+    changes = [
+        {"a": (1, 6), None: (1, 4)}, {"a": (2, 5)}, {"a": (4, 4), None: (3, 5)}, {None: (2, 3)}
+    ]
+    for version, change in enumerate(changes):
+        rows = {(key, n, version) for key, span in change.items() for n in range(*span)}
+        keys = frame(spark, [(key, span[0]) for key, span in change.items()], "key string, n int")
+        layers = table.replace_keys(layers, keys, frame(spark, rows, schema))
+        expected = rows | {r for r in expected if r[0] not in change or r[1] < change[r[0]][0]}
+        assert sorted(rows_of(table.read(layers)), key=str) == sorted(expected, key=str)
+    assert len(layers) == 1

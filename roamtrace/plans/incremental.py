@@ -193,7 +193,7 @@ def _sightings(new_logins: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _update_devices(devices: _StateTable, sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the devices that change. Returns all sighted ones as they now are, and the handovers."""
+    """Write the devices that change. Returns the sighted ones as they are now, and handovers."""
     sighted = sightings.select(F.col("client_mac").alias("device"))
     former = materialize(devices.read().join(sighted, _same_device(), "left_semi"), "former")
     known = former.unionByName(sightings)

@@ -65,6 +65,10 @@ _TELLTALE_CHARACTERS = "[0-9@]"
 # The slots and patterns of a text take about eighty times its size.
 _SLICE_BYTES = 2**18
 
+# A sketch of a pattern's instances has so many registers, and a task holds about so many sketches.
+_REGISTERS = 128
+_SKETCHES_PER_TASK = 50_000
+
 _MASK = pa.struct({"start": pa.int32(), "end": pa.int32(), "replacement": pa.string()})
 _EDGE_SCHEMA = (
     "doc_id long, text_hash long, start int, end int, instance long, is_plain boolean, "
@@ -242,6 +246,30 @@ class _KeyFilter:
         return passing
 
 
+class _Sketches:
+    """A HyperLogLog sketch (Flajolet et al., 2007) of the instances that stand in each pattern."""
+
+    def __init__(self):
+        self.rows: dict[int, int] = {}
+        self.ranks = np.zeros((0, _REGISTERS), np.int8)
+
+    def add(self, patterns: np.ndarray, instances: np.ndarray) -> None:
+        distinct, places = np.unique(patterns, return_inverse=True)
+        rows = [self.rows.setdefault(pattern, len(self.rows)) for pattern in distinct.tolist()]
+        if len(self.rows) > len(self.ranks):
+            self.ranks = np.vstack([self.ranks, np.zeros((len(self.rows), _REGISTERS), np.int8)])
+        # A hash's low bits choose a register, which keeps the highest place of a first set bit.
+        hashes = mix(instances.view(np.uint64))
+        ranks = 54 - np.frexp((hashes >> 11).astype(np.float64))[1]
+        registers = np.array(rows, np.int64)[places], (hashes % _REGISTERS).astype(np.int64)
+        np.maximum.at(self.ranks, registers, ranks.astype(np.int8))
+
+    def batch(self) -> pa.RecordBatch:
+        offsets = np.arange(len(self.rows) + 1, dtype=np.int32) * _REGISTERS
+        ranks = pa.ListArray.from_arrays(offsets, self.ranks[: len(self.rows)].ravel())
+        return pa.record_batch({"pattern": pa.array(list(self.rows), pa.int64()), "ranks": ranks})
+
+
 # Scans of the corpus. An *edge* is a mention with one of its patterns, which may be null.
 
 
@@ -283,16 +311,41 @@ def _mentions(texts: DataFrame, instances: DataFrame, lengths: Sequence[int] = (
     return materialize(found.join(instances, "instance"), "mentions")
 
 
-def _background(texts: DataFrame, wanted: _KeyFilter) -> DataFrame:
-    """About how many different instances stand in each pattern, by sketches that tasks merge."""
+def _sketches(texts: DataFrame, wanted: _KeyFilter) -> DataFrame:
+    """Each task's `ranks` for each of these patterns, as one row however often the pattern occurs.
 
-    def pick(slots: _Slots, batch: pa.RecordBatch) -> dict:
-        patterns, *_ = slots.contexts(np.arange(len(slots.instances)))
-        kinds, chosen = np.nonzero(wanted.passes(patterns) & (patterns != 0))
-        return {"pattern": patterns[kinds, chosen], "instance": slots.instances[chosen]}
+    The larger a corpus is, the more of its commonest words happen to stand next to a few seeds. So
+    a row for each occurrence would soon be a row for nearly every word.
+    """
+
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketches = _Sketches()
+        for batch in batches:
+            for rows in byte_slices(batch["text"], _SLICE_BYTES):
+                slots = _Slots(batch["text"][rows])
+                patterns, *_ = slots.contexts(np.arange(len(slots.instances)))
+                kinds, chosen = np.nonzero(wanted.passes(patterns) & (patterns != 0))
+                sketches.add(patterns[kinds, chosen], slots.instances[chosen])
+                if len(sketches.rows) >= _SKETCHES_PER_TASK:
+                    yield sketches.batch()
+                    sketches = _Sketches()
+        if sketches.rows:
+            yield sketches.batch()
+
+    return texts.select("text").mapInArrow(sketched, "pattern long, ranks array<tinyint>")
 
-    pairs = _scan(texts, pick, "pattern long, instance long")
-    return pairs.groupBy("pattern").agg(F.approx_count_distinct("instance").alias("estimate"))
+
+def _background(texts: DataFrame, wanted: _KeyFilter) -> DataFrame:
+    """About how many different instances stand in each pattern, from its merged `_sketches`."""
+    ranks = F.expr(f"array({', '.join(f'max(ranks[{n}])' for n in range(_REGISTERS))})")
+    merged = _sketches(texts, wanted).groupBy("pattern").agg(ranks.alias("ranks"))
+    harmonic_sum = F.aggregate("ranks", F.lit(0.0), lambda total, rank: total + F.pow(0.5, rank))
+    by_ranks = 0.7213 / (1 + 1.079 / _REGISTERS) * _REGISTERS**2 / harmonic_sum
+    # Few instances are better told from the registers that are still empty.
+    empty = _REGISTERS - F.size(F.array_remove("ranks", 0))
+    by_empty = _REGISTERS * F.log(F.try_divide(F.lit(_REGISTERS), empty))
+    estimate = F.coalesce(F.when(by_ranks <= 2.5 * _REGISTERS, by_empty), by_ranks)
+    return merged.select("pattern", estimate.alias("estimate"))
 
 
 def _fillers(texts: DataFrame, wanted: _KeyFilter) -> DataFrame:
@@ -446,7 +499,7 @@ def bootstrap(
         supported = materialize(_supported_patterns(mentions, rules), "supported-patterns")
         if (estimates := background.covering(supported)) is None:
             break
-        # Estimates are good to about 5%, so one that is halved rules out no trustworthy pattern.
+        # Estimates are good to about 9%, so one that is halved rules out no trustworthy pattern.
         plausible = supported.join(estimates, "pattern").where(rules.trusts(F.col("estimate") / 2))
         if (edges := fillers.covering(materialize(plausible, "plausible-patterns"))) is None:
             break

@@ -139,6 +139,24 @@ def test_a_common_context_is_not_trusted_however_many_seeds_it_has(spark):
     assert discovered(spark, [*seeded, " the ".join(prose(random.Random(4), 500))]) == {}
 
 
+@pytest.mark.parametrize(("sketches_per_task", "rows_per_task"), [(50_000, 1), (1, 2)])
+def test_a_common_pattern_is_one_row_per_task_and_is_well_estimated(
+    spark, monkeypatch, sketches_per_task, rows_per_task
+):
+    """A task that has no room for its sketches hands them on after each of its two batches."""
+    monkeypatch.setattr(privacy, "_SKETCHES_PER_TASK", sketches_per_task)
+    sizes = {"at": 1, "by": 12, "of": 300, "the": 20_000}
+    texts = [f"{word} {n}" for word, size in sizes.items() for n in range(size)] * 2
+    docs = documents(spark, texts).repartition(3).withColumn("text_hash", F.xxhash64("text"))
+    seeded = documents(spark, [f"{word} 10.0.0.1" for word in sizes])
+    edges = privacy._matches(seeded.withColumn("text_hash", F.xxhash64("text")))
+    patterns = edges.dropna(subset="pattern")
+    wanted = privacy._KeyFilter(patterns, "pattern")
+    assert privacy._sketches(docs, wanted).count() <= 3 * rows_per_task * len(sizes)
+    found = privacy._background(docs, wanted).join(patterns, "pattern").orderBy("doc_id")
+    assert [row.estimate for row in found.collect()] == pytest.approx(list(sizes.values()), rel=0.3)
+
+
 def bootstrap_plainly(pairs: list[tuple[str, str]], scores: dict[str, float]) -> dict[str, float]:
     """The scores of all instances, if each mention has one pattern and there is one kind."""
     for round_no in count(1):

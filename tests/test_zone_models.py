@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
@@ -119,6 +120,24 @@ def test_the_training_rows_are_the_smote_rows_as_sparse_vectors(spark, readings,
     assert sorted(found) == rows_of(smote(samples, encoder, 1), "zone", "features")
 
 
+def test_a_large_training_set_has_few_rows_per_point_and_all_of_its_weight(spark):
+    # Zone A has most of the weight at the signal 40, but no more rows there than zone C.
+    counts = {("A", 40.0): 160_003, ("A", 41.0): 3, ("C", 40.0): 50_001, ("C", 60.0): 110_005}
+    points = Counter(counts).elements()
+    rows = [(n, zone, "ap1", 5, rssi) for n, (zone, rssi) in enumerate(points)]
+    samples, encoder = frame(spark, rows, schemas.ZONE_SAMPLES), ReadingEncoder(("ap1",))
+    training = TrainingSet.of(samples, encoder, interpolate=False, seed=1)
+    assert (training.size, training.rows.count()) == (len(rows), 8 + 3 + 8 + 8)
+    weights = Counter()
+    for vector, label, weight in training.rows.collect():
+        weights[training.zones[int(label)], vector[2]] += weight
+    assert weights == counts
+
+    forest = train_forest(samples, encoder, ForestRecipe(100, max_depth=3))
+    shares = forest.groves[0].predictProbability(Vectors.dense(1, 5, 40))
+    assert shares[0] == pytest.approx(160_003 / (160_003 + 50_001), abs=0.04)
+
+
 def test_all_groves_read_one_checkpoint_and_checkpoint_their_nodes(spark, readings, monkeypatch):
     fit, inputs, written = RandomForestClassifier.fit, [], set()
 

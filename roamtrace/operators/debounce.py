@@ -59,7 +59,7 @@ def debounce(
         part.select(key, to_micros(time), tie_break).toDF("key", "start", "tie")
         for part in large.split(rows)
     )
-    kept = _debounce_bursts(ordinary, gap)
+    kept = _debounce_bursts(hot.spread(ordinary, "key"), gap)
     if large:
         kept = kept.unionByName(_debounce_by_spans(crowded, gap))
     return kept.select(

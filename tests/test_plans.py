@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from roamtrace.config import REPORT_TIME
+from roamtrace.operators.debounce import debounce
+from roamtrace.operators.timeline import ROWS_PER_TASK_SETTING, Timeline, row_number
 from roamtrace.plans.events import ZoneLookup, resolve_users, usable_events
 from roamtrace.plans.flows import summarize_flows
 from roamtrace.queries import archive, loading, movement, reports, usage, visits
@@ -18,7 +20,7 @@ from roamtrace.session import checkpoint_folder
 from roamtrace.sources.log_store import StoreRange
 from roamtrace.storage.files import Location
 from roamtrace.storage.scratch import materialize
-from tests.comparing import read_table
+from tests.comparing import read_table, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -127,3 +129,26 @@ def test_a_busy_device_is_split_when_owners_are_too_many_to_broadcast(one_busy_d
 def test_a_lookup_in_an_aggregate_is_split_too(one_busy_device):
     sizes = materialize(one_busy_device.groupBy("client_mac").count(), "sizes")
     assert "skew=true" in final_plan_of(one_busy_device.join(sizes, "client_mac", "left"))
+
+
+@pytest.mark.parametrize("size", [4_000, 16_000])
+@pytest.mark.parametrize("shared_every", [3, 1_000_000])
+def test_a_sorting_task_does_not_grow_with_the_input(
+    spark, configure, split_hot_keys, size, shared_every
+):
+    configure(ROWS_PER_TASK_SETTING, 500)
+    seq = F.col("id")
+    user = F.when(seq % shared_every == 0, -1).otherwise(F.floor(seq / 10))
+    time = F.timestamp_add("SECOND", seq * 10, F.lit("2024-03-11").cast("timestamp_ntz"))
+    rows = spark.range(size).select(seq.alias("seq"), user.alias("user"), time.alias("time"))
+
+    def largest_task(result: DataFrame) -> int:
+        return max(rows_of(result.groupBy(F.spark_partition_id()).count(), "count"))[0]
+
+    numbered = Timeline.of(rows, ["user"], ["time"]).annotate(position=row_number()).rows
+    assert largest_task(numbered.where("position > 0")) <= 1_000
+    plain = F.row_number().over(Window.partitionBy("user").orderBy("time"))
+    assert rows_of(numbered, "seq", "position") == rows_of(rows.select("seq", plain))
+    kept = debounce(rows, "user", "time", "seq", 7.5)
+    assert largest_task(kept.where("user >= 0")) <= 1_000
+    assert rows_of(kept, "seq") == rows_of(rows, "seq")

@@ -59,7 +59,7 @@ def kept_associations(
     if hot is None:
         hot = HotKeys.find(events, ["user_id"])
     kept = _debounced(events, rules, hot)
-    if hot:
+    if hot and not hot.splits_by_filter:
         # Each step that lays out hot keys reads these rows again, and would debounce them anew.
         kept = materialize(kept, "kept-associations")
     # Debouncing leaves a person at most 11,520 rows a day, so few hot keys need splitting again.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roamtrace.config import DEFAULT_RULES, DISASSOCIATION, SiteRules
 from roamtrace.functions.times import micros, store_delay_micros
-from roamtrace.plans.events import ZoneModel, locate, resolve_users, usable_events
+from roamtrace.plans.events import ZoneLookup, ZoneModel, locate, resolve_users, usable_events
 from roamtrace.storage.outputs import LayeredTable, OutputFolder, Snapshot
 from roamtrace.storage.scratch import materialize
 from roamtrace.streaming.batches import BATCH_NO, fold_batches, for_each_batch, job_state
@@ -47,8 +47,11 @@ def start_events(
     folder = OutputFolder(stream.sparkSession, output)
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        located = locate(live_events(batch, registry, rules), model, rules)
-        folder.replace_partition("live_events", located, BATCH_NO, batch_no)
+        events = live_events(batch, registry, rules)
+        if not isinstance(model, ZoneLookup):
+            # A trained model reads its input twice, and would have the lines parsed each time.
+            events = materialize(events, "events")
+        folder.replace_partition("live_events", locate(events, model, rules), BATCH_NO, batch_no)
 
     return for_each_batch(stream, folder, "live_events", append)
 

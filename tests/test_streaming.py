@@ -185,3 +185,19 @@ def test_file_times_do_not_matter_when_a_batch_ends_within_a_delivery(
     assert len(list(Path(job.inbox.path).glob("archive/batch-*"))) == 4
     assert not Path(job.output, "overtaken").exists()
     assert_same_rows(job.result(), duckdb_result(name, awkward_dir))
+
+
+def test_a_trained_model_gets_events_that_are_parsed_already(spark, lookup, tmp_path):
+    plans = []
+
+    class Model:
+        def add_zones(self, readings):
+            plans.append(readings._jdf.queryExecution().optimizedPlan().toString())
+            return lookup.add_zones(readings)
+
+    log = frame(spark, log_rows([prompt(0), prompt(60), prompt(120)]), schemas.LOG_LINES)
+    registry, output = frame(spark, [], schemas.DEVICE_REGISTRY), str(tmp_path)
+    inbox = Inbox(spark, f"{output}/inbox")
+    replay(log, inbox, lambda stream: start_events(stream, registry, Model(), output))
+    assert rows_of(read_events(spark, output), "zone") == [("C",)] * 3
+    assert plans and "regexp_extract" not in "".join(plans)

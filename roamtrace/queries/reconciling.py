@@ -6,12 +6,15 @@ differently, find one that the live job missed, or give it to another person.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamtrace import schemas
 from roamtrace.operators.timeline import Timeline, running_sum
 from roamtrace.queries import live, visits
+from roamtrace.session import run_together
 from roamtrace.storage.outputs import OutputFolder
 from roamtrace.storage.scratch import materialize, scratch_folder
 
@@ -102,6 +105,6 @@ def reconcile_live_flows(
 ) -> DataFrame:
     """The visits that the live job and the batch job make of the whole log, side by side."""
     output = output or scratch_folder(spark, "output")
-    return reconcile_flows(
-        live.stream_flows(spark, data_dir), visits.flow_summary(spark, data_dir), output
-    )
+    # Each job leaves cores idle between its steps, which the other one can use.
+    jobs = [partial(job, spark, data_dir) for job in (live.stream_flows, visits.flow_summary)]
+    return reconcile_flows(*run_together(spark, *jobs), output)

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import random
+import threading
 
 import pytest
 
 from roamtrace.config import INSIDE, MEMBER, VISITOR
-from roamtrace.queries.reconciling import reconcile_flows
+from roamtrace.queries.reconciling import reconcile_flows, reconcile_live_flows
 from tests.comparing import rows_of
 from tests.made_up import frame, local
 
@@ -69,3 +70,19 @@ def test_overlaps_of_a_split_account_agree_with_all_pairs(spark, tmp_path, split
 def test_a_table_that_is_no_flow_table_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="batch flow table lacks the columns: user_id"):
         reconcile_flows(frame(spark, [], VISITS), spark.range(1), str(tmp_path))
+
+
+def test_the_live_and_the_batch_job_run_side_by_side(spark, monkeypatch, tmp_path):
+    both_running = threading.Barrier(2, timeout=30)
+
+    def job_ending_at(end: float):
+        def job(spark, data_dir):
+            both_running.wait()
+            return frame(spark, [("ann", local(0), local(end), MEMBER, "A", INSIDE)], VISITS)
+
+        return job
+
+    monkeypatch.setattr("roamtrace.queries.live.stream_flows", job_ending_at(60))
+    monkeypatch.setattr("roamtrace.queries.visits.flow_summary", job_ending_at(90))
+    result = reconcile_live_flows(spark, "unused", str(tmp_path))
+    assert rows_of(result, "status", "live_end", "batch_end") == [("changed", local(60), local(90))]

@@ -4,7 +4,8 @@ Dropped rows do not move that anchor, so this is a recurrence that no window fun
 the times 0, 5 and 10 with a gap of 7.5, both 0 and 10 are kept.
 
 A row that follows a pause longer than the gap is always kept. So an ordinary key is cut into
-*bursts* at such pauses, and only the rows of one burst are ever folded together.
+*bursts* at such pauses. A burst's first row suppresses those within a gap of it, and only the rows
+that come later still are ever folded together.
 
 A large key may never pause for that long, so there is no place at which to cut it. Instead each
 span of time is summarised on its own as a few *links*: "if the walk enters this span at `start`,
@@ -68,10 +69,16 @@ def debounce(
 
 
 def _debounce_bursts(instants: DataFrame, gap: int) -> DataFrame:
-    """Cut each key at its pauses, and fold the bursts that last longer than the gap."""
-    in_order = Window.partitionBy("key").orderBy("start")
-    paused = F.col("start") - F.lag("start").over(in_order) > gap
-    burst = F.col("burst")
+    """Cut each key at its pauses, and fold what a burst holds beyond its first gap.
+
+    Most bursts are brief, and a group for each would cost more than all the rest. So the rows that
+    open a key's bursts, which are all kept, pass through as one group without a fold.
+    """
+    in_order = Window.partitionBy("key").orderBy("start", "tie")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.coalesce(F.col("start") - F.lag("start").over(in_order) > gap, F.lit(True))
+    opened_at = F.max(F.when(F.col("opens"), F.col("start"))).over(so_far)
+    burst, is_folded = F.col("burst"), F.isnotnull("opened_at")
 
     def add_mask(state: Column, offset: Column) -> Column:
         def keep_if_due(kept: Column, bit: Column) -> Column:
@@ -95,22 +102,20 @@ def _debounce_bursts(instants: DataFrame, gap: int) -> DataFrame:
         F.array().cast("array<bigint>").alias("masks"),
     )
     offsets = F.sequence(F.lit(0), F.size(burst) - 1, F.lit(_MASK_BITS))
-    is_brief = F.element_at(burst, -1)["start"] - burst[0]["start"] <= gap
-    masks = F.when(is_brief, F.array(F.lit(1))).otherwise(
-        F.aggregate(offsets, nothing_kept, add_mask)["masks"]
-    )
+    masks = F.when(is_folded, F.aggregate(offsets, nothing_kept, add_mask)["masks"])
 
     def is_kept(_: Column, position: Column) -> Column:
         mask = F.col("masks")[(position / _MASK_BITS).cast("int")]
         return F.getbit(mask, position % _MASK_BITS) == 1
 
     return (
-        instants.withColumn("paused", paused)
-        .withColumn("burst_no", F.count_if("paused").over(in_order))
-        .groupBy("key", "burst_no")
+        instants.withColumn("opens", opens)
+        .withColumn("opened_at", opened_at)
+        .where(F.col("opens") | (F.col("start") > F.col("opened_at") + gap))
+        .groupBy("key", F.when(~F.col("opens"), F.col("opened_at")).alias("opened_at"))
         .agg(F.sort_array(F.collect_list(F.struct("start", "tie"))).alias("burst"))
-        .select("key", "burst", F.explode(F.array(masks)).alias("masks"))
-        .select("key", F.inline(F.filter(burst, is_kept)))
+        .select("key", "opened_at", "burst", F.explode(F.array(masks)).alias("masks"))
+        .select("key", F.inline(F.when(is_folded, F.filter(burst, is_kept)).otherwise(burst)))
     )
 
 

@@ -152,3 +152,18 @@ def test_a_sorting_task_does_not_grow_with_the_input(
     kept = debounce(rows, "user", "time", "seq", 7.5)
     assert largest_task(kept.where("user >= 0")) <= 1_000
     assert rows_of(kept, "seq") == rows_of(rows, "seq")
+
+
+def test_brief_bursts_are_debounced_without_a_group_each(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    seq = F.col("id")
+    # Each minute, each of two people has an association, and a retry in the same second.
+    minute = F.floor(seq / 4)
+    time = F.timestamp_add("MINUTE", minute, F.lit("2024-03-11").cast("timestamp_ntz"))
+    rows = spark.range(2_000).select(seq.alias("seq"), (seq % 2).alias("user"), time.alias("time"))
+    kept = debounce(rows, "user", "time", "seq", 7.5)
+    assert sorted(kept.toArrow()["seq"].to_pylist()) == [n for n in range(2_000) if n % 4 < 2]
+    step = kept._jdf.queryExecution().executedPlan()
+    while "Aggregate" not in step.nodeName():
+        step = step.children().head()
+    assert step.metrics().apply("numOutputRows").value() == 2

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from roamtrace.plans.flows import (
     sessionize,
     summarize_located,
 )
+from roamtrace.session import run_together
 from roamtrace.storage.outputs import LayeredTable, OutputFolder, Snapshot, Snapshots
 from roamtrace.storage.scratch import materialize, scratch_scope
 
@@ -150,9 +152,12 @@ class IncrementalFlows:
             events = materialize(events, "events")
 
             flows, opened = self._rebuild(events, restarts)
-            _StateTable(self._flows, state, "layers").replace(restarts, flows)
-            openings.replace(restarts, opened)
-            open_events.replace(restarts, _of_latest_flows(events, opened))
+            run_together(
+                self.spark,
+                partial(_StateTable(self._flows, state, "layers").replace, restarts, flows),
+                partial(openings.replace, restarts, opened),
+                partial(open_events.replace, restarts, _of_latest_flows(events, opened)),
+            )
 
     def _rebuild(self, events: DataFrame, restarts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The flows of `events`, numbered on from `restarts`, and their openings.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import functions as F
 
 from roamtrace.plans.incremental import IncrementalFlows
-from roamtrace.storage.outputs import Snapshots
+from roamtrace.storage.outputs import LayeredTable, Snapshots
 from tests.comparing import rows_of
 from tests.made_up import DAY, local, log_frame, prompt
 
@@ -72,3 +74,17 @@ def test_late_lines_and_handovers_restart_at_the_flow_before_them(spark, lookup,
         ("park_flow01", 2 * DAY, 2 * DAY + 60),
     ]
     assert not {"kim_flow01", "lee_flow01"} & {*last_written(table, "flows", "layers", "flow")}
+
+
+def test_a_load_writes_its_three_tables_side_by_side(spark, lookup, monkeypatch, tmp_path):
+    all_writing, replace_keys = threading.Barrier(3, timeout=60), LayeredTable.replace_keys
+
+    def together(table: LayeredTable, *arguments) -> list[str]:
+        if table.key == "user_id":
+            all_writing.wait()
+        return replace_keys(table, *arguments)
+
+    monkeypatch.setattr(LayeredTable, "replace_keys", together)
+    table = IncrementalFlows(spark, str(tmp_path), lookup)
+    feed(table, visit(0))
+    assert spans(table) == [("aa:01_flow01", 0, 60)]

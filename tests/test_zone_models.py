@@ -334,3 +334,19 @@ def test_routed_accuracy_counts_by_hand(spark, zones, lookup):
         ("C", 1, 0, 1, 1, 1, None),
         ("E", 1, 0, 0, 0, 0, None),
     ]
+
+
+@pytest.mark.parametrize("interpolate", [True, False])
+def test_equal_training_rows_are_encoded_once(spark, interpolate):
+    encoded = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: encoded.add(1) or True, "boolean")
+
+    class CountingEncoder(ReadingEncoder):
+        def entries(self, *between):
+            return F.when(counted("rssi"), super().entries(*between))
+
+    rows = [(n, "A" if n % 5 else "C", "ap1", 5, 40.0 + n % 2) for n in range(1_000)]
+    samples = frame(spark, rows, schemas.ZONE_SAMPLES)
+    training = TrainingSet.of(samples, CountingEncoder(("ap1",)), interpolate, seed=1)
+    assert training.size == training.rows.count() == 2 * 800
+    assert encoded.value == 4

@@ -202,9 +202,13 @@ def _advance_flows(advance: Advance, model: ZoneModel, rules: SiteRules) -> Data
         *FLOW_KEY, "open", "keep_from", F.col("local_time").alias("settled_before")
     )
 
-    is_kept = ~advance.is_known() | (F.col("local_time") >= F.col("keep_from"))
+    def is_kept(since: Column) -> Column:
+        return ~advance.is_known() | (F.col("local_time") >= since)
+
+    # Only the end of a batch can be carried over, so the rest is not shuffled to find that out.
+    recent = events.where(is_kept(open_flows.agg(F.min("keep_from")).scalar()))
+    carried = recent.join(open_flows, "user_id", "left").where(is_kept(F.col("keep_from")))
     counted = F.coalesce(F.col("local_time") < F.col("settled_before"), F.lit(False))
-    carried = events.join(open_flows, "user_id", "left").where(is_kept)
     advance.after.replace("events", carried.withColumn("counted", counted).select(*events.columns))
 
     flagged = mark_spikes(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roamtrace import schemas
+from roamtrace.functions.times import micros
 from roamtrace.storage.files import Location
 from roamtrace.storage.outputs import OutputFolder
 from roamtrace.streaming.batches import job_state
@@ -27,7 +29,15 @@ from roamtrace.streaming.events import (
     start_last_positions,
 )
 from roamtrace.streaming.inbox import Inbox, replay
-from roamtrace.streaming.visits import read_flows, read_zone_moves, start_flows, start_zone_moves
+from roamtrace.streaming.visits import (
+    LIVE_RULES,
+    Advance,
+    _advance_flows,
+    read_flows,
+    read_zone_moves,
+    start_flows,
+    start_zone_moves,
+)
 from tests.comparing import assert_same_rows, duckdb_result, read_table, rows_of
 from tests.made_up import DAY, awkward_log, frame, local, log_rows, prompt
 
@@ -201,3 +211,32 @@ def test_a_trained_model_gets_events_that_are_parsed_already(spark, lookup, tmp_
     replay(log, inbox, lambda stream: start_events(stream, registry, Model(), output))
     assert rows_of(read_events(spark, output), "zone") == [("C",)] * 3
     assert plans and "regexp_extract" not in "".join(plans)
+
+
+def test_only_the_end_of_a_batch_is_shuffled_to_be_carried_over(spark, lookup, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Each hour, another person associates ten times, a minute apart.
+    start = "timestamp_ntz'1970-01-01'"
+    events = spark.range(1_000).selectExpr(
+        "id AS seq",
+        "string(id div 10) AS user_id",
+        "string(id div 10) AS client_mac",
+        f"timestampadd(MINUTE, id div 10 * 60 + id % 10, {start}) AS local_time",
+        "'association' AS event_type",
+        "'member' AS user_type",
+        "'ap1' AS ap_name",
+        "5 AS band",
+        "50d AS rssi",
+    )
+    state = {}
+    after = SimpleNamespace(replace=state.setdefault)
+    frontier = micros((99 * 60 + 8.5) * 60)
+    _advance_flows(Advance(events, 0, frontier, None, after), lookup, LIVE_RULES)
+
+    # The last two known associations of the two open visits, and the one beyond the frontier.
+    assert sorted(row.seq for row in state["events"].collect()) == [988, 989, 997, 998, 999]
+    step = state["events"]._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 12

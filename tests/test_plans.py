@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from roamtrace.config import REPORT_TIME
 from roamtrace.operators.debounce import debounce
-from roamtrace.operators.timeline import ROWS_PER_TASK_SETTING, Timeline, row_number
+from roamtrace.operators.timeline import (
+    HOT_KEY_ROWS_SETTING,
+    ROWS_PER_TASK_SETTING,
+    Timeline,
+    row_number,
+)
 from roamtrace.plans.events import ZoneLookup, resolve_users, usable_events
 from roamtrace.plans.flows import summarize_flows
 from roamtrace.queries import archive, loading, movement, reports, usage, visits
@@ -167,3 +172,31 @@ def test_brief_bursts_are_debounced_without_a_group_each(spark, configure):
     while "Aggregate" not in step.nodeName():
         step = step.children().head()
     assert step.metrics().apply("numOutputRows").value() == 2
+
+
+def _with_one_large_key(spark, size: int, large: int) -> DataFrame:
+    seq = F.col("id")
+    user = F.when(seq < large, -1).otherwise(seq)
+    return spark.range(size).select(user.alias("user"), (size - seq).alias("time"))
+
+
+def test_a_key_beyond_two_sorting_tasks_is_split_despite_few_shuffle_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(HOT_KEY_ROWS_SETTING, 400)
+    configure(ROWS_PER_TASK_SETTING, 500)
+    timeline = Timeline.of(_with_one_large_key(spark, 4_000, 1_900), ["user"], ["time"])
+    numbered = timeline.annotate(position=row_number()).rows.where("user = -1")
+    assert max(rows_of(numbered.groupBy(F.spark_partition_id()).count(), "count"))[0] <= 1_000
+    assert rows_of(numbered, "time", "position") == [(2_100 + n, n) for n in range(1, 1_901)]
+
+
+def test_a_hot_key_is_put_in_order_by_more_tasks_the_larger_it_is(spark, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(HOT_KEY_ROWS_SETTING, 400)
+    configure(ROWS_PER_TASK_SETTING, 500)
+    timeline = Timeline.of(_with_one_large_key(spark, 6_000, 5_000), ["user"], ["time"])
+    # Each sorting task stores its blocks in a file of its own.
+    stored = spark.read.parquet(*timeline.rows.inputFiles())
+    assert max(rows_of(stored.groupBy(F.input_file_name()).count(), "count"))[0] <= 1_000
+    numbered = timeline.annotate(position=row_number()).rows.where("user = -1")
+    assert rows_of(numbered, "time", "position") == [(1_000 + n, n) for n in range(1, 5_001)]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
@@ -21,6 +22,7 @@ from roamtrace.ml.samples import (
     nearest_samples,
     oversample,
     smote,
+    smote_points,
     valid_samples,
     with_holdout,
 )
@@ -350,3 +352,12 @@ def test_equal_training_rows_are_encoded_once(spark, interpolate):
     training = TrainingSet.of(samples, CountingEncoder(("ap1",)), interpolate, seed=1)
     assert training.size == training.rows.count() == 2 * 800
     assert encoded.value == 4
+
+
+def test_lists_of_neighbours_are_not_shuffled_with_the_drawn_samples(spark):
+    rows = [(n, "A" if n % 5 else "C", "ap1", 5, 40.0 + n % 7) for n in range(200)]
+    points = smote_points(frame(spark, rows, schemas.ZONE_SAMPLES))
+    plan = points._sc._jvm.PythonSQLUtils.explainString(points._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("nearest" in columns for columns in shuffled)
+    assert Counter(rows_of(points, "zone")) == {("A",): 160, ("C",): 160}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, Window
@@ -13,7 +14,9 @@ from roamtrace.operators.debounce import debounce
 from roamtrace.operators.timeline import (
     HOT_KEY_ROWS_SETTING,
     ROWS_PER_TASK_SETTING,
+    HotKeys,
     Timeline,
+    asof_join,
     row_number,
 )
 from roamtrace.plans.events import ZoneLookup, resolve_users, usable_events
@@ -200,3 +203,21 @@ def test_a_hot_key_is_put_in_order_by_more_tasks_the_larger_it_is(spark, configu
     assert max(rows_of(stored.groupBy(F.input_file_name()).count(), "count"))[0] <= 1_000
     numbered = timeline.annotate(position=row_number()).rows.where("user = -1")
     assert rows_of(numbered, "time", "position") == [(1_000 + n, n) for n in range(1, 5_001)]
+
+
+def _largest_task(rows: DataFrame) -> int:
+    return max(Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist()).values())
+
+
+@pytest.mark.parametrize("large", [0, 900])
+def test_an_asof_join_leaves_room_for_its_marks(spark, configure, large):
+    configure(HOT_KEY_ROWS_SETTING, 400)
+    configure(ROWS_PER_TASK_SETTING, 500)
+    size = 500 * max(spark.sparkContext.defaultParallelism, 8)
+    rows = _with_one_large_key(spark, size, large).withColumn("seq", F.col("time"))
+    marks = rows.withColumnRenamed("seq", "mark")
+    joined = asof_join(rows, marks, ["user"], "time", "seq", HotKeys.find(rows, ["user"]))
+    assert joined.split == bool(large)
+    # Each row has a mark of its own, which its task sorts too.
+    assert 2 * _largest_task(joined.rows) <= (1_000 if large else 750)
+    assert rows_of(joined.rows, "seq", "mark") == [(n, n) for n in range(1, size + 1)]

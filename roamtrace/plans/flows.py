@@ -207,7 +207,7 @@ def finish_flows(merged: DataFrame) -> DataFrame:
 
 def summarize_located(located: Timeline) -> DataFrame:
     """One row per visit, from its clean events."""
-    return finish_flows(merge_segments(flow_segments(located)))
+    return finish_flows(merge_segments(located.gather(flow_segments(located))))
 
 
 def summarize_flows(

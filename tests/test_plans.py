@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from roamtrace.config import REPORT_TIME
+from roamtrace.config import INSIDE, MEMBER, REPORT_TIME
 from roamtrace.operators.debounce import debounce
 from roamtrace.operators.timeline import (
     HOT_KEY_ROWS_SETTING,
@@ -20,7 +20,7 @@ from roamtrace.operators.timeline import (
     row_number,
 )
 from roamtrace.plans.events import ZoneLookup, resolve_users, usable_events
-from roamtrace.plans.flows import summarize_flows
+from roamtrace.plans.flows import summarize_flows, summarize_located
 from roamtrace.queries import archive, loading, movement, reports, usage, visits
 from roamtrace.queries.movement import route_table
 from roamtrace.queries.reports import TOP_LISTS, report_rows
@@ -221,3 +221,26 @@ def test_an_asof_join_leaves_room_for_its_marks(spark, configure, large):
     # Each row has a mark of its own, which its task sorts too.
     assert 2 * _largest_task(joined.rows) <= (1_000 if large else 750)
     assert rows_of(joined.rows, "seq", "mark") == [(n, n) for n in range(1, size + 1)]
+
+
+@pytest.fixture
+def many_visits(spark, configure, split_hot_keys) -> Timeline:
+    """One person's 3,000 visits of two events each, in a session with one shuffle partition."""
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(ROWS_PER_TASK_SETTING, 500)
+    seq, midnight = F.col("id"), F.lit("2024-03-11").cast("timestamp_ntz")
+    events = spark.range(6_000).select(
+        F.lit("shared").alias("user_id"),
+        (F.floor(seq / 2) + 1).alias("flow_no"),
+        F.timestamp_add("MINUTE", seq, midnight).alias("local_time"),
+        F.when(seq % 2 == 0, "A").otherwise("C").alias("zone"),
+        F.lit(INSIDE).alias("inout"),
+        F.lit(MEMBER).alias("user_type"),
+    )
+    return Timeline.of(events, ["user_id"], ["local_time"]).within("flow_no")
+
+
+def test_visits_are_merged_by_more_tasks_the_more_there_are(many_visits):
+    flows = summarize_located(many_visits)
+    assert _largest_task(flows) <= 500
+    assert rows_of(flows, "zone_flow", "duration") == [("A → C", "00:01:00")] * 3_000

@@ -93,7 +93,7 @@ def paths_without_short_stays(located: Timeline, min_seconds: float = 30) -> Dat
         F.bool_or(F.col("leave_time") > F.col("local_time")).alias("lasts"),
     )
     flows = merge_paths(
-        blocks,
+        stays.gather(blocks),
         FLOW_KEY,
         paths,
         F.sum("removed_stays").alias("removed_stays"),

@@ -21,7 +21,7 @@ from roamtrace.operators.timeline import (
 )
 from roamtrace.plans.events import ZoneLookup, resolve_users, usable_events
 from roamtrace.plans.flows import summarize_flows, summarize_located
-from roamtrace.queries import archive, loading, movement, reports, usage, visits
+from roamtrace.queries import archive, loading, movement, occupancy, reports, usage, visits
 from roamtrace.queries.movement import route_table
 from roamtrace.queries.reports import TOP_LISTS, report_rows
 from roamtrace.session import checkpoint_folder
@@ -244,3 +244,9 @@ def test_visits_are_merged_by_more_tasks_the_more_there_are(many_visits):
     flows = summarize_located(many_visits)
     assert _largest_task(flows) <= 500
     assert rows_of(flows, "zone_flow", "duration") == [("A → C", "00:01:00")] * 3_000
+
+
+def test_paths_of_stays_are_merged_by_more_tasks_the_more_there_are(many_visits):
+    paths = occupancy.paths_without_short_stays(many_visits)
+    assert _largest_task(paths) <= 500
+    assert rows_of(paths, "clean_flow", "removed_stays") == [("A → C", 0)] * 3_000

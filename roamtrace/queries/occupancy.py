@@ -29,6 +29,7 @@ from roamtrace.operators.timeline import (
     previous_row,
     row_number,
     running_sum,
+    spread_groups,
 )
 from roamtrace.plans.events import ZoneLookup
 from roamtrace.plans.flows import FLOW_KEY, clean_events, flow_name
@@ -136,12 +137,16 @@ def _cut_into_slots(rows: DataFrame, start: str, end: str, slot_seconds: int) ->
 
 def occupancy_by_slot(stays: DataFrame, slot_seconds: int = 900) -> DataFrame:
     """Per zone and time slot: the people who were there, for how long, and how many on average."""
+    presence = ("zone", "slot_start", "user_id")
+    overlaps = _cut_into_slots(stays, "enter_time", "leave_time", slot_seconds).withColumns(
+        {"slot_start": from_micros("slot"), "length": F.col("until") - F.col("since")}
+    )
     return (
-        _cut_into_slots(stays, "enter_time", "leave_time", slot_seconds)
-        .groupBy("zone", from_micros("slot").alias("slot_start"))
+        spread_groups(materialize(overlaps.select(*presence, "length"), "overlaps"), *presence)
+        .groupBy("zone", "slot_start")
         .agg(
             F.count_distinct("user_id").alias("users"),
-            as_seconds(sum_micros(F.col("until") - F.col("since"))).alias("person_seconds"),
+            as_seconds(sum_micros("length")).alias("person_seconds"),
         )
         .withColumn("avg_present", F.col("person_seconds") / slot_seconds)
     )

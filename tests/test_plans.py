@@ -250,3 +250,19 @@ def test_paths_of_stays_are_merged_by_more_tasks_the_more_there_are(many_visits)
     paths = occupancy.paths_without_short_stays(many_visits)
     assert _largest_task(paths) <= 500
     assert rows_of(paths, "clean_flow", "removed_stays") == [("A → C", 0)] * 3_000
+
+
+def test_people_present_are_counted_by_more_tasks_the_more_there_are(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(ROWS_PER_TASK_SETTING, 500)
+    stays = spark.range(3_000).select(
+        F.lit("A").alias("zone"),
+        F.col("id").alias("user_id"),
+        F.lit("2024-03-11 09:10:00").cast("timestamp_ntz").alias("enter_time"),
+        F.lit("2024-03-11 09:25:00").cast("timestamp_ntz").alias("leave_time"),
+    )
+    present = occupancy.occupancy_by_slot(stays)
+    assert rows_of(present, "users", "person_seconds") == [(3_000, 900_000), (3_000, 1_800_000)]
+    by_person = re.findall(r"hashpartitioning\(.*user_id#\w+, (\d+)\)", plan_of(present))
+    assert len(by_person) == 1 and int(by_person[0]) >= 6_000 / 500

@@ -29,6 +29,7 @@ from roamtrace.operators.timeline import (
     previous_row,
     row_number,
     running_sum,
+    spread_aggregate,
     spread_groups,
 )
 from roamtrace.plans.events import ZoneLookup
@@ -216,6 +217,7 @@ def zone_usage(stays: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         sum_micros("length").alias("length"),
     )
+    used = spread_aggregate(used, stays.count(), "zone-totals")
     # This window sees one row per listed zone.
     all_zones = Window.partitionBy()
     overall = F.sum("length").over(all_zones)

@@ -31,6 +31,7 @@ from roamtrace.operators.timeline import (
     next_row,
     previous_row,
     running_sum,
+    spread_aggregate,
 )
 from roamtrace.plans.events import (
     BY_ADDRESS,
@@ -223,6 +224,7 @@ def judge_radios(events: DataFrame, rules: SiteRules = DEFAULT_RULES) -> DataFra
         F.count_distinct("user_id").alias("users"),
         F.count_if(is_association()).alias("associations"),
     )
+    heard = spread_aggregate(heard, events.count(), "radio-totals")
     flagged = mark_spikes(flow_events(events, rules)).rows
     in_flows = flagged.groupBy(*radio).agg(
         F.count_if(is_association()).alias("kept"), F.count_if("removed").alias("spikes")

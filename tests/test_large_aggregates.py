@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamtrace.operators import timeline
+from roamtrace.plans.events import person_events
+from roamtrace.queries.diagnostics import judge_radios
 from roamtrace.queries.occupancy import zone_usage
 from tests.comparing import rows_of
+from tests.made_up import log_frame, prompt
 
 
 @pytest.fixture
@@ -46,3 +49,11 @@ def test_a_zones_people_and_stay_lengths_are_counted_by_many_tasks(spark, zones,
     assert rows_of(used, "zone", "stays", "users", "median_seconds") == [("A", 600, 400, 299.5)]
     assert tasks_by("user_id") >= 600 / 50
     assert tasks_by("seconds") >= 600 / 50
+
+
+def test_a_radios_people_are_counted_by_many_tasks(spark, tasks_by):
+    # The log lines and their addresses are made up for this test.
+    lines = log_frame(spark, [prompt(n, mac=f"aa:{n % 400:04x}") for n in range(600)])
+    radios = judge_radios(person_events(lines))
+    assert rows_of(radios, "event_count", "users", "median_rssi") == [(600, 400, 40)]
+    assert tasks_by("user_id") >= 600 / 50
